@@ -6,7 +6,7 @@ Every conversion is guarded by a pattern, because Spark's casts also accept text
 
 from __future__ import annotations
 
-from portalyard.functions.sql import matches
+from portalyard.functions.sql import literal, matches
 
 CELL_CLASSES = ("null", "integer", "real", "text")
 
@@ -17,6 +17,7 @@ _SHORT_INTEGER = r"[+-]?+\d{1,18}+"
 _POSSIBLY_WHOLE = rf"[+-]?+(?:\d++\.?+0*+|\.0++)|{_MANTISSA}{_EXPONENT}"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"T\d\d:\d\d:\d\d"
+_LETTERS = r"[\p{L}\p{M}]++"
 
 
 def value_of(cell: str) -> str:
@@ -87,3 +88,9 @@ def value_type(value: str) -> str:
         WHEN {as_local_time(value)} IS NOT NULL THEN 'timestamp'
         ELSE 'text'
     END"""
+
+
+def value_shape(value: str) -> str:
+    """The value with each run of letters as ``a`` and of digits as ``9``. Three or more words in a row are ``a a+``."""
+    letters = f"regexp_replace({value}, {literal(_LETTERS)}, 'a')"
+    return f"regexp_replace(regexp_replace({letters}, '[0-9]++', '9'), 'a(?: a){{2,}}+', 'a a+')"

@@ -54,6 +54,11 @@ def tokens(text: str) -> str:
     END"""
 
 
+def plain_words(text: str) -> str:
+    """The tokens of ``text`` joined by spaces, so that ``Roof_Cost`` and ``roof cost`` compare equal."""
+    return f"array_join({tokens(text)}, ' ')"
+
+
 def search_terms(words: str) -> list[str]:
     """The distinct tokens of typed search words, worked out before planning so that scans can filter on them."""
 

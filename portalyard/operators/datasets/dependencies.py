@@ -60,20 +60,28 @@ def minimal_keys(rows: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def dependencies(rows: DataFrame, summaries: DataFrame, tolerance: float) -> DataFrame:
-    """The column pairs in which a repeating determinant fixes a varying dependent in all but a share of the rows."""
+def count_violations(rows: DataFrame, summaries: DataFrame, worth_testing: str, allowed: str) -> DataFrame:
+    """For ordered column pairs, the fewest rows to remove so that the determinant ``a`` fixes the dependent ``b``.
+
+    Pairs whose summaries already show more violations than ``allowed`` are left out.
+    """
     # Removing a row takes away at most one dependent value, and at most one row of the commonest determinant.
-    may_depend = f"""a.cid != b.cid AND 2 * a.n_groups <= n_rows AND b.n_groups >= 2
-        AND greatest(b.n_groups - a.n_groups, a.top_count - b.top_count) <= {tolerance} * n_rows"""
+    least_violations = "greatest(b.n_groups - a.n_groups, a.top_count - b.top_count)"
     groups = (
-        pair_counts(rows, summaries, may_depend)
+        pair_counts(rows, summaries, f"a.cid != b.cid AND {worth_testing} AND {least_violations} <= {allowed}")
         .groupBy("path", "a", "b", "value_a")
         .agg(*exprs("sum(count) AS size", "max(count) AS agreeing"))
     )
-    pairs = groups.groupBy(*exprs("path", "a AS determinant_cid", "b AS dependent_cid")).agg(
+    return groups.groupBy(*exprs("path", "a AS determinant_cid", "b AS dependent_cid")).agg(
         *exprs("sum(size) AS n_rows", "count(*) AS n_groups", "sum(size - agreeing) AS n_violations")
     )
-    return pairs.where(f"n_violations <= {tolerance} * n_rows")
+
+
+def dependencies(rows: DataFrame, summaries: DataFrame, tolerance: float) -> DataFrame:
+    """The column pairs in which a repeating determinant fixes a varying dependent in all but a share of the rows."""
+    allowed = f"{tolerance} * n_rows"
+    counted = count_violations(rows, summaries, "2 * a.n_groups <= n_rows AND b.n_groups >= 2", allowed)
+    return counted.where(f"n_violations <= {allowed}")
 
 
 def _leading_values(records: DataFrame, limit: int, *extra: str) -> DataFrame:

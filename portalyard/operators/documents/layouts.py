@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from portalyard.functions.cells import as_number
 from portalyard.functions.layout_xml import layout_pages
 from portalyard.functions.sql import exprs, let, matches, with_computed
-from portalyard.functions.text import tokens
+from portalyard.functions.text import plain_words
 from portalyard.operators.catalog.envelopes import with_members
 from portalyard.operators.joins import join_salted
 
@@ -101,7 +101,7 @@ def pdf_field_mentions(documents: DataFrame, resources: DataFrame) -> DataFrame:
     """For each catalog column of a document's resource, how many boxes have its name's words in a row, and where first."""
 
     def spaced(text: str) -> str:
-        return f"concat(' ', array_join({tokens(text)}, ' '), ' ')"
+        return f"concat(' ', {plain_words(text)}, ' ')"
 
     texts = f"""flatten(transform(pages, (page, page_pos) ->
         transform(page.boxes, box -> struct(page_pos, {spaced('box.payload')} AS words))))"""

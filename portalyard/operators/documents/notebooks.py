@@ -82,7 +82,9 @@ def audit_links(links: DataFrame, resources: DataFrame, changes: DataFrame) -> D
         ELSE 'ok'
     END"""
     joined = join_lookup(links, final, ["resource_id"], "left", spread_by=["notebook_id", "pos"])
-    return joined.selectExpr("notebook_id", "pos", "resource_id", "host", "domain", f"{status} AS status")
+    return joined.selectExpr(
+        "notebook_id", "pos", "resource_id", "host", "IF(is_deleted, NULL, domain) AS domain", f"{status} AS status"
+    )
 
 
 def profile_linked_datasets(links: DataFrame, records: DataFrame) -> DataFrame:

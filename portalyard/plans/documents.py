@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.jobs.harvest import write_download_manifest, write_linked_dataset_report
 from portalyard.jobs.layouts import extract_layouts
-from portalyard.operators.documents import layouts, notebooks
+from portalyard.operators.documents import dictionaries, layouts, notebooks
 from portalyard.sources.inputs import read_input, spread
 from portalyard.sources.scratch import scratch_folder
 
@@ -84,3 +84,13 @@ def pdf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def pdf_field_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each data dictionary mentions the columns of its resource, and which it never mentions."""
     return layouts.pdf_field_mentions(_documents(spark, data_dir), _stored(spark, data_dir))
+
+
+def pdf_dictionary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field, type and meaning of every entry in the data dictionaries, with the catalog column it describes."""
+    return dictionaries.dictionary_tables(_documents(spark, data_dir), _stored(spark, data_dir))
+
+
+def filled_column_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's columns, with empty descriptions filled in from the data dictionaries."""
+    return dictionaries.fill_descriptions(_stored(spark, data_dir), pdf_dictionary_tables(spark, data_dir))

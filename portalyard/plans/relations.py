@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.jobs import normalize
 from portalyard.jobs.datasets import write_series
-from portalyard.operators.datasets import combining, dependencies, relations
+from portalyard.operators.datasets import combining, dependencies, linkage, relations
 from portalyard.operators.datasets.fragments import SHARED_FRAGMENTS
 from portalyard.sources.inputs import read_input
 from portalyard.sources.scratch import scratch_folder
@@ -85,3 +85,13 @@ def shared_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lookup tables of districts, classes and firms, by the majority of all of a portal's datasets."""
     store = normalize.write_shared_fragments(_records(spark, data_dir), scratch_folder(spark, "fragments"))
     return reduce(DataFrame.union, map(store.read, SHARED_FRAGMENTS))
+
+
+def portal_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decompose each portal's datasets, without loss, into shared tables. Returns them with their keys."""
+    return normalize.normalize_portals(_records(spark, data_dir), scratch_folder(spark, "normalized")).read("tables")
+
+
+def record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that are about the same firm or address, despite misspellings and differing formats."""
+    return linkage.link_records(_records(spark, data_dir))
