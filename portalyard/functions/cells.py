@@ -6,7 +6,7 @@ Every conversion is guarded by a pattern, because Spark's casts also accept text
 
 from __future__ import annotations
 
-from portalyard.functions.sql import literal, matches
+from portalyard.functions.sql import matches
 
 CELL_CLASSES = ("null", "integer", "real", "text")
 
@@ -17,7 +17,7 @@ _SHORT_INTEGER = r"[+-]?+\d{1,18}+"
 _POSSIBLY_WHOLE = rf"[+-]?+(?:\d++\.?+0*+|\.0++)|{_MANTISSA}{_EXPONENT}"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME = _DATE + r"T\d\d:\d\d:\d\d"
-_LETTERS = r"[\p{L}\p{M}]++"
+_SHAPE_MARKS = " -.:/("
 
 
 def value_of(cell: str) -> str:
@@ -35,9 +35,14 @@ def label_of(name: str) -> str:
     return f"coalesce(lower(trim({name})), '')"
 
 
+def _starts_like_a_word(text: str) -> str:
+    """A cheap test that spares most text the patterns: letters sort after digits, signs, points and spaces."""
+    return f"{text} >= ':'"
+
+
 def is_numeric(value: str) -> str:
     """Whether the value is a decimal literal with an optional exponent."""
-    return matches(value, _NUMBER)
+    return f"(NOT {_starts_like_a_word(value)} AND {matches(value, _NUMBER)})"
 
 
 def as_number(value: str) -> str:
@@ -74,6 +79,8 @@ def cell_class(cell: str) -> str:
     value = f"trim({cell})"
     return f"""CASE
         WHEN {cell} IS NULL THEN 'null'
+        WHEN {_starts_like_a_word(cell)} THEN 'text'
+        WHEN {matches(cell, _SHORT_INTEGER)} THEN 'integer'
         WHEN NOT {is_numeric(value)} THEN 'text'
         WHEN {as_integer(value)} IS NULL THEN 'real'
         ELSE 'integer'
@@ -83,14 +90,18 @@ def cell_class(cell: str) -> str:
 def value_type(value: str) -> str:
     """The narrowest of ``integer``, ``real``, ``date``, ``timestamp`` and ``text`` that holds a non-null value."""
     return f"""CASE
-        WHEN {is_numeric(value)} THEN IF({as_integer(value)} IS NULL, 'real', 'integer')
+        WHEN {_starts_like_a_word(value)} THEN 'text'
+        WHEN {matches(value, _SHORT_INTEGER)} THEN 'integer'
         WHEN {as_date(value)} IS NOT NULL THEN 'date'
         WHEN {as_local_time(value)} IS NOT NULL THEN 'timestamp'
+        WHEN {is_numeric(value)} THEN IF({as_integer(value)} IS NULL, 'real', 'integer')
         ELSE 'text'
     END"""
 
 
 def value_shape(value: str) -> str:
-    """The value with each run of letters as ``a`` and of digits as ``9``. Three or more words in a row are ``a a+``."""
-    letters = f"regexp_replace({value}, {literal(_LETTERS)}, 'a')"
-    return f"regexp_replace(regexp_replace({letters}, '[0-9]++', '9'), 'a(?: a){{2,}}+', 'a a+')"
+    """A number that stands for the value's look: whether it starts and ends like a word, and which marks it has."""
+    inner = f"substring({value}, 2)"
+    traits = [_starts_like_a_word(value), _starts_like_a_word(f"right({value}, 1)")]
+    traits += [f"contains({inner}, '{mark}')" for mark in _SHAPE_MARKS]
+    return f"({' + '.join(f'IF({trait}, {1 << bit}, 0)' for bit, trait in enumerate(traits))})"

@@ -7,7 +7,7 @@ before a delimiter or the record's end. Any other quote is plain text. An empty
 
 from __future__ import annotations
 
-from portalyard.functions.sql import literal, matches
+from portalyard.functions.sql import let, literal, matches
 
 # Possessive quantifiers keep matching linear, and off the stack, for cells of any length.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
@@ -32,17 +32,19 @@ def is_well_formed(record: str, delimiter: str) -> str:
 def split_fields(record: str, delimiter: str) -> str:
     """The record's fields with quoting removed, or null if it is malformed."""
     mark = _escaped(delimiter)
-    next_field = literal(rf"\G({_field(mark)}){mark}")
-    return f"""transform(
-        CASE
-            WHEN NOT contains({record}, '"') THEN split({record}, {literal(mark)})
-            WHEN {is_well_formed(record, delimiter)}
-                THEN regexp_extract_all(concat({record}, {literal(delimiter)}), {next_field}, 1)
-        END,
-        _field -> CASE
-            WHEN startswith(_field, '"') THEN replace(substring(_field, 2, length(_field) - 2), '""', '"')
-            WHEN _field != '' THEN _field
-        END)"""
+    plain = f"transform(split({record}, {literal(mark)}), _field -> IF(_field = '', NULL, _field))"
+    # Where no field fits, the pattern yields a lone quote, which no well-formed field can be.
+    next_field = literal(rf'(?s)\G({_field(mark)}(?={mark})|")(?:{mark}|.*+)')
+    unquoted = """transform(_raw, _field -> CASE
+        WHEN startswith(_field, '"') THEN replace(substring(_field, 2, length(_field) - 2), '""', '"')
+        WHEN _field != '' THEN _field
+    END)"""
+    quoted = let(
+        "_raw",
+        f"regexp_extract_all(concat({record}, {literal(delimiter)}), {next_field}, 1)",
+        f"""IF(array_contains(_raw, '"'), NULL, {unquoted})""",
+    )
+    return f"""IF(contains({record}, '"'), {quoted}, {plain})"""
 
 
 def ends_inside_quotes(line: str, delimiter: str, starts_inside: bool) -> str:

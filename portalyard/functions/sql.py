@@ -57,6 +57,12 @@ def bag_fingerprint(columns: str, where: str = "true") -> str:
     return f"concat_ws(':', string(count_if({where})), {', '.join(sums)})"
 
 
+def set_fingerprint(columns: str, where: str = "true") -> str:
+    """A cheaper :func:`bag_fingerprint` for groups in which no row repeats."""
+    mixed = (f"string(bit_xor(xxhash64({seed}, {columns})) FILTER (WHERE {where}))" for seed in (1, 2))
+    return f"concat_ws(':', string(count_if({where})), {', '.join(mixed)})"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """Columns for the DataFrame methods that take no SQL text, such as ``agg``."""
     return [F.expr(expression) for expression in expressions]

@@ -17,8 +17,7 @@ _DESCRIPTION = "table_name string, column_names array<string>, n_rows bigint, n_
 def copy_schema(spark: SparkSession, namespace: str, destination: str) -> Store:
     """Copy every table of a namespace. An earlier backup at the destination holds until the new one is complete."""
     backup = Store(spark, destination)
-    for name in backup.names:
-        backup.forget(name)
+    backup.forget(*backup.names)
     backup.replace_all(**{name: spark.table(qualified(namespace, name)) for name in table_names(spark, namespace)})
     backup.commit()
     return backup

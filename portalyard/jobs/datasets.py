@@ -21,9 +21,10 @@ from portalyard.operators.datasets.records import (
 )
 from portalyard.operators.datasets.typed import usable_names
 from portalyard.sources.delimited import read_records
+from portalyard.sources.files import write_lines
 from portalyard.sources.store import Store
 
-RECORDS_PER_EXPORT_FILE = 1_000_000
+RECORDS_PER_EXPORT_FILE = 100_000
 
 
 def map_datasets(records: DataFrame, out: str, folder: str | None = None) -> Store:
@@ -81,7 +82,7 @@ def write_rows(records: DataFrame, out: str) -> Store:
 
 
 def write_profile(records: DataFrame, out: str, limit: int = LEADING_COLUMNS) -> Store:
-    """Write the type survey of the first ``limit`` columns as ``profile``, and the malformed records as ``quarantine``."""
+    """Write the type profile of the first ``limit`` columns as ``profile``, and the malformed records as ``quarantine``."""
     store = Store(records.sparkSession, out)
     store.replace_all(profile=profile_datasets(records, limit), quarantine=malformed_records(records))
     store.commit()
@@ -89,22 +90,20 @@ def write_profile(records: DataFrame, out: str, limit: int = LEADING_COLUMNS) ->
 
 
 def export_tsv(records: DataFrame, out: str, records_per_file: int = RECORDS_PER_EXPORT_FILE) -> Store:
-    """Rewrite every dataset as tab-separated text, in record order, in its own folder of the ``files`` table.
+    """Rewrite every dataset as tab-separated text with a header, in record order, below ``properties["folder"]``.
 
-    A dataset's folder is ``dataset=<resource id>-<MD5 of its path>``. A large dataset is cut into several files,
-    ``part=0`` onwards, each with the header. ``lines`` has the same text as a table.
+    A large dataset is cut into several files, each with the header. ``files`` tells which file is which ``part`` of
+    which ``path``, and ``lines`` has the same text as a table.
     """
     store = Store(records.sparkSession, out)
     lines = store.replace("lines", tsv_lines(records)).selectExpr("*", f"record_no DIV {records_per_file:d} AS part")
-    later_parts = lines.where("part > 0").select("path", "part").distinct()
-    repeated_headers = lines.where("record_no = 0").drop("part").join(later_parts, "path")
-    arranged = (
-        lines.unionByName(repeated_headers)
-        .selectExpr(f"concat({dataset_id('path')}, '-', md5(path)) AS dataset", "part", "record_no", "line")
-        .repartition("dataset", "part")
-        .sortWithinPartitions("dataset", "part", "record_no")
-    )
-    store.export("files", arranged.drop("record_no"), "text", folders_by=["dataset", "part"])
+    name = f"concat({dataset_id('path')}, '-', md5(path), '/part-', string(part), '.tsv') AS file"
+    parts = lines.select("path", "part").distinct()
+    repeated_headers = lines.where("record_no = 0").drop("part").join(parts.where("part > 0"), "path")
+    folder = store.spare_folder("_exports")
+    written = write_lines(lines.unionByName(repeated_headers).selectExpr(name, "record_no AS line_no", "line"), folder)
+    store.replace("files", parts.selectExpr("*", name).join(written, "file", "right"))
+    store.properties["folder"] = folder
     store.commit()
     return store
 

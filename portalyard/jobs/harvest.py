@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from portalyard.functions.json import utf8_text
 from portalyard.operators.catalog.listings import catalog_manifest, invalid_responses, read_domain_list
 from portalyard.operators.documents.notebooks import (
     download_manifest,
@@ -12,27 +11,18 @@ from portalyard.operators.documents.notebooks import (
     linked_resource_ids,
     profile_linked_datasets,
 )
-from portalyard.operators.ordering import number_rows
-from portalyard.sources.files import fetch, list_files, read_blobs
+from portalyard.sources.files import fetch, from_mirror
 from portalyard.sources.store import Store
 
 
-def read_documents(spark: SparkSession, folder: str, ending: str) -> DataFrame:
-    """``(i, path, text)`` for each file below a folder with this ending, numbered in path order.
+def write_catalog_manifest(responses: DataFrame, service_url: str, out: str, page_size: int | None = None) -> Store:
+    """Write the catalog requests as ``manifest``, and the responses that hold no list as ``quarantine``.
 
-    This reads saved portal lists, notebooks and layout XML. ``text`` is null unless the file is readable UTF-8.
+    With a ``page_size``, a large portal is requested in several pages.
     """
-    listing = list_files(spark, folder)
-    numbered = number_rows(listing.where(listing.path.endswith(ending)), ["path"])
-    return read_blobs(numbered, folder).selectExpr("i", "path", f"{utf8_text('content')} AS text")
-
-
-def write_catalog_manifest(responses: DataFrame, service_url: str, out: str) -> Store:
-    """Write the catalog requests as ``manifest``, and the responses that hold no list as ``quarantine``."""
     store = Store(responses.sparkSession, out)
-    store.replace_all(
-        manifest=catalog_manifest(read_domain_list(responses), service_url), quarantine=invalid_responses(responses)
-    )
+    manifest = catalog_manifest(read_domain_list(responses), service_url, page_size)
+    store.replace_all(manifest=manifest, quarantine=invalid_responses(responses))
     store.commit()
     return store
 
@@ -58,9 +48,12 @@ def download(manifest: DataFrame, folder: str, out: str) -> Store:
     return store
 
 
-def harvest_catalogs(responses: DataFrame, service_url: str, folder: str, out: str) -> Store:
-    """From the portal list to a folder that has each portal's catalog at ``<domain>/<domain>.json``."""
-    return download(write_catalog_manifest(responses, service_url, out).read("manifest"), folder, out)
+def harvest_catalogs(
+    responses: DataFrame, service_url: str, folder: str, out: str, page_size: int | None = None, mirror: str | None = None
+) -> Store:
+    """From the portal list to a folder of catalogs, one subfolder per portal, from the service or from a ``mirror``."""
+    manifest = write_catalog_manifest(responses, service_url, out, page_size).read("manifest")
+    return download(from_mirror(manifest, mirror) if mirror else manifest, folder, out)
 
 
 def write_linked_dataset_report(notebooks: DataFrame, records: DataFrame, out: str) -> Store:

@@ -21,8 +21,8 @@ def extract_layouts(documents: DataFrame, out: str, tables: Sequence[str] = tupl
     parsed = materialize(parse_layouts(documents, with_boxes="boxes" in tables))
     run_together(
         store.spark,
-        partial(store.replace, "quarantine", malformed_documents(parsed)),
-        *(partial(store.export, name, LAYOUT_TABLES[name](parsed), "tsv") for name in tables),
+        partial(store.write, "quarantine", malformed_documents(parsed)),
+        *(partial(store.write, name, LAYOUT_TABLES[name](parsed), as_tsv=True) for name in tables),
     )
     store.commit()
     return store

@@ -6,6 +6,7 @@ point into the raw files, which are stored too. In strict mode, a rejected entry
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,7 +26,7 @@ from portalyard.operators.catalog.resources import shred_envelopes, shred_resour
 from portalyard.operators.constraints import ConstraintError, Constraints, enforce
 from portalyard.operators.joins import join_lookup
 from portalyard.operators.ordering import preview
-from portalyard.operators.search.index import COLUMN_INDEX, RESOURCE_INDEX, build_index, in_storage_order
+from portalyard.operators.search.index import COLUMN_INDEX, RESOURCE_INDEX, TextIndex, build_index, in_storage_order
 from portalyard.operators.search.lookup import BOLD, search_indexed_columns
 from portalyard.sources.namespace import attach_store
 from portalyard.sources.store import Store
@@ -66,8 +67,14 @@ def publish_catalog(store: Store, namespace: str | None = None, strict: bool = F
     return store
 
 
-def load_catalog(crawl: Crawl, out: str, namespace: str | None = None, strict: bool = False) -> Store:
-    """Store a crawl's catalog files, and build the three tables and both full-text indexes from all stored files.
+def load_catalog(
+    crawl: Crawl,
+    out: str,
+    namespace: str | None = None,
+    strict: bool = False,
+    indexes: Sequence[TextIndex] = (RESOURCE_INDEX, COLUMN_INDEX),
+) -> Store:
+    """Store a crawl's catalog files, and build the three tables and the full-text indexes from all stored files.
 
     Of entries that share an id, the first by path and position is loaded.
     """
@@ -80,12 +87,13 @@ def load_catalog(crawl: Crawl, out: str, namespace: str | None = None, strict: b
     never_read = catalog_files(crawl.listing).select("path", "mtime").join(files, "path", "anti").distinct()
     bad_files = unusable_files(files, "path").union(never_read.selectExpr("path", "IF(mtime > 0, 'unreadable', 'no_mtime')"))
     not_loaded = entries(files, "resource_id").join(resources, ["path", "pos"], "anti")
+    indexed = {RESOURCE_INDEX: resources, COLUMN_INDEX: _complete(columns)}
+    store.forget(*(index.name for index in indexed))
     store.replace_all(
         domains=distinct_domains(resources),
         columns=_complete(columns),
         quarantine=_quarantine(bad_files, not_loaded.selectExpr("*", f"{_ID_FAULT} AS reason"), columns),
-        resource_index=in_storage_order(build_index(resources, RESOURCE_INDEX)),
-        column_index=in_storage_order(build_index(_complete(columns), COLUMN_INDEX)),
+        **{index.name: in_storage_order(build_index(indexed[index], index)) for index in indexes},
     )
     return publish_catalog(store, namespace, strict)
 
@@ -101,7 +109,7 @@ def search_catalog(
 
 def load_and_search(crawl: Crawl, out: str, words: str, limit: int) -> DataFrame:
     """From raw files to the first ``limit`` columns whose description has the words, answered by the written tables."""
-    return search_catalog(load_catalog(crawl, out), words, limit)
+    return search_catalog(load_catalog(crawl, out, indexes=[COLUMN_INDEX]), words, limit)
 
 
 def load_listed_catalogs(

@@ -58,7 +58,7 @@ def merge_crawl(store: Store, files: DataFrame) -> DataFrame:
         partial(store.upsert, "domains", new_domains, ["domain"]),
         partial(store.upsert, "resources", changed, ["resource_id"]),
         partial(store.upsert, "columns", catalog_columns(changed), ["resource_id"], replacing=changed),
-        partial(store.replace, "quarantine", quarantine),
+        partial(store.write, "quarantine", quarantine),
     )
     store.commit()
     return store.read("resources").join(compared.select("resource_id", "action"), "resource_id", "left").fillna("kept", ["action"])

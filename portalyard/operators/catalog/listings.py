@@ -34,13 +34,21 @@ def latest_listings(listings: DataFrame) -> DataFrame:
     return last_per_key(listings.where("domain IS NOT NULL"), ["domain"], ["list_id", "pos"])
 
 
-def catalog_manifest(listings: DataFrame, service_url: str) -> DataFrame:
-    """``(domain, resource_count, url, target)``: one request for the whole catalog of each portal with resources."""
-    return latest_listings(nonempty_domains(listings).where("domain != ''")).selectExpr(
+def catalog_manifest(listings: DataFrame, service_url: str, page_size: int | None = None) -> DataFrame:
+    """``(domain, resource_count, url, target)``: the requests for the catalog of each portal that has resources.
+
+    By default a portal has one request. A ``page_size`` keeps the files of large portals small enough to be parsed
+    side by side; the pages after the first are saved as ``<domain>.<offset>.json``.
+    """
+    step = "count" if page_size is None else f"{page_size:d}L"
+    portals = latest_listings(nonempty_domains(listings).where("domain != ''"))
+    pages = portals.selectExpr("*", f"explode(sequence(0L, count - 1, {step})) AS first")
+    query = "'?domains=', domain, '&offset=', string(first), '&limit=', string(resource_count)"
+    return pages.selectExpr("domain", "first", f"least({step}, count - first) AS resource_count").selectExpr(
         "domain",
-        "count AS resource_count",
-        f"concat({literal(service_url)}, '?domains=', domain, '&offset=0&limit=', string(count)) AS url",
-        "concat(domain, '/', domain, '.json') AS target",
+        "resource_count",
+        f"concat({literal(service_url)}, {query}) AS url",
+        "concat_ws('.', concat(domain, '/', domain), string(nullif(first, 0)), 'json') AS target",
     )
 
 

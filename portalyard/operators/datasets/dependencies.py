@@ -1,15 +1,17 @@
 """Keys and functional dependencies within each dataset.
 
-Both take two passes over materialized ``rows`` of ``(path, record_no, row_values)``. The first counts the values of
-single columns, which rules out most column pairs. The second counts the value pairs of the remaining ones.
+Shuffling the values of every column pair would move many times the data. But what fails in one block of a file fails
+in the whole file. So all pairs are first screened block by block, and only the few that survive are counted exactly.
+``rows`` is always a materialized table of ``(path, record_no, row_values)``. Null counts as one more value.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from portalyard.functions.sql import exprs
+from portalyard.functions.sql import exprs, with_computed
 from portalyard.operators.datasets.records import (
+    BLOCK,
     ERROR_BODY_HEADER,
     LEADING_COLUMNS,
     discover_datasets,
@@ -19,56 +21,73 @@ from portalyard.operators.datasets.records import (
 from portalyard.sources.scratch import materialize
 
 
-def column_summaries(rows: DataFrame) -> DataFrame:
-    """``(path, n_rows, columns)``; each column has ``cid``, ``n_groups``, ``top_count`` and ``has_null``.
+def screen_pairs(rows: DataFrame, n_determinants: int | None = None) -> DataFrame:
+    """What the blocks of each dataset show about every ordered pair of its columns ``a`` and ``b``, equal ones included.
 
-    Null counts as one more value.
+    ``n_rows``, ``n_blocks``, ``a_nulls``, ``b_nulls`` and ``b_varies`` are exact. The others are lower bounds:
+    ``a_groups`` (distinct values), ``a_repeats`` and ``pair_repeats`` (rows that repeat an earlier one) and
+    ``min_violations`` (rows to remove for ``a`` to determine ``b``). ``a`` is one of the first ``n_determinants``.
     """
-    counts = rows.selectExpr("path", "posexplode(row_values) AS (cid, value)").groupBy("path", "cid", "value").count()
-    columns = counts.groupBy("path", "cid").agg(
-        *exprs("sum(count) AS n_rows", "count(*) AS n_groups", "max(count) AS top_count", "any(value IS NULL) AS has_null")
-    )
-    return columns.groupBy("path").agg(
-        *exprs("max(n_rows) AS n_rows", "collect_list(struct(cid, n_groups, top_count, has_null)) AS columns")
+    hashed = "collect_list(transform(row_values, value -> xxhash64(value))) AS hashes"
+    blocks = rows.groupBy(*exprs("path", BLOCK)).agg(*exprs(hashed, "count(*) AS n"))
+    columns = """transform(transform(hashes[0], (first, cid) -> transform(hashes, row -> row[cid])), (own, cid) -> struct(
+        cid, own, size(array_distinct(own)) AS groups, n - size(array_remove(own, xxhash64(NULL))) AS nulls))"""
+    pair_groups = """IF(greatest(a.groups, b.groups) = n OR least(a.groups, b.groups) = 1 OR a.cid = b.cid,
+        greatest(a.groups, b.groups),
+        size(array_distinct(zip_with(a.own, b.own, (x, y) -> x ^ shiftleft(y, 1)))))"""
+    sides = ", ".join(f"struct({side}.cid, {side}.groups, {side}.nulls, {side}.own[0] AS first) AS {side}" for side in "ab")
+    determinants = "columns" if n_determinants is None else f"slice(columns, 1, {n_determinants:d})"
+    pairs = f"""flatten(transform({determinants}, a ->
+        transform(slice(columns, a.cid + 1, size(columns)), b -> struct({sides}, {pair_groups} AS groups))))"""
+    one_way = with_computed(blocks, "columns", columns).selectExpr("path", "n", f"inline({pairs})")
+    both_ways = one_way.selectExpr("path", "n", "groups", "stack(2, a, b, nullif(b, a), a) AS (a, b)")
+    return (
+        both_ways.where("a IS NOT NULL" if n_determinants is None else f"a.cid < {n_determinants:d}")
+        .groupBy(*exprs("path", "a.cid AS a", "b.cid AS b"))
+        .agg(
+            *exprs(
+                "sum(n) AS n_rows",
+                "count(*) AS n_blocks",
+                "sum(a.nulls) AS a_nulls",
+                "sum(b.nulls) AS b_nulls",
+                "max(b.groups) > 1 OR min(b.first) != max(b.first) AS b_varies",
+                "max(a.groups) AS a_groups",
+                "sum(n - a.groups) AS a_repeats",
+                "sum(n - groups) AS pair_repeats",
+                "sum(groups - a.groups) AS min_violations",
+            )
+        )
     )
 
 
-def pair_counts(rows: DataFrame, summaries: DataFrame, worth_testing: str) -> DataFrame:
-    """``(path, a, b, value_a, value_b, count)`` for the column pairs whose summaries ``a`` and ``b`` pass the test."""
-    pairs = f"""flatten(transform(columns, a ->
-        transform(filter(columns, b -> {worth_testing}), b -> named_struct('a', a.cid, 'b', b.cid))))"""
-    plans = summaries.selectExpr("path", f"{pairs} AS pairs").where("size(pairs) > 0")
+def _pair_counts(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``(path, a, b, value_a, value_b, count)`` for the given column pairs."""
+    plans = pairs.groupBy("path").agg(*exprs("collect_list(struct(a, b)) AS pairs"))
     paired = join_by_path(rows, plans).selectExpr("path", "row_values", "inline(pairs)")
     return paired.groupBy(*exprs("path", "a", "b", "row_values[a] AS value_a", "row_values[b] AS value_b")).count()
 
 
-def minimal_keys(rows: DataFrame, summaries: DataFrame) -> DataFrame:
+def minimal_keys(rows: DataFrame) -> DataFrame:
     """``(path, key_cids, n_rows)`` for each column, or pair of non-key columns, without nulls and repeats."""
-    summaries = summaries.where("n_rows >= 2")
-    singles = summaries.selectExpr("path", "n_rows", "inline(columns)").where("n_groups = n_rows AND NOT has_null")
-    # In a key, the rows that share a value of one column all differ in the other.
-    may_be_key = """a.cid < b.cid AND NOT (a.has_null OR b.has_null) AND a.top_count > 1 AND b.top_count > 1
-        AND a.top_count <= b.n_groups AND b.top_count <= a.n_groups"""
-    pairs = (
-        pair_counts(rows, summaries, may_be_key)
+    unrefuted = "a <= b AND n_rows >= 2 AND a_nulls + b_nulls + pair_repeats = 0"
+    candidates = materialize(screen_pairs(rows).where(unrefuted).select("path", "a", "b", "n_rows", "n_blocks"))
+    confirmed = (
+        _pair_counts(rows, candidates.where("n_blocks > 1"))
         .groupBy("path", "a", "b")
-        .agg(*exprs("max(count) AS top_count", "sum(count) AS n_rows"))
+        .agg(*exprs("sum(count) AS n_rows", "max(count) AS top_count"))
         .where("top_count = 1")
+        .drop("top_count")
     )
-    return singles.selectExpr("path", "array(cid) AS key_cids", "n_rows").union(
-        pairs.selectExpr("path", "array(a, b)", "n_rows")
-    )
+    unique = candidates.where("n_blocks = 1").drop("n_blocks").union(confirmed)
+    with_singles = unique.selectExpr("*", "collect_list(IF(a = b, a, NULL)) OVER (PARTITION BY path) AS singles")
+    minimal = with_singles.where("a = b OR NOT arrays_overlap(singles, array(a, b))")
+    return minimal.selectExpr("path", "array_distinct(array(a, b)) AS key_cids", "n_rows")
 
 
-def count_violations(rows: DataFrame, summaries: DataFrame, worth_testing: str, allowed: str) -> DataFrame:
-    """For ordered column pairs, the fewest rows to remove so that the determinant ``a`` fixes the dependent ``b``.
-
-    Pairs whose summaries already show more violations than ``allowed`` are left out.
-    """
-    # Removing a row takes away at most one dependent value, and at most one row of the commonest determinant.
-    least_violations = "greatest(b.n_groups - a.n_groups, a.top_count - b.top_count)"
+def count_violations(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For the given pairs, the fewest rows to remove so that the determinant ``a`` fixes the dependent ``b``."""
     groups = (
-        pair_counts(rows, summaries, f"a.cid != b.cid AND {worth_testing} AND {least_violations} <= {allowed}")
+        _pair_counts(rows, pairs)
         .groupBy("path", "a", "b", "value_a")
         .agg(*exprs("sum(count) AS size", "max(count) AS agreeing"))
     )
@@ -77,16 +96,16 @@ def count_violations(rows: DataFrame, summaries: DataFrame, worth_testing: str,
     )
 
 
-def dependencies(rows: DataFrame, summaries: DataFrame, tolerance: float) -> DataFrame:
+def dependencies(rows: DataFrame, tolerance: float) -> DataFrame:
     """The column pairs in which a repeating determinant fixes a varying dependent in all but a share of the rows."""
-    allowed = f"{tolerance} * n_rows"
-    counted = count_violations(rows, summaries, "2 * a.n_groups <= n_rows AND b.n_groups >= 2", allowed)
-    return counted.where(f"n_violations <= {allowed}")
+    unrefuted = f"a != b AND b_varies AND 2 * a_groups <= n_rows AND min_violations <= {tolerance} * n_rows"
+    counted = count_violations(rows, screen_pairs(rows).where(unrefuted))
+    return counted.where(f"2 * n_groups <= n_rows AND n_violations <= {tolerance} * n_rows")
 
 
 def _leading_values(records: DataFrame, limit: int, *extra: str) -> DataFrame:
     datasets = discover_datasets(records).selectExpr("path", f"least(n_columns, {limit:d}) AS n_columns", *extra)
-    return value_rows(records, datasets)
+    return value_rows(records, materialize(datasets))
 
 
 def candidate_keys(records: DataFrame, limit: int = LEADING_COLUMNS) -> DataFrame:
@@ -94,12 +113,10 @@ def candidate_keys(records: DataFrame, limit: int = LEADING_COLUMNS) -> DataFram
     flags = f"transform(slice(names, 1, {limit:d}), name -> name <=> {ERROR_BODY_HEADER}) AS is_error_body"
     # A column of nulls is part of no key.
     blanked = "zip_with(row_values, is_error_body, (value, skip) -> IF(skip, NULL, value)) AS row_values"
-    rows = materialize(_leading_values(records, limit, flags).selectExpr("path", "record_no", blanked))
-    keys = minimal_keys(rows, materialize(column_summaries(rows)))
+    keys = minimal_keys(materialize(_leading_values(records, limit, flags).selectExpr("path", "record_no", blanked)))
     return keys.selectExpr("path", "array_join(CAST(key_cids AS ARRAY<STRING>), ',') AS cids", "n_rows")
 
 
 def functional_dependencies(records: DataFrame, limit: int = LEADING_COLUMNS, tolerance: float = 0.01) -> DataFrame:
     """The :func:`dependencies` among each dataset's first ``limit`` columns, with the rows that violate them."""
-    rows = materialize(_leading_values(records, limit))
-    return dependencies(rows, column_summaries(rows), tolerance)
+    return dependencies(materialize(_leading_values(records, limit)), tolerance)

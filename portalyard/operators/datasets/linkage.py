@@ -16,6 +16,7 @@ from portalyard.operators.datasets.records import discover_datasets, value_rows
 from portalyard.operators.graph import connected_components
 from portalyard.operators.joins import join_lookup, join_salted
 from portalyard.operators.ordering import first_per_key
+from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize
 
 # The column names, as plain words, that hold each part of a mention.
@@ -66,7 +67,7 @@ def mentions(records: DataFrame) -> DataFrame:
     datasets = named.selectExpr("path", "portal", "n_columns", "labels[0] AS first_label", *places).where(
         "firm_cid >= 0 OR address_cid >= 0 OR least(street_cid, house_cid) >= 0"
     )
-    values = value_rows(records, datasets).where("NOT lower(row_values[0]) <=> first_label")
+    values = value_rows(records, materialize(datasets)).where("NOT lower(row_values[0]) <=> first_label")
     found = values.selectExpr("*", *(f"get(row_values, {part}_cid) AS {part}" for part in parts))
     in_two_columns = "house IS NOT NULL AND street IS NOT NULL"
     numbered = "'(?s)^([0-9][^ ]*) +(.+)'"
@@ -80,12 +81,13 @@ def mentions(records: DataFrame) -> DataFrame:
 
 def _slips(forms: DataFrame) -> DataFrame:
     """``(portal, kind, form, intended)`` for each form that is best explained as a slip for a commoner one."""
-    deletions = "transform(sequence(0, length(form)), at -> xxhash64(concat(left(form, at), substring(form, at + 2))))"
-    keyed = forms.where("length(form) BETWEEN {} AND {}".format(*_NAME_LENGTHS)).selectExpr(
-        "*", f"explode(array_distinct({deletions})) AS block"
-    )
-    leaders = first_per_key(keyed, [*_SCOPE, "block"], ["-n", "-length(form)", "form"]).selectExpr(
-        *_SCOPE, "block", "form AS intended", "n AS n_intended"
+    shortened = "concat(left(form, at), substring(form, at + 2))"
+    blocks = f"array_distinct(transform(sequence(0, length(form)), at -> xxhash64(portal, kind, {shortened})))"
+    names = forms.where("length(form) BETWEEN {} AND {}".format(*_NAME_LENGTHS))
+    # A block holds the forms that one inserted letter makes of its text, which bounds its size.
+    by_use = "OVER (PARTITION BY block, portal, kind ORDER BY n DESC, length(form) DESC, form)"
+    compared = names.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
+        "*", f"first(form) {by_use} AS intended", f"first(n) {by_use} AS n_intended"
     )
     same_letters = "sort_array(split(form, '')) = sort_array(split(intended, ''))"
     is_slip = f"""form != intended
@@ -93,8 +95,7 @@ def _slips(forms: DataFrame) -> DataFrame:
         AND regexp_replace(form, '[^0-9]', '') = regexp_replace(intended, '[^0-9]', '')
         AND (length(form) != length(intended) OR {same_letters}
             OR levenshtein(form, intended) = 1 AND n_intended >= {_RARITY_OF_A_WRONG_LETTER} * n)"""
-    # A block holds the forms that one inserted letter makes of its text, which bounds its size.
-    candidates = keyed.join(leaders.hint("shuffle_hash"), [*_SCOPE, "block"]).where(is_slip)
+    candidates = compared.where(is_slip)
     return first_per_key(candidates, [*_SCOPE, "form"], ["-n_intended", "intended"]).select(*_SCOPE, "form", "intended")
 
 
@@ -106,8 +107,8 @@ def _resolved_names(found: DataFrame) -> DataFrame:
     def node(form: str) -> str:
         return f"to_json(array(portal, kind, {form}))"
 
-    slips = _slips(spellings.groupBy(*_SCOPE, "form").agg(*exprs("sum(n) AS n")))
-    components = connected_components(slips.selectExpr(node("form"), node("intended")))
+    slips = _slips(spread(spellings, *_SCOPE, "form").groupBy(*_SCOPE, "form").agg(*exprs("sum(n) AS n")))
+    components = connected_components(slips.selectExpr("portal", node("form"), node("intended")))
     with_nodes = spellings.selectExpr("*", f"{node('form')} AS node").join(components, "node", "left")
     clustered = materialize(with_nodes.selectExpr(*spellings.columns, "coalesce(component, node) AS cluster"))
     usual = first_per_key(clustered, ["cluster"], ["-n", "-length(name)", "name"]).selectExpr(

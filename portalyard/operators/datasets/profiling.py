@@ -19,6 +19,7 @@ from portalyard.operators.datasets.records import (
     value_counts,
     value_rows,
 )
+from portalyard.sources.scratch import materialize
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
@@ -60,7 +61,7 @@ def cell_types(records: DataFrame) -> DataFrame:
 
 
 def profile_columns(datasets: DataFrame, limit: int = LEADING_COLUMNS) -> DataFrame:
-    """``(path, table_name, cids, names)``: the columns that a survey looks at. The lists may be empty."""
+    """``(path, table_name, cids, names)``: the columns that the type profile looks at. The lists may be empty."""
     cids = f"filter(sequence(0, n_columns - 1), cid -> {is_profiled('cid', 'names[cid]', limit)}) AS cids"
     return datasets.selectExpr("*", cids).selectExpr("path", "table_name", "cids", "transform(cids, cid -> names[cid]) AS names")
 
@@ -156,7 +157,7 @@ def frequent_values(records: DataFrame, min_share: float = 0.02) -> DataFrame:
     Only the ``1 / min_share`` commonest values of a label can qualify. They are picked, and the label's total is
     summed, in salted pieces first, so a label with billions of values is never ranked in one task.
     """
-    rows = value_rows(records, discover_datasets(records).select("path", "n_columns", "labels"))
+    rows = value_rows(records, materialize(discover_datasets(records).select("path", "n_columns", "labels")))
     cells = rows.selectExpr("inline(arrays_zip(labels, row_values)) AS (label, value)")
     counts = cells.where("label != '' AND value IS NOT NULL").groupBy("label", "value").agg(*exprs("count(*) AS n"))
     leaders = (

@@ -11,18 +11,19 @@ from portalyard.functions.cells import label_of, value_of, values_of
 from portalyard.functions.delimited import fit_to_width, is_well_formed, split_fields, tsv_line
 from portalyard.functions.paths import dataset_id, delimiter_of, is_dataset_path, portal_of
 from portalyard.functions.sql import exprs, literal, with_computed
-from portalyard.operators.joins import fits_broadcast
+from portalyard.operators.joins import fits_broadcast, join_lookup, join_salted
 from portalyard.operators.ordering import running_totals, top_per_key
 from portalyard.sources.scratch import materialize
 
-# Keys and codes tend to stand on the left, so surveys of many files look at this many columns.
+# Keys and codes tend to stand on the left, so profiles of many files look at this many columns.
 LEADING_COLUMNS = 10
 
 # A portal that refuses a download sends a JSON error, whose first line then poses as a header of this name.
 ERROR_BODY_HEADER = literal("{")
 
-# A large file is shared among tasks in runs of consecutive records, called lanes. A small file has just one.
-LANE = "pmod(record_no DIV 2048, 65536)"
+# Files are shared among tasks in blocks of consecutive records. A huge file is thus spread evenly, while the rows of
+# one file stay close enough together for aggregations by file and column to shrink before they shuffle.
+BLOCK = "record_no DIV 512"
 
 
 def _by_delimiter(rule: Callable[[str, str], str]) -> str:
@@ -86,12 +87,22 @@ def with_fields(records: DataFrame) -> DataFrame:
     return with_computed(records, "fields", _FIELDS).drop("record_text")
 
 
+def _blocks(records: DataFrame) -> DataFrame:
+    """``(path, block, records)``: the distinct body records of each block. Repeats are dropped ahead of the shuffle."""
+    distinct = "collect_set(struct(record_no, record_text)) AS records"
+    return body_records(records).groupBy(*exprs("path", f"{BLOCK} AS block")).agg(*exprs(distinct))
+
+
+def _split(blocks: DataFrame) -> DataFrame:
+    return with_fields(blocks.selectExpr("*", "inline_outer(records)").drop("block", "records"))
+
+
 def split_records(records: DataFrame) -> DataFrame:
     """``(path, record_no, fields)`` for each well-formed record after a header, once, whether or not that header exists.
 
     Aggregations start from here and meet the headers only afterwards, when there are few rows left.
     """
-    return with_fields(body_records(records).distinct()).where("fields IS NOT NULL")
+    return _split(_blocks(records)).where("fields IS NOT NULL")
 
 
 def malformed_records(records: DataFrame) -> DataFrame:
@@ -99,33 +110,31 @@ def malformed_records(records: DataFrame) -> DataFrame:
     return records.where(f"NOT {_IS_WELL_FORMED} AND {is_dataset_path('path')}").distinct()
 
 
-def join_by_path(rows: DataFrame, per_dataset: DataFrame, records: DataFrame | None = None) -> DataFrame:
-    """Inner-join rows that have ``path`` and ``record_no`` to facts about their datasets.
-
-    The facts are broadcast if they measure small enough. Otherwise they are copied to each lane of their file, so
-    that no task gets a large file to itself. The lanes are listed from ``records`` if that is cheaper to scan.
-    """
-    per_dataset = materialize(per_dataset)
-    if fits_broadcast(per_dataset):
-        return rows.join(F.broadcast(per_dataset), "path")
-    lanes = (rows if records is None else records).selectExpr("path", f"{LANE} AS _lane").distinct()
-    per_lane = lanes.join(per_dataset, "path").hint("shuffle_hash")
-    return rows.selectExpr("*", f"{LANE} AS _lane").join(per_lane, ["path", "_lane"]).drop("_lane")
+def join_by_path(rows: DataFrame, per_dataset: DataFrame) -> DataFrame:
+    """Inner-join rows that have ``path`` and ``record_no`` to facts about their datasets."""
+    return join_lookup(rows, materialize(per_dataset), ["path"], spread_by=[BLOCK])
 
 
 def clustered_by(rows: DataFrame, dataset: str = "path") -> DataFrame:
     """Rows arranged for writing, so that one dataset can be read back from few row groups."""
-    return rows.repartition(*exprs(dataset, LANE)).sortWithinPartitions(*dict.fromkeys([dataset, "path", "record_no"]))
+    return rows.repartition(*exprs(dataset, BLOCK)).sortWithinPartitions(*dict.fromkeys([dataset, "path", "record_no"]))
 
 
 def data_rows(records: DataFrame, datasets: DataFrame | None = None) -> DataFrame:
-    """``(path, record_no, n_fields, cells)`` for each data row.
+    """``(path, record_no, n_fields, cells)`` for each data row. The text of the records is shuffled just once.
 
-    ``datasets`` selects the datasets and may add columns; it needs ``path`` and ``n_columns``.
+    ``datasets`` is a materialized table that selects the datasets and may add columns; it needs ``path`` and
+    ``n_columns``. It is broadcast if it measures small enough, and otherwise copied to each block of its files.
     """
     if datasets is None:
-        datasets = discover_datasets(records).select("path", "n_columns")
-    rows = with_fields(join_by_path(body_records(records).distinct(), datasets, records)).where("fields IS NOT NULL")
+        datasets = materialize(discover_datasets(records).select("path", "n_columns"))
+    blocks = _blocks(records)
+    if fits_broadcast(datasets):
+        described = blocks.join(F.broadcast(datasets), "path")
+    else:
+        per_block = join_salted(blocks.select("path", "block"), datasets, ["path"], spread_by=["block"])
+        described = blocks.join(per_block.hint("shuffle_hash"), ["path", "block"])
+    rows = _split(described).where("fields IS NOT NULL")
     fitted = rows.selectExpr("*", "size(fields) AS n_fields", f"{fit_to_width('fields', 'n_columns')} AS cells")
     return fitted.drop("fields", "n_columns")
 
@@ -148,7 +157,7 @@ def value_counts(records: DataFrame) -> DataFrame:
 
 def dataset_registry(records: DataFrame) -> DataFrame:
     """:func:`discover_datasets` with the numbers of data rows, malformed records and rows of another width."""
-    widths = with_fields(body_records(records).distinct()).selectExpr("path", "array_size(fields) AS n_fields")
+    widths = _split(_blocks(records)).selectExpr("path", "array_size(fields) AS n_fields")
     datasets = discover_datasets(records).drop("labels")
     return (
         datasets.join(widths.groupBy("path", "n_fields").count(), "path", "left")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from portalyard.functions.sql import bag_fingerprint, exprs
+from portalyard.functions.sql import exprs, set_fingerprint
 from portalyard.operators.datasets.profiling import per_column, with_row_count
 from portalyard.operators.datasets.records import value_counts
 from portalyard.operators.graph import connected_components, shortest_paths
@@ -36,14 +36,14 @@ class _Matching:
 
 
 def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, DataFrame]:
-    """Every dataset column with its ``set_id`` and roles, and the :func:`overlap_join` of those sets."""
+    """Every dataset column with its ``set_id`` and roles, and the matching pairs of those sets."""
     values = materialize(value_counts(records))
     measures = values.groupBy("path", "cid").agg(
         *exprs(
             "sum(n) AS n_fields",
             "sum(IF(value IS NULL, 0, n)) AS n_filled",
             "count(value) AS size",
-            f"{bag_fingerprint(f'value, {matching.weight}', where='value IS NOT NULL')} AS fingerprint",
+            f"{set_fingerprint(f'value, {matching.weight}', where='value IS NOT NULL')} AS fingerprint",
         )
     )
     columns = materialize(
@@ -59,15 +59,16 @@ def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFram
             f"coalesce({matching.is_target}, false) AS is_target",
         )
     )
-    representatives = (
+    sets = materialize(
         columns.where("is_probe OR is_target")
         .groupBy("set_id", "scope", "size")
-        .agg(*exprs("min(struct(path, cid)) AS first", "any(is_probe) AS is_probe", "any(is_target) AS is_target"))
+        .agg(*exprs("min(struct(path, cid, n_filled)) AS first", "any(is_probe) AS is_probe", "any(is_target) AS is_target"))
         .selectExpr("first.*", "set_id", "scope", "size", f"IF(is_probe, bigint({matching.needed}), NULL) AS needed", "is_target")
     )
     weighted = values.where("value IS NOT NULL").selectExpr("path", "cid", "value", f"{matching.weight} AS weight")
-    members = join_lookup(weighted, representatives, ["path", "cid"], spread_by=["value"]).drop("path", "cid")
-    return columns, overlap_join(materialize(members), ["scope", "value"], matching.sizes_match)
+    members = join_lookup(weighted, sets, ["path", "cid"], spread_by=["value"]).drop("path", "cid", "n_filled")
+    with_itself = sets.where("needed IS NOT NULL AND is_target").selectExpr("set_id", "size", "set_id", "size", "size", "n_filled")
+    return columns, overlap_join(members, ["scope", "value"], matching.sizes_match).union(with_itself)
 
 
 def _column_pairs(columns: DataFrame, set_pairs: DataFrame) -> DataFrame:
@@ -149,12 +150,12 @@ class JoinGraph:
     """Datasets linked by foreign keys. A hub is a value set in one role: as a referring column or as a key."""
 
     datasets: DataFrame  # path, portal, n_rows
-    entrances: DataFrame  # path, hub: the dataset has a column in this hub
+    entrances: DataFrame  # portal, path, hub: the dataset has a column in this hub
     links: DataFrame  # hub, linked_hub: each foreign key, in both directions
 
     def exits(self, links: DataFrame) -> DataFrame:
-        """Add to ``links`` the ``path`` of each dataset in their ``linked_hub``."""
-        return join_salted(self.entrances.toDF("path", "linked_hub"), links, ["linked_hub"], spread_by=["path"])
+        """Add to ``links`` the ``portal`` and ``path`` of each dataset in their ``linked_hub``."""
+        return join_salted(self.entrances.toDF("portal", "path", "linked_hub"), links, ["linked_hub"], spread_by=["path"])
 
 
 def join_graph(records: DataFrame, min_values: int = 10, min_share: float = 0.9) -> JoinGraph:
@@ -165,7 +166,7 @@ def join_graph(records: DataFrame, min_values: int = 10, min_share: float = 0.9)
     keys = materialize(included.selectExpr(f"{as_child.format('probe')} AS child", f"{as_parent.format('target')} AS parent"))
     return JoinGraph(
         datasets=columns.where("cid = 0").selectExpr("path", "scope AS portal", "n_rows"),
-        entrances=columns.selectExpr("path", f"explode({hubs}) AS hub").dropna(),
+        entrances=columns.selectExpr("scope AS portal", "path", f"explode({hubs}) AS hub").dropna(),
         links=keys.selectExpr("stack(2, child, parent, parent, child) AS (hub, linked_hub)"),
     )
 
@@ -175,7 +176,7 @@ def joinable_groups(graph: JoinGraph) -> DataFrame:
     # Tying each dataset to one member of every linked hub connects as much as tying it to all of them.
     first_members = graph.entrances.groupBy("hub").agg(*exprs("min(path) AS first_member"))
     links = join_salted(graph.links, first_members, ["hub"], spread_by=["linked_hub"])
-    groups = connected_components(graph.exits(links).select("first_member", "path"))
+    groups = connected_components(graph.exits(links).select("portal", "first_member", "path"))
     return graph.datasets.join(groups.withColumnRenamed("node", "path"), "path", "left").selectExpr(
         "path", "coalesce(component, path) AS group_path", "coalesce(size, 1) AS group_size"
     )
@@ -183,6 +184,6 @@ def joinable_groups(graph: JoinGraph) -> DataFrame:
 
 def join_paths(graph: JoinGraph) -> DataFrame:
     """``(path, start_path, hops, via_path)``: the shortest chains of joins from each portal's largest dataset."""
-    starts = first_per_key(graph.datasets, ["portal"], ["-n_rows", "path"]).select("path")
-    exits = materialize(graph.exits(graph.links).select("hub", "path"))
+    starts = first_per_key(graph.datasets, ["portal"], ["-n_rows", "path"]).select("portal", "path")
+    exits = graph.exits(graph.links).select("portal", "path", "hub")
     return shortest_paths(starts, graph.entrances, exits).toDF("path", "start_path", "hops", "via_path")

@@ -120,7 +120,8 @@ def dictionary_entries(parsed: DataFrame) -> DataFrame:
             f"array_join(sort_array(collect_list(IF({explains}, struct(place, content), NULL))).content, ' ') AS meaning",
         )
     )
-    return entries.where("data_type IS NOT NULL OR meaning != ''").selectExpr(
+    # A bare number with a text beside it is a line of a code list.
+    return entries.where(f"data_type IS NOT NULL OR meaning != '' AND NOT {matches('field', '[0-9]+')}").selectExpr(
         "doc_id",
         "row_number() OVER (PARTITION BY doc_id ORDER BY entry_no) - 1 AS entry_no",
         "page_pos",

@@ -10,8 +10,11 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from portalyard.functions.sql import exprs, identifier
 
+BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 10_000
 
+_ROW_OVERHEAD_BYTES = 64
+
 # The list of salted keys is broadcast, so its length is fixed. A key beyond it is joined unsalted; it cannot
 # hold more than one row in this many.
 _MAX_HOT_KEYS = 10_000
@@ -28,12 +31,13 @@ def _bytes_of(column: StructField) -> str:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows`` against ``spark.sql.autoBroadcastJoinThreshold``, which Spark only compares with guesses."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if limit < 0:
+    """Whether ``rows`` measure at most :data:`BROADCAST_BYTES`, and the session allows broadcasts at all."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    row_bytes = " + ".join(_bytes_of(column) for column in rows.schema)
-    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, rows.schema)])
+    # This many rows are too large whatever they hold, so the measuring task never has to read further.
+    enough = rows.coalesce(1).limit(BROADCAST_BYTES // _ROW_OVERHEAD_BYTES + 1)
+    return enough.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
 
 
 def join_lookup(

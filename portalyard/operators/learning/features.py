@@ -9,7 +9,7 @@ from portalyard.functions.sql import exprs, with_computed
 from portalyard.functions.text import tokens
 from portalyard.operators.catalog.envelopes import with_members
 from portalyard.operators.datasets.declared import declared_columns
-from portalyard.operators.datasets.records import value_counts
+from portalyard.operators.datasets.records import field_values, split_records
 from portalyard.operators.learning.bayes import fold_of
 
 _COLUMN_TEXTS = "columns_name, slice(columns_description, 1, n_columns)"
@@ -43,15 +43,15 @@ def category_examples(resources: DataFrame) -> DataFrame:
 def column_looks(records: DataFrame) -> DataFrame:
     """``(path, cid, shape, value_features)``: what a column's values look like, whatever they are."""
     shapes = (
-        value_counts(records)
+        field_values(split_records(records))
         .where("value IS NOT NULL")
         .groupBy(*exprs("path", "cid", f"{value_shape('value')} AS shape"))
         .agg(
             *exprs(
-                "sum(n) AS n",
-                "count(*) AS n_distinct",
-                "sum(n * length(value)) AS n_characters",
-                "sum(IF(startswith(value, '0') AND length(value) > 1, n, 0)) AS n_zero_led",
+                "count(*) AS n",
+                "least(approx_count_distinct(value, 0.1), count(*)) AS n_distinct",
+                "sum(octet_length(value)) AS n_bytes",
+                "count_if(startswith(value, '0') AND value != '0') AS n_zero_led",
             )
         )
     )
@@ -59,14 +59,14 @@ def column_looks(records: DataFrame) -> DataFrame:
         *exprs(
             "min_by(shape, struct(-n, shape)) AS shape",
             "max(n) >= 0.95 * sum(n) AS is_uniform",
-            "int(2 * log2(sum(n_characters) / sum(n))) AS length_class",
-            "int(4 * sum(n_distinct) / sum(n)) AS variety",
+            "int(2 * log2(sum(n_bytes) / sum(n))) AS length_class",
+            "least(int(3 * sum(n_distinct) / sum(n)), 2) AS variety",
             "sum(n_zero_led) >= 0.05 * sum(n) AS is_zero_led",
         )
     )
     traits = ("is_uniform", "length_class", "variety", "is_zero_led")
-    features = (f"concat_ws(':', '{trait}', shape, string({trait}))" for trait in traits)
-    whole = f"concat_ws(':', 'look', shape, {', '.join(f'string({trait})' for trait in traits)})"
+    features = (f"concat_ws(':', '{trait}', string(shape), string({trait}))" for trait in traits)
+    whole = f"concat_ws(':', 'look', string(shape), {', '.join(f'string({trait})' for trait in traits)})"
     return columns.selectExpr("path", "cid", "shape", f"array({whole}, {', '.join(features)}) AS value_features")
 
 

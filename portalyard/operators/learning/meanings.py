@@ -60,10 +60,11 @@ def name_meanings(resources: DataFrame) -> DataFrame:
         "1 AS weight",
         "explode(phrases) AS phrase",
     )
-    overlaps = overlap_join(materialize(members), ["phrase"])
+    overlaps = overlap_join(members, ["phrase"])
     similar = overlaps.where(f"n_shared >= {MIN_DEFINITION_JACCARD} * (probe_size + target_size - n_shared)")
-    groups = connected_components(similar.select("probe", "target")).selectExpr("node AS set_id", "component AS meaning")
-    return join_salted(definitions, groups, ["set_id"], spread_by=["plain_name"]).select("plain_name", "meaning")
+    groups = connected_components(similar.selectExpr("''", "probe", "target")).withColumnRenamed("node", "set_id")
+    grouped = join_salted(definitions, groups, ["set_id"], "left", spread_by=["plain_name"])
+    return grouped.selectExpr("plain_name", "coalesce(component, set_id) AS meaning")
 
 
 def _placed_by_name(columns: DataFrame, meanings: DataFrame) -> DataFrame:
@@ -87,11 +88,11 @@ def column_meaning_groups(records: DataFrame, resources: DataFrame) -> DataFrame
 
     The evidence is ``description``, ``values``, ``name`` (grouped only with its namesakes) or ``none`` (alone).
     """
-    headers = columns_of(discover_datasets(records)).where(f"NOT name <=> {ERROR_BODY_HEADER}")
+    headers = columns_of(discover_datasets(records))
     columns = headers.selectExpr("path", "cid", "portal", "name", _PLAIN_NAME).join(column_looks(records), ["path", "cid"], "left")
     examples = materialize(_placed_by_name(materialize(columns), name_meanings(resources)))
 
-    with_values = examples.where("features IS NOT NULL")
+    with_values = examples.where(f"features IS NOT NULL AND NOT name <=> {ERROR_BODY_HEADER}")
     model = materialize(bayes.train(with_values, smoothing=1).where(f"fold = {bayes.NEW_EXAMPLES}"))
     guesses = bayes.predict(with_values.where("label IS NULL"), ["path", "cid"], model).where(f"confidence >= {MIN_CONFIDENCE}")
     evidence = """CASE

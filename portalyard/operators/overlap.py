@@ -1,4 +1,9 @@
-"""An exact join of sets on the number of elements they share, without comparing all pairs."""
+"""An exact join of sets on the number of elements they share, without comparing all pairs.
+
+Most elements are rare: they are in a few sets, which they pair directly at a bounded fan-out. Common elements, such
+as small numbers, are held back as far as prefix filtering allows (Chaudhuri, Ganti and Kaushik, 2006), and are then
+only looked up for the pairs that the other elements have found.
+"""
 
 from __future__ import annotations
 
@@ -8,9 +13,10 @@ from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs
 from portalyard.operators.joins import join_lookup, join_salted
+from portalyard.operators.ordering import top_per_key
 from portalyard.sources.scratch import materialize
 
-# An element in more target sets than this is common: it says little about which sets belong together.
+# An element in more sets than this is common.
 COMMON_ELEMENT_SETS = 256
 
 # Holding back all but one of the needed elements would be exact too, but would make candidates of chance meetings.
@@ -20,70 +26,83 @@ _PAIR = ["probe", "probe_size", "needed", "target", "target_size"]
 
 
 def overlap_join(members: DataFrame, element: Sequence[str], sizes_match: str = "true") -> DataFrame:
-    """Every pair of a probe set and a target set that share at least as many elements as the probe needs.
-
-    ``members`` is a materialized table with one row per set and element: the ``element`` columns, ``set_id``,
-    ``size``, ``needed`` (null unless the set is a probe), ``is_target`` and the element's ``weight`` in the set.
-    ``sizes_match`` is a condition on ``probe_size`` and ``target_size``. A set that has both roles pairs with
-    itself. Returns ``(probe, probe_size, target, target_size, n_shared, shared_weight)``.
+    """Every pair of a probe set and another, target set that share at least as many elements as the probe needs.
 
-    Rare elements pair their sets directly, at a bounded fan-out. Common ones are held back as far as prefix
-    filtering (Chaudhuri, Ganti and Kaushik, 2006) allows, and only looked up for pairs found through the others.
+    ``members`` has one row per set and element: the ``element`` columns, ``set_id``, ``size``, ``needed`` (null unless
+    the set is a probe), ``is_target`` and the element's ``weight`` in the set. ``sizes_match`` is a further condition
+    on a pair. Returns ``(probe, probe_size, target, target_size, n_shared, shared_weight)``.
     """
-    probes = members.where("needed IS NOT NULL").selectExpr(
-        *element, "set_id AS probe", "size AS probe_size", "needed", "weight"
+    is_pair = f"probe != target AND {sizes_match}"
+    holders = materialize(_holders(members, element))
+    is_common = f"size(sets) > {COMMON_ELEMENT_SETS}"
+    rare_meetings = (
+        holders.where(f"NOT {is_common}")
+        .selectExpr("sets", "inline(sets) AS (probe, probe_size, needed, probe_is_target, weight)")
+        .where("needed IS NOT NULL")
+        .selectExpr("*", "inline(sets) AS (target, target_size, target_needs, is_target, target_weight)")
+        .where(f"is_target AND {is_pair}")
     )
-    targets = members.where("is_target").selectExpr(*element, "set_id AS target", "size AS target_size")
-    counted = targets.groupBy(*element).agg(*exprs("count(*) AS n_targets"))
-    common = materialize(counted.where(f"n_targets > {COMMON_ELEMENT_SETS}"))
-    if common.isEmpty():
-        pairs = _tally(probes.join(targets.hint("shuffle_hash"), list(element)).where(sizes_match))
-    else:
-        pairs = _join_rare_first(_defer_common(probes, common, element), targets, element, sizes_match)
+    pairs = _tally(rare_meetings)
+    common = holders.where(is_common).select(*element)
+    if not common.isEmpty():
+        common_members = materialize(join_lookup(members, common, element, "semi", spread_by=["set_id"]))
+        pairs = _add_common(pairs, common_members, element, is_pair)
     return pairs.where("n_shared >= needed").drop("needed")
 
 
-def _tally(meetings: DataFrame, *also_by: str) -> DataFrame:
-    return meetings.groupBy(*_PAIR, *also_by).agg(*exprs("count(*) AS n_shared", "sum(weight) AS shared_weight"))
+def _holders(members: DataFrame, element: Sequence[str]) -> DataFrame:
+    """Each shared element with the ``sets`` that hold it: all of them if it is rare, else just enough to tell."""
+    # Leading with a hash lets the sorts compare numbers instead of texts.
+    key = ["element_hash", *element]
+    hashed = members.selectExpr("*", f"xxhash64({', '.join(element)}) AS element_hash")
+    bounded = top_per_key(hashed, key, "set_id", COMMON_ELEMENT_SETS + 1)
+    followed = bounded.selectExpr("*", f"lead(true) OVER (PARTITION BY {', '.join(key)} ORDER BY set_id) AS has_next")
+    sets = "collect_list(struct(set_id, size, needed, is_target, weight)) AS sets"
+    return followed.where("rank > 1 OR has_next").groupBy(*key).agg(*exprs(sets)).drop("element_hash")
 
 
-def _defer_common(probes: DataFrame, common: DataFrame, element: Sequence[str]) -> DataFrame:
-    """Mark each probe's commonest elements as ``deferred``, but fewer than it needs, so no partner is missed.
+def _tally(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(*exprs("count(*) AS n_shared", "sum(weight) AS shared_weight"))
 
-    Elements are deferred in tiers of similar frequency. A set has a bounded number of tiers, so even a huge set
-    is never sorted in one task.
-    """
-    tier = f"int(log2(n_targets)) * 64 + int(pmod(xxhash64({', '.join(element)}), 64)) AS tier"
-    tiered = materialize(join_lookup(probes, common.selectExpr(*element, tier), element, "left", spread_by=["probe"]))
-    cutoffs = (
-        tiered.where("tier IS NOT NULL")
-        .groupBy("probe", "needed", "tier")
-        .count()
-        .selectExpr("*", "sum(count) OVER (PARTITION BY probe ORDER BY tier DESC) AS n_from_tier")
-        .where(f"n_from_tier <= {_DEFERRED_SHARE} * needed")
-        .groupBy("probe")
-        .agg(*exprs("min(tier) AS first_deferred_tier", "max(n_from_tier) AS n_deferred"))
-    )
-    marked = join_salted(tiered, cutoffs, ["probe"], "left", spread_by=element).selectExpr(
-        *probes.columns,
-        "coalesce(tier >= first_deferred_tier, false) AS deferred",
-        "coalesce(n_deferred, 0) AS n_deferred",
-    )
-    return materialize(marked)
+
+def _added(tally: DataFrame, other: DataFrame) -> DataFrame:
+    sums = exprs("sum(n_shared) AS n_shared", "sum(shared_weight) AS shared_weight")
+    return tally.unionByName(other).groupBy(*_PAIR).agg(*sums)
 
 
-def _join_rare_first(probes: DataFrame, targets: DataFrame, element: Sequence[str], sizes_match: str) -> DataFrame:
+def _add_common(pairs: DataFrame, members: DataFrame, element: Sequence[str], is_pair: str) -> DataFrame:
+    """Complete the tallies of the rare elements with the ``members`` of the common ones."""
+    targets = members.where("is_target").selectExpr(*element, "set_id AS target", "size AS target_size")
+    probes = _with_deferrals(members, element)
     meetings = join_salted(
         probes.where("NOT deferred"), targets, element, spread_by=["probe"], rows_per_salt=COMMON_ELEMENT_SETS
     )
-    partly_counted = _tally(meetings.where(sizes_match), "n_deferred")
-    candidates = materialize(partly_counted.where("n_shared + n_deferred >= needed").drop("n_deferred"))
+    found = _added(pairs, _tally(meetings.where(is_pair)))
+    candidates = materialize(found.where(f"n_shared + {_DEFERRED_SHARE} * needed >= needed"))
 
     deferred = probes.where("deferred").select("probe", *element, "weight")
     to_look_up = join_lookup(deferred, candidates.select(*_PAIR), ["probe"], spread_by=element)
-    looked_up = _tally(to_look_up.join(targets, ["target", *element], "semi"))
-    return (
-        candidates.unionByName(looked_up)
-        .groupBy(*_PAIR)
-        .agg(*exprs("sum(n_shared) AS n_shared", "sum(shared_weight) AS shared_weight"))
+    return _added(candidates, _tally(to_look_up.join(targets, ["target", *element], "semi")))
+
+
+def _with_deferrals(members: DataFrame, element: Sequence[str]) -> DataFrame:
+    """Mark each probe's commonest elements as ``deferred``, but fewer than it needs, so that no partner is missed.
+
+    Elements are deferred in tiers of similar frequency. A set has a bounded number of tiers, so even a huge set
+    is never sorted in one task.
+    """
+    tier = f"int(log2(count(*))) * 64 + int(pmod(xxhash64({', '.join(element)}), 64)) AS tier"
+    probes = members.where("needed IS NOT NULL").selectExpr(
+        *element, "set_id AS probe", "size AS probe_size", "needed", "weight"
+    )
+    tiered = materialize(join_salted(probes, members.groupBy(*element).agg(*exprs(tier)), element, spread_by=["probe"]))
+    cutoffs = (
+        tiered.groupBy("probe", "needed", "tier")
+        .count()
+        .selectExpr("*", "sum(count) OVER (PARTITION BY probe ORDER BY tier DESC) AS n_from_tier")
+        .where(f"n_from_tier <= {_DEFERRED_SHARE} * needed")
+        .groupBy("probe")
+        .agg(*exprs("min(tier) AS first_deferred_tier"))
     )
+    marked = join_salted(tiered, cutoffs, ["probe"], "left", spread_by=element)
+    return materialize(marked.selectExpr(*probes.columns, "coalesce(tier >= first_deferred_tier, false) AS deferred"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from portalyard.functions.sql import identifier, let, literal, with_computed
+from portalyard.functions.sql import identifier, let, literal
 from portalyard.functions.text import tokens
 from portalyard.operators.catalog.columns import COLUMN_KEY, catalog_columns
 from portalyard.operators.catalog.envelopes import with_members
@@ -39,14 +39,16 @@ def build_index(rows: DataFrame, index: TextIndex) -> DataFrame:
     """
     pairs = ", ".join(f"{literal(field)}, {identifier(field)}" for field in index.fields)
     texts = rows.selectExpr(*index.key, f"stack({len(index.fields)}, {pairs}) AS (field, text)")
-    in_term_order = f"sort_array(transform({tokens('text')}, (_term, _at) -> named_struct('term', _term, 'at', _at)))"
-    starts = "filter(sequence(0, size(sorted) - 1), _i -> _i = 0 OR sorted[_i].term != sorted[_i - 1].term)"
+    in_term_order = "sort_array(transform(_tokens, (_term, _at) -> named_struct('term', _term, 'at', _at)))"
+    starts = "filter(sequence(0, size(_sorted) - 1), _i -> _i = 0 OR _sorted[_i].term != _sorted[_i - 1].term)"
     runs = """transform(_starts, (_start, _run) -> named_struct(
-        'term', sorted[_start].term,
+        'term', _sorted[_start].term,
         'positions', transform(
-            sequence(_start, coalesce(get(_starts, _run + 1), size(sorted)) - 1), _i -> sorted[_i].at)))"""
-    with_tokens = with_computed(texts, "sorted", in_term_order).where("size(sorted) > 0")
-    return with_tokens.selectExpr(*index.key, "field", f"inline({let('_starts', starts, runs)})")
+            slice(_sorted, _start + 1, coalesce(get(_starts, _run + 1), size(_sorted)) - _start), _use -> _use.at)))"""
+    each_once = "transform(_tokens, (_term, _at) -> named_struct('term', _term, 'positions', array(_at)))"
+    grouped = let("_sorted", in_term_order, let("_starts", starts, runs))
+    postings = let("_tokens", tokens("text"), f"IF(size(array_distinct(_tokens)) = size(_tokens), {each_once}, {grouped})")
+    return texts.selectExpr(*index.key, "field", f"inline({postings})")
 
 
 def index_resources(resources: DataFrame, index: TextIndex = RESOURCE_INDEX) -> DataFrame:

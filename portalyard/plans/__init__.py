@@ -3,3 +3,21 @@
 Queries that run a job write to a new scratch folder and return what was written. To keep such results, or to change
 a parameter, call the job or the operator itself.
 """
+
+from importlib.resources import files
+
+_SQL = files(__name__) / "sql"
+
+
+def queries_with_sql() -> list[str]:
+    """The queries whose result is also stated in SQL."""
+    return sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.name != "common_tables.sql")
+
+
+def duckdb_sql(query: str) -> str:
+    """One DuckDB statement that gives a query's result from views named after the input tables.
+
+    It says in the plainest way what the query returns, with no regard for scale. The tests compare the two.
+    """
+    common, own = (_SQL.joinpath(f"{name}.sql").read_text(encoding="utf-8") for name in ("common_tables", query))
+    return f"{common}\nSELECT * FROM (\n{own})"

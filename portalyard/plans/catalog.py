@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.jobs.typed_tables import define_tables
 from portalyard.operators.catalog import changes, columns, resources, table_definitions
+from portalyard.operators.catalog.envelopes import COLUMN_ARRAYS, with_members
 from portalyard.operators.catalog.listings import read_domain_list
 from portalyard.sources.inputs import read_input
 from portalyard.sources.scratch import scratch_folder
@@ -55,6 +56,17 @@ def catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.catalog_columns(_stored(spark, data_dir))
 
 
+def shred_columns_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like :func:`catalog_columns`, but only the positions that all four column arrays have."""
+    arrays = with_members(_stored(spark, data_dir), *COLUMN_ARRAYS)
+    return columns.shred_columns_zip(arrays.drop("domain", "envelope"))
+
+
+def tabular_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resources that have columns, and so can be downloaded as tables."""
+    return columns.tabular_resources(_stored(spark, data_dir)).drop("envelope")
+
+
 def column_array_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tabular resources, and whether their four column arrays differ in length."""
     return columns.audit_column_arrays(_stored(spark, data_dir))

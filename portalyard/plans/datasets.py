@@ -20,6 +20,11 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "stored_resources")
 
 
+def discover_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that are datasets, with their portal, delimiter and column names, from the headers alone."""
+    return records.discover_datasets(_records(spark, data_dir)).drop("labels", "n_columns")
+
+
 def map_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every dataset as a table, with its numbers of columns, rows, malformed and ragged records."""
     registry = jobs.map_datasets(_records(spark, data_dir), scratch_folder(spark, "registry")).read("registry")
@@ -36,6 +41,11 @@ def dataset_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_rows(_records(spark, data_dir), scratch_folder(spark, "cells")).read("rows")
 
 
+def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that break the quoting rule, and so are in no other result."""
+    return records.malformed_records(_records(spark, data_dir))
+
+
 def dataset_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three rows of every dataset, beside its column names."""
     return records.preview_datasets(_records(spark, data_dir), n=3)
@@ -56,6 +66,11 @@ def cell_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cell_types(_records(spark, data_dir))
 
 
+def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of each dataset that the signatures of :func:`profile_datasets` stand for, in order."""
+    return profiling.profile_columns(records.discover_datasets(_records(spark, data_dir))).where("size(cids) > 0")
+
+
 def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of every dataset, counted by the combination of cell types in its first ten columns."""
     return jobs.write_profile(_records(spark, data_dir), scratch_folder(spark, "profile")).read("profile")

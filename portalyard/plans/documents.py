@@ -14,7 +14,7 @@ HOME_PORTAL = "data.velmarrow.example"
 
 
 def _notebooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "notebooks")
+    return spread(read_input(spark, data_dir, "notebooks"), "notebook_id")
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,11 @@ def _extracted(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return extract_layouts(_documents(spark, data_dir), scratch_folder(spark, "layouts"), [table]).read(table)
 
 
+def notebook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of each notebook's first cell."""
+    return notebooks.notebook_cells(_notebooks(spark, data_dir))
+
+
 def markdown_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link in each notebook's first cell, with the resource id it points to."""
     return notebooks.markdown_links(_notebooks(spark, data_dir))

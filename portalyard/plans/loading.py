@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.functions.sql import exprs
 from portalyard.jobs import backup, harvest, ingest, load, merge
-from portalyard.operators.catalog import columns, crawls, integrity, listings
+from portalyard.operators.catalog import blobs, columns, crawls, integrity, listings, resources
 from portalyard.operators.catalog.envelopes import COLUMN_ARRAYS, with_members
 from portalyard.operators.datasets.records import discover_datasets
 from portalyard.sources.inputs import input_path, read_input, spread
@@ -36,10 +36,33 @@ def catalog_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return harvest.write_catalog_manifest(responses, CATALOG_SERVICE, scratch_folder(spark, "manifest")).read("manifest")
 
 
+def domain_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file of the latest crawl that holds each listed portal's catalog, with its checksum."""
+    payloads = listings.domain_payloads(read_domain_list(spark, data_dir), _current_files(spark, data_dir))
+    return blobs.blob_checksums(payloads).drop("blob")
+
+
+def valid_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each catalog file of each crawl is valid JSON, which shows the portals that keep failing."""
+    return crawls.valid_json(crawls.catalog_files(_crawls(spark, data_dir))).select("path", "crawl_no", "is_valid").distinct()
+
+
+def distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The portals that the entries of any crawl name."""
+    return crawls.distinct_domains(crawls.entries(crawls.catalog_files(_crawls(spark, data_dir)), "domain"))
+
+
+def shred_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest crawl as a resource table with whole envelopes, on which all views and searches work."""
+    found = crawls.entries(crawls.catalog_files(_current_files(spark, data_dir)), "envelope", "resource_id", "domain")
+    shredded = resources.shred_envelopes(crawls.first_entries(found))
+    return shredded.select("domain", "resource_id", "name", "permalink", "metadata", "envelope")
+
+
 def catalog_blob_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of raw catalog files after all crawls, with the crawl that last wrote each file."""
-    blobs = ingest.ingest_crawls(_crawls(spark, data_dir), scratch_folder(spark, "blobs")).read("blobs")
-    return blobs.selectExpr("path", "mtime", "blob_checksum", "bigint(length(blob)) AS n_bytes", "crawl_no")
+    stored = ingest.ingest_crawls(_crawls(spark, data_dir), scratch_folder(spark, "blobs")).read("blobs")
+    return stored.selectExpr("path", "mtime", "blob_checksum", "bigint(length(blob)) AS n_bytes", "crawl_no")
 
 
 def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +77,12 @@ def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("resources").drop("path", "pos").join(counts, "resource_id", "left").fillna(0)
 
 
+def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the latest crawl, and list the files, entries and columns that were rejected, with the reasons."""
+    crawl = ingest.Crawl.of_table(_current_files(spark, data_dir))
+    return load.load_catalog(crawl, scratch_folder(spark, "catalog"), indexes=()).read("quarantine")
+
+
 def catalog_load_and_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest crawl, then find the first 100 columns whose description mentions water."""
     crawl = ingest.Crawl.of_table(_current_files(spark, data_dir))

@@ -1,0 +1,7 @@
+WITH identifiers AS (SELECT * FROM value_counts WHERE size >= 50 AND 10 * size >= 9 * n_rows)
+SELECT a.path AS path_a, a.cid AS cid_a, b.path AS path_b, b.cid AS cid_b,
+    count(*) / (any_value(a.size + b.size) - count(*)) AS approx_jaccard
+FROM identifiers AS a JOIN identifiers AS b USING (value)
+WHERE a.path < b.path
+GROUP BY ALL
+HAVING approx_jaccard >= 0.5

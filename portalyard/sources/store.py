@@ -31,7 +31,7 @@ class _Table:
 
     schema: dict
     folders: list[str]
-    format: str = "parquet"
+    is_tsv: bool = False
     key: list[str] = field(default_factory=list)
     replaced: list[str] = field(default_factory=list)
 
@@ -74,10 +74,10 @@ class Store:
             return self.spark.createDataFrame([], schema_if_absent).limit(0)
         table = self._tables[name]
         schema = StructType.fromJson(table.schema)
-        if table.format == "tsv":
+        if table.is_tsv:
             return read_tsv(self.spark, self.location(name), schema)
         if len(table.folders) == 1:
-            return self.spark.read.schema(schema).format(table.format).load(self.location(name))
+            return self.spark.read.schema(schema).parquet(self.location(name))
         rows = self._numbered_parts(table.folders, schema, first=0).alias("kept")
         newer = self._numbered_parts(table.replaced, StructType([schema[k] for k in table.key]), first=1)
         same_key = [f"kept.{identifier(k)} <=> newer.{identifier(k)}" for k in table.key]
@@ -85,16 +85,16 @@ class Store:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        self.export(name, rows, "parquet")
+        self.write(name, rows)
         return self.read(name)
 
     def replace_all(self, /, **tables: DataFrame) -> None:
-        """:meth:`replace` several tables side by side."""
-        run_together(self.spark, *(partial(self.export, name, rows, "parquet") for name, rows in tables.items()))
+        """Replace several tables side by side."""
+        run_together(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
 
-    def export(self, name: str, rows: DataFrame, format: str, folders_by: Sequence[str] = ()) -> None:
-        """Replace a table by files for other tools, in ``tsv`` or one of Spark's formats."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows, format, folders_by)], format)
+    def write(self, name: str, rows: DataFrame, as_tsv: bool = False) -> None:
+        """Make ``rows`` the whole table, as Parquet or, for other tools, as tab-separated files."""
+        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write_part(name, rows, as_tsv)], as_tsv)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
         """Add ``rows`` in place of all stored rows that have the same ``key``; null is a key value like any other.
@@ -108,7 +108,7 @@ class Store:
         if table.replaced and table.key != list(key):
             raise ValueError(f"{name} is keyed by {table.key}, not {list(key)}")
         parts = [rows] if replacing is None else [rows, replacing.select(*key)]
-        written = run_together(self.spark, *(partial(self._write, name, part) for part in parts))
+        written = run_together(self.spark, *(partial(self._write_part, name, part) for part in parts))
         folders, replaced = [*table.folders, written[0]], [*table.replaced, written[-1]]
         self._tables[name] = _Table(table.schema, folders, key=list(key), replaced=replaced)
         if len(folders) > MAX_PARTS:
@@ -119,9 +119,10 @@ class Store:
         if len(self._tables[name].folders) > 1:
             self.replace(name, self.read(name))
 
-    def forget(self, name: str) -> None:
-        """Leave a table out of the next version."""
-        del self._tables[name]
+    def forget(self, *names: str) -> None:
+        """Leave tables, if they exist, out of the next version."""
+        for name in names:
+            self._tables.pop(name, None)
 
     def commit(self) -> None:
         """Publish all writes since the last commit at once."""
@@ -157,12 +158,12 @@ class Store:
         written = (f"{name}/{child}" for name in names for child in self._children(name))
         return sorted(f"{self.root}/{folder}" for folder in written if folder not in used)
 
-    def _write(self, name: str, rows: DataFrame, format: str = "parquet", folders_by: Sequence[str] = ()) -> str:
+    def _write_part(self, name: str, rows: DataFrame, as_tsv: bool = False) -> str:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        if format == "tsv":
+        if as_tsv:
             write_tsv(rows, f"{self.root}/{folder}")
         else:
-            rows.write.save(f"{self.root}/{folder}", format, partitionBy=list(folders_by) or None)
+            rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
     def _numbered_parts(self, folders: Sequence[str], schema: StructType, first: int) -> DataFrame:

@@ -109,6 +109,18 @@ def catalog_columns(tables):
     return [(r.id, *column) for r in _resources(tables) for column in columns(r.value)]
 
 
+def shred_columns_zip(tables):
+    return [
+        (r.id, number, field_name, data_type, name, description)
+        for r in _resources(tables)
+        for number, (name, field_name, data_type, description) in enumerate(zip(*(_get(r, a) or [] for a in ARRAYS)), 1)
+    ]
+
+
+def tabular_resources(tables):
+    return [(r.id, r.domain) for r in _resources(tables) if columns(r.value)]
+
+
 def column_array_audit(tables):
     lengths = {r.id: [len(array(r.value, f"resource.{name}")) for name in ARRAYS] for r in _resources(tables)}
     return [(key, *sizes, min(sizes), len(set(sizes)) > 1) for key, sizes in lengths.items() if any(sizes[:2])]

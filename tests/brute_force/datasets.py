@@ -9,7 +9,10 @@ from tests.brute_force.terms import (
     columns,
     commonest,
     datasets,
+    delimiter_of,
+    is_dataset_path,
     is_numeric,
+    split,
     stored,
     value_of,
 )
@@ -37,6 +40,19 @@ def matches(dataset, resources):
     return [next((column for column in declared if label in aliases(column)), None) for label in dataset.labels]
 
 
+def discover_datasets(tables):
+    return [(d.path, d.portal, d.id, f"vsv_{d.id}", delimiter_of(d.path), d.names) for d in datasets(tables)]
+
+
+def profile_columns(tables):
+    return [(d.path, f"vsv_{d.id}", d.profiled, [d.names[cid] for cid in d.profiled]) for d in datasets(tables) if d.profiled]
+
+
+def malformed_records(tables):
+    delivered = {tuple(row.values()) for row in tables["dataset_records"] if is_dataset_path(row["path"])}
+    return [(path, number, text) for path, number, text in delivered if split(text, delimiter_of(path)) is None]
+
+
 def map_datasets(tables):
     return [
         (d.path, d.id, f"vsv_{d.id}", len(d.names), len(d.cells), d.n_malformed, sum(len(f) != len(d.names) for f in d.fields.values()))

@@ -50,6 +50,10 @@ def _links_by_id(tables):
     return grouped((link for link in _links(tables) if link.id), lambda link: link.id)
 
 
+def notebook_cells(tables):
+    return list(_first_cells(tables))
+
+
 def markdown_links(tables):
     return [link[:5] for link in _links(tables)]
 

@@ -104,6 +104,46 @@ def _payloads(tables):
     }
 
 
+def domain_payloads(tables):
+    return [(domain, file["path"], file["mtime"], sha1(file["content"])) for domain, file in _payloads(tables).items()]
+
+
+def valid_json(tables):
+    return [
+        (file["path"], number, _file_status(file["content"])[0] in ("ok", "no_results"))
+        for number, files in crawls(tables).items()
+        for file in files
+        if is_catalog_path(file["path"])
+    ]
+
+
+def distinct_domains(tables):
+    return [(domain,) for domain in {entry.domain for entry in entries(tables["crawl_files"])} - {None}]
+
+
+def shred_envelopes(tables):
+    return [
+        (e.domain, e.id, member(e.value, "resource.name"), member(e.value, "permalink"), Json(member(e.value, "metadata")), Json(e.value))
+        for e in first_entries(entries(current_files(tables))).values()
+    ]
+
+
+def catalog_quarantine(tables):
+    loaded, rows = _loaded(tables), []
+    for file in (file for file in current_files(tables) if is_catalog_path(file["path"])):
+        status = "no_mtime" if file["mtime"] <= 0 else "unreadable" if file["content"] is None else _file_status(file["content"])[0]
+        if status != "ok":
+            rows.append(("file", file["path"], None, None, None, status))
+            continue
+        for entry in (entry for entry in entries_in(file) if entry != loaded.get(entry.id)):
+            rows.append(("entry", entry.path, entry.pos, entry.id, None, "missing_id" if entry.id is None else "repeated_id"))
+    for entry in loaded.values():
+        for column in (column for column in columns(entry.value) if not _is_complete(column)):
+            missing = next(name for name in ("data_type", "name", "description") if getattr(column, name) is None)
+            rows.append(("column", entry.path, entry.pos, entry.id, column.number, f"missing_{missing}"))
+    return rows
+
+
 def catalog_load_listed(tables):
     payloads = _payloads(tables)
     found = [entry for file in payloads.values() for entry in entries_in(file) if entry.domain in (None, *payloads)]

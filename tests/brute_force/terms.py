@@ -238,13 +238,20 @@ class Dataset:
         return [value for value in self.column(cid) if value is not None]
 
 
+def delimiter_of(path):
+    return "\t" if path.endswith(".tsv") else ","
+
+
+def is_dataset_path(path):
+    return bool(re.fullmatch(RESOURCE_ID + r"\.[ct]sv", path.rsplit("/", 1)[-1]))
+
+
 def datasets(tables):
     """The datasets in path order."""
     found = []
     for path, rows in sorted(grouped(tables["dataset_records"], lambda row: row["path"]).items()):
-        delimiter = "\t" if path.endswith(".tsv") else ","
-        records = {row["record_no"]: split(row["record_text"], delimiter) for row in rows}
-        if re.fullmatch(RESOURCE_ID + r"\.[ct]sv", path.rsplit("/", 1)[-1]) and records.get(0):
+        records = {row["record_no"]: split(row["record_text"], delimiter_of(path)) for row in rows}
+        if is_dataset_path(path) and records.get(0):
             body = {number: records[number] for number in sorted(records) if number > 0}
             good = {number: fields for number, fields in body.items() if fields}
             found.append(Dataset(path, records[0], good, len(body) - len(good)))

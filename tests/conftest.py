@@ -7,6 +7,7 @@ import pytest
 
 from portalyard.session import build_session
 from portalyard.sources.inputs import INPUT_SCHEMAS
+from portalyard.sources.store import Store
 from tests.odd_rows import SCHEMAS, odd_tables, write_tables
 
 
@@ -109,3 +110,23 @@ def as_if_huge(settings, monkeypatch):
     }
     with settings(changes):
         yield
+
+
+@pytest.fixture
+def stop_at_commit():
+    """A ``with`` block whose job is stopped just before it would commit the given version."""
+
+    @contextmanager
+    def stopped(version):
+        commit = Store.commit
+
+        def commit_or_stop(store):
+            if store.version + 1 == version:
+                raise InterruptedError
+            commit(store)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Store, "commit", commit_or_stop)
+            yield
+
+    return stopped

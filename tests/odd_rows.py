@@ -1,6 +1,7 @@
 """Small input tables full of edge cases. All of it, the corrupted files included, is made up for the tests."""
 
 import json
+import os
 import random
 from datetime import UTC, datetime, timedelta
 
@@ -67,6 +68,16 @@ def write_tables(tables, folder):
         pq.write_table(pa.Table.from_pylist(tables.get(name, []), pa.schema(columns)), f"{folder}/{name}.parquet")
 
 
+def put_files(folder, contents, mtime=None):
+    """Write files, given by their paths within a folder, and return the folder as text."""
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+        if mtime is not None:
+            os.utime(folder / path, (mtime, mtime))
+    return str(folder)
+
+
 def rows(table, *tuples):
     return [dict(zip(SCHEMAS[table], values, strict=True)) for values in tuples]
 

@@ -1,10 +1,13 @@
-"""Every query with a fixed result against its brute-force version."""
+"""Every query with a fixed result against its brute-force version and, where it has one, its SQL statement."""
 
 import inspect
+from datetime import UTC, datetime
 from importlib import import_module
 
+import duckdb
 import pytest
 
+from portalyard.plans import duckdb_sql, queries_with_sql
 from tests.comparing import assert_rows, rows_of
 
 AREAS = ("loading", "catalog", "search", "datasets", "relations", "documents", "feeds")
@@ -30,11 +33,30 @@ def check(spark, data, query, expected):
     result = query(spark, data.folder)
     compare = assert_checksums_stand_for_documents if "stable_checksum" in result.columns else assert_rows
     compare(result, expected(data.tables))
+    return result
+
+
+def assert_agrees_with_sql(result, data, sql):
+    with duckdb.connect() as database:
+        for name in data.tables:
+            database.read_parquet(f"{data.folder}/{name}.parquet").create_view(name)
+        stated = database.sql(sql)
+        assert stated.columns == result.columns
+        rows = stated.fetchall()
+    zones = [UTC if spark_type == "timestamp" else None for _, spark_type in result.dtypes]
+    zoned = [[v.replace(tzinfo=zone) if isinstance(v, datetime) else v for v, zone in zip(row, zones)] for row in rows]
+    assert_rows(result, zoned)
+
+
+def test_every_sql_statement_belongs_to_a_tested_query():
+    assert set(queries_with_sql()) <= {query.id for query in QUERIES}
 
 
 @pytest.mark.parametrize("query, expected", QUERIES)
 def test_on_sample_tables(spark, sample, query, expected):
-    check(spark, sample, query, expected)
+    result = check(spark, sample, query, expected)
+    if query.__name__ in queries_with_sql():
+        assert_agrees_with_sql(result, sample, duckdb_sql(query.__name__))
 
 
 @pytest.mark.parametrize("query, expected", QUERIES)
