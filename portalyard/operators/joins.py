@@ -35,9 +35,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_bytes_of, rows.schema)])
-    # This many rows are too large whatever they hold, so the measuring task never has to read further.
-    enough = rows.coalesce(1).limit(BROADCAST_BYTES // _ROW_OVERHEAD_BYTES + 1)
-    return enough.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+    return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= BROADCAST_BYTES
 
 
 def join_lookup(

@@ -23,7 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One task keeps a sketch for each of many small columns; sorting instead at 128 groups is far too early.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
-    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

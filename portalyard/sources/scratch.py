@@ -10,6 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_THIS_RUN = f"portalyard-{uuid.uuid4().hex}"
+
 
 @cache
 def _own_local_folder() -> str:
@@ -18,18 +20,23 @@ def _own_local_folder() -> str:
     return f"file://{folder}"
 
 
-def _scratch_root(spark: SparkSession) -> str:
+def run_folder(spark: SparkSession) -> str:
+    """The folder under ``spark.checkpoint.dir`` that holds all scratch data of this process.
+
+    It is of no use once the process has ended. Only a local session may leave the setting out; it then gets a
+    temporary folder, which is removed at exit.
+    """
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
-        return shared.rstrip("/")
+        return f"{shared.rstrip('/')}/{_THIS_RUN}"
     if spark.sparkContext.master.startswith("local"):
         return _own_local_folder()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir``. Only a local session may leave that setting out."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the :func:`run_folder`."""
+    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

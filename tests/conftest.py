@@ -106,7 +106,6 @@ def as_if_huge(settings, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        "spark.sql.icu.caseMappings.enabled": "true",
     }
     with settings(changes):
         yield

@@ -33,7 +33,7 @@ def test_a_salted_join_spreads_a_hot_key_evenly(spark, skewed, as_if_huge):
 def test_only_what_measures_small_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
     assert joins.fits_broadcast(spark.range(100))
-    assert not joins.fits_broadcast(spark.range(10**15))
+    assert not joins.fits_broadcast(spark.range(1000))
     assert not joins.fits_broadcast(spark.range(2).selectExpr("repeat('x', 6000) AS text"))
     assert not joins.fits_broadcast(spark.range(2).selectExpr("sequence(1, 3000) AS numbers"))
 

@@ -1,4 +1,4 @@
-import os
+from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
@@ -104,5 +104,11 @@ def test_a_managed_table_is_never_replaced(spark, reopen, pairs):
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark, pairs):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert os.path.dirname(scratch_folder(spark, "x")) == shared
+    assert scratch_folder(spark, "x").startswith(shared)
     assert all(urlsplit(file).path.startswith(shared) for file in materialize(pairs(("x", 1))).inputFiles())
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "x")
