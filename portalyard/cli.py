@@ -79,7 +79,9 @@ def _show(spark: SparkSession, store: str, table: str) -> DataFrame:
 
 
 @_command("manifest")
-def _manifest(spark: SparkSession, domain_lists: str, service_url: str, out: str, page_size: int | None = None) -> Store:
+def _manifest(
+    spark: SparkSession, domain_lists: str, service_url: str, out: str, page_size: int | None = None
+) -> Store:
     """Write the catalog download requests for the listed portals."""
     return harvest.write_catalog_manifest(open_input(spark, "domain_lists", domain_lists), service_url, out, page_size)
 

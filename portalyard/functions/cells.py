@@ -53,7 +53,7 @@ def as_number(value: str) -> str:
 def as_integer(value: str) -> str:
     """The exact number if the value is numeric, whole and fits 64 bits (``007``, ``1.0``, ``1e3``), else null."""
     significant = f"trim(BOTH '0' FROM regexp_replace({value}, '[eE].*|[^0-9]', ''))"
-    # With at most 19 significant digits and a size of 1 or more, this decimal type rounds nothing away.
+    # With at most 19 significant digits and a size of 1 or more, this decimal type loses nothing.
     exact = f"try_cast({value} AS DECIMAL(38, 19))"
     return f"""CASE
         WHEN {matches(value, _SHORT_INTEGER)} THEN try_cast({value} AS BIGINT)

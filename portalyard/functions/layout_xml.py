@@ -23,7 +23,11 @@ def _texts(*names: str) -> dict[str, pa.DataType]:
 _FONT = pa.struct(_texts("id", "size", "family", "color"))
 _BOX = pa.struct(_texts("top", "left", "width", "height", "font", "payload", "bold"))
 _PAGE = pa.struct(
-    {**_texts("number", "position", "top", "left", "height", "width"), "fonts": pa.list_(_FONT), "boxes": pa.list_(_BOX)}
+    {
+        **_texts("number", "position", "top", "left", "height", "width"),
+        "fonts": pa.list_(_FONT),
+        "boxes": pa.list_(_BOX),
+    }
 )
 
 

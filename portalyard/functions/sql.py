@@ -53,7 +53,9 @@ def bag_fingerprint(columns: str, where: str = "true") -> str:
 
     It is the row count with the sums of two independent 64-bit hashes of ``columns``.
     """
-    sums = (f"string(sum(CAST(xxhash64({seed}, {columns}) AS DECIMAL(20, 0))) FILTER (WHERE {where}))" for seed in (1, 2))
+    sums = (
+        f"string(sum(CAST(xxhash64({seed}, {columns}) AS DECIMAL(20, 0))) FILTER (WHERE {where}))" for seed in (1, 2)
+    )
     return f"concat_ws(':', string(count_if({where})), {', '.join(sums)})"
 
 

@@ -42,7 +42,11 @@ def describe_namespace(spark: SparkSession, namespace: str) -> DataFrame:
         texts = (column.name for column in table.schema if isinstance(column.dataType, StringType))
         text_bytes = (f"coalesce(sum(octet_length({identifier(column)})), 0)" for column in texts)
         return table.selectExpr(
-            literal(name), f"array({literals(table.columns)})", "count(*)", " + ".join(nulls), " + ".join(["0L", *text_bytes])
+            literal(name),
+            f"array({literals(table.columns)})",
+            "count(*)",
+            " + ".join(nulls),
+            " + ".join(["0L", *text_bytes]),
         )
 
     nothing = spark.createDataFrame([], _DESCRIPTION).limit(0)

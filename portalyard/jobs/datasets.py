@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.functions.delimited import split_fields
 from portalyard.functions.paths import dataset_id
-from portalyard.functions.sql import identifier, with_computed
+from portalyard.functions.sql import exprs, identifier, with_computed
 from portalyard.operators.datasets.combining import dataset_union
 from portalyard.operators.datasets.profiling import profile_datasets
 from portalyard.operators.datasets.records import (
+    BLOCK,
     LEADING_COLUMNS,
-    clustered_by,
     data_rows,
     dataset_registry,
     malformed_records,
@@ -30,7 +30,7 @@ RECORDS_PER_EXPORT_FILE = 100_000
 def map_datasets(records: DataFrame, out: str, folder: str | None = None) -> Store:
     """Write the ``registry`` of datasets: their table names, paths, delimiters, column names and row counts."""
     store = Store(records.sparkSession, out)
-    store.replace("registry", dataset_registry(records))
+    store.write("registry", dataset_registry(records))
     store.properties["folder"] = folder
     store.commit()
     return store
@@ -82,7 +82,7 @@ def write_rows(records: DataFrame, out: str) -> Store:
 
 
 def write_profile(records: DataFrame, out: str, limit: int = LEADING_COLUMNS) -> Store:
-    """Write the type profile of the first ``limit`` columns as ``profile``, and the malformed records as ``quarantine``."""
+    """Write the cell types of the first ``limit`` columns as ``profile``, and malformed records as ``quarantine``."""
     store = Store(records.sparkSession, out)
     store.replace_all(profile=profile_datasets(records, limit), quarantine=malformed_records(records))
     store.commit()
@@ -102,7 +102,7 @@ def export_tsv(records: DataFrame, out: str, records_per_file: int = RECORDS_PER
     repeated_headers = lines.where("record_no = 0").drop("part").join(parts.where("part > 0"), "path")
     folder = store.spare_folder("_exports")
     written = write_lines(lines.unionByName(repeated_headers).selectExpr(name, "record_no AS line_no", "line"), folder)
-    store.replace("files", parts.selectExpr("*", name).join(written, "file", "right"))
+    store.write("files", parts.selectExpr("*", name).join(written, "file", "right"))
     store.properties["folder"] = folder
     store.commit()
     return store
@@ -111,6 +111,7 @@ def export_tsv(records: DataFrame, out: str, records_per_file: int = RECORDS_PER
 def write_series(records: DataFrame, out: str) -> Store:
     """Write the merged editions of each table as ``series``, clustered by ``series_path``."""
     store = Store(records.sparkSession, out)
-    store.replace("series", clustered_by(dataset_union(records), "series_path"))
+    by_series = dataset_union(records).repartition(*exprs("series_path", "path", BLOCK))
+    store.write("series", by_series.sortWithinPartitions("series_path", "path", "record_no"))
     store.commit()
     return store

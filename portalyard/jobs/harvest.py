@@ -31,7 +31,8 @@ def write_download_manifest(notebooks: DataFrame, default_host: str, out: str) -
     """Write a request for each linked dataset as ``manifest``, and the unreadable notebooks as ``quarantine``."""
     store = Store(notebooks.sparkSession, out)
     store.replace_all(
-        manifest=download_manifest(linked_resource_ids(notebooks), default_host), quarantine=invalid_notebooks(notebooks)
+        manifest=download_manifest(linked_resource_ids(notebooks), default_host),
+        quarantine=invalid_notebooks(notebooks),
     )
     store.commit()
     return store
@@ -43,13 +44,18 @@ def download(manifest: DataFrame, folder: str, out: str) -> Store:
     Running it again requests only what is still missing. A new crawl takes a new folder.
     """
     store = Store(manifest.sparkSession, out)
-    store.replace("downloads", fetch(manifest, folder))
+    store.write("downloads", fetch(manifest, folder))
     store.commit()
     return store
 
 
 def harvest_catalogs(
-    responses: DataFrame, service_url: str, folder: str, out: str, page_size: int | None = None, mirror: str | None = None
+    responses: DataFrame,
+    service_url: str,
+    folder: str,
+    out: str,
+    page_size: int | None = None,
+    mirror: str | None = None,
 ) -> Store:
     """From the portal list to a folder of catalogs, one subfolder per portal, from the service or from a ``mirror``."""
     manifest = write_catalog_manifest(responses, service_url, out, page_size).read("manifest")
@@ -57,9 +63,9 @@ def harvest_catalogs(
 
 
 def write_linked_dataset_report(notebooks: DataFrame, records: DataFrame, out: str) -> Store:
-    """Write the profile of the datasets that notebooks link to as ``report``, and the ids that lack one as ``missing``."""
+    """Write the profile of the linked datasets as ``report``, and the ids still to be downloaded as ``missing``."""
     store = Store(notebooks.sparkSession, out)
     report = store.replace("report", profile_linked_datasets(linked_resource_ids(notebooks), records))
-    store.replace("missing", report.where("path IS NULL").select("resource_id", "n_notebooks"))
+    store.write("missing", report.where("path IS NULL").select("resource_id", "n_notebooks"))
     store.commit()
     return store

@@ -7,7 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from portalyard.operators.documents.layouts import malformed_documents, parse_layouts, pdf_fonts, pdf_pages, pdf_text_boxes
+from portalyard.operators.documents.layouts import (
+    malformed_documents,
+    parse_layouts,
+    pdf_fonts,
+    pdf_pages,
+    pdf_text_boxes,
+)
 from portalyard.session import run_together
 from portalyard.sources.scratch import materialize
 from portalyard.sources.store import Store

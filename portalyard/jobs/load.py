@@ -28,17 +28,22 @@ from portalyard.operators.joins import join_lookup
 from portalyard.operators.ordering import preview
 from portalyard.operators.search.index import COLUMN_INDEX, RESOURCE_INDEX, TextIndex, build_index, in_storage_order
 from portalyard.operators.search.lookup import BOLD, search_indexed_columns
+from portalyard.sources.inputs import spread
 from portalyard.sources.namespace import attach_store
 from portalyard.sources.store import Store
 
-CATALOG_CONSTRAINTS = {
-    "domains": Constraints(["domain"]),
-    "resources": Constraints(["resource_id"], parents={"domains": ["domain"]}),
-    "columns": Constraints(COLUMN_KEY, REQUIRED_COLUMN_FIELDS, {"resources": ["resource_id"]}),
-}
-
 _ID_FAULT = "IF(resource_id IS NULL, 'missing_id', 'repeated_id')"
-_COLUMN_FAULT = "CASE {} END".format(" ".join(f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in REQUIRED_COLUMN_FIELDS))
+_COLUMN_FAULTS = (f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in REQUIRED_COLUMN_FIELDS)
+_COLUMN_FAULT = f"CASE {' '.join(_COLUMN_FAULTS)} END"
+
+
+def catalog_constraints(document: str) -> dict[str, Constraints]:
+    """What the three tables promise. ``document`` is the column in which a resource's JSON is kept."""
+    return {
+        "domains": Constraints(["domain"]),
+        "resources": Constraints(["resource_id"], [document], {"domains": ["domain"]}),
+        "columns": Constraints(COLUMN_KEY, REQUIRED_COLUMN_FIELDS, {"resources": ["resource_id"]}),
+    }
 
 
 def _complete(columns: DataFrame) -> DataFrame:
@@ -54,13 +59,13 @@ def _quarantine(files: DataFrame, rejected_entries: DataFrame, columns: DataFram
     return reduce(lambda found, more: found.unionByName(more, allowMissingColumns=True), parts)
 
 
-def publish_catalog(store: Store, namespace: str | None = None, strict: bool = False) -> Store:
+def _publish(store: Store, constraints: dict[str, Constraints], namespace: str | None, strict: bool) -> Store:
     """Validate the staged tables, commit them, and point the namespace at them. On failure nothing is published."""
     if strict:
         rejected = store.read("quarantine").where("relation != 'file'").groupBy("relation", "reason").count().collect()
         if rejected:
             raise ConstraintError("; ".join(f"{relation}: {reason} ({n})" for relation, reason, n in sorted(rejected)))
-    enforce({name: store.read(name) for name in CATALOG_CONSTRAINTS}, CATALOG_CONSTRAINTS)
+    enforce({name: store.read(name) for name in constraints}, constraints)
     store.commit()
     if namespace:
         attach_store(store, namespace, [name for name in store.names if name != "blobs"])
@@ -80,12 +85,17 @@ def load_catalog(
     """
     store = Store(crawl.listing.sparkSession, out)
     files = stage_blobs(store, crawl).select("path", "content")
-    resources = store.replace("resources", shred_resources(first_entries(entries(files, "envelope", "resource_id"))))
+    store.write("resources", shred_resources(first_entries(entries(files, "envelope", "resource_id"))))
+    resources = spread(store.read("resources"), "resource_id")
 
-    envelopes = resources.selectExpr("resource_id", "path", "pos", """concat('{"resource":', resource, '}') AS envelope""")
+    envelopes = resources.selectExpr(
+        "resource_id", "path", "pos", """concat('{"resource":', resource, '}') AS envelope"""
+    )
     columns = shred_columns(with_members(envelopes, *COLUMN_ARRAYS))
     never_read = catalog_files(crawl.listing).select("path", "mtime").join(files, "path", "anti").distinct()
-    bad_files = unusable_files(files, "path").union(never_read.selectExpr("path", "IF(mtime > 0, 'unreadable', 'no_mtime')"))
+    bad_files = unusable_files(files, "path").union(
+        never_read.selectExpr("path", "IF(mtime > 0, 'unreadable', 'no_mtime')")
+    )
     not_loaded = entries(files, "resource_id").join(resources, ["path", "pos"], "anti")
     indexed = {RESOURCE_INDEX: resources, COLUMN_INDEX: _complete(columns)}
     store.forget(*(index.name for index in indexed))
@@ -95,7 +105,7 @@ def load_catalog(
         quarantine=_quarantine(bad_files, not_loaded.selectExpr("*", f"{_ID_FAULT} AS reason"), columns),
         **{index.name: in_storage_order(build_index(indexed[index], index)) for index in indexes},
     )
-    return publish_catalog(store, namespace, strict)
+    return _publish(store, catalog_constraints("resource"), namespace, strict)
 
 
 def search_catalog(
@@ -129,8 +139,12 @@ def load_listed_catalogs(
     has_parent = "(domain IS NULL OR is_loaded IS NOT NULL)"
     resources = store.replace("resources", shred_envelopes(first_entries(checked.where(has_parent).drop("is_loaded"))))
 
-    columns = shred_columns_zip(with_members(resources.select("resource_id", "path", "pos", "envelope"), *COLUMN_ARRAYS))
+    columns = shred_columns_zip(
+        with_members(resources.select("resource_id", "path", "pos", "envelope"), *COLUMN_ARRAYS)
+    )
     reason = f"IF(resource_id IS NULL OR {has_parent}, {_ID_FAULT}, 'unknown_domain') AS reason"
     not_loaded = checked.join(resources.select("path", "pos"), ["path", "pos"], "anti").selectExpr("*", reason)
-    store.replace_all(columns=_complete(columns), quarantine=_quarantine(unusable_files(payloads, "path"), not_loaded, columns))
-    return publish_catalog(store, namespace, strict)
+    store.replace_all(
+        columns=_complete(columns), quarantine=_quarantine(unusable_files(payloads, "path"), not_loaded, columns)
+    )
+    return _publish(store, catalog_constraints("envelope"), namespace, strict)

@@ -37,7 +37,11 @@ def merge_crawl(store: Store, files: DataFrame) -> DataFrame:
     catalogs = catalog_files(files).select("path", "content")
     incoming = first_entries(with_checksums(entries(catalogs, "envelope", "resource_id", "domain")))
     stored = store.read("resources").selectExpr("resource_id", "stable_checksum AS stored_checksum")
-    action = "CASE WHEN stored_checksum IS NULL THEN 'inserted' WHEN stored_checksum = stable_checksum THEN 'unchanged' ELSE 'updated' END"
+    action = """CASE
+        WHEN stored_checksum IS NULL THEN 'inserted'
+        WHEN stored_checksum = stable_checksum THEN 'unchanged'
+        ELSE 'updated'
+    END"""
     compared = materialize(
         incoming.join(stored, "resource_id", "left").selectExpr(
             "resource_id",
@@ -61,4 +65,5 @@ def merge_crawl(store: Store, files: DataFrame) -> DataFrame:
         partial(store.write, "quarantine", quarantine),
     )
     store.commit()
-    return store.read("resources").join(compared.select("resource_id", "action"), "resource_id", "left").fillna("kept", ["action"])
+    actions = compared.select("resource_id", "action")
+    return store.read("resources").join(actions, "resource_id", "left").fillna("kept", ["action"])

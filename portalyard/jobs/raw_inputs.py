@@ -37,7 +37,9 @@ def read_layout_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_crawl_files(spark: SparkSession, folder: str, crawl_no: int = 1) -> DataFrame:
     """``crawl_files`` with the present state of a download folder as one crawl."""
-    return read_blobs(list_files(spark, folder), folder).selectExpr("path", f"{crawl_no:d} AS crawl_no", "mtime", "content")
+    return read_blobs(list_files(spark, folder), folder).selectExpr(
+        "path", f"{crawl_no:d} AS crawl_no", "mtime", "content"
+    )
 
 
 _FOLDER_READERS = {

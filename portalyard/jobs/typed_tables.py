@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DataType, StructField, StructType
 
 from portalyard.operators.catalog.table_definitions import eligible_tables, route_domains
-from portalyard.operators.datasets.records import clustered_by
 from portalyard.operators.datasets.typed import (
     LOAD_TYPES,
     convert_rows,
@@ -26,8 +26,8 @@ from portalyard.sources.store import Store
 def define_tables(resources: DataFrame, routes: DataFrame, out: str) -> Store:
     """Create the target schemas, and write each resource's table definition, or why it has none, as ``definitions``."""
     store = Store(resources.sparkSession, out)
-    definitions = store.replace("definitions", eligible_tables(route_domains(resources, routes)))
-    for schema in definitions.select("schema_name").distinct().toLocalIterator():
+    store.write("definitions", eligible_tables(route_domains(resources, routes)))
+    for schema in routes.select("schema_name").distinct().toLocalIterator():
         create_namespace(store, catalog_name(schema.schema_name))
     store.commit()
     return store
@@ -36,7 +36,9 @@ def define_tables(resources: DataFrame, routes: DataFrame, out: str) -> Store:
 def _table_schema(fields: list[Row]) -> StructType:
     return StructType(
         [
-            StructField(field.name, DataType.fromDDL(field.type), metadata={"comment": field.comment} if field.comment else {})
+            StructField(
+                field.name, DataType.fromDDL(field.type), metadata={"comment": field.comment} if field.comment else {}
+            )
             for field in fields
         ]
     )
@@ -61,7 +63,9 @@ def recreate_tables(store: Store, schema_name: str | None = None) -> int:
     return n_tables
 
 
-def load_typed_tables(records: DataFrame, resources: DataFrame, out: str, type_map=LOAD_TYPES) -> Store:
+def load_typed_tables(
+    records: DataFrame, resources: DataFrame, out: str, type_map: Mapping[str, str] = LOAD_TYPES
+) -> Store:
     """Convert the datasets of stored resources to their declared types, in place of their earlier rows.
 
     Writes ``datasets`` (the columns of each), ``rows``, and ``quarantine``, which takes every row with a value that
@@ -70,10 +74,11 @@ def load_typed_tables(records: DataFrame, resources: DataFrame, out: str, type_m
     store = Store(records.sparkSession, out)
     definitions = materialize(typed_definitions(records, resources, type_map))
     converted = materialize(convert_rows(records, definitions))
+    in_file_order = loaded_rows(converted).sortWithinPartitions("path", "record_no")
     run_together(
         store.spark,
         partial(store.upsert, "datasets", definitions, ["path"]),
-        partial(store.upsert, "rows", clustered_by(loaded_rows(converted)), ["path"], replacing=definitions),
+        partial(store.upsert, "rows", in_file_order, ["path"], replacing=definitions),
         partial(store.upsert, "quarantine", failed_values(converted), ["path"], replacing=definitions),
     )
     store.commit()

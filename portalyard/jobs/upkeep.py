@@ -46,11 +46,16 @@ def apply_change_batch(store: Store, changes: DataFrame, tables: Derivations) ->
     is ignored, so batches may come in any order and may be replayed.
     """
     fresh = materialize(newer_changes(changes, store.read("applied_changes", _APPLIED_CHANGES)))
-    written = spread(fresh.where(f"NOT {IS_DELETE}"), "resource_id").select("resource_id", "domain", "envelope", "change_id")
+    written = spread(fresh.where(f"NOT {IS_DELETE}"), "resource_id").select(
+        "resource_id", "domain", "envelope", "change_id"
+    )
     run_together(
         store.spark,
         partial(store.upsert, "applied_changes", fresh.select("resource_id", *CHANGE_ORDER), ["resource_id"]),
-        *(partial(store.upsert, name, derive(written), ["resource_id"], replacing=fresh) for name, derive in tables.items()),
+        *(
+            partial(store.upsert, name, derive(written), ["resource_id"], replacing=fresh)
+            for name, derive in tables.items()
+        ),
     )
     store.commit()
 

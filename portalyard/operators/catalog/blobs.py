@@ -9,7 +9,7 @@ from portalyard.functions.sql import with_computed
 
 
 def changed_files(files: DataFrame, blobs: DataFrame) -> DataFrame:
-    """The files worth reading, with their ``stored_checksum``: those modified after their blob, or else after time 0."""
+    """The files worth reading, with their ``stored_checksum``: those newer than their blob, or else than time 0."""
     stored = blobs.selectExpr("path", "mtime AS stored_mtime", "blob_checksum AS stored_checksum")
     return files.join(stored, "path", "left").where("mtime > coalesce(stored_mtime, 0)").drop("stored_mtime")
 

@@ -150,7 +150,7 @@ def compare_latest_crawls(crawls: DataFrame) -> DataFrame:
 
 
 def real_changes(crawls: DataFrame) -> DataFrame:
-    """Whether each resource is ``new``, the ``same``, ``views_only`` or ``changed`` since the crawl that last had it."""
+    """Whether each resource is ``new``, the ``same``, ``views_only`` or ``changed`` since it was last crawled."""
     found = entries(catalog_files(crawls).drop("mtime"), "envelope", "resource_id")
     sightings = first_entries(with_checksums(found).drop("envelope"), "crawl_no")
     status = f"""CASE

@@ -15,7 +15,7 @@ from portalyard.sources.scratch import materialize
 
 
 def repeated_keys(listings: DataFrame, files: DataFrame) -> DataFrame:
-    """``(relation, key_value, n)`` for each domain, resource id and ``<id>:<field_number>`` that occurs twice or more."""
+    """``(relation, key_value, n)`` for each repeated domain, resource id and column key ``<id>:<field_number>``."""
     domains = check_primary_key(listings, ["domain"]).selectExpr("'domain' AS relation", "domain AS key_value", "n")
     widths = distinct_entries(files, "resource_id", "n_columns").dropna().groupBy("resource_id", "n_columns").count()
     repeated = widths.selectExpr("*", "sum(count) OVER (PARTITION BY resource_id) AS n_entries").where("n_entries > 1")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from portalyard.functions.sql import exprs, length_of, with_computed
+from portalyard.functions.sql import exprs, length_of
 from portalyard.functions.times import instant
 from portalyard.operators.catalog.envelopes import DETAILS, TIMES, VIEW_COUNTERS, with_members
 
@@ -14,7 +14,7 @@ _CATEGORY_SALTS = 4096
 
 def _with_subtrees(rows: DataFrame, *names: str) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in names)
-    return with_computed(rows, "_subtrees", f"from_json(envelope, '{schema}')").selectExpr("*", "_subtrees.*").drop("_subtrees")
+    return rows.selectExpr("*", f"inline(array(from_json(envelope, '{schema}')))")
 
 
 def shred_resources(entries: DataFrame) -> DataFrame:

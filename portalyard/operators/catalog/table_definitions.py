@@ -45,7 +45,9 @@ def positional_columns(resources: DataFrame) -> DataFrame:
 
 def route_domains(resources: DataFrame, routes: DataFrame) -> DataFrame:
     """Add ``schema_name`` from the ``(domain, schema_name)`` routes, or the default schema for other portals."""
-    routed = join_lookup(resources, routes.select("domain", "schema_name"), ["domain"], "left", spread_by=["resource_id"])
+    routed = join_lookup(
+        resources, routes.select("domain", "schema_name"), ["domain"], "left", spread_by=["resource_id"]
+    )
     return routed.selectExpr(*resources.columns, f"coalesce(schema_name, {literal(DEFAULT_SCHEMA)}) AS schema_name")
 
 
@@ -55,7 +57,9 @@ def eligible_tables(resources: DataFrame, type_map: Mapping[str, str] = SPARK_TY
     A table takes positional column names if any of its field names is missing or collides with another.
     """
     field_names = f"transform(columns_name, (_name, _index) -> coalesce(lower({_FIELD_NAME}), ''))"
-    usable = let("_names", field_names, "NOT array_contains(_names, '') AND size(array_distinct(_names)) = size(_names)")
+    usable = let(
+        "_names", field_names, "NOT array_contains(_names, '') AND size(array_distinct(_names)) = size(_names)"
+    )
     status = f"""CASE
         WHEN n_columns = 0 THEN 'no_columns'
         WHEN exists(slice(columns_field_name, 1, n_columns), name -> length(name) >= {LONG_FIELD_NAME})

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from portalyard.functions.cells import value_type
 from portalyard.functions.sql import exprs, translated, with_computed
 from portalyard.operators.catalog.envelopes import COLUMN_ARRAYS, with_members
-from portalyard.operators.datasets.records import body_records, columns_of, discover_datasets, field_values, with_fields
+from portalyard.operators.datasets.records import body_records, discover_datasets, field_values, with_fields
 
 # The catalog types that restrict a column's values, with the value type that each one holds.
 _HELD_BY = {"Number": "integer", "Calendar date": "date", "Date": "timestamp"}
@@ -49,7 +49,9 @@ def header_catalog_match(records: DataFrame, resources: DataFrame) -> DataFrame:
     missing = f"""transform({unmatched}, index -> named_struct(
         'cid', int(NULL), 'field_number', index + 1, 'header_name', string(NULL),
         'field_name', get(columns_field_name, index), 'status', 'missing'))"""
-    return match_datasets(discover_datasets(records), resources).selectExpr("path", f"inline(concat({present}, {missing}))")
+    return match_datasets(discover_datasets(records), resources).selectExpr(
+        "path", f"inline(concat({present}, {missing}))"
+    )
 
 
 def observed_types(records: DataFrame) -> DataFrame:
@@ -61,7 +63,9 @@ def observed_types(records: DataFrame) -> DataFrame:
     fits = " ".join(f"WHEN '{name}' THEN {bits}" for name, bits in _FITS.items())
     named = " ".join(f"WHEN {bits} THEN '{name}'" for name, bits in _FITS.items())
     typed = values.selectExpr("path", "cid", f"{value_type('value')} AS value_type")
-    return typed.groupBy("path", "cid").agg(*exprs(f"CASE bit_and(CASE value_type {fits} END) {named} END AS observed_type"))
+    return typed.groupBy("path", "cid").agg(
+        *exprs(f"CASE bit_and(CASE value_type {fits} END) {named} END AS observed_type")
+    )
 
 
 def declared_type_check(records: DataFrame, resources: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from portalyard.sources.scratch import materialize
 
 
 def screen_pairs(rows: DataFrame, n_determinants: int | None = None) -> DataFrame:
-    """What the blocks of each dataset show about every ordered pair of its columns ``a`` and ``b``, equal ones included.
+    """What the blocks of each dataset show about each ordered pair of columns ``a`` and ``b``, which may be the same.
 
     ``n_rows``, ``n_blocks``, ``a_nulls``, ``b_nulls`` and ``b_varies`` are exact. The others are lower bounds:
     ``a_groups`` (distinct values), ``a_repeats`` and ``pair_repeats`` (rows that repeat an earlier one) and
@@ -30,12 +30,15 @@ def screen_pairs(rows: DataFrame, n_determinants: int | None = None) -> DataFram
     """
     hashed = "collect_list(transform(row_values, value -> xxhash64(value))) AS hashes"
     blocks = rows.groupBy(*exprs("path", BLOCK)).agg(*exprs(hashed, "count(*) AS n"))
-    columns = """transform(transform(hashes[0], (first, cid) -> transform(hashes, row -> row[cid])), (own, cid) -> struct(
+    transposed = "transform(hashes[0], (first, cid) -> transform(hashes, row -> row[cid]))"
+    columns = f"""transform({transposed}, (own, cid) -> struct(
         cid, own, size(array_distinct(own)) AS groups, n - size(array_remove(own, xxhash64(NULL))) AS nulls))"""
     pair_groups = """IF(greatest(a.groups, b.groups) = n OR least(a.groups, b.groups) = 1 OR a.cid = b.cid,
         greatest(a.groups, b.groups),
         size(array_distinct(zip_with(a.own, b.own, (x, y) -> x ^ shiftleft(y, 1)))))"""
-    sides = ", ".join(f"struct({side}.cid, {side}.groups, {side}.nulls, {side}.own[0] AS first) AS {side}" for side in "ab")
+    sides = ", ".join(
+        f"struct({side}.cid, {side}.groups, {side}.nulls, {side}.own[0] AS first) AS {side}" for side in "ab"
+    )
     determinants = "columns" if n_determinants is None else f"slice(columns, 1, {n_determinants:d})"
     pairs = f"""flatten(transform({determinants}, a ->
         transform(slice(columns, a.cid + 1, size(columns)), b -> struct({sides}, {pair_groups} AS groups))))"""

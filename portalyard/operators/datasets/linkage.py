@@ -124,7 +124,9 @@ def link_records(records: DataFrame) -> DataFrame:
     ``n_rows`` and ``n_datasets`` tell how far the entity reaches.
     """
     found = materialize(mentions(records))
-    resolved = join_lookup(found, materialize(_resolved_names(found)), [*_SCOPE, "name"], spread_by=["path", "record_no"])
+    resolved = join_lookup(
+        found, materialize(_resolved_names(found)), [*_SCOPE, "name"], spread_by=["path", "record_no"]
+    )
     standard_number = "regexp_replace(lower(house_number), '^0+|[ .,]', '')"
     linked = resolved.selectExpr(
         "kind",
@@ -137,4 +139,6 @@ def link_records(records: DataFrame) -> DataFrame:
     )
     linked = materialize(linked)
     reach = linked.groupBy("entity_id").agg(*exprs("count(*) AS n_rows", "count(DISTINCT path) AS n_datasets"))
-    return join_salted(linked, reach, ["entity_id"], spread_by=["path", "record_no"]).select(*linked.columns, "n_rows", "n_datasets")
+    return join_salted(linked, reach, ["entity_id"], spread_by=["path", "record_no"]).select(
+        *linked.columns, "n_rows", "n_datasets"
+    )

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from portalyard.functions.cells import as_integer, as_number, cell_class, is_numeric
+from portalyard.functions.cells import as_integer, as_number, cell_class, is_numeric, value_of
 from portalyard.functions.sql import exprs, identifier
 from portalyard.operators.datasets.records import (
     LEADING_COLUMNS,
@@ -31,7 +31,10 @@ def classify_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
     added = (
         f"{rule} AS {identifier(name + suffix)}"
         for name in names
-        for rule, suffix in ((cell_class(identifier(name)), "_class"), (as_number(f"trim({identifier(name)})"), "_number"))
+        for rule, suffix in (
+            (cell_class(identifier(name)), "_class"),
+            (as_number(f"trim({identifier(name)})"), "_number"),
+        )
     )
     return table.selectExpr("*", *added)
 
@@ -63,7 +66,9 @@ def cell_types(records: DataFrame) -> DataFrame:
 def profile_columns(datasets: DataFrame, limit: int = LEADING_COLUMNS) -> DataFrame:
     """``(path, table_name, cids, names)``: the columns that the type profile looks at. The lists may be empty."""
     cids = f"filter(sequence(0, n_columns - 1), cid -> {is_profiled('cid', 'names[cid]', limit)}) AS cids"
-    return datasets.selectExpr("*", cids).selectExpr("path", "table_name", "cids", "transform(cids, cid -> names[cid]) AS names")
+    return datasets.selectExpr("*", cids).selectExpr(
+        "path", "table_name", "cids", "transform(cids, cid -> names[cid]) AS names"
+    )
 
 
 def leading_classes(limit: int = LEADING_COLUMNS) -> str:
@@ -74,7 +79,9 @@ def leading_classes(limit: int = LEADING_COLUMNS) -> str:
 def signature_counts(records: DataFrame, limit: int = LEADING_COLUMNS) -> DataFrame:
     """``(path, signature, table_name, n)``, where ``signature`` is null for a dataset without profiled columns."""
     combinations = split_records(records).selectExpr("path", f"array_join({leading_classes(limit)}, ',') AS classes")
-    counted = combinations.groupBy("path", "classes").count().selectExpr("path", "split(classes, ',') AS classes", "count")
+    counted = combinations.groupBy("path", "classes").count().selectExpr(
+        "path", "split(classes, ',') AS classes", "count"
+    )
     signature = "nullif(array_join(transform(cids, cid -> get(classes, cid)), ',', 'null'), '') AS signature"
     masked = counted.join(profile_columns(discover_datasets(records), limit), "path").selectExpr("*", signature)
     return masked.groupBy("path", "signature", "table_name").agg(*exprs("sum(count) AS n"))
@@ -85,8 +92,28 @@ def profile_datasets(records: DataFrame, limit: int = LEADING_COLUMNS) -> DataFr
     return signature_counts(records, limit).where("signature IS NOT NULL")
 
 
+def type_outliers(records: DataFrame, max_share: float = 0.05) -> DataFrame:
+    """``(path, record_no, cid, name, value)`` for each word in a column that is otherwise numbers.
+
+    These few cells are what splits a dataset's type profile and keeps its rows from loading.
+    """
+    fields = split_records(records).selectExpr("path", "record_no", "posexplode(fields) AS (cid, field)")
+    values = fields.selectExpr("*", f"{value_of('field')} AS value").selectExpr(
+        "*", f"NOT {is_numeric('value')} AS is_word"
+    )
+    counts = values.groupBy("path", "cid").agg(*exprs("count(value) AS n_values", "count_if(is_word) AS n_words"))
+    suspects = (
+        per_column(records, counts.where(f"n_words BETWEEN 1 AND {max_share} * n_values"), "inner")
+        .groupBy("path", "n_columns")
+        .agg(*exprs("collect_list(struct(cid, name)) AS suspects"))
+    )
+    cells = value_rows(records, materialize(suspects)).selectExpr("*", "inline(suspects)")
+    found = cells.selectExpr("path", "record_no", "cid", "name", "row_values[cid] AS value")
+    return found.where(f"NOT {is_numeric('value')}")
+
+
 def per_column(records: DataFrame, measures: DataFrame, how: str = "left") -> DataFrame:
-    """The datasets' columns beside ``measures`` of ``(path, cid)``; those of surplus fields and other files drop out."""
+    """The datasets' columns beside their ``measures``. Measures of surplus fields and of other files drop out."""
     return columns_of(discover_datasets(records)).join(measures, ["path", "cid"], how)
 
 
@@ -148,7 +175,9 @@ def approx_column_quantiles(
     sketch = f"percentile_approx(number, array({', '.join(map(str, quantiles.values()))}), {int(1 / rank_error)})"
     measures = numbers.groupBy("path", "cid").agg(*exprs("count(number) AS n_numbers", f"{sketch} AS estimates"))
     estimates = (f"estimates[{place}] AS {name}" for place, name in enumerate(quantiles))
-    return per_column(records, measures.where("n_numbers > 0"), "inner").selectExpr("path", "cid", "n_numbers", *estimates)
+    return per_column(records, measures.where("n_numbers > 0"), "inner").selectExpr(
+        "path", "cid", "n_numbers", *estimates
+    )
 
 
 def frequent_values(records: DataFrame, min_share: float = 0.02) -> DataFrame:

@@ -98,7 +98,7 @@ def _split(blocks: DataFrame) -> DataFrame:
 
 
 def split_records(records: DataFrame) -> DataFrame:
-    """``(path, record_no, fields)`` for each well-formed record after a header, once, whether or not that header exists.
+    """``(path, record_no, fields)`` for each well-formed body record, once, whether or not its file has a header.
 
     Aggregations start from here and meet the headers only afterwards, when there are few rows left.
     """
@@ -115,11 +115,6 @@ def join_by_path(rows: DataFrame, per_dataset: DataFrame) -> DataFrame:
     return join_lookup(rows, materialize(per_dataset), ["path"], spread_by=[BLOCK])
 
 
-def clustered_by(rows: DataFrame, dataset: str = "path") -> DataFrame:
-    """Rows arranged for writing, so that one dataset can be read back from few row groups."""
-    return rows.repartition(*exprs(dataset, BLOCK)).sortWithinPartitions(*dict.fromkeys([dataset, "path", "record_no"]))
-
-
 def data_rows(records: DataFrame, datasets: DataFrame | None = None) -> DataFrame:
     """``(path, record_no, n_fields, cells)`` for each data row. The text of the records is shuffled just once.
 

@@ -25,7 +25,7 @@ _COLUMNS_PER_TASK = 500
 
 @dataclass(frozen=True)
 class _Matching:
-    """Which columns to compare. The conditions see a column's ``size`` (distinct values) and its dataset's ``n_rows``."""
+    """Which columns to compare. The conditions see a column's ``size``, in distinct values, and its ``n_rows``."""
 
     is_probe: str
     is_target: str
@@ -62,12 +62,25 @@ def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFram
     sets = materialize(
         columns.where("is_probe OR is_target")
         .groupBy("set_id", "scope", "size")
-        .agg(*exprs("min(struct(path, cid, n_filled)) AS first", "any(is_probe) AS is_probe", "any(is_target) AS is_target"))
-        .selectExpr("first.*", "set_id", "scope", "size", f"IF(is_probe, bigint({matching.needed}), NULL) AS needed", "is_target")
+        .agg(
+            *exprs(
+                "min(struct(path, cid, n_filled)) AS first", "any(is_probe) AS is_probe", "any(is_target) AS is_target"
+            )
+        )
+        .selectExpr(
+            "first.*",
+            "set_id",
+            "scope",
+            "size",
+            f"IF(is_probe, bigint({matching.needed}), NULL) AS needed",
+            "is_target",
+        )
     )
     weighted = values.where("value IS NOT NULL").selectExpr("path", "cid", "value", f"{matching.weight} AS weight")
     members = join_lookup(weighted, sets, ["path", "cid"], spread_by=["value"]).drop("path", "cid", "n_filled")
-    with_itself = sets.where("needed IS NOT NULL AND is_target").selectExpr("set_id", "size", "set_id", "size", "size", "n_filled")
+    with_itself = sets.where("needed IS NOT NULL AND is_target").selectExpr(
+        "set_id", "size", "set_id", "size", "size", "n_filled"
+    )
     return columns, overlap_join(members, ["scope", "value"], matching.sizes_match).union(with_itself)
 
 
@@ -155,7 +168,9 @@ class JoinGraph:
 
     def exits(self, links: DataFrame) -> DataFrame:
         """Add to ``links`` the ``portal`` and ``path`` of each dataset in their ``linked_hub``."""
-        return join_salted(self.entrances.toDF("portal", "path", "linked_hub"), links, ["linked_hub"], spread_by=["path"])
+        return join_salted(
+            self.entrances.toDF("portal", "path", "linked_hub"), links, ["linked_hub"], spread_by=["path"]
+        )
 
 
 def join_graph(records: DataFrame, min_values: int = 10, min_share: float = 0.9) -> JoinGraph:
@@ -163,7 +178,9 @@ def join_graph(records: DataFrame, min_values: int = 10, min_share: float = 0.9)
     columns, included = _included_sets(records, min_values, min_share)
     as_child, as_parent = "concat(X'00', {})", "concat(X'01', {})"
     hubs = f"array(IF(is_probe, {as_child.format('set_id')}, NULL), IF(is_target, {as_parent.format('set_id')}, NULL))"
-    keys = materialize(included.selectExpr(f"{as_child.format('probe')} AS child", f"{as_parent.format('target')} AS parent"))
+    keys = materialize(
+        included.selectExpr(f"{as_child.format('probe')} AS child", f"{as_parent.format('target')} AS parent")
+    )
     return JoinGraph(
         datasets=columns.where("cid = 0").selectExpr("path", "scope AS portal", "n_rows"),
         entrances=columns.selectExpr("scope AS portal", "path", f"explode({hubs}) AS hub").dropna(),

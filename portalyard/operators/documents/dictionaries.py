@@ -117,7 +117,8 @@ def dictionary_entries(parsed: DataFrame) -> DataFrame:
             "min(place.page_pos) AS page_pos",
             "max(IF(role = 'field', content, NULL)) AS field",
             "max(IF(role = 'type', content, NULL)) AS data_type",
-            f"array_join(sort_array(collect_list(IF({explains}, struct(place, content), NULL))).content, ' ') AS meaning",
+            f"""array_join(sort_array(collect_list(struct(place, content)) FILTER (WHERE {explains})).content, ' ')
+                AS meaning""",
         )
     )
     # A bare number with a text beside it is a line of a code list.
@@ -155,7 +156,8 @@ def dictionary_tables(documents: DataFrame, resources: DataFrame) -> DataFrame:
         "meaning",
         "field_number",
         "catalog_description",
-        "field_number IS NOT NULL AND meaning IS NOT NULL AND coalesce(trim(catalog_description), '') = '' AS fills_gap",
+        """field_number IS NOT NULL AND meaning IS NOT NULL AND coalesce(trim(catalog_description), '') = ''
+            AS fills_gap""",
     )
 
 

@@ -35,7 +35,9 @@ def malformed_documents(parsed: DataFrame) -> DataFrame:
 
 def pdf_pages(parsed: DataFrame) -> DataFrame:
     """The geometry of every page."""
-    pages = parsed.selectExpr("doc_id", "posexplode(pages) AS (page_pos, page)").selectExpr("doc_id", "page_pos", "page.*")
+    pages = parsed.selectExpr("doc_id", "posexplode(pages) AS (page_pos, page)").selectExpr(
+        "doc_id", "page_pos", "page.*"
+    )
     return pages.selectExpr("doc_id", "page_pos", _PAGE_NUMBER, *_numbers("height", "width", "top", "left"), "position")
 
 
@@ -55,11 +57,13 @@ def pdf_fonts(parsed: DataFrame) -> DataFrame:
 def pdf_text_boxes(parsed: DataFrame) -> DataFrame:
     """Every positioned piece of text, with its white space kept."""
     boxes = _children(parsed, "boxes", "box_pos")
-    return boxes.selectExpr("doc_id", "box_pos", _PAGE_NUMBER, *_numbers("top", "left", "width", "height"), "font", "payload")
+    return boxes.selectExpr(
+        "doc_id", "box_pos", _PAGE_NUMBER, *_numbers("top", "left", "width", "height"), "font", "payload"
+    )
 
 
 def boxes_in_lines(parsed: DataFrame) -> DataFrame:
-    """The boxes that have a place and some text, each with the ``line_no`` of its line on the page and its font's size."""
+    """The boxes that have a place and some text, each with the ``line_no`` of its line and its ``font_size``."""
     declared = with_computed(parsed, "fonts", "flatten(pages.fonts)").selectExpr(
         "doc_id", "fonts.id AS font_ids", "fonts.size AS font_sizes", "posexplode(pages.boxes) AS (page_pos, boxes)"
     )
@@ -98,7 +102,7 @@ def described_resources(documents: DataFrame, resources: DataFrame, *members: st
 
 
 def pdf_field_mentions(documents: DataFrame, resources: DataFrame) -> DataFrame:
-    """For each catalog column of a document's resource, how many boxes have its name's words in a row, and where first."""
+    """For each catalog column of a document's resource, how many boxes mention its name, and on which page first."""
 
     def spaced(text: str) -> str:
         return f"concat(' ', {plain_words(text)}, ' ')"
@@ -107,7 +111,9 @@ def pdf_field_mentions(documents: DataFrame, resources: DataFrame) -> DataFrame:
         transform(page.boxes, box -> struct(page_pos, {spaced('box.payload')} AS words))))"""
     readable = parse_layouts(documents.drop("resource_id")).where("pages IS NOT NULL")
     boxes = with_computed(readable, "boxes", texts).drop("pages")
-    mentions = let("phrase", spaced("name"), "filter(boxes, box -> phrase != '  ' AND contains(box.words, phrase)).page_pos")
+    mentions = let(
+        "phrase", spaced("name"), "filter(boxes, box -> phrase != '  ' AND contains(box.words, phrase)).page_pos"
+    )
     columns = f"transform(columns_name, (name, index) -> struct(index + 1 AS field_number, name, {mentions} AS pages))"
     found = boxes.join(described_resources(documents, resources, "columns_name"), "doc_id")
     return found.selectExpr("doc_id", "resource_id", f"inline({columns})").selectExpr(

@@ -20,7 +20,8 @@ def _cells(body: str) -> str:
 
 def notebook_cells(notebooks: DataFrame, index: int = 0) -> DataFrame:
     """``(notebook_id, source)`` for each notebook that has a cell at ``index``. A list of lines is joined."""
-    text = "coalesce(array_join(try_variant_get(_source, '$', 'array<string>'), ''), try_variant_get(_source, '$', 'string'))"
+    lines = "try_variant_get(_source, '$', 'array<string>')"
+    text = f"coalesce(array_join({lines}, ''), try_variant_get(_source, '$', 'string'))"
     source = let("_source", f"get({_cells('body')}, {index:d}).source", text)
     return with_computed(notebooks, "source", source).select("notebook_id", "source").where("source IS NOT NULL")
 
@@ -88,7 +89,7 @@ def audit_links(links: DataFrame, resources: DataFrame, changes: DataFrame) -> D
 
 
 def profile_linked_datasets(links: DataFrame, records: DataFrame) -> DataFrame:
-    """For each linked id, its downloaded datasets and how uniform their cell types are; ``path`` is null if it has none."""
+    """For each linked id, its datasets and how uniform their cell types are. Without a download, ``path`` is null."""
     wanted = links.groupBy("resource_id").agg(*exprs("count(DISTINCT notebook_id) AS n_notebooks"))
     uniformity = (
         signature_counts(records)

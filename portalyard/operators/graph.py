@@ -99,7 +99,9 @@ def _small_paths(edges: pa.Table) -> pa.Table:
 
 
 def _large_paths(edges: DataFrame) -> DataFrame:
-    starts, entrances, exits = (edges.where(edges.role == role).select("node", "hub") for role in ("start", "entrance", "exit"))
+    starts, entrances, exits = (
+        edges.where(edges.role == role).select("node", "hub") for role in ("start", "entrance", "exit")
+    )
     levels = [starts.selectExpr("node", "node AS start", "0 AS hops", "string(NULL) AS via")]
     for hops in count(1):
         entered = entrances.join(levels[-1], "node").groupBy("hub").agg(*exprs("min(struct(node, start)) AS origin"))

@@ -45,7 +45,9 @@ def train(examples: DataFrame, smoothing: float = _SMOOTHING) -> DataFrame:
         .selectExpr("feature", "label", "posexplode_outer(counts) AS (fold, n)")
         .where("n > 0")
     )
-    priors = counts.where(f"feature = {_PRIOR}").selectExpr("fold", "label", "n / sum(n) OVER (PARTITION BY fold) AS prior")
+    priors = counts.where(f"feature = {_PRIOR}").selectExpr(
+        "fold", "label", "n / sum(n) OVER (PARTITION BY fold) AS prior"
+    )
     # Relative to a label that never had the feature, whose weight is thus 0 and needs no row.
     weight = f"IF(feature = {_PRIOR}, ln(prior), log1p(n / ({smoothing} * prior)))"
     weighted = join_lookup(counts, priors, ["fold", "label"], spread_by=["feature"])

@@ -21,7 +21,9 @@ def _tagged(tag: str, words: str) -> str:
 
 def resource_words(resources: DataFrame, *members: str) -> DataFrame:
     """Add the tokens of each resource's name, description and columns, and any further envelope ``members``."""
-    described = with_members(resources, "name", "description", "n_columns", "columns_name", "columns_description", *members)
+    described = with_members(
+        resources, "name", "description", "n_columns", "columns_name", "columns_description", *members
+    )
     words = described.selectExpr("*", f"concat_ws(' ', {_COLUMN_TEXTS}) AS column_text").drop("envelope")
     for name, text in (("name_words", "name"), ("description_words", "description"), ("column_words", "column_text")):
         words = with_computed(words, name, tokens(text))

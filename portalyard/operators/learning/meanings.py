@@ -39,7 +39,9 @@ def name_definitions(resources: DataFrame) -> DataFrame:
     # The empty phrase is in every description, and so counts them.
     uses = described.selectExpr(_PLAIN_NAME, f"array_union({pairs}, array('')) AS phrases")
     counts = materialize(
-        uses.selectExpr("plain_name", "explode_outer(phrases) AS phrase").groupBy("plain_name", "phrase").agg(*exprs("count(*) AS n"))
+        uses.selectExpr("plain_name", "explode_outer(phrases) AS phrase").groupBy("plain_name", "phrase").agg(
+            *exprs("count(*) AS n")
+        )
     )
     totals = counts.where("phrase = '' AND plain_name != ''").selectExpr("plain_name", "n AS n_descriptions")
     shares = join_lookup(counts.where("phrase != ''"), totals, ["plain_name"], spread_by=["phrase"])
@@ -73,7 +75,9 @@ def _placed_by_name(columns: DataFrame, meanings: DataFrame) -> DataFrame:
     shapes = named.dropna(subset=["meaning", "shape"]).groupBy("meaning", "shape").count()
     sizes = shapes.groupBy("meaning").agg(*exprs("sum(count) AS n_columns", "max(count) AS n_usual"))
     # Where no shape prevails, as in free text, no shape is out of place.
-    odd_shapes = shapes.join(sizes, "meaning").where(f"count < {MIN_SHAPE_SHARE} * n_columns AND 2 * n_usual > n_columns")
+    odd_shapes = shapes.join(sizes, "meaning").where(
+        f"count < {MIN_SHAPE_SHARE} * n_columns AND 2 * n_usual > n_columns"
+    )
     contradictions = odd_shapes.selectExpr("meaning", "shape", "true AS is_contradicted")
     return join_salted(named, contradictions, ["meaning", "shape"], "left", spread_by=["path"]).selectExpr(
         *columns.columns,
@@ -89,12 +93,16 @@ def column_meaning_groups(records: DataFrame, resources: DataFrame) -> DataFrame
     The evidence is ``description``, ``values``, ``name`` (grouped only with its namesakes) or ``none`` (alone).
     """
     headers = columns_of(discover_datasets(records))
-    columns = headers.selectExpr("path", "cid", "portal", "name", _PLAIN_NAME).join(column_looks(records), ["path", "cid"], "left")
+    columns = headers.selectExpr("path", "cid", "portal", "name", _PLAIN_NAME).join(
+        column_looks(records), ["path", "cid"], "left"
+    )
     examples = materialize(_placed_by_name(materialize(columns), name_meanings(resources)))
 
     with_values = examples.where(f"features IS NOT NULL AND NOT name <=> {ERROR_BODY_HEADER}")
     model = materialize(bayes.train(with_values, smoothing=1).where(f"fold = {bayes.NEW_EXAMPLES}"))
-    guesses = bayes.predict(with_values.where("label IS NULL"), ["path", "cid"], model).where(f"confidence >= {MIN_CONFIDENCE}")
+    guesses = bayes.predict(with_values.where("label IS NULL"), ["path", "cid"], model).where(
+        f"confidence >= {MIN_CONFIDENCE}"
+    )
     evidence = """CASE
         WHEN label IS NOT NULL THEN 'description' WHEN predicted IS NOT NULL THEN 'values'
         WHEN plain_name != '' THEN 'name' ELSE 'none'
@@ -102,10 +110,17 @@ def column_meaning_groups(records: DataFrame, resources: DataFrame) -> DataFrame
     own_group = "md5(IF(plain_name = '', concat(path, '/', string(cid)), plain_name))"
     placed = materialize(
         examples.join(guesses, ["path", "cid"], "left").selectExpr(
-            "path", "cid", "portal", "name", "plain_name", f"coalesce(label, predicted, {own_group}) AS group_id", f"{evidence} AS evidence"
+            "path",
+            "cid",
+            "portal",
+            "name",
+            "plain_name",
+            f"coalesce(label, predicted, {own_group}) AS group_id",
+            f"{evidence} AS evidence",
         )
     )
-    aspects = placed.groupingSets([("group_id", "plain_name"), ("group_id", "portal")], "group_id", "plain_name", "portal").count()
+    by_aspect = [("group_id", "plain_name"), ("group_id", "portal")]
+    aspects = placed.groupingSets(by_aspect, "group_id", "plain_name", "portal").count()
     groups = aspects.groupBy("group_id").agg(
         *exprs(
             "min_by(plain_name, struct(-count, plain_name)) FILTER (WHERE portal IS NULL) AS group_name",

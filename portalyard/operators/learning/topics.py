@@ -26,12 +26,16 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
     """
     n_documents = documents.count()
     uses = documents.selectExpr("name_words", "explode(words) AS word").where("NOT word RLIKE '^[0-9]+$'")
-    counted = uses.groupBy("word").agg(*exprs("count(*) AS n", "count_if(array_contains(name_words, word)) AS n_titles"))
+    counted = uses.groupBy("word").agg(
+        *exprs("count(*) AS n", "count_if(array_contains(name_words, word)) AS n_titles")
+    )
     return (
         counted.where(f"n >= 2 AND n < {n_documents} AND n_titles > 0")
         .orderBy(*exprs("-n", "word"))
         .limit(VOCABULARY_SIZE)
-        .selectExpr("word", f"ln({n_documents} / n) * sqrt(least(n_titles / n, 0.05)) AS weight", f"n / {n_documents} AS share")
+        .selectExpr(
+            "word", f"ln({n_documents} / n) * sqrt(least(n_titles / n, 0.05)) AS weight", f"n / {n_documents} AS share"
+        )
     )
 
 
@@ -40,9 +44,12 @@ def _cluster(documents: DataFrame, vocabulary: DataFrame, n_topics: int) -> Data
     if not weights:
         return documents.selectExpr("*", "0 AS cluster")
     counter = CountVectorizerModel.from_vocabulary([word for word, _ in weights], "words", "counts", binary=True)
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense([weight for _, weight in weights]), inputCol="counts", outputCol="features")
+    scaler = ElementwiseProduct(
+        scalingVec=Vectors.dense([weight for _, weight in weights]), inputCol="counts", outputCol="features"
+    )
     vectors = scaler.transform(counter.transform(documents))
-    model = KMeans(k=n_topics, distanceMeasure="cosine", seed=1, maxIter=30, tol=1e-3, predictionCol="cluster").fit(vectors)
+    k_means = KMeans(k=n_topics, distanceMeasure="cosine", seed=1, maxIter=30, tol=1e-3, predictionCol="cluster")
+    model = k_means.fit(vectors)
     return model.transform(vectors).select(*documents.columns, "cluster")
 
 
@@ -50,7 +57,9 @@ def _describe(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Number the clusters by falling size and name each by the words that are commoner in it than elsewhere."""
     sizes = assigned.groupBy("cluster").agg(*exprs("count(*) AS topic_size", "min(resource_id) AS first"))
     # There are only n_topics sizes to number.
-    numbered = sizes.selectExpr("cluster", "topic_size", "row_number() OVER (ORDER BY topic_size DESC, first) - 1 AS topic_id")
+    numbered = sizes.selectExpr(
+        "cluster", "topic_size", "row_number() OVER (ORDER BY topic_size DESC, first) - 1 AS topic_id"
+    )
     uses = assigned.selectExpr("cluster", "explode(words) AS word").groupBy("cluster", "word").count()
     typical = uses.join(numbered, "cluster").join(vocabulary, "word")
     best = top_per_key(typical, ["cluster"], "count * ln(count / topic_size / share) DESC, word", WORDS_PER_TOPIC)
@@ -63,11 +72,15 @@ def _describe(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def resource_topics(resources: DataFrame, n_topics: int = 12) -> DataFrame:
     """Each resource with its topic's number, name, typical words and size; null if it has no telling word."""
     every_word = "array_distinct(concat(name_words, description_words, column_words)) AS words"
-    documents = materialize(resource_words(resources).selectExpr("resource_id", "domain", "name", "name_words", every_word))
+    documents = materialize(
+        resource_words(resources).selectExpr("resource_id", "domain", "name", "name_words", every_word)
+    )
     vocabulary = materialize(_vocabulary(documents))
     uses = documents.selectExpr("resource_id", "explode(words) AS word")
     telling = join_lookup(uses, vocabulary, ["word"], "semi", spread_by=["resource_id"])
-    reduced = telling.groupBy("resource_id").agg(*exprs("collect_list(word) AS words")).sortWithinPartitions("resource_id")
+    reduced = telling.groupBy("resource_id").agg(*exprs("collect_list(word) AS words"))
+    # The first centres are drawn by position, so a fixed order makes the topics repeatable.
+    reduced = reduced.sortWithinPartitions("resource_id")
 
     assigned = materialize(_cluster(materialize(reduced), vocabulary, n_topics))
     topics = materialize(_describe(assigned, vocabulary))

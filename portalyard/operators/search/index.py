@@ -47,7 +47,9 @@ def build_index(rows: DataFrame, index: TextIndex) -> DataFrame:
             slice(_sorted, _start + 1, coalesce(get(_starts, _run + 1), size(_sorted)) - _start), _use -> _use.at)))"""
     each_once = "transform(_tokens, (_term, _at) -> named_struct('term', _term, 'positions', array(_at)))"
     grouped = let("_sorted", in_term_order, let("_starts", starts, runs))
-    postings = let("_tokens", tokens("text"), f"IF(size(array_distinct(_tokens)) = size(_tokens), {each_once}, {grouped})")
+    postings = let(
+        "_tokens", tokens("text"), f"IF(size(array_distinct(_tokens)) = size(_tokens), {each_once}, {grouped})"
+    )
     return texts.selectExpr(*index.key, "field", f"inline({postings})")
 
 

@@ -56,7 +56,9 @@ def search_phrase(resources: DataFrame, requests: DataFrame) -> DataFrame:
     """The catalog columns whose description has a request's two or more words in a row."""
     phrases = with_computed(requests, "phrase", tokens("query_text")).where("size(phrase) >= 2")
     terms = phrases.selectExpr("request_id", "size(phrase) AS n_words", "posexplode(phrase) AS (word_no, term)")
-    occurrences = catalog_columns(resources).selectExpr(*COLUMN_KEY, f"posexplode({tokens('description')}) AS (at, term)")
+    occurrences = catalog_columns(resources).selectExpr(
+        *COLUMN_KEY, f"posexplode({tokens('description')}) AS (at, term)"
+    )
     # Each word votes for the place where the phrase would have to start.
     votes = join_lookup(occurrences, terms, ["term"], spread_by=COLUMN_KEY).selectExpr("*", "at - word_no AS start")
     starts = votes.groupBy("request_id", *COLUMN_KEY, "n_words", "start").count().where("count = n_words")
@@ -103,7 +105,9 @@ def search_ranked(resources: DataFrame, requests: DataFrame, n: int = 10) -> Dat
     mean_tokens = n_tokens / n_documents if n_tokens else 1.0
 
     rarity = f"ln(({n_documents} - count + 0.5D) / (count + 0.5D))"
-    weights = frequencies.groupBy("term").count().selectExpr("term", f"IF({rarity} > 0, {rarity}, {BM25_MIN_IDF}D) AS idf")
+    weights = frequencies.groupBy("term").count().selectExpr(
+        "term", f"IF({rarity} > 0, {rarity}, {BM25_MIN_IDF}D) AS idf"
+    )
     weighted_terms = terms.join(weights, "term")
     saturation = f"{BM25_K1}D * ({1 - BM25_B}D + {BM25_B}D * n_tokens / {mean_tokens!r}D)"
     # Adding the parts in sorted order gives equal documents exactly equal scores.

@@ -101,5 +101,8 @@ def positional_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define a typed table for each eligible resource in its portal's schema, and report the resources skipped."""
     routes = read_input(spark, data_dir, "schema_routes")
-    definitions = define_tables(_stored(spark, data_dir), routes, scratch_folder(spark, "definitions")).read("definitions")
-    return definitions.selectExpr("resource_id", "schema_name", "table_name", "n_columns", "status", "fields.type AS column_types")
+    store = define_tables(_stored(spark, data_dir), routes, scratch_folder(spark, "definitions"))
+    definitions = store.read("definitions")
+    return definitions.selectExpr(
+        "resource_id", "schema_name", "table_name", "n_columns", "status", "fields.type AS column_types"
+    )

@@ -76,6 +76,11 @@ def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_profile(_records(spark, data_dir), scratch_folder(spark, "profile")).read("profile")
 
 
+def type_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray words in columns whose values are otherwise numbers."""
+    return profiling.type_outliers(_records(spark, data_dir))
+
+
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every dataset column."""
     return profiling.column_statistics(_records(spark, data_dir))
@@ -103,7 +108,9 @@ def header_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each column's values have, and whether the declared type would hold them."""
-    return declared.declared_type_check(spread(_records(spark, data_dir), "path", "record_no"), _stored(spark, data_dir))
+    return declared.declared_type_check(
+        spread(_records(spark, data_dir), "path", "record_no"), _stored(spark, data_dir)
+    )
 
 
 def typed_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:

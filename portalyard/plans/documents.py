@@ -63,7 +63,8 @@ def notebook_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def notebook_dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which linked datasets are still missing, and how uniform the cell types of the others are."""
     records = read_input(spark, data_dir, "dataset_records")
-    return write_linked_dataset_report(_notebooks(spark, data_dir), records, scratch_folder(spark, "report")).read("report")
+    store = write_linked_dataset_report(_notebooks(spark, data_dir), records, scratch_folder(spark, "report"))
+    return store.read("report")
 
 
 def pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def stream_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after a feed of inserts, updates and deletes that come late and twice."""
     out = scratch_folder(spark, "catalog")
     merge_batch = applying_changes(read_input(spark, data_dir, "stored_resources"), out)
-    return catch_up(stream_input(spark, data_dir, "resource_changes"), out, merge_batch).read("resources").drop("envelope")
+    store = catch_up(stream_input(spark, data_dir, "resource_changes"), out, merge_batch)
+    return store.read("resources").drop("envelope")
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,8 @@ def category_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_type_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog type for every dataset column, from a model that saw none of its resource's declared types."""
     records = read_input(spark, data_dir, "dataset_records")
-    suggestions = train_column_types(records, _stored(spark, data_dir), scratch_folder(spark, "model")).read("suggestions")
+    store = train_column_types(records, _stored(spark, data_dir), scratch_folder(spark, "model"))
+    suggestions = store.read("suggestions")
     return suggestions.selectExpr("path", "cid", "label AS declared_type", "predicted AS predicted_type")
 
 

@@ -33,7 +33,8 @@ def read_domain_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catalog download request for each portal that has resources."""
     responses = read_input(spark, data_dir, "domain_lists")
-    return harvest.write_catalog_manifest(responses, CATALOG_SERVICE, scratch_folder(spark, "manifest")).read("manifest")
+    store = harvest.write_catalog_manifest(responses, CATALOG_SERVICE, scratch_folder(spark, "manifest"))
+    return store.read("manifest")
 
 
 def domain_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def domain_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each catalog file of each crawl is valid JSON, which shows the portals that keep failing."""
-    return crawls.valid_json(crawls.catalog_files(_crawls(spark, data_dir))).select("path", "crawl_no", "is_valid").distinct()
+    checked = crawls.valid_json(crawls.catalog_files(_crawls(spark, data_dir)))
+    return checked.select("path", "crawl_no", "is_valid").distinct()
 
 
 def distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ class Store:
         ``replacing`` names the keys to remove instead, which also deletes those for which no new row is given.
         """
         if name not in self:
-            self.replace(name, rows)
+            self.write(name, rows)
             return
         table = self._tables[name]
         if table.replaced and table.key != list(key):
@@ -117,7 +117,7 @@ class Store:
     def compact(self, name: str) -> None:
         """Rewrite a table in one piece."""
         if len(self._tables[name].folders) > 1:
-            self.replace(name, self.read(name))
+            self.write(name, self.read(name))
 
     def forget(self, *names: str) -> None:
         """Leave tables, if they exist, out of the next version."""

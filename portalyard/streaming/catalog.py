@@ -23,7 +23,9 @@ _CHANGE_TYPES = ("insert", "update", "delete")
 
 def _latest_versions(sightings: DataFrame) -> DataFrame:
     latest = "min_by(struct(path, pos, domain, name, n_columns), struct(~last_crawl, path, pos)) AS latest"
-    merged = sightings.groupBy("resource_id").agg(*exprs(latest, "min(first_crawl) AS first", "max(last_crawl) AS last"))
+    merged = sightings.groupBy("resource_id").agg(
+        *exprs(latest, "min(first_crawl) AS first", "max(last_crawl) AS last")
+    )
     return merged.selectExpr("resource_id", "latest.*", "first AS first_crawl", "last AS last_crawl")
 
 

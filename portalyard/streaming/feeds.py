@@ -44,7 +44,7 @@ def merge_into(
 ) -> None:
     """Upsert ``combine`` of the new rows and the stored rows with their keys. It must leave one row per key."""
     if table not in store:
-        store.replace(table, combine(rows))
+        store.write(table, combine(rows))
         return
     new = materialize(combine(rows))
     same_key = exprs(*(f"stored.{name} <=> new.{name}" for name in key))
@@ -59,7 +59,9 @@ def first_deliveries(store: Store, batch: DataFrame, number: str, within: Sequen
     caller makes of the rows, so each is counted exactly once.
     """
     key = [*within, "word"]
-    marked = batch.distinct().selectExpr("*", f"shiftright({number}, 6) AS word", f"shiftleft(1L, int({number} & 63)) AS bit")
+    marked = batch.distinct().selectExpr(
+        "*", f"shiftright({number}, 6) AS word", f"shiftleft(1L, int({number} & 63)) AS bit"
+    )
     delivered = store.read("delivered", marked.selectExpr(*key, "bit AS bits").schema)
     fresh = materialize(marked.join(delivered, key, "left").where("coalesce(bits, 0) & bit = 0"))
     store.upsert("delivered", fresh.groupBy(*key).agg(*exprs("bit_or(bit | coalesce(bits, 0)) AS bits")), key)
@@ -68,4 +70,6 @@ def first_deliveries(store: Store, batch: DataFrame, number: str, within: Sequen
 
 def summing(*key: str) -> Callable[[DataFrame], DataFrame]:
     """A ``combine`` for :func:`merge_into` that adds up all columns but the key."""
-    return lambda rows: rows.groupBy(*key).agg(*exprs(*(f"sum({name}) AS {name}" for name in rows.columns if name not in key)))
+    return lambda rows: rows.groupBy(*key).agg(
+        *exprs(*(f"sum({name}) AS {name}" for name in rows.columns if name not in key))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from portalyard.functions.cells import CELL_CLASSES
 from portalyard.functions.paths import is_dataset_path
+from portalyard.functions.sql import exprs
 from portalyard.operators.datasets.profiling import leading_classes
 from portalyard.operators.datasets.records import LEADING_COLUMNS, is_profiled, with_fields
 from portalyard.sources.inputs import spread
@@ -20,16 +21,19 @@ def count_cell_types(store: Store, records: DataFrame) -> None:
     be. A header counts as one cell of class ``header`` in each position that it makes a profiled column.
     """
     split = with_fields(spread(records, "path", "record_no").where(f"record_no >= 0 AND {is_dataset_path('path')}"))
-    marks = f"transform(slice(fields, 1, {LEADING_COLUMNS}), (name, cid) -> IF({is_profiled('cid', 'name')}, 'header', ''))"
+    mark = f"IF({is_profiled('cid', 'name')}, 'header', '')"
+    marks = f"transform(slice(fields, 1, {LEADING_COLUMNS}), (name, cid) -> {mark})"
     classified = split.where("fields IS NOT NULL").selectExpr(
         "path", "record_no", f"array_join(IF(record_no = 0, {marks}, {leading_classes()}), ',') AS classes"
     )
     fresh = first_deliveries(store, classified, "record_no", within=["path"])
-    alike = fresh.selectExpr("path", "classes", "IF(record_no = 0, '', 'null') AS if_missing").groupBy("path", "classes", "if_missing").count()
+    alike = fresh.groupBy(*exprs("path", "classes", "IF(record_no = 0, '', 'null') AS if_missing")).count()
     cells = alike.selectExpr("*", f"explode(sequence(0, {LEADING_COLUMNS - 1})) AS cid").selectExpr(
         "*", "coalesce(get(split(classes, ','), cid), if_missing) AS class"
     )
-    counts = cells.selectExpr("path", "cid", *(f"IF(class = '{name}', count, 0) AS n_{name}" for name in ("header", *CELL_CLASSES)))
+    counts = cells.selectExpr(
+        "path", "cid", *(f"IF(class = '{name}', count, 0) AS n_{name}" for name in ("header", *CELL_CLASSES))
+    )
     merge_into(store, "type_counts", ["path", "cid"], counts, summing("path", "cid"))
     store.commit()
 

@@ -47,18 +47,27 @@ def resource_details(tables):
 def resource_page_views(tables):
     counters = ("last_week", "last_month", "total")
     return [
-        (r.domain, r.id, instant(_get(r, "updatedAt")), *(_get(r, f"page_views.page_views_{name}") for name in counters))
+        (
+            r.domain,
+            r.id,
+            instant(_get(r, "updatedAt")),
+            *(_get(r, f"page_views.page_views_{name}") for name in counters),
+        )
         for r in _resources(tables)
         if isinstance(_get(r, "page_views"), dict)
     ]
 
 
 def resource_categories(tables):
-    return [(r.id, *item) for r in _resources(tables) for item in enumerate(array(r.value, "classification.categories"))]
+    return [
+        (r.id, *item) for r in _resources(tables) for item in enumerate(array(r.value, "classification.categories"))
+    ]
 
 
 def resource_tags(tables):
-    return [(r.id, *item) for r in _resources(tables) for item in enumerate(array(r.value, "classification.domain_tags"))]
+    return [
+        (r.id, *item) for r in _resources(tables) for item in enumerate(array(r.value, "classification.domain_tags"))
+    ]
 
 
 def portal_overview(tables):
@@ -83,10 +92,14 @@ def top_resources(tables):
     viewed = [r for r in _resources(tables) if views(r) is not None]
     rows = []
     for category in {category for r in viewed for category in array(r.value, "classification.categories")} - {None}:
-        group = sorted((r for r in viewed if category in array(r.value, "classification.categories")), key=lambda r: -views(r))
+        group = sorted(
+            (r for r in viewed if category in array(r.value, "classification.categories")), key=lambda r: -views(r)
+        )
         total = sum(map(views, group))
         for rank, r in enumerate(group[:10], 1):
-            rows.append((category, rank, r.id, r.domain, _get(r, "name"), views(r), views(r) / total if total else None))
+            rows.append(
+                (category, rank, r.id, r.domain, _get(r, "name"), views(r), views(r) / total if total else None)
+            )
     return rows
 
 
@@ -146,7 +159,9 @@ def nest_catalog(tables):
     by_domain, rows = grouped(_resources(tables), lambda r: r.domain), []
     for domain in {*by_domain, *dict(listings(tables))} - {None}:
         documents = [(r.id, _get(r, "name"), columns(r.value)) for r in by_domain[domain]]
-        rows += [(domain, start // 1000, documents[start : start + 1000]) for start in range(0, len(documents) or 1, 1000)]
+        rows += [
+            (domain, start // 1000, documents[start : start + 1000]) for start in range(0, len(documents) or 1, 1000)
+        ]
     return rows
 
 

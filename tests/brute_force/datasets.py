@@ -45,7 +45,11 @@ def discover_datasets(tables):
 
 
 def profile_columns(tables):
-    return [(d.path, f"vsv_{d.id}", d.profiled, [d.names[cid] for cid in d.profiled]) for d in datasets(tables) if d.profiled]
+    return [
+        (d.path, f"vsv_{d.id}", d.profiled, [d.names[cid] for cid in d.profiled])
+        for d in datasets(tables)
+        if d.profiled
+    ]
 
 
 def malformed_records(tables):
@@ -55,7 +59,15 @@ def malformed_records(tables):
 
 def map_datasets(tables):
     return [
-        (d.path, d.id, f"vsv_{d.id}", len(d.names), len(d.cells), d.n_malformed, sum(len(f) != len(d.names) for f in d.fields.values()))
+        (
+            d.path,
+            d.id,
+            f"vsv_{d.id}",
+            len(d.names),
+            len(d.cells),
+            d.n_malformed,
+            sum(len(f) != len(d.names) for f in d.fields.values()),
+        )
         for d in datasets(tables)
     ]
 
@@ -69,7 +81,9 @@ def dataset_columns(tables):
 
 
 def dataset_read(tables):
-    return [(d.path, number, len(d.fields[number]), cells) for d in datasets(tables) for number, cells in d.cells.items()]
+    return [
+        (d.path, number, len(d.fields[number]), cells) for d in datasets(tables) for number, cells in d.cells.items()
+    ]
 
 
 def dataset_preview(tables):
@@ -101,7 +115,14 @@ def number_rows(tables):
 
 def cell_types(tables):
     return [
-        (d.path, number, cid, cell_class(cell), as_integer(value_of(cell)), float(cell) if cell_class(cell) == "real" else None)
+        (
+            d.path,
+            number,
+            cid,
+            cell_class(cell),
+            as_integer(value_of(cell)),
+            float(cell) if cell_class(cell) == "real" else None,
+        )
         for d in datasets(tables)
         for number, cells in d.cells.items()
         for cid, cell in enumerate(cells)
@@ -112,6 +133,18 @@ def profile_datasets(tables):
     return [(d.path, signature, f"vsv_{d.id}", n) for d in datasets(tables) for signature, n in signatures(d).items()]
 
 
+def type_outliers(tables):
+    rows = []
+    for d in datasets(tables):
+        for cid in d.cids:
+            words = [
+                (number, value) for number, value in zip(d.values, d.column(cid)) if value and not is_numeric(value)
+            ]
+            if 20 * len(words) <= len(d.filled(cid)):
+                rows += [(d.path, number, cid, d.names[cid], value) for number, value in words]
+    return rows
+
+
 def column_statistics(tables):
     rows = []
     for d in datasets(tables):

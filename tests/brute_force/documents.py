@@ -70,7 +70,13 @@ def notebook_download_manifest(tables):
 def notebook_resource_lookup(tables):
     at_home = {key: resource.value for key, resource in stored(tables).items() if resource.domain == HOME_PORTAL}
     return [
-        (notebook_id, key, member(at_home[key], "resource.name"), names := array(at_home[key], "resource.columns_field_name"), len(names))
+        (
+            notebook_id,
+            key,
+            member(at_home[key], "resource.name"),
+            names := array(at_home[key], "resource.columns_field_name"),
+            len(names),
+        )
         for notebook_id, key in {(link.notebook_id, link.id) for link in _links(tables) if link.id in at_home}
     ]
 
@@ -121,12 +127,20 @@ def _page_number(page):
 
 
 def _payload(node):
-    return node.data if node.nodeType in (node.TEXT_NODE, node.CDATA_SECTION_NODE) else "".join(map(_payload, node.childNodes))
+    return node.data if node.nodeType in (node.TEXT_NODE, node.CDATA_SECTION_NODE) else "".join(
+        map(_payload, node.childNodes)
+    )
 
 
 def pdf_pages(tables):
     return [
-        (row["doc_id"], pos, _page_number(p), *(_number(p, n) for n in ("height", "width", "top", "left")), _text(p, "position"))
+        (
+            row["doc_id"],
+            pos,
+            _page_number(p),
+            *(_number(p, n) for n in ("height", "width", "top", "left")),
+            _text(p, "position"),
+        )
         for row, pages in _documents(tables)
         for pos, p in enumerate(pages)
     ]
@@ -134,7 +148,15 @@ def pdf_pages(tables):
 
 def pdf_fonts(tables):
     return [
-        (row["doc_id"], pos, _page_number(f.parentNode), _text(f, "id"), _number(f, "size"), _text(f, "family"), _text(f, "color"))
+        (
+            row["doc_id"],
+            pos,
+            _page_number(f.parentNode),
+            _text(f, "id"),
+            _number(f, "size"),
+            _text(f, "family"),
+            _text(f, "color"),
+        )
         for row, pages in _documents(tables)
         for pos, f in enumerate(_children(pages, "fontspec"))
     ]
@@ -152,7 +174,8 @@ def pdf_text_boxes(tables):
 def pdf_lines(tables):
     rows = []
     for row, pages in _documents(tables):
-        sizes = {_text(font, "id"): _number(font, "size") for font in reversed(_children(pages, "fontspec"))} | {None: None}
+        fonts = [font for font in _children(pages, "fontspec") if font.hasAttribute("id")]
+        sizes = {_text(font, "id"): _number(font, "size") for font in reversed(fonts)}
         for page_pos, page in enumerate(pages):
             boxes = [
                 (_number(b, "top"), _number(b, "left"), order, value_of(_payload(b)), sizes.get(_text(b, "font")))
@@ -174,7 +197,9 @@ def pdf_field_mentions(tables):
     resources, rows = stored(tables), []
     for row, pages in _documents(tables):
         if row["resource_id"] in resources:
-            boxes = [(pos, tokens(_payload(box))) for pos, page in enumerate(pages) for box in _children([page], "text")]
+            boxes = [
+                (pos, tokens(_payload(box))) for pos, page in enumerate(pages) for box in _children([page], "text")
+            ]
             for column in columns(resources[row["resource_id"]].value):
                 phrase = tokens(column.name)
                 found = [pos for pos, words in boxes if phrase_starts(words, phrase)]

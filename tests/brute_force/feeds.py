@@ -30,7 +30,14 @@ def stream_catalog_ingest(tables):
 
 def stream_catalog_changes(tables):
     return [
-        (r.id, r.domain, member(r.value, "resource.name"), member(r.value, "resource.description"), len(columns(r.value)), r.change_id)
+        (
+            r.id,
+            r.domain,
+            member(r.value, "resource.name"),
+            member(r.value, "resource.description"),
+            len(columns(r.value)),
+            r.change_id,
+        )
         for r in final_resources(tables).values()
     ]
 
@@ -40,7 +47,9 @@ def stream_search_alerts(tables):
     for change in (change for change in changes(tables) if change["change_type"] != "delete"):
         words = document(parse(change["envelope"]))
         for request in (request for request in tables["search_requests"] if is_match(words, request)):
-            alerts.setdefault((request["request_id"], change["resource_id"]), (change["change_id"], change["changed_at"]))
+            alerts.setdefault(
+                (request["request_id"], change["resource_id"]), (change["change_id"], change["changed_at"])
+            )
     return [(*key, *earliest) for key, earliest in alerts.items()]
 
 
@@ -49,7 +58,11 @@ def stream_change_counts(tables):
         return change["domain"], change["changed_at"].astimezone(UTC).replace(hour=0, minute=0, second=0, microsecond=0)
 
     return [
-        (*key, len(group), *(sum(change["change_type"] == kind for change in group) for kind in ("insert", "update", "delete")))
+        (
+            *key,
+            len(group),
+            *(sum(change["change_type"] == kind for change in group) for kind in ("insert", "update", "delete")),
+        )
         for key, group in grouped(changes(tables), portal_and_day).items()
     ]
 
@@ -60,4 +73,6 @@ def stream_type_profile(tables):
         for d in datasets(tables)
         for cid in d.profiled
     }
-    return [(*key, counts["null"], counts["integer"], counts["real"], counts["text"]) for key, counts in classes.items()]
+    return [
+        (*key, counts["null"], counts["integer"], counts["real"], counts["text"]) for key, counts in classes.items()
+    ]

@@ -76,7 +76,10 @@ def catalog_load(tables):
             entry.id,
             entry.domain,
             *(member(entry.value, path) for path in ("resource.name", "resource.description", "permalink")),
-            *(Json(member(entry.value, part)) for part in ("metadata", "classification", "owner", "creator", "resource")),
+            *(
+                Json(member(entry.value, part))
+                for part in ("metadata", "classification", "owner", "creator", "resource")
+            ),
             sum(map(_is_complete, columns(entry.value))),
             sum(not _is_complete(column) for column in columns(entry.value)),
         )
@@ -123,7 +126,14 @@ def distinct_domains(tables):
 
 def shred_envelopes(tables):
     return [
-        (e.domain, e.id, member(e.value, "resource.name"), member(e.value, "permalink"), Json(member(e.value, "metadata")), Json(e.value))
+        (
+            e.domain,
+            e.id,
+            member(e.value, "resource.name"),
+            member(e.value, "permalink"),
+            Json(member(e.value, "metadata")),
+            Json(e.value),
+        )
         for e in first_entries(entries(current_files(tables))).values()
     ]
 
@@ -131,12 +141,16 @@ def shred_envelopes(tables):
 def catalog_quarantine(tables):
     loaded, rows = _loaded(tables), []
     for file in (file for file in current_files(tables) if is_catalog_path(file["path"])):
-        status = "no_mtime" if file["mtime"] <= 0 else "unreadable" if file["content"] is None else _file_status(file["content"])[0]
+        status = "unreadable" if file["content"] is None else _file_status(file["content"])[0]
+        if file["mtime"] <= 0:
+            status = "no_mtime"
         if status != "ok":
             rows.append(("file", file["path"], None, None, None, status))
             continue
         for entry in (entry for entry in entries_in(file) if entry != loaded.get(entry.id)):
-            rows.append(("entry", entry.path, entry.pos, entry.id, None, "missing_id" if entry.id is None else "repeated_id"))
+            rows.append(
+                ("entry", entry.path, entry.pos, entry.id, None, "missing_id" if entry.id is None else "repeated_id")
+            )
     for entry in loaded.values():
         for column in (column for column in columns(entry.value) if not _is_complete(column)):
             missing = next(name for name in ("data_type", "name", "description") if getattr(column, name) is None)
@@ -188,7 +202,13 @@ def resource_summary(tables):
         return time and time.replace(microsecond=0)
 
     return [
-        (e.id, e.domain, *(seconds(e, name) for name in TIMES), member(e.value, "resource.name"), member(e.value, "permalink"))
+        (
+            e.id,
+            e.domain,
+            *(seconds(e, name) for name in TIMES),
+            member(e.value, "resource.name"),
+            member(e.value, "permalink"),
+        )
         for e in entries(current_files(tables))
         if e.domain is not None
     ]
@@ -229,7 +249,9 @@ def changed_files(tables):
             change = "unreadable"
         else:
             change = "same" if old["content"] == new["content"] else "rewritten"
-        rows.append((path, old.get("mtime"), new.get("mtime"), bool(new) and new["mtime"] > old.get("mtime", 0), change))
+        rows.append(
+            (path, old.get("mtime"), new.get("mtime"), bool(new) and new["mtime"] > old.get("mtime", 0), change)
+        )
     return rows
 
 
@@ -278,12 +300,16 @@ def schema_drift(tables):
     old_resources, rows = stored(tables), []
     for key, entry in first_entries(entries(current_files(tables))).items():
         if key in old_resources:
-            old, new = ({c.field_name: c for c in reversed(columns(side.value))} for side in (old_resources[key], entry))
+            old, new = (
+                {c.field_name: c for c in reversed(columns(side.value))} for side in (old_resources[key], entry)
+            )
             for name in {*old, *new} - {None}:
                 a, b = old.get(name), new.get(name)
                 if not a or not b or a.data_type != b.data_type:
                     change = "retyped" if a and b else "dropped" if a else "added"
-                    rows.append((key, name, change, a and a.data_type, b and b.data_type, a and a.number, b and b.number))
+                    rows.append(
+                        (key, name, change, a and a.data_type, b and b.data_type, a and a.number, b and b.number)
+                    )
     return rows
 
 
@@ -315,6 +341,8 @@ def check_required_values(tables):
     values = {
         ("resource", "resource_id"): [entry.id for entry in found],
         ("resource", "resource"): [member(entry.value, "resource") for entry in found],
-        **{("column", name): [getattr(c, name) for c in their_columns] for name in ("data_type", "name", "description")},
+        **{
+            ("column", name): [getattr(c, name) for c in their_columns] for name in ("data_type", "name", "description")
+        },
     }
     return [(*key, len(cells), cells.count(None)) for key, cells in values.items()]

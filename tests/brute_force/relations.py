@@ -33,7 +33,9 @@ def _dependencies(d):
 
 
 def functional_dependencies(tables):
-    return [(d.path, *found) for d in datasets(tables) for found in _dependencies(d) if 100 * found[-1] <= len(d.values)]
+    return [
+        (d.path, *found) for d in datasets(tables) for found in _dependencies(d) if 100 * found[-1] <= len(d.values)
+    ]
 
 
 def _similar(sets):
@@ -50,7 +52,9 @@ def column_overlap(tables):
 
 
 def approx_key_overlap(tables):
-    identifiers = [s for s in _value_sets(datasets(tables)) if len(s.counts) >= 50 and 10 * len(s.counts) >= 9 * s.n_rows]
+    identifiers = [
+        s for s in _value_sets(datasets(tables)) if len(s.counts) >= 50 and 10 * len(s.counts) >= 9 * s.n_rows
+    ]
     return [(*pair[:4], pair[-1]) for pair in _similar(identifiers)]
 
 
@@ -61,7 +65,9 @@ def inclusion_dependencies(tables):
             if child.path != parent.path and len(child.counts) >= 10 and len(parent.counts) == parent.n_rows:
                 orphans = [n for value, n in child.counts.items() if value not in parent.counts]
                 if 10 * len(orphans) <= len(child.counts):
-                    rows.append((*child[:2], *parent[:2], len(child.counts), len(child.counts) - len(orphans), sum(orphans)))
+                    rows.append(
+                        (*child[:2], *parent[:2], len(child.counts), len(child.counts) - len(orphans), sum(orphans))
+                    )
     return rows
 
 
@@ -106,7 +112,9 @@ def duplicate_datasets(tables):
 def dataset_union(tables):
     rows = []
     for series in grouped((d for d in datasets(tables) if d.names[0] != "{"), lambda d: (d.portal, *d.labels)).values():
-        occurrences = [(d.path, number, values) for d in series for number, values in d.values.items() if len(series) > 1]
+        occurrences = [
+            (d.path, number, values) for d in series for number, values in d.values.items() if len(series) > 1
+        ]
         for values, same in grouped(occurrences, lambda occurrence: occurrence[2]).items():
             rows.append((*same[0][:2], series[0].path, values, len({path for path, *_ in same}), len(same)))
     return rows

@@ -46,7 +46,7 @@ def _column_index(resources):
         row
         for r in resources.values()
         for c in columns(r.value)
-        for row in _postings([r.id, c.number], {"field_name": c.field_name, "name": c.name, "description": c.description})
+        for row in _postings([r.id, c.number], {f: getattr(c, f) for f in ("field_name", "name", "description")})
     ]
 
 
@@ -77,7 +77,12 @@ def search_columns(tables):
 
 def search_resources(tables):
     return [
-        (r.id, r.domain, *(highlight(text, "water") for text in _texts(r.value).values()), document(r.value).count("water"))
+        (
+            r.id,
+            r.domain,
+            *(highlight(text, "water") for text in _texts(r.value).values()),
+            document(r.value).count("water"),
+        )
         for r in stored(tables).values()
         if "water" in document(r.value)
     ]

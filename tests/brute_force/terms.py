@@ -100,7 +100,10 @@ def current_files(tables):
 
 def entries_in(file):
     values = array(parse(file["content"]), "results")
-    return [Entry(file["path"], pos, v, member(v, "resource.id"), member(v, "metadata.domain")) for pos, v in enumerate(values)]
+    return [
+        Entry(file["path"], pos, v, member(v, "resource.id"), member(v, "metadata.domain"))
+        for pos, v in enumerate(values)
+    ]
 
 
 def entries(files):
@@ -117,7 +120,9 @@ def first_entries(found):
 
 def stored(tables):
     rows = tables["stored_resources"]
-    return {row["resource_id"]: Resource(row["resource_id"], row["domain"], parse(row["envelope"]), None) for row in rows}
+    return {
+        row["resource_id"]: Resource(row["resource_id"], row["domain"], parse(row["envelope"]), None) for row in rows
+    }
 
 
 def changes(tables):

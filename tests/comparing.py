@@ -36,7 +36,7 @@ def _same(actual, expected):
     if isinstance(actual, tuple) and isinstance(expected, tuple):
         return len(actual) == len(expected) and all(map(_same, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or math.isnan(actual) and math.isnan(expected)
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or all(map(math.isnan, (actual, expected)))
     return actual == expected
 
 
@@ -45,4 +45,5 @@ def assert_rows(frame, expected):
     actual, expected = rows_of(frame), sorted(map(plain, expected), key=_order)
     for got, wanted in zip(actual, expected):
         assert _same(got, wanted), f"got {got!r}, expected {wanted!r} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected), f"surplus rows {actual[len(expected):][:3]}, missing {expected[len(actual):][:3]}"
+    surplus, missing = actual[len(expected) :], expected[len(actual) :]
+    assert not surplus and not missing, f"surplus rows {surplus[:3]}, missing rows {missing[:3]}"

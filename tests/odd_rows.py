@@ -140,7 +140,10 @@ def _odd_envelope(pick, resource_id):
         "columns_datatype": ragged(lambda: pick.choice(TYPES)),
         "columns_description": ragged(lambda: _text(pick)),
     }
-    labels = {name: pick.choices(["parks", "Parks", " é", None], k=pick.randrange(4)) for name in ("categories", "domain_tags")}
+    labels = {
+        name: pick.choices(["parks", "Parks", " é", None], k=pick.randrange(4))
+        for name in ("categories", "domain_tags")
+    }
     members = {
         "resource": _with_gaps(pick, resource),
         "classification": _with_gaps(pick, labels),
@@ -153,7 +156,9 @@ def _odd_envelope(pick, resource_id):
 
 
 def _spelled(pick, value):
-    return json.dumps(value, indent=pick.choice([None, 1]), sort_keys=pick.random() < 0.5, ensure_ascii=pick.random() < 0.5)
+    return json.dumps(
+        value, indent=pick.choice([None, 1]), sort_keys=pick.random() < 0.5, ensure_ascii=pick.random() < 0.5
+    )
 
 
 def _revised(pick, resource_id, old):
@@ -195,7 +200,9 @@ def _resource_changes(pick):
     changes = []
     for change_id in pick.sample(range(-70, 400), 90):
         key, kind = pick.choice([*IDS[20:], *IDS[20:21] * 9]), pick.choice(["insert", "update", "delete", "DELETE"])
-        time = datetime(2024, 2, 1, tzinfo=UTC) + timedelta(hours=12 * pick.randrange(6), microseconds=-pick.randrange(2))
+        time = datetime(2024, 2, 1, tzinfo=UTC) + timedelta(
+            hours=12 * pick.randrange(6), microseconds=-pick.randrange(2)
+        )
         body = None if pick.random() < 0.2 else _spelled(pick, _odd_envelope(pick, key))
         changes.append((change_id, key, pick.choice(DOMAINS), kind, time, body))
     return rows("resource_changes", *changes, *pick.sample(changes, 20))
@@ -207,7 +214,7 @@ def _related_datasets(pick, portal, ids):
         name = "Quay " if pick.random() < 0.01 else f"District {district}"
         return [f"C{number}", parcel, district or None, name, f"L{number % 12}", f"Firm {number % 12}", number // 12]
 
-    case_header = ["Case", " PARCEL id ", "District Code", "District Name", "Licence No", "Firm Name", "Round"]
+    case_header = ["Case", " PARCEL id ", "District Code", "District Name", "Licence No", "Firm Name", "Visit"]
     cases = [case(number) for number in range(130)]
     register = [[parcel, f"L{parcel % 12}", f"{parcel}.5", "2020-02-29"] for parcel in range(60)]
     register_header = ["Parcel ID", "Licence No", "Fee", "Filed On"]
@@ -221,7 +228,11 @@ def _related_datasets(pick, portal, ids):
         *records(f"{portal}firm-list.csv", ["Licence No", "Next"], *([f"L{n}", f"k0-{n}"] for n in range(12))),
     ]
     for link in range(3):
-        found += records(f"{portal}link-{3 - link:04d}.csv", ["Key", "Next"], *([f"k{link}-{n}", f"k{link + 1}-{n}"] for n in range(12)))
+        found += records(
+            f"{portal}link-{3 - link:04d}.csv",
+            ["Key", "Next"],
+            *([f"k{link}-{n}", f"k{link + 1}-{n}"] for n in range(12)),
+        )
     return found
 
 
@@ -238,13 +249,19 @@ def _dataset_records(pick):
         *records("b/head-less.csv", ["a"], [1])[1:],
         *records("b/head-torn.csv", '"a', [1]),
         *(row for name in ("json-err1", "json-err2") for row in records(f"b/{name}.csv", "{", '  "error": true', "}")),
-        *(row for name in ("ABCD-1234.csv", "xabcd-1234.csv", "abcd-1234.csv.bak") for row in records(f"b/{name}", "a", "1")),
+        *(
+            row
+            for name in ("ABCD-1234.csv", "xabcd-1234.csv", "abcd-1234.csv.bak")
+            for row in records(f"b/{name}", "a", "1")
+        ),
         *rows("dataset_records", *(("b/gaps-gaps.csv", number, "1,2") for number in (-65, -1, 0, 63, 64, 5000, 2**62))),
     ]
     for key in IDS[12:20]:
         header = pick.choices(NAMES, k=pick.choice([1, 3, 12]))
         pools = [pick.choices(CELLS[:-1], k=pick.randrange(1, 4)) for _ in header]
-        found += records(f"c/{key}.csv", header, *([pick.choice(pool) for pool in pools] for _ in range(pick.randrange(12))))
+        found += records(
+            f"c/{key}.csv", header, *([pick.choice(pool) for pool in pools] for _ in range(pick.randrange(12)))
+        )
     found += pick.sample(found, 200) + found[5:6] * 300
     pick.shuffle(found)
     return found
@@ -256,28 +273,45 @@ def _layout_docs(pick):
 
     def page():
         sizes, tops = ["12", "9.5", "nan", ""], ["10", "12.5", "13", "16", "19.01", "40", "-5", "nan"]
-        payloads = ["Roof <b>co</b>st &amp; <i>use</i>", "roof_cost", " PARCEL id ", "", " ", 'a\t"b"\nc&#13;&#10;d&#13;', "été"]
+        payloads = [
+            "Roof <b>co</b>st &amp; <i>use</i>", "roof_cost", " PARCEL id ", "", " ", 'a\t"b"\nc&#13;&#10;d&#13;', "été"
+        ]
         payloads += ["<![CDATA[<b>fee</b>]]><!-- note -->", '"', "\\", "#1", "null", "filed", "on"]
-        fonts = (attributes(id="012", size=sizes, family=["A &amp; B", "", "x&#9;y"], color=["#aB0"]) for _ in range(pick.randrange(3)))
+        fonts = (
+            attributes(id="012", size=sizes, family=["A &amp; B", "", "x&#9;y"], color=["#aB0"])
+            for _ in range(pick.randrange(3))
+        )
         boxes = (
-            f"<text{attributes(top=tops, left=tops, width=sizes, height=sizes, font='0123')}>{pick.choice(payloads)}</text>"
+            f"<text{attributes(top=tops, left=tops, width=sizes, height=sizes, font='0123')}>"
+            f"{pick.choice(payloads)}</text>"
             for _ in range(pick.randrange(14))
         )
-        opening = attributes(number=["1", "2", "2", "iv", "1.5"], position=["absolute", ""], top=tops, height=sizes, width=sizes)
+        opening = attributes(
+            number=["1", "2", "2", "iv", "1.5"], position=["absolute", ""], top=tops, height=sizes, width=sizes
+        )
         return f"<page{opening}>{''.join(f'<fontspec{font}/>' for font in fonts)}{''.join(boxes)}</page>"
 
     prologs = ["", '<?xml version="1.0" encoding="ISO-8859-1"?>\n<!DOCTYPE pdf2xml SYSTEM "absent.dtd">']
-    texts = [f"{pick.choice(prologs)}<pdf2xml>{''.join(page() for _ in range(pick.randrange(4)))}</pdf2xml>" for _ in range(24)]
+    texts = [
+        f"{pick.choice(prologs)}<pdf2xml>{''.join(page() for _ in range(pick.randrange(4)))}</pdf2xml>"
+        for _ in range(24)
+    ]
     texts += [None, "", texts[0], texts[1][:-3], "<pdf2xml><page><text><b>a</text></page></pdf2xml>", "<html/>"]
-    return rows("layout_docs", *((number, pick.choice([*IDS[:12], None, "none-such"]), text) for number, text in enumerate(texts)))
+    return rows(
+        "layout_docs",
+        *((number, pick.choice([*IDS[:12], None, "none-such"]), text) for number, text in enumerate(texts)),
+    )
 
 
 def _notebooks(pick):
     def link():
         key = pick.choice([*IDS, "json-err1", "head-only", "user-tips", "RES0-0001", "too-short", "é🚰..-a%20"])
-        url = pick.choice([f"https://{HOME}/d/", "http://me@B.EXAMPLE:8080/", "//c.example/a//", "../d/", "", "/browse?q=/"])
+        url = pick.choice(
+            [f"https://{HOME}/d/", "http://me@B.EXAMPLE:8080/", "//c.example/a//", "../d/", "", "/browse?q=/"]
+        )
         end = pick.choice(["", "", "/", "?a=b/c", "#x/y", "/data", ' "a title"', " x"])
-        return f"{pick.choice(['', '', '', '!', '[draft] ', '['])}[{pick.choice(['', 'a (b)', '**é**'])}]({url}{key}{end})"
+        before, label = pick.choice(["", "", "", "!", "[draft] ", "["]), pick.choice(["", "a (b)", "**é**"])
+        return f"{before}[{label}]({url}{key}{end})"
 
     def notebook():
         text = pick.choice([" ", "\n"]).join(link() for _ in range(pick.randrange(12)))
@@ -285,7 +319,9 @@ def _notebooks(pick):
         return json.dumps({"cells": [{"cell_type": "code", "source": source}, {"source": link()}]})
 
     bodies = [notebook() for _ in range(30)]
-    bodies += [None, bodies[0], bodies[1][:-1], bodies[2] + "x", "{}", '{"cells": []}', '{"cells": [null]}', '{"cells": [{}]}']
+    bodies += [
+        None, bodies[0], bodies[1][:-1], bodies[2] + "x", "{}", '{"cells": []}', '{"cells": [null]}', '{"cells": [{}]}'
+    ]
     bodies.append(json.dumps({"cells": [{"source": '["[a](res0", "-0001)"]'}]}))
     return rows("notebooks", *enumerate(bodies))
 
@@ -295,13 +331,20 @@ def odd_tables(seed):
     pick = random.Random(seed)
     envelopes = {key: _odd_envelope(pick, key) for key in IDS}
     for key in IDS[3:5]:
-        envelopes[key] = envelope(key, columns=[("Parcel ID", "Number", ""), ("Filed On", "Calendar date", "d"), ("Fee", "Number", "f")])
+        envelopes[key] = envelope(
+            key, columns=[("Parcel ID", "Number", ""), ("Filed On", "Calendar date", "d"), ("Fee", "Number", "f")]
+        )
     stored = [(key, pick.choice(DOMAINS), _spelled(pick, envelopes[key])) for key in IDS[:32]]
     invalid = ["", "null", "[]", '{"resource": {}}', stored[3][2][:-1], stored[3][2] + " x"]
     stored += [(key, HOME, text) for key, text in zip(IDS[32:], invalid)]
-    listed = [{"domain": pick.choice([*DOMAINS, "d.example", "e.example"]), "count": pick.choice([None, 0, 3, 5])} for _ in range(30)]
+    listed = [
+        {"domain": pick.choice([*DOMAINS, "d.example", "e.example"]), "count": pick.choice([None, 0, 3, 5])}
+        for _ in range(30)
+    ]
     lists = [json.dumps({"results": listed[start : start + 6] + [None]}) for start in range(0, 30, 6)]
-    searches = [(_text(pick), None) for _ in range(4)] + [(word, pick.choice([None, "", "sqft", "a b"])) for word in WORDS]
+    searches = [(_text(pick), None) for _ in range(4)] + [
+        (word, pick.choice([None, "", "sqft", "a b"])) for word in WORDS
+    ]
     searches += [("a a", None), ("a b", None), ("the the", None), ("water qual", None), (None, "water"), ("w", None)]
     return {
         "domain_lists": rows("domain_lists", *zip([4, 2, 9, -1, 3, 5, 6, 7], [*lists, None, lists[0][:-2], "{}"])),

@@ -28,7 +28,9 @@ def stored_rows(*envelopes):
 
 def test_the_blob_upsert_rules(spark):
     stored = ["changed", "touched", "same time", "older", "deleted", "unreadable"]
-    blobs = spark.createDataFrame([(path, 10, b"x", sha1(b"x")) for path in stored], ["path", "mtime", "blob", "blob_checksum"])
+    blobs = spark.createDataFrame(
+        [(path, 10, b"x", sha1(b"x")) for path in stored], ["path", "mtime", "blob", "blob_checksum"]
+    )
     on_disk = [("new", 10, b"y"), ("time 0", 0, b"y"), ("changed", 20, b"y"), ("touched", 20, b"x")]
     on_disk += [("same time", 10, b"y"), ("older", 5, b"y"), ("unreadable", 20, None)]
     files = spark.createDataFrame(on_disk, ["path", "mtime", "content"])
@@ -76,8 +78,10 @@ def test_a_folder_loads_into_a_namespace_once_however_often_it_runs(spark, tmp_p
 
     for _ in range(2):
         store = load.load_catalog(crawl, out, namespace)
-    assert table_names(spark, namespace) == ["column_index", "columns", "domains", "quarantine", "resource_index", "resources"]
-    assert_rows(spark.table(f"{namespace}.resources").select("resource_id", "domain"), [("aaaa-0001", "a"), ("aaaa-0002", "b")])
+    tables = ["column_index", "columns", "domains", "quarantine", "resource_index", "resources"]
+    assert table_names(spark, namespace) == tables
+    resources = spark.table(f"{namespace}.resources")
+    assert_rows(resources.select("resource_id", "domain"), [("aaaa-0001", "a"), ("aaaa-0002", "b")])
     reasons = [("bad_json",), ("missing_description",), ("missing_id",), ("repeated_id",)]
     assert_rows(spark.table(f"{namespace}.quarantine").select("reason"), reasons)
 
@@ -102,9 +106,13 @@ def test_a_strict_load_publishes_nothing_if_a_row_is_rejected(spark, table, tmp_
 
 
 def test_large_portals_are_requested_in_pages(spark):
-    listings = spark.createDataFrame([(1, 0, "a", 5), (1, 1, "b", 2)], "list_id int, pos int, domain string, count bigint")
+    listings = spark.createDataFrame(
+        [(1, 0, "a", 5), (1, 1, "b", 2)], "list_id int, pos int, domain string, count bigint"
+    )
     pages = [("a", 0, 2, "a/a.json"), ("a", 2, 2, "a/a.2.json"), ("a", 4, 1, "a/a.4.json"), ("b", 0, 2, "b/b.json")]
-    expected = [(domain, n, f"u?domains={domain}&offset={first}&limit={n}", target) for domain, first, n, target in pages]
+    expected = [
+        (domain, n, f"u?domains={domain}&offset={first}&limit={n}", target) for domain, first, n, target in pages
+    ]
     assert_rows(catalog_manifest(listings, "u", page_size=2), expected)
 
 
@@ -166,7 +174,9 @@ def test_empty_tables_are_created_from_their_definitions(spark, table, tmp_path)
     colliding = envelope("aaaa-0003", "a", [("Day", "Calendar date", ""), ("DAY", "Date", ""), (None, "URL", "")])
     resources = table("stored_resources", stored_rows(LOTS, WELLS, colliding, envelope("aaaa-0004", "a")))
     for _ in range(2):
-        store = typed_tables.define_tables(resources, table("schema_routes", rows("schema_routes", ("a", schema))), str(tmp_path))
+        store = typed_tables.define_tables(
+            resources, table("schema_routes", rows("schema_routes", ("a", schema))), str(tmp_path)
+        )
         assert typed_tables.recreate_tables(store, schema) == 2
     assert store.read("definitions").count() == 4
     assert table_names(spark, schema) == ["r_aaaa_0001", "r_aaaa_0003"]
@@ -185,7 +195,9 @@ def test_a_loaded_dataset_reads_back_typed_and_a_new_download_replaces_it(spark,
         return typed_tables.load_typed_tables(table("dataset_records", sum(downloads, [])), resources, str(tmp_path))
 
     load_download(records("a/aaaa-0001.csv", "price", "1", "x"), records("b/aaaa-0002.csv", "depth", "7"))
-    store = load_download(records("a/aaaa-0001.csv", "sold_on,PRICE,by", "2020-02-29, 2.5,me", "2021-02-29,free,", ",,"))
+    store = load_download(
+        records("a/aaaa-0001.csv", "sold_on,PRICE,by", "2020-02-29, 2.5,me", "2021-02-29,free,", ",,")
+    )
     typed = typed_tables.open_typed_table(store, "a/aaaa-0001.csv")
     assert typed.dtypes == [("sold_on", "date"), ("PRICE", "double"), ("by", "string")]
     assert typed.schema["PRICE"].metadata == {"comment": "In crowns"}

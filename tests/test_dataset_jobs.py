@@ -36,12 +36,15 @@ def test_distinct_estimates_are_close(spark, data):
 
 
 def test_quantile_estimates_are_close(spark, data):
-    columns = {key: sorted(map(float, filter(terms.is_numeric, values))) for key, values in values_by_column(data).items()}
+    columns = {
+        key: sorted(map(float, filter(terms.is_numeric, values))) for key, values in values_by_column(data).items()
+    }
     estimates = rows_of(profiling.approx_column_quantiles(read_input(spark, data.folder, "dataset_records")))
     assert [row[:3] for row in estimates] == sorted((*key, len(numbers)) for key, numbers in columns.items() if numbers)
     for path, cid, n, *found in estimates:
         for share, estimate in zip(profiling.QUANTILES.values(), found):
-            assert estimate in columns[path, cid][max(math.floor((share - 0.01) * n) - 1, 0) : math.ceil((share + 0.01) * n)]
+            first, last = max(math.floor((share - 0.01) * n), 1), math.ceil((share + 0.01) * n)
+            assert estimate in columns[path, cid][first - 1 : last]
 
 
 def test_keys_and_dependencies_that_only_hold_within_each_block_are_refuted(table):
@@ -61,7 +64,9 @@ def test_a_split_that_loses_a_row_is_not_published(spark, table, tmp_path, monke
 
     monkeypatch.setattr(normalize, "split_datasets", lossy_split)
     with pytest.raises(ConstraintError, match="do not restore p/aaaa-0001.csv"):
-        normalize.write_fragments(table("dataset_records", records("p/aaaa-0001.csv", "a,b", *["1,x", "2,y"] * 2)), str(tmp_path))
+        normalize.write_fragments(
+            table("dataset_records", records("p/aaaa-0001.csv", "a,b", *["1,x", "2,y"] * 2)), str(tmp_path)
+        )
     assert Store(spark, str(tmp_path)).names == []
 
 
@@ -92,7 +97,9 @@ def test_normalization_finds_chains_of_lookups_and_composite_keys(table, tmp_pat
     ]
     store = normalize.normalize_portals(table("dataset_records", downloads), str(tmp_path))
     assert_rows(
-        store.read("tables").selectExpr("kind", "columns", "key_columns", "foreign_keys.parent_table", "n_rows", "n_datasets"),
+        store.read("tables").selectExpr(
+            "kind", "columns", "key_columns", "foreign_keys.parent_table", "n_rows", "n_datasets"
+        ),
         [
             ("lookup", ["district_code", "district_name"], ["district_code"], [], 4, 4),
             ("lookup", ["parcel_id", "district_code"], ["parcel_id"], ["district_code"], 20, 3),
@@ -109,7 +116,11 @@ def test_normalization_finds_chains_of_lookups_and_composite_keys(table, tmp_pat
 
 def test_linkage_joins_variants_and_keeps_look_alikes_apart(table):
     # The firms and addresses are made up.
-    register = [["Müller & Sons, Ltd.", "12B", "Mill Straße"], ["Corner Bakery", "7", "Balbre Road"], ["Depot 41", "7", "Galbre Road"]]
+    register = [
+        ["Müller & Sons, Ltd.", "12B", "Mill Straße"],
+        ["Corner Bakery", "7", "Balbre Road"],
+        ["Depot 41", "7", "Galbre Road"],
+    ]
     cases = [
         ["MULLER AND SONS LIMITED", "12b mill strasse"],
         ["Corner Bakrey", "007 Balbre Rd"],
@@ -149,10 +160,17 @@ def test_linked_firms_agree_with_their_licence_numbers(spark, large_sample):
     }
     linked = linkage.link_records(read_input(spark, large_sample.folder, "dataset_records")).where("kind = 'firm'")
     found = rows_of(linked.select("path", "record_no", "entity_id", "mention"))
-    labelled = [(licences[path, number], entity, mention) for path, number, entity, mention in found if (path, number) in licences]
+    labelled = [
+        (licences[path, number], entity, mention)
+        for path, number, entity, mention in found
+        if (path, number) in licences
+    ]
 
     def n_pairs(*parts):
-        return sum(math.comb(len(group), 2) for group in terms.grouped(labelled, lambda row: tuple(row[p] for p in parts)).values())
+        return sum(
+            math.comb(len(group), 2)
+            for group in terms.grouped(labelled, lambda row: tuple(row[p] for p in parts)).values()
+        )
 
     assert n_pairs(0, 1) / n_pairs(1) > 0.98
     assert n_pairs(0, 1) / n_pairs(0) > 0.98

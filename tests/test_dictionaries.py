@@ -18,8 +18,19 @@ CODE_LIST = [{50: "001", 120: "Shop"}, {50: "002", 120: "Barn"}]
 # A document is a list of pages, a page a list of lines, and a line maps left edges to texts.
 LAYOUTS = {
     "table across pages": [
-        [{50: "A guide"}, {50: "Column", 200: "Type", 300: "Description"}, {50: "Lot Area", 200: "Number", 300: "Size of the"}, {400: "Page 1"}],
-        [{300: "lot in sqft."}, {50: "<b>Date</b>", 201: "Calendar date", 300: "Day of sale."}, *CODE_LIST, {50: "003"}, {120: "Mill"}],
+        [
+            {50: "A guide"},
+            {50: "Column", 200: "Type", 300: "Description"},
+            {50: "Lot Area", 200: "Number", 300: "Size of the"},
+            {400: "Page 1"},
+        ],
+        [
+            {300: "lot in sqft."},
+            {50: "<b>Date</b>", 201: "Calendar date", 300: "Day of sale."},
+            *CODE_LIST,
+            {50: "003"},
+            {120: "Mill"},
+        ],
     ],
     "other column order": [
         [
@@ -30,7 +41,11 @@ LAYOUTS = {
         ]
     ],
     "table without headings": [
-        [{50: "Lot Area", 200: "Number", 300: "Size of the"}, {300: "lot in sqft."}, {50: "Date", 200: "Calendar date", 300: "Day of sale."}]
+        [
+            {50: "Lot Area", 200: "Number", 300: "Size of the"},
+            {300: "lot in sqft."},
+            {50: "Date", 200: "Calendar date", 300: "Day of sale."},
+        ]
     ],
     "paragraphs": [
         [
@@ -44,13 +59,19 @@ LAYOUTS = {
             *CODE_LIST,
         ]
     ],
-    "one line each": [[{50: "Lot Area (Number): Size of the"}, {50: "lot in sqft."}, {50: "Date (Calendar date) - Day of sale."}]],
+    "one line each": [
+        [{50: "Lot Area (Number): Size of the"}, {50: "lot in sqft."}, {50: "Date (Calendar date) - Day of sale."}]
+    ],
 }
 
 
 def layout_xml(pages):
     def page(lines):
-        boxes = (f'<text top="{20 * n}" left="{left}">{text}</text>' for n, line in enumerate(lines) for left, text in line.items())
+        boxes = (
+            f'<text top="{20 * n}" left="{left}">{text}</text>'
+            for n, line in enumerate(lines)
+            for left, text in line.items()
+        )
         return f"<page>{''.join(reversed(list(boxes)))}</page>"
 
     return f"<pdf2xml>{''.join(map(page, pages))}</pdf2xml>"
@@ -63,11 +84,16 @@ def test_entries_are_found_in_any_layout(table, layout):
 
 
 def test_only_empty_descriptions_are_filled(table):
-    sales = envelope("aaaa-0001", columns=[("DATE", "Date", "Kept"), ("lot-area", "Number", " "), ("Other", "Text", None)])
+    sales = envelope(
+        "aaaa-0001", columns=[("DATE", "Date", "Kept"), ("lot-area", "Number", " "), ("Other", "Text", None)]
+    )
     resources = table("stored_resources", rows("stored_resources", ("aaaa-0001", "a", json.dumps(sales))))
-    guides = table("layout_docs", rows("layout_docs", *((n, "aaaa-0001", layout_xml(LAYOUTS["paragraphs"])) for n in (7, 8))))
+    guides = table(
+        "layout_docs", rows("layout_docs", *((n, "aaaa-0001", layout_xml(LAYOUTS["paragraphs"])) for n in (7, 8)))
+    )
     filled = fill_descriptions(resources, dictionary_tables(guides, resources))
-    assert_rows(filled.select("field_number", "description", "doc_id"), [(1, "Kept", None), (2, ENTRIES[0][2], 7), (3, None, None)])
+    expected = [(1, "Kept", None), (2, ENTRIES[0][2], 7), (3, None, None)]
+    assert_rows(filled.select("field_number", "description", "doc_id"), expected)
 
 
 def test_nearly_all_entries_of_the_sample_are_recovered_whole(spark, sample):
@@ -75,7 +101,8 @@ def test_nearly_all_entries_of_the_sample_are_recovered_whole(spark, sample):
     declared = {row[:2]: row[3] for row in catalog.catalog_columns(sample.tables)}
     n_type_boxes = sum(box[-1] in declared.values() for box in documents.pdf_text_boxes(sample.tables))
     entries = pdf_dictionary_tables(spark, sample.folder).collect()
-    assert sum(bool(e.data_type and e.meaning and e.meaning.endswith(".")) for e in entries) >= 0.98 * max(n_type_boxes, len(entries))
+    whole = [e for e in entries if e.data_type and e.meaning and e.meaning.endswith(".")]
+    assert len(whole) >= 0.98 * max(n_type_boxes, len(entries))
     pairs = [(e.data_type, declared[e.resource_id, e.field_number]) for e in entries if e.field_number]
     assert sum(found == wanted for found, wanted in pairs) >= 0.95 * len(pairs) > 0
 
@@ -89,5 +116,8 @@ def test_filling_keeps_every_catalog_column(spark, request, name):
 
 def test_one_extraction_writes_all_tables_and_sets_malformed_documents_aside(table, tmp_path):
     whole = layout_xml(LAYOUTS["one line each"])
-    store = extract_layouts(table("layout_docs", rows("layout_docs", (1, "a", whole), (2, "b", whole[:-4]), (3, None, None))), str(tmp_path))
-    assert {name: store.read(name).count() for name in store.names} == {"pages": 1, "fonts": 0, "boxes": 3, "quarantine": 2}
+    store = extract_layouts(
+        table("layout_docs", rows("layout_docs", (1, "a", whole), (2, "b", whole[:-4]), (3, None, None))), str(tmp_path)
+    )
+    sizes = {name: store.read(name).count() for name in store.names}
+    assert sizes == {"pages": 1, "fonts": 0, "boxes": 3, "quarantine": 2}

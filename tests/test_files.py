@@ -43,7 +43,9 @@ def test_a_harvest_survives_failures_and_a_restart_completes_it(table, tmp_path)
     folder = tmp_path / "downloads"
 
     def harvest():
-        store = harvest_catalogs(responses, "https://catalog.example", str(folder), str(tmp_path / "out"), mirror=mirror)
+        store = harvest_catalogs(
+            responses, "https://catalog.example", str(folder), str(tmp_path / "out"), mirror=mirror
+        )
         assert_rows(store.read("quarantine"), [(2, "{", "bad_json")])
         return store.read("downloads").selectExpr("domain", "status", "n_bytes", "checksum", "error IS NULL")
 
@@ -107,8 +109,10 @@ def test_one_file_reads_as_a_table_and_is_profiled(spark, tmp_path):
 def test_mapped_datasets_open_in_place(spark, tmp_path):
     files = {"p/aaaa-0001.csv": b"a,A,\n1,,3\n", "p/aaaa-0002.tsv": b"x\ty\n1\t2\n", "p/other.csv": b"a\n"}
     store = datasets.map_folder(spark, put_files(tmp_path / "in", files), str(tmp_path / "out"))
-    assert_rows(store.read("registry").select("table_name", "delimiter"), [("vsv_aaaa-0001", ","), ("vsv_aaaa-0002", "\t")])
-    assert datasets.open_dataset(store, "p/aaaa-0001.csv").first().asDict() == {"f_1_a": "1", "f_2_A": None, "f_3_": "3"}
+    registry = store.read("registry")
+    assert_rows(registry.select("table_name", "delimiter"), [("vsv_aaaa-0001", ","), ("vsv_aaaa-0002", "\t")])
+    colliding = datasets.open_dataset(store, "p/aaaa-0001.csv")
+    assert colliding.first().asDict() == {"f_1_a": "1", "f_2_A": None, "f_3_": "3"}
 
     put_files(tmp_path / "in", {"p/aaaa-0002.tsv": b"x\ty\n1\t2\n3\t4\n"})
     assert_rows(datasets.open_dataset(store, "vsv_aaaa-0002"), [("1", "2"), ("3", "4")])

@@ -72,7 +72,8 @@ def test_every_short_numeral(spark):
 
 
 def test_absurd_exponents_are_real(spark):
-    assert set(evaluate(spark, cells.cell_class("x"), ["1e999999999", "1e-999999999", "1e99999999999999999999"])) == {"real"}
+    absurd = ["1e999999999", "1e-999999999", "1e99999999999999999999"]
+    assert_gives(spark, cells.cell_class("x"), dict.fromkeys(absurd, "real"))
 
 
 def test_tokens(spark):

@@ -25,7 +25,9 @@ def test_categories_are_learned_and_the_saved_model_scores_new_resources(spark,
     report = store.read("accuracy").first()
     assert report.accuracy > report.commonest_share + 0.5
 
-    new = table("stored_resources", [resource_row(1, "Boiler, roof and chimney"), resource_row(2, "Bus and tram traffic")])
+    new = table(
+        "stored_resources", [resource_row(1, "Boiler, roof and chimney"), resource_row(2, "Bus and tram traffic")]
+    )
     suggested = models.suggest_categories(Store(spark, str(tmp_path)), new)
     assert_rows(suggested.drop("confidence"), [("test-0001", "buildings"), ("test-0002", "transport")])
 
@@ -44,7 +46,11 @@ def test_column_types_are_learned_and_the_saved_model_scores_new_datasets(spark,
     report = models.train_column_types(*inputs, str(tmp_path)).read("accuracy").first()
     assert report.accuracy > report.commonest_share + 0.25
 
-    new = records("p/test-0001.csv", "Sold,Crate Count,Buyer", *([f"2020-01-{n}", 7 * n, "Old Mill Bakery"] for n in range(10, 30)))
+    new = records(
+        "p/test-0001.csv",
+        "Sold,Crate Count,Buyer",
+        *([f"2020-01-{n}", 7 * n, "Old Mill Bakery"] for n in range(10, 30)),
+    )
     suggested = models.suggest_column_types(Store(spark, str(tmp_path)), table("dataset_records", new))
     assert_rows(suggested.select("cid", "predicted"), [(0, "calendar date"), (1, "number"), (2, "text")])
 
@@ -57,7 +63,10 @@ def test_suggestions_do_not_depend_on_the_partitioning(spark, odd, request, quer
 
 
 def test_topics_follow_the_categories_that_they_never_saw(spark, large_sample):
-    categories = {key: terms.at(terms.array(r.value, "classification.categories"), 0) for key, r in terms.stored(large_sample.tables).items()}
+    categories = {
+        key: terms.at(terms.array(r.value, "classification.categories"), 0)
+        for key, r in terms.stored(large_sample.tables).items()
+    }
     found = learning.resource_topics(spark, large_sample.folder).collect()
     topics = terms.grouped((row for row in found if categories[row.resource_id]), lambda row: row.topic_name).values()
     n_in_majority = sum(max(Counter(categories[row.resource_id] for row in topic).values()) for topic in topics)
@@ -73,11 +82,14 @@ def test_columns_are_grouped_by_description_or_else_by_their_values(table):
         "b/test-0004.csv": [("Plot Ref", "Text", plot.format("well")), ("Deed Day", "Date", day.format("well"))],
         "c/test-0005.csv": [("Flur", "Text", ""), (None, "Text", "")],
     }
-    stored = rows("stored_resources", *((path[2:11], path[0], json.dumps(envelope(None, columns=own))) for path, own in columns.items()))
+    stored = rows(
+        "stored_resources",
+        *((path[2:11], path[0], json.dumps(envelope(None, columns=own))) for path, own in columns.items()),
+    )
     downloads = [
         record
         for n, (path, own) in enumerate(columns.items())
-        for record in records(path, [name for name, *_ in own], *([f"P{n}{i}", f"202{n}-01-{i}"] for i in range(10, 20)))
+        for record in records(path, [c[0] for c in own], *([f"P{n}{i}", f"202{n}-01-{i}"] for i in range(10, 20)))
     ]
     groups = column_meaning_groups(table("dataset_records", downloads), table("stored_resources", stored))
     assert_rows(
@@ -91,10 +103,16 @@ def test_columns_are_grouped_by_description_or_else_by_their_values(table):
 
 
 def test_synonyms_in_the_sample_share_a_group_and_other_columns_do_not(spark, sample):
-    synonyms = [("Parcel ID", "Plot Ref"), ("House Number", "Door No"), ("Licence No", "Firm Ref"), ("Firm Name", "Contractor")]
-    synonyms += [("Lat", "Northing"), ("Lon", "Easting"), ("District Code",), ("Class Code",), ("Street", "Street Name")]
+    synonyms = [
+        ("Parcel ID", "Plot Ref"), ("House Number", "Door No"), ("Licence No", "Firm Ref"), ("Firm Name", "Contractor")
+    ]
+    synonyms += [
+        ("Lat", "Northing"), ("Lon", "Easting"), ("District Code",), ("Class Code",), ("Street", "Street Name")
+    ]
     by_name = terms.grouped(learning.column_meaning_groups(spark, sample.folder).collect(), lambda row: row.name)
-    groups = [{terms.commonest(Counter(row.group_id for row in by_name[name]))[0] for name in names} for names in synonyms]
+    groups = [
+        {terms.commonest(Counter(row.group_id for row in by_name[name]))[0] for name in names} for names in synonyms
+    ]
     assert [len(found) for found in groups] == [1] * len(synonyms)
     assert len(set.union(*groups)) == len(synonyms)
 

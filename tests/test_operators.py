@@ -57,7 +57,11 @@ def test_the_overlap_join_is_exact_whatever_counts_as_common(spark, monkeypatch,
     pick = random.Random(5)
     sets = [{int(pick.paretovariate(0.6)) for _ in range(pick.randrange(1, 60))} for _ in range(40)]
     members = spark.createDataFrame(
-        [(x, i, len(own), (len(own) + 1) // 2 if i % 4 else None, i % 3 > 0, x % 5) for i, own in enumerate(sets) for x in own],
+        [
+            (x, i, len(own), (len(own) + 1) // 2 if i % 4 else None, i % 3 > 0, x % 5)
+            for i, own in enumerate(sets)
+            for x in own
+        ],
         "x bigint, set_id int, size int, needed int, is_target boolean, weight int",
     )
     expected = [
@@ -72,7 +76,9 @@ def test_components_of_a_long_chain_a_star_and_a_small_scope(spark, monkeypatch)
     monkeypatch.setattr(graph, "SMALL_GRAPH_EDGES", 100)
     chain = [("big", f"c{i:04d}", f"c{i + 1:04d}") for i in range(999)]
     star = [("big", "s9999", f"s{i:04d}") for i in range(500)]
-    edges = spark.createDataFrame([*chain, *star, ("big", "loop", "loop"), ("small", "y", "x")], "s string, a string, b string")
+    edges = spark.createDataFrame(
+        [*chain, *star, ("big", "loop", "loop"), ("small", "y", "x")], "s string, a string, b string"
+    )
     sizes = graph.connected_components(edges).groupBy("component", "size").count()
     assert_rows(sizes, [("c0000", 1000, 1000), ("s0000", 501, 501), ("loop", 1, 1), ("x", 2, 2)])
 
@@ -81,7 +87,9 @@ def test_components_of_a_long_chain_a_star_and_a_small_scope(spark, monkeypatch)
 def test_shortest_paths_take_the_least_nearer_neighbour(spark, monkeypatch, small_edges):
     monkeypatch.setattr(graph, "SMALL_GRAPH_EDGES", small_edges)
     cliques = ["sba", "bc", "ac", "cde", "xy"]
-    members = spark.createDataFrame([("p", node, hub) for hub in cliques for node in hub], "s string, n string, h string")
+    members = spark.createDataFrame(
+        [("p", node, hub) for hub in cliques for node in hub], "s string, n string, h string"
+    )
     paths = graph.shortest_paths(spark.createDataFrame([("p", "s"), ("q", "t")]), members, members)
     expected = [("s", "s", 0, None), ("a", "s", 1, "s"), ("b", "s", 1, "s"), ("c", "s", 2, "a")]
     assert_rows(paths, [*expected, ("d", "s", 3, "c"), ("e", "s", 3, "c"), ("t", "t", 0, None)])
@@ -90,10 +98,15 @@ def test_shortest_paths_take_the_least_nearer_neighbour(spark, monkeypatch, smal
 def test_broken_constraints_are_counted_and_refused(spark):
     tables = {
         "parents": spark.createDataFrame([(1,), (1,), (2,)], "parent int"),
-        "children": spark.createDataFrame([(1, 2, "a"), (2, 9, None), (None, None, "b")], "id int, parent int, name string"),
+        "children": spark.createDataFrame(
+            [(1, 2, "a"), (2, 9, None), (None, None, "b")], "id int, parent int, name string"
+        ),
+    }
+    constraints = {
+        "parents": Constraints(["parent"]), "children": Constraints(["id"], ["name"], {"parents": ["parent"]})
     }
-    constraints = {"parents": Constraints(["parent"]), "children": Constraints(["id"], ["name"], {"parents": ["parent"]})}
     problems = ["key missing from parents", "null id", "null name"]
-    assert_rows(violations(tables, constraints), [("parents", "repeated key", 1), *(("children", p, 1) for p in problems)])
+    expected = [("parents", "repeated key", 1), *(("children", problem, 1) for problem in problems)]
+    assert_rows(violations(tables, constraints), expected)
     with pytest.raises(ConstraintError, match="parents: repeated key"):
         enforce(tables, constraints)

@@ -51,7 +51,8 @@ def run_roughly(spark, odd, tmp_path):
 def test_ingesting_catalog_files(run_roughly, odd):
     store = run_roughly("crawl_files", catalog.ingest_files)
     assert_rows(store.read("resources").drop("pos"), expected.stream_catalog_ingest(odd.tables))
-    assert_rows(store.read("quarantine").where("crawl_no = 9 AND path = 'bad/3.json'"), [(9, "bad/3.json", "bad_encoding")])
+    quarantined = store.read("quarantine").where("crawl_no = 9 AND path = 'bad/3.json'")
+    assert_rows(quarantined, [(9, "bad/3.json", "bad_encoding")])
 
 
 def test_applying_changes(spark, run_roughly, odd, tmp_path):
