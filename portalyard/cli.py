@@ -212,7 +212,7 @@ def _profile(spark: SparkSession, downloads: str, out: str, columns: int = LEADI
 @_command("export")
 def _export(spark: SparkSession, downloads: str, out: str) -> str:
     """Rewrite every dataset as tab-separated text, and print the folder that holds the files."""
-    return datasets.export_tsv(open_input(spark, "dataset_records", downloads), out).properties["folder"]
+    return datasets.export_tsv(open_input(spark, "dataset_records", downloads), out).properties["export_folder"]
 
 
 @_command("normalize")

@@ -31,7 +31,7 @@ def map_datasets(records: DataFrame, out: str, folder: str | None = None) -> Sto
     """Write the ``registry`` of datasets: their table names, paths, delimiters, column names and row counts."""
     store = Store(records.sparkSession, out)
     store.write("registry", dataset_registry(records))
-    store.properties["folder"] = folder
+    store.properties["mapped_folder"] = folder
     store.commit()
     return store
 
@@ -66,10 +66,12 @@ def open_dataset(store: Store, name: str, records: DataFrame | None = None) -> D
     dataset = registry.where((registry.path == name) | (registry.table_name == name)).orderBy("path").first()
     if dataset is None:
         raise KeyError(f"no dataset is registered as {name}")
-    if records is None:
-        own_records = read_records(store.spark, store.properties["folder"], dataset.path)
-    else:
+    if records is not None:
         own_records = records.where(records.path == dataset.path).distinct()
+    elif store.properties["mapped_folder"]:
+        own_records = read_records(store.spark, store.properties["mapped_folder"], dataset.path)
+    else:
+        raise ValueError("the registry was made from a table, so pass that table as records")
     return _as_table(own_records, dataset.delimiter, dataset.names)
 
 
@@ -90,10 +92,10 @@ def write_profile(records: DataFrame, out: str, limit: int = LEADING_COLUMNS) ->
 
 
 def export_tsv(records: DataFrame, out: str, records_per_file: int = RECORDS_PER_EXPORT_FILE) -> Store:
-    """Rewrite every dataset as tab-separated text with a header, in record order, below ``properties["folder"]``.
+    """Rewrite every dataset as tab-separated text with a header, in record order.
 
-    A large dataset is cut into several files, each with the header. ``files`` tells which file is which ``part`` of
-    which ``path``, and ``lines`` has the same text as a table.
+    The files lie below ``properties["export_folder"]``. A large dataset is cut into several, each with the header.
+    ``files`` tells which file is which ``part`` of which ``path``, and ``lines`` has the same text as a table.
     """
     store = Store(records.sparkSession, out)
     lines = store.replace("lines", tsv_lines(records)).selectExpr("*", f"record_no DIV {records_per_file:d} AS part")
@@ -103,7 +105,7 @@ def export_tsv(records: DataFrame, out: str, records_per_file: int = RECORDS_PER
     folder = store.spare_folder("_exports")
     written = write_lines(lines.unionByName(repeated_headers).selectExpr(name, "record_no AS line_no", "line"), folder)
     store.write("files", parts.selectExpr("*", name).join(written, "file", "right"))
-    store.properties["folder"] = folder
+    store.properties["export_folder"] = folder
     store.commit()
     return store
 

@@ -21,7 +21,7 @@ def _train(examples: DataFrame, key: Sequence[str], out: str, smoothing: float)
     examples = materialize(examples)
     model = store.replace("model", bayes.train(examples, smoothing))
     held_out = examples.select(*key, "label").join(bayes.predict(examples, key, model), list(key), "left")
-    store.replace("accuracy", bayes.accuracy(store.replace("suggestions", held_out)))
+    store.write("accuracy", bayes.accuracy(store.replace("suggestions", held_out)))
     store.commit()
     return store
 
@@ -37,7 +37,7 @@ def train_categories(resources: DataFrame, out: str) -> Store:
     Writes the ``model``; ``suggestions`` for every resource, each made without that resource's own label; and the
     ``accuracy`` of those suggestions.
     """
-    return _train(category_examples(resources), _RESOURCE_KEY, out, smoothing=20)
+    return _train(category_examples(resources), _RESOURCE_KEY, out, smoothing=10)
 
 
 def suggest_categories(store: Store, resources: DataFrame) -> DataFrame:

@@ -102,8 +102,14 @@ def count_violations(rows: DataFrame, pairs: DataFrame) -> DataFrame:
 def dependencies(rows: DataFrame, tolerance: float) -> DataFrame:
     """The column pairs in which a repeating determinant fixes a varying dependent in all but a share of the rows."""
     unrefuted = f"a != b AND b_varies AND 2 * a_groups <= n_rows AND min_violations <= {tolerance} * n_rows"
-    counted = count_violations(rows, screen_pairs(rows).where(unrefuted))
-    return counted.where(f"2 * n_groups <= n_rows AND n_violations <= {tolerance} * n_rows")
+    candidates = materialize(screen_pairs(rows).where(unrefuted).select("path", "a", "b", "n_rows", "a_repeats"))
+    # No block can refute the identifier of a large file. Counting its values once saves counting it with every column.
+    doubtful = candidates.where("2 * a_repeats < n_rows").selectExpr("path", "a", "a AS b").distinct()
+    identifiers = count_violations(rows, doubtful).where("2 * n_groups > n_rows").selectExpr(
+        "path", "determinant_cid AS a"
+    )
+    counted = count_violations(rows, candidates.join(identifiers, ["path", "a"], "anti"))
+    return counted.where(f"n_violations <= {tolerance} * n_rows")
 
 
 def _leading_values(records: DataFrame, limit: int, *extra: str) -> DataFrame:

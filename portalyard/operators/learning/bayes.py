@@ -19,11 +19,9 @@ N_FOLDS = 5
 # The fold of examples that were not trained on. Its model has seen every label.
 NEW_EXAMPLES = N_FOLDS
 
-# Every example has this feature; its weight is the label's prior.
+# Every example has this feature. Its small weight favours the common labels when no other feature tells.
 _PRIOR = "''"
-
-# Each feature starts with this many made-up sightings, shared among the labels by their frequency.
-_SMOOTHING = 20
+_PRIOR_WEIGHT = 0.05
 
 # Weights are whole numbers of this unit, so their sum does not depend on the order of addition.
 _UNIT = 1e-6
@@ -34,8 +32,12 @@ def fold_of(group: str) -> str:
     return f"int(pmod(xxhash64({group}), {N_FOLDS}))"
 
 
-def train(examples: DataFrame, smoothing: float = _SMOOTHING) -> DataFrame:
-    """``(fold, feature, label, weight)``: for each fold, the model that has not seen that fold's labels."""
+def train(examples: DataFrame, smoothing: float) -> DataFrame:
+    """``(fold, feature, label, weight)``: for each fold, the model that has not seen that fold's labels.
+
+    Each feature starts with ``smoothing`` imagined sightings, shared among the labels. A feature is weighted by how
+    much it tells about the label (Lee, Gutierrez and Dou, 2011), or the many stock words would outvote the few others.
+    """
     outside_folds = ", ".join(f"count_if(fold != {fold})" for fold in range(N_FOLDS))
     counts = materialize(
         examples.where("label IS NOT NULL")
@@ -45,32 +47,31 @@ def train(examples: DataFrame, smoothing: float = _SMOOTHING) -> DataFrame:
         .selectExpr("feature", "label", "posexplode_outer(counts) AS (fold, n)")
         .where("n > 0")
     )
-    priors = counts.where(f"feature = {_PRIOR}").selectExpr(
-        "fold", "label", "n / sum(n) OVER (PARTITION BY fold) AS prior"
+    totals = counts.groupBy("fold", "label").agg(*exprs("sum(n) AS total"))
+    shares = totals.selectExpr("fold", "label", "total / sum(total) OVER (PARTITION BY fold) AS share")
+
+    over_labels = "OVER (PARTITION BY fold, feature)"
+    # The evidence is relative to a label that never had the feature, which therefore needs no row.
+    smoothed = join_lookup(counts, shares, ["fold", "label"], spread_by=["feature"]).selectExpr(
+        "*", f"log1p(n / ({smoothing} * share)) AS evidence", f"sum(n) {over_labels} + {smoothing}D AS sightings"
     )
-    # Relative to a label that never had the feature, whose weight is thus 0 and needs no row.
-    weight = f"IF(feature = {_PRIOR}, ln(prior), log1p(n / ({smoothing} * prior)))"
-    weighted = join_lookup(counts, priors, ["fold", "label"], spread_by=["feature"])
-    return weighted.selectExpr("fold", "feature", "label", f"bigint({weight} / {_UNIT}) AS weight")
+    expected_evidence = f"bigint((n + {smoothing} * share) / sightings * evidence / {_UNIT})"
+    information = f"sum({expected_evidence}) {over_labels} * {_UNIT} + ln({smoothing} / sightings)"
+    weight = f"IF(feature = {_PRIOR}, {_PRIOR_WEIGHT} * ln(share), ({information}) * evidence)"
+    return smoothed.selectExpr("fold", "feature", "label", f"bigint({weight} / {_UNIT}) AS weight")
 
 
 def predict(examples: DataFrame, key: Sequence[str], model: DataFrame) -> DataFrame:
-    """``(key..., predicted, confidence)`` by the materialized model of each example's fold, if that knows any label.
-
-    The features of one example are far from independent, so the scores are damped before they become a confidence.
-    """
-    features = examples.selectExpr(
-        *key, "fold", "size(features) + 1 AS n_features", f"explode(array_append(features, {_PRIOR})) AS feature"
-    )
+    """``(key..., predicted, confidence)`` by the materialized model of each example's fold, if that knows any label."""
+    features = examples.selectExpr(*key, "fold", f"explode(array_append(features, {_PRIOR})) AS feature")
     scores = (
         join_lookup(features, model, ["fold", "feature"], spread_by=key)
-        .groupBy(*key, "n_features", "label")
+        .groupBy(*key, "label")
         .agg(*exprs("sum(weight) AS score"))
     )
-    ranked = scores.groupBy(*key, "n_features").agg(
-        *exprs("min_by(label, struct(-score, label)) AS predicted", "sort_array(collect_list(score), false) AS scores")
-    )
-    odds = f"aggregate(scores, 0D, (total, score) -> total + exp((score - scores[0]) * {_UNIT} / cbrt(n_features)))"
+    best, descending = "min_by(label, struct(-score, label))", "sort_array(collect_list(score), false)"
+    ranked = scores.groupBy(*key).agg(*exprs(f"{best} AS predicted", f"{descending} AS scores"))
+    odds = f"aggregate(scores, 0D, (total, score) -> total + exp((score - scores[0]) * {_UNIT}))"
     return ranked.selectExpr(*key, "predicted", f"1 / {odds} AS confidence")
 
 

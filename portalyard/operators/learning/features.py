@@ -12,32 +12,23 @@ from portalyard.operators.datasets.declared import declared_columns
 from portalyard.operators.datasets.records import field_values, split_records
 from portalyard.operators.learning.bayes import fold_of
 
-_COLUMN_TEXTS = "columns_name, slice(columns_description, 1, n_columns)"
-
-
-def _tagged(tag: str, words: str) -> str:
-    return f"transform(array_distinct({words}), _word -> concat('{tag}:', _word))"
+_RESOURCE_TEXTS = "name, description, columns_name, slice(columns_description, 1, n_columns)"
 
 
 def resource_words(resources: DataFrame, *members: str) -> DataFrame:
-    """Add the tokens of each resource's name, description and columns, and any further envelope ``members``."""
-    described = with_members(
-        resources, "name", "description", "n_columns", "columns_name", "columns_description", *members
-    )
-    words = described.selectExpr("*", f"concat_ws(' ', {_COLUMN_TEXTS}) AS column_text").drop("envelope")
-    for name, text in (("name_words", "name"), ("description_words", "description"), ("column_words", "column_text")):
-        words = with_computed(words, name, tokens(text))
-    return words
+    """Add ``words``, the distinct tokens of each resource's name, description and columns, and further ``members``."""
+    texts = ("name", "description", "n_columns", "columns_name", "columns_description")
+    described = with_members(resources, *texts, *members).selectExpr("*", f"concat_ws(' ', {_RESOURCE_TEXTS}) AS text")
+    return with_computed(described, "words", f"array_distinct({tokens('text')})")
 
 
 def category_examples(resources: DataFrame) -> DataFrame:
-    """Resources labelled with their first category. A word counts separately in each place where it stands."""
-    tags = tokens("concat_ws(' ', domain_tags)")
-    places = (_tagged(place, f"{place}_words") for place in ("name", "description", "column"))
+    """Resources labelled with their first category, with their words and those of their tags as features."""
+    tag_words = tokens("concat_ws(' ', domain_tags)")
     return resource_words(resources, "categories", "domain_tags").selectExpr(
         "resource_id",
         "get(categories, 0) AS label",
-        f"concat({', '.join(places)}, {_tagged('tag', tags)}) AS features",
+        f"array_union(words, {tag_words}) AS features",
         f"{fold_of('resource_id')} AS fold",
     )
 
@@ -76,7 +67,7 @@ def name_features(name: str) -> str:
     """Features of a column name: its words, and its last word, which tends to say what kind of thing it holds."""
     words = f"filter({tokens(name)}, _word -> NOT _word RLIKE '^[0-9]+$')"
     whole = f"array(concat('name:', array_join({words}, ' ')), concat_ws(':', 'last', try_element_at({words}, -1)))"
-    return f"concat({whole}, {_tagged('word', words)})"
+    return f"array_union({whole}, {words})"
 
 
 def column_type_examples(records: DataFrame, resources: DataFrame) -> DataFrame:

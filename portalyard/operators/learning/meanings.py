@@ -7,6 +7,8 @@ whose name says nothing, or whose values contradict its name, is placed by what
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs, with_computed
@@ -18,12 +20,16 @@ from portalyard.operators.joins import join_lookup, join_salted
 from portalyard.operators.learning import bayes
 from portalyard.operators.learning.features import column_looks, name_features
 from portalyard.operators.overlap import overlap_join
+from portalyard.session import run_together
 from portalyard.sources.scratch import materialize
 
 # A phrase defines if, where one description of a name has it, another one has it too with this probability.
 MIN_RECURRENCE = 0.7
 MIN_DEFINITION_JACCARD = 0.6
 
+# A definition that rests on fewer descriptions is as likely to be one publisher's turn of phrase.
+MIN_DESCRIPTIONS = 4
+
 # Values contradict a name if fewer than this share of the group's columns have their shape.
 MIN_SHAPE_SHARE = 0.02
 MIN_CONFIDENCE = 0.6
@@ -33,28 +39,30 @@ _PLAIN_NAME = f"regexp_replace({plain_words('name')}, ' [0-9]+$', '') AS plain_n
 
 
 def name_definitions(resources: DataFrame) -> DataFrame:
-    """``(plain_name, phrases)``: the defining word pairs that most descriptions of a column name have."""
-    described = with_computed(catalog_columns(resources), "words", tokens("description")).where("size(words) > 0")
+    """``(plain_name, n_descriptions, phrases)``: the defining word pairs that most descriptions of a name have."""
     pairs = "transform(words, (word, at) -> concat_ws(' ', get(words, at - 1), word))"
     # The empty phrase is in every description, and so counts them.
-    uses = described.selectExpr(_PLAIN_NAME, f"array_union({pairs}, array('')) AS phrases")
     counts = materialize(
-        uses.selectExpr("plain_name", "explode_outer(phrases) AS phrase").groupBy("plain_name", "phrase").agg(
-            *exprs("count(*) AS n")
-        )
+        with_computed(catalog_columns(resources), "words", tokens("description"))
+        .where("size(words) > 0")
+        .selectExpr(_PLAIN_NAME, f"array_union({pairs}, array('')) AS phrases")
+        .selectExpr("plain_name", "explode_outer(phrases) AS phrase")
+        .groupBy("plain_name", "phrase")
+        .agg(*exprs("count(*) AS n"))
     )
     totals = counts.where("phrase = '' AND plain_name != ''").selectExpr("plain_name", "n AS n_descriptions")
     shares = join_lookup(counts.where("phrase != ''"), totals, ["plain_name"], spread_by=["phrase"])
     recurrence = "try_divide(sum(n * (n - 1D)), sum(n * (n_descriptions - 1D))) AS recurrence"
-    defining = shares.groupBy("phrase").agg(*exprs(recurrence)).where(f"coalesce(recurrence, 1) >= {MIN_RECURRENCE}")
+    defining = shares.groupBy("phrase").agg(*exprs(recurrence)).where(f"recurrence >= {MIN_RECURRENCE}")
     usual = join_salted(shares.where("2 * n > n_descriptions"), defining, ["phrase"], "semi", spread_by=["plain_name"])
-    return usual.groupBy("plain_name").agg(*exprs("sort_array(collect_list(phrase)) AS phrases"))
+    return usual.groupBy("plain_name", "n_descriptions").agg(*exprs("sort_array(collect_list(phrase)) AS phrases"))
 
 
 def name_meanings(resources: DataFrame) -> DataFrame:
     """``(plain_name, meaning)``, where names with equal or similar definitions have the same ``meaning``."""
     definitions = materialize(name_definitions(resources).selectExpr("*", "md5(to_json(phrases)) AS set_id"))
-    members = definitions.select("set_id", "phrases").distinct().selectExpr(
+    distinct_definitions = definitions.select("set_id", "phrases").distinct()
+    members = distinct_definitions.selectExpr(
         "set_id",
         "size(phrases) AS size",
         f"ceil({MIN_DEFINITION_JACCARD} * size(phrases)) AS needed",
@@ -66,18 +74,24 @@ def name_meanings(resources: DataFrame) -> DataFrame:
     similar = overlaps.where(f"n_shared >= {MIN_DEFINITION_JACCARD} * (probe_size + target_size - n_shared)")
     groups = connected_components(similar.selectExpr("''", "probe", "target")).withColumnRenamed("node", "set_id")
     grouped = join_salted(definitions, groups, ["set_id"], "left", spread_by=["plain_name"])
-    return grouped.selectExpr("plain_name", "coalesce(component, set_id) AS meaning")
+    meanings = materialize(grouped.selectExpr("plain_name", "n_descriptions", "coalesce(component, set_id) AS meaning"))
+    attested = meanings.groupBy("meaning").agg(*exprs("sum(n_descriptions) AS n")).where(f"n >= {MIN_DESCRIPTIONS}")
+    return join_salted(meanings, attested, ["meaning"], "semi", spread_by=["plain_name"]).drop("n_descriptions")
+
+
+def _described_columns(records: DataFrame) -> DataFrame:
+    columns = columns_of(discover_datasets(records)).selectExpr("path", "cid", "portal", "name", _PLAIN_NAME)
+    return materialize(columns.join(column_looks(records), ["path", "cid"], "left"))
 
 
 def _placed_by_name(columns: DataFrame, meanings: DataFrame) -> DataFrame:
     """Add the meaning of each column's name as ``label``, unless its values contradict it, and its ``features``."""
     named = materialize(join_salted(columns, meanings, ["plain_name"], "left", spread_by=["path"]))
+    of_group = "OVER (PARTITION BY meaning)"
     shapes = named.dropna(subset=["meaning", "shape"]).groupBy("meaning", "shape").count()
-    sizes = shapes.groupBy("meaning").agg(*exprs("sum(count) AS n_columns", "max(count) AS n_usual"))
+    compared = shapes.selectExpr("*", f"sum(count) {of_group} AS n_columns", f"max(count) {of_group} AS n_usual")
     # Where no shape prevails, as in free text, no shape is out of place.
-    odd_shapes = shapes.join(sizes, "meaning").where(
-        f"count < {MIN_SHAPE_SHARE} * n_columns AND 2 * n_usual > n_columns"
-    )
+    odd_shapes = compared.where(f"count < {MIN_SHAPE_SHARE} * n_columns AND 2 * n_usual > n_columns")
     contradictions = odd_shapes.selectExpr("meaning", "shape", "true AS is_contradicted")
     return join_salted(named, contradictions, ["meaning", "shape"], "left", spread_by=["path"]).selectExpr(
         *columns.columns,
@@ -87,38 +101,32 @@ def _placed_by_name(columns: DataFrame, meanings: DataFrame) -> DataFrame:
     )
 
 
-def column_meaning_groups(records: DataFrame, resources: DataFrame) -> DataFrame:
-    """Each dataset column with its group, the group's commonest name and extent, and the ``evidence`` for it.
-
-    The evidence is ``description``, ``values``, ``name`` (grouped only with its namesakes) or ``none`` (alone).
-    """
-    headers = columns_of(discover_datasets(records))
-    columns = headers.selectExpr("path", "cid", "portal", "name", _PLAIN_NAME).join(
-        column_looks(records), ["path", "cid"], "left"
-    )
-    examples = materialize(_placed_by_name(materialize(columns), name_meanings(resources)))
-
+def _placed_by_values(examples: DataFrame) -> DataFrame:
+    """Add ``group_id`` and ``evidence``, placing the unlabelled columns by a model learned from the others."""
     with_values = examples.where(f"features IS NOT NULL AND NOT name <=> {ERROR_BODY_HEADER}")
     model = materialize(bayes.train(with_values, smoothing=1).where(f"fold = {bayes.NEW_EXAMPLES}"))
-    guesses = bayes.predict(with_values.where("label IS NULL"), ["path", "cid"], model).where(
-        f"confidence >= {MIN_CONFIDENCE}"
-    )
+    guesses = bayes.predict(with_values.where("label IS NULL"), ["path", "cid"], model)
     evidence = """CASE
-        WHEN label IS NOT NULL THEN 'description' WHEN predicted IS NOT NULL THEN 'values'
-        WHEN plain_name != '' THEN 'name' ELSE 'none'
+        WHEN label IS NOT NULL THEN 'description'
+        WHEN predicted IS NOT NULL THEN 'values'
+        WHEN plain_name != '' THEN 'name'
+        ELSE 'none'
     END"""
     own_group = "md5(IF(plain_name = '', concat(path, '/', string(cid)), plain_name))"
-    placed = materialize(
-        examples.join(guesses, ["path", "cid"], "left").selectExpr(
-            "path",
-            "cid",
-            "portal",
-            "name",
-            "plain_name",
-            f"coalesce(label, predicted, {own_group}) AS group_id",
-            f"{evidence} AS evidence",
-        )
+    guessed = examples.join(guesses.where(f"confidence >= {MIN_CONFIDENCE}"), ["path", "cid"], "left")
+    return guessed.selectExpr("*", f"coalesce(label, predicted, {own_group}) AS group_id", f"{evidence} AS evidence")
+
+
+def column_meaning_groups(records: DataFrame, resources: DataFrame) -> DataFrame:
+    """Each dataset column with its group, the group's commonest name and extent, and the ``evidence`` for it.
+
+    The evidence is ``description``, ``values``, ``name`` (grouped only with its namesakes) or ``none`` (alone).
+    """
+    columns, meanings = run_together(
+        records.sparkSession, partial(_described_columns, records), partial(name_meanings, resources)
     )
+    placed = materialize(_placed_by_values(materialize(_placed_by_name(columns, meanings))))
+    # One row per name and one per portal of each group, from a single pass.
     by_aspect = [("group_id", "plain_name"), ("group_id", "portal")]
     aspects = placed.groupingSets(by_aspect, "group_id", "plain_name", "portal").count()
     groups = aspects.groupBy("group_id").agg(

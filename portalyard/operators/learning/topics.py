@@ -8,6 +8,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs
+from portalyard.functions.text import tokens
 from portalyard.operators.joins import join_lookup
 from portalyard.operators.learning.features import resource_words
 from portalyard.operators.ordering import top_per_key
@@ -71,10 +72,8 @@ def _describe(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def resource_topics(resources: DataFrame, n_topics: int = 12) -> DataFrame:
     """Each resource with its topic's number, name, typical words and size; null if it has no telling word."""
-    every_word = "array_distinct(concat(name_words, description_words, column_words)) AS words"
-    documents = materialize(
-        resource_words(resources).selectExpr("resource_id", "domain", "name", "name_words", every_word)
-    )
+    name_words = f"{tokens('name')} AS name_words"
+    documents = materialize(resource_words(resources).selectExpr("resource_id", "domain", "name", name_words, "words"))
     vocabulary = materialize(_vocabulary(documents))
     uses = documents.selectExpr("resource_id", "explode(words) AS word")
     telling = join_lookup(uses, vocabulary, ["word"], "semi", spread_by=["resource_id"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
@@ -21,7 +22,7 @@ from portalyard.functions.sql import exprs, identifier
 from portalyard.session import run_together
 from portalyard.sources.tsv import read_tsv, write_tsv
 
-# An upsert writes only its own rows. After this many, the table is rewritten in one piece to keep reads cheap.
+# An upsert writes only its own rows, as one more part of the table. Beyond this many, parts are merged.
 MAX_PARTS = 16
 
 
@@ -47,8 +48,7 @@ class Store:
         self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.root = self._files.makeQualified(self._path(root)).toString()
-        versions = (name.removesuffix(".json") for name in self._children("_versions") if name.endswith(".json"))
-        self.version = max(map(int, versions), default=0)
+        self.version = self._latest_version()
         committed = self._load_version() if self.version else {"tables": {}, "properties": {}}
         self._tables = {name: _Table(**table) for name, table in committed["tables"].items()}
         self.properties = committed["properties"]
@@ -78,10 +78,7 @@ class Store:
             return read_tsv(self.spark, self.location(name), schema)
         if len(table.folders) == 1:
             return self.spark.read.schema(schema).parquet(self.location(name))
-        rows = self._numbered_parts(table.folders, schema, first=0).alias("kept")
-        newer = self._numbered_parts(table.replaced, StructType([schema[k] for k in table.key]), first=1)
-        same_key = [f"kept.{identifier(k)} <=> newer.{identifier(k)}" for k in table.key]
-        return rows.join(newer.alias("newer"), exprs(*same_key, "kept._part < newer._part"), "anti").drop("_part")
+        return self._current_rows(table, first_part=0)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -112,7 +109,7 @@ class Store:
         folders, replaced = [*table.folders, written[0]], [*table.replaced, written[-1]]
         self._tables[name] = _Table(table.schema, folders, key=list(key), replaced=replaced)
         if len(folders) > MAX_PARTS:
-            self.compact(name)
+            self._merge_parts(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table in one piece."""
@@ -158,6 +155,29 @@ class Store:
         written = (f"{name}/{child}" for name in names for child in self._children(name))
         return sorted(f"{self.root}/{folder}" for folder in written if folder not in used)
 
+    def _merge_parts(self, name: str) -> None:
+        """Merge the upserts into one part. The first part is only rewritten once they have outgrown it."""
+        table = self._tables[name]
+        first, *later = (
+            self._files.getContentSummary(self._path(self.root, part)).getLength() for part in table.folders
+        )
+        if sum(later) >= first:
+            self.compact(name)
+            return
+        rows = self._write_part(name, self._current_rows(table, first_part=1))
+        keys = self._write_part(name, self._replaced_keys(table).drop("_part").distinct())
+        self._tables[name] = _Table(table.schema, [table.folders[0], rows], key=table.key, replaced=[keys])
+
+    def _current_rows(self, table: _Table, first_part: int) -> DataFrame:
+        rows = self._numbered_parts(table.folders[first_part:], StructType.fromJson(table.schema), first_part)
+        same_key = [f"kept.{identifier(name)} <=> newer.{identifier(name)}" for name in table.key]
+        is_superseded = exprs(*same_key, "kept._part < newer._part")
+        return rows.alias("kept").join(self._replaced_keys(table).alias("newer"), is_superseded, "anti").drop("_part")
+
+    def _replaced_keys(self, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        return self._numbered_parts(table.replaced, StructType([schema[name] for name in table.key]), first=1)
+
     def _write_part(self, name: str, rows: DataFrame, as_tsv: bool = False) -> str:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         if as_tsv:
@@ -176,6 +196,17 @@ class Store:
     def _version_file(self, version: int):
         return self._path(f"{self.root}/_versions/{version:010d}.json")
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so the last one is found without listing the many that a stream commits."""
+
+        def is_last_or_later(version: int) -> bool:
+            return not self._files.exists(self._version_file(version + 1))
+
+        bound = 1
+        while not is_last_or_later(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, key=is_last_or_later)
+
     def _load_version(self) -> dict:
         stream = self._files.open(self._version_file(self.version))
         try:

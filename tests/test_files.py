@@ -122,11 +122,13 @@ def test_mapped_datasets_open_in_place(spark, tmp_path):
 
 def test_exported_files_read_back_as_the_same_cells(spark, table, odd, tmp_path):
     records = table("dataset_records", odd.tables["dataset_records"])
-    first_folder = datasets.export_tsv(records.limit(50), str(tmp_path)).properties["folder"]
+    first_folder = datasets.export_tsv(records.limit(50), str(tmp_path)).properties["export_folder"]
     store = datasets.export_tsv(records, str(tmp_path), records_per_file=50)
-    assert store.properties["folder"] != first_folder
+    assert store.properties["export_folder"] != first_folder
 
-    written = terms.grouped(rows_of(with_fields(read_records(spark, store.properties["folder"]))), lambda row: row[0])
+    written = terms.grouped(
+        rows_of(with_fields(read_records(spark, store.properties["export_folder"]))), lambda row: row[0]
+    )
     parts = terms.grouped(rows_of(store.read("files").select("path", "part", "file")), lambda row: row[0])
     assert max(map(len, parts.values())) > 1
     for dataset in terms.datasets(odd.tables):

@@ -20,8 +20,8 @@ def resource_row(number, name, category=None):
     return {"resource_id": f"test-{number:04d}", "domain": None, "envelope": json.dumps(document)}
 
 
-def test_categories_are_learned_and_the_saved_model_scores_new_resources(spark, table, large_sample, tmp_path):
-    store = models.train_categories(read_input(spark, large_sample.folder, "stored_resources"), str(tmp_path))
+def test_categories_are_learned_and_the_saved_model_scores_new_resources(spark, table, sample, tmp_path):
+    store = models.train_categories(read_input(spark, sample.folder, "stored_resources"), str(tmp_path))
     report = store.read("accuracy").first()
     assert report.accuracy > report.commonest_share + 0.5
 

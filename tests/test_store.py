@@ -57,6 +57,25 @@ def test_many_upserts_are_compacted(reopen, pairs, monkeypatch):
     assert_rows(store.spark.read.parquet(store.location("a")), [("x", 2), ("0", 0), ("1", 1), ("2", 2)])
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(reopen, pairs, monkeypatch):
+    monkeypatch.setattr("portalyard.sources.store.MAX_PARTS", 2)
+    store, expected = reopen(), {str(key): key for key in range(5000)}
+    large_files = store.replace("a", pairs(*expected.items())).inputFiles()
+    for step in range(4):
+        store.upsert("a", pairs(("100", -step)), ["key"], replacing=pairs(("100", 0), (str(step), 0)))
+        expected["100"] = -step
+        del expected[str(step)]
+    assert_rows(store.read("a"), expected.items())
+    assert set(large_files) < set(store.read("a").inputFiles())
+    assert len(store.read("a").inputFiles()) == 3
+
+
+def test_the_latest_of_many_versions_is_found(reopen):
+    for version in range(20):
+        assert reopen().version == version
+        reopen().commit()
+
+
 def test_the_slower_of_two_writers_is_refused(reopen):
     first, second = reopen(), reopen()
     first.commit()
