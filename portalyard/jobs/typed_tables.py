@@ -20,7 +20,7 @@ from portalyard.operators.datasets.typed import (
 from portalyard.session import run_together
 from portalyard.sources.namespace import attach_table, catalog_name, create_namespace
 from portalyard.sources.scratch import materialize
-from portalyard.sources.store import Store
+from portalyard.sources.store import Store, kept_sorted_by
 
 
 def define_tables(resources: DataFrame, routes: DataFrame, out: str) -> Store:
@@ -74,11 +74,10 @@ def load_typed_tables(
     store = Store(records.sparkSession, out)
     definitions = materialize(typed_definitions(records, resources, type_map))
     converted = materialize(convert_rows(records, definitions))
-    in_file_order = loaded_rows(converted).sortWithinPartitions("path", "record_no")
     run_together(
         store.spark,
         partial(store.upsert, "datasets", definitions, ["path"]),
-        partial(store.upsert, "rows", in_file_order, ["path"], replacing=definitions),
+        partial(store.upsert, "rows", kept_sorted_by(loaded_rows(converted), "path"), ["path"], replacing=definitions),
         partial(store.upsert, "quarantine", failed_values(converted), ["path"], replacing=definitions),
     )
     store.commit()

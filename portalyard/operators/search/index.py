@@ -11,6 +11,7 @@ from portalyard.functions.sql import identifier, let, literal
 from portalyard.functions.text import tokens
 from portalyard.operators.catalog.columns import COLUMN_KEY, catalog_columns
 from portalyard.operators.catalog.envelopes import with_members
+from portalyard.sources.store import kept_sorted_by
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def in_storage_order(postings: DataFrame) -> DataFrame:
 
     A search then skips most of each file by its statistics, and the commonest terms stay spread over all files.
     """
-    return postings.sortWithinPartitions("term")
+    return kept_sorted_by(postings, "term")
 
 
 def index_insert(postings: DataFrame, new_rows: DataFrame, index: TextIndex) -> DataFrame:

@@ -17,12 +17,13 @@ _MAX_CONCURRENT_ACTIONS = 8
 # These only make jobs faster. Results are the same in any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Shuffled records fan out into cells and tokens, so a small partition is still a fair amount of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # One task keeps a sketch for each of many small columns; sorting instead at 128 groups is far too early.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # A task holds a block or a sketch for each of many small files; sorting instead at 128 groups is too early.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

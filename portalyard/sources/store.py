@@ -9,6 +9,7 @@ leaves the last version intact, and running it again neither loses nor doubles r
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -25,6 +26,18 @@ from portalyard.sources.tsv import read_tsv, write_tsv
 # An upsert writes only its own rows, as one more part of the table. Beyond this many, parts are merged.
 MAX_PARTS = 16
 
+_PART_NAME = re.compile(r"v\d+-[0-9a-f]{12}")
+
+
+def kept_sorted_by(rows: DataFrame, name: str) -> DataFrame:
+    """Sort each file by a column, so that filters on it skip most rows, and keep it so when parts are merged."""
+    return rows.withMetadata(name, {"sorted": True}).sortWithinPartitions(name)
+
+
+def _in_even_files(rows: DataFrame) -> DataFrame:
+    order = [column.name for column in rows.schema if column.metadata.get("sorted")]
+    return rows.hint("rebalance").sortWithinPartitions(*order) if order else rows.hint("rebalance")
+
 
 @dataclass(frozen=True)
 class _Table:
@@ -114,7 +127,7 @@ class Store:
     def compact(self, name: str) -> None:
         """Rewrite a table in one piece."""
         if len(self._tables[name].folders) > 1:
-            self.write(name, self.read(name))
+            self.write(name, _in_even_files(self.read(name)))
 
     def forget(self, *names: str) -> None:
         """Leave tables, if they exist, out of the next version."""
@@ -152,7 +165,7 @@ class Store:
         """Folders of older versions and of stopped runs. They may be removed once no job is running."""
         used = {folder for table in self._tables.values() for folder in (*table.folders, *table.replaced)}
         names = (name for name in self._children("") if not name.startswith("_"))
-        written = (f"{name}/{child}" for name in names for child in self._children(name))
+        written = (f"{name}/{part}" for name in names for part in self._children(name) if _PART_NAME.fullmatch(part))
         return sorted(f"{self.root}/{folder}" for folder in written if folder not in used)
 
     def _merge_parts(self, name: str) -> None:
@@ -164,7 +177,7 @@ class Store:
         if sum(later) >= first:
             self.compact(name)
             return
-        rows = self._write_part(name, self._current_rows(table, first_part=1))
+        rows = self._write_part(name, _in_even_files(self._current_rows(table, first_part=1)))
         keys = self._write_part(name, self._replaced_keys(table).drop("_part").distinct())
         self._tables[name] = _Table(table.schema, [table.folders[0], rows], key=table.key, replaced=[keys])
 

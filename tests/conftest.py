@@ -9,6 +9,7 @@ from portalyard.session import build_session
 from portalyard.sources.inputs import INPUT_SCHEMAS
 from portalyard.sources.store import Store
 from tests.odd_rows import SCHEMAS, odd_tables, write_tables
+from tests.sessions import with_strategies_for_huge_tables
 
 
 @dataclass
@@ -37,6 +38,7 @@ def _written(tables, tmp_path_factory):
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
@@ -79,35 +81,8 @@ def table(spark):
 
 
 @pytest.fixture
-def settings(spark):
-    """Change session settings for the length of a ``with`` block."""
-
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return changed
-
-
-@pytest.fixture
-def as_if_huge(settings, monkeypatch):
-    """Send small tables down the paths meant for huge ones, in a session with an awkward time zone."""
-    monkeypatch.setattr("portalyard.operators.joins.ROWS_PER_SALT", 3)
-    monkeypatch.setattr("portalyard.operators.overlap.COMMON_ELEMENT_SETS", 1)
-    monkeypatch.setattr("portalyard.operators.graph.SMALL_GRAPH_EDGES", 2)
-    changes = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with settings(changes):
+def as_if_huge(spark):
+    with with_strategies_for_huge_tables(spark):
         yield
 
 

@@ -93,6 +93,7 @@ def test_normalization_finds_chains_of_lookups_and_composite_keys(table, tmp_pat
         *records("p/case-0001.csv", "Case,Parcel ID,District Code,District Name", *cases[:80]),
         *records("p/case-0002.csv", "case,parcel_id,district_code,district_name", *cases[40:]),
         *records("p/plot-list.tsv", ["Parcel ID", "District Code", "District Name"], *places),
+        *records("p/lone-code.csv", "District Code,Mayor", "D9,Nobody"),
         *records("p/sums-0001.csv", "District Code,District Name,Month,Fires", *figures),
     ]
     store = normalize.normalize_portals(table("dataset_records", downloads), str(tmp_path))
@@ -101,15 +102,17 @@ def test_normalization_finds_chains_of_lookups_and_composite_keys(table, tmp_pat
             "kind", "columns", "key_columns", "foreign_keys.parent_table", "n_rows", "n_datasets"
         ),
         [
-            ("lookup", ["district_code", "district_name"], ["district_code"], [], 4, 4),
+            ("lookup", ["district_code", "district_name"], ["district_code"], [], 5, 4),
             ("lookup", ["parcel_id", "district_code"], ["parcel_id"], ["district_code"], 20, 3),
             ("fact", ["case", "parcel_id"], ["case"], ["parcel_id"], 120, 2),
+            ("fact", ["district_code", "mayor"], ["row_id"], ["district_code"], 1, 1),
             ("fact", ["parcel_id"], ["parcel_id"], ["parcel_id"], 20, 1),
             ("fact", ["district_code", "fires", "month"], ["district_code", "month"], ["district_code"], 48, 1),
         ],
     )
     assert_rows(store.read("exceptions"), [("p/case-0001.csv", 6, 3, "Misspelt")])
-    assert_rows(normalize.open_normalized_table(store, "p", "district_code"), [place[1:] for place in places[:4]])
+    districts = [*(place[1:] for place in places[:4]), ("D9", None)]
+    assert_rows(normalize.open_normalized_table(store, "p", "district_code"), districts)
     rebuilt = normalize.rebuild_datasets(store, "p/case-0001.csv").select("row_values")
     assert_rows(rebuilt, [(list(map(str, case)),) for case in cases[:80]])
 

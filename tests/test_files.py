@@ -17,6 +17,7 @@ from portalyard.sources.files import fetch_one, folder_uri, list_files, read_blo
 from tests.brute_force import terms
 from tests.comparing import assert_rows, rows_of
 from tests.odd_rows import put_files, record_text, rows
+from tests.sessions import with_settings
 
 
 def test_listing_sees_every_file_and_its_time(spark, tmp_path):
@@ -84,7 +85,7 @@ def test_only_passing_errors_are_retried(monkeypatch, tmp_path, answers, status)
 
 
 @pytest.mark.parametrize("split_bytes", ["97", "128m"])
-def test_records_with_line_breaks_are_found_in_any_split(spark, settings, tmp_path, split_bytes):
+def test_records_with_line_breaks_are_found_in_any_split(spark, tmp_path, split_bytes):
     pick = random.Random(3)
     pieces = [None, "", "a", 'b"c', '"', "\n", '"\n"', "x\n\ny,\tz", "\r\n", ',"\n', "long\n" * 40]
     files, expected = {}, []
@@ -93,7 +94,7 @@ def test_records_with_line_breaks_are_found_in_any_split(spark, settings, tmp_pa
         files[path] = "".join(text + ending for text in texts).encode()
         expected += [(path, number, text) for number, text in enumerate(texts)]
     folder = put_files(tmp_path / "d [1]", files | {"notes.txt": b"left out"})
-    with settings({"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
         assert_rows(read_records(spark, folder), expected)
 
 

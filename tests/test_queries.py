@@ -1,6 +1,8 @@
 """Every query with a fixed result against its brute-force version and, where it has one, its SQL statement."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from importlib import import_module
 
@@ -9,6 +11,7 @@ import pytest
 
 from portalyard.plans import duckdb_sql, queries_with_sql
 from tests.comparing import assert_rows, rows_of
+from tests.sessions import with_strategies_for_huge_tables
 
 AREAS = ("loading", "catalog", "search", "datasets", "relations", "documents", "feeds")
 
@@ -29,13 +32,6 @@ def assert_checksums_stand_for_documents(result, expected):
             assert (one[-1] == other[-1]) == (documents[one[:2]] == documents[other[:2]])
 
 
-def check(spark, data, query, expected):
-    result = query(spark, data.folder)
-    compare = assert_checksums_stand_for_documents if "stable_checksum" in result.columns else assert_rows
-    compare(result, expected(data.tables))
-    return result
-
-
 def assert_agrees_with_sql(result, data, sql):
     with duckdb.connect() as database:
         for name in data.tables:
@@ -48,28 +44,36 @@ def assert_agrees_with_sql(result, data, sql):
     assert_rows(result, zoned)
 
 
-def test_every_sql_statement_belongs_to_a_tested_query():
-    assert set(queries_with_sql()) <= {query.id for query in QUERIES}
-
-
-@pytest.mark.parametrize("query, expected", QUERIES)
-def test_on_sample_tables(spark, sample, query, expected):
-    result = check(spark, sample, query, expected)
-    if query.__name__ in queries_with_sql():
-        assert_agrees_with_sql(result, sample, duckdb_sql(query.__name__))
-
-
-@pytest.mark.parametrize("query, expected", QUERIES)
-def test_on_odd_rows(spark, odd, query, expected):
-    assert expected(odd.tables), "the odd rows should give every query something to find"
-    check(spark, odd, query, expected)
+def check(spark, data, case, query, expected):
+    wanted = expected(data.tables)
+    assert wanted or case != "odd", "the odd rows should give every query something to find"
+    result = query(spark, data.folder)
+    compare = assert_checksums_stand_for_documents if "stable_checksum" in result.columns else assert_rows
+    compare(result, wanted)
+    if case == "sample" and query.__name__ in queries_with_sql():
+        assert_agrees_with_sql(result, data, duckdb_sql(query.__name__))
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "as_if_huge", "empty"])
+def checks(request, spark):
+    """The running checks of the selected queries on one kind of input. Small jobs mostly wait, so four run at once."""
+    case = request.param
+    data = request.getfixturevalue("other_odd" if case == "as_if_huge" else case)
+    tests = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    with with_strategies_for_huge_tables(spark) if case == "as_if_huge" else nullcontext():
+        pool = ThreadPoolExecutor(4)
+        yield {
+            test["query"]: pool.submit(check, spark, data, case, test["query"], test["expected"])
+            for test in tests
+            if test["checks"] == case
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query, expected", QUERIES)
-def test_with_the_strategies_for_huge_tables(spark, other_odd, as_if_huge, query, expected):
-    check(spark, other_odd, query, expected)
+def test_query(checks, query, expected):
+    checks[query].result()
 
 
-@pytest.mark.parametrize("query, expected", QUERIES)
-def test_on_empty_tables(spark, empty, query, expected):
-    check(spark, empty, query, expected)
+def test_every_sql_statement_belongs_to_a_tested_query():
+    assert set(queries_with_sql()) <= {query.id for query in QUERIES}

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from portalyard.sources.namespace import attach_store, detach_table, table_names, unused_namespace
 from portalyard.sources.scratch import materialize, scratch_folder
-from portalyard.sources.store import Store
+from portalyard.sources.store import Store, kept_sorted_by
 from tests.comparing import assert_rows
 
 
@@ -49,12 +49,12 @@ def test_upserts_replace_add_and_delete(reopen, pairs):
         store.upsert("a", pairs(), ["value"])
 
 
-def test_many_upserts_are_compacted(reopen, pairs, monkeypatch):
+def test_many_upserts_are_compacted_in_order(reopen, pairs, monkeypatch):
     monkeypatch.setattr("portalyard.sources.store.MAX_PARTS", 2)
     store = reopen()
     for value in range(3):
-        store.upsert("a", pairs(("x", value), (str(value), value)), ["key"])
-    assert_rows(store.spark.read.parquet(store.location("a")), [("x", 2), ("0", 0), ("1", 1), ("2", 2)])
+        store.upsert("a", kept_sorted_by(pairs(("x", value), (str(9 - value), value)), "key"), ["key"])
+    assert store.spark.read.parquet(store.location("a")).collect() == [("7", 2), ("8", 1), ("9", 0), ("x", 2)]
 
 
 def test_small_upserts_are_merged_without_rewriting_a_large_table(reopen, pairs, monkeypatch):
@@ -89,6 +89,7 @@ def test_old_versions_are_reported_and_not_deleted(reopen, pairs):
     store.commit()
     store.write("a", pairs(("x", 2)))
     store.commit()
+    store.make_folder(f"{store.root}/not ours/keep")
     assert store.unused_folders() == [old_location]
     assert_rows(old_rows, [("x", 1)])
 
