@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DataType, StructField, StructType
@@ -17,9 +16,7 @@ from portalyard.operators.datasets.typed import (
     typed_definitions,
     typed_table,
 )
-from portalyard.session import run_together
 from portalyard.sources.namespace import attach_table, catalog_name, create_namespace
-from portalyard.sources.scratch import materialize
 from portalyard.sources.store import Store, kept_sorted_by
 
 
@@ -68,25 +65,22 @@ def load_typed_tables(
 ) -> Store:
     """Convert the datasets of stored resources to their declared types, in place of their earlier rows.
 
-    Writes ``datasets`` (the columns of each), ``rows``, and ``quarantine``, which takes every row with a value that
-    does not convert. No value is turned into null. Datasets that ``records`` lacks keep their rows.
+    Writes ``datasets`` (the columns of each), ``converted`` (the rows) and ``quarantine``, which lists every value
+    that does not convert. Such a value is never turned into null; its whole row is kept from the typed table.
+    Datasets that ``records`` lacks keep their rows.
     """
     store = Store(records.sparkSession, out)
-    definitions = materialize(typed_definitions(records, resources, type_map))
-    converted = materialize(convert_rows(records, definitions))
-    run_together(
-        store.spark,
-        partial(store.upsert, "datasets", definitions, ["path"]),
-        partial(store.upsert, "rows", kept_sorted_by(loaded_rows(converted), "path"), ["path"], replacing=definitions),
-        partial(store.upsert, "quarantine", failed_values(converted), ["path"], replacing=definitions),
-    )
+    definitions = store.upsert("datasets", typed_definitions(records, resources, type_map), ["path"])
+    converted = kept_sorted_by(convert_rows(records, definitions), "path")
+    written = store.upsert("converted", converted, ["path"], replacing=definitions)
+    store.upsert("quarantine", failed_values(written), ["path"], replacing=definitions)
     store.commit()
     return store
 
 
 def open_typed_table(store: Store, path: str) -> DataFrame:
     """One loaded dataset as a table with its own column names, types and comments."""
-    datasets, rows = store.read("datasets"), store.read("rows")
+    datasets, rows = store.read("datasets"), loaded_rows(store.read("converted"))
     definition = datasets.where(datasets.path == path).first()
     if definition is None:
         raise KeyError(f"no dataset was loaded from {path}")

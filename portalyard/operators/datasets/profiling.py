@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from portalyard.functions.cells import as_integer, as_number, cell_class, is_numeric, value_of
-from portalyard.functions.sql import exprs, identifier
+from portalyard.functions.sql import exprs, identifier, with_computed
 from portalyard.operators.datasets.records import (
     LEADING_COLUMNS,
     columns_of,
@@ -19,12 +19,11 @@ from portalyard.operators.datasets.records import (
     value_counts,
     value_rows,
 )
+from portalyard.operators.ordering import top_per_key
 from portalyard.sources.scratch import materialize
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-_POOL_SALTS = 4096
-
 
 def classify_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``<name>_class`` and ``<name>_number`` for each named text column of one table."""
@@ -161,7 +160,8 @@ def column_statistics(records: DataFrame) -> DataFrame:
 def approx_column_distinct(records: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of how many differ (0.8% standard error)."""
     estimate = f"hll_sketch_estimate(hll_sketch_agg(value, {log2_registers:d})) AS estimate"
-    measures = field_values(split_records(records)).groupBy("path", "cid").agg(*exprs("count(value) AS n", estimate))
+    values = field_values(split_records(records))
+    measures = values.groupBy("path", "cid").agg(*exprs("count(value) AS n", estimate))
     return per_column(records, measures).selectExpr(
         "path", "cid", "coalesce(n, 0) AS n_values", "coalesce(least(estimate, n), 0) AS approx_distinct"
     )
@@ -171,11 +171,11 @@ def approx_column_quantiles(
     records: DataFrame, quantiles: Mapping[str, float] = QUANTILES, rank_error: float = 0.002
 ) -> DataFrame:
     """Quantiles of the numbers in each column that has any, from sketches that are merged across tasks."""
-    numbers = field_values(split_records(records)).selectExpr("path", "cid", f"{as_number('value')} AS number")
+    numbers = with_computed(field_values(split_records(records)), "number", as_number("value")).dropna()
     sketch = f"percentile_approx(number, array({', '.join(map(str, quantiles.values()))}), {int(1 / rank_error)})"
     measures = numbers.groupBy("path", "cid").agg(*exprs("count(number) AS n_numbers", f"{sketch} AS estimates"))
     estimates = (f"estimates[{place}] AS {name}" for place, name in enumerate(quantiles))
-    return per_column(records, measures.where("n_numbers > 0"), "inner").selectExpr(
+    return per_column(records, measures, "inner").selectExpr(
         "path", "cid", "n_numbers", *estimates
     )
 
@@ -183,20 +183,11 @@ def approx_column_quantiles(
 def frequent_values(records: DataFrame, min_share: float = 0.02) -> DataFrame:
     """``(label, value, n_values, n)`` for each value that makes up ``min_share`` of all values under a label.
 
-    Only the ``1 / min_share`` commonest values of a label can qualify. They are picked, and the label's total is
-    summed, in salted pieces first, so a label with billions of values is never ranked in one task.
+    Only the ``1 / min_share`` commonest values of a label can qualify, so each task passes on no more than those.
     """
     rows = value_rows(records, materialize(discover_datasets(records).select("path", "n_columns", "labels")))
     cells = rows.selectExpr("inline(arrays_zip(labels, row_values)) AS (label, value)")
     counts = cells.where("label != '' AND value IS NOT NULL").groupBy("label", "value").agg(*exprs("count(*) AS n"))
-    leaders = (
-        counts.selectExpr("*", f"pmod(xxhash64(value), {_POOL_SALTS}) AS piece")
-        .selectExpr(
-            "*",
-            "row_number() OVER (PARTITION BY piece, label ORDER BY n DESC) AS place",
-            "sum(n) OVER (PARTITION BY piece, label) AS piece_total",
-        )
-        .where(f"place <= {int(1 / min_share) + 1}")
-    )
-    pooled = leaders.selectExpr("*", "sum(IF(place = 1, piece_total, 0)) OVER (PARTITION BY label) AS n_values")
-    return pooled.where(f"n >= {min_share} * n_values").select("label", "value", "n_values", "n")
+    pools = counts.groupBy("label").agg(*exprs("sum(n) AS n_values"))
+    leaders = top_per_key(counts, ["label"], "n DESC", int(1 / min_share) + 1).join(pools, "label")
+    return leaders.where(f"n >= {min_share} * n_values").select("label", "value", "n_values", "n")

@@ -81,7 +81,7 @@ def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFram
     with_itself = sets.where("needed IS NOT NULL AND is_target").selectExpr(
         "set_id", "size", "set_id", "size", "size", "n_filled"
     )
-    return columns, overlap_join(members, ["scope", "value"], matching.sizes_match).union(with_itself)
+    return columns, overlap_join(members, ["value", "scope"], matching.sizes_match).union(with_itself)
 
 
 def _column_pairs(columns: DataFrame, set_pairs: DataFrame) -> DataFrame:

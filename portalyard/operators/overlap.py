@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs
 from portalyard.operators.joins import join_lookup, join_salted
-from portalyard.operators.ordering import top_per_key
 from portalyard.sources.scratch import materialize
 
 # An element in more sets than this is common.
@@ -33,32 +32,33 @@ def overlap_join(members: DataFrame, element: Sequence[str], sizes_match: str =
     on a pair. Returns ``(probe, probe_size, target, target_size, n_shared, shared_weight)``.
     """
     is_pair = f"probe != target AND {sizes_match}"
-    holders = materialize(_holders(members, element))
-    is_common = f"size(sets) > {COMMON_ELEMENT_SETS}"
-    rare_meetings = (
-        holders.where(f"NOT {is_common}")
-        .selectExpr("sets", "inline(sets) AS (probe, probe_size, needed, probe_is_target, weight)")
-        .where("needed IS NOT NULL")
-        .selectExpr("*", "inline(sets) AS (target, target_size, target_needs, is_target, target_weight)")
-        .where(f"is_target AND {is_pair}")
-    )
-    pairs = _tally(rare_meetings)
-    common = holders.where(is_common).select(*element)
-    if not common.isEmpty():
-        common_members = materialize(join_lookup(members, common, element, "semi", spread_by=["set_id"]))
-        pairs = _add_common(pairs, common_members, element, is_pair)
+    # Hashes are cheaper to count than texts. A collision only makes an element count as common, which is harmless.
+    hashed = members.selectExpr("*", f"xxhash64({', '.join(element)}) AS element_hash")
+    tier = "int(log2(count)) * 64 + int(pmod(element_hash, 64)) AS tier"
+    counted = hashed.groupBy("element_hash").count().where(f"count > {COMMON_ELEMENT_SETS}")
+    common = materialize(counted.selectExpr("element_hash", tier))
+    if common.isEmpty():
+        pairs = _pair_directly(members, element, is_pair)
+    else:
+        tiered = materialize(join_lookup(hashed, common, ["element_hash"], "left", spread_by=["set_id"]))
+        rare_pairs = _pair_directly(tiered.where("tier IS NULL"), element, is_pair)
+        pairs = _add_common(rare_pairs, tiered.where("tier IS NOT NULL"), element, is_pair)
     return pairs.where("n_shared >= needed").drop("needed")
 
 
-def _holders(members: DataFrame, element: Sequence[str]) -> DataFrame:
-    """Each shared element with the ``sets`` that hold it: all of them if it is rare, else just enough to tell."""
-    # Leading with a hash lets the sorts compare numbers instead of texts.
-    key = ["element_hash", *element]
-    hashed = members.selectExpr("*", f"xxhash64({', '.join(element)}) AS element_hash")
-    bounded = top_per_key(hashed, key, "set_id", COMMON_ELEMENT_SETS + 1)
-    followed = bounded.selectExpr("*", f"lead(true) OVER (PARTITION BY {', '.join(key)} ORDER BY set_id) AS has_next")
-    sets = "collect_list(struct(set_id, size, needed, is_target, weight)) AS sets"
-    return followed.where("rank > 1 OR has_next").groupBy(*key).agg(*exprs(sets)).drop("element_hash")
+def _pair_directly(members: DataFrame, element: Sequence[str], is_pair: str) -> DataFrame:
+    # Neither side is small, however well its files compress, and a merge join can spill.
+    meetings = _probes(members, element).join(_targets(members, element).hint("merge"), list(element))
+    return _tally(meetings.where(is_pair))
+
+
+def _probes(members: DataFrame, columns: Sequence[str]) -> DataFrame:
+    probing = members.where("needed IS NOT NULL")
+    return probing.selectExpr(*columns, "set_id AS probe", "size AS probe_size", "needed", "weight")
+
+
+def _targets(members: DataFrame, element: Sequence[str]) -> DataFrame:
+    return members.where("is_target").selectExpr(*element, "set_id AS target", "size AS target_size")
 
 
 def _tally(meetings: DataFrame) -> DataFrame:
@@ -72,8 +72,7 @@ def _added(tally: DataFrame, other: DataFrame) -> DataFrame:
 
 def _add_common(pairs: DataFrame, members: DataFrame, element: Sequence[str], is_pair: str) -> DataFrame:
     """Complete the tallies of the rare elements with the ``members`` of the common ones."""
-    targets = members.where("is_target").selectExpr(*element, "set_id AS target", "size AS target_size")
-    probes = _with_deferrals(members, element)
+    probes, targets = _with_deferrals(_probes(members, [*element, "tier"]), element), _targets(members, element)
     meetings = join_salted(
         probes.where("NOT deferred"), targets, element, spread_by=["probe"], rows_per_salt=COMMON_ELEMENT_SETS
     )
@@ -85,24 +84,19 @@ def _add_common(pairs: DataFrame, members: DataFrame, element: Sequence[str], is
     return _added(candidates, _tally(to_look_up.join(targets, ["target", *element], "semi")))
 
 
-def _with_deferrals(members: DataFrame, element: Sequence[str]) -> DataFrame:
+def _with_deferrals(probes: DataFrame, element: Sequence[str]) -> DataFrame:
     """Mark each probe's commonest elements as ``deferred``, but fewer than it needs, so that no partner is missed.
 
     Elements are deferred in tiers of similar frequency. A set has a bounded number of tiers, so even a huge set
     is never sorted in one task.
     """
-    tier = f"int(log2(count(*))) * 64 + int(pmod(xxhash64({', '.join(element)}), 64)) AS tier"
-    probes = members.where("needed IS NOT NULL").selectExpr(
-        *element, "set_id AS probe", "size AS probe_size", "needed", "weight"
-    )
-    tiered = materialize(join_salted(probes, members.groupBy(*element).agg(*exprs(tier)), element, spread_by=["probe"]))
     cutoffs = (
-        tiered.groupBy("probe", "needed", "tier")
+        probes.groupBy("probe", "needed", "tier")
         .count()
         .selectExpr("*", "sum(count) OVER (PARTITION BY probe ORDER BY tier DESC) AS n_from_tier")
         .where(f"n_from_tier <= {_DEFERRED_SHARE} * needed")
         .groupBy("probe")
         .agg(*exprs("min(tier) AS first_deferred_tier"))
     )
-    marked = join_salted(tiered, cutoffs, ["probe"], "left", spread_by=element)
+    marked = join_salted(probes, cutoffs, ["probe"], "left", spread_by=element)
     return materialize(marked.selectExpr(*probes.columns, "coalesce(tier >= first_deferred_tier, false) AS deferred"))

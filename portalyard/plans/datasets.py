@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portalyard.jobs import datasets as jobs
 from portalyard.jobs.typed_tables import load_typed_tables
 from portalyard.operators.datasets import declared, profiling, records
-from portalyard.operators.datasets.typed import load_report
+from portalyard.operators.datasets.typed import load_report, loaded_rows
 from portalyard.sources.inputs import read_input, spread
 from portalyard.sources.scratch import scratch_folder
 
@@ -116,4 +116,4 @@ def declared_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each dataset with its declared types, and report per column what was loaded and what failed."""
     store = load_typed_tables(_records(spark, data_dir), _stored(spark, data_dir), scratch_folder(spark, "typed"))
-    return load_report(store.read("datasets"), store.read("rows"), store.read("quarantine"))
+    return load_report(store.read("datasets"), loaded_rows(store.read("converted")), store.read("quarantine"))

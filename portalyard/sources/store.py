@@ -106,14 +106,14 @@ class Store:
         """Make ``rows`` the whole table, as Parquet or, for other tools, as tab-separated files."""
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write_part(name, rows, as_tsv)], as_tsv)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> DataFrame:
         """Add ``rows`` in place of all stored rows that have the same ``key``; null is a key value like any other.
 
         ``replacing`` names the keys to remove instead, which also deletes those for which no new row is given.
+        Returns the new rows as read back.
         """
         if name not in self:
-            self.write(name, rows)
-            return
+            return self.replace(name, rows)
         table = self._tables[name]
         if table.replaced and table.key != list(key):
             raise ValueError(f"{name} is keyed by {table.key}, not {list(key)}")
@@ -123,6 +123,7 @@ class Store:
         self._tables[name] = _Table(table.schema, folders, key=list(key), replaced=replaced)
         if len(folders) > MAX_PARTS:
             self._merge_parts(name)
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{written[0]}")
 
     def compact(self, name: str) -> None:
         """Rewrite a table in one piece."""
