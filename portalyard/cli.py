@@ -1,7 +1,4 @@
-"""The command line. Each command is a function below: its parameters are the command's arguments and options.
-
-An input that ends in ``.parquet`` is read as a table, any other as a folder of downloaded files.
-"""
+"""The command line. Each command is a function below: its parameters are the command's arguments and options."""
 
 import argparse
 import inspect
@@ -15,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portalyard import plans
 from portalyard.jobs import backup as backups
 from portalyard.jobs import datasets, harvest, ingest, layouts, load, merge, models, normalize, typed_tables, upkeep
-from portalyard.jobs.raw_inputs import is_table, open_input
+from portalyard.jobs.raw_inputs import import_folder, is_table, open_input
 from portalyard.operators.catalog.crawls import current_files
 from portalyard.operators.catalog.listings import read_domain_list
 from portalyard.operators.datasets.records import LEADING_COLUMNS
@@ -27,6 +24,7 @@ from portalyard.streaming import catalog as catalog_feeds
 from portalyard.streaming.feeds import follow
 from portalyard.streaming.profile import count_cell_types
 
+_USAGE_NOTE = "An input that ends in .parquet is read as a table, any other as a folder of downloaded files."
 _COMMANDS: dict[str, Callable] = {}
 
 
@@ -57,6 +55,13 @@ def _queries() -> str:
     return "\n".join(f"{name:28}{query.__doc__}" for name, query in ready_made_queries().items())
 
 
+@_command("import")
+def _import(spark: SparkSession, table: str, folder: str, data_dir: str, crawl_no: int | None = None) -> str:
+    """Turn a folder of downloaded files into an input table for the ready-made queries."""
+    import_folder(spark, table, folder, data_dir, crawl_no)
+    return f"{table} has {read_input(spark, data_dir, table).count()} rows"
+
+
 @_command("query")
 def _query(spark: SparkSession, name: str, data_dir: str, out: str | None = None) -> DataFrame | Store:
     """Run a ready-made query on a folder of input tables, and show the result or keep it in a store."""
@@ -262,7 +267,7 @@ def _follow(spark: SparkSession, feed: str, data_dir: str, out: str, interval: s
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="portalyard", description=__doc__.partition("\n\n")[2].replace("``", ""))
+    parser = argparse.ArgumentParser(prog="portalyard", description=_USAGE_NOTE)
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to show")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, function in _COMMANDS.items():

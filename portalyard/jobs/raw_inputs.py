@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portalyard.functions.json import utf8_text
 from portalyard.functions.paths import RESOURCE_ID, file_name
 from portalyard.operators.ordering import number_rows
 from portalyard.sources.delimited import read_records
 from portalyard.sources.files import list_files, read_blobs
-from portalyard.sources.inputs import INPUT_SCHEMAS
+from portalyard.sources.inputs import INPUT_SCHEMAS, input_path
+from portalyard.sources.scratch import materialize
 
 
 def _texts(spark: SparkSession, folder: str, ending: str) -> DataFrame:
@@ -35,11 +37,13 @@ def read_layout_docs(spark: SparkSession, folder: str) -> DataFrame:
     return _texts(spark, folder, ".xml").selectExpr("i AS doc_id", resource_id, "text AS layout_xml")
 
 
-def read_crawl_files(spark: SparkSession, folder: str, crawl_no: int = 1) -> DataFrame:
-    """``crawl_files`` with the present state of a download folder as one crawl."""
-    return read_blobs(list_files(spark, folder), folder).selectExpr(
-        "path", f"{crawl_no:d} AS crawl_no", "mtime", "content"
-    )
+def read_crawl_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``crawl_files`` with a download folder as crawl 1. Only JSON files are read; the others are just listed."""
+    listing = materialize(list_files(spark, folder))
+    is_json_file = listing.path.ilike("%.json")
+    files = read_blobs(listing.where(is_json_file), folder)
+    everything = files.unionByName(listing.where(~is_json_file), allowMissingColumns=True)
+    return materialize(everything.selectExpr("path", "1 AS crawl_no", "mtime", "content"))
 
 
 _FOLDER_READERS = {
@@ -61,3 +65,14 @@ def open_input(spark: SparkSession, name: str, location: str) -> DataFrame:
     if is_table(location) or name not in _FOLDER_READERS:
         return spark.read.schema(INPUT_SCHEMAS[name]).parquet(location)
     return _FOLDER_READERS[name](spark, location)
+
+
+def import_folder(spark: SparkSession, name: str, folder: str, data_dir: str, crawl_no: int | None = None) -> None:
+    """Write a folder of files as a new input table of a data folder, or with ``crawl_no`` as one more crawl."""
+    if name not in _FOLDER_READERS or crawl_no is not None and name != "crawl_files":
+        raise ValueError(f"folders give {', '.join(_FOLDER_READERS)}, and only crawl_files has crawls")
+    rows = _FOLDER_READERS[name](spark, folder)
+    if crawl_no is None:
+        rows.write.parquet(input_path(data_dir, name))
+    else:
+        rows.withColumn("crawl_no", F.lit(crawl_no)).write.parquet(input_path(data_dir, name), mode="append")

@@ -21,28 +21,39 @@ from portalyard.operators.datasets.records import (
 from portalyard.sources.scratch import materialize
 
 
-def screen_pairs(rows: DataFrame, n_determinants: int | None = None) -> DataFrame:
-    """What the blocks of each dataset show about each ordered pair of columns ``a`` and ``b``, which may be the same.
-
-    ``n_rows``, ``n_blocks``, ``a_nulls``, ``b_nulls`` and ``b_varies`` are exact. The others are lower bounds:
-    ``a_groups`` (distinct values), ``a_repeats`` and ``pair_repeats`` (rows that repeat an earlier one) and
-    ``min_violations`` (rows to remove for ``a`` to determine ``b``). ``a`` is one of the first ``n_determinants``.
-    """
+def _hashed_blocks(rows: DataFrame) -> DataFrame:
+    """Each block's ``n`` rows as ``columns``, each with its ``own`` hashes and its distinct ``groups`` and ``nulls``."""
     hashed = "collect_list(transform(row_values, value -> xxhash64(value))) AS hashes"
     blocks = rows.groupBy(*exprs("path", BLOCK)).agg(*exprs(hashed, "count(*) AS n"))
     transposed = "transform(hashes[0], (first, cid) -> transform(hashes, row -> row[cid]))"
     columns = f"""transform({transposed}, (own, cid) -> struct(
         cid, own, size(array_distinct(own)) AS groups, n - size(array_remove(own, xxhash64(NULL))) AS nulls))"""
-    pair_groups = """IF(greatest(a.groups, b.groups) = n OR least(a.groups, b.groups) = 1 OR a.cid = b.cid,
+    return with_computed(blocks, "columns", columns)
+
+
+def _block_pairs(blocks: DataFrame, n_determinants: int | None) -> DataFrame:
+    """``(path, n, a, b, groups)``: how many distinct value pairs each block has in its columns ``a <= b``."""
+    # Beside a unique or a constant column, the count is known without looking at the values.
+    groups = """IF(greatest(a.groups, b.groups) = n OR least(a.groups, b.groups) = 1 OR a.cid = b.cid,
         greatest(a.groups, b.groups),
         size(array_distinct(zip_with(a.own, b.own, (x, y) -> x ^ shiftleft(y, 1)))))"""
-    sides = ", ".join(
-        f"struct({side}.cid, {side}.groups, {side}.nulls, {side}.own[0] AS first) AS {side}" for side in "ab"
-    )
+    pair = f"""struct(
+        struct(a.cid, a.groups, a.nulls, a.own[0] AS first) AS a,
+        struct(b.cid, b.groups, b.nulls, b.own[0] AS first) AS b,
+        {groups} AS groups)"""
     determinants = "columns" if n_determinants is None else f"slice(columns, 1, {n_determinants:d})"
-    pairs = f"""flatten(transform({determinants}, a ->
-        transform(slice(columns, a.cid + 1, size(columns)), b -> struct({sides}, {pair_groups} AS groups))))"""
-    one_way = with_computed(blocks, "columns", columns).selectExpr("path", "n", f"inline({pairs})")
+    pairs = f"transform({determinants}, a -> transform(slice(columns, a.cid + 1, size(columns)), b -> {pair}))"
+    return blocks.selectExpr("path", "n", f"inline(flatten({pairs}))")
+
+
+def screen_pairs(rows: DataFrame, n_determinants: int | None = None) -> DataFrame:
+    """What the blocks of each dataset show about each ordered pair of columns ``a`` and ``b``, which may be the same.
+
+    ``n_rows``, ``n_blocks``, ``a_nulls``, ``b_nulls`` and ``b_varies`` are exact. The others are lower bounds:
+    ``a_groups`` (distinct values), ``a_repeats`` and ``pair_repeats`` (rows that repeat an earlier one) and
+    ``min_violations`` (rows to remove for ``a`` to determine ``b``). ``a`` is one of the first ``n_determinants``.
+    """
+    one_way = _block_pairs(_hashed_blocks(rows), n_determinants)
     both_ways = one_way.selectExpr("path", "n", "groups", "stack(2, a, b, nullif(b, a), a) AS (a, b)")
     return (
         both_ways.where("a IS NOT NULL" if n_determinants is None else f"a.cid < {n_determinants:d}")
@@ -105,11 +116,9 @@ def dependencies(rows: DataFrame, tolerance: float) -> DataFrame:
     candidates = materialize(screen_pairs(rows).where(unrefuted).select("path", "a", "b", "n_rows", "a_repeats"))
     # No block can refute the identifier of a large file. Counting its values once saves counting it with every column.
     doubtful = candidates.where("2 * a_repeats < n_rows").selectExpr("path", "a", "a AS b").distinct()
-    identifiers = count_violations(rows, doubtful).where("2 * n_groups > n_rows").selectExpr(
-        "path", "determinant_cid AS a"
-    )
-    counted = count_violations(rows, candidates.join(identifiers, ["path", "a"], "anti"))
-    return counted.where(f"n_violations <= {tolerance} * n_rows")
+    identifiers = count_violations(rows, doubtful).where("2 * n_groups > n_rows")
+    remaining = candidates.join(identifiers.selectExpr("path", "determinant_cid AS a"), ["path", "a"], "anti")
+    return count_violations(rows, remaining).where(f"n_violations <= {tolerance} * n_rows")
 
 
 def _leading_values(records: DataFrame, limit: int, *extra: str) -> DataFrame:

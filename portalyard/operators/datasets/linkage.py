@@ -67,7 +67,8 @@ def mentions(records: DataFrame) -> DataFrame:
     datasets = named.selectExpr("path", "portal", "n_columns", "labels[0] AS first_label", *places).where(
         "firm_cid >= 0 OR address_cid >= 0 OR least(street_cid, house_cid) >= 0"
     )
-    values = value_rows(records, materialize(datasets)).where("NOT lower(row_values[0]) <=> first_label")
+    is_repeated_header = "lower(row_values[0]) <=> first_label"
+    values = value_rows(records, materialize(datasets)).where(f"NOT {is_repeated_header}")
     found = values.selectExpr("*", *(f"get(row_values, {part}_cid) AS {part}" for part in parts))
     in_two_columns = "house IS NOT NULL AND street IS NOT NULL"
     numbered = "'(?s)^([0-9][^ ]*) +(.+)'"

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from portalyard.functions.cells import as_integer, as_number, cell_class, is_numeric, value_of
+from portalyard.functions.cells import as_integer, as_number, cell_class, is_numeric
 from portalyard.functions.sql import exprs, identifier, with_computed
 from portalyard.operators.datasets.records import (
     LEADING_COLUMNS,
@@ -96,10 +96,7 @@ def type_outliers(records: DataFrame, max_share: float = 0.05) -> DataFrame:
 
     These few cells are what splits a dataset's type profile and keeps its rows from loading.
     """
-    fields = split_records(records).selectExpr("path", "record_no", "posexplode(fields) AS (cid, field)")
-    values = fields.selectExpr("*", f"{value_of('field')} AS value").selectExpr(
-        "*", f"NOT {is_numeric('value')} AS is_word"
-    )
+    values = field_values(split_records(records)).selectExpr("*", f"NOT {is_numeric('value')} AS is_word")
     counts = values.groupBy("path", "cid").agg(*exprs("count(value) AS n_values", "count_if(is_word) AS n_words"))
     suspects = (
         per_column(records, counts.where(f"n_words BETWEEN 1 AND {max_share} * n_values"), "inner")
@@ -175,9 +172,7 @@ def approx_column_quantiles(
     sketch = f"percentile_approx(number, array({', '.join(map(str, quantiles.values()))}), {int(1 / rank_error)})"
     measures = numbers.groupBy("path", "cid").agg(*exprs("count(number) AS n_numbers", f"{sketch} AS estimates"))
     estimates = (f"estimates[{place}] AS {name}" for place, name in enumerate(quantiles))
-    return per_column(records, measures, "inner").selectExpr(
-        "path", "cid", "n_numbers", *estimates
-    )
+    return per_column(records, measures, "inner").selectExpr("path", "cid", "n_numbers", *estimates)
 
 
 def frequent_values(records: DataFrame, min_share: float = 0.02) -> DataFrame:

@@ -60,3 +60,31 @@ def test_following_changes_keeps_the_indexes_too(run, odd, tmp_path):
     first = run("follow", "changes", odd.folder, tmp_path)
     assert "applied_changes, column_index, resource_index, resources" in first
     assert run("follow", "changes", odd.folder, tmp_path) == first
+
+
+def test_imported_crawls_can_be_queried(run, tmp_path):
+    for crawl_no, content in enumerate([b"{}", b"[]"], 1):
+        folder = put_files(tmp_path / "downloads", {"a/a.json": content, "a/aaaa-0001.csv": b"x"}, mtime=5)
+        printed = run("import", "crawl_files", folder, tmp_path / "data", "--crawl-no", crawl_no)
+    assert printed == "crawl_files has 4 rows\n"
+    assert "false|rewritten" in run("query", "changed_files", tmp_path / "data")
+
+
+@pytest.mark.parametrize(
+    "command, inputs, printed",
+    [
+        ("manifest", ["domain_lists.parquet", "service"], "manifest, quarantine"),
+        ("links", ["notebooks.parquet", "host"], "manifest, quarantine"),
+        ("link-report", ["notebooks.parquet", "dataset_records.parquet"], "missing, report"),
+        ("ingest", ["crawl_files.parquet"], "blobs"),
+        ("merge", ["stored_resources.parquet", "crawl_files.parquet"], "action"),
+        ("define-tables", ["stored_resources.parquet", "schema_routes.parquet"], "definitions"),
+        ("load-tables", ["dataset_records.parquet", "stored_resources.parquet"], "converted, datasets, quarantine"),
+        ("export", ["dataset_records.parquet"], "_exports"),
+        ("layouts", ["layout_docs.parquet"], "boxes, fonts, pages, quarantine"),
+        ("train-categories", ["stored_resources.parquet"], "accuracy"),
+        ("train-types", ["dataset_records.parquet", "stored_resources.parquet"], "accuracy"),
+    ],
+)
+def test_commands_take_tables_as_input(run, empty, tmp_path, command, inputs, printed):
+    assert printed in run(command, *(f"{empty.folder}/{name}" for name in inputs), tmp_path)

@@ -98,6 +98,16 @@ def test_records_with_line_breaks_are_found_in_any_split(spark, tmp_path, split_
         assert_rows(read_records(spark, folder), expected)
 
 
+def test_a_quote_that_never_closes_does_not_swallow_the_file(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("portalyard.sources.delimited.MAX_QUOTED_BYTES", 50)
+    lines = ["a,b", '1,"torn', *(f"{number},whole" for number in range(100))]
+    folder = put_files(tmp_path, {"t.csv": "\n".join(lines).encode()})
+    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        texts = [text for *_, text in rows_of(read_records(spark, folder))]
+    assert "\n".join(texts) == "\n".join(lines)
+    assert texts[-70:] == lines[-70:]
+
+
 def test_one_file_reads_as_a_table_and_is_profiled(spark, tmp_path):
     folder = put_files(tmp_path, {"t.txt": b'\xef\xbb\xbfa.b;c\n1;""\n2.5\n"torn"x\n3;x;y\n4;z'})
     table = datasets.read_delimited(spark, f"{folder}/t.txt", ";")
