@@ -22,7 +22,7 @@ from portalyard.sources.scratch import materialize
 
 
 def _hashed_blocks(rows: DataFrame) -> DataFrame:
-    """Each block's ``n`` rows as ``columns``, each with its ``own`` hashes and its distinct ``groups`` and ``nulls``."""
+    """Each block's ``n`` rows as ``columns``, with their ``own`` hashes, distinct ``groups`` and ``nulls``."""
     hashed = "collect_list(transform(row_values, value -> xxhash64(value))) AS hashes"
     blocks = rows.groupBy(*exprs("path", BLOCK)).agg(*exprs(hashed, "count(*) AS n"))
     transposed = "transform(hashes[0], (first, cid) -> transform(hashes, row -> row[cid]))"

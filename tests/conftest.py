@@ -40,6 +40,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
