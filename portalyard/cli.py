@@ -158,6 +158,12 @@ def _search(
     return load.search_catalog(Store(spark, store), words, limit, field, (before, after))
 
 
+@_command("search-resources")
+def _search_resources(spark: SparkSession, store: str, words: str, limit: int = 20) -> DataFrame:
+    """Find the resources whose name or description mentions the words, in a catalog that 'load' wrote."""
+    return load.search_catalog_resources(Store(spark, store), words, limit)
+
+
 @_command("merge")
 def _merge(spark: SparkSession, resources: str, files: str, out: str) -> DataFrame:
     """Merge a crawl into a stored catalog, which a first run fills from the resource table."""

@@ -27,7 +27,7 @@ from portalyard.operators.constraints import ConstraintError, Constraints, enfor
 from portalyard.operators.joins import join_lookup
 from portalyard.operators.ordering import preview
 from portalyard.operators.search.index import COLUMN_INDEX, RESOURCE_INDEX, TextIndex, build_index, in_storage_order
-from portalyard.operators.search.lookup import BOLD, search_indexed_columns
+from portalyard.operators.search.lookup import BOLD, search_indexed_columns, search_indexed_resources
 from portalyard.sources.inputs import spread
 from portalyard.sources.namespace import attach_store
 from portalyard.sources.store import Store
@@ -93,9 +93,8 @@ def load_catalog(
     )
     columns = shred_columns(with_members(envelopes, *COLUMN_ARRAYS))
     never_read = catalog_files(crawl.listing).select("path", "mtime").join(files, "path", "anti").distinct()
-    bad_files = unusable_files(files, "path").union(
-        never_read.selectExpr("path", "IF(mtime > 0, 'unreadable', 'no_mtime')")
-    )
+    unread_reasons = never_read.selectExpr("path", "IF(mtime > 0, 'unreadable', 'no_mtime') AS reason")
+    bad_files = unusable_files(files, "path").unionByName(unread_reasons)
     not_loaded = entries(files, "resource_id").join(resources, ["path", "pos"], "anti")
     indexed = {RESOURCE_INDEX: resources, COLUMN_INDEX: _complete(columns)}
     store.forget(*(index.name for index in indexed))
@@ -117,6 +116,14 @@ def search_catalog(
     return hits if limit is None else preview(hits, limit, COLUMN_KEY)
 
 
+def search_catalog_resources(
+    store: Store, words: str, limit: int | None = None, markers: tuple[str, str] = BOLD
+) -> DataFrame:
+    """Like :func:`search_catalog`, but in the names and descriptions of the resources themselves."""
+    hits = search_indexed_resources(store.read("resource_index"), store.read("resources"), words, markers)
+    return hits if limit is None else preview(hits, limit, ["resource_id"])
+
+
 def load_and_search(crawl: Crawl, out: str, words: str, limit: int) -> DataFrame:
     """From raw files to the first ``limit`` columns whose description has the words, answered by the written tables."""
     return search_catalog(load_catalog(crawl, out, indexes=[COLUMN_INDEX]), words, limit)

@@ -16,10 +16,10 @@ _RESOURCE_TEXTS = "name, description, columns_name, slice(columns_description, 1
 
 
 def resource_words(resources: DataFrame, *members: str) -> DataFrame:
-    """Add ``words``, the distinct tokens of each resource's name, description and columns, and further ``members``."""
+    """Add ``words``, the tokens of each resource's name, description and columns, and further ``members``."""
     texts = ("name", "description", "n_columns", "columns_name", "columns_description")
     described = with_members(resources, *texts, *members).selectExpr("*", f"concat_ws(' ', {_RESOURCE_TEXTS}) AS text")
-    return with_computed(described, "words", f"array_distinct({tokens('text')})")
+    return with_computed(described, "words", tokens("text"))
 
 
 def category_examples(resources: DataFrame) -> DataFrame:

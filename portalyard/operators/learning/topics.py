@@ -1,7 +1,12 @@
-"""Topics of resources, by spherical k-means over the words of their names, descriptions and columns."""
+"""Topics of resources, by spherical k-means over the words of their names, descriptions and columns.
+
+The resources are cut into more clusters than there should be topics, and clusters that lean the same way are then
+merged. So the data decides the number of topics, and a poor draw of first centres does not fuse two of them.
+"""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -16,6 +21,10 @@ from portalyard.sources.scratch import materialize
 
 VOCABULARY_SIZE = 50_000
 WORDS_PER_TOPIC = 8
+MIN_MERGE_COSINE = 0.3
+
+# A word that is in the title for this share of its uses counts in full.
+_FULL_TITLE_SHARE = 0.05
 _WORDS_PER_NAME = 3
 
 
@@ -26,42 +35,55 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
     publishers also put it in titles, so a word's rarity is weighted by how often it is used in one.
     """
     n_documents = documents.count()
-    uses = documents.selectExpr("name_words", "explode(words) AS word").where("NOT word RLIKE '^[0-9]+$'")
+    uses = documents.selectExpr("name_words", "explode(array_distinct(words)) AS word")
     counted = uses.groupBy("word").agg(
         *exprs("count(*) AS n", "count_if(array_contains(name_words, word)) AS n_titles")
     )
+    weight = f"ln({n_documents} / n) * sqrt(least(n_titles / n / {_FULL_TITLE_SHARE}, 1))"
     return (
-        counted.where(f"n >= 2 AND n < {n_documents} AND n_titles > 0")
+        counted.where(f"n >= 2 AND n < {n_documents} AND n_titles > 0 AND NOT word RLIKE '^[0-9]+$'")
         .orderBy(*exprs("-n", "word"))
         .limit(VOCABULARY_SIZE)
-        .selectExpr(
-            "word", f"ln({n_documents} / n) * sqrt(least(n_titles / n, 0.05)) AS weight", f"n / {n_documents} AS share"
-        )
+        .selectExpr("word", f"{weight} AS weight", f"n / {n_documents} AS share")
     )
 
 
-def _cluster(documents: DataFrame, vocabulary: DataFrame, n_topics: int) -> DataFrame:
+def _merge_alike(centres: np.ndarray, sizes: np.ndarray) -> list[int]:
+    """For each cluster, the larger one that it joins, or itself. Centres are compared as seen from the overall mean."""
+    sizes = sizes[: len(centres)]
+    leanings = centres - np.average(centres, axis=0, weights=sizes)
+    leanings /= np.linalg.norm(leanings, axis=1, keepdims=True).clip(min=1e-12)
+    similarity = leanings @ leanings.T
+    joins: dict[int, int] = {}
+    for cluster in np.argsort(-sizes, kind="stable").tolist():
+        alike = [larger for larger in joins if similarity[larger, cluster] >= MIN_MERGE_COSINE]
+        joins[cluster] = joins[max(alike, key=similarity[cluster].item)] if alike else cluster
+    return [joins[cluster] for cluster in range(len(centres))]
+
+
+def _cluster(documents: DataFrame, vocabulary: DataFrame, max_topics: int) -> DataFrame:
     weights = sorted(vocabulary.select("word", "weight").collect())
     if not weights:
         return documents.selectExpr("*", "0 AS cluster")
-    counter = CountVectorizerModel.from_vocabulary([word for word, _ in weights], "words", "counts", binary=True)
+    counter = CountVectorizerModel.from_vocabulary([word for word, _ in weights], "words", "counts")
     scaler = ElementwiseProduct(
         scalingVec=Vectors.dense([weight for _, weight in weights]), inputCol="counts", outputCol="features"
     )
     vectors = scaler.transform(counter.transform(documents))
-    k_means = KMeans(k=n_topics, distanceMeasure="cosine", seed=1, maxIter=30, tol=1e-3, predictionCol="cluster")
+    k_means = KMeans(k=max_topics, distanceMeasure="cosine", seed=1, maxIter=30, tol=1e-3, predictionCol="cluster")
     model = k_means.fit(vectors)
-    return model.transform(vectors).select(*documents.columns, "cluster")
+    merged = ", ".join(map(str, _merge_alike(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes))))
+    return model.transform(vectors).selectExpr(*documents.columns, f"array({merged})[cluster] AS cluster")
 
 
 def _describe(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Number the clusters by falling size and name each by the words that are commoner in it than elsewhere."""
     sizes = assigned.groupBy("cluster").agg(*exprs("count(*) AS topic_size", "min(resource_id) AS first"))
-    # There are only n_topics sizes to number.
+    # There are at most max_topics sizes to number.
     numbered = sizes.selectExpr(
         "cluster", "topic_size", "row_number() OVER (ORDER BY topic_size DESC, first) - 1 AS topic_id"
     )
-    uses = assigned.selectExpr("cluster", "explode(words) AS word").groupBy("cluster", "word").count()
+    uses = assigned.selectExpr("cluster", "explode(array_distinct(words)) AS word").groupBy("cluster", "word").count()
     typical = uses.join(numbered, "cluster").join(vocabulary, "word")
     best = top_per_key(typical, ["cluster"], "count * ln(count / topic_size / share) DESC, word", WORDS_PER_TOPIC)
     topics = best.groupBy("cluster", "topic_id", "topic_size").agg(
@@ -70,7 +92,7 @@ def _describe(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return topics.selectExpr("*", f"array_join(slice(topic_words, 1, {_WORDS_PER_NAME}), ', ') AS topic_name")
 
 
-def resource_topics(resources: DataFrame, n_topics: int = 12) -> DataFrame:
+def resource_topics(resources: DataFrame, max_topics: int = 24) -> DataFrame:
     """Each resource with its topic's number, name, typical words and size; null if it has no telling word."""
     name_words = f"{tokens('name')} AS name_words"
     documents = materialize(resource_words(resources).selectExpr("resource_id", "domain", "name", name_words, "words"))
@@ -81,7 +103,7 @@ def resource_topics(resources: DataFrame, n_topics: int = 12) -> DataFrame:
     # The first centres are drawn by position, so a fixed order makes the topics repeatable.
     reduced = reduced.sortWithinPartitions("resource_id")
 
-    assigned = materialize(_cluster(materialize(reduced), vocabulary, n_topics))
+    assigned = materialize(_cluster(materialize(reduced), vocabulary, max_topics))
     topics = materialize(_describe(assigned, vocabulary))
     placed = join_lookup(assigned.select("resource_id", "cluster"), topics, ["cluster"], spread_by=["resource_id"])
     return documents.join(placed, "resource_id", "left").select(

@@ -14,6 +14,8 @@ from portalyard.operators.search.index import COLUMN_INDEX
 
 BOLD = ("<b>", "</b>")
 
+_BOTH_TEXTS = "concat_ws(' ', name, description)"
+
 
 def match(postings: DataFrame, key: Sequence[str], words: str, field: str | None = None) -> DataFrame:
     """The keys of the rows that have all ``words`` in ``field``, or in any fields. The terms filter the scan."""
@@ -67,15 +69,27 @@ def search_indexed_columns(
     return _column_hits(named, words, field, markers)
 
 
-def search_resources(resources: DataFrame, words: str, markers: tuple[str, str] = BOLD) -> DataFrame:
-    """The resources whose name and description together have the words, with both texts highlighted."""
+def _resource_hits(resources: DataFrame, words: str, markers: tuple[str, str]) -> DataFrame:
     terms = search_terms(words)
-    both_texts = "concat_ws(' ', name, description)"
-    hits = with_members(resources, "name", "description").where(has_terms(both_texts, terms))
-    return hits.selectExpr(
+    return resources.selectExpr(
         "resource_id",
         "domain",
         f"{highlight('name', terms, *markers)} AS highlighted_name",
         f"{highlight('description', terms, *markers)} AS highlighted_description",
-        f"{count_terms(both_texts, terms)} AS n_matches",
+        f"{count_terms(_BOTH_TEXTS, terms)} AS n_matches",
+    )
+
+
+def search_resources(resources: DataFrame, words: str, markers: tuple[str, str] = BOLD) -> DataFrame:
+    """The resources whose name and description together have the words, with both texts highlighted."""
+    hits = with_members(resources, "name", "description").where(has_terms(_BOTH_TEXTS, search_terms(words)))
+    return _resource_hits(hits, words, markers)
+
+
+def search_indexed_resources(
+    postings: DataFrame, resources: DataFrame, words: str, markers: tuple[str, str] = BOLD
+) -> DataFrame:
+    """:func:`search_resources` over the resource index and ``(resource_id, domain, name, description)``."""
+    return _resource_hits(
+        resources.join(match(postings, ["resource_id"], words), "resource_id", "semi"), words, markers
     )

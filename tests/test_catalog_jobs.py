@@ -92,6 +92,7 @@ def test_a_folder_loads_into_a_namespace_once_however_often_it_runs(spark, tmp_p
     assert_rows(search("sqft water", markers=("[", "]")), [("Wells", "[Water] depth, not [sqft]")])
     assert_rows(search("lot", field="field_name"), [("Lots", "<b>lot</b>_area")])
     assert_rows(search("?!"), [])
+    assert_rows(load.search_catalog_resources(store, "wells"), [("aaaa-0002", "b", "<b>Wells</b>", None, 1)])
 
 
 def test_a_strict_load_publishes_nothing_if_a_row_is_rejected(spark, table, tmp_path):

@@ -83,15 +83,15 @@ def test_normalized_portals_rebuild_every_row(spark, data, tmp_path):
     assert_rows(normalize.rebuild_datasets(store), original)
 
 
-def test_normalization_finds_chains_of_lookups_and_composite_keys(table, tmp_path):
+def test_normalization_finds_synonyms_chains_of_lookups_and_composite_keys(table, tmp_path):
     pick = random.Random(2)
-    places = [[parcel, f"D{parcel % 4}", f"District {parcel % 4}"] for parcel in range(20)]
+    places = [[f"Lot {parcel}", f"D{parcel % 4}", f"District {parcel % 4}"] for parcel in range(20)]
     cases = [[f"C{number}", *pick.choice(places)] for number in range(120)]
     cases[5][3] = "Misspelt"
     figures = [[f"D{d}", f"District {d}", month, pick.randrange(9)] for d in range(4) for month in range(12)]
     downloads = [
         *records("p/case-0001.csv", "Case,Parcel ID,District Code,District Name", *cases[:80]),
-        *records("p/case-0002.csv", "case,parcel_id,district_code,district_name", *cases[40:]),
+        *records("p/case-0002.csv", "case,plot_ref,district_code,district_name", *cases[40:]),
         *records("p/plot-list.tsv", ["Parcel ID", "District Code", "District Name"], *places),
         *records("p/lone-code.csv", "District Code,Mayor", "D9,Nobody"),
         *records("p/sums-0001.csv", "District Code,District Name,Month,Fires", *figures),

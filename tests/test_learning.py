@@ -7,6 +7,7 @@ import pytest
 
 from portalyard.jobs import models
 from portalyard.operators.learning.meanings import column_meaning_groups
+from portalyard.operators.learning.topics import resource_topics
 from portalyard.plans import learning
 from portalyard.sources.inputs import read_input
 from portalyard.sources.store import Store
@@ -73,6 +74,16 @@ def test_topics_follow_the_categories_that_they_never_saw(spark, large_sample):
     assert n_in_majority / sum(map(len, topics)) > 0.75
 
 
+@pytest.mark.parametrize(
+    "names, n_topics", [(["alone"], 0), (["bus", "bus", "x"], 1), (["bus", "bus", "tree", "tree"], 2)]
+)
+def test_tiny_catalogs_get_no_more_topics_than_they_have(table, names, n_topics):
+    resources = table("stored_resources", [resource_row(n, name) for n, name in enumerate(names)])
+    found = resource_topics(resources).collect()
+    assert len(found) == len(names)
+    assert len({row.topic_id for row in found} - {None}) == n_topics
+
+
 def test_columns_are_grouped_by_description_or_else_by_their_values(table):
     plot, day = "Identifier of the parcel that holds the {}.", "Day on which the {} was sold."
     columns = {
