@@ -1,108 +1,71 @@
-"""Connected components and shortest paths over edge tables.
-
-Every edge has a ``scope``, such as a portal, that no path leaves. Most scopes are small, and each of those is solved
-within one task. The scopes that measure large are worked on by repeated joins.
-"""
+"""Connected components and shortest paths over edge tables, by repeated joins that split hot nodes."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs
-from portalyard.operators.joins import join_lookup, join_salted
-from portalyard.session import ship_with_tasks
+from portalyard.operators.joins import join_lookup
 from portalyard.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-SMALL_GRAPH_EDGES = 200_000
 
+def _link_larger_to_least(links: DataFrame, least: DataFrame) -> DataFrame:
+    """Move the links from each node's larger neighbours on to its ``least`` neighbour."""
+    moved = join_lookup(links, least.toDF("low", "least"), ["low"], "left", spread_by=["high"])
+    return materialize(moved.selectExpr("high", "coalesce(least, low) AS low"))
 
-def _by_size(edges: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Split materialized edges into those of small scopes and those of large ones, if there are any."""
-    large = edges.groupBy("scope").count().where(f"count > {SMALL_GRAPH_EDGES}").select("scope")
-    if large.isEmpty():
-        return edges, None
-    small, rest = (join_lookup(edges, large, ["scope"], how, spread_by=edges.columns) for how in ("anti", "semi"))
-    return small, materialize(rest)
 
+def _link_smaller_to_least(links: DataFrame) -> DataFrame:
+    """Link each node, and all its smaller neighbours, to the least of them."""
+    ends = links.groupBy("high").agg(*exprs("min(low) AS least", "max(low) AS greatest"))
+    forks = ends.where("least < greatest").drop("greatest")
+    moved = join_lookup(links, forks, ["high"], "left", spread_by=["low"])
+    return materialize(moved.selectExpr("if(least < low, low, high) AS high", "coalesce(least, low) AS low").distinct())
 
-def _small_components(edges: pa.Table) -> pa.Table:
-    parent = {}
 
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
+def least_reachable(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of the ``(a, b)`` edges that is not itself the least of its component.
 
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        low, high = sorted((root(a), root(b)))
-        parent[high] = low
-    return pa.table({"node": list(parent), "label": [root(node) for node in parent]})
+    Links are moved towards smaller nodes until each component is a star around its least node. The number of links
+    never grows, and the number of passes is polylogarithmic (Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii,
+    2014). Nodes may have any ordered type. Loops, and edges with a null end, link nothing.
+    """
+    ends = edges.toDF("a", "b").where("a != b")
+    links = materialize(ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    while True:
+        unsettled = materialize(
+            links.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
+            .groupBy("node")
+            .agg(*exprs("min(smaller) AS least", "count(*) AS degree"))
+            .where("least IS NOT NULL AND degree > 1")
+            .drop("degree")
+        )
+        if unsettled.isEmpty():
+            return links.toDF("node", "component")
+        links = _link_smaller_to_least(_link_larger_to_least(links, unsettled))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, spread_by: str) -> DataFrame:
-    """Replace each node in ``column`` by its label, if it has one."""
-    joined = join_salted(rows, labels.toDF(column, "_label"), [column], "left", spread_by=[spread_by])
-    return joined.withColumn(column, *exprs(f"coalesce(_label, {column})")).select(*rows.columns)
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component, size)`` for every node that is linked to another; ``component`` is its least node."""
+    leaves = least_reachable(edges)
+    sizes = materialize(leaves.groupBy("component").agg(*exprs("count(*) + 1 AS size")))
+    sized = join_lookup(leaves, sizes, ["component"], spread_by=["node"])
+    return sizes.selectExpr("component AS node", "component", "size").unionByName(sized)
 
 
-def _component_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, label)``, where the nodes of one component have the same label.
+def shortest_paths(starts: DataFrame, entrances: DataFrame, exits: DataFrame) -> DataFrame:
+    """``(node, start, hops, via)`` for every node that one of the ``starts`` reaches.
 
-    In large scopes every node merges into the neighbour with the lowest hash, which removes a fixed share of the nodes
-    whatever the graph's shape (randomised contraction; Bögeholz, Brand and Todor, 2020), until they are small.
+    The edges are given through hubs, so that many nodes can all be linked without listing their pairs: one hop leads
+    from each node with an entrance to a hub to each node with an exit from it. Both tables are ``(node, hub)``, and
+    every hop must be possible in both directions. ``via`` is the least linked node that is one hop nearer.
     """
-    small, large = _by_size(materialize(edges.distinct()))
-    labels = small.groupBy("scope").applyInArrow(_small_components, "node string, label string")
-    if large is None:
-        return materialize(labels)
-    neighbours = large.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-    lowest = f"min_by(neighbour, struct(xxhash64({seed}, neighbour), neighbour)) AS label"
-    merged = materialize(neighbours.groupBy("node").agg(*exprs(lowest)))
-    contracted = _relabel(materialize(_relabel(large, "a", merged, "b")), "b", merged, "a").where("a != b")
-    coarse = _component_labels(contracted.selectExpr("scope", "least(a, b) AS a", "greatest(a, b) AS b"), seed + 1)
-    return materialize(labels.union(_relabel(merged, "label", coarse, "node")))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component, size)`` for every node of ``(scope, a, b)`` edges; ``component`` is its least node."""
-    labels = _component_labels(edges.toDF("scope", "a", "b"), seed=0)
-    components = labels.groupBy("label").agg(*exprs("min(node) AS component", "count(*) AS size"))
-    return join_salted(labels, components, ["label"], spread_by=["node"]).drop("label")
-
-
-def _small_paths(edges: pa.Table) -> pa.Table:
-    hubs_of, nodes_of, found = defaultdict(list), defaultdict(list), {}
-    for role, node, hub in zip(*(edges[name].to_pylist() for name in ("role", "node", "hub"))):
-        if role == "start":
-            found[node] = {"node": node, "start": node, "hops": 0, "via": None}
-        elif role == "entrance":
-            hubs_of[node].append(hub)
-        else:
-            nodes_of[hub].append(node)
-    level = list(found)
-    while level:
-        origins, level = sorted(level), []
-        for via in origins:
-            for node in (node for hub in hubs_of[via] for node in nodes_of.pop(hub, ()) if node not in found):
-                found[node] = {"node": node, "start": found[via]["start"], "hops": found[via]["hops"] + 1, "via": via}
-                level.append(node)
-    columns = {"node": pa.string(), "start": pa.string(), "hops": pa.int32(), "via": pa.string()}
-    return pa.Table.from_pylist(list(found.values()), pa.schema(columns))
-
-
-def _large_paths(edges: DataFrame) -> DataFrame:
-    starts, entrances, exits = (
-        edges.where(edges.role == role).select("node", "hub") for role in ("start", "entrance", "exit")
-    )
-    levels = [starts.selectExpr("node", "node AS start", "0 AS hops", "string(NULL) AS via")]
+    entrances, exits = (materialize(rows.toDF("node", "hub")) for rows in (entrances, exits))
+    origins = starts.toDF("node").selectExpr("node", "node AS start", "0 AS hops", "nullif(node, node) AS via")
+    levels = [materialize(origins)]
     for hops in count(1):
         entered = entrances.join(levels[-1], "node").groupBy("hub").agg(*exprs("min(struct(node, start)) AS origin"))
         reached = join_lookup(exits, materialize(entered), ["hub"], spread_by=["node"])
@@ -117,17 +80,3 @@ def _large_paths(edges: DataFrame) -> DataFrame:
             break
         levels.append(level)
     return reduce(DataFrame.union, levels)
-
-
-def shortest_paths(starts: DataFrame, entrances: DataFrame, exits: DataFrame) -> DataFrame:
-    """``(node, start, hops, via)`` for every node that the ``(scope, node)`` start of its scope reaches.
-
-    The edges are given through hubs, so that many nodes can all be linked without listing their pairs: one hop leads
-    from each node with an entrance to a hub to each node with an exit from it. Both tables are ``(scope, node, hub)``,
-    and every hop must be possible in both directions. ``via`` is the least linked node that is one hop nearer.
-    """
-    roles = {"entrance": entrances, "exit": exits, "start": starts.selectExpr("*", "NULL")}
-    tagged = (rows.toDF("scope", "node", "hub").selectExpr("*", f"'{role}' AS role") for role, rows in roles.items())
-    small, large = _by_size(materialize(reduce(DataFrame.union, tagged)))
-    paths = small.groupBy("scope").applyInArrow(_small_paths, "node string, start string, hops int, via string")
-    return paths if large is None else paths.union(_large_paths(large))

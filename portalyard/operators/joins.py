@@ -58,17 +58,19 @@ def join_salted(
     *,
     spread_by: Sequence[str],
     rows_per_salt: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits each hot key of ``rows`` over many tasks.
 
     A hot key's rows are dealt out by the ``spread_by`` columns, and its lookup rows are copied to each share.
-    Finding the hot keys reads the key columns of ``rows`` one more time.
+    Finding the hot keys reads the key columns of ``rows`` one more time, unless ``key_counts`` already gives the keys
+    with their ``count`` of rows.
     """
     share = rows_per_salt or ROWS_PER_SALT
     hot_names = [f"_hot_{number}" for number in range(len(on))]
     hot_keys = F.broadcast(
-        rows.groupBy(*on)
-        .agg(*exprs("count(*) AS _rows"))
+        (rows.groupBy(*on).count() if key_counts is None else key_counts.select(*on, "count"))
+        .toDF(*on, "_rows")
         .where(f"_rows > {share}")
         .orderBy(F.desc("_rows"), *on)
         .limit(_MAX_HOT_KEYS)

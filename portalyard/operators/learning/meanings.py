@@ -72,7 +72,7 @@ def name_meanings(resources: DataFrame) -> DataFrame:
     )
     overlaps = overlap_join(members, ["phrase"])
     similar = overlaps.where(f"n_shared >= {MIN_DEFINITION_JACCARD} * (probe_size + target_size - n_shared)")
-    groups = connected_components(similar.selectExpr("''", "probe", "target")).withColumnRenamed("node", "set_id")
+    groups = connected_components(similar.select("probe", "target")).withColumnRenamed("node", "set_id")
     grouped = join_salted(definitions, groups, ["set_id"], "left", spread_by=["plain_name"])
     meanings = materialize(grouped.selectExpr("plain_name", "n_descriptions", "coalesce(component, set_id) AS meaning"))
     attested = meanings.groupBy("meaning").agg(*exprs("sum(n_descriptions) AS n")).where(f"n >= {MIN_DESCRIPTIONS}")

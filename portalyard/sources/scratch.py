@@ -11,6 +11,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 _THIS_RUN = f"portalyard-{uuid.uuid4().hex}"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -45,3 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` after a large shuffle. Spark frees the shuffle's disk space as soon as the table stands."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)

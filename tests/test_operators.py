@@ -72,25 +72,18 @@ def test_the_overlap_join_is_exact_whatever_counts_as_common(spark, monkeypatch,
     assert_rows(overlap_join(members, ["x"]), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_small_scope(spark, monkeypatch):
-    monkeypatch.setattr(graph, "SMALL_GRAPH_EDGES", 100)
-    chain = [("big", f"c{i:04d}", f"c{i + 1:04d}") for i in range(999)]
-    star = [("big", "s9999", f"s{i:04d}") for i in range(500)]
-    edges = spark.createDataFrame(
-        [*chain, *star, ("big", "loop", "loop"), ("small", "y", "x")], "s string, a string, b string"
-    )
+def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+    chain = [(f"c{i * 37 % 200:04d}", f"c{(i + 1) * 37 % 200:04d}") for i in range(199)]
+    star = [("s9999", f"s{i:04d}") for i in range(500)]
+    edges = spark.createDataFrame([*chain, *star, ("loop", "loop"), ("y", "x"), ("z", None)], "a string, b string")
     sizes = graph.connected_components(edges).groupBy("component", "size").count()
-    assert_rows(sizes, [("c0000", 1000, 1000), ("s0000", 501, 501), ("loop", 1, 1), ("x", 2, 2)])
+    assert_rows(sizes, [("c0000", 200, 200), ("s0000", 501, 501), ("x", 2, 2)])
 
 
-@pytest.mark.parametrize("small_edges", [1, 1000])
-def test_shortest_paths_take_the_least_nearer_neighbour(spark, monkeypatch, small_edges):
-    monkeypatch.setattr(graph, "SMALL_GRAPH_EDGES", small_edges)
+def test_shortest_paths_take_the_least_nearer_neighbour(spark):
     cliques = ["sba", "bc", "ac", "cde", "xy"]
-    members = spark.createDataFrame(
-        [("p", node, hub) for hub in cliques for node in hub], "s string, n string, h string"
-    )
-    paths = graph.shortest_paths(spark.createDataFrame([("p", "s"), ("q", "t")]), members, members)
+    members = spark.createDataFrame([(node, hub) for hub in cliques for node in hub], "node string, hub string")
+    paths = graph.shortest_paths(spark.createDataFrame([("s",), ("t",)]), members, members)
     expected = [("s", "s", 0, None), ("a", "s", 1, "s"), ("b", "s", 1, "s"), ("c", "s", 2, "a")]
     assert_rows(paths, [*expected, ("d", "s", 3, "c"), ("e", "s", 3, "c"), ("t", "t", 0, None)])
 
