@@ -1,7 +1,7 @@
 """The terms of texts, and the cues that lexicons and classifiers are made of.
 
-A *term* is a lower-cased word or one of its stems, its first four to eight bytes. Stems let one cue stand for all
-inflections of a word, in any language. A *cue* is a term with a least number of occurrences: one, two or three.
+A *term* is a lower-cased word or one of its stems, the first four to eight bytes of a longer word. Stems let one cue
+stand for all inflections, in any language. A *cue* is a term with a least number of occurrences: one, two or three.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ class CueFinder:
         owners = found.hashes.owners().astype(np.uint64) << _TERM_BITS
         occurrences = [self._placed(owners, found.hashes.values)]
         for n_bytes in _STEM_BYTES:
-            long_enough = np.flatnonzero(found.lengths >= n_bytes)
+            long_enough = np.flatnonzero(found.lengths > n_bytes)
             occurrences.append(self._placed(owners[long_enough], mix(found.heads[long_enough] & BYTE_MASKS[n_bytes])))
         ordered = np.sort(np.concatenate(occurrences))
         index = np.arange(len(ordered))
