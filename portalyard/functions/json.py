@@ -2,20 +2,26 @@
 
 ``from_json`` alone stops at the end of the first value and salvages what it can from broken text, so a
 download with trailing garbage would pass for valid. Here the text is parsed inside a frame that only closes
-properly around exactly one well-formed value.
+properly around exactly one well-formed value. The frame's keys are drawn at random, so no input can imitate them, and
+it is read as a map, so a member that the input slips into it shows.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from portalyard.functions.sql import let, literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
-_FRAME_IS_CLEAN = "(_frame.fault IS NULL AND _frame.closed AND size(_frame.value) = 1)"
+_KEY = f"k{secrets.token_hex(8)}"
+_VALUES = f"_frame.{_KEY}['value']"
+_HAS_OWN_KEYS = f"map_keys(_frame.{_KEY}) = array('value', '{_KEY}')"
+_FRAME_IS_CLEAN = f"(_frame.fault IS NULL AND {_HAS_OWN_KEYS} AND size({_VALUES}) = 1)"
 
 
 def _framed(text: str, value_type: str) -> str:
-    schema = literal(f"value array<{value_type}>, closed boolean, fault string")
-    return f"""from_json(concat('{{"value":[', {text}, '],"closed":true}}'), {schema}, {_STRICT})"""
+    schema = literal(f"{_KEY} map<string, array<{value_type}>>, fault string")
+    return f"""from_json(concat('{{"{_KEY}":{{"value":[', {text}, '],"{_KEY}":[]}}}}'), {schema}, {_STRICT})"""
 
 
 def utf8_text(content: str) -> str:
@@ -35,7 +41,7 @@ def parse_json(text: str, struct_type: str, on_mismatch: str | None = None) -> s
     ``on_mismatch`` expression, which by default reads that member as null.
     """
     on_mismatch = on_mismatch or f"from_json({text}, {literal(struct_type)})"
-    choice = f"CASE WHEN {_FRAME_IS_CLEAN} THEN _frame.value[0] WHEN {is_json(text)} THEN {on_mismatch} END"
+    choice = f"CASE WHEN {_FRAME_IS_CLEAN} THEN {_VALUES}[0] WHEN {is_json(text)} THEN {on_mismatch} END"
     return let("_frame", _framed(text, struct_type), choice)
 
 

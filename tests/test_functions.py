@@ -114,6 +114,7 @@ def test_removing_the_markers_restores_the_text(spark):
 def test_only_one_whole_json_value_is_valid(spark):
     valid = ["{}", " [1, null] ", "7", "null", '{"a": 1, "a": 2}']
     invalid = [None, "", "{", "{} {}", "{}}", "1, 2", "[1,]", "{'a': 1}", "[NaN]", "[01]", '"a\tb"', '{}, "a": 1']
+    invalid += ['{"results":[{}]}],"x":[1', '{"results":[{}]}],"closed":true} junk', '1],"value":[2', '1]},"x":{"y":[2']
     assert_gives(spark, json.is_json("x"), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 
