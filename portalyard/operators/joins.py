@@ -14,6 +14,8 @@ BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 10_000
 
 _ROW_OVERHEAD_BYTES = 64
+_MAX_LISTED_VALUES = 500
+_FILTER_BITS = 1 << 26
 
 # The list of salted keys is broadcast, so its length is fixed. A key beyond it is joined unsalted; it cannot
 # hold more than one row in this many.
@@ -38,16 +40,53 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= BROADCAST_BYTES
 
 
+def near_values(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Ahead of a join, filter ``rows`` by the values that ``wanted`` has in a column, so that their scan can skip.
+
+    A few values are listed one by one, and of more only their range is used. No row that could match is lost.
+    """
+    own = F.col(column)
+    values = [value for (value,) in wanted.select(column).dropna().distinct().limit(_MAX_LISTED_VALUES + 1).collect()]
+    if len(values) <= _MAX_LISTED_VALUES:
+        return rows.where(own.isin(values) | own.isNull())
+    return rows.where(own.between(*wanted.select(F.min(column), F.max(column)).first()) | own.isNull())
+
+
+def split_by_likelihood(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the ``rows`` whose value in a column may be among ``keys``, and those where it surely is not.
+
+    The keys are broadcast as a bitmap of their hashes, whose size is fixed however many they are.
+    """
+    slot = f"pmod(xxhash64({column}), {_FILTER_BITS})"
+    word, bit = f"{slot} DIV 64 AS _word", f"shiftleft(1L, int({slot} % 64))"
+    bitmap = keys.groupBy(*exprs(word)).agg(*exprs(f"bit_or({bit}) AS _bits"))
+    marked = rows.selectExpr("*", word).join(F.broadcast(bitmap), "_word", "left")
+    likely, others = (marked.where(f"coalesce(_bits, 0) & {bit} {test} 0") for test in ("!=", "="))
+    return likely.select(*rows.columns), others.select(*rows.columns)
+
+
+def likely_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Drop nearly all ``rows`` whose value in a column is not among ``keys``, and no others."""
+    return split_by_likelihood(rows, keys, column)[0]
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    prefilter: bool = False,
 ) -> DataFrame:
     """Broadcast ``lookup`` if it measures small enough, and otherwise fall back on :func:`join_salted`.
 
-    Measuring computes ``lookup`` one more time, so pass a plain scan or a materialized result.
+    Measuring computes ``lookup`` one more time, so pass a plain scan or a materialized result. For an inner or semi
+    join that drops most rows, ``prefilter`` keeps those out of the fallback's shuffle.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return join_salted(rows, lookup, on, how, spread_by=spread_by)
+    return join_salted(likely_in(rows, lookup, on[0]) if prefilter else rows, lookup, on, how, spread_by=spread_by)
 
 
 def join_salted(

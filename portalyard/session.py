@@ -23,7 +23,9 @@ RECOMMENDED_SETTINGS = {
     # Shuffled records fan out into cells and tokens, so a small partition is still a fair amount of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A task holds a block or a sketch for each of many small files; sorting instead at 128 groups is too early.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512",
+    # Lets a list of search terms or keys skip Parquet pages value by value.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "500",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
