@@ -35,10 +35,12 @@ class Crawl:
 
 
 def stage_blobs(store: Store, crawl: Crawl) -> DataFrame:
-    """Upsert a crawl's catalog files without committing, and return all stored files."""
+    """Upsert a crawl's catalog files without committing, and return those whose ``content`` is new."""
     newer = changed_files(catalog_files(crawl.listing), store.read("blobs", _BLOB_STATE))
-    store.upsert("blobs", changed_blobs(crawl.read(newer)), ["path"])
-    return store.read("blobs").withColumnRenamed("blob", "content")
+    blobs = changed_blobs(crawl.read(newer))
+    crawl_no = "crawl_no" if "crawl_no" in blobs.columns else "int(NULL) AS crawl_no"
+    written = store.upsert("blobs", blobs.selectExpr("path", crawl_no, "mtime", "blob", "blob_checksum"), ["path"])
+    return written.withColumnRenamed("blob", "content")
 
 
 def ingest_folder(spark: SparkSession, folder: str, out: str, recursive: bool = True) -> Store:

@@ -1,127 +1,84 @@
 """Loading catalog files into validated ``domains``, ``resources`` and ``columns`` tables.
 
-What cannot be loaded goes to ``quarantine``: ``(relation, path, pos, resource_id, field_number, reason)``. Its rows
-point into the raw files, which are stored too. In strict mode, a rejected entry or column stops the load instead.
+What cannot be loaded goes to ``quarantine``. Its rows point into the raw files, which are stored too. In strict mode,
+a rejected entry or column stops the load instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from portalyard.jobs.catalog import (
+    ALL_INDEXES,
+    COLUMN_FAULT,
+    CONSTRAINTS,
+    open_catalog,
+    publish,
+    refuse_rejects,
+    rejects,
+    write_resources,
+)
 from portalyard.jobs.ingest import Crawl, stage_blobs
-from portalyard.operators.catalog.columns import (
-    COLUMN_FIELDS,
-    COLUMN_KEY,
-    REQUIRED_COLUMN_FIELDS,
-    shred_columns,
-    shred_columns_zip,
+from portalyard.jobs.search import search_catalog
+from portalyard.operators.catalog.columns import COLUMN_FIELDS, COLUMN_KEY, shred_columns_zip
+from portalyard.operators.catalog.crawls import (
+    catalog_files,
+    first_entries,
+    read_entries,
+    rejected_entries,
+    rejected_files,
 )
-from portalyard.operators.catalog.crawls import catalog_files, distinct_domains, entries, first_entries, unusable_files
 from portalyard.operators.catalog.envelopes import COLUMN_ARRAYS, with_members
 from portalyard.operators.catalog.listings import domain_payloads
-from portalyard.operators.catalog.resources import shred_envelopes, shred_resources
-from portalyard.operators.constraints import ConstraintError, Constraints, enforce
+from portalyard.operators.catalog.resources import shred_envelopes
+from portalyard.operators.constraints import enforce
 from portalyard.operators.joins import join_lookup
-from portalyard.operators.ordering import preview
-from portalyard.operators.search.index import COLUMN_INDEX, RESOURCE_INDEX, TextIndex, build_index, in_storage_order
-from portalyard.operators.search.lookup import BOLD, search_indexed_columns, search_indexed_resources
-from portalyard.sources.inputs import spread
+from portalyard.operators.search.index import COLUMN_INDEX, TextIndex
 from portalyard.sources.namespace import attach_store
+from portalyard.sources.scratch import materialize
 from portalyard.sources.store import Store
 
-_ID_FAULT = "IF(resource_id IS NULL, 'missing_id', 'repeated_id')"
-_COLUMN_FAULTS = (f"WHEN {name} IS NULL THEN 'missing_{name}'" for name in REQUIRED_COLUMN_FIELDS)
-_COLUMN_FAULT = f"CASE {' '.join(_COLUMN_FAULTS)} END"
-
-
-def catalog_constraints(document: str) -> dict[str, Constraints]:
-    """What the three tables promise. ``document`` is the column in which a resource's JSON is kept."""
-    return {
-        "domains": Constraints(["domain"]),
-        "resources": Constraints(["resource_id"], [document], {"domains": ["domain"]}),
-        "columns": Constraints(COLUMN_KEY, REQUIRED_COLUMN_FIELDS, {"resources": ["resource_id"]}),
-    }
-
-
-def _complete(columns: DataFrame) -> DataFrame:
-    return columns.where(f"{_COLUMN_FAULT} IS NULL").select(*COLUMN_KEY, *COLUMN_FIELDS)
-
-
-def _quarantine(files: DataFrame, rejected_entries: DataFrame, columns: DataFrame) -> DataFrame:
-    parts = (
-        columns.selectExpr("'column' AS relation", "path", "pos", *COLUMN_KEY, f"{_COLUMN_FAULT} AS reason").dropna(),
-        rejected_entries.selectExpr("'entry' AS relation", "path", "pos", "resource_id", "reason"),
-        files.selectExpr("'file' AS relation", "path", "reason"),
-    )
-    return reduce(lambda found, more: found.unionByName(more, allowMissingColumns=True), parts)
-
-
-def _publish(store: Store, constraints: dict[str, Constraints], namespace: str | None, strict: bool) -> Store:
-    """Validate the staged tables, commit them, and point the namespace at them. On failure nothing is published."""
-    if strict:
-        rejected = store.read("quarantine").where("relation != 'file'").groupBy("relation", "reason").count().collect()
-        if rejected:
-            raise ConstraintError("; ".join(f"{relation}: {reason} ({n})" for relation, reason, n in sorted(rejected)))
-    enforce({name: store.read(name) for name in constraints}, constraints)
-    store.commit()
-    if namespace:
-        attach_store(store, namespace, [name for name in store.names if name != "blobs"])
-    return store
-
 
 def load_catalog(
     crawl: Crawl,
     out: str,
     namespace: str | None = None,
     strict: bool = False,
-    indexes: Sequence[TextIndex] = (RESOURCE_INDEX, COLUMN_INDEX),
+    indexes: Sequence[TextIndex] = ALL_INDEXES,
 ) -> Store:
-    """Store a crawl's catalog files, and build the three tables and the full-text indexes from all stored files.
+    """Store a crawl's catalog files, and bring the :mod:`~portalyard.jobs.catalog` at ``out`` in line with them.
 
-    Of entries that share an id, the first by path and position is loaded.
+    Of all stored files' entries that share an id, the first by path and position is loaded. Only the files that have
+    changed are parsed, once each, and only the resources that they hold or held are written. A ``namespace`` shows
+    the tables and their flat views from then on, also after other jobs' writes.
     """
-    store = Store(crawl.listing.sparkSession, out)
-    files = stage_blobs(store, crawl).select("path", "content")
-    store.write("resources", shred_resources(first_entries(entries(files, "envelope", "resource_id"))))
-    resources = spread(store.read("resources"), "resource_id")
-
-    envelopes = resources.selectExpr(
-        "resource_id", "path", "pos", """concat('{"resource":', resource, '}') AS envelope"""
-    )
-    columns = shred_columns(with_members(envelopes, *COLUMN_ARRAYS))
-    never_read = catalog_files(crawl.listing).select("path", "mtime").join(files, "path", "anti").distinct()
-    unread_reasons = never_read.selectExpr("path", "IF(mtime > 0, 'unreadable', 'no_mtime') AS reason")
-    bad_files = unusable_files(files, "path").unionByName(unread_reasons)
-    not_loaded = entries(files, "resource_id").join(resources, ["path", "pos"], "anti")
-    indexed = {RESOURCE_INDEX: resources, COLUMN_INDEX: _complete(columns)}
-    store.forget(*(index.name for index in indexed))
-    store.replace_all(
-        domains=distinct_domains(resources),
-        columns=_complete(columns),
-        quarantine=_quarantine(bad_files, not_loaded.selectExpr("*", f"{_ID_FAULT} AS reason"), columns),
-        **{index.name: in_storage_order(build_index(indexed[index], index)) for index in indexes},
-    )
-    return _publish(store, catalog_constraints("resource"), namespace, strict)
-
-
-def search_catalog(
-    store: Store, words: str, limit: int | None = None, field: str = "description", markers: tuple[str, str] = BOLD
-) -> DataFrame:
-    """Search the columns of a catalog that :func:`load_catalog` wrote: all hits, or the first ``limit`` by key."""
-    tables = (store.read(name) for name in ("column_index", "columns", "resources"))
-    hits = search_indexed_columns(*tables, words, field, markers)
-    return hits if limit is None else preview(hits, limit, COLUMN_KEY)
-
-
-def search_catalog_resources(
-    store: Store, words: str, limit: int | None = None, markers: tuple[str, str] = BOLD
-) -> DataFrame:
-    """Like :func:`search_catalog`, but in the names and descriptions of the resources themselves."""
-    hits = search_indexed_resources(store.read("resource_index"), store.read("resources"), words, markers)
-    return hits if limit is None else preview(hits, limit, ["resource_id"])
+    store = stage_load(open_catalog(crawl.listing.sparkSession, out, indexes), crawl)
+    if strict:
+        refuse_rejects(store)
+    if namespace:
+        store.properties["catalog"]["namespace"] = namespace
+    return publish(store)
+
+
+def stage_load(store: Store, crawl: Crawl) -> Store:
+    """The writes of :func:`load_catalog`, not yet published."""
+    changed = stage_blobs(store, crawl)
+    outdated = store.read("entries").join(changed, "path", "semi") if "entries" in store else None
+    offers, deleted = store.upsert("entries", read_entries(changed), ["path"], replacing=changed), None
+    if outdated is not None:
+        touched = materialize(offers.union(outdated).select("resource_id").dropna().distinct())
+        offers = store.read("entries").join(touched, "resource_id", "semi")
+        deleted = touched.join(store.read("entries"), "resource_id", "anti")
+
+    never_read = catalog_files(crawl.listing).select("path", "mtime").join(store.read("blobs"), "path", "anti")
+    reasons = never_read.distinct().selectExpr("path", "IF(mtime > 0, 'unreadable', 'no_mtime') AS reason")
+    found = store.read("entries")
+    rejected = rejects(file=rejected_files(found).union(reasons), entry=rejected_entries(found))
+    write_resources(store, first_entries(offers), "load", deleted, rejected)
+    return store
 
 
 def load_and_search(crawl: Crawl, out: str, words: str, limit: int) -> DataFrame:
@@ -132,26 +89,31 @@ def load_and_search(crawl: Crawl, out: str, words: str, limit: int) -> DataFrame
 def load_listed_catalogs(
     listings: DataFrame, files: DataFrame, out: str, namespace: str | None = None, strict: bool = False
 ) -> Store:
-    """Load just the listed portals, keeping each portal's raw payload and each resource's whole envelope.
+    """Write a snapshot of just the listed portals, with each portal's raw payload and each resource's whole envelope.
 
     An entry that names a portal which is not loaded is rejected. A column needs all four of its arrays.
     """
     store = Store(files.sparkSession, out)
     domains = store.replace("domains", domain_payloads(listings, files).withColumnRenamed("content", "payload"))
-    payloads = domains.selectExpr("path", "payload AS content")
-
-    found = entries(payloads, "envelope", "resource_id", "domain")
+    found = materialize(read_entries(domains.selectExpr("path", "payload AS content")))
     loaded_domains = domains.selectExpr("domain", "true AS is_loaded")
     checked = join_lookup(found, loaded_domains, ["domain"], "left", spread_by=["path", "pos"])
-    has_parent = "(domain IS NULL OR is_loaded IS NOT NULL)"
-    resources = store.replace("resources", shred_envelopes(first_entries(checked.where(has_parent).drop("is_loaded"))))
+    is_orphan = "(resource_id IS NOT NULL AND domain IS NOT NULL AND is_loaded IS NULL)"
+    offers, orphans = checked.where(f"NOT {is_orphan}"), checked.where(is_orphan)
+    resources = store.replace("resources", shred_envelopes(first_entries(offers.drop("is_loaded", "status"))))
 
-    columns = shred_columns_zip(
-        with_members(resources.select("resource_id", "path", "pos", "envelope"), *COLUMN_ARRAYS)
-    )
-    reason = f"IF(resource_id IS NULL OR {has_parent}, {_ID_FAULT}, 'unknown_domain') AS reason"
-    not_loaded = checked.join(resources.select("path", "pos"), ["path", "pos"], "anti").selectExpr("*", reason)
+    arrays = with_members(resources.select("resource_id", "path", "pos", "envelope"), *COLUMN_ARRAYS)
+    columns = shred_columns_zip(arrays).selectExpr("*", f"{COLUMN_FAULT} AS reason")
+    not_loaded = rejected_entries(offers).union(orphans.selectExpr("path", "pos", "resource_id", "'unknown_domain'"))
     store.replace_all(
-        columns=_complete(columns), quarantine=_quarantine(unusable_files(payloads, "path"), not_loaded, columns)
+        columns=columns.where("reason IS NULL").select(*COLUMN_KEY, *COLUMN_FIELDS),
+        quarantine=rejects(file=rejected_files(found), entry=not_loaded, column=columns.where("reason IS NOT NULL")),
     )
-    return _publish(store, catalog_constraints("envelope"), namespace, strict)
+    if strict:
+        refuse_rejects(store)
+    constraints = CONSTRAINTS | {"resources": replace(CONSTRAINTS["resources"], required=["envelope"])}
+    enforce({name: store.read(name) for name in constraints}, constraints)
+    store.commit()
+    if namespace:
+        attach_store(store, namespace)
+    return store

@@ -1,69 +1,61 @@
-"""Merging crawls into a stored catalog, rewriting only the resources that really changed."""
+"""Merging crawls into a catalog, rewriting only the resources that really changed."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
-from portalyard.operators.catalog.columns import catalog_columns
-from portalyard.operators.catalog.crawls import catalog_files, distinct_domains, entries, first_entries, unusable_files
+from portalyard.jobs.catalog import attach_catalog, open_catalog, publish, rejects, write_resources
+from portalyard.jobs.ingest import Crawl
+from portalyard.jobs.load import stage_load
+from portalyard.operators.catalog.crawls import (
+    catalog_files,
+    crawl_numbers,
+    files_of,
+    first_entries,
+    read_entries,
+    rejected_entries,
+    rejected_files,
+)
 from portalyard.operators.catalog.envelopes import with_checksums
-from portalyard.session import run_together
 from portalyard.sources.scratch import materialize
 from portalyard.sources.store import Store
 
-_RESOURCE_COLUMNS = ("resource_id", "domain", "envelope", "stable_checksum")
-
-
-def store_catalog(resources: DataFrame, out: str) -> Store:
-    """Write ``domains``, ``resources`` and ``columns`` from a resource table, as the base for later merges."""
-    store = Store(resources.sparkSession, out)
-    store.replace_all(
-        domains=distinct_domains(resources),
-        resources=with_checksums(resources).select(*_RESOURCE_COLUMNS),
-        columns=catalog_columns(resources),
-    )
-    store.commit()
-    return store
-
 
-def merge_crawl(store: Store, files: DataFrame) -> DataFrame:
+def merge_crawl(store: Store, files: DataFrame, keep_domains: bool = False) -> DataFrame:
     """Upsert one crawl's resources, deleting none. Returns the resource table with the ``action`` taken on each row.
 
     A resource is ``inserted``, ``updated``, ``unchanged`` if only its page views differ, or ``kept`` if the crawl
-    lacks it. Unusable files and entries without an id go to ``quarantine``.
+    lacks it. With ``keep_domains``, a domain stays even if all its resources have moved away.
     """
-    catalogs = catalog_files(files).select("path", "content")
-    incoming = first_entries(with_checksums(entries(catalogs, "envelope", "resource_id", "domain")))
+    found = materialize(read_entries(catalog_files(files)))
     stored = store.read("resources").selectExpr("resource_id", "stable_checksum AS stored_checksum")
     action = """CASE
         WHEN stored_checksum IS NULL THEN 'inserted'
         WHEN stored_checksum = stable_checksum THEN 'unchanged'
         ELSE 'updated'
-    END"""
-    compared = materialize(
-        incoming.join(stored, "resource_id", "left").selectExpr(
-            "resource_id",
-            "domain",
-            "IF(stored_checksum = stable_checksum, NULL, envelope) AS envelope",
-            "stable_checksum",
-            f"{action} AS action",
-        )
-    )
-    changed = compared.where("action != 'unchanged'").select(*_RESOURCE_COLUMNS)
-    new_domains = distinct_domains(changed).join(store.read("domains"), "domain", "anti")
-    without_id = entries(catalogs, "resource_id").where("resource_id IS NULL").distinct()
-    quarantine = without_id.selectExpr("path", "pos", "'missing_id' AS reason").unionByName(
-        unusable_files(catalogs, "path"), allowMissingColumns=True
-    )
-    run_together(
-        store.spark,
-        partial(store.upsert, "domains", new_domains, ["domain"]),
-        partial(store.upsert, "resources", changed, ["resource_id"]),
-        partial(store.upsert, "columns", catalog_columns(changed), ["resource_id"], replacing=changed),
-        partial(store.write, "quarantine", quarantine),
-    )
-    store.commit()
+    END AS action"""
+    offers = with_checksums(first_entries(found)).join(stored, "resource_id", "left")
+    envelope = "IF(stored_checksum = stable_checksum, NULL, envelope) AS envelope"
+    compared = materialize(offers.selectExpr("resource_id", "domain", "path", "pos", envelope, action))
+    rejected = rejects(file=rejected_files(found), entry=rejected_entries(found))
+    write_resources(store, compared.where("action != 'unchanged'"), "merge", None, rejected, keep_domains)
     actions = compared.select("resource_id", "action")
-    return store.read("resources").join(actions, "resource_id", "left").fillna("kept", ["action"])
+    return publish(store).read("resources").join(actions, "resource_id", "left").fillna("kept", ["action"])
+
+
+def follow_crawls(crawls: DataFrame, out: str) -> Store:
+    """Load the first of a table of numbered crawls, and merge the later ones in order, one commit each.
+
+    A restart goes on after the last committed crawl.
+    """
+    store = open_catalog(crawls.sparkSession, out)
+    if "resources" in store:
+        attach_catalog(store)
+    for number in crawl_numbers(crawls):
+        if number > store.properties.get("last_merged_crawl", number - 1):
+            store.properties["last_merged_crawl"] = number
+            if "resources" in store:
+                merge_crawl(store, files_of(crawls, number))
+            else:
+                publish(stage_load(store, Crawl.of_table(files_of(crawls, number))))
+    return store if "resources" in store else publish(stage_load(store, Crawl.of_table(crawls)))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import DataType, StructField, StructType
@@ -16,9 +18,12 @@ from portalyard.operators.datasets.typed import (
     typed_definitions,
     typed_table,
 )
+from portalyard.session import run_together
 from portalyard.sources.namespace import attach_table, catalog_name, create_namespace
 from portalyard.sources.store import Store, kept_sorted_by
 
+_TABLES_AT_ONCE = 256
+
 
 def define_tables(resources: DataFrame, routes: DataFrame, out: str) -> Store:
     """Create the target schemas, and write each resource's table definition, or why it has none, as ``definitions``."""
@@ -44,19 +49,27 @@ def _table_schema(fields: list[Row]) -> StructType:
 def recreate_tables(store: Store, schema_name: str | None = None) -> int:
     """Drop and recreate the empty table of each definition, in all schemas or one. Returns how many there are.
 
-    Spark's catalog takes one table per call, so the definitions are streamed to it rather than collected.
+    Spark's catalog takes one table per call, so the definitions are streamed to it, and the calls run side by side.
     """
     definitions = store.read("definitions").where("status = 'eligible'")
     if schema_name is not None:
         definitions = definitions.where(definitions.schema_name == schema_name)
-    folder = store.spare_folder("_tables")
-    n_tables = 0
-    for table in definitions.select("schema_name", "table_name", "fields").toLocalIterator():
-        namespace, name = catalog_name(table.schema_name), catalog_name(table.table_name)
+    folders = {}
+    for schema in definitions.select("schema_name").distinct().toLocalIterator():
+        namespace = catalog_name(schema.schema_name)
         create_namespace(store, namespace)
-        store.make_folder(f"{folder}/{namespace}/{name}")
-        attach_table(store.spark, namespace, name, f"{folder}/{namespace}/{name}", _table_schema(table.fields))
-        n_tables += 1
+        folders[schema.schema_name] = store.spare_folder("_tables", f"schema {schema.schema_name}")
+
+    def recreate(table: Row) -> None:
+        name = catalog_name(table.table_name)
+        folder = f"{folders[table.schema_name]}/{name}"
+        store.make_folder(folder)
+        attach_table(store.spark, catalog_name(table.schema_name), name, folder, _table_schema(table.fields))
+
+    n_tables = 0
+    for tables in batched(definitions.select("schema_name", "table_name", "fields").toLocalIterator(), _TABLES_AT_ONCE):
+        n_tables += len(run_together(store.spark, *(partial(recreate, table) for table in tables)))
+    store.commit()
     return n_tables
 
 
@@ -90,7 +103,8 @@ def open_typed_table(store: Store, path: str) -> DataFrame:
 def materialize_table(store: Store, path: str, namespace: str, table: str) -> None:
     """Give one loaded dataset a Parquet table of its own in Spark's catalog, in place of an earlier one."""
     rows = open_typed_table(store, path)
-    folder = store.spare_folder("_tables")
+    folder = store.spare_folder("_tables", f"table {namespace}.{table}")
     rows.write.parquet(folder)
     create_namespace(store, namespace)
     attach_table(store.spark, namespace, table, folder, rows.schema)
+    store.commit()

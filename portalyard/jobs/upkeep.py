@@ -1,62 +1,56 @@
-"""Keeping tables that derive from the resources, such as the full-text indexes, current under a feed of changes."""
+"""Keeping a full-text index current under inserts, updates and deletes, without rebuilding it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from functools import partial
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from portalyard.operators.catalog.changes import CHANGE_ORDER, IS_DELETE, newer_changes
-from portalyard.operators.search.index import TextIndex, in_storage_order, index_resources
-from portalyard.session import run_together
+from portalyard.operators.joins import near_values
+from portalyard.operators.search.index import TextIndex, build_index, in_storage_order, index_resources
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize
-from portalyard.sources.store import Store
-
-# Table name -> its rows for a table of (resource_id, domain, envelope, change_id). The rows keep resource_id.
-Derivations = Mapping[str, Callable[[DataFrame], DataFrame]]
+from portalyard.sources.store import Store, kept_sorted_by
 
 _APPLIED_CHANGES = "resource_id string, changed_at timestamp_ltz, change_id bigint"
 
 
-def index_tables(*indexes: TextIndex) -> Derivations:
-    """The derivations of full-text indexes."""
+def update_index(store: Store, index: TextIndex, rows: DataFrame, outdated: DataFrame) -> None:
+    """Stage the postings of ``rows`` in place of all postings of the ``outdated`` resource ids.
+
+    An id that the index lacks is thereby inserted, and one without new rows is deleted.
+    """
+    store.upsert(index.name, in_storage_order(build_index(rows, index)), ["resource_id"], outdated)
 
-    def postings(index: TextIndex, resources: DataFrame) -> DataFrame:
-        return in_storage_order(index_resources(resources, index))
 
-    return {index.name: partial(postings, index) for index in indexes}
+def deciding_changes(store: Store, changes: DataFrame) -> DataFrame:
+    """Each resource's last change, if it is later than any that the store has seen. They are staged as seen.
 
+    ``applied_changes`` remembers deletes too, so an old change that comes late never brings a resource back.
+    """
+    applied = near_values(store.read("applied_changes", _APPLIED_CHANGES), changes, "resource_id")
+    fresh = materialize(newer_changes(changes, applied))
+    seen = kept_sorted_by(fresh.select("resource_id", *CHANGE_ORDER), "resource_id")
+    store.upsert("applied_changes", seen, ["resource_id"])
+    return fresh
 
-def write_derived(resources: DataFrame, tables: Derivations, out: str) -> Store:
-    """Build the tables afresh from a resource table."""
+
+def write_index(resources: DataFrame, index: TextIndex, out: str) -> Store:
+    """Build one index afresh in a store of its own, for a resource table that is kept elsewhere."""
     store = Store(resources.sparkSession, out)
-    untouched = resources.selectExpr("resource_id", "domain", "envelope", "bigint(NULL) AS change_id")
-    store.replace_all(**{name: derive(untouched) for name, derive in tables.items()})
+    if "resources" in store:
+        raise ValueError(f"{store.root} has resources of its own, which the index would not match")
+    store.write(index.name, in_storage_order(index_resources(resources, index)))
     store.forget("applied_changes")
     store.commit()
     return store
 
 
-def apply_change_batch(store: Store, changes: DataFrame, tables: Derivations) -> None:
-    """Replace the rows of just the resources that a batch changes, in all tables at once.
-
-    ``applied_changes`` remembers each resource's deciding change, deletes included. A change that is not later
-    is ignored, so batches may come in any order and may be replayed.
-    """
-    fresh = materialize(newer_changes(changes, store.read("applied_changes", _APPLIED_CHANGES)))
-    written = spread(fresh.where(f"NOT {IS_DELETE}"), "resource_id").select(
-        "resource_id", "domain", "envelope", "change_id"
-    )
-    run_together(
-        store.spark,
-        partial(store.upsert, "applied_changes", fresh.select("resource_id", *CHANGE_ORDER), ["resource_id"]),
-        *(
-            partial(store.upsert, name, derive(written), ["resource_id"], replacing=fresh)
-            for name, derive in tables.items()
-        ),
-    )
+def maintain_index(store: Store, index: TextIndex, changes: DataFrame) -> None:
+    """Apply a batch of changes to what :func:`write_index` wrote. Batches may come in any order and may be replayed."""
+    fresh = deciding_changes(store, changes)
+    update_index(store, index, index.rows_of(spread(fresh.where(f"NOT {IS_DELETE}"), "resource_id")), fresh)
     store.commit()
 
 

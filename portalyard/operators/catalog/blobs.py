@@ -24,9 +24,3 @@ def changed_blobs(read_files: DataFrame) -> DataFrame:
     """The blobs of those :func:`changed_files` whose content is new. A file that was only touched is left out."""
     differing = blob_checksums(read_files).where("NOT blob_checksum <=> stored_checksum")
     return differing.drop("stored_checksum").dropDuplicates(["path"])
-
-
-def upsert_blobs(blobs: DataFrame, files: DataFrame) -> DataFrame:
-    """The stored blobs after one crawl's ``files`` have been applied. Nothing is deleted."""
-    changed = changed_blobs(changed_files(files, blobs))
-    return blobs.join(changed, "path", "anti").unionByName(changed)

@@ -16,7 +16,15 @@ from portalyard.operators.catalog.envelopes import TIMES, envelope_type, unpack_
 from portalyard.operators.catalog.listings import latest_listings
 from portalyard.operators.ordering import first_per_key
 
+_ENTRIES_PER_SHARE = 256
 _TEXT = utf8_text("content")
+_FILE_FAULT = f"""CASE
+    WHEN content IS NULL THEN 'unreadable'
+    WHEN length(content) = 0 THEN 'empty'
+    WHEN {_TEXT} IS NULL THEN 'bad_encoding'
+    WHEN {is_json(_TEXT)} THEN 'no_results'
+    ELSE 'bad_json'
+END"""
 _EARLIER_SIGHTINGS = "OVER (PARTITION BY resource_id ORDER BY crawl_no)"
 
 
@@ -51,13 +59,18 @@ def explode_results(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"posexplode({result_texts(_TEXT)}) AS (pos, envelope)").drop("content")
 
 
+def _dealt_out(found: DataFrame) -> DataFrame:
+    """Share the entries of a large portal's file among tasks before their envelopes are parsed."""
+    return found.repartition(*exprs("path", f"pos DIV {_ENTRIES_PER_SHARE}"))
+
+
 def entries(files: DataFrame, *members: str) -> DataFrame:
     """Replace ``content`` by one row per entry, with its ``pos`` and the named members. Invalid files have none.
 
     The member ``envelope`` is the entry's whole text. Without it, each file is parsed in a single pass.
     """
     if "envelope" in members:
-        return with_members(explode_results(files), *(member for member in members if member != "envelope"))
+        return with_members(_dealt_out(explode_results(files)), *(name for name in members if name != "envelope"))
     parsed = files.selectExpr("*", f"posexplode({results(_TEXT, envelope_type(members))}) AS (pos, _parsed)")
     return unpack_members(parsed.drop("content"), members)
 
@@ -72,6 +85,29 @@ def first_entries(all_entries: DataFrame, *within: str) -> DataFrame:
     return first_per_key(all_entries.where("resource_id IS NOT NULL"), ["resource_id", *within], ["path", "pos"])
 
 
+def read_entries(files: DataFrame) -> DataFrame:
+    """``(path, status, pos, envelope, resource_id, domain)``: all that a load needs of its files, from one parse each.
+
+    A file without entries gives one row with a null ``pos``; its ``status`` is ``ok`` or tells what is wrong.
+    """
+    parsed = with_computed(files.select("path", "content"), "envelopes", result_texts(_TEXT))
+    judged = with_computed(parsed, "status", f"IF(envelopes IS NULL, {_FILE_FAULT}, 'ok')")
+    found = judged.selectExpr("path", "status", "posexplode_outer(envelopes) AS (pos, envelope)")
+    return with_members(_dealt_out(found), "resource_id", "domain")
+
+
+def rejected_files(found: DataFrame) -> DataFrame:
+    """``(path, reason)`` for each file of :func:`read_entries` that is no usable catalog."""
+    return found.where("status != 'ok'").selectExpr("path", "status AS reason").distinct()
+
+
+def rejected_entries(found: DataFrame) -> DataFrame:
+    """``(path, pos, resource_id, reason)`` for each of :func:`read_entries` that is not among the first entries."""
+    placed = found.where("pos IS NOT NULL").select("path", "pos", "resource_id")
+    others = placed.join(first_entries(placed), ["path", "pos"], "anti").distinct()
+    return others.selectExpr("*", "IF(resource_id IS NULL, 'missing_id', 'repeated_id') AS reason")
+
+
 def distinct_domains(resources: DataFrame) -> DataFrame:
     """The portals that entries or resources name."""
     return resources.select("domain").dropna().distinct()
@@ -92,15 +128,7 @@ def resource_summary(files: DataFrame) -> DataFrame:
 def with_file_status(files: DataFrame) -> DataFrame:
     """Add ``n_entries`` and ``status``, which is ``ok`` or the reason why the content is no usable catalog."""
     counted = with_computed(files, "n_entries", f"array_size({results(_TEXT, 'struct<link:string>')})")
-    status = f"""CASE
-        WHEN n_entries IS NOT NULL THEN 'ok'
-        WHEN content IS NULL THEN 'unreadable'
-        WHEN length(content) = 0 THEN 'empty'
-        WHEN {_TEXT} IS NULL THEN 'bad_encoding'
-        WHEN {is_json(_TEXT)} THEN 'no_results'
-        ELSE 'bad_json'
-    END"""
-    return counted.selectExpr("*", f"{status} AS status")
+    return counted.selectExpr("*", f"IF(n_entries IS NULL, {_FILE_FAULT}, 'ok') AS status")
 
 
 def unusable_files(files: DataFrame, *key: str) -> DataFrame:

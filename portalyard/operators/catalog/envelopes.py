@@ -74,15 +74,25 @@ def envelope_type(members: Iterable[str]) -> str:
     return spelled(tree)
 
 
-def unpack_members(rows: DataFrame, members: Iterable[str]) -> DataFrame:
-    """Replace the ``_parsed`` column, of :func:`envelope_type`, by one column per member."""
+def member_columns(members: Iterable[str]) -> list[str]:
+    """The expression of each member in a ``_parsed`` column of :func:`envelope_type`, under the member's name."""
     values = {name: _DERIVED[name][1] if name in _DERIVED else f"_parsed.{_MEMBERS[name][0]}" for name in members}
-    return rows.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items())).drop("_parsed")
+    return [f"{value} AS {name}" for name, value in values.items()]
+
+
+def parsed_envelope(members: Iterable[str]) -> str:
+    """The ``envelope`` column read as :func:`envelope_type`."""
+    return parse_json("envelope", envelope_type(members))
+
+
+def unpack_members(rows: DataFrame, members: Iterable[str]) -> DataFrame:
+    """Replace the ``_parsed`` column by one column per member."""
+    return rows.selectExpr("*", *member_columns(members)).drop("_parsed")
 
 
 def with_members(rows: DataFrame, *members: str) -> DataFrame:
     """Add members of the ``envelope`` column. A missing member is null, as is every member of invalid JSON."""
-    return unpack_members(with_computed(rows, "_parsed", parse_json("envelope", envelope_type(members))), members)
+    return unpack_members(with_computed(rows, "_parsed", parsed_envelope(members)), members)
 
 
 def with_checksums(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs, length_of
 from portalyard.functions.times import instant
-from portalyard.operators.catalog.envelopes import DETAILS, TIMES, VIEW_COUNTERS, with_members
+from portalyard.operators.catalog.envelopes import (
+    DETAILS,
+    TIMES,
+    VIEW_COUNTERS,
+    member_columns,
+    parsed_envelope,
+    with_members,
+)
 
 _SUBTREES = ("metadata", "classification", "owner", "creator", "resource")
 _CATEGORY_SALTS = 4096
@@ -17,10 +27,9 @@ def _with_subtrees(rows: DataFrame, *names: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(from_json(envelope, '{schema}')))")
 
 
-def shred_resources(entries: DataFrame) -> DataFrame:
-    """Replace ``envelope`` by its domain, name, description and permalink, and its five parts as JSON text."""
-    described = with_members(entries, "domain", "name", "description", "permalink")
-    return _with_subtrees(described, *_SUBTREES).drop("envelope")
+def shred_resources(resources: DataFrame) -> DataFrame:
+    """Replace ``envelope`` by its five parts as JSON text."""
+    return _with_subtrees(resources, *_SUBTREES).drop("envelope")
 
 
 def shred_envelopes(entries: DataFrame) -> DataFrame:
@@ -28,32 +37,84 @@ def shred_envelopes(entries: DataFrame) -> DataFrame:
     return _with_subtrees(with_members(entries, "name", "permalink"), "metadata")
 
 
-def resource_details(resources: DataFrame) -> DataFrame:
-    """The commonly used fields and the four times of each resource whose envelope describes it."""
-    described = with_members(resources, "has_resource", "permalink", *DETAILS, *TIMES).where("has_resource")
-    times = (f"{instant(time)} AS {time}" for time in TIMES)
-    return described.selectExpr("domain", "resource_id", "permalink", *DETAILS, *times)
-
-
-def resource_page_views(resources: DataFrame) -> DataFrame:
-    """The view counters and last update of each resource that reports views."""
-    viewed = with_members(resources, "has_page_views", "updated_at", *VIEW_COUNTERS).where("has_page_views")
-    return viewed.selectExpr("domain", "resource_id", f"{instant('updated_at')} AS updated_at", *VIEW_COUNTERS)
-
-
-def _elements(resources: DataFrame, array: str, element: str) -> DataFrame:
-    unfolded = with_members(resources, array).selectExpr("resource_id", f"posexplode({array}) AS (ordinal, {element})")
-    return unfolded.selectExpr("resource_id", f"smallint(ordinal) AS {element}_ordinal", element)
-
-
-def resource_categories(resources: DataFrame) -> DataFrame:
-    """``(resource_id, category_ordinal, category)``, numbered from 0."""
-    return _elements(resources, "categories", "category")
+@dataclass(frozen=True)
+class FlatView:
+    """A view of envelope ``members``: the resources that meet a ``condition``, put through ``selections`` in turn.
 
+    The one definition serves both as a function of a resource table and as the text of a view in a namespace.
+    """
 
-def resource_tags(resources: DataFrame) -> DataFrame:
-    """``(resource_id, domain_tag_ordinal, domain_tag)``, numbered from 0."""
-    return _elements(resources, "domain_tags", "domain_tag")
+    members: Sequence[str]
+    condition: str
+    selections: Sequence[Sequence[str]]
+
+    def __call__(self, resources: DataFrame) -> DataFrame:
+        rows = with_members(resources.select("resource_id", "domain", "envelope"), *self.members).where(self.condition)
+        for selection in self.selections:
+            rows = rows.selectExpr(*selection)
+        return rows
+
+    def as_sql(self, table: str) -> str:
+        """The view as a query over a named resource table."""
+        parsed = f"SELECT resource_id, domain, explode(array({parsed_envelope(self.members)})) AS _parsed FROM {table}"
+        unpacked = f"SELECT resource_id, domain, {', '.join(member_columns(self.members))} FROM ({parsed})"
+        query = f"SELECT * FROM ({unpacked}) WHERE {self.condition}"
+        for selection in self.selections:
+            query = f"SELECT {', '.join(selection)} FROM ({query})"
+        return query
+
+
+def _elements(array: str, element: str) -> FlatView:
+    unfolded = ["resource_id", f"posexplode({array}) AS (ordinal, {element})"]
+    return FlatView([array], "true", [unfolded, ["resource_id", f"smallint(ordinal) AS {element}_ordinal", element]])
+
+
+# The commonly used fields and the four times of each resource whose envelope describes it.
+resource_details = FlatView(
+    ["has_resource", "permalink", *DETAILS, *TIMES],
+    "has_resource",
+    [["domain", "resource_id", "permalink", *DETAILS, *(f"{instant(time)} AS {time}" for time in TIMES)]],
+)
+
+# The view counters and last update of each resource that reports views.
+resource_page_views = FlatView(
+    ["has_page_views", "updated_at", *VIEW_COUNTERS],
+    "has_page_views",
+    [["domain", "resource_id", f"{instant('updated_at')} AS updated_at", *VIEW_COUNTERS]],
+)
+
+# Each resource's categories and tags, numbered from 0.
+resource_categories = _elements("categories", "category")
+resource_tags = _elements("domain_tags", "domain_tag")
+
+FLAT_VIEWS = {
+    "resource_details": resource_details,
+    "resource_page_views": resource_page_views,
+    "resource_categories": resource_categories,
+    "resource_tags": resource_tags,
+}
+
+
+def category_tag_report(details: DataFrame, page_views: DataFrame, categories: DataFrame, tags: DataFrame) -> DataFrame:
+    """The size, audience and freshness of each pair of a category and a tag, from the four :data:`FLAT_VIEWS`.
+
+    A resource counts once in each of its pairs. One without categories, or without tags, has a null in their place.
+    """
+    paired = (
+        details.select("resource_id", "domain", "type", "data_updated_at")
+        .join(page_views.select("resource_id", "page_views_total"), "resource_id", "left")
+        .join(categories.select("resource_id", "category").repartition("resource_id").distinct(), "resource_id", "left")
+        .join(tags.select("resource_id", "domain_tag").repartition("resource_id").distinct(), "resource_id", "left")
+    )
+    return paired.groupBy("category", "domain_tag").agg(
+        *exprs(
+            "count(*) AS n_resources",
+            "count_if(type = 'dataset') AS n_datasets",
+            "count(DISTINCT domain) AS n_domains",
+            "coalesce(sum(page_views_total), 0) AS total_views",
+            "max(data_updated_at) AS last_data_update",
+        )
+    )
 
 
 def portal_overview(resources: DataFrame) -> DataFrame:

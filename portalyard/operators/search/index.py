@@ -59,29 +59,9 @@ def index_resources(resources: DataFrame, index: TextIndex = RESOURCE_INDEX) ->
     return build_index(index.rows_of(resources), index)
 
 
-def index_columns(resources: DataFrame) -> DataFrame:
-    """The postings for the field names, names and descriptions of a resource table's columns."""
-    return index_resources(resources, COLUMN_INDEX)
-
-
 def in_storage_order(postings: DataFrame) -> DataFrame:
     """Postings sorted by term within each task.
 
     A search then skips most of each file by its statistics, and the commonest terms stay spread over all files.
     """
     return kept_sorted_by(postings, "term")
-
-
-def index_insert(postings: DataFrame, new_rows: DataFrame, index: TextIndex) -> DataFrame:
-    """The index with the postings of further rows."""
-    return postings.unionByName(build_index(new_rows, index))
-
-
-def index_delete(postings: DataFrame, keys: DataFrame) -> DataFrame:
-    """The index without the rows that ``keys`` names, by the whole key or a part such as ``resource_id``."""
-    return postings.join(keys, keys.columns, "anti").select(*postings.columns)
-
-
-def index_update(postings: DataFrame, old_keys: DataFrame, new_rows: DataFrame, index: TextIndex) -> DataFrame:
-    """The index with ``new_rows`` in place of the rows that ``old_keys`` names."""
-    return index_insert(index_delete(postings, old_keys), new_rows, index)

@@ -1,6 +1,7 @@
-"""Answering a whole table of saved searches, ``(request_id, query_text, excluded_text)``, in one pass.
+"""Answering a whole table of saved searches, ``(request_id, query_text, excluded_text)``, from an index.
 
-Texts meet requests through their terms, so the work grows with the matches and not with texts times requests.
+Postings meet requests through their terms, so the work grows with the matches and not with texts times requests. The
+requests' terms also filter the scan, which in an index that is sorted by term skips nearly everything else.
 """
 
 from __future__ import annotations
@@ -11,9 +12,8 @@ from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs, with_computed
 from portalyard.functions.text import tokens
-from portalyard.operators.catalog.columns import COLUMN_KEY, catalog_columns
-from portalyard.operators.catalog.envelopes import with_members
-from portalyard.operators.joins import join_lookup, join_salted
+from portalyard.operators.catalog.columns import COLUMN_KEY
+from portalyard.operators.joins import join_lookup, join_salted, near_values
 from portalyard.operators.ordering import top_per_key
 from portalyard.sources.scratch import materialize
 
@@ -23,96 +23,79 @@ BM25_B = 0.75
 BM25_MIN_IDF = 1e-6
 
 
-def resource_documents(resources: DataFrame) -> DataFrame:
-    """Replace ``envelope`` by ``tokens``, those of the resource's name and description together."""
-    texts = with_members(resources, "name", "description").selectExpr("*", "concat_ws(' ', name, description) AS text")
-    return with_computed(texts, "tokens", tokens("text")).drop("envelope", "name", "description", "text")
+def postings_for(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Join postings to rows that have a ``term``."""
+    terms = materialize(terms)
+    return join_lookup(near_values(postings, terms, "term"), terms, ["term"], spread_by=["resource_id"])
 
 
-def boolean_matches(documents: DataFrame, key: Sequence[str], requests: DataFrame) -> DataFrame:
-    """``(request_id, key..., n_matches)`` where a document's ``tokens`` have every wanted word and no excluded one."""
+def completing_terms(postings: DataFrame, typed: DataFrame) -> DataFrame:
+    """``(prefix, term)`` for each term of the index that starts with a ``prefix`` of ``typed``."""
+    prefixes = materialize(typed.select("prefix").distinct())
+    longest = prefixes.selectExpr("coalesce(max(length(prefix)), 1)").first()[0]
+    beginnings = f"explode(transform(sequence(1, least(length(term), {longest})), n -> left(term, n))) AS prefix"
+    vocabulary = postings.select("term").distinct()
+    return join_lookup(vocabulary.selectExpr("term", beginnings), prefixes, ["prefix"], spread_by=["term"])
+
+
+def search_boolean(postings: DataFrame, requests: DataFrame, key: Sequence[str] = ("resource_id",)) -> DataFrame:
+    """``(request_id, key..., n_matches)`` for the rows that have every wanted word of a request and no excluded one."""
     words = requests.selectExpr(
         "request_id", f"array_distinct({tokens('query_text')}) AS wanted", f"{tokens('excluded_text')} AS excluded"
     )
     terms = words.selectExpr("*", "explode(array_union(wanted, excluded)) AS term").selectExpr(
         "term", "request_id", "size(wanted) AS n_wanted", "array_contains(excluded, term) AS is_excluded"
     )
-    occurrences = documents.selectExpr(*key, "explode(tokens) AS term")
-    tallies = (
-        join_lookup(occurrences, terms, ["term"], spread_by=key)
-        .groupBy("request_id", "n_wanted", *key)
-        .agg(*exprs("count(DISTINCT term) AS n_terms", "any(is_excluded) AS is_excluded", "count(*) AS n_matches"))
-    )
-    matching = tallies.where("n_terms = n_wanted AND NOT is_excluded")
-    return matching.selectExpr("request_id", *key, "int(n_matches) AS n_matches")
-
+    tallies = ["count(DISTINCT term) AS n_terms", "any(is_excluded) AS is_excluded", "sum(size(positions)) AS n_uses"]
+    tallied = postings_for(postings, terms).groupBy("request_id", "n_wanted", *key).agg(*exprs(*tallies))
+    matching = tallied.where("n_terms = n_wanted AND NOT is_excluded")
+    return matching.selectExpr("request_id", *key, "int(n_uses) AS n_matches")
 
-def search_boolean(resources: DataFrame, requests: DataFrame) -> DataFrame:
-    """The resources that have every wanted word of a request and none of its excluded ones."""
-    return boolean_matches(resource_documents(resources), ["resource_id"], requests)
 
-
-def search_phrase(resources: DataFrame, requests: DataFrame) -> DataFrame:
+def search_phrase(column_index: DataFrame, requests: DataFrame) -> DataFrame:
     """The catalog columns whose description has a request's two or more words in a row."""
     phrases = with_computed(requests, "phrase", tokens("query_text")).where("size(phrase) >= 2")
     terms = phrases.selectExpr("request_id", "size(phrase) AS n_words", "posexplode(phrase) AS (word_no, term)")
-    occurrences = catalog_columns(resources).selectExpr(
-        *COLUMN_KEY, f"posexplode({tokens('description')}) AS (at, term)"
-    )
     # Each word votes for the place where the phrase would have to start.
-    votes = join_lookup(occurrences, terms, ["term"], spread_by=COLUMN_KEY).selectExpr("*", "at - word_no AS start")
+    votes = postings_for(column_index.where("field = 'description'"), terms).selectExpr(
+        "*", "explode(transform(positions, at -> at - word_no)) AS start"
+    )
     starts = votes.groupBy("request_id", *COLUMN_KEY, "n_words", "start").count().where("count = n_words")
     return starts.groupBy("request_id", *COLUMN_KEY).agg(
         *exprs("int(count(*)) AS n_matches", "min(start) AS first_position")
     )
 
 
-def search_completions(resources: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
+def search_completions(resource_index: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` catalog words in most resources that start with the last word of each request."""
     typed = requests.selectExpr("request_id", f"try_element_at({tokens('query_text')}, -1) AS prefix").dropna()
-    longest = typed.selectExpr("coalesce(max(length(prefix)), 1)").first()[0]
-    vocabulary = (
-        resource_documents(resources)
-        .selectExpr("explode(array_distinct(tokens)) AS term")
-        .groupBy("term")
-        .agg(*exprs("count(*) AS n_resources"))
-    )
-    beginnings = vocabulary.selectExpr("*", f"explode(sequence(1, least(length(term), {longest}))) AS n_letters")
-    candidates = join_lookup(
-        beginnings.selectExpr("left(term, n_letters) AS prefix", "term", "n_resources"),
-        typed.select("prefix").distinct(),
-        ["prefix"],
-        spread_by=["term"],
-    )
+    uses = postings_for(resource_index, completing_terms(resource_index, typed))
+    candidates = uses.groupBy("prefix", "term").agg(*exprs("count(DISTINCT resource_id) AS n_resources"))
     best = top_per_key(candidates, ["prefix"], "n_resources DESC, term", n)
     answers = join_salted(typed, best, ["prefix"], spread_by=["request_id"])
     return answers.select("request_id", "rank", "term", "n_resources")
 
 
-def search_ranked(resources: DataFrame, requests: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` resources with the best BM25 score among those that have every word of a request."""
+def search_ranked(resource_index: DataFrame, n_resources: int, requests: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` resources with the best BM25 score among those that have every word of a request.
+
+    ``n_resources`` counts the whole catalog, also the resources without any word, which the index does not know.
+    """
     wanted = with_computed(requests, "wanted", f"array_distinct({tokens('query_text')})")
     terms = wanted.selectExpr("request_id", "size(wanted) AS n_wanted", "explode(wanted) AS term")
-
-    # Every document also holds the empty term, so that the one pass over the texts gives the corpus totals too.
-    occurrences = resource_documents(resources).selectExpr(
-        "resource_id", "size(tokens) AS n_tokens", "explode(array_append(tokens, '')) AS term"
-    )
-    vocabulary = wanted.selectExpr("explode(array_append(wanted, '')) AS term").distinct()
-    relevant = join_lookup(occurrences, vocabulary, ["term"], spread_by=["resource_id"])
-    frequencies = materialize(relevant.groupBy("term", "resource_id", "n_tokens").agg(*exprs("count(*) AS f")))
-    n_documents, n_tokens = frequencies.where("term = ''").selectExpr("count(*)", "sum(n_tokens)").first()
-    mean_tokens = n_tokens / n_documents if n_tokens else 1.0
-
-    rarity = f"ln(({n_documents} - count + 0.5D) / (count + 0.5D))"
-    weights = frequencies.groupBy("term").count().selectExpr(
-        "term", f"IF({rarity} > 0, {rarity}, {BM25_MIN_IDF}D) AS idf"
-    )
-    weighted_terms = terms.join(weights, "term")
+    lengths = materialize(resource_index.groupBy("resource_id").agg(*exprs("sum(size(positions)) AS n_tokens")))
+    n_tokens = lengths.selectExpr("sum(n_tokens)").first()[0]
+    mean_tokens = n_tokens / n_resources if n_tokens else 1.0
+
+    relevant = postings_for(resource_index, terms.select("term").distinct())
+    frequencies = materialize(relevant.groupBy("term", "resource_id").agg(*exprs("sum(size(positions)) AS f")))
+    rarity = f"ln(({n_resources:d} - count + 0.5D) / (count + 0.5D))"
+    idf = f"IF({rarity} > 0, {rarity}, {BM25_MIN_IDF}D) AS idf"
+    weighted_terms = materialize(terms.join(frequencies.groupBy("term").count().selectExpr("term", idf), "term"))
     saturation = f"{BM25_K1}D * ({1 - BM25_B}D + {BM25_B}D * n_tokens / {mean_tokens!r}D)"
     # Adding the parts in sorted order gives equal documents exactly equal scores.
     scores = (
-        join_lookup(frequencies, weighted_terms, ["term"], spread_by=["resource_id"])
+        join_lookup(frequencies.join(lengths, "resource_id"), weighted_terms, ["term"], spread_by=["resource_id"])
         .groupBy("request_id", "n_wanted", "resource_id")
         .agg(*exprs(f"collect_list(idf * f * {BM25_K1 + 1}D / (f + {saturation})) AS parts"))
         .where("size(parts) = n_wanted")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalyard.jobs.catalog import store_catalog
+from portalyard.operators.catalog.envelopes import with_members
 from portalyard.sources.inputs import read_input, stream_input
 from portalyard.sources.scratch import scratch_folder
-from portalyard.streaming.catalog import alerting, applying_changes, count_changes, ingest_files
+from portalyard.streaming.catalog import alerting, apply_change_batch, count_changes, ingest_files
 from portalyard.streaming.feeds import catch_up
 from portalyard.streaming.profile import count_cell_types, type_profile
 
@@ -20,16 +22,17 @@ def stream_catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after a feed of inserts, updates and deletes that come late and twice."""
     out = scratch_folder(spark, "catalog")
-    merge_batch = applying_changes(read_input(spark, data_dir, "stored_resources"), out)
-    store = catch_up(stream_input(spark, data_dir, "resource_changes"), out, merge_batch)
-    return store.read("resources").drop("envelope")
+    store_catalog(read_input(spark, data_dir, "stored_resources"), out, indexes=())
+    store = catch_up(stream_input(spark, data_dir, "resource_changes"), out, apply_change_batch)
+    described = with_members(store.read("resources"), "n_columns").withColumnRenamed("change_id", "last_change_id")
+    return described.select("resource_id", "domain", "name", "description", "n_columns", "last_change_id")
 
 
 def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each saved search and resource that an incoming change makes match."""
     merge_batch = alerting(read_input(spark, data_dir, "search_requests"))
     store = catch_up(stream_input(spark, data_dir, "resource_changes"), scratch_folder(spark, "alerts"), merge_batch)
-    return store.read("alerts")
+    return store.read("alerts").select("request_id", "resource_id", "change_id", "changed_at")
 
 
 def stream_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

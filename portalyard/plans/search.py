@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from portalyard.jobs.upkeep import apply_change_batch, arrival_batches, index_tables, write_derived
+from portalyard.jobs.catalog import store_catalog
+from portalyard.jobs.search import answer_requests
+from portalyard.jobs.upkeep import arrival_batches, maintain_index, write_index
 from portalyard.operators.search import lookup, saved
 from portalyard.operators.search.index import COLUMN_INDEX, RESOURCE_INDEX, TextIndex
 from portalyard.sources.inputs import read_input, spread
@@ -23,13 +25,13 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_index(spark: SparkSession, data_dir: str, index: TextIndex) -> Store:
-    return write_derived(_stored(spark, data_dir), index_tables(index), scratch_folder(spark, "index"))
+    return write_index(_stored(spark, data_dir), index, scratch_folder(spark, "index"))
 
 
 def _maintained_index(spark: SparkSession, data_dir: str, index: TextIndex) -> DataFrame:
     store = _write_index(spark, data_dir, index)
     for batch in arrival_batches(read_input(spark, data_dir, "resource_changes"), _UPKEEP_BATCHES):
-        apply_change_batch(store, batch, index_tables(index))
+        maintain_index(store, index, batch)
     return store.read(index.name)
 
 
@@ -65,19 +67,26 @@ def search_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved search, the resources with all of its words and none of the excluded ones."""
-    return saved.search_boolean(_stored(spark, data_dir), _requests(spark, data_dir))
+    return saved.search_boolean(index_resources(spark, data_dir), _requests(spark, data_dir))
 
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved search, the columns whose description has it as an exact phrase."""
-    return saved.search_phrase(_stored(spark, data_dir), _requests(spark, data_dir))
+    return saved.search_phrase(index_columns(spark, data_dir), _requests(spark, data_dir))
 
 
 def search_completions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved search, the ten most widely used words that complete its last word."""
-    return saved.search_completions(_stored(spark, data_dir), _requests(spark, data_dir), n=10)
+    return saved.search_completions(index_resources(spark, data_dir), _requests(spark, data_dir), n=10)
 
 
 def search_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each saved search, the ten most relevant resources by BM25."""
-    return saved.search_ranked(_stored(spark, data_dir), _requests(spark, data_dir), n=10)
+    n_resources = read_input(spark, data_dir, "stored_resources").count()
+    return saved.search_ranked(index_resources(spark, data_dir), n_resources, _requests(spark, data_dir), n=10)
+
+
+def catalog_search_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each saved search, a page of ten hits over resources and columns, phrases first, from the stored indexes."""
+    store = store_catalog(read_input(spark, data_dir, "stored_resources"), scratch_folder(spark, "catalog"))
+    return answer_requests(store, _requests(spark, data_dir), "page", n=10)

@@ -1,6 +1,6 @@
 """Named tables in Spark's catalog.
 
-All tables made here are external, so attaching, replacing and dropping them never touches a file.
+All tables made here are external or views, so attaching, replacing and dropping them never touches a file.
 """
 
 from __future__ import annotations
@@ -8,13 +8,17 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from portalyard.functions.sql import identifier, literal
+from portalyard.session import run_together
 from portalyard.sources.store import Store
 
+_PARTS_COMMENT = "The current rows of a table that is stored in parts"
+
 
 def catalog_name(name: str) -> str:
     """``name`` reduced to the characters that Spark's catalog allows."""
@@ -48,9 +52,10 @@ def detach_table(spark: SparkSession, namespace: str, table: str) -> None:
     name = qualified(namespace, table)
     if not spark.catalog.tableExists(name):
         return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    found = spark.catalog.getTable(name)
+    if found.tableType != "EXTERNAL" and found.description != _PARTS_COMMENT:
         raise ValueError(f"{name} exists and is not an external table")
-    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP {'VIEW' if found.tableType == 'VIEW' else 'TABLE'} {name}")
 
 
 def attach_table(spark: SparkSession, namespace: str, table: str, location: str, schema: StructType) -> None:
@@ -60,7 +65,18 @@ def attach_table(spark: SparkSession, namespace: str, table: str, location: str,
 
 
 def attach_store(store: Store, namespace: str, tables: Iterable[str] | None = None) -> None:
-    """Point a namespace at the current version of a store's tables, by default all of them."""
+    """Point a namespace at the current version of a store's tables, by default all of them.
+
+    A table with pending upserts is shown as a view over its parts, so a small write never has to rewrite it.
+    """
+
+    def attach(table: str) -> None:
+        query = store.pending_sql(table)
+        if query is None:
+            attach_table(store.spark, namespace, table, store.location(table), store.read(table).schema)
+        else:
+            detach_table(store.spark, namespace, table)
+            store.spark.sql(f"CREATE VIEW {qualified(namespace, table)} COMMENT {literal(_PARTS_COMMENT)} AS {query}")
+
     create_namespace(store, namespace)
-    for table in store.names if tables is None else tables:
-        attach_table(store.spark, namespace, table, store.location(table), store.read(table).schema)
+    run_together(store.spark, *(partial(attach, table) for table in (store.names if tables is None else tables)))

@@ -26,6 +26,8 @@ from portalyard.sources.tsv import read_tsv, write_tsv
 # An upsert writes only its own rows, as one more part of the table. Beyond this many, parts are merged.
 MAX_PARTS = 16
 
+SPARE_KINDS = ("_exports", "_tables")
+
 _PART_NAME = re.compile(r"v\d+-[0-9a-f]{12}")
 
 
@@ -39,6 +41,10 @@ def _in_even_files(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance").sortWithinPartitions(*order) if order else rows.hint("rebalance")
 
 
+def _is_superseded(key: Sequence[str]) -> list[str]:
+    return [*(f"kept.{identifier(name)} <=> newer.{identifier(name)}" for name in key), "kept._part < newer._part"]
+
+
 @dataclass(frozen=True)
 class _Table:
     """``folders`` hold the rows, oldest first. ``replaced[n]`` holds the keys that part ``n + 1`` supersedes."""
@@ -81,6 +87,23 @@ class Store:
             raise ValueError(f"{name} has pending upserts; compact it first")
         return f"{self.root}/{folders[0]}"
 
+    def pending_sql(self, name: str) -> str | None:
+        """A query for the current rows of a table that is in several parts; None for one in one piece."""
+        table = self._tables[name]
+        if len(table.folders) == 1:
+            return None
+
+        def parts(folders: Sequence[str], names: Sequence[str], first: int) -> str:
+            paths = (identifier(f"{self.root}/{folder}") for folder in folders)
+            columns = ", ".join(map(identifier, names))
+            selects = (f"SELECT {columns}, {n} AS _part FROM parquet.{path}" for n, path in enumerate(paths, first))
+            return " UNION ALL ".join(selects)
+
+        rows = parts(table.folders, StructType.fromJson(table.schema).names, first=0)
+        keys = parts(table.replaced, table.key, first=1)
+        superseded = " AND ".join(_is_superseded(table.key))
+        return f"SELECT * EXCEPT (_part) FROM ({rows}) AS kept ANTI JOIN ({keys}) AS newer ON {superseded}"
+
     def read(self, name: str, schema_if_absent: StructType | str | None = None) -> DataFrame:
         """A table's current rows. Given a schema, a table that was never written reads as empty."""
         if name not in self and schema_if_absent is not None:
@@ -104,6 +127,7 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, as_tsv: bool = False) -> None:
         """Make ``rows`` the whole table, as Parquet or, for other tools, as tab-separated files."""
+        self._require_same_columns(name, rows)
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write_part(name, rows, as_tsv)], as_tsv)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> DataFrame:
@@ -114,6 +138,7 @@ class Store:
         """
         if name not in self:
             return self.replace(name, rows)
+        self._require_same_columns(name, rows)
         table = self._tables[name]
         if table.replaced and table.key != list(key):
             raise ValueError(f"{name} is keyed by {table.key}, not {list(key)}")
@@ -150,9 +175,14 @@ class Store:
             raise RuntimeError(f"another writer has committed version {self.version + 1} of {self.root}")
         self.version += 1
 
-    def spare_folder(self, name: str) -> str:
-        """A new path in the store's folder for files that are none of its tables; ``name`` starts with ``_``."""
-        return f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
+    def spare_folder(self, kind: str, use: str) -> str:
+        """A new path for files that are none of the store's tables, below one of the :data:`SPARE_KINDS`.
+
+        From the next commit on, the folder that was last given for the same ``use`` counts as unused.
+        """
+        folder = f"{kind}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        self.properties.setdefault("spare_folders", {})[use] = folder
+        return f"{self.root}/{folder}"
 
     def make_folder(self, path: str) -> None:
         """Create an empty folder."""
@@ -165,10 +195,19 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of stopped runs. They may be removed once no job is running."""
         used = {folder for table in self._tables.values() for folder in (*table.folders, *table.replaced)}
-        names = (name for name in self._children("") if not name.startswith("_"))
+        used |= set(self.properties.get("spare_folders", {}).values())
+        names = (name for name in self._children("") if name in SPARE_KINDS or not name.startswith("_"))
         written = (f"{name}/{part}" for name in names for part in self._children(name) if _PART_NAME.fullmatch(part))
         return sorted(f"{self.root}/{folder}" for folder in written if folder not in used)
 
+    def _require_same_columns(self, name: str, rows: DataFrame) -> None:
+        """Keep one job from overwriting another's table. To change a schema, forget the table first."""
+        if name in self:
+            schemas = StructType.fromJson(self._tables[name].schema), rows.schema
+            stored, given = ({column.simpleString() for column in schema} for schema in schemas)
+            if stored != given:
+                raise ValueError(f"{name} is stored with another schema: see {', '.join(sorted(stored ^ given))}")
+
     def _merge_parts(self, name: str) -> None:
         """Merge the upserts into one part. The first part is only rewritten once they have outgrown it."""
         table = self._tables[name]
@@ -184,8 +223,7 @@ class Store:
 
     def _current_rows(self, table: _Table, first_part: int) -> DataFrame:
         rows = self._numbered_parts(table.folders[first_part:], StructType.fromJson(table.schema), first_part)
-        same_key = [f"kept.{identifier(name)} <=> newer.{identifier(name)}" for name in table.key]
-        is_superseded = exprs(*same_key, "kept._part < newer._part")
+        is_superseded = exprs(*_is_superseded(table.key))
         return rows.alias("kept").join(self._replaced_keys(table).alias("newer"), is_superseded, "anti").drop("_part")
 
     def _replaced_keys(self, table: _Table) -> DataFrame:

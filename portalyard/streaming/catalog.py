@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs
 from portalyard.functions.times import utc_day_start
-from portalyard.jobs.upkeep import Derivations, apply_change_batch, write_derived
+from portalyard.jobs.catalog import apply_changes
 from portalyard.operators.catalog.changes import CHANGE_ORDER, IS_DELETE
 from portalyard.operators.catalog.crawls import catalog_files, entries, unusable_files
-from portalyard.operators.catalog.envelopes import with_members
 from portalyard.operators.ordering import first_per_key
-from portalyard.operators.search.saved import boolean_matches, resource_documents
+from portalyard.operators.search.index import RESOURCE_INDEX, index_resources
+from portalyard.operators.search.saved import search_boolean
 from portalyard.session import run_together
 from portalyard.sources.store import Store
 from portalyard.streaming.feeds import MergeBatch, first_deliveries, merge_into, summing
@@ -42,31 +43,18 @@ def ingest_files(store: Store, crawls: DataFrame) -> None:
     store.commit()
 
 
-def _resource_rows(resources: DataFrame) -> DataFrame:
-    members = ("name", "description", "n_columns")
-    described = with_members(resources, *members)
-    return described.selectExpr("resource_id", "domain", "envelope", *members, "change_id AS last_change_id")
-
-
-def applying_changes(resources: DataFrame, out: str, also: Derivations | None = None) -> MergeBatch:
-    """The merge that applies changes to ``resources``, and to any further tables, such as indexes, in ``also``.
-
-    A new store at ``out`` is first filled from the given resource table. An existing one is continued.
-    """
-    tables = {"resources": _resource_rows, **(also or {})}
-    if "resources" not in Store(resources.sparkSession, out):
-        write_derived(resources, tables, out)
-    return partial(apply_change_batch, tables=tables)
+def apply_change_batch(store: Store, changes: DataFrame) -> None:
+    """Apply changes to a catalog, whichever job has made it. Only the stored rows near the batch's ids are read."""
+    apply_changes(store, changes, validate=False)
 
 
 def alerting(requests: DataFrame) -> MergeBatch:
     """The merge that keeps, in ``alerts``, the earliest change by which each resource matched each saved search."""
-    key = ["request_id", "resource_id"]
+    key, by_change = ["resource_id", "request_id"], replace(RESOURCE_INDEX, key=("resource_id", *CHANGE_ORDER))
 
     def merge_batch(store: Store, changes: DataFrame) -> None:
-        documents = resource_documents(changes.where(f"NOT {IS_DELETE}"))
-        matches = boolean_matches(documents, ["resource_id", *CHANGE_ORDER], requests)
-        alerts = matches.select(*key, "change_id", "changed_at")
+        matches = search_boolean(index_resources(changes.where(f"NOT {IS_DELETE}"), by_change), requests, by_change.key)
+        alerts = matches.select("request_id", "resource_id", "change_id", "changed_at")
         merge_into(store, "alerts", key, alerts, partial(first_per_key, key=key, order_by=CHANGE_ORDER))
         store.commit()
 

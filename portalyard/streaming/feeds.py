@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from portalyard.functions.sql import exprs
+from portalyard.operators.joins import near_values
 from portalyard.sources.scratch import materialize
-from portalyard.sources.store import Store
+from portalyard.sources.store import Store, kept_sorted_by
 
 # Merges one batch into the store and commits it.
 MergeBatch = Callable[[Store, DataFrame], None]
@@ -42,14 +43,17 @@ def catch_up(feed: DataFrame, out: str, merge_batch: MergeBatch) -> Store:
 def merge_into(
     store: Store, table: str, key: Sequence[str], rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Upsert ``combine`` of the new rows and the stored rows with their keys. It must leave one row per key."""
+    """Upsert ``combine`` of the new rows and the stored rows with their keys. It must leave one row per key.
+
+    The table is kept sorted by its first key column, so a small batch reads only the pages that it touches.
+    """
     if table not in store:
-        store.write(table, combine(rows))
+        store.write(table, kept_sorted_by(combine(rows), key[0]))
         return
     new = materialize(combine(rows))
     same_key = exprs(*(f"stored.{name} <=> new.{name}" for name in key))
-    touched = store.read(table).alias("stored").join(new.alias("new"), same_key, "semi")
-    store.upsert(table, combine(touched.unionByName(new)), key)
+    touched = near_values(store.read(table), new, key[0]).alias("stored").join(new.alias("new"), same_key, "semi")
+    store.upsert(table, kept_sorted_by(combine(touched.unionByName(new)), key[0]), key)
 
 
 def first_deliveries(store: Store, batch: DataFrame, number: str, within: Sequence[str] = ()) -> DataFrame:
@@ -63,8 +67,10 @@ def first_deliveries(store: Store, batch: DataFrame, number: str, within: Sequen
         "*", f"shiftright({number}, 6) AS word", f"shiftleft(1L, int({number} & 63)) AS bit"
     )
     delivered = store.read("delivered", marked.selectExpr(*key, "bit AS bits").schema)
-    fresh = materialize(marked.join(delivered, key, "left").where("coalesce(bits, 0) & bit = 0"))
-    store.upsert("delivered", fresh.groupBy(*key).agg(*exprs("bit_or(bit | coalesce(bits, 0)) AS bits")), key)
+    known = marked.join(near_values(delivered, marked, key[0]) if "delivered" in store else delivered, key, "left")
+    fresh = materialize(known.where("coalesce(bits, 0) & bit = 0"))
+    words = fresh.groupBy(*key).agg(*exprs("bit_or(bit | coalesce(bits, 0)) AS bits"))
+    store.upsert("delivered", kept_sorted_by(words, key[0]), key)
     return fresh.select(*batch.columns)
 
 

@@ -137,3 +137,23 @@ def search_ranked(tables):
         best = sorted(scores, key=lambda key: (-scores[key], key))[:10]
         rows += [(request["request_id"], rank, key, scores[key]) for rank, key in enumerate(best, 1)]
     return rows
+
+
+def catalog_search_page(tables):
+    def texts_of(value):
+        of_columns = (text for c in columns(value) for text in (c.field_name, c.name, c.description))
+        return [tokens(text) for text in (*_texts(value).values(), *of_columns)]
+
+    resources = [(r.id, member(r.value, "resource.name"), texts_of(r.value)) for r in stored(tables).values()]
+    rows = []
+    for request in (request for request in tables["search_requests"] if tokens(request["query_text"])):
+        (*whole, last), excluded, hits = tokens(request["query_text"]), set(tokens(request["excluded_text"])), []
+        for key, name, texts in resources:
+            words = [word for text in texts for word in text]
+            completions = sorted({word for word in words if word.startswith(last)})
+            if completions and set(whole) <= set(words) and excluded.isdisjoint(words):
+                n_phrases = sum(len(phrase_starts(text, [*whole, end])) for text in texts for end in completions)
+                hits.append((key, name, n_phrases, sum(word in whole + completions for word in words), completions))
+        best = sorted(hits, key=lambda hit: (-hit[2], -hit[3], hit[0]))[:10]
+        rows += [(request["request_id"], rank, *hit, len(hits)) for rank, hit in enumerate(best, 1)]
+    return rows

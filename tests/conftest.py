@@ -23,8 +23,14 @@ class Data:
         return self.folder
 
 
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def _sample(name):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    folder = data_folder(name)
     return Data(folder, {table: pq.read_table(f"{folder}/{table}.parquet").to_pylist() for table in SCHEMAS})
 
 

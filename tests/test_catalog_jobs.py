@@ -5,9 +5,10 @@ from datetime import date
 
 import pytest
 
-from portalyard.jobs import backup, ingest, load, merge, typed_tables, upkeep
-from portalyard.operators.catalog.blobs import upsert_blobs
+from portalyard.jobs import backup, catalog, ingest, load, merge, typed_tables, upkeep
+from portalyard.jobs.search import search_catalog, search_catalog_resources
 from portalyard.operators.catalog.listings import catalog_manifest
+from portalyard.operators.catalog.resources import FLAT_VIEWS
 from portalyard.operators.constraints import ConstraintError
 from portalyard.operators.search import index, lookup
 from portalyard.sources.namespace import table_names, unused_namespace
@@ -26,18 +27,20 @@ def stored_rows(*envelopes):
     return rows("stored_resources", *((e["resource"]["id"], e["metadata"]["domain"], json.dumps(e)) for e in envelopes))
 
 
-def test_the_blob_upsert_rules(spark):
-    stored = ["changed", "touched", "same time", "older", "deleted", "unreadable"]
-    blobs = spark.createDataFrame(
-        [(path, 10, b"x", sha1(b"x")) for path in stored], ["path", "mtime", "blob", "blob_checksum"]
-    )
+def test_the_blob_upsert_rules(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+
+    def blobs_after(files):
+        ingest.stage_blobs(store, ingest.Crawl.of_table(spark.createDataFrame(files, ["path", "mtime", "content"])))
+        return store.read("blobs").drop("crawl_no")
+
+    stored = [(path, 10, b"x") for path in ("changed", "touched", "same time", "older", "deleted", "unreadable")]
     on_disk = [("new", 10, b"y"), ("time 0", 0, b"y"), ("changed", 20, b"y"), ("touched", 20, b"x")]
     on_disk += [("same time", 10, b"y"), ("older", 5, b"y"), ("unreadable", 20, None)]
-    files = spark.createDataFrame(on_disk, ["path", "mtime", "content"])
-    once = upsert_blobs(blobs, files)
-    expected = [("new", 10, b"y"), ("changed", 20, b"y"), *((path, 10, b"x") for path in stored[1:])]
-    assert_rows(once.drop("blob_checksum"), expected)
-    assert_rows(upsert_blobs(once, files), rows_of(once))
+    blobs_after(stored)
+    expected = [("new", 10, b"y"), ("changed", 20, b"y"), *stored[1:]]
+    for _ in range(2):
+        assert_rows(blobs_after(on_disk), [(*file, sha1(file[-1])) for file in expected])
 
 
 def test_only_newer_files_of_a_folder_are_read(spark, tmp_path):
@@ -51,9 +54,11 @@ def test_only_newer_files_of_a_folder_are_read(spark, tmp_path):
         requested.extend(row.path for row in chosen.collect())
         return crawl.read(chosen)
 
-    files = ingest.stage_blobs(Store(spark, out), ingest.Crawl(crawl.listing, recording_read))
+    store = Store(spark, out)
+    files = ingest.stage_blobs(store, ingest.Crawl(crawl.listing, recording_read))
     assert requested == ["a/a.json"]
-    assert_rows(files.select("path", "content"), [("a/a.json", b"1"), ("b.json", b"1")])
+    assert_rows(files.select("path", "content"), [("a/a.json", b"1")])
+    assert_rows(store.read("blobs").select("path", "blob"), [("a/a.json", b"1"), ("b.json", b"1")])
 
 
 def test_an_ingest_goes_on_after_its_last_committed_crawl(spark, table, odd, tmp_path, stop_at_commit):
@@ -79,20 +84,20 @@ def test_a_folder_loads_into_a_namespace_once_however_often_it_runs(spark, tmp_p
     for _ in range(2):
         store = load.load_catalog(crawl, out, namespace)
     tables = ["column_index", "columns", "domains", "quarantine", "resource_index", "resources"]
-    assert table_names(spark, namespace) == tables
+    assert table_names(spark, namespace) == sorted([*tables, *FLAT_VIEWS])
     resources = spark.table(f"{namespace}.resources")
     assert_rows(resources.select("resource_id", "domain"), [("aaaa-0001", "a"), ("aaaa-0002", "b")])
     reasons = [("bad_json",), ("missing_description",), ("missing_id",), ("repeated_id",)]
     assert_rows(spark.table(f"{namespace}.quarantine").select("reason"), reasons)
 
     def search(words, **options):
-        return load.search_catalog(store, words, **options).select("resource_name", "highlighted")
+        return search_catalog(store, words, **options).select("resource_name", "highlighted")
 
     assert_rows(search("SQFT", limit=1), [("Lots", "Area (<b>SqFt</b>)")])
     assert_rows(search("sqft water", markers=("[", "]")), [("Wells", "[Water] depth, not [sqft]")])
     assert_rows(search("lot", field="field_name"), [("Lots", "<b>lot</b>_area")])
     assert_rows(search("?!"), [])
-    assert_rows(load.search_catalog_resources(store, "wells"), [("aaaa-0002", "b", "<b>Wells</b>", None, 1)])
+    assert_rows(search_catalog_resources(store, "wells"), [("aaaa-0002", "b", "<b>Wells</b>", None, 1)])
 
 
 def test_a_strict_load_publishes_nothing_if_a_row_is_rejected(spark, table, tmp_path):
@@ -118,36 +123,37 @@ def test_large_portals_are_requested_in_pages(spark):
 
 
 def test_a_merge_replaces_columns_as_a_set_and_can_be_repeated(table, tmp_path):
-    store = merge.store_catalog(table("stored_resources", stored_rows(LOTS, WELLS)), str(tmp_path))
+    store = catalog.store_catalog(table("stored_resources", stored_rows(LOTS, WELLS)), str(tmp_path))
     narrowed = envelope("aaaa-0001", "moved", [("Note", "Text", "")])
     emptied, added = envelope("aaaa-0002", "b"), envelope("aaaa-0003", "b", [("Id", "Text", "")])
     crawl = [("a.json", 1, 1, catalog_file(narrowed, emptied, added, {})), ("b.json", 1, 1, b"\xff")]
     files = table("crawl_files", rows("crawl_files", *crawl))
     for actions in (["inserted", "updated", "updated"], ["unchanged"] * 3):
-        assert sorted(row.action for row in merge.merge_crawl(store, files).collect()) == actions
+        assert sorted(row.action for row in merge.merge_crawl(store, files, keep_domains=True).collect()) == actions
         assert_rows(store.read("columns").select("resource_id", "name"), [("aaaa-0001", "Note"), ("aaaa-0003", "Id")])
-        assert_rows(store.read("domains"), [("a",), ("b",), ("moved",)])
-        assert_rows(store.read("quarantine"), [("a.json", 3, "missing_id"), ("b.json", None, "bad_encoding")])
+        assert_rows(store.read("domains"), [("a", 0), ("b", 2), ("moved", 1)])
+        rejected = store.read("quarantine").select("path", "pos", "reason")
+        assert_rows(rejected, [("a.json", 3, "missing_id"), ("b.json", None, "bad_encoding")])
 
 
 def test_batches_of_changes_may_be_reordered_and_replayed(table, odd, tmp_path):
-    tables = upkeep.index_tables(index.RESOURCE_INDEX, index.COLUMN_INDEX)
-    store = upkeep.write_derived(table("stored_resources", odd.tables["stored_resources"]), tables, str(tmp_path))
+    store = catalog.store_catalog(table("stored_resources", odd.tables["stored_resources"]), str(tmp_path))
     first, second, third = upkeep.arrival_batches(table("resource_changes", odd.tables["resource_changes"]), 3)
     for batch in (third, first, second, first):
-        upkeep.apply_change_batch(store, batch, tables)
+        catalog.apply_changes(store, batch)
     assert_rows(store.read("resource_index"), expected_search.resource_index_upkeep(odd.tables))
     assert_rows(store.read("column_index"), expected_search.column_index_upkeep(odd.tables))
 
 
-def test_an_updated_index_equals_a_rebuilt_one(spark):
+def test_an_updated_index_equals_a_rebuilt_one(spark, tmp_path):
     def texts(*tuples):
         return spark.createDataFrame(list(tuples), "resource_id string, name string, description string")
 
     kept, new = ("c", "Kept", None), ("a", "New new", "Water")
-    postings = index.build_index(texts(("a", "Old", "Water"), ("b", "Gone", "Water"), kept), index.RESOURCE_INDEX)
-    old_keys = spark.createDataFrame([("a",), ("b",)], "resource_id string")
-    updated = index.index_update(postings, old_keys, texts(new), index.RESOURCE_INDEX)
+    store, old_keys = Store(spark, str(tmp_path)), spark.createDataFrame([("a",), ("b",)], "resource_id string")
+    for written in (texts(("a", "Old", "Water"), ("b", "Gone", "Water"), kept), texts(new)):
+        upkeep.update_index(store, index.RESOURCE_INDEX, written, old_keys)
+    updated = store.read("resource_index")
     assert_rows(updated, rows_of(index.build_index(texts(kept, new), index.RESOURCE_INDEX)))
     assert_rows(lookup.match(updated, ["resource_id"], "new WATER"), [("a",)])
     assert_rows(lookup.match(updated, ["resource_id"], "water", field="name"), [])

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from portalyard.jobs.catalog import store_catalog
+from portalyard.operators.catalog.envelopes import with_members
 from portalyard.sources.inputs import read_input, stream_input
 from portalyard.streaming import catalog, profile
 from portalyard.streaming.feeds import catch_up
@@ -56,9 +58,10 @@ def test_ingesting_catalog_files(run_roughly, odd):
 
 
 def test_applying_changes(spark, run_roughly, odd, tmp_path):
-    resources = read_input(spark, odd.folder, "stored_resources")
-    store = run_roughly("resource_changes", catalog.applying_changes(resources, str(tmp_path / "out")))
-    assert_rows(store.read("resources").drop("envelope"), expected.stream_catalog_changes(odd.tables))
+    store_catalog(read_input(spark, odd.folder, "stored_resources"), str(tmp_path / "out"), indexes=())
+    resources = with_members(run_roughly("resource_changes", catalog.apply_change_batch).read("resources"), "n_columns")
+    described = resources.select("resource_id", "domain", "name", "description", "n_columns", "change_id")
+    assert_rows(described, expected.stream_catalog_changes(odd.tables))
 
 
 def test_alerting(spark, run_roughly, odd):
