@@ -47,13 +47,16 @@ def split_fields(record: str, delimiter: str) -> str:
     return f"""IF(contains({record}, '"'), {quoted}, {plain})"""
 
 
-def ends_inside_quotes(line: str, delimiter: str, starts_inside: bool) -> str:
-    """Whether a line of a file stops within a quoted field, so that its record goes on in the next line."""
-    mark = _escaped(delimiter)
-    unfinished = f'(?:{_field(mark)}{mark})*+"{_INSIDE_QUOTES}'
-    if starts_inside:
-        return f"""(NOT contains({line}, '"') OR {matches(line, f'{_INSIDE_QUOTES}(?:"{mark}{unfinished})?')})"""
-    return f"""(contains({line}, '"') AND {matches(line, unfinished)})"""
+def line_patterns(delimiter: str) -> tuple[str, str, str]:
+    """Patterns for whole lines of a file: one that opens a quoted field, one that leaves one open, one that ends it.
+
+    The first starts a record and the others continue one. A line that fits neither of those breaks the quoting rule.
+    """
+    if len(delimiter) != 1 or not delimiter.isascii():
+        raise ValueError(f"the delimiter must be one ASCII character, not {delimiter!r}")
+    mark = rf"\x{ord(delimiter):02x}"
+    opening = f'(?:{_field(mark)}{mark})*+"{_INSIDE_QUOTES}'
+    return opening, f'{_INSIDE_QUOTES}(?:"{mark}{opening})?', rf'{_INSIDE_QUOTES}"(?:{mark}{_field(mark)})*+\r?'
 
 
 def tsv_line(cells: str) -> str:

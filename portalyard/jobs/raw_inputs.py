@@ -39,7 +39,7 @@ def read_layout_docs(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_crawl_files(spark: SparkSession, folder: str) -> DataFrame:
     """``crawl_files`` with a download folder as crawl 1. Only JSON files are read; the others are just listed."""
-    listing = materialize(list_files(spark, folder))
+    listing = list_files(spark, folder)
     is_json_file = listing.path.ilike("%.json")
     files = read_blobs(listing.where(is_json_file), folder)
     everything = files.unionByName(listing.where(~is_json_file), allowMissingColumns=True)
@@ -50,6 +50,7 @@ _FOLDER_READERS = {
     "domain_lists": read_domain_lists,
     "notebooks": read_notebooks,
     "layout_docs": read_layout_docs,
+    "codebook_docs": read_layout_docs,
     "crawl_files": read_crawl_files,
     "dataset_records": read_records,
 }

@@ -14,6 +14,8 @@ INPUT_SCHEMAS = {
     ),
     "dataset_records": "path string, record_no bigint, record_text string",
     "layout_docs": "doc_id bigint, resource_id string, layout_xml string",
+    "codebook_docs": "doc_id bigint, resource_id string, layout_xml string",
+    "dataset_editions": "path string, edition_no int, record_no bigint, record_text string",
     "notebooks": "notebook_id bigint, body string",
     "schema_routes": "domain string, schema_name string",
     "search_requests": "request_id bigint, query_text string, excluded_text string",

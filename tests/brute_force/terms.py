@@ -189,6 +189,22 @@ def split(record, delimiter):
         i += 1
 
 
+def records_in(text, delimiter):
+    """The records of a file. Lines are joined while a quote is open, unless that never gives a well-formed record."""
+    lines, records, start = text.removesuffix("\n").split("\n"), [], 0
+    while start < len(lines):
+        end = start + 1
+        while end < len(lines) and not split(open_text := "\n".join(lines[start:end]), delimiter):
+            if not split(open_text + '"', delimiter):
+                break
+            end += 1
+        if not split("\n".join(lines[start:end]).removesuffix("\r"), delimiter):
+            end = start + 1
+        records.append("\n".join(lines[start:end]).removesuffix("\r"))
+        start = end
+    return records
+
+
 def value_of(cell):
     return (cell or "").strip(" ") or None
 
