@@ -31,7 +31,7 @@ def _hashed_blocks(rows: DataFrame) -> DataFrame:
     return with_computed(blocks, "columns", columns)
 
 
-def _block_pairs(blocks: DataFrame, n_determinants: int | None) -> DataFrame:
+def _block_pairs(blocks: DataFrame) -> DataFrame:
     """``(path, n, a, b, groups)``: how many distinct value pairs each block has in its columns ``a <= b``."""
     # Beside a unique or a constant column, the count is known without looking at the values.
     groups = """IF(greatest(a.groups, b.groups) = n OR least(a.groups, b.groups) = 1 OR a.cid = b.cid,
@@ -41,22 +41,21 @@ def _block_pairs(blocks: DataFrame, n_determinants: int | None) -> DataFrame:
         struct(a.cid, a.groups, a.nulls, a.own[0] AS first) AS a,
         struct(b.cid, b.groups, b.nulls, b.own[0] AS first) AS b,
         {groups} AS groups)"""
-    determinants = "columns" if n_determinants is None else f"slice(columns, 1, {n_determinants:d})"
-    pairs = f"transform({determinants}, a -> transform(slice(columns, a.cid + 1, size(columns)), b -> {pair}))"
+    pairs = f"transform(columns, a -> transform(slice(columns, a.cid + 1, size(columns)), b -> {pair}))"
     return blocks.selectExpr("path", "n", f"inline(flatten({pairs}))")
 
 
-def screen_pairs(rows: DataFrame, n_determinants: int | None = None) -> DataFrame:
+def screen_pairs(rows: DataFrame) -> DataFrame:
     """What the blocks of each dataset show about each ordered pair of columns ``a`` and ``b``, which may be the same.
 
     ``n_rows``, ``n_blocks``, ``a_nulls``, ``b_nulls`` and ``b_varies`` are exact. The others are lower bounds:
     ``a_groups`` (distinct values), ``a_repeats`` and ``pair_repeats`` (rows that repeat an earlier one) and
-    ``min_violations`` (rows to remove for ``a`` to determine ``b``). ``a`` is one of the first ``n_determinants``.
+    ``min_violations`` (rows to remove for ``a`` to determine ``b``).
     """
-    one_way = _block_pairs(_hashed_blocks(rows), n_determinants)
+    one_way = _block_pairs(_hashed_blocks(rows))
     both_ways = one_way.selectExpr("path", "n", "groups", "stack(2, a, b, nullif(b, a), a) AS (a, b)")
     return (
-        both_ways.where("a IS NOT NULL" if n_determinants is None else f"a.cid < {n_determinants:d}")
+        both_ways.where("a IS NOT NULL")
         .groupBy(*exprs("path", "a.cid AS a", "b.cid AS b"))
         .agg(
             *exprs(
