@@ -1,121 +1,193 @@
 """Rows about the same firm or address, in datasets that share no key.
 
-Spellings are first brought to a standard form, which settles case, accents, punctuation and abbreviations. Forms
-that are one slip of the pen apart meet on the texts they leave when one letter is deleted. There each is compared
-only with the commonest form, never with all others. Names are linked within a portal, as street and trading
-names recur from town to town.
+Spellings are first brought to a standard form, which settles case, accents, punctuation, abbreviations, word order and
+legal forms. Forms that are one slip of the pen apart meet on the texts they leave when one letter is deleted, so no
+form is compared with all others. Where the slip could as well be another name, the rows' other fields decide. Names are
+linked within a portal, as street and trading names recur from town to town.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from portalyard.functions.sql import exprs, matches, translated, with_computed
+from portalyard.functions.spelling import deletion_hashes, is_swap, slips_between
+from portalyard.functions.sql import exprs, let, literal, literals, matches, translated, with_computed
 from portalyard.functions.text import plain_words, tokens
-from portalyard.operators.datasets.records import discover_datasets, value_rows
-from portalyard.operators.graph import connected_components
+from portalyard.operators.datasets.records import (
+    body_records,
+    columns_of,
+    discover_datasets,
+    field_values,
+    value_rows,
+    with_fields,
+)
+from portalyard.operators.graph import least_reachable
 from portalyard.operators.joins import join_lookup, join_salted
 from portalyard.operators.ordering import first_per_key
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize
 
 # The column names, as plain words, that hold each part of a mention.
-FIRM_COLUMN = "(?:firm|company|business|contractor|vendor|supplier|organi[sz]ation)(?: name)?|(?:trading|legal) name"
-STREET_COLUMN = "street(?: name)?|str name|road name"
-HOUSE_NUMBER_COLUMN = "(?:house|door|street) (?:number|no|num)"
-ADDRESS_COLUMN = "(?:street |site |full )?address"
+COLUMN_NAMES = {
+    "firm": "(?:.* )?(?:firm|company|business|(?:sub)?contractor|vendor|supplier|licensee|employer|organi[sz]ation)"
+    "(?: name)?|(?:trading|legal) name",
+    "house": "(?:.* )?(?:house|door|street) (?:number|no|num)",
+    "street": "(?:.* )?street(?: name)?|str name|road name",
+    "address": "(?!(?:.* )?(?:e ?mail|ip|web) )(?:.* )?address",
+}
 
-# Abbreviations in street and firm names, with the word that each stands for.
+# Abbreviations in street names, with the word that each stands for.
 ABBREVIATIONS = {
     "av": "avenue",
     "ave": "avenue",
     "blvd": "boulevard",
-    "co": "company",
-    "corp": "corporation",
-    "inc": "incorporated",
     "ln": "lane",
-    "ltd": "limited",
     "rd": "road",
     "sq": "square",
     "st": "street",
     "str": "strasse",
 }
 
-# Shorter names differ by one letter too easily, and longer text is no name. Both still link by their standard form.
-_NAME_LENGTHS = (6, 200)
+# The legal forms that a firm's name may or may not be written with, and the words that street names end in.
+LEGAL_FORMS = "co company corp corporation gmbh inc incorporated limited llc llp ltd plc".split()
+STREET_WORDS = "avenue ave boulevard blvd gasse lane platz road rd square st strasse straße street way weg".split()
+
+# Two forms that are a slip apart are surely one name if this share of their letters is the same.
+MIN_SIMILARITY = 0.85
 
-# A replaced letter often makes another real name, so it only counts as a slip if the form is this much rarer.
+# A replaced letter, or another first one, often makes another real name. It is a sure slip only if this much rarer.
 _RARITY_OF_A_WRONG_LETTER = 20
 
-_SCOPE = ("portal", "kind")
+# Another field of a row tells its name apart if its value stands beside at most this many forms.
+_MAX_FORMS_OF_A_CLUE = 4
 
+_SCOPE = ["portal", "kind"]
+_ROW = ["path", "record_no"]
+_LOOKS = {
+    "firm": rf"(?i)[ ,](?:{'|'.join(LEGAL_FORMS)})\.?\z",
+    "street": rf"(?iu)(?: (?:{'|'.join(STREET_WORDS)})|stra(?:ss|ß)e)\.?(?: \d+\w?)?\z",
+}
+_NUMBER_FIRST, _NUMBER_LAST = r"(?s)\A([0-9][^ ]*+) ++(.+)", r"(?s)\A(.*[^ ]) ++([0-9][^ ]*+)\z"
 
-def _standard_form(text: str) -> str:
-    words = tokens(f"replace({text}, '&', ' and ')")
-    spelled_out = f"coalesce(nullif({translated('_word', ABBREVIATIONS, '')}, ''), _word)"
-    return f"replace(array_join(transform({words}, _word -> {spelled_out}), ' '), 'ß', 'ss')"
+
+def _mention_columns(records: DataFrame) -> DataFrame:
+    """The datasets that have firm or address columns, known by their names or else by most of their values."""
+    values = field_values(with_fields(spread(body_records(records), "path", "record_no")))
+    endings = values.selectExpr("path", "cid", "right(value, 24) AS ending")
+    looks = (
+        f"WHEN 2 * count_if(ending RLIKE {literal(look)}) > count(ending) THEN '{role}'"
+        for role, look in _LOOKS.items()
+    )
+    by_values = endings.groupBy("path", "cid").agg(*exprs(f"CASE {' '.join(looks)} END AS look"))
+    names = (
+        f"WHEN {matches('words', f'(?:{pattern})(?: [0-9]+)?')} THEN '{role}'" for role, pattern in COLUMN_NAMES.items()
+    )
+    datasets = discover_datasets(records).selectExpr("*", "labels[0] AS first_label")
+    columns = with_computed(columns_of(datasets), "words", plain_words("name")).join(by_values, ["path", "cid"], "left")
+    roles = (
+        columns.selectExpr("*", f"CASE {' '.join(names)} ELSE look END AS role")
+        .where("role IS NOT NULL")
+        .groupBy("path", "portal", "n_columns", "first_label")
+        .agg(*exprs("collect_list(struct(cid, role)) AS roles"))
+    )
+    houses = "transform(filter(roles, one -> one.role = 'house'), one -> struct(abs(one.cid - own.cid), one.cid))"
+    described = f"""transform(filter(roles, own -> own.role != 'house'), own -> struct(
+        own.cid,
+        IF(own.role = 'firm', 'firm', 'address') AS kind,
+        IF(own.role = 'street', array_min({houses}).cid, NULL) AS house_cid)) AS columns"""
+    return roles.selectExpr("path", "portal", "n_columns", "first_label", described).where("size(columns) > 0")
 
 
 def mentions(records: DataFrame) -> DataFrame:
-    """``(portal, kind, path, record_no, house_number, name)`` for each firm and each address in a data row."""
-    parts = {"firm": FIRM_COLUMN, "street": STREET_COLUMN, "house": HOUSE_NUMBER_COLUMN, "address": ADDRESS_COLUMN}
-    named = with_computed(discover_datasets(records), "plain_names", f"transform(names, name -> {plain_words('name')})")
-    places = (
-        f"int(array_position(transform(plain_names, name -> {matches('name', pattern)}), true)) - 1 AS {part}_cid"
-        for part, pattern in parts.items()
+    """``(portal, kind, path, record_no, cid, mention, house_number, name, clues)`` for each firm and each address.
+
+    A house number may stand in a column of its own, or at either end of the street. ``clues`` are hashes of the row's
+    other values, but for very short ones.
+    """
+    rows = value_rows(records, materialize(_mention_columns(records))).where("NOT lower(row_values[0]) <=> first_label")
+    listed = rows.selectExpr("*", "inline(columns)")
+    cells = listed.selectExpr("*", "row_values[cid] AS text", "row_values[house_cid] AS house")
+
+    def parts(pattern: str, number: int, name: int) -> str:
+        groups = (f"regexp_extract(text, {literal(pattern)}, {group})" for group in (number, name))
+        return f"WHEN text RLIKE {literal(pattern)} THEN array({', '.join(groups)})"
+
+    split = f"""CASE
+        WHEN kind = 'firm' OR house IS NOT NULL THEN array(coalesce(house, ''), text)
+        {parts(_NUMBER_FIRST, 1, 2)} {parts(_NUMBER_LAST, 2, 1)}
+        ELSE array('', text)
+    END"""
+    others = "filter(row_values, (value, at) -> at != cid AND NOT at <=> house_cid AND length(value) > 3)"
+    return with_computed(cells.where("text IS NOT NULL"), "parts", split).selectExpr(
+        *_SCOPE,
+        "path",
+        "record_no",
+        "cid",
+        "concat_ws(' ', house, text) AS mention",
+        "parts[0] AS house_number",
+        "parts[1] AS name",
+        f"array_distinct(transform({others}, value -> xxhash64(portal, kind, lower(value)))) AS clues",
     )
-    datasets = named.selectExpr("path", "portal", "n_columns", "labels[0] AS first_label", *places).where(
-        "firm_cid >= 0 OR address_cid >= 0 OR least(street_cid, house_cid) >= 0"
+
+
+def _spellings(found: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with its count ``n``, its standard ``words``, and the id of their ``form``."""
+    spelled_out = f"coalesce(nullif({translated('_word', ABBREVIATIONS, '')}, ''), replace(_word, 'ß', 'ss'))"
+    all_words = f"""transform({tokens("replace(name, '&', ' and ')")}, _word -> {spelled_out})"""
+    telling = f"filter(_all, _word -> kind != 'firm' OR _word NOT IN ({literals(LEGAL_FORMS)}))"
+    words = let("_all", all_words, f"filter(array({telling}, _all, array(name)), _some -> size(_some) > 0)[0]")
+    counted = with_computed(found.groupBy(*_SCOPE, "name").agg(*exprs("count(*) AS n")), "words", words)
+    return counted.selectExpr("*", "md5(to_json(concat(array(portal, kind), sort_array(words)))) AS form")
+
+
+def _slips(spellings: DataFrame) -> DataFrame:
+    """``(form, intended, n, n_intended, is_sure)`` for each form and each commoner one that is a slip away."""
+    forms = spellings.groupBy("form", *_SCOPE).agg(*exprs("sum(n) AS n", "max_by(words, struct(n, words)) AS words"))
+    rest = "xxhash64(portal, kind, sort_array(filter(words, (other, place) -> place != at)))"
+    of_words = f"transform(words, (word, at) -> struct(word, {rest} AS rest, {deletion_hashes('word')} AS hashes))"
+    letters = "array_join(words, '')"
+    unspaced = f"struct({letters} AS word, xxhash64(portal, kind) AS rest, array(xxhash64({letters})) AS hashes)"
+    blocks = forms.selectExpr("*", f"inline(array_append({of_words}, {unspaced}))").selectExpr(
+        f"struct(n, length({letters}) AS length, form, word) AS own", "rest", "explode(hashes) AS hash"
     )
-    is_repeated_header = "lower(row_values[0]) <=> first_label"
-    values = value_rows(records, materialize(datasets)).where(f"NOT {is_repeated_header}")
-    found = values.selectExpr("*", *(f"get(row_values, {part}_cid) AS {part}" for part in parts))
-    in_two_columns = "house IS NOT NULL AND street IS NOT NULL"
-    numbered = "'(?s)^([0-9][^ ]*) +(.+)'"
-    both = f"""stack(2,
-        'firm', '', firm,
-        'address',
-        IF({in_two_columns}, house, regexp_extract(address, {numbered}, 1)),
-        IF({in_two_columns}, street, regexp_extract(address, {numbered}, 2))) AS (kind, house_number, name)"""
-    return found.selectExpr("portal", "path", "record_no", both).where("name != ''")
-
-
-def _slips(forms: DataFrame) -> DataFrame:
-    """``(portal, kind, form, intended)`` for each form that is best explained as a slip for a commoner one."""
-    shortened = "concat(left(form, at), substring(form, at + 2))"
-    blocks = f"array_distinct(transform(sequence(0, length(form)), at -> xxhash64(portal, kind, {shortened})))"
-    names = forms.where("length(form) BETWEEN {} AND {}".format(*_NAME_LENGTHS))
     # A block holds the forms that one inserted letter makes of its text, which bounds its size.
-    by_use = "OVER (PARTITION BY block, portal, kind ORDER BY n DESC, length(form) DESC, form)"
-    compared = names.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
-        "*", f"first(form) {by_use} AS intended", f"first(n) {by_use} AS n_intended"
+    met = blocks.join(blocks.withColumnRenamed("own", "other"), ["rest", "hash"])
+    pairs = met.where("own < other AND own.form != other.form").select("own", "other").distinct()
+    same_digits = "regexp_replace(own.word, '[^0-9]', '') = regexp_replace(other.word, '[^0-9]', '')"
+    is_plain = """own.word = other.word
+        OR length(own.word) != length(other.word) AND left(own.word, 1) = left(other.word, 1)"""
+    is_sure = f"""1 - 1 / greatest(own.length, other.length) >= {MIN_SIMILARITY}
+        AND ({is_plain} OR {is_swap('own.word', 'other.word')} OR other.n >= {_RARITY_OF_A_WRONG_LETTER} * own.n)"""
+    return pairs.where(f"{same_digits} AND {slips_between('own.word', 'other.word')} IS NOT NULL").selectExpr(
+        "own.form", "other.form AS intended", "own.n", "other.n AS n_intended", f"{is_sure} AS is_sure"
     )
-    same_letters = "sort_array(split(form, '')) = sort_array(split(intended, ''))"
-    is_slip = f"""form != intended
-        AND left(form, 1) = left(intended, 1)
-        AND regexp_replace(form, '[^0-9]', '') = regexp_replace(intended, '[^0-9]', '')
-        AND (length(form) != length(intended) OR {same_letters}
-            OR levenshtein(form, intended) = 1 AND n_intended >= {_RARITY_OF_A_WRONG_LETTER} * n)"""
-    candidates = compared.where(is_slip)
-    return first_per_key(candidates, [*_SCOPE, "form"], ["-n_intended", "intended"]).select(*_SCOPE, "form", "intended")
-
-
-def _resolved_names(found: DataFrame) -> DataFrame:
-    """``(portal, kind, name, form, usual_name, usual_form)``: each spelling with the commonest one of its cluster."""
-    counted = found.groupBy(*_SCOPE, "name").agg(*exprs("count(*) AS n"))
-    spellings = materialize(with_computed(counted, "form", _standard_form("name")).where("form != ''"))
-
-    def node(form: str) -> str:
-        return f"to_json(array(portal, kind, {form}))"
-
-    slips = _slips(spread(spellings, *_SCOPE, "form").groupBy(*_SCOPE, "form").agg(*exprs("sum(n) AS n")))
-    components = connected_components(slips.selectExpr(node("form"), node("intended")))
-    with_nodes = spellings.selectExpr("*", f"{node('form')} AS node").join(components, "node", "left")
-    clustered = materialize(with_nodes.selectExpr(*spellings.columns, "coalesce(component, node) AS cluster"))
-    usual = first_per_key(clustered, ["cluster"], ["-n", "-length(name)", "name"]).selectExpr(
-        "cluster", "name AS usual_name", "form AS usual_form"
-    )
-    return clustered.join(usual, "cluster").drop("cluster", "n")
+
+
+def _corroborated(doubtful: DataFrame, formed: DataFrame) -> DataFrame:
+    """The slips whose rows share a telling value with those of the intended form, once for every second row or more."""
+    seen = formed.selectExpr("form", "xxhash64(path, record_no) AS row", "explode(clues) AS clue")
+    clues = materialize(seen.groupBy("clue", "form").agg(*exprs("count(*) AS count", "min(row) AS row")))
+    rare = clues.groupBy("clue").count().where(f"count BETWEEN 2 AND {_MAX_FORMS_OF_A_CLUE}").select("clue")
+    telling = materialize(join_salted(clues, rare, ["clue"], "semi", spread_by=["form"]))
+    # Two names in one row share all its values, which proves nothing.
+    met = telling.join(telling.selectExpr("clue", "form AS intended", "row AS other_row"), "clue")
+    shared = met.where("row != other_row").groupBy("form", "intended")
+    agreeing = doubtful.join(shared.agg(*exprs("sum(count) AS n_shared")), ["form", "intended"])
+    return agreeing.where("2 * n_shared >= n").drop("n_shared")
+
+
+def _usual_names(spellings: DataFrame, formed: DataFrame) -> DataFrame:
+    """``(form, usual_name, usual_form)``: each form with the commonest spelling of its cluster."""
+    slips = materialize(_slips(spellings))
+    accepted = slips.where("is_sure").unionByName(_corroborated(slips.where("NOT is_sure"), formed))
+    best = first_per_key(accepted, ["form"], ["-n_intended", "intended"])
+    clusters = least_reachable(best.select("form", "intended")).toDF("form", "cluster")
+    placed = spellings.join(clusters, "form", "left")
+    clustered = materialize(placed.selectExpr("form", "name", "n", "coalesce(cluster, form) AS cluster"))
+    usual = first_per_key(clustered, ["cluster"], ["-n", "-length(name)", "name"])
+    named = usual.selectExpr("cluster", "name AS usual_name", "form AS usual_form")
+    members = clustered.select("form", "cluster").distinct()
+    return join_salted(members, named, ["cluster"], spread_by=["form"]).drop("cluster")
 
 
 def link_records(records: DataFrame) -> DataFrame:
@@ -125,21 +197,22 @@ def link_records(records: DataFrame) -> DataFrame:
     ``n_rows`` and ``n_datasets`` tell how far the entity reaches.
     """
     found = materialize(mentions(records))
-    resolved = join_lookup(
-        found, materialize(_resolved_names(found)), [*_SCOPE, "name"], spread_by=["path", "record_no"]
-    )
+    spellings = materialize(_spellings(found))
+    formed = join_lookup(found, spellings.select(*_SCOPE, "name", "form"), [*_SCOPE, "name"], spread_by=_ROW)
+    resolved = join_lookup(formed, materialize(_usual_names(spellings, formed)), ["form"], spread_by=_ROW)
     standard_number = "regexp_replace(lower(house_number), '^0+|[ .,]', '')"
     linked = resolved.selectExpr(
         "kind",
         "path",
         "record_no",
-        "ltrim(concat(house_number, ' ', name)) AS mention",
-        f"md5(to_json(array(portal, kind, {standard_number}, usual_form))) AS entity_id",
+        "cid",
+        "mention",
+        f"md5(concat(usual_form, {standard_number})) AS entity_id",
         f"ltrim(concat(upper({standard_number}), ' ', usual_name)) AS entity_name",
         "CASE WHEN name = usual_name THEN 'exact' WHEN form = usual_form THEN 'format' ELSE 'spelling' END AS match",
     )
     linked = materialize(linked)
     reach = linked.groupBy("entity_id").agg(*exprs("count(*) AS n_rows", "count(DISTINCT path) AS n_datasets"))
-    return join_salted(linked, reach, ["entity_id"], spread_by=["path", "record_no"]).select(
+    return join_salted(linked, reach, ["entity_id"], spread_by=_ROW).select(
         *linked.columns, "n_rows", "n_datasets"
     )
