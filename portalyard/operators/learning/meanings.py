@@ -15,9 +15,8 @@ from portalyard.functions.sql import exprs, with_computed
 from portalyard.functions.text import plain_words, tokens
 from portalyard.operators.catalog.columns import catalog_columns
 from portalyard.operators.datasets.records import ERROR_BODY_HEADER, columns_of, discover_datasets
-from portalyard.operators.graph import connected_components
+from portalyard.operators.graph import least_reachable
 from portalyard.operators.joins import join_lookup, join_salted
-from portalyard.operators.learning import bayes
 from portalyard.operators.learning.features import column_looks, name_features
 from portalyard.operators.overlap import overlap_join
 from portalyard.session import run_together
@@ -72,7 +71,7 @@ def name_meanings(resources: DataFrame) -> DataFrame:
     )
     overlaps = overlap_join(members, ["phrase"])
     similar = overlaps.where(f"n_shared >= {MIN_DEFINITION_JACCARD} * (probe_size + target_size - n_shared)")
-    groups = connected_components(similar.select("probe", "target")).withColumnRenamed("node", "set_id")
+    groups = least_reachable(similar.select("probe", "target")).withColumnRenamed("node", "set_id")
     grouped = join_salted(definitions, groups, ["set_id"], "left", spread_by=["plain_name"])
     meanings = materialize(grouped.selectExpr("plain_name", "n_descriptions", "coalesce(component, set_id) AS meaning"))
     attested = meanings.groupBy("meaning").agg(*exprs("sum(n_descriptions) AS n")).where(f"n >= {MIN_DESCRIPTIONS}")
@@ -97,15 +96,35 @@ def _placed_by_name(columns: DataFrame, meanings: DataFrame) -> DataFrame:
         *columns.columns,
         "IF(is_contradicted, NULL, meaning) AS label",
         f"concat(value_features, IF(is_contradicted, array(), {name_features('name')})) AS features",
-        f"{bayes.NEW_EXAMPLES} AS fold",
+    )
+
+
+def _guess_labels(examples: DataFrame) -> DataFrame:
+    """``(path, cid, predicted, confidence)`` for the unlabelled columns, by the votes of their features.
+
+    A feature speaks only for the meaning that most labelled columns with it have, if there is one. So a column weighs
+    at most one meaning for each of its features, however many meanings there are.
+    """
+    features = examples.selectExpr("path", "cid", "label", "explode(features) AS feature")
+    rules = (
+        features.where("label IS NOT NULL")
+        .groupBy("feature", "label")
+        .count()
+        .groupBy("feature")
+        .agg(*exprs("max_by(label, count) AS predicted", "max(count) / (sum(count) - max(count) + 1) AS odds"))
+        .where("odds > 1")
+    )
+    votes = join_lookup(features.where("label IS NULL"), materialize(rules), ["feature"], spread_by=["path", "cid"])
+    # Whole numbers add up alike in any order. The added 1000 stands for a meaning that no feature speaks for.
+    scores = votes.groupBy("path", "cid", "predicted").agg(*exprs("sum(bigint(1000 * ln(odds))) AS score"))
+    return scores.groupBy("path", "cid").agg(
+        *exprs("max_by(predicted, score) AS predicted", "max(score) / (sum(score) + 1000) AS confidence")
     )
 
 
 def _placed_by_values(examples: DataFrame) -> DataFrame:
-    """Add ``group_id`` and ``evidence``, placing the unlabelled columns by a model learned from the others."""
-    with_values = examples.where(f"features IS NOT NULL AND NOT name <=> {ERROR_BODY_HEADER}")
-    model = materialize(bayes.train(with_values, smoothing=1).where(f"fold = {bayes.NEW_EXAMPLES}"))
-    guesses = bayes.predict(with_values.where("label IS NULL"), ["path", "cid"], model)
+    """Add ``group_id`` and ``evidence``, placing the unlabelled columns by what was learned from the others."""
+    guesses = _guess_labels(examples.where(f"NOT name <=> {ERROR_BODY_HEADER}"))
     evidence = """CASE
         WHEN label IS NOT NULL THEN 'description'
         WHEN predicted IS NOT NULL THEN 'values'

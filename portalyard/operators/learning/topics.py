@@ -1,14 +1,18 @@
 """Topics of resources, by spherical k-means over the words of their names, descriptions and columns.
 
 The resources are cut into more clusters than there should be topics, and clusters that lean the same way are then
-merged. So the data decides the number of topics, and a poor draw of first centres does not fuse two of them.
+merged. While that leaves too few clusters for each topic, one may hide in another's, and the number of clusters is
+doubled. So the data decides the number of topics. Words are hashed into a fixed number of dimensions, so the vocabulary
+stays a table of any size.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 
@@ -19,17 +23,22 @@ from portalyard.operators.learning.features import resource_words
 from portalyard.operators.ordering import top_per_key
 from portalyard.sources.scratch import materialize
 
-VOCABULARY_SIZE = 50_000
+DIMENSIONS = 1 << 15
+FIRST_CLUSTERS = 32
+CLUSTERS_PER_TOPIC = 3
 WORDS_PER_TOPIC = 8
 MIN_MERGE_COSINE = 0.3
 
-# A word that is in the title for this share of its uses counts in full.
-_FULL_TITLE_SHARE = 0.05
+# The centres of clusters that are smaller on average are mostly chance, so doubling their number would tell nothing.
+MIN_CLUSTER_SIZE = 10
+
+# A word that is in the title for this share of its uses counts in full, and one that never is counts this little.
+_FULL_TITLE_SHARE, _UNTITLED_WEIGHT = 0.05, 0.05
 _WORDS_PER_NAME = 3
 
 
 def _vocabulary(documents: DataFrame) -> DataFrame:
-    """``(word, weight, share)`` of the words that tell topics apart.
+    """``(word, weight, share)`` of all words that can tie two resources together.
 
     Catalog texts are full of stock phrases and standard columns. What sets a subject apart from those is that
     publishers also put it in titles, so a word's rarity is weighted by how often it is used in one.
@@ -39,13 +48,9 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
     counted = uses.groupBy("word").agg(
         *exprs("count(*) AS n", "count_if(array_contains(name_words, word)) AS n_titles")
     )
-    weight = f"ln({n_documents} / n) * sqrt(least(n_titles / n / {_FULL_TITLE_SHARE}, 1))"
-    return (
-        counted.where(f"n >= 2 AND n < {n_documents} AND n_titles > 0 AND NOT word RLIKE '^[0-9]+$'")
-        .orderBy(*exprs("-n", "word"))
-        .limit(VOCABULARY_SIZE)
-        .selectExpr("word", f"{weight} AS weight", f"n / {n_documents} AS share")
-    )
+    titled = f"IF(word RLIKE '^[0-9]+$', 0, sqrt(least(n_titles / n / {_FULL_TITLE_SHARE}, 1)))"
+    weight = f"ln(({n_documents} + 1) / n) * greatest({titled}, {_UNTITLED_WEIGHT})"
+    return counted.where("n >= 2").selectExpr("word", f"{weight} AS weight", f"n / {n_documents} AS share")
 
 
 def _merge_alike(centres: np.ndarray, sizes: np.ndarray) -> list[int]:
@@ -61,39 +66,49 @@ def _merge_alike(centres: np.ndarray, sizes: np.ndarray) -> list[int]:
     return [joins[cluster] for cluster in range(len(centres))]
 
 
-def _cluster(documents: DataFrame, vocabulary: DataFrame, max_topics: int) -> DataFrame:
-    weights = sorted(vocabulary.select("word", "weight").collect())
-    if not weights:
+def _cluster(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add each document's ``cluster``. Words that share a dimension share their mean weight."""
+    n_documents, weights = documents.count(), np.zeros(DIMENSIONS)
+    if not n_documents:
         return documents.selectExpr("*", "0 AS cluster")
-    counter = CountVectorizerModel.from_vocabulary([word for word, _ in weights], "words", "counts")
-    scaler = ElementwiseProduct(
-        scalingVec=Vectors.dense([weight for _, weight in weights]), inputCol="counts", outputCol="features"
-    )
-    vectors = scaler.transform(counter.transform(documents))
-    k_means = KMeans(k=max_topics, distanceMeasure="cosine", seed=1, maxIter=30, tol=1e-3, predictionCol="cluster")
-    model = k_means.fit(vectors)
-    merged = ", ".join(map(str, _merge_alike(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes))))
-    return model.transform(vectors).selectExpr(*documents.columns, f"array({merged})[cluster] AS cluster")
+    # For numbers, unlike for texts, HashingTF and SQL have the same hash function.
+    dimensions = vocabulary.groupBy(*exprs(f"pmod(hash(xxhash64(word)), {DIMENSIONS})"))
+    for dimension, weight in dimensions.agg(*exprs("sum(weight * share) / sum(share)")).collect():
+        weights[dimension] = weight
+    counter = HashingTF(numFeatures=DIMENSIONS, inputCol="numbers", outputCol="counts")
+    scaler = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
+    numbered = documents.selectExpr("*", "transform(words, word -> xxhash64(word)) AS numbers")
+    vectors = scaler.transform(counter.transform(numbered))
+    for doubling in count():
+        k = FIRST_CLUSTERS << doubling
+        k_means = KMeans(k=k, distanceMeasure="cosine", seed=1, maxIter=30, tol=1e-3, predictionCol="cluster")
+        model = k_means.fit(vectors)
+        merged = _merge_alike(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes))
+        if CLUSTERS_PER_TOPIC * len(set(merged)) <= k or k * MIN_CLUSTER_SIZE >= n_documents:
+            break
+    topic = f"array({', '.join(map(str, merged))})[cluster] AS cluster"
+    return model.transform(vectors).selectExpr(*documents.columns, topic)
 
 
 def _describe(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Number the clusters by falling size and name each by the words that are commoner in it than elsewhere."""
     sizes = assigned.groupBy("cluster").agg(*exprs("count(*) AS topic_size", "min(resource_id) AS first"))
-    # There are at most max_topics sizes to number.
+    # There is only one row for each topic to number.
     numbered = sizes.selectExpr(
         "cluster", "topic_size", "row_number() OVER (ORDER BY topic_size DESC, first) - 1 AS topic_id"
     )
     uses = assigned.selectExpr("cluster", "explode(array_distinct(words)) AS word").groupBy("cluster", "word").count()
     typical = uses.join(numbered, "cluster").join(vocabulary, "word")
-    best = top_per_key(typical, ["cluster"], "count * ln(count / topic_size / share) DESC, word", WORDS_PER_TOPIC)
+    by_merit = "weight * count * ln(count / topic_size / share) DESC, word"
+    best = top_per_key(typical, ["cluster"], by_merit, WORDS_PER_TOPIC)
     topics = best.groupBy("cluster", "topic_id", "topic_size").agg(
         *exprs("sort_array(collect_list(struct(rank, word))).word AS topic_words")
     )
     return topics.selectExpr("*", f"array_join(slice(topic_words, 1, {_WORDS_PER_NAME}), ', ') AS topic_name")
 
 
-def resource_topics(resources: DataFrame, max_topics: int = 24) -> DataFrame:
-    """Each resource with its topic's number, name, typical words and size; null if it has no telling word."""
+def resource_topics(resources: DataFrame) -> DataFrame:
+    """Each resource with its topic's number, name, typical words and size; null if it shares no word with another."""
     name_words = f"{tokens('name')} AS name_words"
     documents = materialize(resource_words(resources).selectExpr("resource_id", "domain", "name", name_words, "words"))
     vocabulary = materialize(_vocabulary(documents))
@@ -103,7 +118,7 @@ def resource_topics(resources: DataFrame, max_topics: int = 24) -> DataFrame:
     # The first centres are drawn by position, so a fixed order makes the topics repeatable.
     reduced = reduced.sortWithinPartitions("resource_id")
 
-    assigned = materialize(_cluster(materialize(reduced), vocabulary, max_topics))
+    assigned = materialize(_cluster(materialize(reduced), vocabulary))
     topics = materialize(_describe(assigned, vocabulary))
     placed = join_lookup(assigned.select("resource_id", "cluster"), topics, ["cluster"], spread_by=["resource_id"])
     return documents.join(placed, "resource_id", "left").select(

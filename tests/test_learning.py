@@ -1,6 +1,7 @@
 """The learned results, by held-out accuracy."""
 
 import json
+import random
 from collections import Counter
 
 import pytest
@@ -74,6 +75,17 @@ def test_topics_follow_the_categories_that_they_never_saw(spark, large_sample):
     assert n_in_majority / sum(map(len, topics)) > 0.75
 
 
+def test_forty_planted_topics_are_recovered_also_from_words_that_no_title_has(table):
+    pick, planted = random.Random(1), []
+    for number in range(1600):
+        words = " ".join(f"t{number % 40}w{pick.randrange(12)}" for _ in range(8))
+        document = envelope(None, name=words) if number % 40 else envelope(None, description=words)
+        planted.append((f"test-{number:04d}", None, json.dumps(document)))
+    found = resource_topics(table("stored_resources", rows("stored_resources", *planted))).collect()
+    pairs = {(int(row.resource_id[5:]) % 40, row.topic_id) for row in found}
+    assert len(pairs) == 40 == len({topic for _, topic in pairs} - {None})
+
+
 @pytest.mark.parametrize(
     "names, n_topics", [(["alone"], 0), (["bus", "bus", "x"], 1), (["bus", "bus", "tree", "tree"], 2)]
 )
