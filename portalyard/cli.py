@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 from importlib import import_module
 from typing import get_args
@@ -10,13 +11,14 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from portalyard import plans
+from portalyard.functions.paths import RESOURCE_ID
 from portalyard.jobs import backup as backups
-from portalyard.jobs import datasets, harvest, ingest, layouts, load, merge, models, normalize, typed_tables, upkeep
+from portalyard.jobs import catalog, datasets, harvest, ingest, layouts, load, merge, models, normalize, typed_tables
 from portalyard.jobs.raw_inputs import import_folder, is_table, open_input
+from portalyard.jobs.search import answer_requests, search_catalog, search_catalog_resources
 from portalyard.operators.catalog.crawls import current_files
 from portalyard.operators.catalog.listings import read_domain_list
 from portalyard.operators.datasets.records import LEADING_COLUMNS
-from portalyard.operators.search.index import COLUMN_INDEX, RESOURCE_INDEX
 from portalyard.session import build_session
 from portalyard.sources.inputs import read_input, stream_input
 from portalyard.sources.store import Store
@@ -154,23 +156,55 @@ def _search(
     before: str = "<b>",
     after: str = "</b>",
 ) -> DataFrame:
-    """Find the columns that mention the words, in a catalog that 'load' wrote."""
-    return load.search_catalog(Store(spark, store), words, limit, field, (before, after))
+    """Find the columns that mention the words, in a stored catalog."""
+    return search_catalog(Store(spark, store), words, limit, field, (before, after))
 
 
 @_command("search-resources")
 def _search_resources(spark: SparkSession, store: str, words: str, limit: int = 20) -> DataFrame:
-    """Find the resources whose name or description mentions the words, in a catalog that 'load' wrote."""
-    return load.search_catalog_resources(Store(spark, store), words, limit)
+    """Find the resources whose name or description mentions the words, in a stored catalog."""
+    return search_catalog_resources(Store(spark, store), words, limit)
 
 
-@_command("merge")
-def _merge(spark: SparkSession, resources: str, files: str, out: str) -> DataFrame:
-    """Merge a crawl into a stored catalog, which a first run fills from the resource table."""
-    store = Store(spark, out)
+@_command("answer")
+def _answer(spark: SparkSession, store: str, requests: str, kind: str = "page", limit: int = 10) -> DataFrame:
+    """Answer saved searches from a catalog's indexes: page, boolean, phrase, completions or ranked."""
+    return answer_requests(Store(spark, store), open_input(spark, "search_requests", requests), kind, limit)
+
+
+@_command("store")
+def _store(spark: SparkSession, resources: str, out: str) -> Store:
+    """Make a catalog of a resource table."""
+    return catalog.store_catalog(open_input(spark, "stored_resources", resources), out)
+
+
+def _existing_catalog(spark: SparkSession, folder: str) -> Store:
+    store = catalog.open_catalog(spark, folder)
     if "resources" not in store:
-        store = merge.store_catalog(open_input(spark, "stored_resources", resources), out)
-    return merge.merge_crawl(store, current_files(open_input(spark, "crawl_files", files))).groupBy("action").count()
+        raise SystemExit(f"There is no catalog in {folder}. The commands 'load' and 'store' make one.")
+    return store
+
+
+@_command("merge")
+def _merge(spark: SparkSession, files: str, store: str, keep_domains: bool = False) -> DataFrame:
+    """Merge a crawl into a catalog, rewriting only the resources that really changed."""
+    crawl = current_files(open_input(spark, "crawl_files", files))
+    return merge.merge_crawl(_existing_catalog(spark, store), crawl, keep_domains).groupBy("action").count()
+
+
+@_command("apply")
+def _apply(spark: SparkSession, changes: str, store: str) -> Store:
+    """Apply a table of inserts, updates and deletes to a catalog."""
+    changed = _existing_catalog(spark, store)
+    catalog.apply_changes(changed, open_input(spark, "resource_changes", changes))
+    return changed
+
+
+@_command("refresh")
+def _refresh(spark: SparkSession, downloads: str, resources: str, files: str, out: str) -> Store:
+    """Write a download request for each dataset that a crawl shows to be stale or broken."""
+    records, stored = open_input(spark, "dataset_records", downloads), open_input(spark, "stored_resources", resources)
+    return harvest.write_refresh_manifest(records, stored, current_files(open_input(spark, "crawl_files", files)), out)
 
 
 @_command("backup")
@@ -209,9 +243,16 @@ def _map(spark: SparkSession, folder: str, out: str) -> Store:
 
 
 @_command("open")
-def _open(spark: SparkSession, store: str, dataset: str) -> DataFrame:
+def _open(spark: SparkSession, store: str, dataset: str, numbers: bool = False) -> DataFrame:
     """Show a dataset that 'map' registered, by its path or table name."""
-    return datasets.open_dataset(Store(spark, store), dataset)
+    return datasets.open_dataset(Store(spark, store), dataset, numbers=numbers)
+
+
+@_command("sql")
+def _sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
+    """Run SQL over the datasets that 'map' registered, by their table names, with numeric cells as numbers."""
+    datasets.register_datasets(Store(spark, store), *set(re.findall(f"vsv_{RESOURCE_ID}", statement)))
+    return spark.sql(statement)
 
 
 @_command("profile")
@@ -238,6 +279,13 @@ def _layouts(spark: SparkSession, documents: str, out: str) -> Store:
     return layouts.extract_layouts(open_input(spark, "layout_docs", documents), out)
 
 
+@_command("code-lists")
+def _code_lists(spark: SparkSession, documents: str, downloads: str, out: str) -> Store:
+    """Extract the code lists of data dictionaries and check them against the datasets."""
+    records = open_input(spark, "dataset_records", downloads)
+    return layouts.write_code_lists(open_input(spark, "layout_docs", documents), records, out)
+
+
 @_command("train-categories")
 def _train_categories(spark: SparkSession, resources: str, out: str) -> DataFrame:
     """Train and save the model that suggests categories, and show its held-out accuracy."""
@@ -255,9 +303,9 @@ def _train_types(spark: SparkSession, downloads: str, resources: str, out: str)
 def _follow(spark: SparkSession, feed: str, data_dir: str, out: str, interval: str | None = None) -> Store:
     """Keep a table current from a live feed: ingest, changes, alerts, counts or types."""
     if feed == "changes":
-        indexes = upkeep.index_tables(RESOURCE_INDEX, COLUMN_INDEX)
-        resources = read_input(spark, data_dir, "stored_resources")
-        source, merge_batch = "resource_changes", catalog_feeds.applying_changes(resources, out, indexes)
+        if "resources" not in catalog.open_catalog(spark, out):
+            catalog.store_catalog(read_input(spark, data_dir, "stored_resources"), out)
+        source, merge_batch = "resource_changes", catalog_feeds.apply_change_batch
     elif feed == "alerts":
         source, merge_batch = "resource_changes", catalog_feeds.alerting(read_input(spark, data_dir, "search_requests"))
     elif feed == "counts":

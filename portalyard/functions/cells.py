@@ -87,6 +87,16 @@ def cell_class(cell: str) -> str:
     END"""
 
 
+def typed_cell(cell: str) -> dict[str, str]:
+    """The cell as an ``integer``, a ``real`` and untrimmed ``text``. Only that of its own class is not null."""
+    value = f"trim({cell})"
+    return {
+        "integer": f"IF({is_numeric(value)}, {as_integer(value)}, NULL)",
+        "real": f"IF({is_numeric(value)} AND {as_integer(value)} IS NULL, try_cast({value} AS DOUBLE), NULL)",
+        "text": f"IF({is_numeric(value)}, NULL, {cell})",
+    }
+
+
 def value_type(value: str) -> str:
     """The narrowest of ``integer``, ``real``, ``date``, ``timestamp`` and ``text`` that holds a non-null value."""
     return f"""CASE

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from portalyard.functions.delimited import split_fields
 from portalyard.functions.paths import dataset_id
@@ -20,6 +20,7 @@ from portalyard.operators.datasets.records import (
     tsv_lines,
 )
 from portalyard.operators.datasets.typed import usable_names
+from portalyard.operators.datasets.typed_cells import with_numbers
 from portalyard.sources.delimited import read_records
 from portalyard.sources.files import write_lines
 from portalyard.sources.store import Store
@@ -28,9 +29,12 @@ RECORDS_PER_EXPORT_FILE = 100_000
 
 
 def map_datasets(records: DataFrame, out: str, folder: str | None = None) -> Store:
-    """Write the ``registry`` of datasets: their table names, paths, delimiters, column names and row counts."""
+    """Write the ``registry`` of datasets: their table names, paths, delimiters, column names and row counts.
+
+    The records that break the quoting rule, and so are in no dataset's table, are listed as ``malformed``.
+    """
     store = Store(records.sparkSession, out)
-    store.write("registry", dataset_registry(records))
+    store.replace_all(registry=dataset_registry(records), malformed=malformed_records(records))
     store.properties["mapped_folder"] = folder
     store.commit()
     return store
@@ -57,22 +61,49 @@ def read_delimited(spark: SparkSession, file: str, delimiter: str) -> DataFrame:
     return _as_table(read_records(spark, *posixpath.split(file), delimiter), delimiter)
 
 
-def open_dataset(store: Store, name: str, records: DataFrame | None = None) -> DataFrame:
-    """A registered dataset, by path or table name, read in place from the mapped folder or from ``records``.
-
-    Of several paths with one table name, the least is taken.
-    """
+def _registered(store: Store, name: str) -> list[Row]:
     registry = store.read("registry")
-    dataset = registry.where((registry.path == name) | (registry.table_name == name)).orderBy("path").first()
-    if dataset is None:
+    found = registry.where((registry.path == name) | (registry.table_name == name)).orderBy("path").collect()
+    if not found:
         raise KeyError(f"no dataset is registered as {name}")
+    return found
+
+
+def _opened(store: Store, dataset: Row, records: DataFrame | None, numbers: bool) -> DataFrame:
     if records is not None:
         own_records = records.where(records.path == dataset.path).distinct()
     elif store.properties["mapped_folder"]:
         own_records = read_records(store.spark, store.properties["mapped_folder"], dataset.path)
     else:
         raise ValueError("the registry was made from a table, so pass that table as records")
-    return _as_table(own_records, dataset.delimiter, dataset.names)
+    table = _as_table(own_records, dataset.delimiter, dataset.names)
+    return with_numbers(table) if numbers else table
+
+
+def open_dataset(store: Store, name: str, records: DataFrame | None = None, numbers: bool = False) -> DataFrame:
+    """A registered dataset, by path or table name, read in place from the mapped folder or from ``records``.
+
+    Its cells are text, or with ``numbers`` typed by :func:`with_numbers`. Of several paths with one table name, the
+    least is taken. Malformed records are left out; the store's ``malformed`` table lists them.
+    """
+    return _opened(store, _registered(store, name)[0], records, numbers)
+
+
+def register_datasets(
+    store: Store, *table_names: str, records: DataFrame | None = None, numbers: bool = True
+) -> dict[str, str]:
+    """Make registered datasets queryable in SQL, in place, as temporary views. Returns each view's path.
+
+    A view has its dataset's table name, which SQL must put in backquotes. Where several paths share that, the second
+    is reached with the suffix ``_2``, and so on.
+    """
+    views = {}
+    for table_name in table_names:
+        for number, dataset in enumerate(_registered(store, table_name), 1):
+            view = dataset.table_name if number == 1 else f"{dataset.table_name}_{number}"
+            _opened(store, dataset, records, numbers).createOrReplaceTempView(identifier(view))
+            views[view] = dataset.path
+    return views
 
 
 def write_rows(records: DataFrame, out: str) -> Store:
@@ -99,10 +130,10 @@ def export_tsv(records: DataFrame, out: str, records_per_file: int = RECORDS_PER
     """
     store = Store(records.sparkSession, out)
     lines = store.replace("lines", tsv_lines(records)).selectExpr("*", f"record_no DIV {records_per_file:d} AS part")
-    name = f"concat({dataset_id('path')}, '-', md5(path), '/part-', string(part), '.tsv') AS file"
+    name = f"concat({dataset_id('path')}, '-', md5(path), format_string('/part-%019d.tsv', part)) AS file"
     parts = lines.select("path", "part").distinct()
     repeated_headers = lines.where("record_no = 0").drop("part").join(parts.where("part > 0"), "path")
-    folder = store.spare_folder("_exports")
+    folder = store.spare_folder("_exports", "export")
     written = write_lines(lines.unionByName(repeated_headers).selectExpr(name, "record_no AS line_no", "line"), folder)
     store.write("files", parts.selectExpr("*", name).join(written, "file", "right"))
     store.properties["export_folder"] = folder

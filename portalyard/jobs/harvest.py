@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from portalyard.functions.sql import exprs
 from portalyard.operators.catalog.listings import catalog_manifest, invalid_responses, read_domain_list
+from portalyard.operators.datasets.records import discover_datasets
+from portalyard.operators.datasets.refresh import refresh_plan
 from portalyard.operators.documents.notebooks import (
     download_manifest,
     invalid_notebooks,
@@ -38,6 +41,16 @@ def write_download_manifest(notebooks: DataFrame, default_host: str, out: str) -
     return store
 
 
+def write_refresh_manifest(records: DataFrame, resources: DataFrame, files: DataFrame, out: str) -> Store:
+    """Write each dataset's freshness as ``plan``, and one request for each url to download again as ``manifest``."""
+    store = Store(records.sparkSession, out)
+    plan = store.replace("plan", refresh_plan(discover_datasets(records), resources, files))
+    target = "regexp_replace(min(path), 'tsv$', 'csv') AS target"
+    store.write("manifest", plan.where("url IS NOT NULL").groupBy("url", "resource_id").agg(*exprs(target)))
+    store.commit()
+    return store
+
+
 def download(manifest: DataFrame, folder: str, out: str) -> Store:
     """Save every request of a manifest in ``folder``, and write how each one went as ``downloads``.
 

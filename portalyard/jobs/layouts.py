@@ -1,4 +1,4 @@
-"""PDF layout documents as tab-separated tables."""
+"""PDF layout documents as tab-separated tables, and their code lists."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from portalyard.operators.documents.code_lists import check_code_lists
 from portalyard.operators.documents.layouts import (
     malformed_documents,
     parse_layouts,
@@ -32,3 +33,12 @@ def extract_layouts(documents: DataFrame, out: str, tables: Sequence[str] = tupl
     )
     store.commit()
     return store
+
+
+def write_code_lists(documents: DataFrame, records: DataFrame, out: str) -> Store:
+    """Write the code lists, checked against the datasets, as ``codes``, and malformed documents as ``quarantine``."""
+    store = Store(documents.sparkSession, out)
+    parsed = materialize(parse_layouts(documents))
+    store.replace_all(codes=check_code_lists(parsed, records), quarantine=malformed_documents(parsed))
+    store.commit()
+    return store

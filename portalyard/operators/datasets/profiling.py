@@ -15,29 +15,18 @@ from portalyard.operators.datasets.records import (
     discover_datasets,
     field_values,
     is_profiled,
+    picked_values,
     split_records,
     value_counts,
     value_rows,
 )
+from portalyard.operators.joins import join_lookup
 from portalyard.operators.ordering import top_per_key
 from portalyard.sources.scratch import materialize
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
 
-def classify_cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``<name>_class`` and ``<name>_number`` for each named text column of one table."""
-    added = (
-        f"{rule} AS {identifier(name + suffix)}"
-        for name in names
-        for rule, suffix in (
-            (cell_class(identifier(name)), "_class"),
-            (as_number(f"trim({identifier(name)})"), "_number"),
-        )
-    )
-    return table.selectExpr("*", *added)
-
-
 def type_signatures(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """``(names..., n)``: the rows of one table, counted by the combination of cell classes in the named columns."""
     classes = (f"{cell_class(identifier(name))} AS {identifier(name)}" for name in names)
@@ -98,14 +87,13 @@ def type_outliers(records: DataFrame, max_share: float = 0.05) -> DataFrame:
     """
     values = field_values(split_records(records)).selectExpr("*", f"NOT {is_numeric('value')} AS is_word")
     counts = values.groupBy("path", "cid").agg(*exprs("count(value) AS n_values", "count_if(is_word) AS n_words"))
-    suspects = (
-        per_column(records, counts.where(f"n_words BETWEEN 1 AND {max_share} * n_values"), "inner")
-        .groupBy("path", "n_columns")
-        .agg(*exprs("collect_list(struct(cid, name)) AS suspects"))
-    )
-    cells = value_rows(records, materialize(suspects)).selectExpr("*", "inline(suspects)")
-    found = cells.selectExpr("path", "record_no", "cid", "name", "row_values[cid] AS value")
-    return found.where(f"NOT {is_numeric('value')}")
+    mostly_numbers = counts.where(f"n_words BETWEEN 1 AND {max_share} * n_values")
+    suspects = materialize(per_column(records, mostly_numbers, "inner").select("path", "cid", "name"))
+    picked = picked_values(records, suspects.groupBy("path").agg(*exprs("sort_array(collect_list(cid)) AS cids")))
+    cells = picked.selectExpr("path", "record_no", "explode(picked) AS (cid, value)")
+    words = cells.where(f"NOT {is_numeric('value')}")
+    named = join_lookup(words, suspects, ["path", "cid"], spread_by=["record_no"])
+    return named.select("path", "record_no", "cid", "name", "value")
 
 
 def per_column(records: DataFrame, measures: DataFrame, how: str = "left") -> DataFrame:

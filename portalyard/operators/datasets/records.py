@@ -11,7 +11,7 @@ from portalyard.functions.cells import label_of, value_of, values_of
 from portalyard.functions.delimited import fit_to_width, is_well_formed, split_fields, tsv_line
 from portalyard.functions.paths import dataset_id, delimiter_of, is_dataset_path, portal_of
 from portalyard.functions.sql import exprs, literal, with_computed
-from portalyard.operators.joins import fits_broadcast, join_lookup, join_salted
+from portalyard.operators.joins import fits_broadcast, join_lookup, join_salted, likely_in
 from portalyard.operators.ordering import running_totals, top_per_key
 from portalyard.sources.scratch import materialize
 
@@ -40,6 +40,11 @@ def is_profiled(cid: str, name: str, limit: int = LEADING_COLUMNS) -> str:
     return f"({cid} < {limit:d} AND NOT {name} <=> {ERROR_BODY_HEADER})"
 
 
+def table_name_of(path: str) -> str:
+    """The name under which a dataset is queried."""
+    return f"concat('vsv_', {dataset_id(path)})"
+
+
 def discover_datasets(records: DataFrame) -> DataFrame:
     """One row per dataset: ``(path, portal, resource_id, table_name, delimiter, names, labels, n_columns)``."""
     headers = records.where(f"record_no = 0 AND {is_dataset_path('path')}").select("path", "record_text").distinct()
@@ -50,7 +55,7 @@ def discover_datasets(records: DataFrame) -> DataFrame:
             "path",
             f"{portal_of('path')} AS portal",
             f"{dataset_id('path')} AS resource_id",
-            f"concat('vsv_', {dataset_id('path')}) AS table_name",
+            f"{table_name_of('path')} AS table_name",
             f"{delimiter_of('path')} AS delimiter",
             "names",
             f"transform(names, name -> {label_of('name')}) AS labels",
@@ -119,14 +124,16 @@ def data_rows(records: DataFrame, datasets: DataFrame | None = None) -> DataFram
     """``(path, record_no, n_fields, cells)`` for each data row. The text of the records is shuffled just once.
 
     ``datasets`` is a materialized table that selects the datasets and may add columns; it needs ``path`` and
-    ``n_columns``. It is broadcast if it measures small enough, and otherwise copied to each block of its files.
+    ``n_columns``. The records of other files are dropped before the shuffle. The table is broadcast if it measures
+    small enough, and otherwise copied to each block of its files.
     """
     if datasets is None:
         datasets = materialize(discover_datasets(records).select("path", "n_columns"))
-    blocks = _blocks(records)
     if fits_broadcast(datasets):
-        described = blocks.join(F.broadcast(datasets), "path")
+        wanted = records.join(F.broadcast(datasets.select("path")), "path", "semi")
+        described = _blocks(wanted).join(F.broadcast(datasets), "path")
     else:
+        blocks = _blocks(likely_in(records, datasets, "path"))
         per_block = join_salted(blocks.select("path", "block"), datasets, ["path"], spread_by=["block"])
         described = blocks.join(per_block.hint("shuffle_hash"), ["path", "block"])
     rows = _split(described).where("fields IS NOT NULL")
@@ -139,6 +146,17 @@ def value_rows(records: DataFrame, datasets: DataFrame | None = None) -> DataFra
     return with_computed(data_rows(records, datasets), "row_values", values_of("cells")).drop("n_fields", "cells")
 
 
+def picked_values(records: DataFrame, datasets: DataFrame) -> DataFrame:
+    """``(path, record_no, picked)``: each data row's values in a few columns, of which alone the shuffle consists.
+
+    ``datasets`` is a materialized table of ``(path, cids)``; ``picked`` maps those cids to their values.
+    """
+    rows = with_fields(join_lookup(body_records(records), datasets, ["path"], spread_by=[BLOCK], prefilter=True))
+    values = values_of("transform(cids, cid -> get(fields, cid))")
+    narrow = rows.where("fields IS NOT NULL").selectExpr("path", "record_no", "cids", f"{values} AS picked").distinct()
+    return narrow.selectExpr("path", "record_no", "map_from_arrays(cids, picked) AS picked")
+
+
 def field_values(split: DataFrame) -> DataFrame:
     """``(path, cid, value)`` for every field. Each record has a field 0, so those rows count the data rows."""
     fields = split.selectExpr("path", "posexplode(fields) AS (cid, field)")

@@ -15,6 +15,7 @@ from portalyard.operators.datasets.profiling import per_column, with_row_count
 from portalyard.operators.datasets.records import value_counts
 from portalyard.operators.graph import connected_components, shortest_paths
 from portalyard.operators.joins import join_lookup, join_salted
+from portalyard.operators.minhash import similar_sets
 from portalyard.operators.ordering import first_per_key
 from portalyard.operators.overlap import overlap_join
 from portalyard.sources.scratch import materialize
@@ -35,8 +36,8 @@ class _Matching:
     weight: str = "1"
 
 
-def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, DataFrame]:
-    """Every dataset column with its ``set_id`` and roles, and the matching pairs of those sets."""
+def _value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every dataset column with its ``set_id`` and roles, the sets that have a role, and their members."""
     values = materialize(value_counts(records))
     measures = values.groupBy("path", "cid").agg(
         *exprs(
@@ -78,6 +79,12 @@ def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFram
     )
     weighted = values.where("value IS NOT NULL").selectExpr("path", "cid", "value", f"{matching.weight} AS weight")
     members = join_lookup(weighted, sets, ["path", "cid"], spread_by=["value"]).drop("path", "cid", "n_filled")
+    return columns, sets, members
+
+
+def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, DataFrame]:
+    """Every dataset column with its ``set_id`` and roles, and the matching pairs of those sets."""
+    columns, sets, members = _value_sets(records, matching)
     with_itself = sets.where("needed IS NOT NULL AND is_target").selectExpr(
         "set_id", "size", "set_id", "size", "size", "n_filled"
     )
@@ -93,45 +100,40 @@ def _column_pairs(columns: DataFrame, set_pairs: DataFrame) -> DataFrame:
     return pairs.where("one.path != other.path")
 
 
-def _similar_columns(records: DataFrame, considered: str, min_jaccard: float, scope: str) -> DataFrame:
+def _unordered_pairs(columns: DataFrame, set_pairs: DataFrame, *measures: str) -> DataFrame:
+    """Each pair of columns once, as ``a`` with the lesser path and ``b``."""
+    pairs = _column_pairs(columns, set_pairs).where("probe != target OR one.path < other.path")
+    ordered = pairs.selectExpr("*", "least(one, other) AS a", "greatest(one, other) AS b")
+    return ordered.selectExpr("a.path AS path_a", "a.cid AS cid_a", "b.path AS path_b", "b.cid AS cid_b", *measures)
+
+
+def column_overlap(records: DataFrame, min_values: int = 20, min_jaccard: float = 0.5) -> DataFrame:
+    """The pairs of columns in different datasets of a portal whose sets of values are largely the same."""
     # The smaller set probes. It needs the fewest shared values when both sets are of its own size.
     matching = _Matching(
-        is_probe=considered,
-        is_target=considered,
+        is_probe=f"size >= {min_values:d}",
+        is_target=f"size >= {min_values:d}",
         needed=f"floor(size * 2 * {min_jaccard} / (1 + {min_jaccard}))",
         sizes_match=f"""probe_size >= {min_jaccard}D * target_size - 1
             AND (probe_size < target_size OR probe_size = target_size AND probe <= target)""",
-        scope=scope,
     )
     columns, overlaps = _match_value_sets(records, matching)
     similar = overlaps.where(f"n_shared >= {min_jaccard} * (probe_size + target_size - n_shared)")
-    return (
-        _column_pairs(columns, similar)
-        .where("probe != target OR one.path < other.path")
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b", "n_shared")
-        .selectExpr(
-            "a.path AS path_a",
-            "a.cid AS cid_a",
-            "b.path AS path_b",
-            "b.cid AS cid_b",
-            "a.size AS n_a",
-            "b.size AS n_b",
-            "n_shared",
-            "n_shared / (a.size + b.size - n_shared) AS jaccard",
-        )
-    )
-
-
-def column_overlap(records: DataFrame, min_values: int = 20, min_jaccard: float = 0.5) -> DataFrame:
-    """The pairs of columns in different datasets of a portal whose sets of values are largely the same."""
-    return _similar_columns(records, f"size >= {min_values:d}", min_jaccard, scope="portal")
+    jaccard = "n_shared / (a.size + b.size - n_shared) AS jaccard"
+    return _unordered_pairs(columns, similar, "a.size AS n_a", "b.size AS n_b", "n_shared", jaccard)
 
 
 def key_overlap(
     records: DataFrame, min_values: int = 50, min_uniqueness: float = 0.9, min_jaccard: float = 0.5
 ) -> DataFrame:
-    """Like :func:`column_overlap` across all portals, for identifier columns: those with nearly one value per row."""
-    return _similar_columns(records, f"size >= {min_values:d} AND size >= {min_uniqueness} * n_rows", min_jaccard, "''")
+    """Like :func:`column_overlap` across all portals, for identifier columns: those with nearly one value per row.
+
+    The columns are compared by their sketches, and ``min_jaccard`` applies to the estimate, ``approx_jaccard``.
+    """
+    is_identifier = f"size >= {min_values:d} AND size >= {min_uniqueness} * n_rows"
+    columns, sets, members = _value_sets(records, _Matching(is_identifier, is_identifier, needed="0", scope="''"))
+    pairs = similar_sets(members, min_jaccard).union(sets.selectExpr("set_id", "set_id", "1D"))
+    return _unordered_pairs(columns, pairs, "jaccard AS approx_jaccard")
 
 
 def _included_sets(records: DataFrame, min_values: int, min_share: float) -> tuple[DataFrame, DataFrame]:

@@ -1,8 +1,10 @@
 """The field, type and meaning of each entry in PDF data dictionaries.
 
 No positions are assumed. Each box gets its role from whatever the document offers: a caption in or before it
-(``Type: Text``), the heading of the table column it stands in, a type name right after a field, or the one-line form
-``field (Type): meaning``. An entry runs from one field to the next, across lines and pages.
+(``Type: Text``), the form ``field (Type): meaning``, or the table column that it stands in. A table's columns are the
+left edges of its last full row, so headings need not be aligned with them. Without known headings, a row's field is
+the box that names a catalog column, or that stands beside a type name. An entry runs from one field to the next, across
+lines and pages.
 """
 
 from __future__ import annotations
@@ -15,23 +17,25 @@ from portalyard.operators.catalog.columns import COLUMN_KEY, catalog_columns
 from portalyard.operators.catalog.envelopes import COLUMN_ARRAYS
 from portalyard.operators.documents.layouts import boxes_in_lines, described_resources, parse_layouts
 from portalyard.operators.ordering import first_per_key
+from portalyard.sources.scratch import materialize
 
-# The words that announce each role, as a caption or as a column heading.
+# The English, German, French and Spanish words that announce each role, as a caption or as a column heading.
 CAPTIONS = {
-    "field": "(?:field|column|variable|attribute)(?: name)?|name",
-    "type": "(?:data |field |column )?type|kind|format",
-    "meaning": "(?:field |column )?description|meaning|definition|explanation",
+    "field": "(?:field|column|variable|attribute)(?: name)?|name|feld(?:name)?|spalte(?:nname)?|champ|campo",
+    "type": "(?:data |field |column )?type|kind|format|(?:daten|feld)?typ|tipo",
+    "meaning": "(?:field |column )?description|meaning|definition|explanation|beschreibung|bedeutung|descripción",
 }
 
-# The catalog's column types and their usual synonyms.
+# The catalog's column types, their usual synonyms, and the types of SQL with any size.
 TYPE_NAMES = (
-    "boolean|calendar[ _]date|checkbox|date|datetime|decimal|double|float|integer|line|location|money|multiline"
-    "|multipoint|multipolygon|number|percent|plain text|point|polygon|string|text|timestamp|url"
+    "(?:bigint|boolean|calendar[ _]date|char|checkbox|date|datetime|decimal|double|float|int|integer|line|location"
+    "|money|multiline|multipoint|multipolygon|number|numeric|percent|plain text|point|polygon|real|smallint|string"
+    r"|text|timestamp|url|n?varchar)(?: ?\([0-9, ]+\))?"
 )
 
 _PAGE_NUMBER_LINE = r"(?i:page \d+(?: of \d+)?|-? ?\d+ ?-?)"
 _CAPTIONED = r"(?s)\A([^:]*+):\s*+(.*)"
-_ONE_LINE_ENTRY = rf"(?is)\A([^(:]+?) \(({TYPE_NAMES})\)\s*+[:–—-]\s*+(.*)"
+_ONE_LINE_ENTRY = rf"(?is)\A([^(:]+?) \(({TYPE_NAMES})\)\s*+(?:\z|[:–—-]\s*+)(.*)"
 
 # Boxes whose left edges are this close stand in the same column.
 _ALIGNMENT = 8
@@ -47,27 +51,52 @@ def _role_named(text: str) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def _boxes_in_context(parsed: DataFrame) -> DataFrame:
-    """The boxes, less page numbers and headings, with what their line and the last heading line say about them."""
-    boxes = boxes_in_lines(parsed).selectExpr(
-        "*",
+def _guessed_roles() -> str:
+    """The role of each box of a ``line`` that has a catalog column's name or a type name; null for other lines."""
+
+    def place(condition: str, order: str) -> str:
+        ranked = f"transform(line, (_box, _at) -> IF({condition}, struct({order} AS merit, _at AS place), NULL))"
+        return f"array_min({ranked}).place"
+
+    named = place("_box.is_field_name", "_box.is_type_name")
+    typed = place("_box.is_type_name AND NOT _at <=> _named", "_at != 1")
+    field = "coalesce(_named, IF(_typed = 0, 1, 0))"
+    data_type = f"coalesce(_typed, {place('_at != _named', '_box.length')})"
+    meaning = place(f"_at NOT IN ({field}, _type)", "-_box.length")
+    roles = f"""transform(line, (_own, _place) ->
+        CASE _place WHEN {field} THEN 'field' WHEN _type THEN 'type' WHEN _meaning THEN 'meaning' END)"""
+    known = f"IF(_named IS NULL AND _typed IS NULL, NULL, {let('_type', data_type, let('_meaning', meaning, roles))})"
+    return let("_named", named, let("_typed", typed, known))
+
+
+def _boxes_in_context(boxes: DataFrame) -> DataFrame:
+    """The boxes, less page numbers and headings, with what their line says and the ``columns`` of their table."""
+    described = boxes.selectExpr(
+        "* EXCEPT (aliases)",
         "struct(page_pos, line_no, `left`, box_no) AS place",
         f"{_role_named('text')} AS caption",
         f"{matches('text', f'(?i:{TYPE_NAMES})')} AS is_type_name",
+        f"array_contains(aliases, nullif({plain_words('text')}, '')) <=> true AS is_field_name",
     )
-    in_lines = boxes.selectExpr(
+    box = "struct(`left`, box_no, caption, is_type_name, is_field_name, length(text) AS length)"
+    captions = "array_compact(line.caption)"
+    is_heading = f"""array_contains({captions}, 'field')
+        AND size(array_distinct({captions})) >= 2 AND 2 * size({captions}) > size(line)"""
+    in_lines = described.selectExpr(
         "*",
-        f"count(*) {_WHOLE_LINE} AS n_in_line",
-        f"collect_list(nvl2(caption, struct(`left`, caption), NULL)) {_WHOLE_LINE} AS line_captions",
-        f"row_number() {_IN_LINE} AS place_in_line",
+        f"sort_array(collect_list({box}) {_WHOLE_LINE}) AS line",
         f"lag(IF(endswith(text, ':'), caption, NULL)) {_IN_LINE} AS caption_before",
         f"lead(is_type_name) {_IN_LINE} AS type_follows",
-        f"lag(is_type_name) {_IN_LINE} AS follows_type",
-    )
-    is_heading = """array_contains(line_captions.caption, 'field') AND size(array_distinct(line_captions.caption)) >= 2
-        AND 2 * size(line_captions) > n_in_line"""
-    headed = in_lines.selectExpr("*", f"last(IF({is_heading}, line_captions, NULL), true) {_IN_DOCUMENT} AS headings")
-    return headed.where(f"NOT ({is_heading}) AND NOT (n_in_line = 1 AND {matches('text', _PAGE_NUMBER_LINE)})")
+    ).selectExpr("*", "size(line) AS n_in_line", f"{is_heading} AS is_heading")
+    headed = in_lines.selectExpr("*", f"last(IF(is_heading, line.caption, NULL), true) {_IN_DOCUMENT} AS headings")
+    roles = f"""CASE
+        WHEN n_in_line = size(headings) THEN headings
+        WHEN headings IS NULL AND n_in_line > 2 THEN {_guessed_roles()}
+    END"""
+    own_columns = f"zip_with(line.`left`, {roles}, (edge, role) -> struct(edge, role))"
+    columns = f"last({own_columns}, true) {_IN_DOCUMENT} AS columns"
+    is_page_number = f"n_in_line = 1 AND {matches('text', _PAGE_NUMBER_LINE)}"
+    return headed.selectExpr("*", columns).where(f"NOT is_heading AND NOT ({is_page_number})")
 
 
 def _pieces(boxes: DataFrame) -> DataFrame:
@@ -83,24 +112,28 @@ def _pieces(boxes: DataFrame) -> DataFrame:
     after_caption = part(_CAPTIONED, 2)
     stressed = f"IF(own_caption = 'field' AND contains({after_caption}, bold), bold, {after_caption})"
     one_line = (piece(f"'{role}'", part(_ONE_LINE_ENTRY, group)) for group, role in enumerate(CAPTIONS, 1))
-    by_heading = f"get(filter(headings, heading -> abs(heading.`left` - `left`) <= {_ALIGNMENT}), 0).caption"
-    by_type_name = """CASE
-        WHEN place_in_line = 1 AND type_follows THEN 'field'
-        WHEN place_in_line <= 2 AND is_type_name THEN 'type'
-        WHEN place_in_line = 3 AND follows_type THEN 'meaning'
-    END"""
+    by_column = f"get(filter(columns, column -> abs(column.edge - `left`) <= {_ALIGNMENT}), 0).role"
+    by_type_name = "CASE WHEN type_follows THEN 'field' WHEN is_type_name THEN 'type' END"
+    is_one_line = f"""text RLIKE {literal(_ONE_LINE_ENTRY)}
+        AND (columns IS NULL OR n_in_line = 1 AND NOT endswith(text, ')'))"""
     pieces = f"""CASE
         WHEN own_caption IS NOT NULL THEN array({piece('own_caption', stressed)})
-        WHEN text RLIKE {literal(_ONE_LINE_ENTRY)} THEN array({', '.join(one_line)})
-        ELSE array({piece(f'coalesce(caption_before, nvl2(headings, {by_heading}, {by_type_name}))', 'text')})
+        WHEN {is_one_line} THEN array({', '.join(one_line)})
+        ELSE array({piece(f'coalesce(caption_before, nvl2(columns, {by_column}, {by_type_name}))', 'text')})
     END"""
     captioned = with_computed(boxes, "own_caption", f"IF(contains(text, ':'), {own_caption}, NULL)")
     return captioned.selectExpr("doc_id", "place", "`left`", "n_in_line", f"inline({pieces})").where("content != ''")
 
 
-def dictionary_entries(parsed: DataFrame) -> DataFrame:
-    """``(doc_id, entry_no, page_pos, field, data_type, meaning)`` for each field that has a type or a meaning."""
-    pieces = _pieces(_boxes_in_context(parsed)).selectExpr("*", f"count_if(role = 'field') {_IN_DOCUMENT} AS entry_no")
+def dictionary_entries(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``(doc_id, entry_no, page_pos, field, data_type, meaning)`` for each field that has a type or a meaning.
+
+    ``catalog`` gives, for any ``doc_id``, the ``aliases``: the names of its resource's columns as plain words.
+    """
+    boxes = _boxes_in_context(boxes_in_lines(parsed).join(catalog.select("doc_id", "aliases"), "doc_id", "left"))
+    # A whole line belongs to the entry of its field, also what stands left of that.
+    entry_no = "count_if(role = 'field') OVER (PARTITION BY doc_id ORDER BY place.page_pos, place.line_no) AS entry_no"
+    pieces = _pieces(boxes).selectExpr("*", entry_no)
     explains = "(role <=> 'meaning' OR role IS NULL AND n_in_line = 1)"
     measured = pieces.where("entry_no > 0").selectExpr(
         "*",
@@ -132,18 +165,36 @@ def dictionary_entries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def _catalog_of(documents: DataFrame, resources: DataFrame) -> DataFrame:
+    """``(doc_id, aliases, columns_description)``; each column has two aliases, from its name and its field name."""
+    aliases = f"""flatten(transform(columns_name, (name, index) ->
+        array({plain_words('name')}, {plain_words('get(columns_field_name, index)')})))"""
+    described = described_resources(documents, resources, *COLUMN_ARRAYS)
+    return materialize(described.selectExpr("doc_id", f"{aliases} AS aliases", "columns_description"))
+
+
+def unreadable_documents(documents: DataFrame, resources: DataFrame) -> DataFrame:
+    """``(doc_id, resource_id, reason)`` where no entry is found: ``malformed``, ``no_text`` or ``unknown_layout``."""
+    parsed = materialize(parse_layouts(documents))
+    reason = """CASE
+        WHEN pages IS NULL THEN 'malformed'
+        WHEN exists(flatten(pages.boxes), box -> trim(box.payload) != '') THEN 'unknown_layout'
+        ELSE 'no_text'
+    END AS reason"""
+    entries = dictionary_entries(parsed, _catalog_of(documents, resources))
+    return parsed.selectExpr("doc_id", "resource_id", reason).join(entries, "doc_id", "anti")
+
+
 def dictionary_tables(documents: DataFrame, resources: DataFrame) -> DataFrame:
     """The :func:`dictionary_entries` with the ``field_number`` of the catalog column they describe, if there is one.
 
-    ``fills_gap`` marks a meaning for a column whose description in the catalog is empty.
+    ``fills_gap`` marks a meaning for a column whose description in the catalog is empty. The documents that give no
+    entry are listed by :func:`unreadable_documents`.
     """
-    aliases = f"""flatten(transform(columns_name, (name, index) ->
-        array({plain_words('name')}, {plain_words('get(columns_field_name, index)')})))"""
-    catalog = described_resources(documents, resources, *COLUMN_ARRAYS).selectExpr(
-        "doc_id", f"{aliases} AS aliases", "columns_description"
-    )
+    catalog = _catalog_of(documents, resources)
     hit = f"array_position(aliases, nullif({plain_words('field')}, ''))"
-    entries = dictionary_entries(parse_layouts(documents)).join(documents.select("doc_id", "resource_id"), "doc_id")
+    found = dictionary_entries(parse_layouts(documents), catalog)
+    entries = found.join(documents.select("doc_id", "resource_id"), "doc_id")
     number = let("_hit", hit, "IF(_hit > 0, int((_hit + 1) DIV 2), NULL)")
     matched = with_computed(entries.join(catalog, "doc_id", "left"), "field_number", number)
     return matched.selectExpr("*", "get(columns_description, field_number - 1) AS catalog_description").selectExpr(

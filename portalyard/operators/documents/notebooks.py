@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from portalyard.functions.json import is_json, parse_json
-from portalyard.functions.links import inline_links, linked_id, url_host
+from portalyard.functions.links import export_url, inline_links, linked_id, url_host
 from portalyard.functions.sql import exprs, let, literal, with_computed
 from portalyard.operators.catalog.changes import apply_changes
 from portalyard.operators.catalog.envelopes import with_members
 from portalyard.operators.datasets.profiling import signature_counts
 from portalyard.operators.datasets.records import discover_datasets
-from portalyard.operators.joins import join_lookup, join_salted
+from portalyard.operators.joins import join_lookup, join_salted, likely_in
+from portalyard.sources.scratch import materialize
 
 
 def _cells(body: str) -> str:
@@ -55,7 +56,7 @@ def download_manifest(links: DataFrame, default_host: str) -> DataFrame:
     return linked.selectExpr(
         "resource_id",
         "host",
-        "concat('https://', host, '/api/views/', resource_id, '/rows.csv?accessType=DOWNLOAD&api_foundry=true') AS url",
+        f"{export_url('host', 'resource_id')} AS url",
         "concat(resource_id, '.csv') AS target",
         "n_links",
         "n_notebooks",
@@ -75,7 +76,7 @@ def lookup_resources(links: DataFrame, resources: DataFrame, domain: str) -> Dat
 
 def audit_links(links: DataFrame, resources: DataFrame, changes: DataFrame) -> DataFrame:
     """Whether each link is ``ok``, or leads to a ``deleted`` or ``unknown`` resource, or to an ``other_host``."""
-    final = apply_changes(resources.select("resource_id", "domain"), changes)
+    final = materialize(apply_changes(resources.select("resource_id", "domain"), changes))
     status = """CASE
         WHEN is_deleted THEN 'deleted'
         WHEN is_deleted IS NULL THEN 'unknown'
@@ -90,9 +91,10 @@ def audit_links(links: DataFrame, resources: DataFrame, changes: DataFrame) -> D
 
 def profile_linked_datasets(links: DataFrame, records: DataFrame) -> DataFrame:
     """For each linked id, its datasets and how uniform their cell types are. Without a download, ``path`` is null."""
-    wanted = links.groupBy("resource_id").agg(*exprs("count(DISTINCT notebook_id) AS n_notebooks"))
+    wanted = materialize(links.groupBy("resource_id").agg(*exprs("count(DISTINCT notebook_id) AS n_notebooks")))
+    linked = materialize(discover_datasets(records).select("path", "resource_id").join(wanted, "resource_id", "semi"))
     uniformity = (
-        signature_counts(records)
+        signature_counts(likely_in(records, linked, "path"))
         .groupBy("path")
         .agg(
             *exprs(
@@ -103,7 +105,7 @@ def profile_linked_datasets(links: DataFrame, records: DataFrame) -> DataFrame:
             )
         )
     )
-    datasets = discover_datasets(records).select("path", "resource_id").join(uniformity, "path", "left")
+    datasets = linked.join(uniformity, "path", "left")
     return wanted.join(datasets.fillna(0, ["n_rows", "n_signatures"]), "resource_id", "left").select(
         "resource_id", "path", "n_notebooks", "n_rows", "n_signatures", "top_signature", "top_n"
     )

@@ -1,8 +1,8 @@
 """An exact join of sets on the number of elements they share, without comparing all pairs.
 
-Most elements are rare: they are in a few sets, which they pair directly at a bounded fan-out. Common elements, such
-as small numbers, are held back as far as prefix filtering allows (Chaudhuri, Ganti and Kaushik, 2006), and are then
-only looked up for the pairs that the other elements have found.
+A set that needs ``n`` shared elements must share one outside any ``n - 1`` of its elements (prefix filtering;
+Chaudhuri, Ganti and Kaushik, 2006). So each probe holds back its commonest elements, finds candidates through the
+rarer ones alone, and only for those candidates looks up the rest.
 """
 
 from __future__ import annotations
@@ -15,13 +15,11 @@ from portalyard.functions.sql import exprs
 from portalyard.operators.joins import join_lookup, join_salted
 from portalyard.sources.scratch import materialize
 
-# An element in more sets than this is common.
-COMMON_ELEMENT_SETS = 256
-
 # Holding back all but one of the needed elements would be exact too, but would make candidates of chance meetings.
 _DEFERRED_SHARE = 0.9
+_PROBES_PER_TASK = 256
 
-_PAIR = ["probe", "probe_size", "needed", "target", "target_size"]
+_PAIR = ["probe", "probe_size", "needed", "n_deferred", "target", "target_size"]
 
 
 def overlap_join(members: DataFrame, element: Sequence[str], sizes_match: str = "true") -> DataFrame:
@@ -31,72 +29,61 @@ def overlap_join(members: DataFrame, element: Sequence[str], sizes_match: str =
     the set is a probe), ``is_target`` and the element's ``weight`` in the set. ``sizes_match`` is a further condition
     on a pair. Returns ``(probe, probe_size, target, target_size, n_shared, shared_weight)``.
     """
-    is_pair = f"probe != target AND {sizes_match}"
-    # Hashes are cheaper to count than texts. A collision only makes an element count as common, which is harmless.
-    hashed = members.selectExpr("*", f"xxhash64({', '.join(element)}) AS element_hash")
-    tier = "int(log2(count)) * 64 + int(pmod(element_hash, 64)) AS tier"
-    counted = hashed.groupBy("element_hash").count().where(f"count > {COMMON_ELEMENT_SETS}")
-    common = materialize(counted.selectExpr("element_hash", tier))
-    if common.isEmpty():
-        pairs = _pair_directly(members, element, is_pair)
-    else:
-        tiered = materialize(join_lookup(hashed, common, ["element_hash"], "left", spread_by=["set_id"]))
-        rare_pairs = _pair_directly(tiered.where("tier IS NULL"), element, is_pair)
-        pairs = _add_common(rare_pairs, tiered.where("tier IS NOT NULL"), element, is_pair)
-    return pairs.where("n_shared >= needed").drop("needed")
-
-
-def _pair_directly(members: DataFrame, element: Sequence[str], is_pair: str) -> DataFrame:
-    # Neither side is small, however well its files compress, and a merge join can spill.
-    meetings = _probes(members, element).join(_targets(members, element).hint("merge"), list(element))
-    return _tally(meetings.where(is_pair))
-
-
-def _probes(members: DataFrame, columns: Sequence[str]) -> DataFrame:
-    probing = members.where("needed IS NOT NULL")
-    return probing.selectExpr(*columns, "set_id AS probe", "size AS probe_size", "needed", "weight")
-
-
-def _targets(members: DataFrame, element: Sequence[str]) -> DataFrame:
-    return members.where("is_target").selectExpr(*element, "set_id AS target", "size AS target_size")
-
-
-def _tally(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*_PAIR).agg(*exprs("count(*) AS n_shared", "sum(weight) AS shared_weight"))
-
-
-def _added(tally: DataFrame, other: DataFrame) -> DataFrame:
-    sums = exprs("sum(n_shared) AS n_shared", "sum(shared_weight) AS shared_weight")
-    return tally.unionByName(other).groupBy(*_PAIR).agg(*sums)
-
-
-def _add_common(pairs: DataFrame, members: DataFrame, element: Sequence[str], is_pair: str) -> DataFrame:
-    """Complete the tallies of the rare elements with the ``members`` of the common ones."""
-    probes, targets = _with_deferrals(_probes(members, [*element, "tier"]), element), _targets(members, element)
-    meetings = join_salted(
-        probes.where("NOT deferred"), targets, element, spread_by=["probe"], rows_per_salt=COMMON_ELEMENT_SETS
-    )
-    found = _added(pairs, _tally(meetings.where(is_pair)))
-    candidates = materialize(found.where(f"n_shared + {_DEFERRED_SHARE} * needed >= needed"))
+    probes, targets = probes_and_targets(members, element)
+    found = _tally(prefix_meetings(probes, targets, element, sizes_match))
+    candidates = materialize(found.where("n_shared + n_deferred >= needed"))
 
     deferred = probes.where("deferred").select("probe", *element, "weight")
     to_look_up = join_lookup(deferred, candidates.select(*_PAIR), ["probe"], spread_by=element)
-    return _added(candidates, _tally(to_look_up.join(targets, ["target", *element], "semi")))
+    looked_up = _tally(to_look_up.join(targets, ["target", *element], "semi"))
+    sums = exprs("sum(n_shared) AS n_shared", "sum(shared_weight) AS shared_weight")
+    pairs = candidates.unionByName(looked_up).groupBy(*_PAIR).agg(*sums)
+    return pairs.where("n_shared >= needed").drop("needed", "n_deferred")
 
 
-def _with_deferrals(probes: DataFrame, element: Sequence[str]) -> DataFrame:
-    """Mark each probe's commonest elements as ``deferred``, but fewer than it needs, so that no partner is missed.
+def probes_and_targets(members: DataFrame, element: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The two sides' rows for the elements that several sets have. A probe's commonest are marked as ``deferred``.
 
-    Elements are deferred in tiers of similar frequency. A set has a bounded number of tiers, so even a huge set
-    is never sorted in one task.
+    Elements are deferred in tiers of similar frequency. A set has a bounded number of tiers, so even a huge set is
+    never sorted in one task. A probe with too few such elements for any pair is left out.
     """
+    # Hashes are cheaper to count than texts. A collision only makes an element count as commoner, which is harmless.
+    hashed = members.selectExpr("*", f"xxhash64({', '.join(element)}) AS element_hash")
+    counts = hashed.groupBy("element_hash").agg(*exprs("count(*) AS n_sets", "count_if(is_target) AS n_targets"))
+    tier = "int(log2(n_targets)) * 64 + int(pmod(element_hash, 64)) AS tier"
+    tiers = materialize(counts.where("n_sets > 1 AND n_targets > 0").selectExpr("element_hash", tier))
+    shared = materialize(join_lookup(hashed, tiers, ["element_hash"], spread_by=["set_id"]).drop("element_hash"))
+
+    probes = shared.where("needed IS NOT NULL").selectExpr(
+        *element, "set_id AS probe", "size AS probe_size", "needed", "weight", "tier"
+    )
+    is_deferred = f"n_from_tier <= {_DEFERRED_SHARE} * needed"
     cutoffs = (
         probes.groupBy("probe", "needed", "tier")
         .count()
         .selectExpr("*", "sum(count) OVER (PARTITION BY probe ORDER BY tier DESC) AS n_from_tier")
-        .where(f"n_from_tier <= {_DEFERRED_SHARE} * needed")
         .groupBy("probe")
-        .agg(*exprs("min(tier) AS first_deferred_tier"))
+        .agg(
+            *exprs(
+                f"min(IF({is_deferred}, tier, NULL)) AS first_deferred_tier",
+                f"max(IF({is_deferred}, n_from_tier, 0)) AS n_deferred",
+                "any(n_from_tier >= needed) AS has_enough",
+            )
+        )
     )
-    marked = join_salted(probes, cutoffs, ["probe"], "left", spread_by=element)
-    return materialize(marked.selectExpr(*probes.columns, "coalesce(tier >= first_deferred_tier, false) AS deferred"))
+    marked = join_lookup(probes, materialize(cutoffs.where("has_enough")), ["probe"], spread_by=element)
+    return (
+        marked.selectExpr(*probes.columns, "n_deferred", "coalesce(tier >= first_deferred_tier, false) AS deferred"),
+        shared.where("is_target").selectExpr(*element, "set_id AS target", "size AS target_size"),
+    )
+
+
+def prefix_meetings(probes: DataFrame, targets: DataFrame, element: Sequence[str], sizes_match: str) -> DataFrame:
+    """A row for each element that a probe has not deferred and each other set of a fitting size that has it too."""
+    prefixes = probes.where("NOT deferred")
+    met = join_salted(prefixes, targets, element, spread_by=["probe"], rows_per_salt=_PROBES_PER_TASK)
+    return met.where(f"probe != target AND {sizes_match}")
+
+
+def _tally(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*_PAIR).agg(*exprs("count(*) AS n_shared", "sum(weight) AS shared_weight"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.jobs import datasets as jobs
 from portalyard.jobs.typed_tables import load_typed_tables
-from portalyard.operators.datasets import declared, profiling, records
+from portalyard.operators.datasets import declared, profiling, records, typed_cells
 from portalyard.operators.datasets.typed import load_report, loaded_rows
 from portalyard.sources.inputs import read_input, spread
 from portalyard.sources.scratch import scratch_folder
@@ -31,6 +31,11 @@ def map_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.select("path", "resource_id", "table_name", "n_columns", "n_rows", "n_malformed", "n_ragged")
 
 
+def dataset_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column's distinct cells, typed as in the datasets' SQL tables, counted and sorted with 9 before 10."""
+    return typed_cells.sorted_values(_records(spark, data_dir))
+
+
 def dataset_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of all datasets, from their headers."""
     return records.dataset_columns(_records(spark, data_dir))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from portalyard.jobs.harvest import write_download_manifest, write_linked_dataset_report
-from portalyard.jobs.layouts import extract_layouts
+from portalyard.jobs.layouts import extract_layouts, write_code_lists
 from portalyard.operators.documents import dictionaries, layouts, notebooks
 from portalyard.sources.inputs import read_input, spread
 from portalyard.sources.scratch import scratch_folder
@@ -97,6 +98,22 @@ def pdf_dictionary_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionaries.dictionary_tables(_documents(spark, data_dir), _stored(spark, data_dir))
 
 
+def unreadable_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionaries from which no entry could be recovered, and why."""
+    return dictionaries.unreadable_documents(_documents(spark, data_dir), _stored(spark, data_dir))
+
+
+def pdf_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code lists of all data dictionaries, and which codes the datasets use, leave unused or add."""
+    first, second = (
+        read_input(spark, data_dir, source).withColumn("doc_id", F.struct(F.lit(source).alias("source"), "doc_id"))
+        for source in ("layout_docs", "codebook_docs")
+    )
+    records = read_input(spark, data_dir, "dataset_records")
+    store = write_code_lists(spread(first.union(second), "doc_id"), records, scratch_folder(spark, "codes"))
+    return store.read("codes").selectExpr("doc_id.*", "* EXCEPT (doc_id)")
+
+
 def filled_column_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's columns, with empty descriptions filled in from the data dictionaries."""
     return dictionaries.fill_descriptions(_stored(spark, data_dir), pdf_dictionary_tables(spark, data_dir))

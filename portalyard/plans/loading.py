@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.functions.sql import exprs
-from portalyard.jobs import backup, harvest, ingest, load, merge
+from portalyard.jobs import backup, catalog, harvest, ingest, load, merge
 from portalyard.operators.catalog import blobs, columns, crawls, integrity, listings, resources
 from portalyard.operators.catalog.envelopes import COLUMN_ARRAYS, with_members
 from portalyard.operators.datasets.records import discover_datasets
+from portalyard.operators.search.lookup import match
 from portalyard.sources.inputs import input_path, read_input, spread
-from portalyard.sources.namespace import attach_table, create_namespace, unused_namespace
+from portalyard.sources.namespace import attach_table, create_namespace, qualified, unused_namespace
 from portalyard.sources.scratch import scratch_folder
 from portalyard.sources.store import Store
 
@@ -71,12 +72,44 @@ def catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the latest crawl into a new namespace. Returns each resource with its loaded and rejected columns."""
     crawl = ingest.Crawl.of_table(_current_files(spark, data_dir))
     store = load.load_catalog(crawl, scratch_folder(spark, "catalog"), unused_namespace("catalog"))
-    loaded = store.read("columns").selectExpr("resource_id", "true AS is_loaded")
+    kept = store.read("columns").selectExpr("resource_id", "true AS is_loaded")
     rejected = store.read("quarantine").where("relation = 'column'").selectExpr("resource_id", "false")
-    counts = loaded.union(rejected).groupBy("resource_id").agg(
+    counts = kept.union(rejected).groupBy("resource_id").agg(
         *exprs("int(count_if(is_loaded)) AS n_columns", "int(count_if(NOT is_loaded)) AS n_rejected_columns")
     )
-    return store.read("resources").drop("path", "pos").join(counts, "resource_id", "left").fillna(0)
+    loaded = store.read("resources").select("resource_id", "domain", "name", "description", "permalink", "envelope")
+    return resources.shred_resources(loaded).join(counts, "resource_id", "left").fillna(0)
+
+
+def catalog_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the first crawl, merge the others and apply the changes in one catalog, then search it for water."""
+    store = merge.follow_crawls(_crawls(spark, data_dir), scratch_folder(spark, "catalog"))
+    catalog.apply_changes(store, read_input(spark, data_dir, "resource_changes"))
+    facts = {
+        "int(count(*)) AS n_columns": store.read("columns"),
+        "int(sum(size(positions))) AS n_matches": store.read("resource_index").where("term = 'water'"),
+        "sort_array(collect_list(field_number)) AS hits": match(
+            store.read("column_index"), columns.COLUMN_KEY, "water", "description"
+        ),
+    }
+    report = store.read("resources").select("resource_id", "domain", "name", "written_by")
+    for fact, rows in facts.items():
+        report = report.join(rows.groupBy("resource_id").agg(*exprs(fact)), "resource_id", "left")
+    return report.fillna(0).selectExpr("* EXCEPT (hits)", "coalesce(hits, array()) AS hit_columns")
+
+
+def catalog_views_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the latest crawl into a namespace, and report on each category and tag from the four views in it."""
+    namespace, crawl = unused_namespace("catalog"), ingest.Crawl.of_table(_current_files(spark, data_dir))
+    load.load_catalog(crawl, scratch_folder(spark, "catalog"), namespace, indexes=())
+    return resources.category_tag_report(*(spark.table(qualified(namespace, name)) for name in resources.FLAT_VIEWS))
+
+
+def dataset_refresh_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which downloaded datasets the latest crawl shows to be stale or broken, with the requests to renew them."""
+    inputs = (read_input(spark, data_dir, name) for name in ("dataset_records", "stored_resources"))
+    store = harvest.write_refresh_manifest(*inputs, _current_files(spark, data_dir), scratch_folder(spark, "refresh"))
+    return store.read("plan")
 
 
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +139,11 @@ def catalog_load_listed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest crawl into the stored catalog, and tell what happened to each resource."""
-    stored = spread(read_input(spark, data_dir, "stored_resources"), "resource_id")
-    store = merge.store_catalog(stored, scratch_folder(spark, "catalog"))
-    merged = merge.merge_crawl(store, spread(_current_files(spark, data_dir), "path"))
-    members = ("name", "page_views_total", "n_columns")
-    return with_members(merged, *members).select("resource_id", "action", "domain", *members)
+    stored = read_input(spark, data_dir, "stored_resources")
+    store = catalog.store_catalog(stored, scratch_folder(spark, "catalog"), indexes=())
+    merged = merge.merge_crawl(store, _current_files(spark, data_dir), keep_domains=True)
+    members = ("page_views_total", "n_columns")
+    return with_members(merged, *members).select("resource_id", "action", "domain", "name", *members)
 
 
 def catalog_backup(spark: SparkSession, data_dir: str) -> DataFrame:

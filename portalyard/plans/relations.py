@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.jobs import normalize
 from portalyard.jobs.datasets import write_series
-from portalyard.operators.datasets import combining, dependencies, linkage, relations
+from portalyard.operators.datasets import combining, dependencies, editions, linkage, relations, repairs
 from portalyard.operators.datasets.fragments import SHARED_FRAGMENTS
 from portalyard.sources.inputs import read_input
 from portalyard.sources.scratch import scratch_folder
@@ -37,8 +37,7 @@ def column_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identifier columns, on any portals, that hold largely the same values."""
-    pairs = relations.key_overlap(_records(spark, data_dir))
-    return pairs.selectExpr("path_a", "cid_a", "path_b", "cid_b", "jaccard AS approx_jaccard")
+    return relations.key_overlap(_records(spark, data_dir))
 
 
 def inclusion_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +45,16 @@ def inclusion_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.inclusion_dependencies(_records(spark, data_dir))
 
 
+def repaired_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each row whose foreign key has no parent, the parent key that it most likely means."""
+    return repairs.repaired_keys(_records(spark, data_dir))
+
+
+def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that were added, removed or changed between the editions of each file, paired by a discovered key."""
+    return editions.edition_changes(read_input(spark, data_dir, "dataset_editions"))
+
+
 def joinable_dataset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of datasets that chains of foreign keys connect."""
     return relations.joinable_groups(relations.join_graph(_records(spark, data_dir)))

@@ -210,3 +210,24 @@ def typed_tables_load(tables):
             extremes = {"double": (greatest, None), "string": (None, None)}.get(name, (None, greatest))
             rows.append((d.path, cid, name, len(loaded), sum(cid in failed for failed in failures.values()), *extremes))
     return rows
+
+
+def dataset_sql_tables(tables):
+    def typed(cell):
+        kind = cell_class(cell)
+        number = value_of(cell) if kind in ("integer", "real") else None
+        return as_integer(number), float(number) if kind == "real" else None, cell if kind == "text" else None
+
+    def place(value):
+        integer, real, text = value
+        if integer is not None:
+            return 1, float(integer), 0, integer
+        return (1, real, 1) if real is not None else (0,) if text is None else (2, text)
+
+    rows = []
+    for d in datasets(tables):
+        for cid in d.cids:
+            counts = Counter(typed(cells[cid]) for cells in d.cells.values())
+            ordered = enumerate(sorted(counts, key=place))
+            rows += [(d.path, cid, number, f"vsv_{d.id}", *value, counts[value]) for number, value in ordered]
+    return rows

@@ -1,7 +1,8 @@
 """Notebook links and PDF layouts."""
 
 import re
-from collections import namedtuple
+from collections import Counter, namedtuple
+from itertools import groupby
 from urllib.parse import urlsplit
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -171,25 +172,52 @@ def pdf_text_boxes(tables):
     ]
 
 
+def _lines(page):
+    """Each line's boxes as ``(top, left, order, text, font)``, from left to right."""
+    boxes = [
+        (_number(b, "top"), _number(b, "left"), order, value_of(_payload(b)), _text(b, "font"))
+        for order, b in enumerate(_children([page], "text"))
+    ]
+    lines = []
+    for box in sorted(box for box in boxes if None not in box[:4]):
+        if not lines or box[0] - lines[-1][-1][0] > 3:
+            lines.append([])
+        lines[-1].append(box)
+    return [sorted(line, key=lambda box: box[1:3]) for line in lines]
+
+
 def pdf_lines(tables):
     rows = []
     for row, pages in _documents(tables):
         fonts = [font for font in _children(pages, "fontspec") if font.hasAttribute("id")]
         sizes = {_text(font, "id"): _number(font, "size") for font in reversed(fonts)}
         for page_pos, page in enumerate(pages):
-            boxes = [
-                (_number(b, "top"), _number(b, "left"), order, value_of(_payload(b)), sizes.get(_text(b, "font")))
-                for order, b in enumerate(_children([page], "text"))
-            ]
-            lines = []
-            for box in sorted(box for box in boxes if None not in box[:4]):
-                if not lines or box[0] - lines[-1][-1][0] > 3:
-                    lines.append([])
-                lines[-1].append(box)
-            for line_no, line in enumerate(lines):
-                text = " ".join(box[3] for box in sorted(line, key=lambda box: box[1:3]))
-                size = max((box[4] for box in line if box[4] is not None), default=None)
-                rows.append((row["doc_id"], page_pos, line_no, line[0][0], len(line), text, size))
+            for line_no, line in enumerate(_lines(page)):
+                size = max((sizes[box[4]] for box in line if sizes.get(box[4]) is not None), default=None)
+                text = " ".join(box[3] for box in line)
+                rows.append((row["doc_id"], page_pos, line_no, min(line)[0], len(line), text, size))
+    return rows
+
+
+def _code_lists(pages):
+    lines = [[box[3] for box in line] for page in pages for line in _lines(page)]
+    body = (texts for texts in lines if len(texts) > 1 or not re.fullmatch("Page [0-9]+", texts[0]))
+    runs = (list(run) for n_texts, run in groupby(body, len) if n_texts == 2)
+    return [dict(reversed(run)) for run in runs if len(run) >= 2]
+
+
+def pdf_code_lists(tables):
+    described, rows = grouped(datasets(tables), lambda d: d.id), []
+    for source in ("layout_docs", "codebook_docs"):
+        for row, pages in _documents({"layout_docs": tables[source]}):
+            found = [(d.path, cid, Counter(d.filled(cid))) for d in described[row["resource_id"]] for cid in d.cids]
+            for list_no, meanings in enumerate(_code_lists(pages)):
+                fitting = [column for column in found if 2 * len(column[2].keys() & meanings) >= len(meanings)]
+                path, cid, counts = max(fitting, key=lambda c: len(c[2].keys() & meanings), default=(None, None, {}))
+                for code in meanings.keys() | counts.keys():
+                    status = "unchecked" if path is None else "used" if counts[code] else "unused"
+                    checked = path, cid, path and counts[code], status if code in meanings else "undocumented"
+                    rows.append((source, row["doc_id"], list_no, code, meanings.get(code), *checked))
     return rows
 
 

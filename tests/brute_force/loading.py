@@ -6,6 +6,7 @@ from collections import Counter
 from tests.brute_force.terms import (
     ARRAYS,
     array,
+    changes,
     columns,
     crawls,
     current_files,
@@ -346,3 +347,55 @@ def check_required_values(tables):
         },
     }
     return [(*key, len(cells), cells.count(None)) for key, cells in values.items()]
+
+
+def catalog_lifecycle(tables):
+    catalog = {}
+    for step, files in enumerate(crawls(tables).values()):
+        for key, entry in first_entries(entries(file for file in files if step or file["mtime"] > 0)).items():
+            if key not in catalog or _without_views(catalog[key][1]) != _without_views(entry.value):
+                catalog[key] = (entry.domain, entry.value, "merge" if step else "load")
+    for change in changes(tables):
+        catalog[change["resource_id"]] = (change["domain"], parse(change["envelope"]), "change")
+        if change["change_type"] == "delete":
+            del catalog[change["resource_id"]]
+    rows = []
+    for key, (domain, value, written_by) in catalog.items():
+        name, kept = member(value, "resource.name"), list(filter(_is_complete, columns(value)))
+        n_matches = (tokens(name) + tokens(member(value, "resource.description"))).count("water")
+        hits = [column.number for column in kept if "water" in tokens(column.description)]
+        rows.append((key, domain, name, written_by, len(kept), n_matches, hits))
+    return rows
+
+
+def catalog_views_report(tables):
+    memberships = [
+        (category, tag, entry)
+        for entry in _loaded(tables).values()
+        for category in set(array(entry.value, "classification.categories")) or [None]
+        for tag in set(array(entry.value, "classification.domain_tags")) or [None]
+    ]
+    rows = []
+    for pair, own in grouped(memberships, lambda membership: membership[:2]).items():
+        described = [entry.value["resource"] for *_, entry in own]
+        n_datasets = sum(resource.get("type") == "dataset" for resource in described)
+        n_domains = len({entry.domain for *_, entry in own} - {None})
+        views = sum(member(resource, "page_views.page_views_total") or 0 for resource in described)
+        updated = max(filter(None, (instant(resource.get("data_updated_at")) for resource in described)), default=None)
+        rows.append((*pair, len(own), n_datasets, n_domains, views, updated))
+    return rows
+
+
+def dataset_refresh_plan(tables):
+    known, rows = (stored(tables), first_entries(entries(current_files(tables)))), []
+    for d in datasets(tables):
+        values = (side[d.id].value if d.id in side else None for side in known)
+        old, new = (instant(member(value, "resource.data_updated_at")) for value in values)
+        checks = {"unlisted": d.id not in known[1], "broken": d.names[0] == "{", "unknown": None in (old, new)}
+        status = next(filter(checks.get, checks), None) or ("stale" if new > old else "current")
+        url = None
+        if status in ("broken", "stale"):
+            host = d.portal if known[1][d.id].domain is None else known[1][d.id].domain
+            url = f"https://{host}/api/views/{d.id}/rows.csv?accessType=DOWNLOAD&api_foundry=true"
+        rows.append((d.path, d.id, old, new, status, url))
+    return rows

@@ -51,11 +51,13 @@ def column_overlap(tables):
     return [pair for sets in grouped(large, lambda found: found.portal).values() for pair in _similar(sets)]
 
 
-def approx_key_overlap(tables):
-    identifiers = [
-        s for s in _value_sets(datasets(tables)) if len(s.counts) >= 50 and 10 * len(s.counts) >= 9 * s.n_rows
-    ]
-    return [(*pair[:4], pair[-1]) for pair in _similar(identifiers)]
+def identifier_similarities(tables):
+    sets = [s for s in _value_sets(datasets(tables)) if len(s.counts) >= 50 and 10 * len(s.counts) >= 9 * s.n_rows]
+    return {
+        (a.path, a.cid, b.path, b.cid): len(a.counts.keys() & b.counts.keys()) / len(a.counts.keys() | b.counts.keys())
+        for a, b in combinations(sets, 2)
+        if a.path != b.path
+    }
 
 
 def inclusion_dependencies(tables):
@@ -182,3 +184,68 @@ def shared_fragments(tables):
         name, n_agreeing = commonest(names)
         rows.append((*key, name, len(group), n_agreeing, len(names), len({vote[4] for vote in group})))
     return rows
+
+
+def _edits(typed, meant):
+    """0, 1, or None for more."""
+    if typed == meant:
+        return 0
+    at = next((at for at, (a, b) in enumerate(zip(typed, meant)) if a != b), min(len(typed), len(meant)))
+    a, b = typed[at:], meant[at:]
+    return 1 if a[1:] == b or a == b[1:] or a[1:] == b[1:] or a[1::-1] + a[2:] == b else None
+
+
+def repaired_keys(tables):
+    by_path, rows = {d.path: d for d in datasets(tables)}, []
+
+    def facts(d, values):
+        return {(label, values[d.labels.index(label)]) for label in d.labels if values[d.labels.index(label)]}
+
+    for child_path, child_cid, parent_path, parent_cid, *_ in inclusion_dependencies(tables):
+        child, parent = by_path[child_path], by_path[parent_path]
+        keys, uses = {values[parent_cid]: values for values in parent.values.values()}, Counter(child.column(child_cid))
+        for number, values in child.values.items():
+            if (bad := values[child_cid]) is not None and bad not in keys:
+                candidates = [
+                    (n_edits, -len(facts(child, values) & facts(parent, keys[key])), -uses[key], key)
+                    for key in keys
+                    if (n_edits := _edits(bad.lower(), key.lower())) is not None
+                ]
+                n_edits, disagreement, _, key = min(candidates, default=[None] * 4)
+                repair = key, n_edits, disagreement and -disagreement, len(candidates)
+                rows.append((child_path, child_cid, number, parent_path, parent_cid, bad, *repair))
+    return rows
+
+
+def _changes_between(old, new):
+    labels = [label for label in dict.fromkeys(new.labels) if label in old.labels]
+    sides = [
+        {tuple(row[d.labels.index(label)] for label in labels): number for number, row in reversed(d.values.items())}
+        for d in (old, new)
+    ]
+
+    def by_key(side, key):
+        return {tuple(row[at] for at in key): (number, row) for row, number in side.items()}
+
+    key = range(len(labels))
+    for dropped in reversed(key):
+        rest = [at for at in key if at != dropped]
+        if rest and all(len(by_key(side, rest)) == len(side) for side in sides):
+            key = rest
+    before, after = (by_key(side, key) for side in sides)
+    for values in before.keys() | after.keys() if labels else ():
+        (old_number, old_row), (new_number, new_row) = (side.get(values, (None, None)) for side in (before, after))
+        if old_row != new_row:
+            change = "added" if old_row is None else "removed" if new_row is None else "changed"
+            changed = old_row and new_row and [label for label, a, b in zip(labels, old_row, new_row) if a != b]
+            yield old_number, new_number, change, labels, [labels[at] for at in key], changed, old_row, new_row
+
+
+def edition_changes(tables):
+    latest, rows = {}, []
+    for number, own in sorted(grouped(tables["dataset_editions"], lambda row: row["edition_no"]).items()):
+        for d in (d for d in datasets({"dataset_records": own}) if d.names[0] != "{"):
+            if d.path in latest:
+                rows += [(d.path, number, *change) for change in _changes_between(latest[d.path], d)]
+            latest[d.path] = d
+    return rows

@@ -22,6 +22,13 @@ SCHEMAS = {
     },
     "dataset_records": {"path": pa.string(), "record_no": pa.int64(), "record_text": pa.string()},
     "layout_docs": {"doc_id": pa.int64(), "resource_id": pa.string(), "layout_xml": pa.string()},
+    "codebook_docs": {"doc_id": pa.int64(), "resource_id": pa.string(), "layout_xml": pa.string()},
+    "dataset_editions": {
+        "path": pa.string(),
+        "edition_no": pa.int32(),
+        "record_no": pa.int64(),
+        "record_text": pa.string(),
+    },
     "notebooks": {"notebook_id": pa.int64(), "body": pa.string()},
     "schema_routes": {"domain": pa.string(), "schema_name": pa.string()},
     "search_requests": {"request_id": pa.int64(), "query_text": pa.string(), "excluded_text": pa.string()},
@@ -264,7 +271,11 @@ def _dataset_records(pick):
         )
     found += pick.sample(found, 200) + found[5:6] * 300
     pick.shuffle(found)
-    return found
+    keys = [[f"Ké🚰{n}", n % 3, "x"] for n in range(100)]
+    slips = [[key, 1, "y"] for key in ("KÉ🚰7", "K🚰é8", "Ké🚰", "Ké🚰1x", "Ké🚰 55", "far away", "Ké🚰1x")]
+    header = ["Key", "Kind", "kind"]
+    found += records("s/keys-list.csv", header, *keys)
+    return found + records("s/slip-list.csv", header, *keys, keys[16], *slips)
 
 
 def _layout_docs(pick):
@@ -303,6 +314,41 @@ def _layout_docs(pick):
     )
 
 
+def _codebook_docs(pick):
+    def page():
+        codes = pick.choice([[f"L{n}" for n in range(14)], ["1", "2", "3", "07"], ["none", "l1", "such"]])
+        others = [["Codes"], ["Page 2"], ["Page 2"], ["page 2"], ["a", "b", "c"], ["Page 1", "of two"]]
+        lines = (
+            pick.choice(others) if pick.random() < 0.25 else [f" {pick.choice(codes)}", f"means {n}"]
+            for n in range(pick.randrange(12))
+        )
+        boxes = (
+            f'<text top="{9 * n + pick.randrange(3)}" left="{left}">{text}</text>'
+            for n, line in enumerate(lines)
+            for left, text in enumerate(line)
+        )
+        return f"<page>{''.join(boxes)}</page>"
+
+    texts = [f"<pdf2xml>{page()}{page()}</pdf2xml>" for _ in range(20)] + [None, "<pdf2xml>"]
+    return rows("codebook_docs", *((n, pick.choice([*IDS[:6], None]), text) for n, text in enumerate(texts)))
+
+
+def _dataset_editions(pick):
+    found = []
+    for path in [*(f"p/{key}.csv" for key in IDS[:8]), f"{IDS[0]}.tsv", "p/notes.csv"]:
+        header = pick.choices([*NAMES, "a", "b", "c", "d", "e", "f"], k=pick.choice([1, 4, 13]))
+        pools = [pick.choice([["x"], [None, " 1", "1", "2"], range(40)]) for _ in header]
+        lines = [[pick.choice(pool) for pool in pools] for _ in range(pick.choice([0, 1, 20, 20]))]
+        for number in sorted(pick.sample(range(-1, 12), 4)):
+            lines = [[pick.choice(p) if pick.random() < 0.03 else c for c, p in zip(line, pools)] for line in lines]
+            order = pick.sample(range(len(header)), max(1, len(header) - pick.randrange(2)))
+            shuffled = pick.sample(lines, len(lines))[pick.randrange(2) :]
+            shown = [[line[cid] for cid in order] for line in [header, *shuffled]]
+            shown = pick.choice([shown, shown, [*shown, '"torn', "", shown[-1]], shown, ["{", "}"]])
+            found += [record | {"edition_no": number} for record in records(path, *shown)[pick.random() < 0.1 :]]
+    return found + pick.sample(found, 20)
+
+
 def _notebooks(pick):
     def link():
         key = pick.choice([*IDS, "json-err1", "head-only", "user-tips", "RES0-0001", "too-short", "é🚰..-a%20"])
@@ -356,4 +402,6 @@ def odd_tables(seed):
         "notebooks": _notebooks(pick),
         "schema_routes": rows("schema_routes", (HOME, "home"), ("b.example", "North-Shore"), ("", "home")),
         "search_requests": rows("search_requests", *((number, *texts) for number, texts in enumerate(searches))),
+        "codebook_docs": _codebook_docs(pick),
+        "dataset_editions": _dataset_editions(pick),
     }

@@ -27,5 +27,5 @@ def with_strategies_for_huge_tables(spark):
     }
     with pytest.MonkeyPatch.context() as patch, with_settings(spark, settings):
         patch.setattr("portalyard.operators.joins.ROWS_PER_SALT", 3)
-        patch.setattr("portalyard.operators.overlap.COMMON_ELEMENT_SETS", 2)
+        patch.setattr("portalyard.operators.joins._MAX_LISTED_VALUES", 2)
         yield

@@ -52,16 +52,31 @@ def test_from_downloads_to_a_table_and_a_profile(run, tmp_path):
     downloads = put_files(tmp_path / "downloads", {"a/aaaa-0001.csv": b"Area,Use\n1.5,Shop\n"})
     run("map", downloads, tmp_path / "out")
     assert "Shop" in run("open", tmp_path / "out", "vsv_aaaa-0001")
+    assert "3.0" in run("sql", tmp_path / "out", "SELECT 2 * Area FROM `vsv_aaaa-0001`")
     assert "profile, quarantine, registry" in run("profile", downloads, tmp_path / "out", "--columns", 2)
     assert "real,text" in run("show", tmp_path / "out", "profile")
 
 
 def test_following_changes_keeps_the_indexes_too(run, odd, tmp_path):
     first = run("follow", "changes", odd.folder, tmp_path)
-    assert "applied_changes, column_index, resource_index, resources" in first
+    assert "applied_changes, column_index, columns, domains, quarantine, resource_index, resources" in first
     assert run("follow", "changes", odd.folder, tmp_path) == first
 
 
+def test_all_commands_that_write_a_catalog_share_it(run, empty, tmp_path):
+    def crawl(name):
+        lots = envelope("aaaa-0001", "a", [("Area", "Number", "In sqft")], name=name)
+        return put_files(tmp_path / name, {"a/a.json": catalog_file(lots)})
+
+    with pytest.raises(SystemExit, match="no catalog"):
+        run("merge", crawl("Lots"), tmp_path / "catalog")
+    run("load", crawl("Lots"), tmp_path / "catalog")
+    assert "updated" in run("merge", crawl("Plots"), tmp_path / "catalog")
+    run("apply", f"{empty.folder}/resource_changes.parquet", tmp_path / "catalog")
+    assert "Plots" in run("search", tmp_path / "catalog", "sqft")
+    assert "score" in run("answer", tmp_path / "catalog", f"{empty.folder}/search_requests.parquet", "--kind", "ranked")
+
+
 def test_imported_crawls_can_be_queried(run, tmp_path):
     for crawl_no, content in enumerate([b"{}", b"[]"], 1):
         folder = put_files(tmp_path / "downloads", {"a/a.json": content, "a/aaaa-0001.csv": b"x"}, mtime=5)
@@ -77,11 +92,13 @@ def test_imported_crawls_can_be_queried(run, tmp_path):
         ("links", ["notebooks.parquet", "host"], "manifest, quarantine"),
         ("link-report", ["notebooks.parquet", "dataset_records.parquet"], "missing, report"),
         ("ingest", ["crawl_files.parquet"], "blobs"),
-        ("merge", ["stored_resources.parquet", "crawl_files.parquet"], "action"),
+        ("store", ["stored_resources.parquet"], "resource_index"),
+        ("refresh", ["dataset_records.parquet", "stored_resources.parquet", "crawl_files.parquet"], "manifest, plan"),
         ("define-tables", ["stored_resources.parquet", "schema_routes.parquet"], "definitions"),
         ("load-tables", ["dataset_records.parquet", "stored_resources.parquet"], "converted, datasets, quarantine"),
         ("export", ["dataset_records.parquet"], "_exports"),
         ("layouts", ["layout_docs.parquet"], "boxes, fonts, pages, quarantine"),
+        ("code-lists", ["codebook_docs.parquet", "dataset_records.parquet"], "codes, quarantine"),
         ("train-categories", ["stored_resources.parquet"], "accuracy"),
         ("train-types", ["dataset_records.parquet", "stored_resources.parquet"], "accuracy"),
     ],

@@ -7,7 +7,7 @@ import pytest
 
 from portalyard.jobs import normalize
 from portalyard.operators.constraints import ConstraintError
-from portalyard.operators.datasets import dependencies, fragments, linkage, profiling
+from portalyard.operators.datasets import dependencies, fragments, linkage, profiling, relations
 from portalyard.sources.inputs import read_input
 from portalyard.sources.store import Store
 from tests.brute_force import relations as expected
@@ -47,6 +47,14 @@ def test_quantile_estimates_are_close(spark, data):
             assert estimate in columns[path, cid][first - 1 : last]
 
 
+def test_key_overlap_estimates_are_close(spark, data):
+    exact = expected.identifier_similarities(data.tables)
+    pairs = relations.key_overlap(read_input(spark, data.folder, "dataset_records"))
+    found = {row[:4]: row[4] for row in rows_of(pairs)}
+    assert {pair for pair, similarity in exact.items() if similarity >= 0.6} <= found.keys()
+    assert all(exact[pair] >= 0.3 and abs(exact[pair] - estimate) <= 0.15 for pair, estimate in found.items())
+
+
 def test_keys_and_dependencies_that_only_hold_within_each_block_are_refuted(table):
     def row(n):
         return [n, n % 512, n // 512, n % 7, n % 7 + n // 512, n % 7 if n % 300 else "slip", n % 1499, n % 2]
@@ -117,6 +125,81 @@ def test_normalization_finds_synonyms_chains_of_lookups_and_composite_keys(table
     assert_rows(rebuilt, [(list(map(str, case)),) for case in cases[:80]])
 
 
+def test_normalization_finds_composite_lookups_and_long_keys_at_the_far_end_of_a_wide_table(table, tmp_path):
+    pick = random.Random(3)
+    zones = {(boro, block): f"Z{pick.randrange(5)}" for boro in range(4) for block in range(10)}
+    rates = {(a, b, c): pick.randrange(4) for a in "xyz" for b in "xyz" for c in "xyz"}
+    header = [*(f"Fixed {n}" for n in range(14)), "Boro", "Block", "Lot", "Zone", "Code", "Name", "A", "B", "C", "Rate"]
+    lots = []
+    for (boro, block), zone in zones.items():
+        for lot in range(8):
+            code, grades = pick.randrange(6), tuple(pick.choices("xyz", k=3))
+            lots.append([*"f" * 14, boro, block, lot, zone, code, f"Use {code}", *grades, rates[grades]])
+    wide = table("dataset_records", records("p/lots-wide.csv", header, *lots))
+    store = normalize.normalize_portals(wide, str(tmp_path))
+    references = [(["a", "b", "c"], "a+b+c"), (["block", "boro"], "block+boro"), (["code"], "code")]
+    assert_rows(
+        store.read("tables").selectExpr("kind", "key_columns", "foreign_keys", "n_rows"),
+        [
+            *(("lookup", columns, [], n_rows) for (columns, _), n_rows in zip(references, (27, 40, 6))),
+            ("fact", ["boro", "block", "lot"], references, 320),
+        ],
+    )
+    expected_zones = [(str(block), str(boro), zone) for (boro, block), zone in zones.items()]
+    assert_rows(normalize.open_normalized_table(store, "p", "block+boro"), expected_zones)
+    assert_rows(normalize.rebuild_datasets(store).select("row_values"), [(list(map(str, lot)),) for lot in lots])
+
+
+def test_linkage_lets_other_fields_settle_close_cases_and_drops_no_mention(table):
+    # The firms, addresses and numbers are made up.
+    register = [
+        ["Corner Bakery", "Acme Tools", "555-0101", "Hauptstrasse 12"],
+        ["Kessler Plumbing", "Abc", "555-0102", "Old Quay"],
+        ["Harbour Roofing Ltd", "???", "555-0103", None],
+    ]
+    cases = [
+        ["Corner Bakary", "Tools Acme Inc", "555-0101", "12 Hauptstraße"],
+        ["Cessler Plumbing", "Abd Ltd", "555-0102", "Hauptstrasse 12"],
+        ["Harbour Roofing", "Harbour Rooting LLC", "555-0999", None],
+    ]
+    downloads = [
+        *records("p/firm-list.csv", "Licensee,Parent Company,Phone,Address", *register),
+        *records("p/case-list.csv", "Vendor,Paid To,Phone,Where", *cases),
+    ]
+    linked = rows_of(linkage.link_records(table("dataset_records", downloads)).select("entity_id", "mention"))
+    assert sorted([mention for _, mention in own] for own in terms.grouped(linked, lambda row: row[0]).values()) == [
+        ["12 Hauptstraße", "Hauptstrasse 12", "Hauptstrasse 12"],
+        ["???"],
+        ["Abc", "Abd Ltd"],
+        ["Acme Tools", "Tools Acme Inc"],
+        ["Cessler Plumbing", "Kessler Plumbing"],
+        ["Corner Bakary", "Corner Bakery"],
+        ["Harbour Roofing", "Harbour Roofing Ltd"],
+        ["Harbour Rooting LLC"],
+        ["Old Quay"],
+    ]
+
+
+def test_precision_and_recall_of_linkage_on_injected_variants(table):
+    # The firms are made up. Each has a look-alike with one other letter, which is another firm.
+    pick = random.Random(6)
+
+    def replaced(word):
+        at = pick.randrange(len(word))
+        return word[:at] + pick.choice("qxz") + word[at + 1 :]
+
+    names = [("".join(pick.choices("abcdefghik", k=7)), pick.choice(["Roofing", "Bakery"])) for _ in range(100)]
+    names += [(name[:3] + "y" + name[4:], trade) for name, trade in names]
+    variants = [lambda a, b: f"{replaced(a)} {b} Ltd", lambda a, b: f"{b} {a} Ltd", lambda a, b: f"{a} {replaced(b)}"]
+    register = [[f"{name} {trade} Ltd", f"tel {n}"] for n, (name, trade) in enumerate(names)]
+    cases = [[pick.choice(variants)(*words), f"tel {n}"] for n, words in enumerate(names)]
+    downloads = records("p/firm-list.csv", "Firm,Phone", *register) + records("p/case-list.csv", "Firm,Phone", *cases)
+    linked = rows_of(linkage.link_records(table("dataset_records", downloads)).select("entity_id", "record_no"))
+    n_right = len(linked) - len(set(linked))
+    n_linked = sum(math.comb(len(own), 2) for own in terms.grouped(linked, lambda row: row[0]).values())
+    assert len(linked) == 400 and n_right >= 0.98 * n_linked and n_right >= 0.98 * 200
+
+
 def test_linkage_joins_variants_and_keeps_look_alikes_apart(table):
     # The firms and addresses are made up.
     register = [

@@ -5,9 +5,9 @@ import json
 import pytest
 
 from portalyard.jobs.layouts import extract_layouts
-from portalyard.operators.documents.dictionaries import dictionary_entries, dictionary_tables, fill_descriptions
-from portalyard.operators.documents.layouts import parse_layouts
+from portalyard.operators.documents.dictionaries import dictionary_tables, fill_descriptions, unreadable_documents
 from portalyard.plans.documents import filled_column_descriptions, pdf_dictionary_tables
+from portalyard.sources.inputs import read_input
 from tests.brute_force import catalog, documents
 from tests.comparing import assert_rows, rows_of
 from tests.odd_rows import envelope, rows
@@ -47,6 +47,26 @@ LAYOUTS = {
             {50: "Date", 200: "Calendar date", 300: "Day of sale."},
         ]
     ],
+    "headings off their columns": [
+        [
+            {110: "Column", 215: "Type", 345: "Description"},
+            {50: "Lot Area", 200: "Number", 300: "Size of the"},
+            {300: "lot in sqft."},
+            {50: "Date", 200: "Calendar date", 300: "Day of sale."},
+            *CODE_LIST,
+        ]
+    ],
+    "German headings with the type first": [
+        [
+            {50: "Datentyp", 200: "Feldname", 300: "Beschreibung"},
+            {50: "Number", 200: "Lot Area", 300: "Size of the lot in sqft."},
+            {50: "Calendar date", 200: "Date", 300: "Day of sale."},
+        ]
+    ],
+    "name and type above the meaning": [
+        [{50: "<b>Lot Area</b> (Number)"}, {80: "Size of the lot in sqft."}],
+        [{50: "Date (Calendar date)"}, {80: "Day of sale."}],
+    ],
     "paragraphs": [
         [
             {50: "Field: <b>Lot Area</b> and its use"},
@@ -79,8 +99,29 @@ def layout_xml(pages):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_entries_are_found_in_any_layout(table, layout):
-    parsed = parse_layouts(table("layout_docs", rows("layout_docs", (1, None, layout_xml(LAYOUTS[layout])))))
-    assert_rows(dictionary_entries(parsed).select("field", "data_type", "meaning"), ENTRIES)
+    guides = table("layout_docs", rows("layout_docs", (1, None, layout_xml(LAYOUTS[layout]))))
+    entries = dictionary_tables(guides, table("stored_resources", []))
+    assert_rows(entries.select("field", "data_type", "meaning"), ENTRIES)
+
+
+def test_headless_tables_are_read_by_sql_types_or_catalog_names_and_the_rest_is_reported(table):
+    sales = envelope("aaaa-0001", columns=[("Lot Area", "Number", "")])
+    resources = table("stored_resources", rows("stored_resources", ("aaaa-0001", "a", json.dumps(sales))))
+    typed, foreign = ({50: "lot_area", 200: name, 300: "Size of the lot."} for name in ("varchar(40)", "heltal"))
+    pages = [(None, [[typed]]), ("aaaa-0001", [[foreign]]), (None, [[foreign]]), (None, [[]])]
+    guides = [(n, key, layout_xml(own)) for n, (key, own) in enumerate(pages)]
+    documents = table("layout_docs", rows("layout_docs", *guides, (4, None, "<pdf2xml>")))
+    entries = dictionary_tables(documents, resources).select("doc_id", "field", "data_type", "meaning")
+    assert_rows(entries, [(0, *typed.values()), (1, *foreign.values())])
+    reasons = [(2, "unknown_layout"), (3, "no_text"), (4, "malformed")]
+    assert_rows(unreadable_documents(documents, resources).drop("resource_id"), reasons)
+
+
+def test_nearly_all_codebooks_are_read_whatever_their_layout(spark, large_sample):
+    inputs = [read_input(spark, large_sample.folder, name) for name in ("codebook_docs", "stored_resources")]
+    assert unreadable_documents(*inputs).where("reason = 'unknown_layout'").count() <= 0.01 * inputs[0].count()
+    entries = dictionary_tables(*inputs).collect()
+    assert sum(bool(e.data_type and e.meaning and e.meaning.endswith(".")) for e in entries) >= 0.97 * len(entries)
 
 
 def test_only_empty_descriptions_are_filled(table):

@@ -10,14 +10,13 @@ import pytest
 
 from portalyard.jobs import datasets, raw_inputs
 from portalyard.jobs.harvest import harvest_catalogs
-from portalyard.operators.datasets.profiling import classify_cells, type_signatures
+from portalyard.operators.datasets.profiling import type_signatures
 from portalyard.operators.datasets.records import with_fields
 from portalyard.sources.delimited import read_records
 from portalyard.sources.files import fetch_one, folder_uri, list_files, read_blobs
 from tests.brute_force import terms
 from tests.comparing import assert_rows, rows_of
 from tests.odd_rows import put_files, record_text, rows
-from tests.sessions import with_settings
 
 
 def test_listing_sees_every_file_and_its_time(spark, tmp_path):
@@ -79,12 +78,12 @@ def test_only_passing_errors_are_retried(monkeypatch, tmp_path, answers, status)
 
     monkeypatch.setattr("urllib.request.urlopen", answer)
     monkeypatch.setattr("time.sleep", lambda seconds: None)
-    assert fetch_one("https://a.example/x", "x.json", folder_uri(str(tmp_path)))["status"] == status
+    assert fetch_one("https://a.example/x", "x.json", tmp_path.as_uri())["status"] == status
     assert not answers
     assert [file.read_bytes() for file in tmp_path.iterdir()] == ([b"whole"] if status == "fetched" else [])
 
 
-@pytest.mark.parametrize("split_bytes", ["97", "128m"])
+@pytest.mark.parametrize("split_bytes", [97, 1 << 20])
 def test_records_with_line_breaks_are_found_in_any_split(spark, tmp_path, split_bytes):
     pick = random.Random(3)
     pieces = [None, "", "a", 'b"c', '"', "\n", '"\n"', "x\n\ny,\tz", "\r\n", ',"\n', "long\n" * 40]
@@ -94,18 +93,47 @@ def test_records_with_line_breaks_are_found_in_any_split(spark, tmp_path, split_
         files[path] = "".join(text + ending for text in texts).encode()
         expected += [(path, number, text) for number, text in enumerate(texts)]
     folder = put_files(tmp_path / "d [1]", files | {"notes.txt": b"left out"})
-    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        assert_rows(read_records(spark, folder), expected)
+    assert_rows(read_records(spark, folder, split_bytes=split_bytes), expected)
 
 
-def test_a_quote_that_never_closes_does_not_swallow_the_file(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr("portalyard.sources.delimited.MAX_QUOTED_BYTES", 50)
-    lines = ["a,b", '1,"torn', *(f"{number},whole" for number in range(100))]
-    folder = put_files(tmp_path, {"t.csv": "\n".join(lines).encode()})
-    with with_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
-        texts = [text for *_, text in rows_of(read_records(spark, folder))]
-    assert "\n".join(texts) == "\n".join(lines)
-    assert texts[-70:] == lines[-70:]
+@pytest.mark.parametrize("split_bytes", [3, 41, 1 << 20])
+def test_broken_quoting_gives_the_same_records_in_any_split(spark, tmp_path, split_bytes):
+    pick = random.Random(4)
+    texts = {f"{n}.csv": "".join(pick.choices('a,"\n\r', [3, 3, 3, 3, 1], k=150)) for n in range(30)}
+    expected = [(path, *record) for path, text in texts.items() for record in enumerate(terms.records_in(text, ","))]
+    folder = put_files(tmp_path, {path: text.encode() for path, text in texts.items()} | {"empty.csv": b""})
+    assert_rows(read_records(spark, folder, split_bytes=split_bytes), expected)
+
+
+def test_a_quote_that_never_closes_costs_one_record_which_is_reported(spark, tmp_path):
+    lines = ["a,b", '1,"torn', *(f"{number},whole" for number in range(1000))]
+    folder = put_files(tmp_path / "in", {"torn-file.csv": "\n".join(lines).encode()})
+    assert [text for *_, text in rows_of(read_records(spark, folder, split_bytes=100))] == lines
+    store = datasets.map_folder(spark, folder, str(tmp_path / "out"))
+    assert_rows(store.read("registry").select("n_rows", "n_malformed"), [(1000, 1)])
+    assert_rows(store.read("malformed"), [("torn-file.csv", 1, '1,"torn')])
+    assert datasets.open_dataset(store, "vsv_torn-file").count() == 1000
+
+
+def test_mapped_datasets_are_queried_by_name_with_numbers_as_numbers(spark, tmp_path):
+    files = {"p/aaaa-0001.csv": b"n,fee,use\n10,1.5,shop\n 9,n/a,7\n007,2,barn\n", "q/aaaa-0001.tsv": b"x\t\n1\t2\n"}
+    store = datasets.map_folder(spark, put_files(tmp_path / "in", files), str(tmp_path / "out"))
+    assert list(datasets.register_datasets(store, "vsv_aaaa-0001").values()) == list(files)
+    ordered = spark.sql("SELECT n, fee, fee_text, use, use_number FROM `vsv_aaaa-0001` ORDER BY n").collect()
+    assert ordered == [(7, 2.0, None, "barn", None), (9, None, "n/a", None, 7), (10, 1.5, None, "shop", None)]
+    assert_rows(spark.sql("SELECT sum(fee) FROM `vsv_aaaa-0001` WHERE n > 8"), [(1.5,)])
+    assert_rows(spark.sql("SELECT f_1_x + f_2_ FROM `vsv_aaaa-0001_2`"), [(3,)])
+
+
+def test_a_path_without_a_scheme_lies_in_the_default_file_system(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    usual = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.shared.link./scratch", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://shared")
+    try:
+        assert folder_uri(spark, "/scratch/a b") == "viewfs://shared/scratch/a%20b"
+    finally:
+        hadoop.set("fs.defaultFS", usual)
 
 
 def test_one_file_reads_as_a_table_and_is_profiled(spark, tmp_path):
@@ -114,7 +142,6 @@ def test_one_file_reads_as_a_table_and_is_profiled(spark, tmp_path):
     assert table.columns == ["a.b", "c"]
     assert_rows(table, [("1", ""), ("2.5", None), ("3", "x"), ("4", "z")])
     assert_rows(type_signatures(table, table.columns), [("integer", "text", 3), ("real", "null", 1)])
-    assert rows_of(classify_cells(table, ["a.b"]))[1] == ("2.5", None, "real", 2.5)
 
 
 def test_mapped_datasets_open_in_place(spark, tmp_path):
@@ -134,14 +161,14 @@ def test_mapped_datasets_open_in_place(spark, tmp_path):
 def test_exported_files_read_back_as_the_same_cells(spark, table, odd, tmp_path):
     records = table("dataset_records", odd.tables["dataset_records"])
     first_folder = datasets.export_tsv(records.limit(50), str(tmp_path)).properties["export_folder"]
-    store = datasets.export_tsv(records, str(tmp_path), records_per_file=50)
-    assert store.properties["export_folder"] != first_folder
+    store = datasets.export_tsv(records, str(tmp_path), records_per_file=10)
+    assert [folder for folder in store.unused_folders() if "_exports" in folder] == [first_folder]
 
     written = terms.grouped(
         rows_of(with_fields(read_records(spark, store.properties["export_folder"]))), lambda row: row[0]
     )
-    parts = terms.grouped(rows_of(store.read("files").select("path", "part", "file")), lambda row: row[0])
-    assert max(map(len, parts.values())) > 1
+    parts = terms.grouped(rows_of(store.read("files").select("path", "file")), lambda row: row[0])
+    assert max(map(len, parts.values())) > 10
     for dataset in terms.datasets(odd.tables):
         files = [[list(fields) for *_, fields in written[file]] for *_, file in parts[dataset.path]]
         assert all(lines[0] == dataset.names for lines in files)

@@ -7,7 +7,7 @@ import pytest
 
 from portalyard.operators import graph, joins, ordering
 from portalyard.operators.constraints import ConstraintError, Constraints, enforce, violations
-from portalyard.operators.overlap import overlap_join
+from portalyard.operators.overlap import overlap_join, prefix_meetings, probes_and_targets
 from tests.comparing import assert_rows, rows_of
 
 
@@ -51,9 +51,7 @@ def test_numbering_and_previews(spark, skewed):
     assert_rows(ordering.preview(ordering.numbers(spark, 10_000), 3, ["i"]), [(0,), (1,), (2,)])
 
 
-@pytest.mark.parametrize("common", [2, 12, 256])
-def test_the_overlap_join_is_exact_whatever_counts_as_common(spark, monkeypatch, common):
-    monkeypatch.setattr("portalyard.operators.overlap.COMMON_ELEMENT_SETS", common)
+def test_the_overlap_join_is_exact(spark):
     pick = random.Random(5)
     sets = [{int(pick.paretovariate(0.6)) for _ in range(pick.randrange(1, 60))} for _ in range(40)]
     members = spark.createDataFrame(
@@ -72,6 +70,18 @@ def test_the_overlap_join_is_exact_whatever_counts_as_common(spark, monkeypatch,
     assert_rows(overlap_join(members, ["x"]), expected)
 
 
+def test_serial_ids_that_all_columns_share_make_no_candidates(spark):
+    """Each of 250 columns has the ids up to 300, and 300 more values that only one other column has too."""
+    members = spark.range(250 * 600).selectExpr(
+        "IF(id % 600 < 300, id % 600, id DIV 1200 * 1000 + id % 600) AS x",
+        "id DIV 600 AS set_id",
+        *("600 AS size", "400 AS needed", "true AS is_target", "1 AS weight"),
+    )
+    meetings = prefix_meetings(*probes_and_targets(members, ["x"]), ["x"], "true")
+    assert meetings.select("probe", "target").distinct().count() == 250 == overlap_join(members, ["x"]).count()
+    assert meetings.count() < members.count()
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(f"c{i * 37 % 200:04d}", f"c{(i + 1) * 37 % 200:04d}") for i in range(199)]
     star = [("s9999", f"s{i:04d}") for i in range(500)]
