@@ -14,7 +14,9 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def fit_logistic(rows: np.ndarray, columns: np.ndarray, n_columns: int, targets: np.ndarray) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    rows: np.ndarray, columns: np.ndarray, n_columns: int, targets: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Weights and bias for binary features, of which row ``rows[i]`` has ``columns[i]``.
 
     ``targets`` are probabilities. Weights are penalised and never negative: a feature is evidence for the label or

@@ -31,7 +31,9 @@ class BoostedTrees:
         return self.leaves[trees, nodes - n_inner].sum(axis=1)
 
 
-def fit_trees(rows: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 5, rate: float = 0.3) -> BoostedTrees:
+def fit_trees(
+    rows: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 5, rate: float = 0.3
+) -> BoostedTrees:
     """Fit trees one after another to the logistic loss, with Newton steps and splits from histograms."""
     n_rows, n_features = rows.shape
     edges = np.stack([_bin_edges(column) for column in rows.T])

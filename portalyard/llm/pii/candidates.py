@@ -128,7 +128,9 @@ GENERATORS = (
         lambda text: iban_remainder(text) == 1,
     ),
     Generator(
-        "secret", re.compile(r"(?a)(?<![\w-])(?=[A-Za-z_-]*+\d)([\w-]{20,}+)"), lambda text: text.startswith(_KEY_PREFIXES)
+        "secret",
+        re.compile(r"(?a)(?<![\w-])(?=[A-Za-z_-]*+\d)([\w-]{20,}+)"),
+        lambda text: text.startswith(_KEY_PREFIXES),
     ),
     Generator(
         "secret",

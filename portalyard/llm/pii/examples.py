@@ -56,7 +56,9 @@ _HARMLESS = [
     "~~~~ at ##.##", "9##-00-####", "3##.###.###.###", "##.###.9##.##",
 ]
 
-_PLAIN_WORDS = "the a of and to in is was for with on at by this my our your her his please see and und der la de el".split()
+_PLAIN_WORDS = (
+    "the a of and to in is was for with on at by this my our your her his please see and und der la de el"
+).split()
 
 
 def _filled(shape: str, chance: random.Random) -> str:

@@ -117,7 +117,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         sharding.text_key().alias("key"),
     )
     placed = sharding.assign_shards(measured, 8, key=F.col("key"), size=F.col("size"))
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    placement = ["'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"]
+    return placed.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

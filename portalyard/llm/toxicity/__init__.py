@@ -56,7 +56,7 @@ class ToxicityModel:
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score`` from 0 to 1, and ``predicted``, 1 from a score of 0.5. A null or empty text gets the least score."""
+    """Add ``score`` from 0 to 1, and ``predicted``, 1 from a score of 0.5. A null or empty text scores lowest."""
     score = map_texts(lambda texts: pa.array(model.score(texts)), "double")
     scored = with_fields(documents, F.struct(score.alias("score")))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -100,7 +100,8 @@ def fit_toxicity(
     training, targets = pa.concat_arrays([labelled, unlabelled]), np.concatenate([is_toxic, posterior])
     cues = _telling_cues(training, targets)
     rows, columns, _ = _features(training, voters, cues)
-    return ToxicityModel(voters, label_model, cues, *fit_logistic(rows, columns, len(cues) + len(voters.names), targets))
+    weights, bias = fit_logistic(rows, columns, len(cues) + len(voters.names), targets)
+    return ToxicityModel(voters, label_model, cues, weights, bias)
 
 
 def _sample(texts: DataFrame, listed: DataFrame, max_texts: int, max_bytes: int) -> pa.Array:
@@ -136,7 +137,8 @@ def _telling_cues(texts: pa.Array, targets: np.ndarray) -> np.ndarray:
 def _voters(labelled: pa.Array, toxic: np.ndarray, lexicons: Mapping[str, str], patterns: Mapping[str, str]) -> Voters:
     candidates = _telling_cues(labelled, toxic.astype(float))
     mined = mine_lexicons(CueFinder(candidates).find(labelled), candidates, toxic, _MINED_LEXICONS)
-    listed = {name: word_cues(words.split()) for name, words in {**lexicons, "any": " ".join(lexicons.values())}.items()}
+    pooled = {**lexicons, "any": " ".join(lexicons.values())}
+    listed = {name: word_cues(words.split()) for name, words in pooled.items()}
     voters = Voters(listed | {f"mined_{number}": cues for number, cues in enumerate(mined)}, patterns)
     if len(voters.names) > _MAX_VOTERS:
         raise ValueError(f"These lexicons and patterns make {len(voters.names)} voters; at most {_MAX_VOTERS} fit.")

@@ -37,7 +37,7 @@ _MAX_MINED_CUES = 200
 
 
 class Voters:
-    """Each lexicon of cues gives four voters: for one, two and three hits, and for a dense one. Each pattern gives one."""
+    """A lexicon of cues gives four voters: for one, two and three hits, and for a dense one. A pattern gives one."""
 
     def __init__(self, lexicons: Mapping[str, np.ndarray], patterns: Mapping[str, str]) -> None:
         self._lexicons, self._patterns = dict(lexicons), dict(patterns)

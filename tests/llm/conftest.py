@@ -1,4 +1,3 @@
-import os
 from dataclasses import dataclass
 
 import pyarrow.parquet as pq
@@ -7,6 +6,7 @@ import pytest
 from portalyard.llm.bpe import BytePairCodec
 from portalyard.llm.pii import fit_detector
 from portalyard.llm.queries import BYTE_RANKS_FILE, tokenizer_file
+from tests.conftest import data_folder
 
 
 @dataclass(repr=False)
@@ -23,17 +23,17 @@ class Corpus:
 
 @pytest.fixture(scope="session")
 def small_corpus():
-    return Corpus(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Corpus(data_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def corpus():
-    return Corpus(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Corpus(data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_corpus():
-    return Corpus(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return Corpus(data_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")

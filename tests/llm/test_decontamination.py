@@ -17,7 +17,8 @@ ITEMS = "item_id bigint, text string"
 @pytest.mark.parametrize(("coverage", "block_bytes"), [(1.0, 1 << 20), (1.0, 900), (0.5, 1 << 20)])
 def test_hits_are_those_of_all_windows_whatever_the_block_size(spark, coverage, block_bytes):
     chance, rows = random.Random(block_bytes), tangled(7)
-    passages = [text.split()[chance.randrange(9) :][: chance.randint(1, 25)] for _, text in chance.sample(rows[:120], 40)]
+    sources = chance.sample(rows[:120], 40)
+    passages = [text.split()[chance.randrange(9) :][: chance.randint(1, 25)] for _, text in sources]
     items = [(number % 35, ", ".join(words).upper()) for number, words in enumerate(passages)]
     items += [items[0], (100, items[1][1]), (None, "only null"), (101, None), (102, "?!"), (103, "É ß")]
     found = decontaminate(documents(spark, rows), spark.createDataFrame(items, ITEMS), 10, coverage, block_bytes)

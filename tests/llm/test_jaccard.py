@@ -47,4 +47,5 @@ def test_a_large_group_of_near_copies_takes_linear_work_and_leaves_one(spark, mo
 
 
 def test_the_report_on_near_duplicates(spark, corpus):
-    assert_rows(queries.near_duplicate_groups(spark, corpus.folder), brute_force.jaccard_groups(corpus.documents, 4, 85))
+    expected = brute_force.jaccard_groups(corpus.documents, 4, 85)
+    assert_rows(queries.near_duplicate_groups(spark, corpus.folder), expected)

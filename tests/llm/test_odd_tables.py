@@ -63,4 +63,5 @@ def test_stages_pass_odd_but_clean_documents_unchanged(spark, small_corpus, stag
     rows = with_clashes(documents(spark, [(doc_id and doc_id + 10**6, text) for doc_id, text in ROWS]))
     result = stage(spark, rows.drop("n_tokens"), small_corpus.folder).drop("token_ids", "n_tokens")
     assert_rows(result, rows_of(rows.drop("n_tokens")))
-    assert stage(spark, queries.read_table(spark, small_corpus.folder, "documents").limit(0), small_corpus.folder).isEmpty()
+    nothing = queries.read_table(spark, small_corpus.folder, "documents").limit(0)
+    assert stage(spark, nothing, small_corpus.folder).isEmpty()

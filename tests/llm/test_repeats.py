@@ -63,7 +63,8 @@ def test_a_line_in_every_document_makes_no_large_block(spark):
         return []
 
     chance = random.Random(0)
-    rows = [(i, " ".join([*prose(chance, 9), "the same short line in all of them", *prose(chance, 9)])) for i in range(600)]
+    line = "the same short line in all of them"
+    rows = [(i, " ".join([*prose(chance, 9), line, *prose(chance, 9)])) for i in range(600)]
     rule = RepeatRule(60, utf8_bytes, bytes, bytes, first_stays=False, search=refuse_large_blocks)
     assert repeated_spans(documents(spark, rows), rule, block_units=2000).isEmpty()
 

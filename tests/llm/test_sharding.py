@@ -41,7 +41,8 @@ def test_overfull_ranges_are_cut_again_when_the_sample_is_too_small(spark, monke
 
 def test_fewer_rows_than_shards_are_written_once_each(spark, tmp_path):
     sharding.write_shards(documents(spark, [(1, None), (2, "é")]), str(tmp_path / "shards"), 8)
-    assert_rows(spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "text", "slot"), [(1, None, 0), (2, "é", 0)])
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert_rows(written.select("doc_id", "text", "slot"), [(1, None, 0), (2, "é", 0)])
 
 
 def test_the_report_on_shards_keeps_equal_texts_together(spark, corpus):

@@ -18,7 +18,8 @@ from tests.llm.corpora import ODD_TEXTS, documents
 
 
 def library_encoder(ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def encoded(codec, texts):
@@ -50,8 +51,9 @@ def test_merges_follow_the_ranks_even_if_no_training_could_give_them(tokens, tex
 
 def test_very_long_pre_tokens_and_odd_characters(codec, expected_ids):
     chance = random.Random(0)
-    texts = ["a" * 50_001, "".join(chance.choices("ethans", k=50_000)), " " * 5000 + "x", "<|endoftext|> it's  we'LL\r\n\n"]
-    texts += [f"a{chr(code)}{chr(code)} 1{chr(code)} " for code in [*range(0x500), *range(0x2000, 0x2070), 0x3000, 0xFEFF]]
+    texts = ["a" * 50_001, "".join(chance.choices("ethans", k=50_000)), " " * 5000 + "x"]
+    texts.append("<|endoftext|> it's  we'LL\r\n\n")
+    texts += [f"a{odd}{odd} 1{odd} " for odd in map(chr, [*range(0x500), *range(0x2000, 0x2070), 0x3000, 0xFEFF])]
     assert encoded(codec, texts) == list(map(expected_ids, texts))
 
 

@@ -39,7 +39,8 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
 def test_odd_labels_and_tiny_samples(spark):
     rows = [(i, f"text {i} " + "zorblat " * (i % 2)) for i in range(80)] + [(None, None), (1, "")]
     labels = [(i, i % 2) for i in range(70)] + [(1, 0), (2, None), (None, 1), (999, 1)]
-    model = fit_toxicity(documents(spark, rows), spark.createDataFrame(labels, "doc_id int, toxic int"), sample_texts=20)
+    labelled = spark.createDataFrame(labels, "doc_id int, toxic int")
+    model = fit_toxicity(documents(spark, rows), labelled, sample_texts=20)
     assert (model.score(pa.array(["a ZORBLAT!", "a text"])) >= 0.5).tolist() == [True, False]
 
 
