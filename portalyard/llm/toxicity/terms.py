@@ -24,11 +24,10 @@ _FILTER_MASK = np.uint64((1 << 18) - 1)
 
 
 class Cues(NamedTuple):
-    """Which text has which cue: ``cues[i]`` is in text number ``texts[i]``. Also, each text's number of words."""
+    """Which text has which cue: ``cues[i]`` is in text number ``texts[i]``."""
 
     texts: np.ndarray
     cues: np.ndarray
-    n_words: np.ndarray
 
     def numbered(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The text number, and the index in the sorted cues ``known``, of each occurrence of one of those."""
@@ -41,8 +40,14 @@ def _words(texts: pa.Array) -> Words:
     return words(pc.utf8_lower(texts), ALPHANUMERIC)
 
 
-def _term(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> (np.uint64(64) - _TERM_BITS)
+def _terms(hashes: np.ndarray, of_words: bool) -> np.ndarray:
+    """A term's last bit tells a whole word from a stem."""
+    return hashes >> (np.uint64(65) - _TERM_BITS) << np.uint64(1) | np.uint64(of_words)
+
+
+def is_whole_word(cues: np.ndarray) -> np.ndarray:
+    """For each cue, whether its term is a word and not a stem."""
+    return (cues >> _LEVEL_BITS & np.uint64(1)).astype(bool)
 
 
 def with_repeats(cues: np.ndarray) -> np.ndarray:
@@ -53,7 +58,8 @@ def with_repeats(cues: np.ndarray) -> np.ndarray:
 
 def word_cues(lexicon: Iterable[str]) -> np.ndarray:
     """All cues of some whole words, sorted."""
-    return with_repeats(_term(_words(pa.array(list(lexicon), pa.string())).hashes.values) << _LEVEL_BITS)
+    hashes = _words(pa.array(list(lexicon), pa.string())).hashes.values
+    return with_repeats(_terms(hashes, of_words=True) << _LEVEL_BITS)
 
 
 class CueFinder:
@@ -66,26 +72,26 @@ class CueFinder:
 
     def find(self, texts: pa.Array) -> Cues:
         """The cues of texts that are not null."""
-        parts = [Cues(np.zeros(0, np.int32), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        parts = [Cues(np.zeros(0, np.int32), np.zeros(0, np.uint64))]
         parts += [self._find(texts[rows], rows.start) for rows in slices(texts)]
         return Cues(*map(np.concatenate, zip(*parts)))
 
     def _find(self, texts: pa.Array, first_number: int) -> Cues:
         found = _words(texts)
         owners = found.hashes.owners().astype(np.uint64) << _TERM_BITS
-        occurrences = [self._placed(owners, found.hashes.values)]
+        occurrences = [self._placed(owners, _terms(found.hashes.values, of_words=True))]
         for n_bytes in _STEM_BYTES:
             long_enough = np.flatnonzero(found.lengths > n_bytes)
-            occurrences.append(self._placed(owners[long_enough], mix(found.heads[long_enough] & BYTE_MASKS[n_bytes])))
+            stems = _terms(mix(found.heads[long_enough] & BYTE_MASKS[n_bytes]), of_words=False)
+            occurrences.append(self._placed(owners[long_enough], stems))
         ordered = np.sort(np.concatenate(occurrences))
         index = np.arange(len(ordered))
         levels = index - np.maximum.accumulate(index * run_starts(ordered))
         ordered, levels = ordered[levels < _LEVELS], levels[levels < _LEVELS].astype(np.uint64)
         numbers = ordered >> _TERM_BITS
         cues = (ordered ^ numbers << _TERM_BITS) << _LEVEL_BITS | levels
-        return Cues(numbers.astype(np.int32) + first_number, cues, np.diff(found.hashes.bounds))
+        return Cues(numbers.astype(np.int32) + first_number, cues)
 
-    def _placed(self, owners: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        terms = _term(hashes)
+    def _placed(self, owners: np.ndarray, terms: np.ndarray) -> np.ndarray:
         kept = np.flatnonzero(self._may_be_wanted[(terms & _FILTER_MASK).view(np.int64)])
         return owners[kept] | terms[kept]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from portalyard.llm.toxicity.terms import Cues, with_repeats
+from portalyard.llm.toxicity.terms import Cues, is_whole_word, with_repeats
 
 # Common English words of abuse, by kind.
 LEXICONS = {
@@ -28,48 +28,50 @@ PATTERNS = {
 }
 
 _LEAST_HITS = (1, 2, 3)
-_DENSE_WORDS_PER_HIT = 100
 
-# A mined cue must explain this many toxic texts that no earlier one does, and a clean text counts this much against it.
-_MIN_EXPLAINED = 3
-_CLEAN_PENALTY = 2
+# A mined cue must explain this many more toxic texts, which no earlier one does, than it has clean ones.
+_MIN_GAIN = 2
 _MAX_MINED_CUES = 200
 
+# A word is suspect if it has this many toxic texts for each clean one.
+_SUSPECT_ODDS = 5
+
 
 class Voters:
-    """A lexicon of cues gives four voters: for one, two and three hits, and for a dense one. A pattern gives one."""
+    """A lexicon of cues gives three voters, for at least one, two and three hits. A pattern gives one."""
 
     def __init__(self, lexicons: Mapping[str, np.ndarray], patterns: Mapping[str, str]) -> None:
         self._lexicons, self._patterns = dict(lexicons), dict(patterns)
         self.cues = np.unique(np.concatenate([np.zeros(0, np.uint64), *lexicons.values()]))
-        self.names = [*(f"{name}:{rule}" for name in lexicons for rule in (*_LEAST_HITS, "dense")), *patterns]
+        self.names = [*(f"{name}:{rule}" for name in lexicons for rule in _LEAST_HITS), *patterns]
 
     def vote(self, texts: pa.Array, found: Cues) -> np.ndarray:
         """A row of votes for each text, in the order of ``names``."""
         votes = []
         for cues in self._lexicons.values():
             hits = np.bincount(found.numbered(cues)[0], minlength=len(texts))
-            votes += [*(hits >= least for least in _LEAST_HITS), hits * _DENSE_WORDS_PER_HIT > found.n_words]
+            votes += [hits >= least for least in _LEAST_HITS]
         for pattern in self._patterns.values():
             votes.append(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False))
         return np.column_stack(votes)
 
 
-def mine_lexicons(found: Cues, candidates: np.ndarray, toxic: np.ndarray, n_lexicons: int) -> list[np.ndarray]:
+def mine_lexicons(found: Cues, candidates: np.ndarray, toxic: np.ndarray, n_covers: int) -> list[np.ndarray]:
     """Lexicons of ``candidates`` that tell labelled texts apart, so that voters exist for every labelled language.
 
-    Each is a greedy cover of the toxic texts. The texts are dealt into folds, and each lexicon is blind to one of them,
-    which makes their chance errors differ.
+    The first lists all suspect words. Each of the ``n_covers`` others is a greedy cover of the toxic texts. The texts
+    are dealt into folds, and each cover is blind to one of them, which makes their chance errors differ.
     """
     texts, cues = found.numbered(candidates)
-    lexicons = []
-    for fold in range(n_lexicons):
-        seen = texts % n_lexicons != fold
-        cost = _CLEAN_PENALTY * np.bincount(cues[seen & ~toxic[texts]], minlength=len(candidates))
+    n_toxic, n_clean = (np.bincount(cues[toxic[texts] == label], minlength=len(candidates)) for label in (True, False))
+    lexicons = [with_repeats(candidates[is_whole_word(candidates) & (n_toxic >= _SUSPECT_ODDS * (n_clean + 1))])]
+    for fold in range(n_covers):
+        seen = texts % n_covers != fold
+        cost = np.bincount(cues[seen & ~toxic[texts]], minlength=len(candidates))
         open_texts, open_cues, chosen = texts[seen & toxic[texts]], cues[seen & toxic[texts]], []
         while len(open_cues) and len(chosen) < _MAX_MINED_CUES:
             gain = np.bincount(open_cues, minlength=len(candidates)) - cost
-            if gain.max() < _MIN_EXPLAINED:
+            if gain.max() < _MIN_GAIN:
                 break
             chosen.append(gain.argmax())
             still_open = ~np.isin(open_texts, open_texts[open_cues == chosen[-1]])
