@@ -50,12 +50,12 @@ def apply_change_batch(store: Store, changes: DataFrame) -> None:
 
 def alerting(requests: DataFrame) -> MergeBatch:
     """The merge that keeps, in ``alerts``, the earliest change by which each resource matched each saved search."""
-    key, by_change = ["resource_id", "request_id"], replace(RESOURCE_INDEX, key=("resource_id", *CHANGE_ORDER))
+    key, by_change = ["request_id", "resource_id"], replace(RESOURCE_INDEX, key=("resource_id", *CHANGE_ORDER))
 
     def merge_batch(store: Store, changes: DataFrame) -> None:
         matches = search_boolean(index_resources(changes.where(f"NOT {IS_DELETE}"), by_change), requests, by_change.key)
-        alerts = matches.select("request_id", "resource_id", "change_id", "changed_at")
-        merge_into(store, "alerts", key, alerts, partial(first_per_key, key=key, order_by=CHANGE_ORDER))
+        alerts = matches.select(*key, "change_id", "changed_at")
+        merge_into(store, "alerts", key[::-1], alerts, partial(first_per_key, key=key, order_by=CHANGE_ORDER))
         store.commit()
 
     return merge_batch

@@ -31,8 +31,9 @@ def test_the_blob_upsert_rules(spark, tmp_path):
     store = Store(spark, str(tmp_path))
 
     def blobs_after(files):
-        ingest.stage_blobs(store, ingest.Crawl.of_table(spark.createDataFrame(files, ["path", "mtime", "content"])))
-        return store.read("blobs").drop("crawl_no")
+        named = spark.createDataFrame([(f"{name}.json", *rest) for name, *rest in files], ["path", "mtime", "content"])
+        ingest.stage_blobs(store, ingest.Crawl.of_table(named))
+        return store.read("blobs").selectExpr("replace(path, '.json')", "mtime", "blob", "blob_checksum")
 
     stored = [(path, 10, b"x") for path in ("changed", "touched", "same time", "older", "deleted", "unreadable")]
     on_disk = [("new", 10, b"y"), ("time 0", 0, b"y"), ("changed", 20, b"y"), ("touched", 20, b"x")]
