@@ -31,7 +31,7 @@ from portalyard.llm.batches import arrow_type, map_texts, sliced_batches, unused
 from portalyard.llm.findings import DOCUMENT_KEY, LAST_ID, attach, document_key
 from portalyard.llm.hashing import Ragged, list_array, mix, shingle_sets
 from portalyard.operators.graph import least_reachable
-from portalyard.operators.joins import join_salted
+from portalyard.operators.joins import join_salted, likely_in
 from portalyard.operators.ordering import last_per_key
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize, materialize_and_release
@@ -175,8 +175,9 @@ def _distinct_sets(members: DataFrame, own: DataFrame, threshold: Fraction) -> D
 
 
 def _shingles_of(texts: DataFrame, firsts: DataFrame, width: int) -> DataFrame:
-    """``(node, tokens)`` for the documents in ``firsts``."""
-    chosen = texts.join(firsts, DOCUMENT_KEY).select(*DOCUMENT_KEY, "node", "text").dropDuplicates(DOCUMENT_KEY)
+    """``(node, tokens)`` for the documents in ``firsts``. Nearly all other texts are dropped before the shuffle."""
+    joined = likely_in(texts, firsts, "text_hash").join(firsts, DOCUMENT_KEY)
+    chosen = joined.select(*DOCUMENT_KEY, "node", "text").dropDuplicates(DOCUMENT_KEY)
     tokens = map_texts(lambda batch: list_array(shingle_sets(batch, width)), "array<bigint>")
     return materialize_and_release(chosen.select("node", tokens.alias("tokens")))
 
