@@ -135,7 +135,7 @@ def decontaminate(
     texts = spread(documents.select(*document_key(), whole_text().cast("binary").alias("text")))
     hits = [_scan(texts, ItemIndex(block, min_words, min_coverage)) for block in _item_blocks(items, block_bytes)]
     gathered = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids"))
-    findings = materialize(reduce(DataFrame.union, hits).groupBy(*DOCUMENT_KEY).agg(*gathered))
+    findings = reduce(DataFrame.union, hits).groupBy(*DOCUMENT_KEY).agg(*gathered)
     cut = with_spans_applied(documents, findings, _cut_passages, "n_words bigint, n_hit bigint, clean_text string")
     item_ids = F.expr("sort_array(array_distinct(coalesce(item_ids, array())))")
     return cut.withColumns({"item_ids": item_ids, "contaminated": F.col("n_hit") > 0})

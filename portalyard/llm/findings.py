@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portalyard.llm.batches import arrow_type, slices, unused_name, whole_text, with_fields
+from portalyard.operators.joins import split_by_likelihood
+from portalyard.sources.scratch import materialize_and_release
 
 Span = tuple[int, int]
 Units = TypeVar("Units", bound=Sequence)
@@ -29,11 +31,15 @@ def document_key() -> list[Column]:
     return [doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
 
 
-def attach(documents: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """Join ``findings`` on the :data:`DOCUMENT_KEY`, as one struct column. Also returns that column's name."""
-    name = unused_name(documents, "found")
-    same = [own == F.col(name)[part] for own, part in zip(document_key(), DOCUMENT_KEY)]
-    return documents.join(findings.select(F.struct("*").alias(name)), same, how), name
+def split_by_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may have ``findings``, left-joined to them, and the others, which are not shuffled.
+
+    Both have the :data:`DOCUMENT_KEY`, the whole row as ``document``, and its row of ``findings`` or null as ``found``.
+    """
+    keyed = documents.select(*document_key(), F.struct("*").alias("document"))
+    suspects, others = split_by_likelihood(keyed, findings, "text_hash")
+    joined = suspects.join(findings.select(*DOCUMENT_KEY, F.struct("*").alias("found")), DOCUMENT_KEY, "left")
+    return joined, others.withColumn("found", F.lit(None))
 
 
 def with_spans_applied(
@@ -53,8 +59,9 @@ def with_spans_applied(
                 results = [(*cut(text, runs), runs) for text, runs in zip(texts[rows].to_pylist(), merged)]
                 yield pa.array(results, result_type)
 
-    joined, name = attach(documents, findings, "left")
-    found = F.col(name)
+    name = unused_name(documents, "found")
+    suspects, others = split_by_findings(documents, materialize_and_release(findings))
+    joined, found = suspects.union(others).select("document.*", F.col("found").alias(name)), F.col(name)
     applied = with_fields(joined, F.arrow_udf(cut_spans, result)(whole_text().cast("binary"), found["spans"]))
     further = [column for column in findings.columns if column not in [*DOCUMENT_KEY, "spans"]]
     return applied.withColumns({column: found[column] for column in further}).drop(name)

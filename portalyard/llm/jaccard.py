@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portalyard.functions.sql import exprs, with_computed
-from portalyard.llm.batches import arrow_type, map_texts, sliced_batches, unused_name, whole_text, with_fields
-from portalyard.llm.findings import DOCUMENT_KEY, LAST_ID, attach, document_key
+from portalyard.llm.batches import arrow_type, map_texts, sliced_batches, whole_text, with_fields
+from portalyard.llm.findings import DOCUMENT_KEY, LAST_ID, document_key, split_by_findings
 from portalyard.llm.hashing import Ragged, list_array, mix, shingle_sets
 from portalyard.operators.graph import least_reachable
 from portalyard.operators.joins import join_salted, likely_in
@@ -92,11 +92,12 @@ def drop_near_duplicates(
     Equal ids are settled by a hash of the text. Of rows that are equal in id and text, any one stays.
     """
     groups = _components(_index(documents, width, threshold, orders))
-    firsts = groups.where("first = struct(doc_id, text_hash)").select(*DOCUMENT_KEY).distinct()
-    joined, key = attach(documents, materialize_and_release(firsts), "inner")
-    rank = unused_name(joined, "rank")
-    numbered = f"row_number() OVER (PARTITION BY {key}.doc_id, {key}.text_hash ORDER BY {key}.doc_id) AS {rank}"
-    return joined.selectExpr("*", numbered).where(f"{rank} = 1").drop(key, rank)
+    stays = "any(first = struct(doc_id, text_hash)) AS stays"
+    verdicts = groups.groupBy(*DOCUMENT_KEY).agg(*exprs(stays, "count(*) AS n"))
+    suspects, others = split_by_findings(documents, materialize_and_release(verdicts.where("n > 1 OR NOT stays")))
+    rank = "row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY doc_id) AS rank"
+    kept = suspects.where("found IS NULL OR found.stays").selectExpr("*", rank).where("rank = 1")
+    return kept.select("document.*").union(others.select("document.*"))
 
 
 def jaccard_pairs(
@@ -168,7 +169,8 @@ def _own_shingles(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
 def _distinct_sets(members: DataFrame, own: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``sets`` of the index."""
     sets = members.where("n_shingles > 0").groupBy("digest", "holder", "n_shingles")
-    firsts = sets.agg(*exprs("min(struct(doc_id, text_hash)) AS first", "count(*) AS count")).join(own, "holder", "left")
+    tallies = exprs("min(struct(doc_id, text_hash)) AS first", "count(*) AS count")
+    firsts = sets.agg(*tallies).join(own, "holder", "left")
     enough = f"{threshold.denominator} * (n_shingles - coalesce(n_own, 0)) >= {threshold.numerator} * n_shingles"
     numbered = "monotonically_increasing_id() AS node"
     return materialize(firsts.selectExpr(numbered, "digest", "count", "first", f"{enough} AS linkable"))
