@@ -27,11 +27,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from portalyard.llm.batches import record_batch, row_tuples, sliced_batches, whole_text
 from portalyard.llm.findings import DOCUMENT_KEY, Span, document_key, merge_spans
 from portalyard.llm.hashing import Ragged, ranges, run_starts, window_hashes
-from portalyard.operators.joins import join_salted
+from portalyard.operators.joins import join_salted, likely_in
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize, materialize_and_release
 
-BLOCK_UNITS = 200_000
+BLOCK_UNITS = 100_000
 
 # Only periodic text keeps one anchor for longer than a window; its segments end after this many windows.
 _SEGMENT_WINDOWS = 4096
@@ -77,7 +77,8 @@ def repeated_spans(documents: DataFrame, rule: RepeatRule, block_units: int = BL
     pieces, found = pieces.toDF(*_PIECE, "content"), []
     for anchor in sorted({max(1, rule.window // 3), rule.window - rule.window // 8, rule.window}):
         wanted = _shared_segments(pieces, rule, anchor, block_units)
-        stretches = materialize_and_release(_search_blocks(_cut_segments(pieces.join(wanted, _PIECE), rule), rule))
+        routed = _cut_segments(likely_in(pieces, wanted, "text_hash").join(wanted, _PIECE), rule, anchor)
+        stretches = materialize_and_release(_search_blocks(routed, rule))
         found.append(stretches.where("content IS NULL"))
         pieces = stretches.where("content IS NOT NULL").selectExpr(*DOCUMENT_KEY, "start AS offset", "content")
         if pieces.isEmpty():
@@ -109,7 +110,7 @@ def outline_segments(symbols: Ragged, window: int, anchor: int) -> tuple[np.ndar
 
 
 def _shared_segments(pieces: DataFrame, rule: RepeatRule, anchor: int, block_units: int) -> DataFrame:
-    """For each piece of text, the ``segments`` whose anchor occurs again. Those of overfull blocks have no ``block``."""
+    """For each piece of text, the ``segments`` whose anchor occurs again. In overfull blocks, ``block`` is null."""
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for combined in sliced_batches(batches, "content", _COMBINED_BYTES):
@@ -129,6 +130,14 @@ def _shared_segments(pieces: DataFrame, rule: RepeatRule, anchor: int, block_uni
     return materialize_and_release(shared.groupBy(*_PIECE).agg(segments))
 
 
+def _united(stretches: Iterable[Stretch]) -> list[Stretch]:
+    """The maximal runs that the stretches with one content, or with none, cover in each document."""
+    spans = defaultdict(list)
+    for doc_id, text_hash, start, end, content in stretches:
+        spans[doc_id, text_hash, content].append((start, end))
+    return [(*key[:2], *run, key[2]) for key, own in spans.items() for run in merge_spans(own)]
+
+
 def _settle_copies(segments: Iterable[Stretch], first_stays: bool) -> tuple[list[Stretch], list[Stretch]]:
     """Split segments into those that must still be searched, and the spans of those that merely repeat one of them."""
     by_content, searched, repeated = defaultdict(list), [], []
@@ -147,20 +156,22 @@ def _settle_copies(segments: Iterable[Stretch], first_stays: bool) -> tuple[list
     return searched, [(*copy[:4], None) for copy in repeated]
 
 
-def _cut_segments(pieces: DataFrame, rule: RepeatRule) -> DataFrame:
+def _cut_segments(pieces: DataFrame, rule: RepeatRule, anchor: int) -> DataFrame:
     """Give the wanted segments their content. Copies within a batch are settled before they are shuffled."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, "content", _COMBINED_BYTES // 4):
-            blocks, rows = defaultdict(list), []
+            blocks, rows, spans = defaultdict(list), [], []
             for doc_id, text_hash, offset, content, segments in row_tuples(batch):
                 units = rule.split(content)
                 for block, start, end in map(dict.values, segments):
                     blocks[block].append((doc_id, text_hash, offset + start, offset + end, rule.join(units[start:end])))
             for block, segments in blocks.items():
                 searched, repeated = _settle_copies(segments, rule.first_stays)
-                rows += [(block, *segment) for segment in searched] + [(None, *span) for span in repeated]
-            yield record_batch(rows, _ROUTED)
+                # All occurrences of a window share one fate, so those of periodic text can travel as one row.
+                rows += [(block, *segment) for segment in (_united(searched) if anchor == rule.window else searched)]
+                spans += repeated
+            yield record_batch(rows + [(None, *span) for span in _united(spans)], _ROUTED)
 
     # Which copy stands for the others depends on the batches, so a task that is run again must get the same ones.
     ordered = pieces.select(*_PIECE, "content", "segments").sortWithinPartitions(*_PIECE)

@@ -44,7 +44,7 @@ def test_factors_and_their_boundaries_cover_exactly_the_known_windows(earlier, t
 
 @pytest.mark.parametrize(("window", "block"), [(9, 100_000), (9, 40), (1, 10)])
 def test_earlier_passages_go_whatever_the_block_size(spark, as_if_huge, window, block):
-    rows = tangled(window + block)
+    rows = [*tangled(window + block), *((900 + i, f"own{i} " + "tic tac " * (90 - i)) for i in range(20))]
     cut = remove_earlier_passages(documents(spark, rows), window, block)
     assert_rows(cut.select("doc_id", "n_words", "n_removed", "kept_text"), brute_force.earlier_passages(rows, window))
 
