@@ -6,7 +6,7 @@
 3. A linear classifier over word cues and votes is trained on that model's posterior labels for a sample of the corpus,
    most of which nobody has labelled. So it learns words that no voter knows.
 
-A score depends on the text alone. The driver holds the bounded samples and the counts of the vote patterns.
+A score depends on the text alone. Only the bounded samples and the models' parameters are ever held in one place.
 """
 
 from __future__ import annotations
@@ -33,8 +33,6 @@ SAMPLE_BYTES = 12 << 20
 
 _MINED_LEXICONS = 5
 _MAX_VOTERS = 63
-# Vote patterns beyond this many, the rarest ones, are left out of the label model's fit. They are still scored.
-_MAX_PATTERNS = 50_000
 _MAX_CUES = 20_000
 _MIN_TOXIC_TEXTS, _MIN_PRECISION = 2.5, 0.5
 
@@ -93,7 +91,8 @@ def fit_toxicity(
     voters = _voters(labelled, is_toxic, lexicons, patterns)
 
     voted = materialize(distinct.join(_votes(texts, voters), "text_hash"))
-    label_model = _fit_to_votes(voted, len(voters.names))
+    vote_patterns = voted.groupBy("votes", F.col("toxic").alias("label")).count()
+    label_model = fit_label_model(materialize(vote_patterns), len(voters.names))
 
     unlabelled = pa.concat_arrays([sample(voted.where(f"toxic IS NULL AND votes {test} 0")) for test in ("!=", "=")])
     posterior = label_model.posterior(_features(unlabelled, voters, voters.cues)[2])
@@ -158,10 +157,3 @@ def _votes(texts: DataFrame, voters: Voters) -> DataFrame:
     finder, bits = CueFinder(voters.cues), 1 << np.arange(len(voters.names))
     votes = map_texts(lambda batch: pa.array(voters.vote(batch, finder.find(batch)) @ bits), "bigint")
     return texts.select("text_hash", votes.alias("votes")).distinct()
-
-
-def _fit_to_votes(voted: DataFrame, n_voters: int) -> LabelModel:
-    counted = voted.groupBy("votes", "toxic").count().orderBy(F.desc("count"), "votes", "toxic")
-    patterns = counted.limit(_MAX_PATTERNS).toArrow()
-    votes = (patterns["votes"].to_numpy()[:, None] >> np.arange(n_voters) & 1).astype(bool)
-    return fit_label_model(votes, patterns["count"].to_numpy(), patterns["toxic"].cast(pa.float64()).to_numpy())

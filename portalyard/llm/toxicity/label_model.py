@@ -7,11 +7,16 @@ probabilities are fitted by expectation maximisation, from how often each patter
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-_ITERATIONS = 30
+_MAX_STEPS, _SETTLED = 30, 1e-4
+_GRAIN = 2.0**-20
 _SMOOTHING = 0.5
 # A dependency must explain this share of a vote's entropy. Weaker ones could not be told from the label's own effect.
 _MIN_DEPENDENCE = 0.15
@@ -34,31 +39,48 @@ class LabelModel:
         return np.exp(joint[1] - np.logaddexp(*joint))
 
 
-def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
-    """Fit to patterns of ``votes`` that occur ``counts`` times, with ``labels`` that are NaN where unknown.
+def fit_label_model(patterns: DataFrame, n_voters: int) -> LabelModel:
+    """Fit to a materialized table of ``votes``, one bit for each voter, their ``count`` and any known ``label``.
 
     No label need be known. If some are, the unknown together weigh no more than those, so that a flaw of the model
-    cannot let a huge corpus outvote them.
+    cannot let a huge corpus outvote them. Each step sums up all patterns where they lie.
     """
-    known, weights = ~np.isnan(labels), counts.astype(float)
-    if known.any() and not known.all():
-        weights[~known] *= min(1.0, weights[known].sum() / weights[~known].sum())
-    belief = np.where(known, labels, 1 - 0.7 ** votes.sum(axis=1))
-    for _ in range(_ITERATIONS):
-        model = _maximise(votes, np.stack([weights * (1 - belief), weights * belief]))
-        belief = np.where(known, labels, model.posterior(votes))
+    n_known, n_unknown = patterns.selectExpr("sum(nvl2(label, count, 0))", "sum(nvl2(label, 0, count))").first()
+    unknown_weight = min(1.0, n_known / n_unknown) if n_known and n_unknown else 1.0
+    model = None
+    for _ in range(_MAX_STEPS):
+        sums = patterns.mapInArrow(partial(_expect, model, n_voters, unknown_weight), "pairs binary").collect()
+        pairs = sum((np.frombuffer(one.pairs) for one in sums), np.zeros(8 * n_voters**2))
+        before, model = model, _maximise(pairs.reshape(2, n_voters, 2, n_voters, 2))
+        if before and np.allclose(before.accuracies, model.accuracies, rtol=0, atol=_SETTLED):
+            break
     return model
 
 
-def _maximise(votes: np.ndarray, mass: np.ndarray) -> LabelModel:
-    """The likeliest model, if ``mass[label, pattern]`` texts have each label and pattern."""
-    n_voters = votes.shape[1]
-    voters = np.arange(n_voters)
-    outcomes = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * n_voters).astype(float)
-    # pairs[label, i, a, j, b] is how often voter i says a while voter j says b.
-    pairs = np.stack([(outcomes.T * weights) @ outcomes for weights in mass]).reshape(2, n_voters, 2, n_voters, 2)
+def _expect(
+    model: LabelModel | None, n_voters: int, unknown_weight: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's share of the ``pairs`` for :func:`_maximise`. Without a model, each vote is taken as a fair hint."""
+    pairs = np.zeros((2, 2 * n_voters, 2 * n_voters))
+    for batch in batches:
+        votes = (batch["votes"].to_numpy()[:, None] >> np.arange(n_voters) & 1).astype(bool)
+        labels = batch["label"].cast(pa.float64()).to_numpy(zero_copy_only=False)
+        guessed = model.posterior(votes) if model else 1 - 0.7 ** votes.sum(axis=1)
+        belief = np.where(np.isnan(labels), guessed, labels)
+        weights = batch["count"].to_numpy() * np.where(np.isnan(labels), unknown_weight, 1)
+        outcomes = np.stack([~votes, votes], axis=2).reshape(len(votes), -1).astype(float)
+        for label, share in enumerate((1 - belief, belief)):
+            # Multiples of a power of two add up exactly, so the model does not depend on the partitioning.
+            pairs[label] += (outcomes.T * np.round(weights * share / _GRAIN) * _GRAIN) @ outcomes
+    yield pa.record_batch({"pairs": [pairs.tobytes()]})
+
+
+def _maximise(pairs: np.ndarray) -> LabelModel:
+    """The likeliest model, if ``pairs[label, i, a, j, b]`` is how often voter i says a while voter j says b."""
+    voters = np.arange(pairs.shape[1])
+    mass = pairs[:, 0, :, 0, :].sum(axis=(1, 2))
     agreeing = pairs[0, voters, 0, voters, 0] + pairs[1, voters, 1, voters, 1]
-    prior = (mass.sum(axis=1) + _SMOOTHING) / (mass.sum() + 2 * _SMOOTHING)
+    prior = (mass + _SMOOTHING) / (mass.sum() + 2 * _SMOOTHING)
 
     # Smoothing leans towards what both labels show together, so a voter that never fires is no evidence either way.
     pooled = pairs.sum(axis=0) + _SMOOTHING

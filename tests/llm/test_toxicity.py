@@ -9,17 +9,19 @@ import pytest
 from portalyard.llm import queries
 from portalyard.llm.toxicity import fit_toxicity
 from portalyard.llm.toxicity.label_model import fit_label_model
+from portalyard.sources.scratch import materialize
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, prose
 
 
-def test_the_label_model_finds_accuracies_and_echoes_without_any_label():
+def test_the_label_model_finds_accuracies_and_echoes_without_any_label(spark):
     chance, accuracies = np.random.default_rng(0), np.array([0.9, 0.85, 0.8, 0.9, 0.75, 0.85, 0.8, 0.65])
     truth = chance.random(40_000) < 0.3
     votes = truth[:, None] ^ (chance.random((len(truth), len(accuracies))) > accuracies)
     votes = np.column_stack([votes, *[votes[:, -1]] * 5])
-    patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = fit_label_model(patterns, counts, np.full(len(counts), np.nan))
+    patterns, counts = np.unique(votes @ (1 << np.arange(13)), return_counts=True)
+    counted = spark.createDataFrame(zip(patterns.tolist(), counts.tolist()), "votes bigint, count bigint")
+    model = fit_label_model(materialize(counted.selectExpr("*", "int(NULL) AS label")), 13)
     assert model.accuracies[:8] == pytest.approx(accuracies, abs=0.03)
     dependencies = [(parent, voter) for voter, parent in enumerate(model.parents) if parent != voter]
     assert len(dependencies) == 5 and min(map(min, dependencies)) == 7
