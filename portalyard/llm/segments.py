@@ -35,7 +35,8 @@ BLOCK_UNITS = 100_000
 
 # Only periodic text keeps one anchor for longer than a window; its segments end after this many windows.
 _SEGMENT_WINDOWS = 4096
-_HASHED_BYTES = 1 << 16
+_HASHED_UNITS = 1 << 16
+_SEARCHED_BYTES = 1 << 16
 _COMBINED_BYTES = 8 << 20
 _ROWS_PER_BATCH = 10_000
 
@@ -87,8 +88,17 @@ def repeated_spans(documents: DataFrame, rule: RepeatRule, block_units: int = BL
     return reduce(DataFrame.union, found).groupBy(*DOCUMENT_KEY).agg(spans)
 
 
-def outline_segments(symbols: Ragged, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """The segments of a batch of texts, as arrays of text number, anchor, start, end and whether the anchor recurs."""
+def outline_segments(symbols: Ragged, window: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The segments of a batch of texts, as arrays of text number, anchor, start, end and whether the anchor recurs.
+
+    The windows are hashed in portions, so that a very long text needs no more memory than a short one.
+    """
+    for first in range(0, len(symbols.values) or 1, _HASHED_UNITS):
+        portion = Ragged(symbols.values[first : first + _HASHED_UNITS + window - 1], symbols.bounds - first)
+        yield _outline_portion(portion, window, anchor)
+
+
+def _outline_portion(symbols: Ragged, window: int, anchor: int) -> tuple[np.ndarray, ...]:
     hashes = window_hashes(symbols.values, anchor)
     least, covered = hashes, anchor
     while covered < window:
@@ -96,7 +106,7 @@ def outline_segments(symbols: Ragged, window: int, anchor: int) -> tuple[np.ndar
         least, covered = np.minimum(least[:-step], least[step:]), covered + step
     bounds = symbols.bounds
     opens = np.append(run_starts(least), True)
-    opens[bounds[bounds < len(least)]] = True
+    opens[bounds[(0 <= bounds) & (bounds < len(least))]] = True
     edges = np.flatnonzero(opens)
     texts = np.searchsorted(bounds, edges[:-1], side="right") - 1
     first, last = edges[:-1], np.minimum(edges[1:] - 1, bounds[texts + 1] - window)
@@ -115,9 +125,9 @@ def _shared_segments(pieces: DataFrame, rule: RepeatRule, anchor: int, block_uni
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for combined in sliced_batches(batches, "content", _COMBINED_BYTES):
             parts = []
-            for batch in sliced_batches([combined], "content", _HASHED_BYTES):
-                texts, *columns = outline_segments(rule.symbols(batch["content"]), rule.window, anchor)
-                parts.append([*(batch[name].to_numpy()[texts] for name in _PIECE), *columns])
+            for batch in sliced_batches([combined], "content", _HASHED_UNITS):
+                for texts, *columns in outline_segments(rule.symbols(batch["content"]), rule.window, anchor):
+                    parts.append([*(batch[name].to_numpy()[texts] for name in _PIECE), *columns])
             yield pa.record_batch([np.concatenate(column) for column in zip(*parts)], _OUTLINES)
 
     outlines = materialize(pieces.mapInArrow(outline, from_arrow_schema(_OUTLINES)))
@@ -206,7 +216,7 @@ def _search_blocks(routed: DataFrame, rule: RepeatRule) -> DataFrame:
             if searched[1:] or _may_repeat_itself(searched[0][4], rule):
                 waiting.append(sorted(searched))
                 waiting_bytes += sum(len(segment[4]) for segment in searched)
-            if waiting_bytes >= _HASHED_BYTES:
+            if waiting_bytes >= _SEARCHED_BYTES:
                 yield from spans_in(waiting)
                 waiting, waiting_bytes = [], 0
         if waiting:

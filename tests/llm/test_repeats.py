@@ -57,6 +57,16 @@ def test_repeated_bytes_go_whatever_the_block_size(spark, window, block):
     assert_rows(result, brute_force.repeated_bytes(rows, window))
 
 
+def test_repeats_anywhere_in_very_long_texts(spark):
+    words = prose(random.Random(5), 140_000, vocabulary=10**6)
+    texts = [words, ["lead", *words[60_000:135_000], "x", *words[:49]], words[65_500:65_560]]
+    rows = list(enumerate(map(" ".join, texts)))
+    by_words = remove_earlier_passages(documents(spark, rows)).select("doc_id", "n_words", "n_removed", "kept_text")
+    assert_rows(by_words, brute_force.earlier_passages(rows, 50))
+    by_bytes = remove_repeated_bytes(documents(spark, rows)).select("doc_id", "n_bytes", "n_removed")
+    assert_rows(by_bytes, (row[:3] for row in brute_force.repeated_bytes(rows, 200)))
+
+
 def test_a_line_in_every_document_makes_no_large_block(spark):
     def refuse_large_blocks(blocks, window):
         assert all(sum(len(segment[4]) for segment in block) <= 2000 for block in blocks)
