@@ -7,6 +7,8 @@ text is null or empty. Where a text changes, ``n_chars`` follows if there is suc
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from portalyard.llm.jaccard import drop_near_duplicates
 from portalyard.llm.pii import fit_detector, with_personal_data
 from portalyard.llm.queries import BYTE_RANKS_FILE, read_table, tokenizer_file, training_labels
 from portalyard.llm.toxicity import fit_toxicity, with_toxicity
+from portalyard.session import build_session
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize_and_release
 
@@ -82,3 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_and_release(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents, labels and benchmark as Parquet")
+    parser.add_argument("out", help="a new folder for the encoded documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -4,8 +4,8 @@ The normalised test items are indexed by a generalised suffix automaton. Each do
 which gives at every word the length of the longest passage of any item that ends there. A passage counts when it
 reaches a length limit, or covers enough of its item.
 
-Items are indexed in blocks of bounded size, and the corpus is read once for each block. So only one block is ever on
-the driver or in a task.
+Items are indexed in blocks of bounded size, and the corpus is read once for each block. So only one block is ever
+held in memory.
 """
 
 from __future__ import annotations

@@ -93,8 +93,8 @@ def drop_near_duplicates(
     """
     groups = _components(_index(documents, width, threshold, orders))
     stays = "any(first = struct(doc_id, text_hash)) AS stays"
-    verdicts = groups.groupBy(*DOCUMENT_KEY).agg(*exprs(stays, "count(*) AS n"))
-    suspects, others = split_by_findings(documents, materialize_and_release(verdicts.where("n > 1 OR NOT stays")))
+    decisions = groups.groupBy(*DOCUMENT_KEY).agg(*exprs(stays, "count(*) AS n"))
+    suspects, others = split_by_findings(documents, materialize_and_release(decisions.where("n > 1 OR NOT stays")))
     rank = "row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY doc_id) AS rank"
     kept = suspects.where("found IS NULL OR found.stays").selectExpr("*", rank).where("rank = 1")
     return kept.select("document.*").union(others.select("document.*"))

@@ -26,7 +26,10 @@ class Span(NamedTuple):
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 
 # Only a text with a match of this RE2 pattern can have a span of any kind.
-ANY_SIGN = r"(?i)[0-9@]|\bat[\])}]| dot |::|:[0-9a-f]{1,4}:|(?:key|token|secret|pass(?:word|wd)?)\W{0,2}[=:]"
+ANY_SIGN = (
+    r"(?i)[0-9@]|\b(?:at|dot)[\])}]| dot | at [a-z0-9-]+\.[a-z0-9-]|:[a-f]{0,4}:"
+    r"|(?:key|token|secret|pass(?:word|wd)?)\W{0,2}[=:]"
+)
 
 _LOCAL_PART_BACKWARDS = regex.compile(r"(?r)[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
