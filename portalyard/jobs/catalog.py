@@ -134,7 +134,7 @@ def _recounted_domains(store: Store, written: DataFrame, touched: DataFrame) ->
     """The new ``n_resources`` of each domain that gains or loses one."""
     counts = written.selectExpr("domain", "1L AS n_resources")
     if "resources" in store:
-        old = near_values(store.read("resources"), touched, "resource_id").join(touched, "resource_id", "semi")
+        old = store.read_keys("resources", near_values(touched, "resource_id")).join(touched, "resource_id", "semi")
         counts = materialize(counts.union(old.selectExpr("domain", "-1L")))
         counts = counts.union(store.read("domains").join(counts.select("domain").distinct(), "domain"))
     return counts.dropna().groupBy("domain").agg(*exprs("sum(n_resources) AS n_resources"))

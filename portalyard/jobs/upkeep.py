@@ -29,7 +29,7 @@ def deciding_changes(store: Store, changes: DataFrame) -> DataFrame:
 
     ``applied_changes`` remembers deletes too, so an old change that comes late never brings a resource back.
     """
-    applied = near_values(store.read("applied_changes", _APPLIED_CHANGES), changes, "resource_id")
+    applied = store.read_keys("applied_changes", near_values(changes, "resource_id"), _APPLIED_CHANGES)
     fresh = materialize(newer_changes(changes, applied))
     seen = kept_sorted_by(fresh.select("resource_id", *CHANGE_ORDER), "resource_id")
     store.upsert("applied_changes", seen, ["resource_id"])

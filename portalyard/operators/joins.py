@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -40,16 +40,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] <= BROADCAST_BYTES
 
 
-def near_values(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Ahead of a join, filter ``rows`` by the values that ``wanted`` has in a column, so that their scan can skip.
+def near_values(wanted: DataFrame, column: str) -> Column:
+    """A filter by the values that ``wanted`` has in a column, with which a scan ahead of a join can skip.
 
     A few values are listed one by one, and of more only their range is used. No row that could match is lost.
     """
     own = F.col(column)
     values = [value for (value,) in wanted.select(column).dropna().distinct().limit(_MAX_LISTED_VALUES + 1).collect()]
     if len(values) <= _MAX_LISTED_VALUES:
-        return rows.where(own.isin(values) | own.isNull())
-    return rows.where(own.between(*wanted.select(F.min(column), F.max(column)).first()) | own.isNull())
+        return own.isin(values) | own.isNull()
+    return own.between(*wanted.select(F.min(column), F.max(column)).first()) | own.isNull()
 
 
 def split_by_likelihood(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:

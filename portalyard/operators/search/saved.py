@@ -26,7 +26,7 @@ BM25_MIN_IDF = 1e-6
 def postings_for(postings: DataFrame, terms: DataFrame) -> DataFrame:
     """Join postings to rows that have a ``term``."""
     terms = materialize(terms)
-    return join_lookup(near_values(postings, terms, "term"), terms, ["term"], spread_by=["resource_id"])
+    return join_lookup(postings.where(near_values(terms, "term")), terms, ["term"], spread_by=["resource_id"])
 
 
 def completing_terms(postings: DataFrame, typed: DataFrame) -> DataFrame:

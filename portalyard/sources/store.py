@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from portalyard.functions.sql import exprs, identifier
@@ -116,6 +116,12 @@ class Store:
             return self.spark.read.schema(schema).parquet(self.location(name))
         return self._current_rows(table, first_part=0)
 
+    def read_keys(self, name: str, on_key: Column, schema_if_absent: StructType | str | None = None) -> DataFrame:
+        """Like :meth:`read`, for the rows that meet a condition on key columns. It filters the scan of every part."""
+        if name in self and self._tables[name].replaced:
+            return self._current_rows(self._tables[name], 0, on_key)
+        return self.read(name, schema_if_absent).where(on_key)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
         self.write(name, rows)
@@ -221,10 +227,10 @@ class Store:
         keys = self._write_part(name, self._replaced_keys(table).drop("_part").distinct())
         self._tables[name] = _Table(table.schema, [table.folders[0], rows], key=table.key, replaced=[keys])
 
-    def _current_rows(self, table: _Table, first_part: int) -> DataFrame:
+    def _current_rows(self, table: _Table, first_part: int, on_key: Column | str = "true") -> DataFrame:
         rows = self._numbered_parts(table.folders[first_part:], StructType.fromJson(table.schema), first_part)
-        is_superseded = exprs(*_is_superseded(table.key))
-        return rows.alias("kept").join(self._replaced_keys(table).alias("newer"), is_superseded, "anti").drop("_part")
+        kept, newer = rows.where(on_key).alias("kept"), self._replaced_keys(table).where(on_key).alias("newer")
+        return kept.join(newer, exprs(*_is_superseded(table.key)), "anti").drop("_part")
 
     def _replaced_keys(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema)

@@ -52,7 +52,7 @@ def merge_into(
         return
     new = materialize(combine(rows))
     same_key = exprs(*(f"stored.{name} <=> new.{name}" for name in key))
-    touched = near_values(store.read(table), new, key[0]).alias("stored").join(new.alias("new"), same_key, "semi")
+    touched = store.read_keys(table, near_values(new, key[0])).alias("stored").join(new.alias("new"), same_key, "semi")
     store.upsert(table, kept_sorted_by(combine(touched.unionByName(new)), key[0]), key)
 
 
@@ -63,12 +63,10 @@ def first_deliveries(store: Store, batch: DataFrame, number: str, within: Sequen
     caller makes of the rows, so each is counted exactly once.
     """
     key = [*within, "word"]
-    marked = batch.distinct().selectExpr(
-        "*", f"shiftright({number}, 6) AS word", f"shiftleft(1L, int({number} & 63)) AS bit"
-    )
-    delivered = store.read("delivered", marked.selectExpr(*key, "bit AS bits").schema)
-    known = marked.join(near_values(delivered, marked, key[0]) if "delivered" in store else delivered, key, "left")
-    fresh = materialize(known.where("coalesce(bits, 0) & bit = 0"))
+    places = [f"shiftright({number}, 6) AS word", f"shiftleft(1L, int({number} & 63)) AS bit"]
+    marked, is_near = batch.distinct().selectExpr("*", *places), near_values(batch.selectExpr("*", *places), key[0])
+    delivered = store.read_keys("delivered", is_near, marked.selectExpr(*key, "bit AS bits").schema)
+    fresh = materialize(marked.join(delivered, key, "left").where("coalesce(bits, 0) & bit = 0"))
     words = fresh.groupBy(*key).agg(*exprs("bit_or(bit | coalesce(bits, 0)) AS bits"))
     store.upsert("delivered", kept_sorted_by(words, key[0]), key)
     return fresh.select(*batch.columns)

@@ -7,6 +7,7 @@ import pytest
 
 from portalyard.operators import graph, joins, ordering
 from portalyard.operators.constraints import ConstraintError, Constraints, enforce, violations
+from portalyard.operators.datasets.keys import leftmost_keys
 from portalyard.operators.overlap import overlap_join, prefix_meetings, probes_and_targets
 from tests.comparing import assert_rows, rows_of
 
@@ -51,6 +52,28 @@ def test_numbering_and_previews(spark, skewed):
     assert_rows(ordering.preview(ordering.numbers(spark, 10_000), 3, ["i"]), [(0,), (1,), (2,)])
 
 
+def test_filters_ahead_of_a_join_lose_no_match(spark, skewed):
+    for keys in ([], [7, 400], range(100, 700)):
+        wanted = spark.createDataFrame([(key,) for key in keys], "key bigint")
+        matching = set(rows_of(skewed.join(wanted, "key")))
+        likely, others = (set(rows_of(rows)) for rows in joins.split_by_likelihood(skewed, wanted, "key"))
+        assert likely == matching and len(likely | others) == len(likely) + len(others) == 3000
+        assert set(rows_of(skewed.where(joins.near_values(wanted, "key")).dropna())) == matching
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_leftmost_keys_of_tables_that_span_many_ranges(spark):
+    tables = {
+        "one column": [(n, n % 2, n) for n in range(300)],
+        "three of five": [(0, n // 100, n // 100, n // 10 % 10, n % 10) for n in range(300)],
+        "one twin": [(min(n, 298), 0, n == 299) for n in range(300)],
+        "one row": [(1, 2)],
+    }
+    rows = [(name, 0, list(map(str, row))) for name, own in tables.items() for row in own]
+    keys = leftmost_keys(spark.createDataFrame(rows, "table_id string, part int, row_values array<string>"))
+    assert_rows(keys, zip(tables, [[0], [1, 3, 4], [0, 2], []]))
+
+
 def test_the_overlap_join_is_exact(spark):
     pick = random.Random(5)
     sets = [{int(pick.paretovariate(0.6)) for _ in range(pick.randrange(1, 60))} for _ in range(40)]
