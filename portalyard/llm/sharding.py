@@ -3,7 +3,7 @@
 Rows are ordered by a key. A sample of keys, drawn in proportion to the rows' sizes, gives quantiles that cut this order
 into many small ranges. The ranges are measured exactly, and those that came out overfull are sampled and cut again. A
 shard is then a run of ranges, and each range is numbered by a task of its own, so no shard is ever sorted in one place.
-The driver holds one bounded sample and a few numbers for each range.
+Only one bounded sample, and a few numbers for each range, are ever collected.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ RANGES_PER_SHARD = 64
 MAX_SAMPLE = 100_000
 
 _SAMPLES_PER_RANGE = 24
+_DRAW_STEPS = 1 << 52
 
 # A row's position is its key in hexadecimal, a dot, and digits that break ties. The slash sorts between the dot and
 # all digits, so a key or position with a slash appended is the least bound above it.
@@ -54,7 +55,7 @@ def assign_shards(
 
     Each shard is within ``tolerance`` of the mean size, unless single rows are too large for that. Rows of one key stay
     together where the tolerance allows it, and a key that is too large is spread over neighbouring shards. With fewer
-    rows than shards, some shards are empty. The result does not depend on how the input is partitioned.
+    rows than shards, some shards are empty. Unless rows repeat, the result does not depend on the input's partitioning.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -100,7 +101,7 @@ def range_of(position: Column, splitters: Sequence, splitter_type: str = "string
 
 def _split(placements: DataFrame, n_ranges: int) -> tuple[list[str], list[Row]]:
     """Splitters between which no range of several rows is overfull, and the measures of the ranges that have rows."""
-    splitters = [""]
+    splitters, is_stuck = [""], False
     while True:
         ranged = placements.select("*", range_of(F.col("position"), splitters).alias("range"))
         keyed = ranged.withColumn("key", F.substring_index("position", _KEY_END, 1))
@@ -110,24 +111,27 @@ def _split(placements: DataFrame, n_ranges: int) -> tuple[list[str], list[Row]]:
         overfull = {one.range: one for one in ranges if one.size > 2 * target and one.n_rows > 1}
         if not overfull:
             return splitters, ranges
-        n_draws = min(MAX_SAMPLE, _SAMPLES_PER_RANGE * round(sum(one.size for one in overfull.values()) / target))
-        sample = _weighted_sample(keyed.where(F.col("range").isin(*overfull)), n_draws)
+        spacing = max(target / _SAMPLES_PER_RANGE, sum(one.size for one in overfull.values()) / MAX_SAMPLE)
+        sample = _weighted_sample(keyed.where(F.col("range").isin(*overfull)), spacing, tell_repeats_apart=is_stuck)
+        found = set()
         for number, draws in groupby(sample, lambda draw: draw[0].range):
             # A range is cut between keys for as long as it has several.
             unit = "position" if overfull[number].first_key == overfull[number].last_key else "key"
             for row in _quantiles(list(draws), round(overfull[number].size / target)):
-                splitters += [row[unit], row[unit] + _JUST_ABOVE]
-        splitters = sorted(set(splitters))
-
-
-def _weighted_sample(keyed: DataFrame, n: int) -> list[tuple[Row, float]]:
-    """At most ``n`` rows in order, each with the size it stands for (priority sampling; Duffield and others, 2007)."""
-    # The serial number that ends a position depends on the partitioning, so it takes no part in the draw.
-    uniform = "(pmod(xxhash64(left(position, length(position) - 16)), 1000000007) + 1) / 1000000007"
-    drawn = keyed.selectExpr("*", f"size / ({uniform}) AS priority").orderBy(F.desc("priority"), F.xxhash64("position"))
-    sample = drawn.limit(n).collect()
-    least = sample[-1].priority if len(sample) == n else 0
-    return [(row, max(row.size, least)) for row in sorted(sample)]
+                found |= {row[unit], row[unit] + _JUST_ABOVE}
+        splitters, is_stuck = sorted(found.union(splitters)), found.issubset(splitters)
+
+
+def _weighted_sample(keyed: DataFrame, spacing: float, tell_repeats_apart: bool) -> list[tuple[Row, float]]:
+    """About one row for each ``spacing`` of size, in order, each with the size that it stands for.
+
+    The serial number that ends a position depends on the partitioning. It takes part in the draw only when repeated
+    rows, which are otherwise drawn all or none, have to be told apart.
+    """
+    identity = "position" if tell_repeats_apart else "left(position, length(position) - 16)"
+    drawn = keyed.where(f"pmod(xxhash64({identity}), {_DRAW_STEPS}) < size / {spacing!r}D * {_DRAW_STEPS}")
+    sample = drawn.orderBy(F.xxhash64("position")).limit(2 * MAX_SAMPLE).collect()
+    return [(row, max(row.size, spacing)) for row in sorted(sample)]
 
 
 def _quantiles(draws: list[tuple[Row, float]], n_parts: int) -> list[Row]:

@@ -33,7 +33,7 @@ def test_a_text_or_a_row_that_is_a_third_of_all_is_spread_over_shards(spark):
 
 def test_overfull_ranges_are_cut_again_when_the_sample_is_too_small(spark, monkeypatch):
     monkeypatch.setattr(sharding, "MAX_SAMPLE", 40)
-    rows = spark.range(3000).selectExpr("id AS doc_id", "if(id = 0, NULL, string(id * id % 9973)) AS name")
+    rows = spark.range(3000).selectExpr("if(id < 999, 0, id) AS doc_id", "if(id < 999, NULL, hex(id * id)) AS name")
     placed = sharding.assign_shards(rows, 2, key=F.col("name"), size=F.lit(1)).orderBy("shard", "slot").collect()
     assert_gapless_and_even(placed, 2, lambda row: 1)
     assert [row.name or "" for row in placed] == sorted(row.name or "" for row in placed)
