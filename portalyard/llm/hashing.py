@@ -68,9 +68,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def utf8_bytes(texts: pa.Array) -> Ragged:
+def utf8_bytes(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     """The bytes of each text."""
-    texts = texts.cast(pa.large_binary())
+    texts = (texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts).cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return Ragged(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])

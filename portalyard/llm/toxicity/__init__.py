@@ -34,7 +34,7 @@ SAMPLE_BYTES = 12 << 20
 _MINED_LEXICONS = 5
 _MAX_VOTERS = 63
 _MAX_CUES = 20_000
-_MIN_TOXIC_TEXTS, _MIN_PRECISION = 2.5, 0.5
+_MIN_TOXIC_TEXTS, _MIN_PRECISION = 3, 0.5
 
 
 @dataclass(frozen=True)
@@ -87,19 +87,20 @@ def fit_toxicity(
         return _sample(texts, listed, sample_texts, sample_bytes)
 
     toxic, clean = sample(distinct.where("toxic = 1")), sample(distinct.where("toxic = 0"))
-    labelled, is_toxic = pa.concat_arrays([toxic, clean]), np.arange(len(toxic) + len(clean)) < len(toxic)
+    labelled, is_toxic = pa.chunked_array([toxic, clean]), np.arange(len(toxic) + len(clean)) < len(toxic)
     voters = _voters(labelled, is_toxic, lexicons, patterns)
 
     voted = materialize(distinct.join(_votes(texts, voters), "text_hash"))
     vote_patterns = voted.groupBy("votes", F.col("toxic").alias("label")).count()
     label_model = fit_label_model(materialize(vote_patterns), len(voters.names))
 
-    unlabelled = pa.concat_arrays([sample(voted.where(f"toxic IS NULL AND votes {test} 0")) for test in ("!=", "=")])
-    posterior = label_model.posterior(_features(unlabelled, voters, voters.cues)[2])
-    training, targets = pa.concat_arrays([labelled, unlabelled]), np.concatenate([is_toxic, posterior])
+    unlabelled = [sample(voted.where(f"toxic IS NULL AND votes {test} 0")) for test in ("!=", "=")]
+    posteriors = (label_model.posterior(_features(some, voters, voters.cues)[2]) for some in unlabelled)
+    training, targets = pa.chunked_array([toxic, clean, *unlabelled]), np.concatenate([is_toxic, *posteriors])
     cues = _telling_cues(training, targets)
     rows, columns, _ = _features(training, voters, cues)
     weights, bias = fit_logistic(rows, columns, len(cues) + len(voters.names), targets)
+    pa.default_memory_pool().release_unused()
     return ToxicityModel(voters, label_model, cues, weights, bias)
 
 
@@ -114,26 +115,36 @@ def _sample(texts: DataFrame, listed: DataFrame, max_texts: int, max_bytes: int)
     return found["text"].combine_chunks().cast(pa.string())
 
 
-def _telling_cues(texts: pa.Array, targets: np.ndarray) -> np.ndarray:
+def _frequent_cues(texts: pa.ChunkedArray, chosen: np.ndarray) -> np.ndarray:
+    """The sorted cues that occur in several of the ``chosen`` texts."""
+    sightings = [np.zeros(0, np.uint64)]
+    for rows in slices(texts):
+        cues, counts = np.unique(CueFinder().find(texts[rows].filter(chosen[rows])).cues, return_counts=True)
+        sightings.append(np.repeat(cues, np.minimum(counts, _MIN_TOXIC_TEXTS)))
+    sightings = np.concatenate(sightings)
+    sightings.sort()
+    later = sightings[_MIN_TOXIC_TEXTS - 1 :]
+    return np.unique(later[later == sightings[: len(later)]])
+
+
+def _telling_cues(texts: pa.ChunkedArray, targets: np.ndarray) -> np.ndarray:
     """The sorted cues that occur in several toxic texts, and mostly in those."""
-    suspects = texts.filter(targets >= 0.5)
-    counted = [np.unique(CueFinder().find(suspects[rows]).cues, return_counts=True) for rows in slices(suspects)]
-    if not counted:
-        return np.zeros(0, np.uint64)
-    cues, index = np.unique(np.concatenate([cues for cues, _ in counted]), return_inverse=True)
-    cues = cues[np.bincount(index, np.concatenate([counts for _, counts in counted])) >= _MIN_TOXIC_TEXTS]
+    cues = _frequent_cues(texts, targets >= 0.5)
     finder, toxic, total = CueFinder(cues), np.zeros(len(cues)), np.zeros(len(cues))
     for rows in slices(texts):
         numbers, index = finder.find(texts[rows]).numbered(cues)
         toxic += np.bincount(index, targets[rows][numbers], len(cues))
         total += np.bincount(index, minlength=len(cues))
     # The sample has more toxic texts than the corpus, so a cue must lead well beyond that share.
-    lead = toxic - total * (targets.mean() + _MIN_PRECISION * (1 - targets.mean()))
+    share = targets.sum() / max(1, len(targets))
+    lead = toxic - total * (share + _MIN_PRECISION * (1 - share))
     best = np.argsort(-lead, kind="stable")[:_MAX_CUES]
     return np.sort(cues[best[lead[best] > 0]])
 
 
-def _voters(labelled: pa.Array, toxic: np.ndarray, lexicons: Mapping[str, str], patterns: Mapping[str, str]) -> Voters:
+def _voters(
+    labelled: pa.ChunkedArray, toxic: np.ndarray, lexicons: Mapping[str, str], patterns: Mapping[str, str]
+) -> Voters:
     candidates = _telling_cues(labelled, toxic.astype(float))
     mined = mine_lexicons(CueFinder(candidates).find(labelled), candidates, toxic, _MINED_LEXICONS)
     pooled = {**lexicons, "any": " ".join(lexicons.values())}
