@@ -13,6 +13,7 @@ from portalyard.functions.paths import dataset_id, delimiter_of, is_dataset_path
 from portalyard.functions.sql import exprs, literal, with_computed
 from portalyard.operators.joins import fits_broadcast, join_lookup, join_salted, likely_in
 from portalyard.operators.ordering import running_totals, top_per_key
+from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize
 
 # Keys and codes tend to stand on the left, so profiles of many files look at this many columns.
@@ -151,7 +152,8 @@ def picked_values(records: DataFrame, datasets: DataFrame) -> DataFrame:
 
     ``datasets`` is a materialized table of ``(path, cids)``; ``picked`` maps those cids to their values.
     """
-    rows = with_fields(join_lookup(body_records(records), datasets, ["path"], spread_by=[BLOCK], prefilter=True))
+    wanted = join_lookup(body_records(records), datasets, ["path"], spread_by=[BLOCK], prefilter=True)
+    rows = with_fields(spread(wanted, "path", "record_no", scan=records))
     values = values_of("transform(cids, cid -> get(fields, cid))")
     narrow = rows.where("fields IS NOT NULL").selectExpr("path", "record_no", "cids", f"{values} AS picked").distinct()
     return narrow.selectExpr("path", "record_no", "map_from_arrays(cids, picked) AS picked")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from portalyard.functions.sql import exprs
-from portalyard.operators.joins import join_lookup
+from portalyard.operators.joins import fits_broadcast, join_lookup, join_salted
+from portalyard.session import run_together
 from portalyard.sources.scratch import materialize
 
 
@@ -63,12 +65,18 @@ def shortest_paths(starts: DataFrame, entrances: DataFrame, exits: DataFrame) ->
     from each node with an entrance to a hub to each node with an exit from it. Both tables are ``(node, hub)``, and
     every hop must be possible in both directions. ``via`` is the least linked node that is one hop nearer.
     """
-    entrances, exits = (materialize(rows.toDF("node", "hub")) for rows in (entrances, exits))
     origins = starts.toDF("node").selectExpr("node", "node AS start", "0 AS hops", "nullif(node, node) AS via")
-    levels = [materialize(origins)]
+    inputs = (entrances.toDF("node", "hub"), exits.toDF("node", "hub"), origins)
+    entrances, exits, *levels = run_together(starts.sparkSession, *(partial(materialize, rows) for rows in inputs))
+    # The edges are measured once, not at every hop.
+    is_small = fits_broadcast(entrances.union(exits))
     for hops in count(1):
-        entered = entrances.join(levels[-1], "node").groupBy("hub").agg(*exprs("min(struct(node, start)) AS origin"))
-        reached = join_lookup(exits, materialize(entered), ["hub"], spread_by=["node"])
+        entering = levels[-1].join(F.broadcast(entrances) if is_small else entrances, "node")
+        entered = entering.groupBy("hub").agg(*exprs("min(struct(node, start)) AS origin"))
+        if is_small:
+            reached = entered.join(F.broadcast(exits), "hub")
+        else:
+            reached = join_salted(exits, entered, ["hub"], spread_by=["node"])
         # With symmetric links, a neighbour that was seen before lies in one of the last two levels.
         level = materialize(
             reached.groupBy("node")

@@ -41,7 +41,10 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(input_path(data_dir, f"{{{name}}}"))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work. A scan with enough splits is left alone."""
+def spread(rows: DataFrame, *key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal a small scan out to all cores ahead of costly per-row work. A scan with enough splits is left alone.
+
+    Where ``rows`` are more than a scan, give the ``scan`` that they come from.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *key) if (rows if scan is None else scan).rdd.getNumPartitions() < cores else rows
