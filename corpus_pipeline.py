@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from portalyard.llm.batches import use_small_batches
 from portalyard.llm.bpe import BytePairCodec, with_token_ids
 from portalyard.llm.decontamination import decontaminate
 from portalyard.llm.jaccard import drop_near_duplicates
@@ -43,17 +44,20 @@ def _rewritten(wrapped: DataFrame, changed: Column, text: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, trained on them and on the labels that are not held out, calls toxic."""
+    use_small_batches(spark)
     model = fit_toxicity(docs, training_labels(spark, sf_dir))
     return with_toxicity(spread(_wrapped(docs)), model).where("predicted = 0").select("document.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group that a similarity of 0.8 between 5-word shingles links."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages of benchmark items, and drop the documents that consist mostly of them."""
+    use_small_batches(spark)
     checked = decontaminate(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     kept = checked.where(F.col("n_hit") <= MAX_BENCHMARK_SHARE * F.col("n_words"))
     return _rewritten(kept, F.col("contaminated"), "clean_text")
@@ -61,12 +65,14 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by marks such as ``[EMAIL]``."""
+    use_small_batches(spark)
     found = with_personal_data(spread(_wrapped(docs)), fit_detector())
     return _rewritten(found, F.size("spans") > 0, "redacted_text")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids`` and ``n_tokens``. The ids decode to exactly its text."""
+    use_small_batches(spark)
     return with_token_ids(spread(docs), BytePairCodec.from_file(tokenizer_file(BYTE_RANKS_FILE)))
 
 

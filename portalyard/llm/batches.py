@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -15,6 +15,17 @@ from pyspark.sql.types import DataType
 # Arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+BATCH_BYTES = 2 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, have the session hand rows to Python in batches of :data:`BATCH_BYTES`.
+
+    Each batch is held several times outside the JVM's heap, and allocators keep what the largest one took. With Spark's
+    default of 64 MB, that adds up on executors that run many kinds of stages.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text column as valid UTF-8, with the empty text for null."""
