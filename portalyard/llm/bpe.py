@@ -16,15 +16,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from portalyard.llm.batches import slices, whole_text, with_fields
 from portalyard.llm.hashing import Ragged, bounds_of, run_starts, utf8_bytes
-
-# How the published byte-level vocabularies of about 50,000 tokens cut text into pre-tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from portalyard.llm.pre_tokens import SPLIT_PATTERN, Splitter
 
 _NONE = -1
 _QUEUED_TEXT_BYTES = 8 << 20
@@ -85,7 +82,7 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self.pattern, self.n_ranks = pattern, max(ranks.values()) + 1
+        self._splitter, self.n_ranks = Splitter(pattern), max(ranks.values()) + 1
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(self.n_ranks)], pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -160,9 +157,9 @@ class BytePairCodec:
 
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The ids of each text, as consecutive arrays of ``list<int32>``."""
-        split, counts, pieces = regex.compile(self.pattern).findall, [], []
+        counts, pieces = [], []
         for rows in slices(texts):
-            found = pa.array([split(text) for text in texts[rows].to_pylist()], pa.list_(pa.binary()))
+            found = self._splitter.split(texts[rows])
             counts.append(found.offsets.to_numpy())
             pieces.append(found.values)
         numbered = pa.chunked_array(pieces, pa.binary()).combine_chunks().dictionary_encode()

@@ -2,6 +2,7 @@
 
 import base64
 import random
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,12 @@ def test_very_long_pre_tokens_and_odd_characters(codec, expected_ids):
     assert encoded(codec, texts) == list(map(expected_ids, texts))
 
 
+def test_characters_of_every_unicode_version_split_as_in_the_library(codec, expected_ids):
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000, 3)])
+    texts = ["".join(f"{one}'s {one}1 " for one in some) for some in batched(characters, 500)]
+    assert encoded(codec, texts) == list(map(expected_ids, texts))
+
+
 def test_odd_texts_make_the_round_trip(spark, codec, expected_ids):
     with_ids = bpe.with_token_ids(documents(spark, list(enumerate(ODD_TEXTS))), codec)
     expected = [(i, expected_ids(text or ""), (text or "").encode()) for i, text in enumerate(ODD_TEXTS)]
