@@ -4,8 +4,9 @@ The normalised test items are indexed by a generalised suffix automaton. Each do
 which gives at every word the length of the longest passage of any item that ends there. A passage counts when it
 reaches a length limit, or covers enough of its item.
 
-Items are indexed in blocks of bounded size, and the corpus is read once for each block. So only one block is ever
-held in memory.
+Items are indexed in blocks of bounded size, so only one block is ever held in memory. With several blocks, one pass
+first sets aside the documents that may have a passage of any item, and only those are read for each block. So the
+number of passes over the corpus does not grow with the benchmarks.
 """
 
 from __future__ import annotations
@@ -14,16 +15,20 @@ import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from portalyard.llm.batches import arrow_type, record_batch, row_tuples, sliced_batches, whole_text
+from portalyard.llm import hashing
+from portalyard.llm.batches import arrow_type, map_texts, record_batch, row_tuples, sliced_batches, whole_text
 from portalyard.llm.findings import DOCUMENT_KEY, Span, document_key, merge_spans, outside, with_spans_applied
-from portalyard.llm.hashing import ALPHANUMERIC
 from portalyard.llm.suffix_automaton import ROOT, SuffixAutomaton
+from portalyard.llm.window_filter import WindowFilter
 from portalyard.operators.ordering import running_totals
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize
@@ -31,7 +36,7 @@ from portalyard.sources.scratch import materialize
 BLOCK_BYTES = 2 << 20
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
-_FOLDED = bytes(byte if in_word else ord(" ") for byte, in_word in enumerate(ALPHANUMERIC)).lower()
+_FOLDED = bytes(byte if in_word else ord(" ") for byte, in_word in enumerate(hashing.ALPHANUMERIC)).lower()
 _HITS = "doc_id bigint, text_hash bigint, spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"
 
 
@@ -40,10 +45,22 @@ def normalised_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDED).split()
 
 
+@dataclass(frozen=True)
+class Limits:
+    """A passage counts if it has ``min_words`` words, or ``min_coverage`` of its item's words."""
+
+    min_words: int
+    min_coverage: float
+
+    def width(self, n_words: int) -> int:
+        """The length of the shortest passages that count in an item of ``n_words``."""
+        return max(1, min(self.min_words, math.ceil(self.min_coverage * n_words - 1e-9)))
+
+
 class ItemIndex:
     """The automaton of some test items, with the *windows* of each: its passages that just reach a limit."""
 
-    def __init__(self, items: Iterable[tuple[str | None, bytes]], min_words: int, min_coverage: float) -> None:
+    def __init__(self, items: Iterable[tuple[str | None, bytes]], limits: Limits) -> None:
         self._automaton, spelled = SuffixAutomaton(), {}
         worded = [(item, [spelled.setdefault(word, word) for word in normalised_words(text)]) for item, text in items]
         for _, words in worded:
@@ -52,7 +69,7 @@ class ItemIndex:
         # By state and by length, the items that have the state's substring of that length as a window.
         self._windows: dict[int, dict[int, set[str | None]]] = defaultdict(dict)
         for item, words in worded:
-            width = max(1, min(min_words, math.ceil(min_coverage * len(words) - 1e-9)))
+            width = limits.width(len(words))
             for state in self._window_states(words, width):
                 self._windows[state].setdefault(width, set()).add(item)
 
@@ -87,14 +104,35 @@ class ItemIndex:
         return merge_spans(spans), sorted(items)
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
+class _ItemBlocks:
     """The distinct items in at least one block. A block exceeds ``block_bytes`` by less than its last item."""
-    distinct = items.select(F.col("item_id").cast("string"), whole_text().cast("binary").alias("text")).distinct()
-    size = "octet_length(text) + coalesce(octet_length(item_id), 0) + 1"
-    totals = running_totals(distinct, ["item_id", "text"], bytes_before=size)
-    numbered = materialize(totals.selectExpr("item_id", "text", f"bytes_before div {block_bytes:d} AS block"))
-    for block in sorted(row.block for row in numbered.select("block").distinct().collect()) or [0]:
-        yield [(row.item_id, bytes(row.text)) for row in numbered.where(numbered.block == block).collect()]
+
+    def __init__(self, items: DataFrame, block_bytes: int) -> None:
+        distinct = items.select(F.col("item_id").cast("string"), whole_text().cast("binary").alias("text")).distinct()
+        size = "octet_length(text) + coalesce(octet_length(item_id), 0) + 1"
+        totals = running_totals(distinct, ["item_id", "text"], bytes_before=size)
+        self._items = materialize(totals.selectExpr("item_id", "text", f"bytes_before div {block_bytes:d} AS block"))
+        self._numbers = sorted(row.block for row in self._items.select("block").distinct().collect()) or [0]
+
+    def __len__(self) -> int:
+        return len(self._numbers)
+
+    def __iter__(self) -> Iterator[list[tuple[str | None, bytes]]]:
+        for number in self._numbers:
+            yield [(row.item_id, bytes(row.text)) for row in self._items.where(F.col("block") == number).collect()]
+
+
+def _word_hashes(texts: pa.Array) -> hashing.Ragged:
+    return hashing.words(pc.ascii_lower(texts), hashing.ALPHANUMERIC).hashes
+
+
+def _suspects(texts: DataFrame, blocks: _ItemBlocks, limits: Limits) -> DataFrame:
+    """All ``texts`` that have a window of any item, and very few others."""
+    windows = WindowFilter(sum(len(normalised_words(text)) for block in blocks for _, text in block))
+    for block in blocks:
+        words = _word_hashes(pa.array([text for _, text in block], pa.string()))
+        windows.add(words, np.array([limits.width(n_words) for n_words in np.diff(words.bounds).tolist()]))
+    return materialize(texts.where(map_texts(lambda batch: pa.array(windows.may_hit(_word_hashes(batch))), "boolean")))
 
 
 def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
@@ -105,7 +143,7 @@ def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
             rows = [(doc_id, text_hash, *index.hits(text)) for doc_id, text_hash, text in row_tuples(batch)]
             yield record_batch([row for row in rows if row[2]], schema)
 
-    return materialize(texts.mapInArrow(scan, _HITS))
+    return materialize(texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(scan, _HITS))
 
 
 def _cut_passages(text: bytes, runs: list[Span]) -> tuple[int, int, bytes]:
@@ -132,8 +170,10 @@ def decontaminate(
     Adds ``n_words``, ``n_hit``, ``contaminated``, ``item_ids`` (as sorted strings), ``removed_spans`` (maximal runs of
     hit words, from 0 with exclusive ends) and ``clean_text``, the text without them and otherwise unchanged.
     """
-    texts = spread(documents.select(*document_key(), whole_text().cast("binary").alias("text")))
-    hits = [_scan(texts, ItemIndex(block, min_words, min_coverage)) for block in _item_blocks(items, block_bytes)]
+    texts = spread(documents.select(*document_key(), whole_text().alias("text")))
+    blocks, limits = _ItemBlocks(items, block_bytes), Limits(min_words, min_coverage)
+    scanned = _suspects(texts, blocks, limits) if len(blocks) > 1 else texts
+    hits = [_scan(scanned, ItemIndex(block, limits)) for block in blocks]
     gathered = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids"))
     findings = reduce(DataFrame.union, hits).groupBy(*DOCUMENT_KEY).agg(*gathered)
     cut = with_spans_applied(documents, findings, _cut_passages, "n_words bigint, n_hit bigint, clean_text string")

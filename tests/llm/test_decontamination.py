@@ -3,18 +3,21 @@
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from portalyard.llm import queries
+from portalyard.llm import decontamination, hashing, queries
 from portalyard.llm.decontamination import decontaminate
+from portalyard.llm.window_filter import WindowFilter
 from tests.comparing import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpora import documents, tangled
+from tests.llm.corpora import documents, prose, tangled
 
 ITEMS = "item_id bigint, text string"
 
 
-@pytest.mark.parametrize(("coverage", "block_bytes"), [(1.0, 1 << 20), (1.0, 900), (0.5, 1 << 20)])
+@pytest.mark.parametrize(("coverage", "block_bytes"), [(1.0, 1 << 20), (1.0, 900), (0.5, 1 << 20), (0.5, 900)])
 def test_hits_are_those_of_all_windows_whatever_the_block_size(spark, coverage, block_bytes):
     chance, rows = random.Random(block_bytes), tangled(7)
     sources = chance.sample(rows[:120], 40)
@@ -26,6 +29,36 @@ def test_hits_are_those_of_all_windows_whatever_the_block_size(spark, coverage,
     assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
+@pytest.mark.parametrize(("sized_for", "n_clean_passed"), [(1200, 0), (1, 100)])
+def test_the_window_filter_loses_no_text_even_if_overfull(sized_for, n_clean_passed):
+    chance, windows = random.Random(0), WindowFilter(sized_for)
+    items, widths = [[f"item{item}word{n}" for n in range(30)] for item in range(40)], np.arange(40) % 10 + 1
+    clean = [prose(chance, 50) for _ in range(100)]
+    tainted = [text[:20] + item[-width:] for text, item, width in zip(clean, items, widths)]
+
+    def hashed(texts):
+        return hashing.words(pa.array(map(" ".join, texts))).hashes
+
+    windows.add(hashed(items), widths)
+    assert windows.may_hit(hashed(tainted)).all() and not windows.may_hit(hashed([[]])).any()
+    assert windows.may_hit(hashed(clean)).sum() == n_clean_passed
+
+
+def test_several_blocks_read_only_the_documents_with_passages(spark, monkeypatch):
+    chance, scan, n_scanned = random.Random(0), decontamination._scan, []
+    items = [(item, " ".join(f"item{item}word{n}" for n in range(40))) for item in range(6)]
+    rows = [(100 + number, " ".join(prose(chance, 50))) for number in range(200)] + items[::2]
+
+    def counted_scan(texts, index):
+        n_scanned.append(texts.count())
+        return scan(texts, index)
+
+    monkeypatch.setattr(decontamination, "_scan", counted_scan)
+    found = decontaminate(documents(spark, rows), spark.createDataFrame(items, ITEMS), block_bytes=1000)
+    assert_rows(found.where("contaminated").select("doc_id", "n_hit"), [(0, 40), (2, 40), (4, 40)])
+    assert n_scanned == [3, 3, 3]
+
+
 def test_only_the_hit_words_are_cut(spark):
     rows = documents(spark, [(1, "Né à:\nWhat IS two, plus two? Four."), (2, "What is  two?")])
     found = decontaminate(rows, spark.createDataFrame([(7, "what is two plus two")], ITEMS))
