@@ -177,13 +177,17 @@ class BytePairCodec:
         return pc.binary_join(pa.ListArray.from_arrays(bounds, self._tokens.take(known), mask=ids.is_null()), b"")
 
 
+def _encoded(batches: Iterator[pa.Array], codec: BytePairCodec) -> Iterator[pa.Array]:
+    for texts in batches:
+        for rows in slices(texts, _QUEUED_TEXT_BYTES):
+            yield from codec.encode(texts[rows])
+
+
 def encode(text: Column | str, codec: BytePairCodec) -> Column:
     """A text's token ids as ``array<int>``. A null or empty text has none."""
 
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in slices(texts, _QUEUED_TEXT_BYTES):
-                yield from codec.encode(texts[rows])
+        yield from _encoded(batches, codec)
 
     return F.arrow_udf(encode_texts, "array<int>")(whole_text(text))
 
@@ -203,3 +207,17 @@ def with_token_ids(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
     """Add each text's ``token_ids`` and their number ``n_tokens``. Nothing is shuffled."""
     encoded = with_fields(documents, F.struct(encode("text", codec).alias("token_ids")))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+
+
+def with_round_trip(documents: DataFrame, codec: BytePairCodec) -> DataFrame:
+    """:func:`with_token_ids`, and the ``decoded_bytes`` of those ids, which are empty for a null text.
+
+    Each task needs one Python worker, where :func:`decode` after :func:`encode` needs two.
+    """
+
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _encoded(batches, codec):
+            yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded_bytes"])
+
+    fields = F.arrow_udf(round_trip, "token_ids array<int>, decoded_bytes binary")(whole_text())
+    return with_fields(documents, fields).withColumn("n_tokens", F.size("token_ids").cast("bigint"))

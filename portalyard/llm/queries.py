@@ -58,11 +58,11 @@ def earlier_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-level BPE tokens, and the bytes that they decode to."""
     codec = bpe.BytePairCodec.from_file(tokenizer_file(BYTE_RANKS_FILE))
-    return bpe.with_token_ids(spread(_texts(spark, data_dir)), codec).select(
+    return bpe.with_round_trip(spread(_texts(spark, data_dir)), codec).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", codec), 256).alias("decoded_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 
 

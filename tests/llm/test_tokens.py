@@ -65,9 +65,11 @@ def test_characters_of_every_unicode_version_split_as_in_the_library(codec, expe
 
 
 def test_odd_texts_make_the_round_trip(spark, codec, expected_ids):
-    with_ids = bpe.with_token_ids(documents(spark, list(enumerate(ODD_TEXTS))), codec)
+    rows = documents(spark, list(enumerate(ODD_TEXTS)))
     expected = [(i, expected_ids(text or ""), (text or "").encode()) for i, text in enumerate(ODD_TEXTS)]
-    assert_rows(with_ids.select("doc_id", "token_ids", bpe.decode("token_ids", codec)), expected)
+    assert_rows(bpe.with_token_ids(rows, codec).select("doc_id", "token_ids", bpe.decode("token_ids", codec)), expected)
+    assert_rows(bpe.with_round_trip(rows, codec).select("doc_id", "token_ids", "decoded_bytes"), expected)
+    assert bpe.with_round_trip(documents(spark, []), codec).collect() == []
 
 
 def test_unknown_ids_decode_to_null(spark, codec):
