@@ -200,9 +200,11 @@ def _search_blocks(routed: DataFrame, rule: RepeatRule) -> DataFrame:
     """Gather each block and search it. Rows without a block are dealt out evenly and pass through."""
 
     def spans_in(blocks: list[list[Stretch]]) -> Iterator[Stretch]:
-        for (doc_id, text_hash, offset, _, _), spans in rule.search(blocks, rule.window):
+        for (doc_id, text_hash, offset, row_end, content), spans in rule.search(blocks, rule.window):
             for start, end in merge_spans(spans):
-                yield doc_id, text_hash, offset + start, offset + end, None
+                # A united row consists of copies of its content, so if all of that is repeated, all of the row is.
+                is_whole = start == 0 and end == len(rule.split(content))
+                yield doc_id, text_hash, offset + start, row_end if is_whole else offset + end, None
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Stretch]:
         waiting, waiting_bytes = [], 0

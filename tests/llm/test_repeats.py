@@ -67,6 +67,12 @@ def test_repeats_anywhere_in_very_long_texts(spark):
     assert_rows(by_bytes, (row[:3] for row in brute_force.repeated_bytes(rows, 200)))
 
 
+def test_a_long_run_of_one_word_goes_whole_after_a_short_one(spark):
+    rows = [(1, "a " * 60), (2, "a " * 200_000), (3, "b " * 49), (4, "x " + "b " * 9_000 + "a " * 9_000 + "y")]
+    cut = remove_earlier_passages(documents(spark, rows)).select("doc_id", "n_words", "n_removed")
+    assert_rows(cut, (row[:3] for row in brute_force.earlier_passages(rows, 50)))
+
+
 def test_a_line_in_every_document_makes_no_large_block(spark):
     def refuse_large_blocks(blocks, window):
         assert all(sum(len(segment[4]) for segment in block) <= 2000 for block in blocks)
