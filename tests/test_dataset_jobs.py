@@ -7,7 +7,7 @@ import pytest
 
 from portalyard.jobs import normalize
 from portalyard.operators.constraints import ConstraintError
-from portalyard.operators.datasets import dependencies, fragments, linkage, profiling, relations
+from portalyard.operators.datasets import dependencies, determinants, fragments, linkage, profiling, relations
 from portalyard.sources.inputs import read_input
 from portalyard.sources.store import Store
 from tests.brute_force import relations as expected
@@ -150,6 +150,30 @@ def test_normalization_finds_composite_lookups_and_long_keys_at_the_far_end_of_a
     assert_rows(normalize.rebuild_datasets(store).select("row_values"), [(list(map(str, lot)),) for lot in lots])
 
 
+def test_normalization_finds_a_key_whose_repeats_lie_far_apart(table, tmp_path):
+    cases = [[n, f"P{n % 1000}", f"A{n % 1000 // 2 if n % 1000 < 4 else n % 1000}"] for n in range(3000)]
+    downloads = table("dataset_records", records("p/case-0001.csv", "Case,Parcel,Address", *cases))
+    store = normalize.normalize_portals(downloads, str(tmp_path))
+    assert_rows(
+        store.read("tables").selectExpr("kind", "columns", "foreign_keys.parent_table", "n_rows"),
+        [("lookup", ["parcel", "address"], [], 1000), ("fact", ["case", "parcel"], ["parcel"], 3000)],
+    )
+
+
+@pytest.mark.parametrize("block_cells", [determinants.BLOCK_CELLS, 500])
+def test_rare_repeats_of_columns_and_pairs_count_whatever_the_block_size(spark, block_cells):
+    pick = random.Random(4)
+    zones = [pick.randrange(5) for _ in range(1600)]
+    files = {
+        "just enough": [[n, n % 1600, zones[n % 1600]] for n in range(1600 + determinants.MIN_REPEATS)],
+        "too few": [[n, n % 1600, zones[n % 1600]] for n in range(1599 + determinants.MIN_REPEATS)],
+        "pair": [[n, n % 40, n % 1600 // 40, zones[n % 1600], pick.randrange(5)] for n in range(3200)],
+    }
+    rows = [(path, n, list(map(str, row))) for path, own in files.items() for n, row in enumerate(own, 1)]
+    rows = spark.createDataFrame(rows, "path string, record_no bigint, row_values array<string>")
+    assert_rows(determinants.proposed_dependencies(rows, block_cells), [("just enough", [1], 2), ("pair", [1, 2], 3)])
+
+
 def test_linkage_lets_other_fields_settle_close_cases_and_drops_no_mention(table):
     # The firms, addresses and numbers are made up.
     register = [
