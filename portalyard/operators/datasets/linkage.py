@@ -58,8 +58,8 @@ MIN_SIMILARITY = 0.85
 # A replaced letter, or another first one, often makes another real name. It is a sure slip only if this much rarer.
 _RARITY_OF_A_WRONG_LETTER = 20
 
-# Another field of a row tells its name apart if its value stands beside at most this many forms.
-_MAX_FORMS_OF_A_CLUE = 4
+# Another field of a row tells its name apart if its value stands beside at most this many unrelated names.
+_MAX_NAMES_OF_A_CLUE = 4
 
 _SCOPE = ["portal", "kind"]
 _ROW = ["path", "record_no"]
@@ -163,23 +163,29 @@ def _slips(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _corroborated(doubtful: DataFrame, formed: DataFrame) -> DataFrame:
-    """The slips whose rows share a telling value with those of the intended form, once for every second row or more."""
+def _corroborated(slips: DataFrame, formed: DataFrame) -> DataFrame:
+    """The doubtful slips whose rows share a telling value with the intended form's, for every second row or more.
+
+    Among the forms beside a value, those that slips connect count as one name, however many they are.
+    """
     seen = formed.selectExpr("form", "xxhash64(path, record_no) AS row", "explode(clues) AS clue")
     clues = materialize(seen.groupBy("clue", "form").agg(*exprs("count(*) AS count", "min(row) AS row")))
-    rare = clues.groupBy("clue").count().where(f"count BETWEEN 2 AND {_MAX_FORMS_OF_A_CLUE}").select("clue")
-    telling = materialize(join_salted(clues, rare, ["clue"], "semi", spread_by=["form"]))
+    offered = join_lookup(clues, slips.select("form", "intended"), ["form"], spread_by=["clue"])
+    met = offered.join(clues.selectExpr("clue", "form AS intended", "row AS other_row"), ["clue", "intended"])
+    met = materialize(met)
+    variants = least_reachable(met.selectExpr("struct(clue, form) AS a", "struct(clue, intended AS form) AS b"))
+    names = clues.selectExpr("clue", "1 AS n").union(variants.selectExpr("node.clue", "-1"))
+    rare = names.groupBy("clue").agg(*exprs("sum(n) AS n")).where(f"n <= {_MAX_NAMES_OF_A_CLUE}").select("clue")
     # Two names in one row share all its values, which proves nothing.
-    met = telling.join(telling.selectExpr("clue", "form AS intended", "row AS other_row"), "clue")
-    shared = met.where("row != other_row").groupBy("form", "intended")
-    agreeing = doubtful.join(shared.agg(*exprs("sum(count) AS n_shared")), ["form", "intended"])
-    return agreeing.where("2 * n_shared >= n").drop("n_shared")
+    telling = join_salted(met.where("row != other_row"), rare, ["clue"], "semi", spread_by=["form"])
+    shared = telling.groupBy("form", "intended").agg(*exprs("sum(count) AS n_shared"))
+    return slips.join(shared, ["form", "intended"]).where("NOT is_sure AND 2 * n_shared >= n").drop("n_shared")
 
 
 def _usual_names(spellings: DataFrame, formed: DataFrame) -> DataFrame:
     """``(form, usual_name, usual_form)``: each form with the commonest spelling of its cluster."""
     slips = materialize(_slips(spellings))
-    accepted = slips.where("is_sure").unionByName(_corroborated(slips.where("NOT is_sure"), formed))
+    accepted = slips.where("is_sure").unionByName(_corroborated(slips, formed))
     best = first_per_key(accepted, ["form"], ["-n_intended", "intended"])
     clusters = least_reachable(best.select("form", "intended")).toDF("form", "cluster")
     placed = spellings.join(clusters, "form", "left")

@@ -204,6 +204,16 @@ def test_linkage_lets_other_fields_settle_close_cases_and_drops_no_mention(table
     ]
 
 
+def test_a_clue_is_judged_by_the_unrelated_names_beside_it(table):
+    # The firms, their misspellings and the licence number are made up.
+    misspelt = ["Acmo", "Acne", "Akme", "Ecme", "Acmi", "Acre"]
+    unrelated = ["Bolt", "Boat", "Cider", "Dune", "Fig", "Gravel"]
+    firms = [[name, "LIC-0001"] for name in ["Acme", "Acme", *misspelt]] + [[name, "pending"] for name in unrelated]
+    linked = linkage.link_records(table("dataset_records", records("p/firm-list.csv", "Firm,Licence", *firms)))
+    expected_names = [(name, "Acme") for name in ["Acme", "Acme", *misspelt]] + [(name, name) for name in unrelated]
+    assert_rows(linked.select("mention", "entity_name"), expected_names)
+
+
 def test_precision_and_recall_of_linkage_on_injected_variants(table):
     # The firms are made up. Each has a look-alike with one other letter, which is another firm.
     pick = random.Random(6)
