@@ -4,9 +4,9 @@ The normalised test items are indexed by a generalised suffix automaton. Each do
 which gives at every word the length of the longest passage of any item that ends there. A passage counts when it
 reaches a length limit, or covers enough of its item.
 
-Items are indexed in blocks of bounded size, so only one block is ever held in memory. With several blocks, one pass
-first sets aside the documents that may have a passage of any item, and only those are read for each block. So the
-number of passes over the corpus does not grow with the benchmarks.
+Items are indexed in blocks of bounded size, so a process only ever holds one block. The index of a single block is sent
+to the corpus. With several, one pass sets aside the documents that may have a passage of any item. A join on the hashes
+of those passages routes each to the blocks that have them, and the tasks that receive them index these blocks.
 """
 
 from __future__ import annotations
@@ -16,25 +16,28 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from portalyard.llm import hashing
 from portalyard.llm.batches import arrow_type, map_texts, record_batch, row_tuples, sliced_batches, whole_text
 from portalyard.llm.findings import DOCUMENT_KEY, Span, document_key, merge_spans, outside, with_spans_applied
 from portalyard.llm.suffix_automaton import ROOT, SuffixAutomaton
-from portalyard.llm.window_filter import WindowFilter
+from portalyard.llm.window_filter import WindowFilter, own_windows
+from portalyard.operators.joins import join_salted
 from portalyard.operators.ordering import running_totals
 from portalyard.sources.inputs import spread
-from portalyard.sources.scratch import materialize
+from portalyard.sources.scratch import materialize, materialize_and_release
 
 BLOCK_BYTES = 2 << 20
 
+# A block with more text routed to it than this is indexed by several tasks, which share that text.
+_ROUTED_BYTES = 16 << 20
+
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _FOLDED = bytes(byte if in_word else ord(" ") for byte, in_word in enumerate(hashing.ALPHANUMERIC)).lower()
 _HITS = "doc_id bigint, text_hash bigint, spans array<struct<start: bigint, end: bigint>>, item_ids array<string>"
@@ -104,46 +107,104 @@ class ItemIndex:
         return merge_spans(spans), sorted(items)
 
 
-class _ItemBlocks:
-    """The distinct items in at least one block. A block exceeds ``block_bytes`` by less than its last item."""
+def _item_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
+    """The distinct items with their ``block``, from 0. A block exceeds ``block_bytes`` by less than its last item."""
+    distinct = items.select(F.col("item_id").cast("string"), whole_text().cast("binary").alias("text")).distinct()
+    size = "octet_length(text) + coalesce(octet_length(item_id), 0) + 1"
+    totals = running_totals(distinct, ["item_id", "text"], bytes_before=size)
+    return materialize(totals.selectExpr("item_id", "text", f"bytes_before div {block_bytes:d} AS block"))
 
-    def __init__(self, items: DataFrame, block_bytes: int) -> None:
-        distinct = items.select(F.col("item_id").cast("string"), whole_text().cast("binary").alias("text")).distinct()
-        size = "octet_length(text) + coalesce(octet_length(item_id), 0) + 1"
-        totals = running_totals(distinct, ["item_id", "text"], bytes_before=size)
-        self._items = materialize(totals.selectExpr("item_id", "text", f"bytes_before div {block_bytes:d} AS block"))
-        self._numbers = sorted(row.block for row in self._items.select("block").distinct().collect()) or [0]
 
-    def __len__(self) -> int:
-        return len(self._numbers)
+def _word_hashes(texts: pa.Array) -> hashing.Ragged:
+    return hashing.words(pc.ascii_lower(texts.cast(pa.string())), hashing.ALPHANUMERIC).hashes
 
-    def __iter__(self) -> Iterator[list[tuple[str | None, bytes]]]:
-        for number in self._numbers:
-            yield [(row.item_id, bytes(row.text)) for row in self._items.where(F.col("block") == number).collect()]
 
+def _item_windows(blocks: DataFrame, limits: Limits) -> DataFrame:
+    """``(block, width, hashes)``: the windows of all items, in lists of bounded length."""
+    ddl = "block bigint, width int, hashes array<bigint>"
+    schema = pa.schema(arrow_type(ddl))
 
-def _word_hashes(texts: pa.Array) -> hashing.Ragged:
-    return hashing.words(pc.ascii_lower(texts), hashing.ALPHANUMERIC).hashes
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches):
+            words = _word_hashes(batch["text"])
+            widths = np.array([limits.width(n_words) for n_words in np.diff(words.bounds).tolist()])
+            for width, items, hashes in own_windows(words, widths):
+                owners, hashes = batch["block"].to_numpy()[items], hashes.view(np.int64)
+                rows = [(block, width, np.unique(hashes[owners == block])) for block in np.unique(owners).tolist()]
+                yield record_batch(rows, schema)
+
+    return materialize(spread(blocks, "block").mapInArrow(hash_windows, ddl))
 
 
-def _suspects(texts: DataFrame, blocks: _ItemBlocks, limits: Limits) -> DataFrame:
-    """All ``texts`` that have a window of any item, and very few others."""
-    windows = WindowFilter(sum(len(normalised_words(text)) for block in blocks for _, text in block))
-    for block in blocks:
-        words = _word_hashes(pa.array([text for _, text in block], pa.string()))
-        windows.add(words, np.array([limits.width(n_words) for n_words in np.diff(words.bounds).tolist()]))
-    return materialize(texts.where(map_texts(lambda batch: pa.array(windows.may_hit(_word_hashes(batch))), "boolean")))
+def _window_filter(item_windows: DataFrame) -> WindowFilter:
+    """The filter of all windows. Tasks fill it in shares, which other tasks merge."""
+    n_windows = item_windows.selectExpr("coalesce(sum(size(hashes)), 0)").first()[0]
+
+    def fill(task: int, rows: Iterator[Row]) -> Iterator[tuple[int, WindowFilter]]:
+        share = WindowFilter(n_windows)
+        for row in rows:
+            share.add_hashes(np.array(row.hashes, np.int64).view(np.uint64), {row.width})
+        yield task, share
+
+    shares = item_windows.rdd.mapPartitionsWithIndex(fill)
+    while (n_shares := shares.getNumPartitions()) > 1:
+        paired = shares.map(lambda numbered: (numbered[0] // 2, numbered[1]))
+        shares = paired.reduceByKey(WindowFilter.merge, (n_shares + 1) // 2)
+    return next(iter(shares.values().collect()), WindowFilter(0))
+
+
+def _routes(suspects: DataFrame, item_windows: DataFrame, known: WindowFilter) -> DataFrame:
+    """The key and ``size`` of each suspect, once for each ``block`` with which it shares the hash of a window."""
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced_batches(batches):
+            keys = batch.select(DOCUMENT_KEY).append_column("size", pc.binary_length(batch["text"]).cast(pa.int64()))
+            for texts, hashes in known.candidates(_word_hashes(batch["text"])):
+                yield keys.take(texts).append_column("hash", pa.array(hashes.view(np.int64)))
+
+    wanted = suspects.mapInArrow(hash_windows, "doc_id bigint, text_hash bigint, size bigint, hash bigint").distinct()
+    offered = item_windows.selectExpr("block", "explode(hashes) AS hash").distinct()
+    met = join_salted(materialize_and_release(wanted), offered, ["hash"], spread_by=DOCUMENT_KEY)
+    return materialize_and_release(met.drop("hash").distinct())
+
+
+def _hits_in(batches: Iterable[pa.RecordBatch], index: ItemIndex, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for batch in sliced_batches(batches):
+        rows = [(doc_id, text_hash, *index.hits(text)) for doc_id, text_hash, text in row_tuples(batch)]
+        yield record_batch([row for row in rows if row[2]], schema)
 
 
 def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
+    schema, encoded = pa.schema(arrow_type(_HITS)), texts.withColumn("text", F.col("text").cast("binary"))
+    return materialize(encoded.mapInArrow(lambda batches: _hits_in(batches, index, schema), _HITS))
+
+
+def _scan_shares(texts: DataFrame, items: DataFrame, limits: Limits) -> DataFrame:
+    """Index the ``items`` of each ``(block, share)`` in the task that has its ``texts``, and scan those."""
     schema = pa.schema(arrow_type(_HITS))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced_batches(batches):
-            rows = [(doc_id, text_hash, *index.hits(text)) for doc_id, text_hash, text in row_tuples(batch)]
-            yield record_batch([row for row in rows if row[2]], schema)
+    def scan(own_texts: pa.Table, own_items: pa.Table) -> pa.Table:
+        index = ItemIndex(row_tuples(own_items.select(["item_id", "text"])), limits)
+        batches = own_texts.select([*DOCUMENT_KEY, "text"]).to_batches()
+        return pa.Table.from_batches(_hits_in(batches, index, schema), schema)
+
+    return texts.groupBy("block", "share").cogroup(items.groupBy("item_block", "item_share")).applyInArrow(scan, _HITS)
+
 
-    return materialize(texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(scan, _HITS))
+def _scan_by_block(texts: DataFrame, blocks: DataFrame, limits: Limits) -> DataFrame:
+    """The hits of several blocks. The corpus is read once, and only the texts that may have a window are shuffled."""
+    item_windows = _item_windows(blocks, limits)
+    known = _window_filter(item_windows)
+    may_hit = map_texts(lambda batch: pa.array(known.may_hit(_word_hashes(batch))), "boolean")
+    suspects = materialize(texts.where(may_hit).withColumn("text", F.col("text").cast("binary")))
+    routes = _routes(suspects, item_windows, known)
+    loads = materialize(routes.groupBy("block").agg(F.ceil(F.sum("size") / _ROUTED_BYTES).alias("n_shares")))
+    dealt = join_salted(routes, loads, ["block"], spread_by=DOCUMENT_KEY).selectExpr(
+        *DOCUMENT_KEY, "block", "pmod(xxhash64(text_hash, doc_id), n_shares) AS share"
+    )
+    shares = loads.selectExpr("block AS item_block", "explode(sequence(0, n_shares - 1)) AS item_share")
+    items = blocks.withColumnRenamed("block", "item_block").join(shares, "item_block")
+    return _scan_shares(suspects.join(dealt, DOCUMENT_KEY), items, limits)
 
 
 def _cut_passages(text: bytes, runs: list[Span]) -> tuple[int, int, bytes]:
@@ -171,11 +232,13 @@ def decontaminate(
     hit words, from 0 with exclusive ends) and ``clean_text``, the text without them and otherwise unchanged.
     """
     texts = spread(documents.select(*document_key(), whole_text().alias("text")))
-    blocks, limits = _ItemBlocks(items, block_bytes), Limits(min_words, min_coverage)
-    scanned = _suspects(texts, blocks, limits) if len(blocks) > 1 else texts
-    hits = [_scan(scanned, ItemIndex(block, limits)) for block in blocks]
+    blocks, limits = _item_blocks(items, block_bytes), Limits(min_words, min_coverage)
+    if blocks.where("block > 0").isEmpty():
+        hits = _scan(texts, ItemIndex(((row.item_id, bytes(row.text)) for row in blocks.collect()), limits))
+    else:
+        hits = _scan_by_block(texts, blocks, limits)
     gathered = (F.flatten(F.collect_set(name)).alias(name) for name in ("spans", "item_ids"))
-    findings = reduce(DataFrame.union, hits).groupBy(*DOCUMENT_KEY).agg(*gathered)
+    findings = hits.groupBy(*DOCUMENT_KEY).agg(*gathered)
     cut = with_spans_applied(documents, findings, _cut_passages, "n_words bigint, n_hit bigint, clean_text string")
     item_ids = F.expr("sort_array(array_distinct(coalesce(item_ids, array())))")
     return cut.withColumns({"item_ids": item_ids, "contaminated": F.col("n_hit") > 0})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from portalyard.llm.hashing import Ragged, mix, ranges, window_hashes
@@ -18,6 +20,12 @@ def _windows(words: Ragged, texts: np.ndarray, width: int) -> tuple[np.ndarray,
     return np.repeat(texts, counts), window_hashes(words.values, width)[ranges(words.bounds[texts], counts)]
 
 
+def own_windows(words: Ragged, widths: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each width, the text numbers and hashes of all windows of the texts that have that width."""
+    for width in np.unique(widths).tolist():
+        yield width, *_windows(words, np.flatnonzero(widths == width), width)
+
+
 class WindowFilter:
     """Sized for ``n_windows``, but never above :data:`MAX_BYTES`. An overfull filter only lets more texts pass."""
 
@@ -32,20 +40,33 @@ class WindowFilter:
 
     def add(self, words: Ragged, widths: np.ndarray) -> None:
         """Remember all windows of some texts, given as word hashes. Each text has a width of its own."""
-        for width in np.unique(widths).tolist():
-            self._widths.add(width)
-            _, hashes = _windows(words, np.flatnonzero(widths == width), width)
-            for probe in range(_PROBES):
-                np.bitwise_or.at(self._bits, *self._places(hashes, probe))
+        for width, _, hashes in own_windows(words, widths):
+            self.add_hashes(hashes, {width})
 
-    def may_hit(self, words: Ragged) -> np.ndarray:
-        """For each text, whether it may have a window that was added. It is never wrongly false."""
-        passed = np.zeros(len(words.bounds) - 1, bool)
+    def add_hashes(self, hashes: np.ndarray, widths: set[int]) -> None:
+        """Remember windows of the given ``widths`` by the hashes that :func:`own_windows` gave them."""
+        self._widths |= widths
+        for probe in range(_PROBES):
+            np.bitwise_or.at(self._bits, *self._places(hashes, probe))
+
+    def merge(self, other: WindowFilter) -> WindowFilter:
+        """Take in the windows of a filter of the same size, and return this one."""
+        self._bits, self._widths = self._bits | other._bits, self._widths | other._widths
+        return self
+
+    def candidates(self, words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each width, the text numbers and hashes of the windows that may have been added. None is missed."""
         for width in self._widths:
-            texts, hashes = _windows(words, np.flatnonzero(~passed), width)
+            texts, hashes = _windows(words, np.arange(len(words.bounds) - 1), width)
             for probe in range(_PROBES):
                 places, masks = self._places(hashes, probe)
                 is_set = np.flatnonzero(self._bits[places] & masks)
                 texts, hashes = texts[is_set], hashes[is_set]
+            yield texts, hashes
+
+    def may_hit(self, words: Ragged) -> np.ndarray:
+        """For each text, whether it may have a window that was added. It is never wrongly false."""
+        passed = np.zeros(len(words.bounds) - 1, bool)
+        for texts, _ in self.candidates(words):
             passed[texts] = True
         return passed

@@ -45,18 +45,34 @@ def test_the_window_filter_loses_no_text_even_if_overfull(sized_for, n_clean_pas
 
 
 def test_several_blocks_read_only_the_documents_with_passages(spark, monkeypatch):
-    chance, scan, n_scanned = random.Random(0), decontamination._scan, []
+    chance, scan, scanned = random.Random(0), decontamination._scan_shares, []
     items = [(item, " ".join(f"item{item}word{n}" for n in range(40))) for item in range(6)]
     rows = [(100 + number, " ".join(prose(chance, 50))) for number in range(200)] + items[::2]
 
-    def counted_scan(texts, index):
-        n_scanned.append(texts.count())
-        return scan(texts, index)
+    def counted_scan(texts, *others):
+        scanned.extend(texts.select("block", "doc_id").collect())
+        return scan(texts, *others)
 
-    monkeypatch.setattr(decontamination, "_scan", counted_scan)
+    monkeypatch.setattr(decontamination, "_scan_shares", counted_scan)
     found = decontaminate(documents(spark, rows), spark.createDataFrame(items, ITEMS), block_bytes=1000)
     assert_rows(found.where("contaminated").select("doc_id", "n_hit"), [(0, 40), (2, 40), (4, 40)])
-    assert n_scanned == [3, 3, 3]
+    assert sorted(scanned) == [(0, 0), (0, 2), (1, 4)]
+
+
+def test_several_blocks_are_indexed_in_tasks_that_share_a_common_passage(spark, as_if_huge, monkeypatch):
+    items = [(item, " ".join(f"item{item}word{n}" for n in range(40))) for item in range(6)]
+    rows = [(number, f"{items[0][1]} own{number} {items[number % 6][1]}") for number in range(30)]
+    corpus, benchmark = documents(spark, rows), spark.createDataFrame(items, ITEMS)
+    collect = type(benchmark).collect
+
+    def collect_no_text(frame):
+        assert "text" not in frame.columns
+        return collect(frame)
+
+    monkeypatch.setattr(type(benchmark), "collect", collect_no_text)
+    monkeypatch.setattr(decontamination, "_ROUTED_BYTES", 5000, raising=False)
+    found = decontaminate(corpus, benchmark, block_bytes=1000)
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force.benchmark_overlap(rows, items))
 
 
 def test_only_the_hit_words_are_cut(spark):
