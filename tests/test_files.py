@@ -13,7 +13,7 @@ from portalyard.jobs.harvest import harvest_catalogs
 from portalyard.operators.datasets.profiling import type_signatures
 from portalyard.operators.datasets.records import with_fields
 from portalyard.sources.delimited import read_records
-from portalyard.sources.files import fetch_one, folder_uri, list_files, read_blobs
+from portalyard.sources.files import fetch_one, folder_uri, list_files, read_blobs, write_lines, write_lines_in_parts
 from tests.brute_force import terms
 from tests.comparing import assert_rows, rows_of
 from tests.odd_rows import put_files, record_text, rows
@@ -25,6 +25,22 @@ def test_listing_sees_every_file_and_its_time(spark, tmp_path):
     assert_rows(list_files(spark, folder, recursive=False), [("top", 77)])
 
 
+def test_a_long_file_is_encoded_in_bounded_parts_and_joined_in_order(spark, tmp_path, monkeypatch):
+    part_sizes = []
+
+    def counted(lines, folder):
+        part_sizes.extend(n for _, n in lines.groupBy("file").count().collect())
+        return write_lines(lines, folder)
+
+    monkeypatch.setattr("portalyard.sources.files.write_lines", counted)
+    lines = [("a b/long.csv", n, f"é {n}") for n in reversed(range(1205))] + [("short.csv", 7, "")]
+    lines = spark.createDataFrame(lines, "file string, line_no bigint, line string")
+    assert_rows(write_lines_in_parts(lines, str(tmp_path / "out"), 100), [("a b/long.csv", 1205), ("short.csv", 1)])
+    assert sorted(part_sizes) == [1, 5, *[100] * 12]
+    assert (tmp_path / "out/a b/long.csv").read_bytes() == "".join(f"é {n}\n" for n in range(1205)).encode()
+    assert (tmp_path / "out/short.csv").read_bytes() == b"\n"
+
+
 def test_an_empty_folder_lists_nothing(spark, tmp_path):
     (tmp_path / "also empty").mkdir()
     assert_rows(read_blobs(list_files(spark, str(tmp_path)), str(tmp_path)), [])
