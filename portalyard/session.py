@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -14,6 +16,10 @@ Result = TypeVar("Result")
 
 _MAX_CONCURRENT_ACTIONS = 8
 
+# For each session and setting that is being held: how many blocks hold it, and its value before the first of them.
+_held: dict[tuple[SparkSession, str], tuple[int, str]] = {}
+_held_lock = threading.Lock()
+
 # These only make jobs faster. Results are the same in any session.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,6 +43,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block.
+
+    Blocks in several threads may overlap if they ask for the same value; the last to end restores the former one.
+    """
+    with _held_lock:
+        for name, value in settings.items():
+            holders, before = _held.get((spark, name)) or (0, spark.conf.get(name))
+            _held[spark, name] = holders + 1, before
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _held_lock:
+            for name in settings:
+                holders, before = _held.pop((spark, name))
+                if holders > 1:
+                    _held[spark, name] = holders - 1, before
+                else:
+                    spark.conf.set(name, before)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:

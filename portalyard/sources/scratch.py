@@ -10,6 +10,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalyard.session import held_settings
+
 _THIS_RUN = f"portalyard-{uuid.uuid4().hex}"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -50,10 +52,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
     """:func:`materialize` after a large shuffle. Spark frees the shuffle's disk space as soon as the table stands."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with held_settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
