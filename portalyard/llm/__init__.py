@@ -1,11 +1,13 @@
 """Preparing a text corpus for training language models.
 
-Every operator takes a DataFrame of documents with a ``doc_id`` and a ``text``, and returns the same rows with more
-columns. These rules hold for all of them; each operator's docstring adds its own.
+An operator takes a DataFrame of documents with a ``doc_id`` and a ``text``, and returns the same rows with more
+columns; only ``collocations`` and ``neighbours`` give rows of their own. Each one's docstring adds to these rules:
 
 * A null text is the empty text. Bytes that are not UTF-8 are read as U+FFFD.
 * Texts are processed whole. A task needs memory for one batch of texts, or for the longest text if that is more.
 * Each row gives one row, also when it is repeated or its ``doc_id`` is null or not unique. No rows give no rows.
+* Where the least id wins, in ``relative_lz`` and ``jaccard``, an id must be a number or the text of one, and any other
+  fails the job with a message that says so. Elsewhere ids may be anything.
 * Other columns pass through, whatever they hold. One that has the name of an added column is replaced by it.
 
 =====================  ==========================================================================================
@@ -19,6 +21,9 @@ columns. These rules hold for all of them; each operator's docstring adds its ow
 ``bpe``                Byte-level BPE encoding and decoding
 ``token_counts``       Count word pieces in linear time
 ``sharding``           Deal rows into shards of near equal size, by sampled splitters
+``fill_in_middle``     Move a middle of each text to its end, with cuts that an indexable skip list finds
+``neighbours``         Approximate nearest neighbours of embeddings, from balanced posting lists
+``collocations``       Mine and score frequent phrases, by merge joins of their occurrences
 =====================  ==========================================================================================
 """
 

@@ -1,4 +1,4 @@
-"""Ready-made reports on a corpus. Each takes ``(spark, data_dir)`` and gives one row for each of its ``documents``.
+"""Ready-made reports on a corpus. Each takes ``(spark, data_dir)``; most give one row for each of its ``documents``.
 
 Long results, such as kept texts and token ids, are reported as SHA-256 digests, so that two runs are cheap to compare.
 Call the operators for the results themselves.
@@ -12,8 +12,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from portalyard.llm import bpe, pii, sharding
+from portalyard.llm import bpe, neighbours, pii, sharding
+from portalyard.llm.collocations import collocations
 from portalyard.llm.decontamination import decontaminate
+from portalyard.llm.fill_in_middle import restored, with_fill_in_middle
 from portalyard.llm.jaccard import jaccard_groups
 from portalyard.llm.relative_lz import remove_earlier_passages
 from portalyard.llm.suffix_dedup import remove_repeated_bytes
@@ -26,7 +28,7 @@ WORD_PIECES_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` or ``benchmark``."""
+    """``documents``, ``labels``, ``benchmark`` or ``embeddings``."""
     return spark.read.parquet(input_path(data_dir, name))
 
 
@@ -126,3 +128,29 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_bytes(_texts(spark, data_dir), window=200)
     digests = ["bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"]
     return cut.selectExpr("doc_id", "n_bytes", "n_removed", *digests)
+
+
+def fill_in_middle_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as a sample for learning to fill in a middle, and the text that is restored from that sample."""
+    samples = with_fill_in_middle(spread(_texts(spark, data_dir)), seed=1, percent=90, suffix_first_percent=20)
+    return samples.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("sample", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("sample"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all ``embeddings`` for each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases, of those with two to five words and 100 or more occurrences."""
+    ranked = collocations(read_table(spark, data_dir, "documents"), min_count=100, max_words=5, top=2000)
+    return ranked.withColumnsRenamed({"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"})

@@ -1,6 +1,7 @@
 """What the corpus operators compute, in the plainest Python. Documents are ``(doc_id, text)``."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
@@ -120,3 +121,43 @@ def standard_personal_data(text):
     ]
     found = [(kind, *m.span()) for kind, pattern, passes in rules for m in re.finditer(pattern, text) if passes(m[0])]
     return sorted(found, key=lambda span: span[1])
+
+
+def fill_in_middle(documents, unit=r"[A-Za-z]+|[^A-Za-z]"):
+    for doc_id, text in documents:
+        text, digest = text or "", sha256(f"1:{'' if doc_id is None else doc_id}")
+        draws, units = [int(digest[at : at + 8], 16) for at in range(0, 32, 8)], re.findall(unit, text)
+        start, end = sorted(draw % (len(units) + 1) for draw in draws[:2])
+        prefix, middle, suffix = map("".join, (units[:start], units[start:end], units[end:]))
+        if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+            yield doc_id, len(units), "plain", None, None, text, text
+        elif draws[3] % 100 < 20:
+            yield doc_id, len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}", text
+        else:
+            yield doc_id, len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}", text
+
+
+def nearest_neighbours(rows, queries, k):
+    for query_id, query in queries:
+        distances = sorted((math.dist(query, vector), vec_id) for vec_id, vector in rows if vec_id != query_id)
+        yield from ((query_id, rank, vec_id, score) for rank, (score, vec_id) in enumerate(distances[:k], 1))
+
+
+def collocations(texts_with_languages, min_count, nested_percent=100, top=2000):
+    counted = defaultdict(Counter)
+    for text, lang in texts_with_languages:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            counted["und" if lang is None else lang].update(one for n in range(1, 6) for one in windows(words, n))
+    for lang, counts in counted.items():
+        total = sum(count for phrase, count in counts.items() if len(phrase) == 1)
+        candidates = {phrase for phrase, count in counts.items() if len(phrase) > 1 and count >= min_count}
+        inner = ((part, phrase) for phrase in candidates for n in range(2, len(phrase)) for part in windows(phrase, n))
+        nested = {part for part, phrase in inner if 100 * counts[phrase] >= nested_percent * counts[part]}
+        scored = []
+        for phrase in candidates - nested:
+            cuts = ((cut, counts[phrase[:cut]], counts[phrase[cut:]]) for cut in range(1, len(phrase)))
+            score, _, *parts = min((1000 * counts[phrase] * total // (a * b), cut, a, b) for cut, a, b in cuts)
+            scored.append((" ".join(phrase), counts[phrase], *parts, total, score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        yield from ((lang, rank, *row) for rank, row in enumerate(scored[:top], 1))

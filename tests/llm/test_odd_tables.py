@@ -7,6 +7,7 @@ import corpus_pipeline
 from portalyard.llm import queries
 from portalyard.llm.bpe import with_token_ids
 from portalyard.llm.decontamination import decontaminate
+from portalyard.llm.fill_in_middle import with_fill_in_middle
 from portalyard.llm.fingerprints import with_fingerprints
 from portalyard.llm.jaccard import jaccard_groups
 from portalyard.llm.pii import with_personal_data
@@ -22,7 +23,7 @@ LONG_TEXT = " ".join(f"n{number:x}".translate(str.maketrans("0123456789", "ghijk
 ROWS = [(1, None), (2, ""), (None, "some words"), (4, LONG_TEXT), (5, "twice"), (5, "same id")]
 CLASHING = (
     "fields found placement rank document text_hash spans start end size key node count range position content"
-    " Score n_words n_tokens item_ids shard sketch a.b"
+    " Score n_words n_tokens item_ids shard sketch a.b form Sample prefix_chars"
 ).split()
 
 
@@ -40,6 +41,7 @@ def operators(spark, codec, detector):
         lambda rows: with_personal_data(rows, detector),
         lambda rows: assign_shards(rows, 3),
         remove_repeated_bytes,
+        with_fill_in_middle,
     ]
 
 
@@ -47,7 +49,7 @@ def with_clashes(rows):
     return rows.withColumns({name: F.when(F.col("doc_id") > 1, name) for name in CLASHING})
 
 
-@pytest.mark.parametrize("number", range(10))
+@pytest.mark.parametrize("number", range(11))
 def test_other_columns_change_no_result_and_no_rows_give_none(spark, operators, number):
     operator, rows = operators[number], documents(spark, [*ROWS, ROWS[-2]])
     plain, cluttered = operator(rows), operator(with_clashes(rows))
