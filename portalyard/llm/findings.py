@@ -25,10 +25,20 @@ LAST_ID = 2**63 - 1
 DOCUMENT_KEY = ["doc_id", "text_hash"]
 
 
-def document_key() -> list[Column]:
+def id_number(ordered: bool = False) -> Column:
+    """``doc_id`` as a number that is never null.
+
+    An id that is no number is hashed. Where ids are ``ordered``, so that the least has a meaning, it fails the job.
+    """
+    refusal = F.raise_error(F.concat(F.lit("doc_id must be a number here, not: "), F.col("doc_id").cast("string")))
+    other = refusal.cast("bigint") if ordered else F.xxhash64("doc_id")
+    number = F.coalesce(F.col("doc_id").try_cast("bigint"), F.when(F.isnull("doc_id"), LAST_ID).otherwise(other))
+    return number.alias("doc_id")
+
+
+def document_key(ordered: bool = False) -> list[Column]:
     """The columns of :data:`DOCUMENT_KEY`, never null."""
-    doc_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID))
-    return [doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash")]
+    return [id_number(ordered), F.xxhash64(whole_text()).alias("text_hash")]
 
 
 def split_by_findings(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:

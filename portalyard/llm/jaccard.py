@@ -124,7 +124,8 @@ def _index(documents: DataFrame, width: int, threshold: float, orders: int) -> _
     if not 0 < threshold <= 1 or width < 1 or orders < 2:
         raise ValueError("The threshold must be above 0 and at most 1, with at least one word and two orders.")
     exact = Fraction(threshold).limit_denominator(1_000_000)
-    texts = spread(documents.select(F.col("doc_id").alias("given_id"), *document_key(), whole_text().alias("text")))
+    keys = [F.col("doc_id").alias("given_id"), *document_key(ordered=True)]
+    texts = spread(documents.select(*keys, whole_text().alias("text")))
     members = materialize(_describe_sets(texts, width))
     sets = _distinct_sets(members, _own_shingles(texts, width, exact), exact)
     linkable = _shingles_of(texts, materialize(sets.where("linkable").select("first.*", "node")), width)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from portalyard.llm.findings import Span, outside, with_spans_applied
 from portalyard.llm.hashing import words
-from portalyard.llm.segments import BLOCK_UNITS, RepeatRule, Stretch, repeated_spans
+from portalyard.llm.segments import BLOCK_UNITS, Finding, RepeatRule, Stretch, repeated_spans
 from portalyard.llm.suffix_automaton import SuffixAutomaton
 
 
@@ -42,15 +42,16 @@ def duplicate_spans(reference: SuffixAutomaton, tokens: Sequence[bytes], window:
         start = end
 
 
-def _parse_blocks(blocks: list[list[Stretch]], window: int) -> Iterator[tuple[Stretch, list[Span]]]:
+def _parse_blocks(blocks: list[list[Stretch]], window: int) -> Iterator[Finding]:
     for block in blocks:
         reference, earlier = SuffixAutomaton(), []
         for _, segments in groupby(block, itemgetter(0)):
             while earlier:
                 reference.add(earlier.pop())
             for segment in segments:
-                earlier.append(segment[4].split())
-                yield segment, list(duplicate_spans(reference, earlier[-1], window))
+                earlier.append(segment.content.split())
+                spans = list(duplicate_spans(reference, earlier[-1], window))
+                yield Finding(segment, repeated=spans, redundant=spans)
 
 
 def _cut_words(text: bytes, runs: list[Span]) -> tuple[int, int, bytes]:
@@ -64,7 +65,7 @@ def remove_earlier_passages(documents: DataFrame, window: int = 50, block_words:
 
     Words are the runs between ASCII white space, compared as they are. Windows are judged on the input, so the first
     document with a passage keeps it, and a passage that only repeats within one document stays. Rows with equal ids
-    take nothing from each other, and a null id comes after all others.
+    take nothing from each other, and a null id comes after all others. An id that is no number fails the job.
 
     Adds ``n_words``, ``n_removed``, ``kept_text`` (the other words, joined by one space) and ``removed_spans``
     (maximal runs, as word positions from 0 with exclusive ends).

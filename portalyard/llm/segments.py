@@ -4,30 +4,37 @@ A *window* is a fixed number of consecutive units, which are words or bytes. Its
 shorter run within it (a minimizer; Schleimer, Wilkerson and Aiken, 2003), so equal windows have equal anchors. A
 *segment* is the text under consecutive windows with one anchor, and a *block* is all segments with that anchor.
 
-Anchors are counted without their text. A segment whose anchor occurs nowhere else holds no repeat and is never
-shuffled. A block that would be too large, such as that of a line in a third of all documents, is cut anew with longer
-anchors, which tell its windows apart. The longest anchor is the window itself, whose block has only one content.
+1. Equal texts are reduced to the first of them, and the others are settled as its copies.
+2. Anchors are counted without their text. A segment whose anchor occurs nowhere else holds no repeat and stays put.
+3. The other segments are gathered in their blocks and searched. A block that is too large, such as that of a line in
+   a third of all documents, is searched in *shares* of bounded size.
+4. What a share cannot decide stays *open*: each of its distinct windows, once. The open pieces of text go through the
+   same steps with longer anchors, which tell their windows apart.
+5. The few windows that are open even then are matched across the shares by an aggregation on their digests.
+
+So no task holds more than one share, and no step has more rows than the corpus has windows.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from portalyard.llm.batches import record_batch, row_tuples, sliced_batches, whole_text
+from portalyard.llm.batches import arrow_type, record_batch, row_tuples, sliced_batches, whole_text
 from portalyard.llm.findings import DOCUMENT_KEY, Span, document_key, merge_spans
-from portalyard.llm.hashing import Ragged, ranges, run_starts, window_hashes
-from portalyard.operators.joins import join_salted, likely_in
+from portalyard.llm.hashing import Ragged, bounds_of, ranges, run_starts, window_hashes
+from portalyard.operators.joins import join_salted, likely_in, split_by_likelihood
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize, materialize_and_release
 
@@ -36,18 +43,38 @@ BLOCK_UNITS = 100_000
 # Only periodic text keeps one anchor for longer than a window; its segments end after this many windows.
 _SEGMENT_WINDOWS = 4096
 _HASHED_UNITS = 1 << 16
-_SEARCHED_BYTES = 1 << 16
+_SEARCHED_UNITS = 1 << 16
 _COMBINED_BYTES = 8 << 20
 _ROWS_PER_BATCH = 10_000
 
-_PIECE = [*DOCUMENT_KEY, "offset"]
-_OUTLINES = pa.schema({name: pa.int64() for name in [*_PIECE, "anchor", "start", "end"]} | {"recurs": pa.bool_()})
-# A row with content is a segment that is still open. One without is a span that was found to be repeated.
-_STRETCHES = pa.schema({name: pa.int64() for name in [*DOCUMENT_KEY, "start", "end"]} | {"content": pa.binary()})
-_ROUTED = _STRETCHES.insert(0, pa.field("block", pa.int64()))
+_PIECE = [*DOCUMENT_KEY, "content_hash"]
+_PLACE = "doc_id bigint, text_hash bigint, starts array<bigint>, length bigint"
+_STRETCHES = f"{_PLACE}, content binary"
+_DIGESTED = f"{_PLACE}, digest binary"
+_ROUTED = f"block bigint, n_shares bigint, {_STRETCHES}"
+_SEGMENT = "anchor bigint, start bigint, end bigint, recurs boolean"
+_OUTLINES = f"{_DIGESTED}, content_hash bigint, segments array<struct<{_SEGMENT}>>"
 
-# (doc_id, text_hash, start, end, content), with positions in the document's units.
-Stretch = tuple[int, int, int, int, bytes | None]
+
+class Stretch(NamedTuple):
+    """``length`` units that a document has at each of some ``starts``. Without ``content``, they are repeated."""
+
+    doc_id: int
+    text_hash: int
+    starts: Sequence[int]
+    length: int
+    content: bytes | None
+
+
+class Finding(NamedTuple):
+    """Spans of a segment in which every window is ``repeated``, and those that are ``redundant`` too.
+
+    A window is redundant if an equal one, which is not, stands for it in all further comparisons.
+    """
+
+    segment: Stretch
+    repeated: list[Span]
+    redundant: list[Span]
 
 
 @dataclass(frozen=True)
@@ -56,7 +83,7 @@ class RepeatRule:
 
     ``symbols`` hashes the units of a batch of texts, ``split`` gives the units of one text and ``join`` puts units
     together. With ``first_stays``, a window only counts as repeated if a smaller ``doc_id`` has it. ``search`` takes a
-    list of blocks, each ordered by ``doc_id``, and yields segments with the spans of repeats within them.
+    list of blocks, each ordered by ``doc_id``, and yields a finding for each segment in turn.
     """
 
     window: int
@@ -64,28 +91,38 @@ class RepeatRule:
     split: Callable[[bytes], Sequence]
     join: Callable[[Sequence], bytes]
     first_stays: bool
-    search: Callable[[list[list[Stretch]], int], Iterator[tuple[Stretch, list[Span]]]]
+    search: Callable[[list[list[Stretch]], int], Iterator[Finding]]
+
+    @property
+    def is_repeated_copy(self) -> str:
+        """Whether a row repeats others with its digest, given their ``count`` and ``first_id``."""
+        return "doc_id > first_id" if self.first_stays else "count > 1"
 
 
 def repeated_spans(documents: DataFrame, rule: RepeatRule, block_units: int = BLOCK_UNITS) -> DataFrame:
     """For each document with repeats, its key and the ``spans`` of its repeated windows, which may overlap.
 
-    ``block_units`` bounds the size of a block, and does not change the result.
+    ``block_units`` bounds the size of what is searched together, and does not change the result.
     """
     if rule.window < 1:
         raise ValueError("A window needs at least one unit.")
-    pieces = spread(documents.select(*document_key(), F.lit(0).cast("bigint"), whole_text().cast("binary")))
-    pieces, found = pieces.toDF(*_PIECE, "content"), []
-    for anchor in sorted({max(1, rule.window // 3), rule.window - rule.window // 8, rule.window}):
-        wanted = _shared_segments(pieces, rule, anchor, block_units)
-        routed = _cut_segments(likely_in(pieces, wanted, "text_hash").join(wanted, _PIECE), rule, anchor)
-        stretches = materialize_and_release(_search_blocks(routed, rule))
-        found.append(stretches.where("content IS NULL"))
-        pieces = stretches.where("content IS NOT NULL").selectExpr(*DOCUMENT_KEY, "start AS offset", "content")
+    key, content = document_key(ordered=rule.first_stays), whole_text().cast("binary").alias("content")
+    pieces, found = spread(documents.select(*key, F.expr("array(0L) AS starts"), content)), []
+    for anchor in sorted({max(1, rule.window // 3), rule.window - rule.window // 8}):
+        pieces = pieces.withColumn("content_hash", F.xxhash64("content"))
+        outlines, copies = _first_copies(_outlines(pieces, rule, anchor), rule)
+        wanted = _shared_segments(outlines, rule, block_units)
+        routed = _cut_segments(likely_in(pieces, wanted, "content_hash").join(wanted, _PIECE), rule)
+        stretches = materialize_and_release(_search_blocks(routed, rule, block_units))
+        found += [copies, stretches.where("content IS NULL")]
+        pieces = stretches.where("content IS NOT NULL")
         if pieces.isEmpty():
             break
-    spans = F.collect_set(F.struct("start", "end")).alias("spans")
-    return reduce(DataFrame.union, found).groupBy(*DOCUMENT_KEY).agg(spans)
+    else:
+        found.append(_repeated_windows(pieces, rule))
+    starts = (one.select(*DOCUMENT_KEY, "length", F.explode("starts").alias("start")) for one in found)
+    spans = F.expr("collect_set(struct(start, start + length AS end)) AS spans")
+    return reduce(DataFrame.union, starts).groupBy(*DOCUMENT_KEY).agg(spans)
 
 
 def outline_segments(symbols: Ragged, window: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -119,73 +156,119 @@ def _outline_portion(symbols: Ragged, window: int, anchor: int) -> tuple[np.ndar
     return texts, least[first].view(np.int64), first - bounds[texts], last + window - bounds[texts], recurs
 
 
-def _shared_segments(pieces: DataFrame, rule: RepeatRule, anchor: int, block_units: int) -> DataFrame:
-    """For each piece of text, the ``segments`` whose anchor occurs again. In overfull blocks, ``block`` is null."""
+def _digest(content: bytes) -> bytes:
+    return hashlib.sha256(content).digest()[:16]
+
+
+def _in_batches(rows: Iterable[tuple], columns: pa.StructType) -> Iterator[pa.RecordBatch]:
+    return (record_batch(some, pa.schema(columns)) for some in batched(rows, _ROWS_PER_BATCH))
+
+
+def _outlines(pieces: DataFrame, rule: RepeatRule, anchor: int) -> DataFrame:
+    """Each piece of text without its content, but with its ``length``, its ``digest`` and its ``segments``."""
+    schema, segment_type = pa.schema(arrow_type(_OUTLINES)), arrow_type(_SEGMENT)
+
+    def outlined(batch: pa.RecordBatch) -> pa.RecordBatch:
+        symbols = rule.symbols(batch["content"])
+        texts, *fields = map(np.concatenate, zip(*outline_segments(symbols, rule.window, anchor)))
+        bounds = pa.array(bounds_of(np.bincount(texts, minlength=len(batch))), pa.int32())
+        added = {
+            "length": np.diff(symbols.bounds),
+            "digest": [_digest(content) for content in batch["content"].to_pylist()],
+            "segments": pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=segment_type)),
+        }
+        return pa.record_batch([added[name] if name in added else batch[name] for name in schema.names], schema)
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for combined in sliced_batches(batches, "content", _COMBINED_BYTES):
-            parts = []
-            for batch in sliced_batches([combined], "content", _HASHED_UNITS):
-                for texts, *columns in outline_segments(rule.symbols(batch["content"]), rule.window, anchor):
-                    parts.append([*(batch[name].to_numpy()[texts] for name in _PIECE), *columns])
-            yield pa.record_batch([np.concatenate(column) for column in zip(*parts)], _OUTLINES)
+            yield pa.concat_batches([outlined(batch) for batch in sliced_batches([combined], "content", _HASHED_UNITS)])
+
+    return materialize(pieces.mapInArrow(outline, _OUTLINES).where(f"length >= {rule.window:d}"))
 
-    outlines = materialize(pieces.mapInArrow(outline, from_arrow_schema(_OUTLINES)))
+
+def _copied(rows: DataFrame) -> DataFrame:
+    """``(digest, first_id, count)`` for each digest that several rows have."""
+    counted = rows.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("count"))
+    return materialize_and_release(counted.where("count > 1"))
+
+
+def _first_copies(outlines: DataFrame, rule: RepeatRule) -> tuple[DataFrame, DataFrame]:
+    """The outlines that stand for all with their content, and those that are repeated as a whole."""
+    copied = _copied(outlines)
+    suspects, others = split_by_likelihood(outlines, copied, "digest")
+    joined = join_salted(suspects, copied, ["digest"], "left", spread_by=DOCUMENT_KEY, key_counts=copied)
+    marked = materialize_and_release(joined.withColumn("segments", F.expr("IF(doc_id > first_id, NULL, segments)")))
+    firsts = marked.where("segments IS NOT NULL").select(*outlines.columns)
+    return others.union(firsts), marked.where(rule.is_repeated_copy)
+
+
+def _shared_segments(outlines: DataFrame, rule: RepeatRule, block_units: int) -> DataFrame:
+    """For each piece of text, the ``segments`` whose anchor occurs again, with the number of their block's shares."""
+    segments = outlines.select(*_PIECE, F.inline("segments"))
     is_shared = F.expr("min(doc_id) < max(doc_id)" if rule.first_stays else "count(*) > 1 OR any(recurs)")
-    fits = F.lit(True) if anchor == rule.window else F.expr("sum(end - start)") <= block_units
-    totals = outlines.groupBy("anchor").agg(F.count("*").alias("count"), is_shared.alias("shared"), fits.alias("fits"))
+    n_shares = F.expr(f"ceil(sum(end - start) / {block_units:d}) AS n_shares")
+    totals = segments.groupBy("anchor").agg(F.count("*").alias("count"), is_shared.alias("shared"), n_shares)
     blocks = materialize_and_release(totals.where("shared"))
-    shared = join_salted(outlines, blocks, ["anchor"], spread_by=[*_PIECE, "start"], key_counts=blocks)
-    segments = F.expr("collect_set(struct(if(fits, anchor, NULL) AS block, start, end)) AS segments")
-    return materialize_and_release(shared.groupBy(*_PIECE).agg(segments))
+    shared = join_salted(segments, blocks, ["anchor"], spread_by=[*_PIECE, "start"], key_counts=blocks)
+    listed = F.expr("collect_set(struct(anchor, n_shares, start, end)) AS segments")
+    return materialize_and_release(shared.groupBy(*_PIECE).agg(listed))
 
 
-def _united(stretches: Iterable[Stretch]) -> list[Stretch]:
-    """The maximal runs that the stretches with one content, or with none, cover in each document."""
+def _united(repeats: Iterable[Stretch]) -> Iterator[Stretch]:
+    """The maximal runs that repeated stretches cover in each document."""
     spans = defaultdict(list)
-    for doc_id, text_hash, start, end, content in stretches:
-        spans[doc_id, text_hash, content].append((start, end))
-    return [(*key[:2], *run, key[2]) for key, own in spans.items() for run in merge_spans(own)]
+    for doc_id, text_hash, starts, length, _ in repeats:
+        spans[doc_id, text_hash] += [(start, start + length) for start in starts]
+    for key, own in spans.items():
+        yield from (Stretch(*key, [start], end - start, None) for start, end in merge_spans(own))
 
 
 def _settle_copies(segments: Iterable[Stretch], first_stays: bool) -> tuple[list[Stretch], list[Stretch]]:
-    """Split segments into those that must still be searched, and the spans of those that merely repeat one of them."""
+    """The segments that must still be searched, and those that are repeated because one of them is equal."""
     by_content, searched, repeated = defaultdict(list), [], []
     for segment in segments:
-        by_content[segment[4]].append(segment)
-    for copies in by_content.values():
+        by_content[segment.content].append(segment)
+    for content, copies in by_content.items():
         if len(copies) == 1:
             searched += copies
         elif first_stays:
-            first_id = min(copy[0] for copy in copies)
-            searched += {copy for copy in copies if copy[0] == first_id}
-            repeated += (copy for copy in copies if copy[0] > first_id)
+            first, starts = min(copies), defaultdict(set)
+            for copy in copies:
+                if copy.doc_id == first.doc_id:
+                    starts[copy.text_hash].update(copy.starts)
+                else:
+                    repeated.append(copy)
+            searched += (Stretch(first.doc_id, text, sorted(own), first.length, content) for text, own in starts.items())
         else:
             searched.append(min(copies))
             repeated += copies
-    return searched, [(*copy[:4], None) for copy in repeated]
+    return searched, repeated
 
 
-def _cut_segments(pieces: DataFrame, rule: RepeatRule, anchor: int) -> DataFrame:
+def _cut_segments(pieces: DataFrame, rule: RepeatRule) -> DataFrame:
     """Give the wanted segments their content. Copies within a batch are settled before they are shuffled."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    routed_type = arrow_type(_ROUTED)
+
+    def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
+        blocks, repeats = defaultdict(list), []
+        for doc_id, text_hash, starts, content, segments in row_tuples(batch):
+            units = rule.split(content)
+            for block, n_shares, start, end in map(dict.values, segments):
+                place = [offset + start for offset in starts], end - start
+                blocks[block, n_shares].append(Stretch(doc_id, text_hash, *place, rule.join(units[start:end])))
+        for route, segments in blocks.items():
+            searched, repeated = _settle_copies(segments, rule.first_stays) if segments[1:] else (segments, [])
+            yield from ((*route, *segment) for segment in searched)
+            repeats += repeated
+        yield from ((None, None, *repeat) for repeat in _united(repeats))
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, "content", _COMBINED_BYTES // 4):
-            blocks, rows, spans = defaultdict(list), [], []
-            for doc_id, text_hash, offset, content, segments in row_tuples(batch):
-                units = rule.split(content)
-                for block, start, end in map(dict.values, segments):
-                    blocks[block].append((doc_id, text_hash, offset + start, offset + end, rule.join(units[start:end])))
-            for block, segments in blocks.items():
-                searched, repeated = _settle_copies(segments, rule.first_stays)
-                # All occurrences of a window share one fate, so those of periodic text can travel as one row.
-                rows += [(block, *segment) for segment in (_united(searched) if anchor == rule.window else searched)]
-                spans += repeated
-            yield record_batch(rows + [(None, *span) for span in _united(spans)], _ROUTED)
+            yield from _in_batches(cut(batch), routed_type)
 
     # Which copy stands for the others depends on the batches, so a task that is run again must get the same ones.
-    ordered = pieces.select(*_PIECE, "content", "segments").sortWithinPartitions(*_PIECE)
-    return ordered.mapInArrow(cut, from_arrow_schema(_ROUTED))
+    ordered = pieces.sortWithinPartitions(*_PIECE, "starts")
+    return ordered.select(*DOCUMENT_KEY, "starts", "content", "segments").mapInArrow(cut_all, _ROUTED)
 
 
 def _may_repeat_itself(content: bytes, rule: RepeatRule) -> bool:
@@ -196,36 +279,80 @@ def _may_repeat_itself(content: bytes, rule: RepeatRule) -> bool:
     return content.find(core) != content.rfind(core)
 
 
-def _search_blocks(routed: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Gather each block and search it. Rows without a block are dealt out evenly and pass through."""
+def _shares(segments: Iterable[Stretch], block_units: int) -> Iterator[list[Stretch]]:
+    """Runs of at most ``block_units``. A longer segment is a run of its own."""
+    share, n_units = [], 0
+    for segment in segments:
+        if share and n_units + segment.length > block_units:
+            yield share
+            share, n_units = [], 0
+        share.append(segment)
+        n_units += segment.length
+    yield share
+
+
+def _part(segment: Stretch, start: int, end: int, content: bytes | None = None) -> Stretch:
+    return Stretch(*segment[:2], [offset + start for offset in segment.starts], end - start, content)
+
+
+def _open_pieces(segment: Stretch, redundant: list[Span], rule: RepeatRule) -> Iterator[Stretch]:
+    """The text under each run of the segment's windows that lie in no ``redundant`` span."""
+    units, overhang, first = rule.split(segment.content), rule.window - 1, 0
+    for start, stop in [*merge_spans((start, end - overhang) for start, end in redundant), (len(units) - overhang, 0)]:
+        if first < start:
+            yield _part(segment, first, start + overhang, rule.join(units[first : start + overhang]))
+        first = stop
+
+
+def _search_shares(shares: list[tuple[list[Stretch], bool]], rule: RepeatRule) -> Iterator[Stretch]:
+    """The repeats in some shares, and the open pieces of those that are not marked as a whole block."""
+    in_whole_block = (is_whole for share, is_whole in shares for _ in share)
+    findings = rule.search([share for share, _ in shares], rule.window) if shares else ()
+    for (segment, repeated, redundant), is_whole in zip(findings, in_whole_block, strict=True):
+        yield from (_part(segment, *span) for span in merge_spans(repeated))
+        if not is_whole:
+            yield from _open_pieces(segment, redundant, rule)
+
 
-    def spans_in(blocks: list[list[Stretch]]) -> Iterator[Stretch]:
-        for (doc_id, text_hash, offset, row_end, content), spans in rule.search(blocks, rule.window):
-            for start, end in merge_spans(spans):
-                # A united row consists of copies of its content, so if all of that is repeated, all of the row is.
-                is_whole = start == 0 and end == len(rule.split(content))
-                yield doc_id, text_hash, offset + start, row_end if is_whole else offset + end, None
+def _search_blocks(routed: DataFrame, rule: RepeatRule, block_units: int) -> DataFrame:
+    """Gather each share of each block and search it. Rows without a block are dealt out evenly and pass through."""
+    stretch_type = arrow_type(_STRETCHES)
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[Stretch]:
-        waiting, waiting_bytes = [], 0
-        for block, rows in groupby((row for batch in batches for row in row_tuples(batch)), itemgetter(0)):
-            segments = (row[1:] for row in rows)
+        waiting, waiting_units = [], 0
+        for (block, n_shares), rows in groupby((row for one in batches for row in row_tuples(one)), itemgetter(0, 1)):
+            segments = (Stretch(*row[2:]) for row in rows)
             if block is None:
                 yield from segments
                 continue
-            searched, repeated = _settle_copies(segments, rule.first_stays)
-            yield from repeated
-            if searched[1:] or _may_repeat_itself(searched[0][4], rule):
-                waiting.append(sorted(searched))
-                waiting_bytes += sum(len(segment[4]) for segment in searched)
-            if waiting_bytes >= _SEARCHED_BYTES:
-                yield from spans_in(waiting)
-                waiting, waiting_bytes = [], 0
-        if waiting:
-            yield from spans_in(waiting)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(rows, _STRETCHES) for rows in batched(stretches(batches), _ROWS_PER_BATCH))
-
-    dealt = routed.repartition(F.coalesce("block", F.xxhash64(*DOCUMENT_KEY))).sortWithinPartitions("block")
-    return dealt.mapInArrow(search, from_arrow_schema(_STRETCHES))
+            for share in [segments] if n_shares == 1 else _shares(segments, block_units):
+                searched, repeated = _settle_copies(share, rule.first_stays)
+                yield from (Stretch(*copy[:4], None) for copy in repeated)
+                if n_shares > 1 or searched[1:] or _may_repeat_itself(searched[0].content, rule):
+                    waiting.append((sorted(searched), n_shares == 1))
+                    waiting_units += sum(segment.length for segment in searched)
+                if waiting_units >= _SEARCHED_UNITS:
+                    yield from _search_shares(waiting, rule)
+                    waiting, waiting_units = [], 0
+        yield from _search_shares(waiting, rule)
+
+    share = "pmod(xxhash64(doc_id, text_hash, starts[0]), n_shares)"
+    dealt = routed.repartition(F.coalesce("block", F.xxhash64(*DOCUMENT_KEY)), F.expr(share))
+    return dealt.sortWithinPartitions("block").mapInArrow(lambda b: _in_batches(stretches(b), stretch_type), _STRETCHES)
+
+
+def _repeated_windows(pieces: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The windows of open pieces that repeat one which was searched in another share."""
+    window, digested_type = rule.window, arrow_type(_DIGESTED)
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Stretch]:
+        for piece in (Stretch(*row) for batch in batches for row in row_tuples(batch)):
+            units = rule.split(piece.content)
+            for start in range(piece.length - window + 1):
+                yield _part(piece, start, start + window, _digest(rule.join(units[start : start + window])))
+
+    windows = materialize(pieces.mapInArrow(lambda batches: _in_batches(digests(batches), digested_type), _DIGESTED))
+    copied = _copied(windows)
+    suspects = likely_in(windows, copied, "digest")
+    marked = join_salted(suspects, copied, ["digest"], spread_by=[*DOCUMENT_KEY, "starts"], key_counts=copied)
+    return marked.where(rule.is_repeated_copy)

@@ -15,29 +15,40 @@ from pyspark.sql import DataFrame
 from portalyard.llm.findings import Span, outside, with_spans_applied
 from portalyard.llm.hashing import bounds_of, utf8_bytes
 from portalyard.llm.induced_sort import permuted_common_prefixes, predecessors, suffix_array
-from portalyard.llm.segments import BLOCK_UNITS, RepeatRule, Stretch, repeated_spans
+from portalyard.llm.segments import BLOCK_UNITS, Finding, RepeatRule, Stretch, repeated_spans
 
 # No UTF-8 text has this byte.
 _SEPARATOR = b"\xff"
 
 
-def _search_shard(blocks: list[list[Stretch]], window: int) -> Iterator[tuple[Stretch, list[Span]]]:
+def _spans_by_segment(marked: np.ndarray, bounds: np.ndarray, window: int) -> list[list[Span]]:
+    """For each segment, the spans of the runs of windows whose starts are ``marked``."""
+    edges = np.flatnonzero(np.diff(marked, prepend=False))
+    owners = np.searchsorted(bounds, edges[::2], side="right") - 1
+    starts, ends = edges[::2] - bounds[owners], edges[1::2] - bounds[owners] + window - 1
+    spans: list[list[Span]] = [[] for _ in bounds[1:]]
+    for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
+        spans[owner].append((start, end))
+    return spans
+
+
+def _search_shard(blocks: list[list[Stretch]], window: int) -> Iterator[Finding]:
     segments = [segment for block in blocks for segment in block]
-    contents = [segment[4] + _SEPARATOR for segment in segments]
-    bounds = bounds_of([len(content) for content in contents])
-    text = np.frombuffer(b"".join(contents), np.uint8).astype(np.uint16) + 1
+    bounds = bounds_of([segment.length + 1 for segment in segments])
+    text = np.frombuffer(b"".join(segment.content + _SEPARATOR for segment in segments), np.uint8).astype(np.uint16) + 1
     text[-1] = 0
 
-    before = predecessors(suffix_array(text))
+    order = suffix_array(text)
+    before = predecessors(order)
     room = np.repeat(bounds[1:] - 1, np.diff(bounds)) - np.arange(len(text))
-    repeated = np.minimum(permuted_common_prefixes(text, before), room) >= window
-    repeated[before[repeated]] = True
+    follows_equal = np.minimum(permuted_common_prefixes(text, before), room) >= window
+    repeated = follows_equal.copy()
+    repeated[before[follows_equal]] = True
 
-    edges = np.flatnonzero(np.diff(repeated, prepend=False))
-    owners = np.searchsorted(bounds, edges[::2], side="right") - 1
-    starts, ends = edges[::2] - bounds[owners], edges[1::2] - bounds[owners] + window - 1
-    for owner, start, end in zip(owners.tolist(), starts.tolist(), ends.tolist()):
-        yield segments[owner], [(start, end)]
+    # Equal windows are neighbours in the suffix array. The first of them in the text stands for the others.
+    ranked, redundant = order[repeated[order]], repeated.copy()
+    redundant[np.minimum.reduceat(ranked, np.flatnonzero(~follows_equal[ranked]))] = False
+    return map(Finding, segments, *(_spans_by_segment(marked, bounds, window) for marked in (repeated, redundant)))
 
 
 def _cut_bytes(text: bytes, runs: list[Span]) -> tuple[int, int, bytes]:
@@ -49,7 +60,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200, block_bytes:
     """Remove each byte in a run of ``window`` bytes that also starts anywhere else, in any row or in the same one.
 
     All occurrences go, also overlapping ones and those in repeated rows. Runs are judged on the input and never cross
-    documents. Ids play no part in the result.
+    documents. Ids play no part in the result, and need not be numbers.
 
     Adds ``n_bytes``, ``n_removed``, ``kept_bytes`` (binary, because a run may end inside a character) and
     ``removed_spans`` (maximal runs, as byte offsets from 0 with exclusive ends).

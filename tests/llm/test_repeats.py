@@ -8,16 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from portalyard.llm import queries
+from portalyard.llm import queries, segments, suffix_dedup
 from portalyard.llm.hashing import utf8_bytes
 from portalyard.llm.induced_sort import permuted_common_prefixes, predecessors, suffix_array
 from portalyard.llm.relative_lz import duplicate_spans, remove_earlier_passages
-from portalyard.llm.segments import RepeatRule, repeated_spans
+from portalyard.llm.segments import Finding, RepeatRule, repeated_spans
 from portalyard.llm.suffix_automaton import SuffixAutomaton
 from portalyard.llm.suffix_dedup import remove_repeated_bytes
 from tests.comparing import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpora import documents, prose, tangled
+from tests.llm.corpora import documents, edited, prose, tangled
 
 
 @settings(deadline=None, max_examples=300)
@@ -75,8 +75,8 @@ def test_a_long_run_of_one_word_goes_whole_after_a_short_one(spark):
 
 def test_a_line_in_every_document_makes_no_large_block(spark):
     def refuse_large_blocks(blocks, window):
-        assert all(sum(len(segment[4]) for segment in block) <= 2000 for block in blocks)
-        return []
+        assert all(sum(len(segment.content) for segment in block) <= 2000 for block in blocks)
+        return [Finding(segment, [], []) for block in blocks for segment in block]
 
     chance = random.Random(0)
     line = "the same short line in all of them"
@@ -85,6 +85,43 @@ def test_a_line_in_every_document_makes_no_large_block(spark):
     assert repeated_spans(documents(spark, rows), rule, block_units=2000).isEmpty()
 
 
+HOT_GROUPS = {
+    "exact copies": (lambda chance, common: common, 0.01),
+    "near copies": (lambda chance, common: edited(chance, common, 1), 1.5),
+    "a shared passage": (lambda chance, common: [*prose(chance, 40), *common[:60], *prose(chance, 40)], 1.0),
+}
+
+
+@pytest.mark.parametrize("group", HOT_GROUPS)
+def test_a_huge_group_makes_no_large_block_and_no_large_join(spark, monkeypatch, group):
+    def search_small_blocks(blocks, window):
+        assert all(sum(segment.length for segment in block) <= 20_000 for block in blocks)
+        return search_shard(blocks, window)
+
+    def counted(*arguments):
+        wanted = shared_segments(*arguments)
+        joined.append(wanted.selectExpr("explode(segments)").count())
+        return wanted
+
+    search_shard, shared_segments, joined = suffix_dedup._search_shard, segments._shared_segments, []
+    monkeypatch.setattr(suffix_dedup, "_search_shard", search_small_blocks)
+    monkeypatch.setattr(segments, "_shared_segments", counted)
+    (variant, bound), chance = HOT_GROUPS[group], random.Random(1)
+    common = prose(chance, 140)
+    rows = [(i, " ".join(variant(chance, common))) for i in range(800)]
+    cut = remove_repeated_bytes(documents(spark, rows), block_bytes=20_000)
+    assert_rows(cut.select("doc_id", "n_bytes", "n_removed"), (row[:3] for row in brute_force.repeated_bytes(rows, 200)))
+    # Any text has about one segment for each 68 of its bytes.
+    assert max(joined) <= bound * sum(len(text) for _, text in rows) / 68
+
+
+def test_ids_need_to_be_numbers_only_where_their_order_counts(spark):
+    rows = spark.createDataFrame([("a", "one two three"), ("b", "one two four"), ("7", "five")], ["doc_id", "text"])
+    assert_rows(remove_repeated_bytes(rows, 8).select("doc_id", "n_removed"), [("7", 0), ("a", 8), ("b", 8)])
+    with pytest.raises(Exception, match="doc_id must be a number"):
+        remove_earlier_passages(rows, 2)
+
+
 def test_the_report_on_earlier_passages(spark, corpus):
     expected = brute_force.earlier_passages(corpus.documents, 50)
     digested = [(*row, brute_force.sha256(kept)) for *row, kept in expected]
