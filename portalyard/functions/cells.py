@@ -6,13 +6,14 @@ Every conversion is guarded by a pattern, because Spark's casts also accept text
 
 from __future__ import annotations
 
-from portalyard.functions.sql import matches
+from portalyard.functions.sql import let, matches
 
 CELL_CLASSES = ("null", "integer", "real", "text")
 
 _MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?+\d++"
 _NUMBER = f"{_MANTISSA}(?:{_EXPONENT})?+"
+_POINT = rf"POINT \({_NUMBER} {_NUMBER}\)"
 _SHORT_INTEGER = r"[+-]?+\d{1,18}+"
 _POSSIBLY_WHOLE = rf"[+-]?+(?:\d++\.?+0*+|\.0++)|{_MANTISSA}{_EXPONENT}"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -64,6 +65,13 @@ def as_integer(value: str) -> str:
     END"""
 
 
+def as_point(value: str) -> str:
+    """The ``lon`` and ``lat`` of a value that is written exactly ``POINT (lon lat)``, else null."""
+    numbers = f"split(substring({value}, 8), '[ )]')"
+    point = f"struct(try_cast({numbers}[0] AS DOUBLE) AS lon, try_cast({numbers}[1] AS DOUBLE) AS lat)"
+    return f"IF(startswith({value}, 'POINT') AND {matches(value, _POINT)}, {point}, NULL)"
+
+
 def as_date(value: str) -> str:
     """A real date written ``YYYY-MM-DD``, else null."""
     return f"IF(octet_length({value}) = 10 AND {matches(value, _DATE)}, try_cast({value} AS DATE), NULL)"
@@ -97,6 +105,23 @@ def typed_cell(cell: str) -> dict[str, str]:
     }
 
 
+def sql_cell(cell: str) -> str:
+    """The cell with a type of its own: null, or a struct of ``text``, ``number``, ``real``, ``integer`` and ``class``.
+
+    ``number`` is any numeric cell as a double, and the next two are as in :func:`typed_cell`. The structs themselves
+    sort numbers by size and before all texts, and are equal for ``007`` and ``7.0``.
+    """
+    typed = typed_cell(cell)
+    parts = f"struct({typed['integer']} AS integer, {as_number(f'trim({cell})')} AS number)"
+    fields = f"""struct(
+        IF(_parts.number IS NULL, {cell}, NULL) AS text,
+        coalesce(double(_parts.integer), _parts.number) AS number,
+        IF(_parts.integer IS NULL, _parts.number, NULL) AS real,
+        _parts.integer AS integer,
+        IF(_parts.number IS NULL, 'text', IF(_parts.integer IS NULL, 'real', 'integer')) AS class)"""
+    return f"IF({cell} IS NULL, NULL, {let('_parts', parts, fields)})"
+
+
 def value_type(value: str) -> str:
     """The narrowest of ``integer``, ``real``, ``date``, ``timestamp`` and ``text`` that holds a non-null value."""
     return f"""CASE

@@ -7,11 +7,15 @@ before a delimiter or the record's end. Any other quote is plain text. An empty
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from portalyard.functions.sql import let, literal, matches
 
+# The delimiters that are tried on a file of unknown kind, likeliest first.
+DELIMITERS = (",", "\t", ";", "|")
+
 # Possessive quantifiers keep matching linear, and off the stack, for cells of any length.
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_NEEDS_QUOTES = r'\A\z|[\t"\r\n]'
 
 
 def _field(delimiter: str) -> str:
@@ -59,12 +63,22 @@ def line_patterns(delimiter: str) -> tuple[str, str, str]:
     return opening, f'{_INSIDE_QUOTES}(?:"{mark}{opening})?', rf'{_INSIDE_QUOTES}"(?:{mark}{_field(mark)})*+\r?'
 
 
-def tsv_line(cells: str) -> str:
-    """An array of cells as one tab-separated record, from which :func:`split_fields` restores it."""
+def joined_fields(cells: str, delimiter: str) -> str:
+    """An array of cells as one record, from which :func:`split_fields` restores it."""
+    needs_quotes = literal(rf'\A\z|[{_escaped(delimiter)}"\r\n]')
     return f"""array_join(
-        transform({cells}, _cell ->
-            IF(_cell RLIKE {literal(_NEEDS_QUOTES)}, concat('"', replace(_cell, '"', '""'), '"'), _cell)),
-        '\\t', '')"""
+        transform({cells}, _cell -> IF(_cell RLIKE {needs_quotes}, concat('"', replace(_cell, '"', '""'), '"'), _cell)),
+        {literal(delimiter)}, '')"""
+
+
+def tsv_line(cells: str) -> str:
+    """An array of cells as one tab-separated record."""
+    return joined_fields(cells, "\t")
+
+
+def by_delimiter(rule: Callable[[str, str], str], argument: str) -> str:
+    """One of this module's rules, for whichever of the :data:`DELIMITERS` a row has in its ``delimiter`` column."""
+    return f"CASE delimiter {' '.join(f'WHEN {literal(one)} THEN {rule(argument, one)}' for one in DELIMITERS)} END"
 
 
 def fit_to_width(fields: str, width: str) -> str:

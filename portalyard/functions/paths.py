@@ -22,6 +22,11 @@ def portal_of(path: str) -> str:
     return f"IF(contains({path}, '/'), substring_index({path}, '/', 1), '')"
 
 
+def is_plain_path(path: str) -> str:
+    """Whether the path names a file of its own inside a folder: none of its segments is empty, ``.`` or ``..``."""
+    return f"(NOT arrays_overlap(split({path}, '/'), array('', '.', '..')))"
+
+
 def is_catalog_path(path: str) -> str:
     """Whether this is a JSON file other than one resource's data or metadata export."""
     return (

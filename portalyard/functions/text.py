@@ -86,8 +86,16 @@ def count_terms(text: str, terms: Sequence[str]) -> str:
 
 def highlight(text: str, terms: Sequence[str], before: str = "<b>", after: str = "</b>") -> str:
     """All of ``text``, with every token that is among ``terms`` between the markers, in its own spelling."""
-    if not terms:
-        return text
+    return highlight_any(text, f"array({literals(terms)})", literal(before), literal(after)) if terms else text
+
+
+def has_all(text: str, terms: str) -> str:
+    """Like :func:`has_terms`, for an expression that gives an array of terms."""
+    return f"coalesce(size({terms}) > 0 AND size(array_except({terms}, {tokens(text)})) = 0, false)"
+
+
+def highlight_any(text: str, terms: str, before: str, after: str) -> str:
+    """Like :func:`highlight`, for expressions that give an array of terms and the markers."""
     runs = f"regexp_extract_all({text}, {literal(f'{_TOKEN_RUN}|{_SEPARATOR_RUN}')}, 0)"
-    marked = f"IF({fold('_run')} IN ({literals(terms)}), concat({literal(before)}, _run, {literal(after)}), _run)"
+    marked = f"IF(array_contains({terms}, {fold('_run')}), concat({before}, _run, {after}), _run)"
     return f"array_join(transform({runs}, _run -> {marked}), '')"

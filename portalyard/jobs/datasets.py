@@ -2,110 +2,19 @@
 
 from __future__ import annotations
 
-import posixpath
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from portalyard.functions.delimited import split_fields
 from portalyard.functions.paths import dataset_id
-from portalyard.functions.sql import exprs, identifier, with_computed
+from portalyard.functions.sql import exprs
 from portalyard.operators.datasets.combining import dataset_union
 from portalyard.operators.datasets.profiling import profile_datasets
-from portalyard.operators.datasets.records import (
-    BLOCK,
-    LEADING_COLUMNS,
-    data_rows,
-    dataset_registry,
-    malformed_records,
-    tsv_lines,
-)
-from portalyard.operators.datasets.typed import usable_names
-from portalyard.operators.datasets.typed_cells import with_numbers
-from portalyard.sources.delimited import read_records
+from portalyard.operators.datasets.records import BLOCK, LEADING_COLUMNS, data_rows, malformed_records, tsv_lines
 from portalyard.sources.files import write_lines
 from portalyard.sources.store import Store
 
 RECORDS_PER_EXPORT_FILE = 100_000
 
 
-def map_datasets(records: DataFrame, out: str, folder: str | None = None) -> Store:
-    """Write the ``registry`` of datasets: their table names, paths, delimiters, column names and row counts.
-
-    The records that break the quoting rule, and so are in no dataset's table, are listed as ``malformed``.
-    """
-    store = Store(records.sparkSession, out)
-    store.replace_all(registry=dataset_registry(records), malformed=malformed_records(records))
-    store.properties["mapped_folder"] = folder
-    store.commit()
-    return store
-
-
-def map_folder(spark: SparkSession, folder: str, out: str) -> Store:
-    """:func:`map_datasets` for the delimited files below a folder, which :func:`open_dataset` then reads in place."""
-    return map_datasets(read_records(spark, folder), out, folder)
-
-
-def _as_table(records: DataFrame, delimiter: str, names: list[str | None] | None = None) -> DataFrame:
-    split = with_computed(records, "fields", split_fields("record_text", delimiter)).where("fields IS NOT NULL")
-    if names is None:
-        header = split.where("record_no = 0").first()
-        if header is None:
-            raise ValueError("the file has no well-formed header")
-        names = header.fields
-    columns = (f"get(fields, {cid}) AS {identifier(name)}" for cid, name in enumerate(usable_names(names)))
-    return split.where("record_no > 0").selectExpr(*columns)
-
-
-def read_delimited(spark: SparkSession, file: str, delimiter: str) -> DataFrame:
-    """One delimited file as a table of text columns named by its header. Empty fields are null."""
-    return _as_table(read_records(spark, *posixpath.split(file), delimiter), delimiter)
-
-
-def _registered(store: Store, name: str) -> list[Row]:
-    registry = store.read("registry")
-    found = registry.where((registry.path == name) | (registry.table_name == name)).orderBy("path").collect()
-    if not found:
-        raise KeyError(f"no dataset is registered as {name}")
-    return found
-
-
-def _opened(store: Store, dataset: Row, records: DataFrame | None, numbers: bool) -> DataFrame:
-    if records is not None:
-        own_records = records.where(records.path == dataset.path).distinct()
-    elif store.properties["mapped_folder"]:
-        own_records = read_records(store.spark, store.properties["mapped_folder"], dataset.path)
-    else:
-        raise ValueError("the registry was made from a table, so pass that table as records")
-    table = _as_table(own_records, dataset.delimiter, dataset.names)
-    return with_numbers(table) if numbers else table
-
-
-def open_dataset(store: Store, name: str, records: DataFrame | None = None, numbers: bool = False) -> DataFrame:
-    """A registered dataset, by path or table name, read in place from the mapped folder or from ``records``.
-
-    Its cells are text, or with ``numbers`` typed by :func:`with_numbers`. Of several paths with one table name, the
-    least is taken. Malformed records are left out; the store's ``malformed`` table lists them.
-    """
-    return _opened(store, _registered(store, name)[0], records, numbers)
-
-
-def register_datasets(
-    store: Store, *table_names: str, records: DataFrame | None = None, numbers: bool = True
-) -> dict[str, str]:
-    """Make registered datasets queryable in SQL, in place, as temporary views. Returns each view's path.
-
-    A view has its dataset's table name, which SQL must put in backquotes. Where several paths share that, the second
-    is reached with the suffix ``_2``, and so on.
-    """
-    views = {}
-    for table_name in table_names:
-        for number, dataset in enumerate(_registered(store, table_name), 1):
-            view = dataset.table_name if number == 1 else f"{dataset.table_name}_{number}"
-            _opened(store, dataset, records, numbers).createOrReplaceTempView(identifier(view))
-            views[view] = dataset.path
-    return views
-
-
 def write_rows(records: DataFrame, out: str) -> Store:
     """Write the cells of all datasets as ``rows``, and the malformed records as ``quarantine``."""
     store = Store(records.sparkSession, out)

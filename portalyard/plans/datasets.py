@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.jobs import datasets as jobs
+from portalyard.jobs import mapping
 from portalyard.jobs.typed_tables import load_typed_tables
-from portalyard.operators.datasets import declared, profiling, records, typed_cells
+from portalyard.operators.datasets import declared, profiling, records, type_rules, typed_cells
 from portalyard.operators.datasets.typed import load_report, loaded_rows
 from portalyard.sources.inputs import read_input, spread
 from portalyard.sources.scratch import scratch_folder
@@ -27,7 +28,7 @@ def discover_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register every dataset as a table, with its numbers of columns, rows, malformed and ragged records."""
-    registry = jobs.map_datasets(_records(spark, data_dir), scratch_folder(spark, "registry")).read("registry")
+    registry = mapping.map_datasets(_records(spark, data_dir), scratch_folder(spark, "registry")).read("registry")
     return registry.select("path", "resource_id", "table_name", "n_columns", "n_rows", "n_malformed", "n_ragged")
 
 
@@ -86,6 +87,11 @@ def type_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.type_outliers(_records(spark, data_dir))
 
 
+def cell_type_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rules between the cell types of each dataset's columns, such as one being null wherever another holds text."""
+    return type_rules.cell_type_rules(_records(spark, data_dir))
+
+
 def column_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics of every dataset column."""
     return profiling.column_statistics(_records(spark, data_dir))

@@ -1,6 +1,7 @@
 """Reading, profiling and typing datasets."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 from tests.brute_force.terms import (
     as_integer,
@@ -231,3 +232,23 @@ def dataset_sql_tables(tables):
             ordered = enumerate(sorted(counts, key=place))
             rows += [(d.path, cid, number, f"vsv_{d.id}", *value, counts[value]) for number, value in ordered]
     return rows
+
+
+def cell_type_rules(tables):
+    rows = []
+    for d in datasets(tables):
+        meeting, n = defaultdict(set), len(d.cells)
+        for number, cells in d.cells.items():
+            for fact in enumerate(map(cell_class, cells)):
+                meeting[fact].add(number)
+        facts = sorted(fact for fact, own in meeting.items() if len(own) >= 5)
+        conclusions, held = [fact for fact in facts if 100 * len(meeting[fact]) < 90 * n], set()
+        for condition in [*combinations(facts, 1), *combinations(facts, 2)]:
+            met, (cids, classes) = set.intersection(*map(meeting.get, condition)), zip(*condition)
+            for conclusion in conclusions:
+                both = len(met & meeting[conclusion])
+                is_new = conclusion[0] not in cids and not any(((fact,), conclusion) in held for fact in condition)
+                if is_new and both >= 5 and 100 * both >= 95 * len(met):
+                    held.add((condition, conclusion))
+                    rows.append((d.path, cids, classes, *conclusion, len(met), both, n, both / n, both / len(met)))
+    return rows

@@ -205,6 +205,22 @@ def records_in(text, delimiter):
     return records
 
 
+def dialect(content):
+    """A file's encoding and delimiter, whether it is doubtful, its header and its number of other records."""
+    try:
+        encoding = "UTF-16" if content[:2] in (b"\xff\xfe", b"\xfe\xff") else "UTF-8"
+        text = content.decode(encoding)
+    except UnicodeDecodeError:
+        encoding, text = "ISO-8859-1", content.decode("latin-1")
+    fitting = []
+    for delimiter in ",\t;|":
+        rows = [split(record, delimiter) for record in records_in(text, delimiter)]
+        if all(rows) and len(rows[0]) > 1 and 2 * (n := sum(len(row) == len(rows[0]) for row in rows)) > len(rows):
+            fitting.append(((n, len(rows[0])), delimiter, rows[0], len(rows) - 1))
+    _, delimiter, names, n_rows = max(fitting, key=lambda fit: fit[0], default=[None] * 4)
+    return encoding, delimiter, len(fitting) != 1, names, n_rows
+
+
 def value_of(cell):
     return (cell or "").strip(" ") or None
 

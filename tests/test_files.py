@@ -8,7 +8,7 @@ import urllib.error
 
 import pytest
 
-from portalyard.jobs import datasets, raw_inputs
+from portalyard.jobs import datasets, mapping, raw_inputs
 from portalyard.jobs.harvest import harvest_catalogs
 from portalyard.operators.datasets.profiling import type_signatures
 from portalyard.operators.datasets.records import with_fields
@@ -125,20 +125,21 @@ def test_a_quote_that_never_closes_costs_one_record_which_is_reported(spark, tmp
     lines = ["a,b", '1,"torn', *(f"{number},whole" for number in range(1000))]
     folder = put_files(tmp_path / "in", {"torn-file.csv": "\n".join(lines).encode()})
     assert [text for *_, text in rows_of(read_records(spark, folder, split_bytes=100))] == lines
-    store = datasets.map_folder(spark, folder, str(tmp_path / "out"))
+    store = mapping.map_folder(spark, folder, str(tmp_path / "out"))
     assert_rows(store.read("registry").select("n_rows", "n_malformed"), [(1000, 1)])
     assert_rows(store.read("malformed"), [("torn-file.csv", 1, '1,"torn')])
-    assert datasets.open_dataset(store, "vsv_torn-file").count() == 1000
+    assert mapping.open_dataset(store, "vsv_torn-file").count() == 1000
 
 
 def test_mapped_datasets_are_queried_by_name_with_numbers_as_numbers(spark, tmp_path):
     files = {"p/aaaa-0001.csv": b"n,fee,use\n10,1.5,shop\n 9,n/a,7\n007,2,barn\n", "q/aaaa-0001.tsv": b"x\t\n1\t2\n"}
-    store = datasets.map_folder(spark, put_files(tmp_path / "in", files), str(tmp_path / "out"))
-    assert list(datasets.register_datasets(store, "vsv_aaaa-0001").values()) == list(files)
-    ordered = spark.sql("SELECT n, fee, fee_text, use, use_number FROM `vsv_aaaa-0001` ORDER BY n").collect()
-    assert ordered == [(7, 2.0, None, "barn", None), (9, None, "n/a", None, 7), (10, 1.5, None, "shop", None)]
-    assert_rows(spark.sql("SELECT sum(fee) FROM `vsv_aaaa-0001` WHERE n > 8"), [(1.5,)])
-    assert_rows(spark.sql("SELECT f_1_x + f_2_ FROM `vsv_aaaa-0001_2`"), [(3,)])
+    store = mapping.map_folder(spark, put_files(tmp_path / "in", files), str(tmp_path / "out"))
+    assert_rows(mapping.attach_datasets(spark, store.root, typed=True).select("path"), zip(files))
+    ordered = spark.sql("SELECT n.integer, fee.number, fee.text, use.text, use.number FROM `vsv_aaaa-0001` ORDER BY n")
+    in_order = [(7, 2.0, None, "barn", None), (9, None, "n/a", None, 7), (10, 1.5, None, "shop", None)]
+    assert ordered.collect() == in_order
+    assert_rows(spark.sql("SELECT sum(fee.number) FROM `vsv_aaaa-0001` WHERE n.number > 8"), [(1.5,)])
+    assert_rows(spark.sql("SELECT f_1_x.integer + f_2_.integer FROM `vsv_aaaa-0001_2`"), [(3,)])
 
 
 def test_a_path_without_a_scheme_lies_in_the_default_file_system(spark, tmp_path):
@@ -154,7 +155,7 @@ def test_a_path_without_a_scheme_lies_in_the_default_file_system(spark, tmp_path
 
 def test_one_file_reads_as_a_table_and_is_profiled(spark, tmp_path):
     folder = put_files(tmp_path, {"t.txt": b'\xef\xbb\xbfa.b;c\n1;""\n2.5\n"torn"x\n3;x;y\n4;z'})
-    table = datasets.read_delimited(spark, f"{folder}/t.txt", ";")
+    table = mapping.read_delimited(spark, f"{folder}/t.txt", ";")
     assert table.columns == ["a.b", "c"]
     assert_rows(table, [("1", ""), ("2.5", None), ("3", "x"), ("4", "z")])
     assert_rows(type_signatures(table, table.columns), [("integer", "text", 3), ("real", "null", 1)])
@@ -162,16 +163,16 @@ def test_one_file_reads_as_a_table_and_is_profiled(spark, tmp_path):
 
 def test_mapped_datasets_open_in_place(spark, tmp_path):
     files = {"p/aaaa-0001.csv": b"a,A,\n1,,3\n", "p/aaaa-0002.tsv": b"x\ty\n1\t2\n", "p/other.csv": b"a\n"}
-    store = datasets.map_folder(spark, put_files(tmp_path / "in", files), str(tmp_path / "out"))
+    store = mapping.map_folder(spark, put_files(tmp_path / "in", files), str(tmp_path / "out"))
     registry = store.read("registry")
     assert_rows(registry.select("table_name", "delimiter"), [("vsv_aaaa-0001", ","), ("vsv_aaaa-0002", "\t")])
-    colliding = datasets.open_dataset(store, "p/aaaa-0001.csv")
+    colliding = mapping.open_dataset(store, "p/aaaa-0001.csv")
     assert colliding.first().asDict() == {"f_1_a": "1", "f_2_A": None, "f_3_": "3"}
 
     put_files(tmp_path / "in", {"p/aaaa-0002.tsv": b"x\ty\n1\t2\n3\t4\n"})
-    assert_rows(datasets.open_dataset(store, "vsv_aaaa-0002"), [("1", "2"), ("3", "4")])
+    assert_rows(mapping.open_dataset(store, "vsv_aaaa-0002"), [("1", "2"), ("3", "4")])
     with pytest.raises(KeyError):
-        datasets.open_dataset(store, "p/other.csv")
+        mapping.open_dataset(store, "p/other.csv")
 
 
 def test_exported_files_read_back_as_the_same_cells(spark, table, odd, tmp_path):
