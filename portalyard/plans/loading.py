@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from portalyard.functions.paths import checksum
 from portalyard.functions.sql import exprs
-from portalyard.jobs import backup, catalog, harvest, ingest, load, merge
-from portalyard.operators.catalog import blobs, columns, crawls, integrity, listings, resources
+from portalyard.jobs import archive, backup, catalog, harvest, ingest, load, merge
+from portalyard.operators.catalog import blobs, columns, crawls, integrity, json_paths, listings, resources
 from portalyard.operators.catalog.envelopes import COLUMN_ARRAYS, with_members
 from portalyard.operators.datasets.records import discover_datasets
 from portalyard.operators.search.lookup import match
@@ -213,3 +214,19 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many nulls the latest crawl would put into each required field."""
     return integrity.missing_values(_current_files(spark, data_dir))
+
+
+def catalog_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON path in the current entries, at any depth, with its types and how often each portal uses it."""
+    return json_paths.catalog_json_paths(_current_files(spark, data_dir))
+
+
+def catalog_blob_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all crawls' catalog files in pieces that are stored once, then restore and verify each of them."""
+    restored = archive.restore_files(archive.archive_crawls(_crawls(spark, data_dir), scratch_folder(spark, "archive")))
+    measures = [
+        "bigint(length(content)) AS n_bytes",
+        f"{checksum('content')} AS blob_checksum",
+        "pieces.size AS piece_sizes",
+    ]
+    return archive.verified(restored.selectExpr("path", "crawl_no", "mtime", *measures, "n_new_bytes", "is_intact"))

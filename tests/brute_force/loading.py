@@ -399,3 +399,21 @@ def dataset_refresh_plan(tables):
             url = f"https://{host}/api/views/{d.id}/rows.csv?accessType=DOWNLOAD&api_foundry=true"
         rows.append((d.path, d.id, old, new, status, url))
     return rows
+
+
+def json_values(value, path="$"):
+    types = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    yield path, types.get(type(value), "number")
+    for name, child in value.items() if isinstance(value, dict) else ():
+        yield from json_values(child, f"{path}.{name}")
+    for child in value if isinstance(value, list) else ():
+        yield from json_values(child, f"{path}[]")
+
+
+def catalog_json_paths(tables):
+    n_values, n_entries = Counter(), Counter()
+    for entry in entries(current_files(tables)):
+        found = [(entry.domain, *value) for value in json_values(entry.value)]
+        n_values.update(found)
+        n_entries.update(set(found))
+    return [(*key, n, n_entries[key]) for key, n in n_values.items()]
