@@ -26,7 +26,7 @@ from portalyard.operators.catalog.columns import COLUMN_FIELDS, COLUMN_KEY, REQU
 from portalyard.operators.catalog.envelopes import COLUMN_ARRAYS, with_checksums, with_members
 from portalyard.operators.catalog.resources import FLAT_VIEWS
 from portalyard.operators.constraints import ConstraintError, Constraints, enforce
-from portalyard.operators.joins import near_values
+from portalyard.operators.joins import stored_near
 from portalyard.operators.search.index import COLUMN_INDEX, RESOURCE_INDEX, TextIndex
 from portalyard.session import run_together
 from portalyard.sources.inputs import spread
@@ -134,7 +134,7 @@ def _recounted_domains(store: Store, written: DataFrame, touched: DataFrame) ->
     """The new ``n_resources`` of each domain that gains or loses one."""
     counts = written.selectExpr("domain", "1L AS n_resources")
     if "resources" in store:
-        old = store.read_keys("resources", near_values(touched, "resource_id")).join(touched, "resource_id", "semi")
+        old = stored_near(store, "resources", touched).join(touched, "resource_id", "semi")
         counts = materialize(counts.union(old.selectExpr("domain", "-1L")))
         counts = counts.union(store.read("domains").join(counts.select("domain").distinct(), "domain"))
     return counts.dropna().groupBy("domain").agg(*exprs("sum(n_resources) AS n_resources"))

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from portalyard.operators.catalog.changes import CHANGE_ORDER, IS_DELETE, newer_changes
-from portalyard.operators.joins import near_values
+from portalyard.operators.joins import stored_near
 from portalyard.operators.search.index import TextIndex, build_index, in_storage_order, index_resources
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize
@@ -29,7 +29,7 @@ def deciding_changes(store: Store, changes: DataFrame) -> DataFrame:
 
     ``applied_changes`` remembers deletes too, so an old change that comes late never brings a resource back.
     """
-    applied = store.read_keys("applied_changes", near_values(changes, "resource_id"), _APPLIED_CHANGES)
+    applied = stored_near(store, "applied_changes", changes.select("resource_id"), _APPLIED_CHANGES)
     fresh = materialize(newer_changes(changes, applied))
     seen = kept_sorted_by(fresh.select("resource_id", *CHANGE_ORDER), "resource_id")
     store.upsert("applied_changes", seen, ["resource_id"])

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from portalyard.functions.sql import exprs, identifier
+from portalyard.sources.store import Store
 
 BROADCAST_BYTES = 64 << 20
 ROWS_PER_SALT = 10_000
@@ -52,6 +53,13 @@ def near_values(wanted: DataFrame, column: str) -> Column:
     return own.between(*wanted.select(F.min(column), F.max(column)).first()) | own.isNull()
 
 
+def stored_near(
+    store: Store, table: str, keys: DataFrame, schema_if_absent: StructType | str | None = None
+) -> DataFrame:
+    """The rows of a stored table that have one of the ``keys``, and others from the same pages and buckets."""
+    return store.read_keys(table, keys, near_values(keys, keys.columns[0]), schema_if_absent)
+
+
 def split_by_likelihood(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Without a shuffle, the ``rows`` whose value in a column may be among ``keys``, and those where it surely is not.
 
@@ -78,6 +86,7 @@ def join_lookup(
     *,
     spread_by: Sequence[str],
     prefilter: bool = False,
+    rows_per_salt: int | None = None,
 ) -> DataFrame:
     """Broadcast ``lookup`` if it measures small enough, and otherwise fall back on :func:`join_salted`.
 
@@ -86,7 +95,8 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return join_salted(likely_in(rows, lookup, on[0]) if prefilter else rows, lookup, on, how, spread_by=spread_by)
+    rows = likely_in(rows, lookup, on[0]) if prefilter else rows
+    return join_salted(rows, lookup, on, how, spread_by=spread_by, rows_per_salt=rows_per_salt)
 
 
 def join_salted(

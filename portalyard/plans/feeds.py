@@ -10,6 +10,7 @@ from portalyard.sources.inputs import read_input, stream_input
 from portalyard.sources.scratch import scratch_folder
 from portalyard.streaming.catalog import alerting, apply_change_batch, count_changes, ingest_files
 from portalyard.streaming.feeds import catch_up
+from portalyard.streaming.lag import change_sightings, keep_first_sightings
 from portalyard.streaming.profile import count_cell_types, type_profile
 
 
@@ -45,3 +46,9 @@ def stream_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell types of each dataset's first ten columns, counted while the records arrive."""
     feed = stream_input(spark, data_dir, "dataset_records")
     return type_profile(catch_up(feed, scratch_folder(spark, "profile"), count_cell_types))
+
+
+def stream_crawl_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each change took to show in a crawl, and which changes no crawl has shown."""
+    sightings = change_sightings(*(stream_input(spark, data_dir, name) for name in ("resource_changes", "crawl_files")))
+    return catch_up(sightings, scratch_folder(spark, "lags"), keep_first_sightings).read("lags")

@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portalyard.session import held_settings
 
 _THIS_RUN = f"portalyard-{uuid.uuid4().hex}"
+_SCOPE = "portalyard.scratch.scope"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -38,8 +41,22 @@ def run_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the :func:`run_folder`."""
-    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the :func:`run_folder`, or in this thread's :func:`scratch_scope`."""
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE) or run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a ``with`` block, and the actions that it runs together, a new scratch folder that is removed at its end."""
+    context, folder = spark.sparkContext, scratch_folder(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

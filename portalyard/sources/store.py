@@ -12,11 +12,12 @@ import json
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial, reduce
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from portalyard.functions.sql import exprs, identifier
@@ -28,7 +29,19 @@ MAX_PARTS = 16
 
 SPARE_KINDS = ("_exports", "_tables")
 
-_PART_NAME = re.compile(r"v\d+-[0-9a-f]{12}")
+# A large part that is looked up by key is rewritten once, in files of about this size by a hash of that key.
+BUCKET_BYTES = 4 << 20
+_MAX_BUCKETS = 1 << 16
+
+_PART_NAME = re.compile(r"v\d+-[0-9a-f]{12}(?:-(?P<n_buckets>\d+)-by-(?P<key>.+))?")
+
+
+# Gives the condition for the scan of a part's folder.
+_PartFilter = Callable[[str], Column]
+
+
+def _everything(folder: str) -> Column:
+    return F.lit(True)
 
 
 def kept_sorted_by(rows: DataFrame, name: str) -> DataFrame:
@@ -116,11 +129,30 @@ class Store:
             return self.spark.read.schema(schema).parquet(self.location(name))
         return self._current_rows(table, first_part=0)
 
-    def read_keys(self, name: str, on_key: Column, schema_if_absent: StructType | str | None = None) -> DataFrame:
-        """Like :meth:`read`, for the rows that meet a condition on key columns. It filters the scan of every part."""
-        if name in self and self._tables[name].replaced:
-            return self._current_rows(self._tables[name], 0, on_key)
-        return self.read(name, schema_if_absent).where(on_key)
+    def read_keys(
+        self, name: str, keys: DataFrame, on_key: Column, schema_if_absent: StructType | str | None = None
+    ) -> DataFrame:
+        """Like :meth:`read`, for at least the rows that have one of the ``keys``, all of which meet ``on_key``.
+
+        That condition filters the scan of every part, and of a large part only the keys' buckets are opened.
+        """
+        if name not in self:
+            return self.read(name, schema_if_absent)
+        table, key = self._in_buckets(name, keys.columns), "+".join(keys.columns)
+
+        @cache
+        def hashes() -> list[int]:
+            typed = keys.to(StructType([StructType.fromJson(table.schema).toNullable()[one] for one in keys.columns]))
+            return [value for (value,) in typed.select(F.pmod(F.hash("*"), _MAX_BUCKETS)).distinct().collect()]
+
+        def may_match(folder: str) -> Column:
+            part = _PART_NAME.search(folder)
+            if part["key"] != key:
+                return on_key
+            buckets = ", ".join({f"'{value % int(part['n_buckets']):05d}'" for value in hashes()})
+            return on_key & F.expr(f"split_part(_metadata.file_name, '-', 2) IN ({buckets or 'NULL'})")
+
+        return self._current_rows(table, 0, may_match)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
@@ -194,6 +226,10 @@ class Store:
         """Create an empty folder."""
         self._files.mkdirs(self._path(path))
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at a path."""
+        return self._files.exists(self._path(path))
+
     def holds(self, path: str) -> bool:
         """Whether a path lies in the store's folder."""
         return self._path(path).toString().startswith(f"{self.root}/")
@@ -217,9 +253,7 @@ class Store:
     def _merge_parts(self, name: str) -> None:
         """Merge the upserts into one part. The first part is only rewritten once they have outgrown it."""
         table = self._tables[name]
-        first, *later = (
-            self._files.getContentSummary(self._path(self.root, part)).getLength() for part in table.folders
-        )
+        first, *later = map(self._size, table.folders)
         if sum(later) >= first:
             self.compact(name)
             return
@@ -227,29 +261,49 @@ class Store:
         keys = self._write_part(name, self._replaced_keys(table).drop("_part").distinct())
         self._tables[name] = _Table(table.schema, [table.folders[0], rows], key=table.key, replaced=[keys])
 
-    def _current_rows(self, table: _Table, first_part: int, on_key: Column | str = "true") -> DataFrame:
-        rows = self._numbered_parts(table.folders[first_part:], StructType.fromJson(table.schema), first_part)
-        kept, newer = rows.where(on_key).alias("kept"), self._replaced_keys(table).where(on_key).alias("newer")
-        return kept.join(newer, exprs(*_is_superseded(table.key)), "anti").drop("_part")
+    def _size(self, folder: str) -> int:
+        return self._files.getContentSummary(self._path(self.root, folder)).getLength()
+
+    def _in_buckets(self, name: str, key: list[str]) -> _Table:
+        """Stage a table's large parts in buckets. Spark numbers each file after the hash partition that it holds."""
+
+        @cache
+        def bucketed(folder: str) -> str:
+            doublings = 0 if _PART_NAME.search(folder)["key"] else (self._size(folder) // BUCKET_BYTES).bit_length()
+            if doublings < 2:
+                return folder
+            n_buckets, rows = min(1 << doublings, _MAX_BUCKETS), self.spark.read.parquet(f"{self.root}/{folder}")
+            dealt = rows.repartition(n_buckets, *key).sortWithinPartitions(*key)
+            return self._write_part(name, dealt, suffix=f"-{n_buckets}-by-{'+'.join(key)}")
+
+        table = self._tables[name]
+        parts = {"folders": list(map(bucketed, table.folders)), "replaced": list(map(bucketed, table.replaced))}
+        self._tables[name] = replace(table, **parts)
+        return self._tables[name]
+
+    def _current_rows(self, table: _Table, first_part: int, may_match: _PartFilter = _everything) -> DataFrame:
+        schema = StructType.fromJson(table.schema)
+        rows = self._numbered_parts(table.folders[first_part:], schema, first_part, may_match)
+        if table.replaced:
+            newer = self._replaced_keys(table, may_match).alias("newer")
+            rows = rows.alias("kept").join(newer, exprs(*_is_superseded(table.key)), "anti")
+        return rows.drop("_part")
 
-    def _replaced_keys(self, table: _Table) -> DataFrame:
+    def _replaced_keys(self, table: _Table, may_match: _PartFilter = _everything) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        return self._numbered_parts(table.replaced, StructType([schema[name] for name in table.key]), first=1)
+        return self._numbered_parts(table.replaced, StructType([schema[name] for name in table.key]), 1, may_match)
 
-    def _write_part(self, name: str, rows: DataFrame, as_tsv: bool = False) -> str:
-        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+    def _write_part(self, name: str, rows: DataFrame, as_tsv: bool = False, suffix: str = "") -> str:
+        folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}{suffix}"
         if as_tsv:
             write_tsv(rows, f"{self.root}/{folder}")
         else:
             rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
-    def _numbered_parts(self, folders: Sequence[str], schema: StructType, first: int) -> DataFrame:
-        parts = (
-            self.spark.read.schema(schema).parquet(f"{self.root}/{folder}").selectExpr("*", f"{number} AS _part")
-            for number, folder in enumerate(folders, first)
-        )
-        return reduce(DataFrame.union, parts)
+    def _numbered_parts(self, folders: list[str], schema: StructType, first: int, may_match: _PartFilter) -> DataFrame:
+        scans = (self.spark.read.schema(schema).parquet(f"{self.root}/{one}").where(may_match(one)) for one in folders)
+        return reduce(DataFrame.union, (scan.selectExpr("*", f"{n} AS _part") for n, scan in enumerate(scans, first)))
 
     def _version_file(self, version: int):
         return self._path(f"{self.root}/_versions/{version:010d}.json")

@@ -1,6 +1,6 @@
 """Tables that are kept current from live feeds, with Structured Streaming.
 
 The feeds repeat rows and deliver them days late, and none may be dropped for that. So there are no watermarks,
-and the state lives in a store instead of in executor memory. Every merge gives the same table for any order and
+and the tables live in a store instead of in executor memory. Every merge gives the same table for any order and
 batching of the rows, and replaying a batch changes nothing, which is what makes a restart exact.
 """

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from portalyard.functions.sql import exprs
-from portalyard.operators.joins import near_values
-from portalyard.sources.scratch import materialize
+from portalyard.operators.joins import stored_near
+from portalyard.sources.scratch import materialize, scratch_scope
 from portalyard.sources.store import Store, kept_sorted_by
 
 # Merges one batch into the store and commits it.
@@ -20,10 +20,16 @@ def follow(feed: DataFrame, out: str, merge_batch: MergeBatch, interval: str | N
     """Start merging a stream into the store at ``out``, going on from where an earlier run stopped.
 
     With an ``interval`` such as ``"1 minute"`` the query keeps running. Without one it ends when it has caught up.
+    Each batch's scratch tables are removed once it is merged.
     """
+
+    def merge_in_scope(batch: DataFrame, _: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            merge_batch(Store(batch.sparkSession, out), batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        feed.writeStream.foreachBatch(lambda batch, _: merge_batch(Store(batch.sparkSession, out), batch))
+        feed.writeStream.foreachBatch(merge_in_scope)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(**trigger)
         .start()
@@ -45,14 +51,14 @@ def merge_into(
 ) -> None:
     """Upsert ``combine`` of the new rows and the stored rows with their keys. It must leave one row per key.
 
-    The table is kept sorted by its first key column, so a small batch reads only the pages that it touches.
+    The table is kept sorted and bucketed by its key, so a batch reads only the buckets and pages that it touches.
     """
     if table not in store:
         store.write(table, kept_sorted_by(combine(rows), key[0]))
         return
     new = materialize(combine(rows))
     same_key = exprs(*(f"stored.{name} <=> new.{name}" for name in key))
-    touched = store.read_keys(table, near_values(new, key[0])).alias("stored").join(new.alias("new"), same_key, "semi")
+    touched = stored_near(store, table, new.select(*key)).alias("stored").join(new.alias("new"), same_key, "semi")
     store.upsert(table, kept_sorted_by(combine(touched.unionByName(new)), key[0]), key)
 
 
@@ -64,8 +70,8 @@ def first_deliveries(store: Store, batch: DataFrame, number: str, within: Sequen
     """
     key = [*within, "word"]
     places = [f"shiftright({number}, 6) AS word", f"shiftleft(1L, int({number} & 63)) AS bit"]
-    marked, is_near = batch.distinct().selectExpr("*", *places), near_values(batch.selectExpr("*", *places), key[0])
-    delivered = store.read_keys("delivered", is_near, marked.selectExpr(*key, "bit AS bits").schema)
+    marked, keys = batch.distinct().selectExpr("*", *places), batch.selectExpr(*within, places[0])
+    delivered = stored_near(store, "delivered", keys, marked.selectExpr(*key, "bit AS bits").schema)
     fresh = materialize(marked.join(delivered, key, "left").where("coalesce(bits, 0) & bit = 0"))
     words = fresh.groupBy(*key).agg(*exprs("bit_or(bit | coalesce(bits, 0)) AS bits"))
     store.upsert("delivered", kept_sorted_by(words, key[0]), key)

@@ -1,5 +1,6 @@
 """The tables that the streams end with."""
 
+import math
 from collections import Counter
 from datetime import UTC
 
@@ -14,6 +15,7 @@ from tests.brute_force.terms import (
     final_resources,
     first_entries,
     grouped,
+    instant,
     member,
     parse,
 )
@@ -76,3 +78,17 @@ def stream_type_profile(tables):
     return [
         (*key, counts["null"], counts["integer"], counts["real"], counts["text"]) for key, counts in classes.items()
     ]
+
+
+def stream_crawl_lag(tables):
+    found = ((entry, file) for files in crawls(tables).values() for file in files for entry in entries([file]))
+    sightings, rows = grouped(found, lambda sighting: sighting[0].id), []
+    for change in (change for change in changes(tables) if change["change_type"] != "delete"):
+        time = math.floor(change["changed_at"].replace(tzinfo=UTC).timestamp())
+        version = instant(member(parse(change["envelope"]), "resource.updatedAt"))
+        timely = [one for one in sightings[change["resource_id"]] if 0 <= one[1]["mtime"] - time <= 30 * 86400]
+        shown = ((instant(member(entry.value, "resource.updatedAt")), file) for entry, file in timely)
+        seen = [(f["mtime"] - time, f["crawl_no"], f["path"]) for own, f in shown if own and version and own >= version]
+        status = "seen" if seen else "unconfirmed" if timely else "uncrawled"
+        rows.append((change["change_id"], change["resource_id"], status, *min(seen, default=[None] * 3)[::-1]))
+    return rows

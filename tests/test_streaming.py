@@ -1,6 +1,10 @@
 """Every feed ends with the same table for any order and batching of its rows, and across a crash and a restart."""
 
+import json
 import random
+from contextlib import nullcontext
+from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,12 +13,22 @@ from pyspark.errors import StreamingQueryException
 
 from portalyard.jobs.catalog import store_catalog
 from portalyard.operators.catalog.envelopes import with_members
+from portalyard.operators.joins import stored_near
+from portalyard.session import run_together
 from portalyard.sources.inputs import read_input, stream_input
-from portalyard.streaming import catalog, profile
-from portalyard.streaming.feeds import catch_up
+from portalyard.sources.scratch import materialize, run_folder
+from portalyard.sources.store import Store
+from portalyard.streaming import catalog, lag, profile
+from portalyard.streaming.feeds import catch_up, follow, merge_into, summing
 from tests.brute_force import feeds as expected
 from tests.comparing import assert_rows
-from tests.odd_rows import SCHEMAS
+from tests.odd_rows import SCHEMAS, catalog_file, envelope, rows
+
+
+def deliver_file(folder, name, number, new_rows):
+    (folder / f"{name}.parquet").mkdir(exist_ok=True)
+    delivered = pa.Table.from_pylist(new_rows, pa.schema(SCHEMAS[name]))
+    pq.write_table(delivered, folder / f"{name}.parquet" / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -23,11 +37,9 @@ def run_roughly(spark, odd, tmp_path):
 
     def run(name, merge_batch):
         shuffled = random.Random(7).sample(odd.tables[name], len(odd.tables[name]))
-        (tmp_path / f"{name}.parquet").mkdir()
 
         def deliver(part):
-            rows = pa.Table.from_pylist(shuffled[part::3], pa.schema(SCHEMAS[name]))
-            pq.write_table(rows, tmp_path / f"{name}.parquet" / f"{part}.parquet")
+            deliver_file(tmp_path, name, part, shuffled[part::3])
 
         merged = []
 
@@ -82,3 +94,65 @@ def test_profiling_records(run_roughly, odd):
 def test_a_feed_without_files_gives_empty_tables(spark, tmp_path):
     feed = stream_input(spark, str(tmp_path), "resource_changes")
     assert_rows(catch_up(feed, str(tmp_path / "out"), catalog.count_changes).read("daily_counts"), [])
+
+
+def test_changes_and_crawls_meet_across_restarts_whichever_is_late(spark, tmp_path):
+    pick, day = random.Random(8), 86_400
+
+    def version(key):
+        return envelope(key, updatedAt=pick.choice([None, *(f"2024-02-01T10:00:00.{n}Z" for n in range(9))]))
+
+    def change(number, key):
+        time = datetime.fromtimestamp(pick.randrange(-3, 14) * 10 * day + pick.choice([0, 0.5, 1]), UTC)
+        return number, key, None, pick.choice(["insert", "update", "delete"]), time, json.dumps(version(key))
+
+    def file(path, crawl_no):
+        return path, crawl_no, pick.randrange(10) * 10 * day, catalog_file(*map(version, pick.choices("abcdef", k=3)))
+
+    tables = {
+        "resource_changes": rows("resource_changes", *(change(n, pick.choice("aaaabcdeg")) for n in range(150))),
+        "crawl_files": rows("crawl_files", *(file(f"{name}.json", n) for name in "xyz" for n in range(4))),
+    }
+    feed, merged = lag.change_sightings(*(stream_input(spark, str(tmp_path), name) for name in tables)), []
+
+    def merge_then_crash(store, batch):
+        lag.keep_first_sightings(store, batch)
+        merged.append(store.version)
+        if len(merged) == 2:
+            raise RuntimeError("crashed on purpose")
+
+    for part in range(3):
+        for name, own in tables.items():
+            deliver_file(tmp_path, name, part, own[part::3] + own[:1])
+        with pytest.raises(StreamingQueryException) if part == 1 else nullcontext():
+            store = catch_up(feed, str(tmp_path / "out"), merge_then_crash)
+    wanted = expected.stream_crawl_lag(tables)
+    assert len(merged) == 4 and {row[2] for row in wanted} == {"seen", "unconfirmed", "uncrawled"}
+    assert {0, 30 * day} <= {row[-1] for row in wanted}
+    assert_rows(store.read("lags"), wanted)
+
+
+def test_scratch_use_stays_flat_over_many_batches(spark, odd, tmp_path):
+    def merge_batch(store, batch):
+        run_together(store.spark, lambda: materialize(batch))
+        n_tables.append(len(set(Path(run_folder(spark)).iterdir()) - before))
+
+    for number in range(30):
+        deliver_file(tmp_path, "resource_changes", number, odd.tables["resource_changes"][number : number + 1])
+    materialize(spark.range(1))
+    before, n_tables = set(Path(run_folder(spark)).iterdir()), []
+    follow(stream_input(spark, str(tmp_path), "resource_changes", 1), str(tmp_path), merge_batch).awaitTermination()
+    assert n_tables == [1] * 30 and set(Path(run_folder(spark)).iterdir()) == before
+
+
+def test_a_large_batch_opens_only_the_buckets_that_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("portalyard.sources.store.BUCKET_BYTES", 16_000)
+    store, state = Store(spark, str(tmp_path)), spark.range(50_000).selectExpr("id", "1L AS n")
+    merge_into(store, "state", ["id"], state, summing("id"))
+    scattered = state.where("pmod(hash(id), 64) = 3")
+    assert 500 < scattered.count() <= stored_near(store, "state", scattered.select("id")).count() < 50_000 / 7
+    merge_into(store, "state", ["id"], scattered, summing("id"))
+    merge_into(store, "state", ["id"], state.where("id < 100"), summing("id"))
+    store.commit()
+    wanted = state.selectExpr("id", "1 + int(pmod(hash(id), 64) = 3) + int(id < 100)")
+    assert_rows(Store(spark, str(tmp_path)).read("state"), wanted.collect())
