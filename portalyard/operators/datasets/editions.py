@@ -7,21 +7,31 @@ from pyspark.sql import DataFrame
 from portalyard.functions.sql import exprs
 from portalyard.operators.datasets.keys import leftmost_keys
 from portalyard.operators.datasets.records import ERROR_BODY_HEADER, discover_datasets, value_rows
+from portalyard.operators.graph import least_reachable
 from portalyard.operators.joins import join_lookup
 from portalyard.sources.scratch import materialize
 
 
-def _comparisons(records: DataFrame) -> DataFrame:
-    """Each edition that follows another, with the ``labels`` that both have and the two ``sides`` to read."""
-    editions = discover_datasets(records).where(f"NOT names[0] <=> {ERROR_BODY_HEADER}").selectExpr(
+def _as_datasets(editions: DataFrame) -> DataFrame:
+    """With its number as a top folder, each edition is a dataset of its own."""
+    return editions.selectExpr("concat(string(edition_no), '/', path) AS path", "record_no", "record_text")
+
+
+def _headers(records: DataFrame) -> DataFrame:
+    return discover_datasets(records).where(f"NOT names[0] <=> {ERROR_BODY_HEADER}").selectExpr(
         "path AS table_id",
         "int(substring_index(path, '/', 1)) AS edition_no",
         "substring(path, instr(path, '/') + 1) AS file",
         "struct(path, n_columns, labels) AS new",
     )
-    paired = editions.selectExpr("*", "lag(new) OVER (PARTITION BY file ORDER BY edition_no) AS old")
+
+
+def _comparisons(records: DataFrame) -> DataFrame:
+    """Each edition that follows another, with the ``labels`` that both have and the two ``sides`` to read."""
+    in_order = "OVER (PARTITION BY file ORDER BY edition_no)"
+    paired = _headers(records).selectExpr("*", f"lag(new) {in_order} AS old", f"lag(edition_no) {in_order} AS old_no")
     shared = ["array_intersect(new.labels, old.labels) AS labels", "array(old, new) AS sides"]
-    return paired.selectExpr("table_id", "file", "edition_no", *shared).where("array_size(labels) > 0")
+    return paired.selectExpr("table_id", "file", "old_no", "edition_no", *shared).where("array_size(labels) > 0")
 
 
 def _distinct_rows(records: DataFrame, comparisons: DataFrame) -> DataFrame:
@@ -37,14 +47,8 @@ def _distinct_rows(records: DataFrame, comparisons: DataFrame) -> DataFrame:
     return rows.groupBy(*exprs("table_id", "part", shared_values)).agg(*exprs("min(record_no) AS record_no"))
 
 
-def edition_changes(editions: DataFrame) -> DataFrame:
-    """The rows that were ``added``, ``removed`` or ``changed`` from each edition of a file to the next.
-
-    Only the columns that both editions have are compared, by label and by value, so order, quoting and padding do not
-    matter. Rows are paired by ``key_labels``, the leftmost columns that tell the rows of both editions apart.
-    """
-    # With its number as a top folder, each edition is a dataset of its own.
-    records = editions.selectExpr("concat(string(edition_no), '/', path) AS path", "record_no", "record_text")
+def _paired(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The comparisons with their ``key_cids``, and for each ``key`` of each its ``old`` and its ``new`` row."""
     comparisons = materialize(_comparisons(records))
     rows = materialize(_distinct_rows(records, comparisons))
     keys = leftmost_keys(rows).selectExpr("table_id", "IF(size(key_cids) = 0, array(0), key_cids) AS key_cids")
@@ -54,12 +58,21 @@ def edition_changes(editions: DataFrame) -> DataFrame:
         f"max(IF(part = {part}, struct(record_no, row_values), NULL)) AS {name}"
         for part, name in enumerate(["old", "new"])
     )
-    differences = (
+    return keyed, (
         join_lookup(rows, keyed.select("table_id", "key_cids"), ["table_id"], spread_by=["record_no"])
         .groupBy(*exprs("table_id", "transform(key_cids, cid -> row_values[cid]) AS key"))
         .agg(*exprs(*sides))
-        .where("NOT old.row_values <=> new.row_values")
     )
+
+
+def edition_changes(editions: DataFrame) -> DataFrame:
+    """The rows that were ``added``, ``removed`` or ``changed`` from each edition of a file to the next.
+
+    Only the columns that both editions have are compared, by label and by value, so order, quoting and padding do not
+    matter. Rows are paired by ``key_labels``, the leftmost columns that tell the rows of both editions apart.
+    """
+    keyed, pairs = _paired(_as_datasets(editions))
+    differences = pairs.where("NOT old.row_values <=> new.row_values")
     differing = "filter(labels, (label, cid) -> NOT old.row_values[cid] <=> new.row_values[cid])"
     return join_lookup(materialize(differences), keyed, ["table_id"], spread_by=["key"]).selectExpr(
         "file AS path",
@@ -73,3 +86,44 @@ def edition_changes(editions: DataFrame) -> DataFrame:
         "old.row_values AS old_values",
         "new.row_values AS new_values",
     )
+
+
+def row_history(editions: DataFrame) -> DataFrame:
+    """Every version of every row of each file, with the editions in which it held and what ended it.
+
+    A history is a chain of rows that :func:`edition_changes` pairs, named by its first. The chains are found as
+    components of those pairs, in a number of passes that grows with the logarithm of the number of editions. A new
+    version starts where a value differs under any label; a label that an edition lacks reads as null.
+    """
+    records, history = _as_datasets(editions), "OVER (PARTITION BY origin ORDER BY edition_no)"
+    keyed, pairs = _paired(records)
+    kept = materialize(pairs.selectExpr("table_id", "old.record_no AS old", "new.record_no AS new").dropna())
+    ends = "struct(file, old_no AS edition_no, old AS record_no)", "struct(file, edition_no, new AS record_no)"
+    origins = least_reachable(join_lookup(kept, keyed, ["table_id"], spread_by=["new"]).selectExpr(*ends))
+
+    is_latest = "edition_no = max(edition_no) OVER (PARTITION BY file) AS is_latest"
+    headers = materialize(_headers(records).selectExpr("new.*", "file", "edition_no", is_latest))
+    is_first_of_label = "(value, cid) -> array_position(labels, labels[cid]) = cid + 1"
+    described = "array_distinct(labels) AS labels", f"filter(row_values, {is_first_of_label}) AS row_values"
+    rows = value_rows(records, headers).groupBy(*exprs("file", "edition_no", "is_latest", *described)).min("record_no")
+    content = "sort_array(filter(arrays_zip(labels, row_values), cell -> cell.row_values IS NOT NULL)) AS content"
+    versions = (
+        rows.withColumnRenamed("min(record_no)", "record_no")
+        .selectExpr("*", "struct(file, edition_no, record_no) AS node")
+        .join(origins, "node", "left")
+        .selectExpr("*", "coalesce(component, node) AS origin", content)
+        .selectExpr("*", f"content <=> lag(content) {history} AS is_same", f"lead(true) {history} AS goes_on")
+        .selectExpr("*", f"int(count_if(NOT is_same) {history}) AS version_no")
+        .groupBy("origin", "version_no")
+        .agg(
+            *exprs(
+                "min(edition_no) AS first_edition",
+                "max(edition_no) AS last_edition",
+                "int(count(*)) AS n_editions",
+                "min_by(struct(record_no, labels, row_values), edition_no) AS first",
+                "IF(count(goes_on) = count(*), 'changed', IF(any(is_latest), NULL, 'removed')) AS ended_by",
+            )
+        )
+    )
+    names = "origin.file AS path", "origin.edition_no AS origin_edition", "origin.record_no AS origin_record_no"
+    return versions.selectExpr(*names, "* EXCEPT (origin, first, ended_by)", "first.*", "ended_by")

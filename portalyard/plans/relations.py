@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.jobs import normalize
 from portalyard.jobs.datasets import write_series
-from portalyard.operators.datasets import combining, dependencies, editions, linkage, relations, repairs
+from portalyard.operators.datasets import (
+    cleaning,
+    combining,
+    dependencies,
+    editions,
+    linkage,
+    places,
+    relations,
+    repairs,
+)
 from portalyard.operators.datasets.fragments import SHARED_FRAGMENTS
 from portalyard.sources.inputs import read_input
 from portalyard.sources.scratch import scratch_folder
@@ -50,11 +59,26 @@ def repaired_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return repairs.repaired_keys(_records(spark, data_dir))
 
 
+def repaired_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The empty or misspelt cells that break a dependency between two columns, and the value that each should have."""
+    return cleaning.repaired_cells(_records(spark, data_dir))
+
+
 def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that were added, removed or changed between the editions of each file, paired by a discovered key."""
     return editions.edition_changes(read_input(spark, data_dir, "dataset_editions"))
 
 
+def edition_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every row of each reissued file, with the editions in which it held."""
+    return editions.row_history(read_input(spark, data_dir, "dataset_editions"))
+
+
+def nearby_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each row with a map position, how many rows of other datasets lie within a kilometre, and the nearest."""
+    return places.nearby_rows(_records(spark, data_dir), radius_m=1000)
+
+
 def joinable_dataset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of datasets that chains of foreign keys connect."""
     return relations.joinable_groups(relations.join_graph(_records(spark, data_dir)))

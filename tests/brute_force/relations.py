@@ -1,9 +1,11 @@
 """Keys, dependencies and relations between datasets, by trying every pair."""
 
+import math
+import re
 from collections import Counter, defaultdict, namedtuple
-from itertools import combinations, permutations
+from itertools import combinations, groupby, permutations
 
-from tests.brute_force.terms import commonest, datasets, grouped
+from tests.brute_force.terms import commonest, datasets, grouped, is_numeric
 
 ValueSet = namedtuple("ValueSet", "path cid portal counts n_rows")
 
@@ -217,7 +219,7 @@ def repaired_keys(tables):
     return rows
 
 
-def _changes_between(old, new):
+def _pairs_between(old, new):
     labels = [label for label in dict.fromkeys(new.labels) if label in old.labels]
     sides = [
         {tuple(row[d.labels.index(label)] for label in labels): number for number, row in reversed(d.values.items())}
@@ -234,7 +236,11 @@ def _changes_between(old, new):
             key = rest
     before, after = (by_key(side, key) for side in sides)
     for values in before.keys() | after.keys() if labels else ():
-        (old_number, old_row), (new_number, new_row) = (side.get(values, (None, None)) for side in (before, after))
+        yield labels, key, *(side.get(values, (None, None)) for side in (before, after))
+
+
+def _changes_between(old, new):
+    for labels, key, (old_number, old_row), (new_number, new_row) in _pairs_between(old, new):
         if old_row != new_row:
             change = "added" if old_row is None else "removed" if new_row is None else "changed"
             changed = old_row and new_row and [label for label, a, b in zip(labels, old_row, new_row) if a != b]
@@ -249,3 +255,94 @@ def edition_changes(tables):
                 rows += [(d.path, number, *change) for change in _changes_between(latest[d.path], d)]
             latest[d.path] = d
     return rows
+
+
+def edition_row_history(tables):
+    latest, histories, rows = {}, [], []
+    for number, own in sorted(grouped(tables["dataset_editions"], lambda row: row["edition_no"]).items()):
+        for d in (d for d in datasets({"dataset_records": own}) if d.names[0] != "{"):
+            _, before, chains = latest.get(d.path, (None, None, {}))
+            earlier = {new[0]: old[0] for _, _, old, new in _pairs_between(before, d)} if before else {}
+            labels, continued = list(dict.fromkeys(d.labels)), {}
+            own_rows = {tuple(row[d.labels.index(one)] for one in labels): at for at, row in reversed(d.values.items())}
+            for values, record_no in own_rows.items():
+                if earlier.get(record_no) is None:
+                    histories.append((d.path, []))
+                continued[record_no] = chains.get(earlier.get(record_no), histories[-1][1])
+                continued[record_no].append((number, record_no, labels, values))
+            latest[d.path] = number, d, continued
+    for path, chain in histories:
+        versions = [list(run) for _, run in groupby(chain, lambda row: {cell for cell in zip(*row[2:]) if cell[1]})]
+        for version_no, held in enumerate(versions, 1):
+            end = "changed" if version_no < len(versions) else "removed" if held[-1][0] != latest[path][0] else None
+            rows.append((path, *chain[0][:2], version_no, held[0][0], held[-1][0], len(held), *held[0][1:], end))
+    return rows
+
+
+def _is_slip(old, new):
+    short, long = sorted([old.lower(), new.lower()], key=len)
+    return short == long or any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def repaired_cells(tables):
+    rows = []
+    for d in datasets(tables):
+        proposals = defaultdict(list)
+        for source in d.cids:
+            filled = [(number, row) for number, row in d.values.items() if row[source] is not None]
+            groups = grouped(filled, lambda item: item[1][source]).values()
+            for cid in (cid for cid in d.cids if cid != source and len(filled) >= 5 * len(groups) > 0):
+                tops = [(own, *Counter(row[cid] for _, row in own).most_common(1)[0]) for own in groups]
+                majorities = [top for top in tops if 2 * top[2] > len(top[0])]
+                is_varied = 2 * max(Counter(row[cid] for _, row in filled).values()) <= len(filled)
+                if is_varied and 100 * sum(n for *_, n in majorities) >= 95 * len(filled):
+                    cells = ((at, row[cid], new, n) for own, new, n in majorities for at, row in own if new)
+                    for number, old, new, n in cells:
+                        if old != new and (old is None or _is_slip(old, new)):
+                            proposals[number, cid].append((old, new, source, n))
+        rows += [(d.path, *cell, *max(own, key=lambda one: one[-1])) for cell, own in proposals.items()]
+    return rows
+
+
+def _position(d, row):
+    points = (re.fullmatch(r"POINT \((\S+) (\S+)\)", value or "") for value in row)
+    names = ("lon", "longitude", "easting"), ("lat", "latitude", "northing")
+    columns = [next((value for label, value in zip(d.labels, row) if label in own), None) for own in names]
+    pairs = [*(point.groups() for point in points if point), columns]
+    return next((tuple(map(float, pair)) for pair in pairs if all(map(is_numeric, pair))), (math.inf, math.inf))
+
+
+def _metres(one, other):
+    lon, lat, other_lon, other_lat = map(math.radians, (*one, *other))
+    across = math.cos(lat) * math.cos(other_lat) * math.sin((lon - other_lon) / 2) ** 2
+    return round(2 * 6_371_000 * math.asin(min(1, math.sqrt(math.sin((lat - other_lat) / 2) ** 2 + across))))
+
+
+def nearby_rows(tables):
+    placed = ((d.path, number, *_position(d, row)) for d in datasets(tables) for number, row in d.values.items())
+    located, rows = [row for row in placed if abs(row[2]) <= 180 and abs(row[3]) <= 90], []
+    for row in located:
+        others = (other for other in located if abs(other[3] - row[3]) < 0.01 and other[0] != row[0])
+        near = [(metres, *other[:2]) for other in others if (metres := _metres(row[2:], other[2:])) <= 1000]
+        metres, *nearest = min(near, default=[None] * 3)
+        rows.append((*row, len(near), *nearest, metres))
+    return rows
+
+
+def smallest_determinants(rows, max_columns):
+    """``(source, cid)`` of one table, by trying every set of columns."""
+    rows, found = set(map(tuple, rows)), []
+    by_chance = [1 - max(Counter(column).values()) / len(rows) for column in zip(*rows)]
+    for size in range(1, max_columns + 1):
+        earlier, varied = list(found), [cid for cid, share in enumerate(by_chance) if share]
+        for source in combinations(varied, size):
+            if any({*part, cid} <= set(source) for part, cid in earlier):
+                continue
+            groups = [own for own in grouped(rows, lambda row: tuple(row[at] for at in source)).values() if own[1:]]
+            n_repeats = sum(len(own) - 1 for own in groups)
+            for cid in set(varied) - set(source) - {cid for _, cid in earlier}:
+                n_errors = sum(len(own) - max(Counter(row[cid] for row in own).values()) for own in groups)
+                expected = n_repeats * by_chance[cid]
+                if n_repeats >= 8 and min(size, 2) * n_errors <= 0.1 * expected and (size == 1 or expected >= 16):
+                    found.append((source, cid))
+    return found

@@ -275,6 +275,8 @@ def _dataset_records(pick):
     slips = [[key, 1, "y"] for key in ("KÉ🚰7", "K🚰é8", "Ké🚰", "Ké🚰1x", "Ké🚰 55", "far away", "Ké🚰1x")]
     header = ["Key", "Kind", "kind"]
     found += records("s/keys-list.csv", header, *keys)
+    found += records("s/spot-list.csv", "Lon, lat", "179.999,0", "-179.999,0", "8,91", "x,0")
+    found += records("t/geom-list.tsv", "shape", "POINT (180 0)", "POINT (180 0)", "POINT (0 -90)", "POINT(1 2)")
     return found + records("s/slip-list.csv", header, *keys, keys[16], *slips)
 
 
