@@ -2,12 +2,15 @@
 
 Spellings are first brought to a standard form, which settles case, accents, punctuation, abbreviations, word order and
 legal forms. Forms that are one slip of the pen apart meet on the texts they leave when one letter is deleted, so no
-form is compared with all others. Where the slip could as well be another name, the rows' other fields decide. Names are
-linked within a portal, as street and trading names recur from town to town.
+form is compared with all others. Where the slip could as well be another name, and for names with several slips or a
+dropped word, the rows' other fields decide: a value that stands beside few names brings those together to be compared.
+Names are linked within a portal, as street and trading names recur from town to town.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from portalyard.functions.spelling import deletion_hashes, is_swap, slips_between
@@ -61,6 +64,9 @@ _RARITY_OF_A_WRONG_LETTER = 20
 # Another field of a row tells its name apart if its value stands beside at most this many unrelated names.
 _MAX_NAMES_OF_A_CLUE = 4
 
+# Two names that such a value stands beside may differ by one slip, or by one for this many letters.
+_LETTERS_PER_SLIP = 6
+
 _SCOPE = ["portal", "kind"]
 _ROW = ["path", "record_no"]
 _LOOKS = {
@@ -140,9 +146,13 @@ def _spellings(found: DataFrame) -> DataFrame:
     return counted.selectExpr("*", "md5(to_json(concat(array(portal, kind), sort_array(words)))) AS form")
 
 
-def _slips(spellings: DataFrame) -> DataFrame:
-    """``(form, intended, n, n_intended, is_sure)`` for each form and each commoner one that is a slip away."""
-    forms = spellings.groupBy("form", *_SCOPE).agg(*exprs("sum(n) AS n", "max_by(words, struct(n, words)) AS words"))
+def _forms(spellings: DataFrame) -> DataFrame:
+    """Each ``form`` with its number of mentions ``n``, and its ``words`` in their commonest order."""
+    return spellings.groupBy("form", *_SCOPE).agg(*exprs("sum(n) AS n", "max_by(words, struct(n, words)) AS words"))
+
+
+def _sure_slips(forms: DataFrame) -> DataFrame:
+    """``(form, intended, n_intended)`` for each form and each commoner one of which it is surely a slip."""
     rest = "xxhash64(portal, kind, sort_array(filter(words, (other, place) -> place != at)))"
     of_words = f"transform(words, (word, at) -> struct(word, {rest} AS rest, {deletion_hashes('word')} AS hashes))"
     letters = "array_join(words, '')"
@@ -158,34 +168,57 @@ def _slips(spellings: DataFrame) -> DataFrame:
         OR length(own.word) != length(other.word) AND left(own.word, 1) = left(other.word, 1)"""
     is_sure = f"""1 - 1 / greatest(own.length, other.length) >= {MIN_SIMILARITY}
         AND ({is_plain} OR {is_swap('own.word', 'other.word')} OR other.n >= {_RARITY_OF_A_WRONG_LETTER} * own.n)"""
-    return pairs.where(f"{same_digits} AND {slips_between('own.word', 'other.word')} IS NOT NULL").selectExpr(
-        "own.form", "other.form AS intended", "own.n", "other.n AS n_intended", f"{is_sure} AS is_sure"
-    )
+    slips = pairs.where(f"{same_digits} AND {slips_between('own.word', 'other.word')} IS NOT NULL AND {is_sure}")
+    return slips.selectExpr("own.form", "other.form AS intended", "other.n AS n_intended")
+
+
+def _resembles(one: str, other: str) -> str:
+    """Whether two arrays of words have the same digits, and differ by a few slips or by one dropped word."""
+
+    def few_slips(first: str, second: str) -> str:
+        allowed = f"int(least(length({first}), length({second})) DIV {_LETTERS_PER_SLIP})"
+        return f"{slips_between(first, second)} IS NOT NULL OR levenshtein({first}, {second}, {allowed}) >= 0"
+
+    def drops_a_word(short: str, long: str) -> str:
+        is_kept = f"exists({long}, _other -> {slips_between('_word', '_other')} IS NOT NULL)"
+        is_telling = f"(size({short}) > 1 OR {short}[0] = {long}[0])"
+        return f"size({short}) + 1 = size({long}) AND {is_telling} AND forall({short}, _word -> {is_kept})"
+
+    as_written = [f"array_join({words}, '')" for words in (one, other)]
+    in_order = [f"array_join(sort_array({words}), '')" for words in (one, other)]
+    tests = few_slips(*as_written), few_slips(*in_order), drops_a_word(one, other), drops_a_word(other, one)
+    same_digits = " = ".join(f"regexp_replace({letters}, '[^0-9]', '')" for letters in in_order)
+    return f"{same_digits} AND ({' OR '.join(tests)})"
 
 
-def _corroborated(slips: DataFrame, formed: DataFrame) -> DataFrame:
-    """The doubtful slips whose rows share a telling value with the intended form's, for every second row or more.
+def _corroborated(forms: DataFrame, formed: DataFrame) -> DataFrame:
+    """Like :func:`_sure_slips`, for forms that resemble one with which every second row or more shares a telling value.
 
-    Among the forms beside a value, those that slips connect count as one name, however many they are.
+    The commonest form beside a value takes all that resemble it, then the commonest of the rest does, and so on. So
+    each form is compared with a few others, however many stand there. A value is telling if that soon uses them up.
     """
     seen = formed.selectExpr("form", "xxhash64(path, record_no) AS row", "explode(clues) AS clue")
-    clues = materialize(seen.groupBy("clue", "form").agg(*exprs("count(*) AS count", "min(row) AS row")))
-    offered = join_lookup(clues, slips.select("form", "intended"), ["form"], spread_by=["clue"])
-    met = offered.join(clues.selectExpr("clue", "form AS intended", "row AS other_row"), ["clue", "intended"])
-    met = materialize(met)
-    variants = least_reachable(met.selectExpr("struct(clue, form) AS a", "struct(clue, intended AS form) AS b"))
-    names = clues.selectExpr("clue", "1 AS n").union(variants.selectExpr("node.clue", "-1"))
-    rare = names.groupBy("clue").agg(*exprs("sum(n) AS n")).where(f"n <= {_MAX_NAMES_OF_A_CLUE}").select("clue")
+    clues = materialize(seen.groupBy("clue", "form").agg(*exprs("count(*) AS n_shared", "min(row) AS row")))
+    own = "struct(n, length(array_join(words, '')) AS length, form, words, row) AS own"
+    rest, taken = join_lookup(clues, forms, ["form"], spread_by=["clue"]).selectExpr("clue", "n_shared", own), []
+    for _ in range(_MAX_NAMES_OF_A_CLUE):
+        commonest = rest.groupBy("clue").agg(*exprs("max(own) AS other", "count(*) AS count"))
+        leaders = materialize(commonest.where("count > 1"))
+        met = join_salted(rest, leaders, ["clue"], spread_by=["own.form"], key_counts=leaders).where("own != other")
+        compared = materialize(met.selectExpr("*", f"{_resembles('own.words', 'other.words')} AS resembles"))
+        taken.append(compared.where("resembles"))
+        rest = compared.where("NOT resembles").select(*rest.columns)
     # Two names in one row share all its values, which proves nothing.
-    telling = join_salted(met.where("row != other_row"), rare, ["clue"], "semi", spread_by=["form"])
-    shared = telling.groupBy("form", "intended").agg(*exprs("sum(count) AS n_shared"))
-    return slips.join(shared, ["form", "intended"]).where("NOT is_sure AND 2 * n_shared >= n").drop("n_shared")
+    apart = reduce(DataFrame.union, taken).where("own.row != other.row")
+    telling = join_salted(apart, rest.select("clue").distinct(), ["clue"], "anti", spread_by=["own.form"])
+    pairs = telling.groupBy(*exprs("own.form AS form", "other.form AS intended", "other.n AS n_intended"))
+    return pairs.agg(*exprs("2 * sum(n_shared) >= max(own.n) AS suffices")).where("suffices").drop("suffices")
 
 
 def _usual_names(spellings: DataFrame, formed: DataFrame) -> DataFrame:
     """``(form, usual_name, usual_form)``: each form with the commonest spelling of its cluster."""
-    slips = materialize(_slips(spellings))
-    accepted = slips.where("is_sure").unionByName(_corroborated(slips, formed))
+    forms = materialize(_forms(spellings))
+    accepted = _sure_slips(forms).unionByName(_corroborated(forms, formed))
     best = first_per_key(accepted, ["form"], ["-n_intended", "intended"])
     clusters = least_reachable(best.select("form", "intended")).toDF("form", "cluster")
     placed = spellings.join(clusters, "form", "left")

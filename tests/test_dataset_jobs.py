@@ -7,7 +7,7 @@ import pytest
 
 from portalyard.jobs import normalize
 from portalyard.operators.constraints import ConstraintError
-from portalyard.operators.datasets import dependencies, determinants, fragments, linkage, profiling, relations
+from portalyard.operators.datasets import cleaning, dependencies, determinants, fragments, linkage, profiling, relations
 from portalyard.sources.inputs import read_input
 from portalyard.sources.store import Store
 from tests.brute_force import relations as expected
@@ -174,6 +174,54 @@ def test_rare_repeats_of_columns_and_pairs_count_whatever_the_block_size(spark,
     assert_rows(determinants.proposed_dependencies(rows, block_cells), [("just enough", [1], 2), ("pair", [1, 2], 3)])
 
 
+@pytest.mark.parametrize("block_cells", [determinants.BLOCK_CELLS, 700])
+def test_the_smallest_determinants_equal_brute_force_with_dirty_rows_and_any_block_size(spark, block_cells):
+    pick, files = random.Random(5), {}
+    for number, dirt in enumerate([0, 0, 0.01, 0.03, 0.05, 0.08, 0.09, 0.1, 0.11]):
+        free = [[pick.randrange(n) for n in (6, 6, 6, 2, 3, 40)] for _ in range(500)]
+        clean = [[*row, sum(row[:3]) % 6, row[5] % 7, (row[3] + row[4] + row[0] + row[1]) % 2] for row in free]
+        files[str(number)] = [row[:6] + [9 if pick.random() < dirt else cell for cell in row[6:]] for row in clean]
+    wanted = [(path, *one) for path, own in files.items() for one in expected.smallest_determinants(own, 4)]
+    assert {("0", (0, 1, 2), 6), ("0", (5,), 7), ("0", (0, 1, 3, 4), 8)} <= set(wanted) and ("8", (5,), 7) not in wanted
+    rows = [(path, n, list(map(str, row))) for path, own in files.items() for n, row in enumerate(own, 1)]
+    rows = spark.createDataFrame(rows, "path string, record_no bigint, row_values array<string>")
+    assert_rows(determinants.proposed_dependencies(rows, block_cells), wanted)
+
+
+def test_cells_are_repaired_across_blocks_by_the_best_supported_proposal(table):
+    rows = [[f"P{n % 150}", f"D{n % 15}", f"Déjà {n % 15} Quay"] for n in range(1500)]
+    faults = (3, 2, None), (600, 2, "DÉJÀ 0 QUA"), (700, 2, "Déjà 10 Quai"), (9, 1, " "), (9, 2, None)
+    for number, cid, value in faults:
+        rows[number][cid] = value
+    tables = {"dataset_records": records("p/long-file.csv", "Parcel,District,Name", *rows)}
+    wanted = expected.repaired_cells(tables)
+    assert sorted((row[1], row[2], row[5]) for row in wanted) == [(4, 2, 1), (10, 1, 0), (10, 2, 0), (601, 2, 1)]
+    assert_rows(cleaning.repaired_cells(table("dataset_records", tables["dataset_records"])), wanted)
+
+
+def test_names_with_several_slips_or_a_dropped_word_link_when_the_row_agrees(table):
+    # The firms and licence numbers are made up. Each firm has a look-alike with two other letters and its own licence.
+    pick = random.Random(7)
+
+    def shortened(word):
+        at = pick.randrange(1, len(word))
+        return word[:at] + word[at + 1 :]
+
+    names = [["".join(pick.choices("abcdefghik", k=8)), "Plumbing", "Services"] for _ in range(100)]
+    names += [["yz" + name[2:], *trade] for name, *trade in names]
+    variants = [
+        lambda a, b, c: (shortened(a), shortened(b), c),
+        lambda a, b, c: (a, b),
+        lambda a, b, c: (shortened(a), c),
+    ]
+    register = [[" ".join(words), f"LIC-{n}", "active"] for n, words in enumerate(names)]
+    cases = [[" ".join(pick.choice(variants)(*words)), f"LIC-{n}", "active"] for n, words in enumerate(names)]
+    header = "Firm,No,State"
+    downloads = records("p/firm-list.csv", header, *register) + records("p/case-list.csv", header, *cases)
+    linked = rows_of(linkage.link_records(table("dataset_records", downloads)).select("entity_id", "record_no"))
+    assert len(linked) == 400 and len(set(linked)) == len({entity for entity, _ in linked}) == 200
+
+
 def test_linkage_lets_other_fields_settle_close_cases_and_drops_no_mention(table):
     # The firms, addresses and numbers are made up.
     register = [
