@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from portalyard.operators.documents.code_lists import check_code_lists
+from portalyard.operators.documents.code_lists import check_code_lists, decode_datasets
 from portalyard.operators.documents.layouts import (
     malformed_documents,
     parse_layouts,
@@ -42,3 +42,11 @@ def write_code_lists(documents: DataFrame, records: DataFrame, out: str) -> Stor
     store.replace_all(codes=check_code_lists(parsed, records), quarantine=malformed_documents(parsed))
     store.commit()
     return store
+
+
+def write_decoded_rows(documents: DataFrame, records: DataFrame, out: str) -> Store:
+    """:func:`write_code_lists`, and then all data rows with meanings in place of their codes as ``decoded``."""
+    store = write_code_lists(documents, records, out)
+    store.write("decoded", decode_datasets(store.read("codes"), records))
+    store.commit()
+    return store

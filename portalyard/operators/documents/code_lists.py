@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from portalyard.functions.paths import dataset_id
 from portalyard.functions.sql import exprs, matches
-from portalyard.operators.datasets.records import discover_datasets, value_rows
+from portalyard.operators.datasets.records import discover_datasets, picked_values, value_rows
 from portalyard.operators.documents.layouts import boxes_in_lines
 from portalyard.operators.joins import join_lookup, join_salted
 from portalyard.operators.ordering import first_per_key
@@ -69,3 +69,31 @@ def check_code_lists(parsed: DataFrame, records: DataFrame) -> DataFrame:
         "coalesce(n_rows, nvl2(own_path, 0, NULL)) AS n_rows",
         status,
     )
+
+
+def decode_datasets(codes: DataFrame, records: DataFrame) -> DataFrame:
+    """Every data row with the meanings of materialized :func:`check_code_lists` in place of its codes.
+
+    Of several lists with one code for a column, that of the least document wins. ``decoded_cids`` lists the columns
+    that were decoded, and ``undocumented_cids`` those whose lists all lack the row's value. Only the cells of columns
+    with lists are joined to the codes, so neither long lists nor a code that fills most rows burden one task.
+    """
+    used = codes.where("status = 'used'").select(*_LIST, "path", "cid", "code", "meaning")
+    meanings = materialize(first_per_key(used, ["path", "cid", "code"], _LIST).drop(*_LIST))
+    listed = meanings.groupBy("path").agg(*exprs("collect_set(cid) AS cids"))
+    datasets = materialize(discover_datasets(records).select("path", "n_columns").join(listed, "path", "left"))
+    coded, plain = (datasets.where(f"cids IS {test}") for test in ("NOT NULL", "NULL"))
+
+    picked = picked_values(records, coded.drop("n_columns"))
+    cells = picked.selectExpr("path", "record_no", "explode(picked) AS (cid, code)")
+    looked_up = join_lookup(cells.dropna(), meanings, ["path", "cid", "code"], "left", spread_by=["record_no"])
+    by_column = "sort_array(collect_list(struct(cid, meaning))) AS found"
+    found = looked_up.groupBy("path", "record_no").agg(*exprs(by_column))
+    rows = value_rows(records, coded).join(found, ["path", "record_no"], "left")
+    return rows.unionByName(value_rows(records, plain), allowMissingColumns=True).selectExpr(
+        "path",
+        "record_no",
+        "transform(row_values, (value, cid) -> coalesce(map_from_entries(found)[cid], value)) AS decoded_values",
+        "coalesce(filter(found, one -> one.meaning IS NOT NULL).cid, array()) AS decoded_cids",
+        "coalesce(filter(found, one -> one.meaning IS NULL).cid, array()) AS undocumented_cids",
+    )

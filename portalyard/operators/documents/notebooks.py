@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from portalyard.functions.json import is_json, parse_json
-from portalyard.functions.links import export_url, inline_links, linked_id, url_host
+from portalyard.functions.links import all_links, export_url, inline_links, linked_id, url_host
 from portalyard.functions.sql import exprs, let, literal, with_computed
 from portalyard.operators.catalog.changes import apply_changes
 from portalyard.operators.catalog.envelopes import with_members
@@ -33,15 +33,20 @@ def invalid_notebooks(notebooks: DataFrame) -> DataFrame:
     return invalid.selectExpr("notebook_id", "IF(body IS NULL, 'unreadable', 'bad_json') AS reason")
 
 
-def markdown_links(notebooks: DataFrame) -> DataFrame:
-    """``(notebook_id, pos, label, url, resource_id)`` for every link; ``resource_id`` is null for other pages."""
-    links = notebook_cells(notebooks).selectExpr("notebook_id", f"posexplode({inline_links('source')}) AS (pos, link)")
+def markdown_links(notebooks: DataFrame, inline_only: bool = True) -> DataFrame:
+    """``(notebook_id, pos, label, url, resource_id)`` for every link; ``resource_id`` is null for other pages.
+
+    Without ``inline_only``, reference-style links and autolinks count too.
+    """
+    found = (inline_links if inline_only else all_links)("source")
+    links = notebook_cells(notebooks).selectExpr("notebook_id", f"posexplode({found}) AS (pos, link)")
     return with_computed(links.selectExpr("notebook_id", "pos", "link.*"), "resource_id", linked_id("url"))
 
 
-def linked_resource_ids(notebooks: DataFrame) -> DataFrame:
+def linked_resource_ids(notebooks: DataFrame, inline_only: bool = True) -> DataFrame:
     """The :func:`markdown_links` that name a resource, with their ``host``. Repeated links stay."""
-    return markdown_links(notebooks).where("resource_id IS NOT NULL").selectExpr("*", f"{url_host('url')} AS host")
+    links = markdown_links(notebooks, inline_only)
+    return links.where("resource_id IS NOT NULL").selectExpr("*", f"{url_host('url')} AS host")
 
 
 def download_manifest(links: DataFrame, default_host: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portalyard.jobs.harvest import write_download_manifest, write_linked_dataset_report
-from portalyard.jobs.layouts import extract_layouts, write_code_lists
-from portalyard.operators.documents import dictionaries, layouts, notebooks
+from portalyard.jobs.layouts import extract_layouts, write_code_lists, write_decoded_rows
+from portalyard.operators.documents import blocks, dictionaries, layouts, notebooks
 from portalyard.sources.inputs import read_input, spread
 from portalyard.sources.scratch import scratch_folder
 
@@ -88,6 +88,11 @@ def pdf_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.pdf_lines(layouts.parse_layouts(_documents(spark, data_dir)))
 
 
+def pdf_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The blocks of text of every page in reading order, so that columns side by side do not interleave."""
+    return blocks.pdf_blocks(layouts.parse_layouts(_documents(spark, data_dir)))
+
+
 def pdf_field_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each data dictionary mentions the columns of its resource, and which it never mentions."""
     return layouts.pdf_field_mentions(_documents(spark, data_dir), _stored(spark, data_dir))
@@ -103,17 +108,27 @@ def unreadable_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionaries.unreadable_documents(_documents(spark, data_dir), _stored(spark, data_dir))
 
 
-def pdf_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code lists of all data dictionaries, and which codes the datasets use, leave unused or add."""
+def _all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = (
         read_input(spark, data_dir, source).withColumn("doc_id", F.struct(F.lit(source).alias("source"), "doc_id"))
         for source in ("layout_docs", "codebook_docs")
     )
+    return spread(first.union(second), "doc_id")
+
+
+def pdf_code_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code lists of all data dictionaries, and which codes the datasets use, leave unused or add."""
     records = read_input(spark, data_dir, "dataset_records")
-    store = write_code_lists(spread(first.union(second), "doc_id"), records, scratch_folder(spark, "codes"))
+    store = write_code_lists(_all_documents(spark, data_dir), records, scratch_folder(spark, "codes"))
     return store.read("codes").selectExpr("doc_id.*", "* EXCEPT (doc_id)")
 
 
+def decoded_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data row with each code replaced by its meaning from the data dictionaries."""
+    records = read_input(spark, data_dir, "dataset_records")
+    return write_decoded_rows(_all_documents(spark, data_dir), records, scratch_folder(spark, "codes")).read("decoded")
+
+
 def filled_column_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog's columns, with empty descriptions filled in from the data dictionaries."""
     return dictionaries.fill_descriptions(_stored(spark, data_dir), pdf_dictionary_tables(spark, data_dir))

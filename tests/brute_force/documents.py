@@ -178,6 +178,10 @@ def _lines(page):
         (_number(b, "top"), _number(b, "left"), order, value_of(_payload(b)), _text(b, "font"))
         for order, b in enumerate(_children([page], "text"))
     ]
+    return _in_lines(boxes)
+
+
+def _in_lines(boxes):
     lines = []
     for box in sorted(box for box in boxes if None not in box[:4]):
         if not lines or box[0] - lines[-1][-1][0] > 3:
@@ -233,3 +237,46 @@ def pdf_field_mentions(tables):
                 found = [pos for pos, words in boxes if phrase_starts(words, phrase)]
                 rows.append((row["doc_id"], column.number, row["resource_id"], column.name, len(found), at(found, 0)))
     return rows
+
+
+def _blocks(boxes):
+    """Of boxes ``(top, left, order, text, height, width)``, by trying a strip before each."""
+    strips = []
+    for axis in (0, 1):
+        for edge in {box[axis] for box in boxes} - {min(box[axis] for box in boxes)}:
+            strips.append((max(box[axis] + box[4 + axis] for box in boxes if box[axis] < edge) - edge, axis, edge))
+    minus_thickness, axis, edge = min(strips, default=(0, 0, 0))
+    if -minus_thickness < 20:
+        return [boxes]
+    return _blocks([box for box in boxes if box[axis] < edge]) + _blocks([box for box in boxes if box[axis] >= edge])
+
+
+def pdf_blocks(tables):
+    rows = []
+    for row, pages in _documents(tables):
+        numbered = grouped(enumerate(_children(pages, "text")), lambda item: item[1].parentNode)
+        for page_pos, page in enumerate(pages):
+            boxes = [
+                (_number(b, "top"), _number(b, "left"), order, value_of(_payload(b)))
+                + tuple(max(0, _number(b, name) or 0) for name in ("height", "width"))
+                for order, b in numbered[page]
+            ]
+            placed = [box for box in boxes if None not in box]
+            for block_no, lines in enumerate(map(_in_lines, _blocks(placed) if placed else [])):
+                text = "\n".join(" ".join(box[3] for box in line) for line in lines)
+                rows.append((row["doc_id"], page_pos, block_no, [box[2] for line in lines for box in line], text))
+    return rows
+
+
+def decoded_datasets(tables):
+    meanings, rows = {}, []
+    for *_, code, meaning, path, cid, _, _ in sorted(pdf_code_lists(tables), key=lambda row: row[:3]):
+        if meaning:
+            meanings.setdefault((path, cid), {}).setdefault(code, meaning)
+    for d in datasets(tables):
+        lists = [meanings.get((d.path, cid), {}) for cid in d.cids]
+        for number, row in d.values.items():
+            decoded = [cid for cid in d.cids if row[cid] in lists[cid]]
+            undocumented = [cid for cid in d.cids if lists[cid] and row[cid] and cid not in decoded]
+            rows.append((d.path, number, [own.get(one, one) for own, one in zip(lists, row)], decoded, undocumented))
+    return rows

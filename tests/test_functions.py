@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from portalyard.functions import cells, delimited, json, links, paths, text, times
+from portalyard.functions.links import all_links
 from portalyard.functions.sql import identifier, literal
 from portalyard.views import VIEWS, register_functions, register_views
 from tests.brute_force import terms
+from tests.comparing import assert_rows
 from tests.odd_rows import CELLS, WORDS
 
 in_batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -156,3 +158,13 @@ def test_views_and_functions_work_from_sql(spark, table, odd):
     assert tuple(row) == ("integer", ["ete", "2"], False, "a.b")
     assert spark.sql("SELECT * FROM catalog_columns WHERE array_contains(tokens(description), 'sqft')").count() > 0
     assert all(spark.table(view).count() > 0 for view in VIEWS)
+    searched = "text_matches(t, 'SQFT ete'), text_matches(t, '?'), highlight(t, 'ete'), highlight(t, 'sqft', '[', ']')"
+    found = spark.sql(f"SELECT {searched} FROM VALUES 'Été_sqft' AS one(t)")
+    assert_rows(found, [(True, False, "<b>Été</b>_sqft", "Été_[sqft]")])
+
+
+def test_reference_links_and_autolinks_are_found_on_request(spark):
+    text = "[a][1] <https://x.example/y> [b](u) ![c][1] [Two][] [two] [none] <b>\n\n"
+    text += "[1]: /one 'Title'\n [TWO]: <2>\n[1]: no"
+    found = [("a", "/one"), ("https://x.example/y",) * 2, ("b", "u"), ("Two", "2"), ("two", "2")]
+    assert_rows(spark.sql(f"SELECT {all_links('x')} FROM VALUES (?) AS one(x)", [text]), [(found,)])
