@@ -1,36 +1,31 @@
 """Topics of resources, by spherical k-means over the words of their names, descriptions and columns.
 
-The resources are cut into more clusters than there should be topics, and clusters that lean the same way are then
-merged. While that leaves too few clusters for each topic, one may hide in another's, and the number of clusters is
-doubled. So the data decides the number of topics. Words are hashed into a fixed number of dimensions, so the vocabulary
-stays a table of any size.
+The catalog is split recursively. One task fits each *branch* on a bounded sample: it cuts that into more clusters than
+there should be topics, and merges those that lean the same way. Their centres are sparse and stay a table, and a join
+places all of the branch's resources. A branch with more topics than one fit can tell apart is split again, and so are
+the resources that no centre reaches. So the data decides the number of topics, and nothing held in one place grows
+with it.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from functools import partial, reduce
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from portalyard.functions.sql import exprs
 from portalyard.functions.text import tokens
-from portalyard.operators.joins import join_lookup
+from portalyard.operators.graph import least_reachable
+from portalyard.operators.joins import join_lookup, join_salted
+from portalyard.operators.learning.centres import CENTRES, fit_centres
 from portalyard.operators.learning.features import resource_words
-from portalyard.operators.ordering import top_per_key
+from portalyard.operators.ordering import first_per_key, number_rows, top_per_key
 from portalyard.sources.scratch import materialize
 
-DIMENSIONS = 1 << 15
-FIRST_CLUSTERS = 32
-CLUSTERS_PER_TOPIC = 3
+SAMPLE_RESOURCES = 8192
+MAX_CLUSTERS = 256
 WORDS_PER_TOPIC = 8
-MIN_MERGE_COSINE = 0.3
-
-# The centres of clusters that are smaller on average are mostly chance, so doubling their number would tell nothing.
-MIN_CLUSTER_SIZE = 10
 
 # A word that is in the title for this share of its uses counts in full, and one that never is counts this little.
 _FULL_TITLE_SHARE, _UNTITLED_WEIGHT = 0.05, 0.05
@@ -53,73 +48,87 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
     return counted.where("n >= 2").selectExpr("word", f"{weight} AS weight", f"n / {n_documents} AS share")
 
 
-def _merge_alike(centres: np.ndarray, sizes: np.ndarray) -> list[int]:
-    """For each cluster, the larger one that it joins, or itself. Centres are compared as seen from the overall mean."""
-    sizes = sizes[: len(centres)]
-    leanings = centres - np.average(centres, axis=0, weights=sizes)
-    leanings /= np.linalg.norm(leanings, axis=1, keepdims=True).clip(min=1e-12)
-    similarity = leanings @ leanings.T
-    joins: dict[int, int] = {}
-    for cluster in np.argsort(-sizes, kind="stable").tolist():
-        alike = [larger for larger in joins if similarity[larger, cluster] >= MIN_MERGE_COSINE]
-        joins[cluster] = joins[max(alike, key=similarity[cluster].item)] if alike else cluster
-    return [joins[cluster] for cluster in range(len(centres))]
-
-
-def _cluster(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add each document's ``cluster``. Words that share a dimension share their mean weight."""
-    n_documents, weights = documents.count(), np.zeros(DIMENSIONS)
-    if not n_documents:
-        return documents.selectExpr("*", "0 AS cluster")
-    # For numbers, unlike for texts, HashingTF and SQL have the same hash function.
-    dimensions = vocabulary.groupBy(*exprs(f"pmod(hash(xxhash64(word)), {DIMENSIONS})"))
-    for dimension, weight in dimensions.agg(*exprs("sum(weight * share) / sum(share)")).collect():
-        weights[dimension] = weight
-    counter = HashingTF(numFeatures=DIMENSIONS, inputCol="numbers", outputCol="counts")
-    scaler = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="counts", outputCol="features")
-    numbered = documents.selectExpr("*", "transform(words, word -> xxhash64(word)) AS numbers")
-    vectors = scaler.transform(counter.transform(numbered))
-    for doubling in count():
-        k = FIRST_CLUSTERS << doubling
-        k_means = KMeans(k=k, distanceMeasure="cosine", seed=1, maxIter=30, tol=1e-3, predictionCol="cluster")
-        model = k_means.fit(vectors)
-        merged = _merge_alike(np.array(model.clusterCenters()), np.array(model.summary.clusterSizes))
-        if CLUSTERS_PER_TOPIC * len(set(merged)) <= k or k * MIN_CLUSTER_SIZE >= n_documents:
-            break
-    topic = f"array({', '.join(map(str, merged))})[cluster] AS cluster"
-    return model.transform(vectors).selectExpr(*documents.columns, topic)
+def _as_terms(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(resource_id, terms)``: each known ``word``, its ``weight`` in a unit vector, and its overall ``mean``."""
+    uses = documents.selectExpr("resource_id", "explode(words) AS word").groupBy("resource_id", "word").count()
+    scaled = "count * weight / sqrt(sum(pow(count * weight, 2)) OVER (PARTITION BY resource_id)) AS weight"
+    known = join_lookup(uses, vocabulary, ["word"], spread_by=["resource_id"])
+    weights = materialize(known.selectExpr("resource_id", "word", scaled))
+    means = weights.groupBy("word").agg((F.sum("weight") / max(1, documents.count())).alias("mean"))
+    described = join_lookup(weights, materialize(means), ["word"], spread_by=["resource_id"]).groupBy("resource_id")
+    return materialize(described.agg(F.expr("sort_array(collect_list(struct(word, weight, mean))) AS terms")))
+
+
+def _split(documents: DataFrame, sample_size: int, max_clusters: int) -> DataFrame:
+    """Move materialized ``(resource_id, terms, cluster)`` on to their clusters' parts, marked if those are ``open``."""
+    sizes = materialize(documents.groupBy("cluster").count())
+    sized = join_lookup(documents, sizes, ["cluster"], spread_by=["resource_id"])
+    sample = sized.where(f"pmod(xxhash64(resource_id, cluster), count) < {sample_size:d}").groupBy("cluster")
+    centres = materialize(sample.applyInArrow(lambda rows: fit_centres(rows, max_clusters), CENTRES))
+
+    terms = documents.selectExpr("resource_id", "cluster", "inline(terms)")
+    met = join_lookup(terms, centres, ["cluster", "word"], spread_by=["resource_id"])
+    cosine = F.expr("round(sum(weight * share), 9) AS cosine")
+    cosines = met.groupBy("resource_id", "centre", "part", "is_open").agg(cosine)
+    nearest = first_per_key(cosines, ["resource_id"], ["-cosine", "centre"])
+    placed = documents.join(nearest, "resource_id", "left")
+    moved = "xxhash64(cluster, part) AS cluster", "is_open IS NOT FALSE AS open"
+    return materialize(placed.selectExpr("resource_id", "terms", *moved))
+
+
+def _cluster(documents: DataFrame, sample_size: int, max_clusters: int) -> tuple[DataFrame, bool]:
+    """Add each document's ``cluster``, and tell whether it took several levels of branches."""
+    split, levels = partial(_split, sample_size=sample_size, max_clusters=max_clusters), []
+    branches = documents.selectExpr("*", "0L AS cluster")
+    while not levels or not branches.isEmpty():
+        levels.append(split(branches))
+        branches = levels[-1].where("open").drop("open")
+    return reduce(DataFrame.union, levels).where("NOT open").drop("open"), len(levels) > 1
 
 
 def _describe(assigned: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Number the clusters by falling size and name each by the words that are commoner in it than elsewhere."""
-    sizes = assigned.groupBy("cluster").agg(*exprs("count(*) AS topic_size", "min(resource_id) AS first"))
-    # There is only one row for each topic to number.
-    numbered = sizes.selectExpr(
-        "cluster", "topic_size", "row_number() OVER (ORDER BY topic_size DESC, first) - 1 AS topic_id"
-    )
-    uses = assigned.selectExpr("cluster", "explode(array_distinct(words)) AS word").groupBy("cluster", "word").count()
+    measures = exprs("count(*) AS topic_size", "struct(-count(*), min(resource_id)) AS place")
+    sizes = assigned.groupBy("cluster").agg(*measures)
+    numbered = number_rows(sizes, ["place"]).selectExpr("cluster", "topic_size", "int(i) AS topic_id")
+    uses = assigned.selectExpr("cluster", "explode(terms.word) AS word").groupBy("cluster", "word").count()
     typical = uses.join(numbered, "cluster").join(vocabulary, "word")
     by_merit = "weight * count * ln(count / topic_size / share) DESC, word"
     best = top_per_key(typical, ["cluster"], by_merit, WORDS_PER_TOPIC)
     topics = best.groupBy("cluster", "topic_id", "topic_size").agg(
         *exprs("sort_array(collect_list(struct(rank, word))).word AS topic_words")
     )
-    return topics.selectExpr("*", f"array_join(slice(topic_words, 1, {_WORDS_PER_NAME}), ', ') AS topic_name")
+    name = f"array_join(slice(topic_words, 1, {_WORDS_PER_NAME}), ', ') AS topic_name"
+    return materialize(topics.selectExpr("*", name))
+
+
+def _reunited(assigned: DataFrame, topics: DataFrame) -> DataFrame:
+    """Merge the parts of a topic that fell into different branches.
+
+    Each typical word points to the largest cluster that has it, and a cluster joins one to which half its words point.
+    """
+    words = topics.selectExpr("cluster", "topic_id", "explode(topic_words) AS word")
+    leaders = words.groupBy("word").agg(F.min_by("cluster", "topic_id").alias("leader"))
+    votes = join_salted(words, leaders, ["word"], spread_by=["cluster"]).groupBy("cluster", "leader").count()
+    merged = least_reachable(votes.where(f"2 * count >= {WORDS_PER_TOPIC}").drop("count")).toDF("cluster", "merged")
+    joined = join_lookup(assigned, merged, ["cluster"], "left", spread_by=["resource_id"])
+    return joined.selectExpr("resource_id", "terms", "coalesce(merged, cluster) AS cluster")
 
 
-def resource_topics(resources: DataFrame) -> DataFrame:
-    """Each resource with its topic's number, name, typical words and size; null if it shares no word with another."""
+def resource_topics(
+    resources: DataFrame, sample_size: int = SAMPLE_RESOURCES, max_clusters: int = MAX_CLUSTERS
+) -> DataFrame:
+    """Each resource with its topic's number, name, typical words and size; null if it shares no word with another.
+
+    One fit sees about ``sample_size`` resources and makes ``max_clusters`` at most. There may be any number of topics.
+    """
     name_words = f"{tokens('name')} AS name_words"
     documents = materialize(resource_words(resources).selectExpr("resource_id", "domain", "name", name_words, "words"))
     vocabulary = materialize(_vocabulary(documents))
-    uses = documents.selectExpr("resource_id", "explode(words) AS word")
-    telling = join_lookup(uses, vocabulary, ["word"], "semi", spread_by=["resource_id"])
-    reduced = telling.groupBy("resource_id").agg(*exprs("collect_list(word) AS words"))
-    # The first centres are drawn by position, so a fixed order makes the topics repeatable.
-    reduced = reduced.sortWithinPartitions("resource_id")
-
-    assigned = materialize(_cluster(materialize(reduced), vocabulary))
-    topics = materialize(_describe(assigned, vocabulary))
+    assigned, is_branched = _cluster(_as_terms(documents, vocabulary), sample_size, max_clusters)
+    if is_branched:
+        assigned = _reunited(assigned, _describe(assigned, vocabulary))
+    topics = _describe(assigned, vocabulary)
     placed = join_lookup(assigned.select("resource_id", "cluster"), topics, ["cluster"], spread_by=["resource_id"])
     return documents.join(placed, "resource_id", "left").select(
         "resource_id", "domain", "name", "topic_id", "topic_name", "topic_words", "topic_size"

@@ -75,17 +75,27 @@ def test_topics_follow_the_categories_that_they_never_saw(spark, large_sample):
     assert n_in_majority / sum(map(len, topics)) > 0.75
 
 
-def test_forty_planted_topics_are_recovered_also_from_words_that_no_title_has(table):
+def planted_topics(table, **options):
+    """Each resource's planted topic, of forty, and the one that is found."""
     pick, planted = random.Random(1), []
     for number in range(1600):
         words = " ".join(f"t{number % 40}w{pick.randrange(12)}" for _ in range(8))
         document = envelope(None, name=words) if number % 40 else envelope(None, description=words)
         planted.append((f"test-{number:04d}", None, json.dumps(document)))
-    found = resource_topics(table("stored_resources", rows("stored_resources", *planted))).collect()
-    pairs = {(int(row.resource_id[5:]) % 40, row.topic_id) for row in found}
+    found = resource_topics(table("stored_resources", rows("stored_resources", *planted)), **options).collect()
+    return [(int(row.resource_id[5:]) % 40, row.topic_id) for row in found]
+
+
+def test_forty_planted_topics_are_recovered_also_from_words_that_no_title_has(table):
+    pairs = set(planted_topics(table))
     assert len(pairs) == 40 == len({topic for _, topic in pairs} - {None})
 
 
+def test_more_topics_than_one_fit_has_clusters_are_found_in_branches(table):
+    largest = Counter(planted_topics(table, sample_size=400, max_clusters=8)).most_common(40)
+    assert [len(set(side)) for side in zip(*dict(largest))] == [40, 40] and sum(n for _, n in largest) > 0.95 * 1600
+
+
 @pytest.mark.parametrize(
     "names, n_topics", [(["alone"], 0), (["bus", "bus", "x"], 1), (["bus", "bus", "tree", "tree"], 2)]
 )
