@@ -5,6 +5,7 @@ import inspect
 import pkgutil
 import re
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 from typing import get_args
 
@@ -12,8 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard import plans
 from portalyard.functions.paths import RESOURCE_ID
+from portalyard.jobs import archive as archives
 from portalyard.jobs import backup as backups
-from portalyard.jobs import catalog, datasets, harvest, ingest, layouts, load, merge, models, normalize, typed_tables
+from portalyard.jobs import (
+    catalog,
+    datasets,
+    harvest,
+    ingest,
+    layouts,
+    load,
+    mapping,
+    merge,
+    models,
+    normalize,
+    typed_tables,
+)
+from portalyard.jobs.range_backup import repair_backup
 from portalyard.jobs.raw_inputs import import_folder, is_table, open_input
 from portalyard.jobs.search import answer_requests, search_catalog, search_catalog_resources
 from portalyard.operators.catalog.crawls import current_files
@@ -24,6 +39,7 @@ from portalyard.sources.inputs import read_input, stream_input
 from portalyard.sources.store import Store
 from portalyard.streaming import catalog as catalog_feeds
 from portalyard.streaming.feeds import follow
+from portalyard.streaming.lag import change_sightings, keep_first_sightings
 from portalyard.streaming.profile import count_cell_types
 
 _USAGE_NOTE = "An input that ends in .parquet is read as a table, any other as a folder of downloaded files."
@@ -130,6 +146,22 @@ def _ingest(spark: SparkSession, files: str, out: str, flat: bool = False) -> St
     return ingest.ingest_folder(spark, files, out, recursive=not flat)
 
 
+@_command("archive")
+def _archive(spark: SparkSession, files: str, out: str, crawl_no: int = 1) -> Store:
+    """Add a table of crawls, or a folder as one crawl, to an archive that stores each piece of content once."""
+    if is_table(files):
+        return archives.archive_crawls(open_input(spark, "crawl_files", files), out)
+    store = Store(spark, out)
+    archives.archive_crawl(store, ingest.Crawl.of_folder(spark, files), crawl_no)
+    return store
+
+
+@_command("restore")
+def _restore(spark: SparkSession, archive: str, folder: str, crawl_no: int = 1) -> str:
+    """Write one crawl's files from an archive into a folder, verified byte for byte."""
+    return f"{archives.restore_folder(Store(spark, archive), crawl_no, folder)} files restored"
+
+
 @_command("load")
 def _load(spark: SparkSession, files: str, out: str, namespace: str | None = None, strict: bool = False) -> Store:
     """Load catalog files into validated tables with full-text indexes."""
@@ -216,6 +248,12 @@ def _backup(spark: SparkSession, namespace: str, destination: str, attach_as: st
     return store
 
 
+@_command("repair-backup")
+def _repair_backup(spark: SparkSession, table: str, backup: str, key: str = "resource_id") -> DataFrame:
+    """Verify the backup of a Parquet table, or create it, and copy only the key ranges that differ."""
+    return repair_backup(spark.read.parquet(table), key.split(","), backup).read("differences")
+
+
 @_command("define-tables")
 def _define_tables(spark: SparkSession, resources: str, routes: str, out: str) -> Store:
     """Write a typed table definition for every eligible resource."""
@@ -237,24 +275,30 @@ def _load_tables(spark: SparkSession, downloads: str, resources: str, out: str)
 
 
 @_command("map")
-def _map(spark: SparkSession, folder: str, out: str) -> Store:
-    """Register the CSV and TSV datasets of a folder, to be queried in place."""
-    return datasets.map_folder(spark, folder, out)
+def _map(spark: SparkSession, folder: str, out: str, detect: bool = False, encoding: str | None = None) -> Store:
+    """Register the CSV and TSV datasets of a folder, to be queried in place. Mapping again adds what is new."""
+    return mapping.map_folder(spark, folder, out, detect, encoding)
 
 
 @_command("open")
-def _open(spark: SparkSession, store: str, dataset: str, numbers: bool = False) -> DataFrame:
+def _open(spark: SparkSession, store: str, dataset: str, typed: bool = False) -> DataFrame:
     """Show a dataset that 'map' registered, by its path or table name."""
-    return datasets.open_dataset(Store(spark, store), dataset, numbers=numbers)
+    return mapping.open_dataset(Store(spark, store), dataset, typed=typed)
 
 
 @_command("sql")
-def _sql(spark: SparkSession, store: str, statement: str) -> DataFrame:
-    """Run SQL over the datasets that 'map' registered, by their table names, with numeric cells as numbers."""
-    datasets.register_datasets(Store(spark, store), *set(re.findall(f"vsv_{RESOURCE_ID}", statement)))
+def _sql(spark: SparkSession, store: str, statement: str, text: bool = False) -> DataFrame:
+    """Run SQL over the datasets that 'map' registered. Unless --text is given, a cell x has x.number and x.text."""
+    mapping.attach_datasets(spark, store, re.findall(rf"vsv_{RESOURCE_ID}(?:_\d+)?", statement), typed=not text)
     return spark.sql(statement)
 
 
+@_command("detect")
+def _detect(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Read delimited files of unknown delimiter and encoding, and show those that are doubtful."""
+    return mapping.load_unknown_files(spark, folder, out).read("doubtful")
+
+
 @_command("profile")
 def _profile(spark: SparkSession, downloads: str, out: str, columns: int = LEADING_COLUMNS) -> Store:
     """Count the rows of every dataset by the cell types of its first columns."""
@@ -286,6 +330,13 @@ def _code_lists(spark: SparkSession, documents: str, downloads: str, out: str) -
     return layouts.write_code_lists(open_input(spark, "layout_docs", documents), records, out)
 
 
+@_command("decode")
+def _decode(spark: SparkSession, documents: str, downloads: str, out: str) -> Store:
+    """Write every data row with its codes replaced by their meanings from the data dictionaries."""
+    records = open_input(spark, "dataset_records", downloads)
+    return layouts.write_decoded_rows(open_input(spark, "layout_docs", documents), records, out)
+
+
 @_command("train-categories")
 def _train_categories(spark: SparkSession, resources: str, out: str) -> DataFrame:
     """Train and save the model that suggests categories, and show its held-out accuracy."""
@@ -301,22 +352,26 @@ def _train_types(spark: SparkSession, downloads: str, resources: str, out: str)
 
 @_command("follow")
 def _follow(spark: SparkSession, feed: str, data_dir: str, out: str, interval: str | None = None) -> Store:
-    """Keep a table current from a live feed: ingest, changes, alerts, counts or types."""
+    """Keep a table current from a live feed: ingest, changes, alerts, counts, types or lags."""
+    stream = partial(stream_input, spark, data_dir)
     if feed == "changes":
         if "resources" not in catalog.open_catalog(spark, out):
             catalog.store_catalog(read_input(spark, data_dir, "stored_resources"), out)
-        source, merge_batch = "resource_changes", catalog_feeds.apply_change_batch
+        rows, merge_batch = stream("resource_changes"), catalog_feeds.apply_change_batch
     elif feed == "alerts":
-        source, merge_batch = "resource_changes", catalog_feeds.alerting(read_input(spark, data_dir, "search_requests"))
+        requests = read_input(spark, data_dir, "search_requests")
+        rows, merge_batch = stream("resource_changes"), catalog_feeds.alerting(requests)
     elif feed == "counts":
-        source, merge_batch = "resource_changes", catalog_feeds.count_changes
+        rows, merge_batch = stream("resource_changes"), catalog_feeds.count_changes
     elif feed == "ingest":
-        source, merge_batch = "crawl_files", catalog_feeds.ingest_files
+        rows, merge_batch = stream("crawl_files"), catalog_feeds.ingest_files
     elif feed == "types":
-        source, merge_batch = "dataset_records", count_cell_types
+        rows, merge_batch = stream("dataset_records"), count_cell_types
+    elif feed == "lags":
+        rows, merge_batch = change_sightings(stream("resource_changes"), stream("crawl_files")), keep_first_sightings
     else:
         raise SystemExit(f"There is no feed {feed}.")
-    follow(stream_input(spark, data_dir, source), out, merge_batch, interval).awaitTermination()
+    follow(rows, out, merge_batch, interval).awaitTermination()
     return Store(spark, out)
 
 

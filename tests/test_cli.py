@@ -52,7 +52,7 @@ def test_from_downloads_to_a_table_and_a_profile(run, tmp_path):
     downloads = put_files(tmp_path / "downloads", {"a/aaaa-0001.csv": b"Area,Use\n1.5,Shop\n"})
     run("map", downloads, tmp_path / "out")
     assert "Shop" in run("open", tmp_path / "out", "vsv_aaaa-0001")
-    assert "3.0" in run("sql", tmp_path / "out", "SELECT 2 * Area FROM `vsv_aaaa-0001`")
+    assert "3.0" in run("sql", tmp_path / "out", "SELECT 2 * Area.number FROM `vsv_aaaa-0001`")
     assert "profile, quarantine, registry" in run("profile", downloads, tmp_path / "out", "--columns", 2)
     assert "real,text" in run("show", tmp_path / "out", "profile")
 
@@ -92,6 +92,9 @@ def test_imported_crawls_can_be_queried(run, tmp_path):
         ("links", ["notebooks.parquet", "host"], "manifest, quarantine"),
         ("link-report", ["notebooks.parquet", "dataset_records.parquet"], "missing, report"),
         ("ingest", ["crawl_files.parquet"], "blobs"),
+        ("archive", ["crawl_files.parquet"], "files, pieces"),
+        ("repair-backup", ["stored_resources.parquet"], "difference"),
+        ("decode", ["codebook_docs.parquet", "dataset_records.parquet"], "codes, decoded"),
         ("store", ["stored_resources.parquet"], "resource_index"),
         ("refresh", ["dataset_records.parquet", "stored_resources.parquet", "crawl_files.parquet"], "manifest, plan"),
         ("define-tables", ["stored_resources.parquet", "schema_routes.parquet"], "definitions"),
