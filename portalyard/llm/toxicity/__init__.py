@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from portalyard.llm.batches import map_texts, slices, whole_text, with_fields
-from portalyard.llm.findings import DOCUMENT_KEY, document_key
+from portalyard.llm.findings import DOCUMENT_KEY, document_key, id_number
 from portalyard.llm.logistic import fit_logistic, sigmoid
 from portalyard.llm.toxicity.label_model import LabelModel, fit_label_model
 from portalyard.llm.toxicity.terms import CueFinder, word_cues
@@ -33,7 +33,6 @@ SAMPLE_BYTES = 12 << 20
 
 _MINED_LEXICONS = 5
 _MAX_VOTERS = 63
-_MAX_CUES = 20_000
 _MIN_TOXIC_TEXTS, _MIN_PRECISION = 3, 0.5
 
 
@@ -78,7 +77,7 @@ def fit_toxicity(
     """
     texts = spread(documents.select(*document_key(), whole_text().alias("text")))
     given = texts.selectExpr("doc_id", "0 AS toxic").limit(0) if labels is None else labels
-    known = given.groupBy("doc_id").agg(F.expr("max(int(int(toxic) != 0)) AS toxic"))
+    known = given.where("doc_id IS NOT NULL").groupBy(id_number()).agg(F.expr("max(int(int(toxic) != 0)) AS toxic"))
     sized = texts.select(*DOCUMENT_KEY, F.octet_length("text").alias("size")).join(known, "doc_id", "left")
     firsts = (F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     distinct = materialize(sized.groupBy("text_hash", "size").agg(*firsts))
@@ -137,9 +136,7 @@ def _telling_cues(texts: pa.ChunkedArray, targets: np.ndarray) -> np.ndarray:
         total += np.bincount(index, minlength=len(cues))
     # The sample has more toxic texts than the corpus, so a cue must lead well beyond that share.
     share = targets.sum() / max(1, len(targets))
-    lead = toxic - total * (share + _MIN_PRECISION * (1 - share))
-    best = np.argsort(-lead, kind="stable")[:_MAX_CUES]
-    return np.sort(cues[best[lead[best] > 0]])
+    return cues[toxic > total * (share + _MIN_PRECISION * (1 - share))]
 
 
 def _voters(

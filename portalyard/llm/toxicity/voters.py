@@ -31,7 +31,6 @@ _LEAST_HITS = (1, 2, 3)
 
 # A mined cue must explain this many more toxic texts, which no earlier one does, than it has clean ones.
 _MIN_GAIN = 2
-_MAX_MINED_CUES = 200
 
 # A word is suspect if it has this many toxic texts for each clean one.
 _SUSPECT_ODDS = 5
@@ -69,7 +68,7 @@ def mine_lexicons(found: Cues, candidates: np.ndarray, toxic: np.ndarray, n_cove
         seen = texts % n_covers != fold
         cost = np.bincount(cues[seen & ~toxic[texts]], minlength=len(candidates))
         open_texts, open_cues, chosen = texts[seen & toxic[texts]], cues[seen & toxic[texts]], []
-        while len(open_cues) and len(chosen) < _MAX_MINED_CUES:
+        while len(open_cues):
             gain = np.bincount(open_cues, minlength=len(candidates)) - cost
             if gain.max() < _MIN_GAIN:
                 break

@@ -1,16 +1,22 @@
 """Weakly supervised toxicity scores. The abusive texts here are made up for the tests."""
 
+import math
 import random
+import re
+import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from portalyard.llm import queries
+from portalyard.llm.hashing import ALPHANUMERIC, mix, words
 from portalyard.llm.toxicity import fit_toxicity
 from portalyard.llm.toxicity.label_model import fit_label_model
+from portalyard.llm.toxicity.voters import PATTERNS
 from portalyard.sources.scratch import materialize
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 from tests.llm.corpora import documents, prose
 
 
@@ -55,6 +61,35 @@ def test_held_out_labels_change_no_score(spark, small_corpus, tmp_path):
     assert scores[0] == scores[1]
 
 
+def plain_cues(text):
+    """Each word and each stem of four to eight bytes, once for each of its first three occurrences."""
+    found = re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode())
+    stems = [int.from_bytes(word[:n], "little") for word in found for n in range(4, min(9, len(word)))]
+    hashed = mix(np.array(stems, np.uint64)), words(pa.array(found, pa.binary()), ALPHANUMERIC).hashes.values
+    terms = Counter(2 * (value >> 21) + is_word for is_word, own in enumerate(hashed) for value in own.tolist())
+    return {4 * term + level for term, n in terms.items() for level in range(min(n, 3))}
+
+
+def test_the_report_equals_scoring_each_text_by_hand(spark, corpus, monkeypatch):
+    def recorded(*arguments):
+        models.append(fit_toxicity(*arguments))
+        return models[-1]
+
+    models, expected = [], []
+    monkeypatch.setattr(queries, "fit_toxicity", recorded)
+    scored, (model,) = queries.toxicity_scores(spark, corpus.folder), models
+    lexicons = [set(cues.tolist()) for cues in model.voters._lexicons.values()]
+    for doc_id, text in corpus.documents:
+        cues = plain_cues(text)
+        votes = [len(cues & lexicon) >= least for lexicon in lexicons for least in (1, 2, 3)]
+        votes += [bool(re.search(pattern, text, re.ASCII)) for pattern in PATTERNS.values()]
+        features = [cue in cues for cue in model.cues.tolist()] + votes
+        score = 1 / (1 + math.exp(-model.bias - math.fsum(model.weights[features])))
+        expected.append((doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 0, score, int(score >= 0.5)))
+    assert 0 < sum(row[-1] for row in expected) < len(expected) / 2
+    assert_rows(scored, expected)
+
+
 def test_held_out_precision_and_recall(spark, large_corpus):
     labels = dict(large_corpus.rows("labels", "doc_id", "toxic"))
     scored = queries.toxicity_scores(spark, large_corpus.folder).collect()
