@@ -9,7 +9,7 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import batched, islice
+from itertools import batched, compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,19 @@ from portalyard.llm.batches import arrow_type, map_texts, with_fields
 from portalyard.llm.findings import merge_spans
 from portalyard.llm.logistic import sigmoid
 from portalyard.llm.pii.boosting import BoostedTrees, fit_calibration, fit_trees, least_threshold
-from portalyard.llm.pii.candidates import ANY_SIGN, CERTAIN_KINDS, LEARNED_KINDS, Span, certain_spans, propose
+from portalyard.llm.pii.candidates import (
+    ANY_SIGN,
+    CERTAIN_KINDS,
+    GENERATORS,
+    LEARNED_KINDS,
+    Span,
+    certain_spans,
+    propose,
+)
 from portalyard.llm.pii.examples import made_up_examples
 
 KINDS = (*CERTAIN_KINDS, *LEARNED_KINDS)
-MAX_EXAMPLES = 6_000
+MAX_EXAMPLES = 9_000
 
 _CALIBRATED_EVERY = 4
 _SCORED_TOGETHER = 10_000
@@ -47,7 +55,12 @@ class Detector:
         """Each text's spans by start and then in the order of :data:`KINDS`. Only certain ones can overlap."""
         numbers = pc.indices_nonzero(pc.match_substring_regex(texts, ANY_SIGN))
         suspects = dict(zip(numbers.to_pylist(), texts.take(numbers).to_pylist()))
-        proposals = ((number, *proposal) for number, text in suspects.items() for proposal in propose(text))
+        signs = zip(*(pc.match_substring_regex(texts.take(numbers), one.sign).to_pylist() for one in GENERATORS))
+        proposals = (
+            (number, *proposal)
+            for (number, text), has_sign in zip(suspects.items(), signs)
+            for proposal in propose(text, list(compress(GENERATORS, has_sign)))
+        )
         accepted: dict[int, list[tuple[float, Span]]] = {number: [] for number in suspects}
         for batch in batched(proposals, _SCORED_TOGETHER):
             probabilities = self.probabilities(np.array([features for _, _, features in batch], float))

@@ -9,7 +9,7 @@ import ipaddress
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import regex
@@ -25,11 +25,8 @@ class Span(NamedTuple):
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
 
-# Only a text with a match of this RE2 pattern can have a span of any kind.
-ANY_SIGN = (
-    r"(?i)[0-9@]|\b(?:at|dot)[\])}]| dot | at [a-z0-9-]+\.[a-z0-9-]|:[a-f]{0,4}:"
-    r"|(?:key|token|secret|pass(?:word|wd)?)\W{0,2}[=:]"
-)
+_CAPITAL, _SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
+_CREDENTIAL = r"(?i:key|token|secret|pass(?:word|wort|wd|phrase|code|e)?|pwd|pin|contraseña)[\"' ]{0,2}(?:[=:]|\bis )"
 
 _LOCAL_PART_BACKWARDS = regex.compile(r"(?r)[A-Za-z0-9._%+-]+")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -95,25 +92,68 @@ def certain_spans(text: str) -> list[Span]:
 
 
 class Generator(NamedTuple):
-    """Proposes the first group of each match of a loose ``pattern``. ``is_valid`` is only a feature, not a filter."""
+    """Proposes the first group of each match of a loose ``pattern``. ``is_valid`` is only a feature, not a filter.
+
+    Only texts with a match of ``sign``, an RE2 pattern that is much faster to search for, can have one of ``pattern``.
+    """
 
     kind: str
     pattern: re.Pattern
     is_valid: Callable[[str], bool]
+    sign: str = "[0-9]"
 
 
 _AT, _DOT = r"(?: ?[\[({]at[\])}] ?| at | @ )", r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 # How widely used services begin their access keys.
 _KEY_PREFIXES = ("AKIA", "ghp_", "sk-", "sk_", "xoxb-", "AIza")
 
+# Forms of address, the words that stand for a street, and the months, in English, German, French and Spanish.
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Madame Monsieur Sr Sra Señor Señora".split()
+STREET_WORDS = (
+    "street st road rd avenue ave lane ln drive court place way boulevard blvd close terrace crescent square"
+    " straße strasse str weg platz gasse allee rue chemin calle avenida plaza paseo"
+).split()
+MONTHS = (
+    "January February March April May June July August September October November December"
+    " Januar Februar März Mai Juni Juli Oktober Dezember"
+    " janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+    " enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+).split()
+
+_NAME = rf"(?:{_CAPITAL}['’]|Ma?c)?{_CAPITAL}{_SMALL}++(?:-{_CAPITAL}{_SMALL}++)?"
+_FULL_NAME = rf"{_NAME}(?: {_CAPITAL}\.| von| van| de| del| da)? {_NAME}"
+_NAMES, _HOUSE = rf"{_NAME}(?:[ -]{_NAME}){{0,3}}", r"\d{1,5}[A-Za-z]?"
+_TWO_NAMES = rf"{_CAPITAL}{_SMALL}+ (?:[a-z]{{2,3}} )?{_CAPITAL}"
+_TITLE, _STREET = rf"(?:{'|'.join(TITLES)})\.? ", f"(?i:{'|'.join(STREET_WORDS)})"
+_STREET_FIRST = rf"{_STREET}(?: (?:de|du|des|del|la|los|las))*+ (?:[ld]['’])?"
+_TOWN = rf"(?:, (?:\d{{4,5}} )?{_NAME}(?: {_NAME})?)?"
+_MONTH = rf"(?i:{'|'.join(dict.fromkeys(month[:3] for month in MONTHS))})\w{{0,7}}\.?"
+_DAY, _YEAR = r"\d\d?(?:st|nd|rd|th|er|\.)?", r"(?:1[89]|20)\d\d"
+
+
+def _has_only_names(text: str) -> bool:
+    words = text.lower().split()
+    return all(announcing.isdisjoint(words) for announcing in _CONTEXT_SETS) and not _names_a_street(text)
+
+
+def _names_a_street(text: str) -> bool:
+    return any(word in STREET_WORDS or word.endswith(_STREET_ENDINGS) for word in _WORD.findall(text.lower()))
+
+
 # A pattern inside a lookahead is tried at every start, so its proposals may overlap.
 GENERATORS = (
     Generator(
         "spelled_email",
         re.compile(rf"(?ai)(?<![\w.+-])([\w.+-]{{1,64}}+{_AT}[a-z0-9-]{{1,63}}+(?:{_DOT}[a-z0-9-]{{2,63}}+){{1,4}})"),
         lambda text: text.lower().endswith(("com", "org", "net", "edu", "gov", "de", "fr", "es", "uk", "io")),
+        r"(?i:@|\b(?:at|dot)[\])}]| dot | at [a-z0-9-]+\.[a-z0-9-])",
+    ),
+    Generator(
+        "ipv6",
+        re.compile(r"(?ai)(?<![\w:])([0-9a-f]{0,4}+(?::[0-9a-f]{0,4}+){2,7})(?![\w:])"),
+        _is_ipv6,
+        ":[0-9A-Fa-f]{0,4}:",
     ),
-    Generator("ipv6", re.compile(r"(?ai)(?<![\w:])([0-9a-f]{0,4}+(?::[0-9a-f]{0,4}+){2,7})(?![\w:])"), _is_ipv6),
     Generator(
         "card_like",
         re.compile(r"(?a)(?<![\w.])(?=(\d{13,19}|\d{4}([ .-])\d{4}\2\d{4}\2\d{4}|\d{4}([ .-])\d{6}\3\d{5})(?!\w))"),
@@ -137,10 +177,37 @@ GENERATORS = (
     ),
     Generator(
         "secret",
-        re.compile(r"""(?ai)(?:key|token|secret|pass(?:word|wd)?)["' ]{0,2}[=:] ?["']([^\s"']{6,200}+)["']"""),
+        re.compile(rf"""{_CREDENTIAL} ?["']?([^\s"']*[^\s"'.,;])"""),
         lambda text: text.startswith(_KEY_PREFIXES),
+        _CREDENTIAL,
+    ),
+    Generator("name", re.compile(rf"(?<![\w'’-])(?=({_FULL_NAME})\b)"), _has_only_names, _TWO_NAMES),
+    Generator("name", re.compile(rf"(?<![\w'’-])(?=({_NAME} {_FULL_NAME})\b)"), _has_only_names, _TWO_NAMES),
+    Generator("name", re.compile(rf"\b{_TITLE}({_NAME})\b"), _has_only_names, _TITLE),
+    Generator(
+        "address",
+        re.compile(rf"(?<![\w.,-])({_HOUSE},? (?:{_STREET_FIRST})?{_NAMES}{_TOWN})"),
+        _names_a_street,
+        rf"{_HOUSE},? (?:{_CAPITAL}|{_STREET} )",
+    ),
+    Generator(
+        "address",
+        re.compile(rf"(?<![\w-])(?={_CAPITAL})(?=((?:{_STREET_FIRST})?{_NAMES}\.?,? {_HOUSE}\b{_TOWN}))"),
+        _names_a_street,
+        rf"{_CAPITAL}{_SMALL}+\.?,? [0-9]",
+    ),
+    Generator(
+        "birth_date",
+        re.compile(
+            rf"\b(?=[\dA-Z])(\d{{1,4}}[-./]\d\d?[-./]\d{{1,4}}"
+            rf"|(?:{_DAY} (?:de |of )?{_MONTH}|{_MONTH} {_DAY}),? (?:de )?{_YEAR})\b"
+        ),
+        lambda text: bool(re.search(_YEAR, text)),
+        rf"\d[-./]\d\d?[-./]\d| {_YEAR}",
     ),
 )
+# Only a text with a match of this RE2 pattern can have a span of any kind.
+ANY_SIGN = "|".join(dict.fromkeys(generator.sign for generator in GENERATORS))
 LEARNED_KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
 # Words that announce a kind of data, or a harmless number, in English, German, French and Spanish.
@@ -151,24 +218,33 @@ CONTEXT_WORDS = {
     "phone": "phone tel call mobile cell fax telefon handy téléphone portable teléfono móvil",
     "person": "ssn social security taxpayer",
     "bank": "iban account bank transfer konto compte cuenta",
-    "secret": "key apikey token secret password passwd bearer passwort contraseña",
+    "secret": "key apikey token secret password passwd passphrase passcode pass pwd pin bearer"
+    " passwort passe contraseña",
+    "title": " ".join(TITLES).lower(),
+    "name": "name named dear patient customer employee applicant tenant signed sincerely regards attn nom nombre",
+    "birth": "born birth birthday birthdate dob geboren geb geburtsdatum né née naissance nacido nacida nacimiento",
     "harmless": "order invoice isbn serial tracking ref part version build commit sha md5 checksum total id date page",
 }
 
 _CONTEXT_SETS = [frozenset(words.split()) for words in CONTEXT_WORDS.values()]
 _CONTEXT_CHARACTERS, _NEAR_WORDS = 48, 3
-_SHORTEST = 7
+_STREET_ENDINGS = ("straße", "strasse", "str", "weg", "platz", "gasse", "allee")
 _WORD, _DIGIT_RUN = re.compile(r"[^\W_]+"), re.compile("[0-9]+")
+_NAME_BEFORE, _NAME_AFTER = re.compile(rf"{_NAME} \Z"), re.compile(f" {_NAME}")
+# An address, a birth date, an e-mail address or a phone number, as they follow a person's name.
+_PARTICULARS_AFTER = re.compile(
+    rf",? [(<]?(?:(?i:{CONTEXT_WORDS['birth'].replace(' ', '|')})\b|[\w.+-]+@|\+\d)"
+    rf"|[,\n] ?(?=[^,\n]*(?:, )?\d)[^,\n]*?(?:\b{_STREET}|{'|'.join(_STREET_ENDINGS)})\b"
+)
 _DATE = re.compile(r"(?:19|20)\d\d[-./][01]?\d[-./][0-3]?\d|[0-3]?\d[-./][0-3]?\d[-./](?:19|20)\d\d")
 
 
-def propose(text: str) -> Iterator[tuple[Span, list[float]]]:
+def propose(text: str, generators: Sequence[Generator] = GENERATORS) -> Iterator[tuple[Span, list[float]]]:
     """Every generator's spans, each with its features."""
-    for generator in GENERATORS:
+    for generator in generators:
         for match in generator.pattern.finditer(text):
-            if len(match[1]) >= _SHORTEST:
-                span = Span(generator.kind, *match.span(1))
-                yield span, [*_format_features(match[1], generator), *_context_features(text, span)]
+            span = Span(generator.kind, *match.span(1))
+            yield span, [*_format_features(match[1], generator), *_context_features(text, span)]
 
 
 def _format_features(value: str, generator: Generator) -> list[float]:
@@ -186,6 +262,7 @@ def _format_features(value: str, generator: Generator) -> list[float]:
         max(runs),
         int(digits_of(value)[:1] or -1),
         sum(map(str.isupper, value)) / len(value),
+        value.isalpha(),
         *map(value.count, " -._("),
         any(bracket in value for bracket in "[({"),
         -sum(share * math.log2(share) for share in shares),
@@ -195,7 +272,7 @@ def _format_features(value: str, generator: Generator) -> list[float]:
 
 def _context_features(text: str, span: Span) -> list[float]:
     before = text[max(0, span.start - _CONTEXT_CHARACTERS) : span.start]
-    after = text[span.end : span.end + 2]
+    after = text[span.end : span.end + _CONTEXT_CHARACTERS]
     words = _WORD.findall(before.lower())[-_NEAR_WORDS:]
     return [
         *(not announcing.isdisjoint(words) for announcing in _CONTEXT_SETS),
@@ -203,5 +280,9 @@ def _context_features(text: str, span: Span) -> list[float]:
         before.rstrip("'\" ").endswith(("=", ":")),
         before.endswith("/"),
         any(map(str.isdigit, before[-2:])),
-        any(map(str.isdigit, after)),
+        any(map(str.isdigit, after[:2])),
+        any(not announcing.isdisjoint(words[-1:]) for announcing in _CONTEXT_SETS),
+        bool(_NAME_BEFORE.search(before)),
+        bool(_NAME_AFTER.match(after)),
+        bool(_PARTICULARS_AFTER.match(after)),
     ]

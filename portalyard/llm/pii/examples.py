@@ -7,13 +7,24 @@ import re
 import string
 from collections.abc import Iterator
 
-from portalyard.llm.pii.candidates import CONTEXT_WORDS, Span, digits_of, iban_remainder, passes_luhn
+from portalyard.llm.pii.candidates import (
+    CONTEXT_WORDS,
+    MONTHS,
+    STREET_WORDS,
+    TITLES,
+    Span,
+    digits_of,
+    iban_remainder,
+    passes_luhn,
+)
 
 # In a shape, each of these signs stands for one random character.
 _SIGNS = {
     "#": string.digits,
     "%": "23456789",
     "~": string.ascii_lowercase,
+    "=": string.ascii_uppercase,
+    "!": "!$%&*?_+#@",
     "^": string.ascii_uppercase + string.digits,
     "&": "0123456789abcdef",
     "*": string.ascii_letters + string.digits,
@@ -56,6 +67,40 @@ _HARMLESS = [
     "~~~~ at ##.##", "9##-00-####", "3##.###.###.###", "##.###.9##.##",
 ]
 
+# Values that only a phrase around them can tell from ordinary words, and the words that such phrases are built from.
+_PARTS = {
+    "name": ["=~~~ =~~~~~", "=~~~~~ =~~", "=~~ =. =~~~~~~", "=~~~~ =~~~-=~~~~", "=~~~~ =~~~ =~~~~~~", "=~~~ von =~~~~"],
+    "surname": ["=~~", "=~~~~", "=~~~~~~~", "=~~~-=~~~~"],
+    "words": ["=~~ =~~~~~", "=~~~~~~~ =~~~~~~", "=~~~~~ =~~~ =~~~~~~", "=~~ =~~~"],
+    "address": ["%# {road}", "% {road}, {surname}", "%### {words} {Street}", "%~ {road}", "{surname}straße %#"]
+    + ["{surname}weg %, ##### {surname}", "%# rue de la {surname}, ##### {surname}", "Calle {surname}, %#"],
+    "road": ["{surname} {Street}"],
+    "birth_date": ["% {month} 19##", "{month} 1#, 19##", "1#. {month} 20##", "1#.0%.19##", "19##-0%-1#", "0%/2#/##"],
+    "secret": ["=~#~~#~~~!~", "~~~~~~#", "=~~~~~####!", "**#*****", "~!~~~#~~", "~~~~-~~~~~-~~~~~~", "#" + "*" * 250],
+    "word": ["~~~", "~~~~~~", "~~~~~~~~", "=~~~", "~~~~~~~~~~~"],
+    "Street": [word.title() for word in STREET_WORDS],
+    "month": MONTHS,
+    "title": [title + point for title in TITLES for point in ("", ".")],
+    "password": [word for word in CONTEXT_WORDS["secret"].split() if word != "bearer"],
+    "called": [one for word in CONTEXT_WORDS["name"].split() for one in (word, word.title())],
+    "born": [one for word in CONTEXT_WORDS["birth"].split() for one in (word, word.title())],
+    "plain": ["the", "in", "of", "on", "by", "since", "updated", "date:"],
+}
+
+_SHARE_OF_PHRASES = 1 / 3
+
+# In a phrase, a part with a kind after its colon is personal data of that kind.
+_PHRASES = [
+    "{called}: {name:name}", "{called} {name:name},", "{called} is {name:name}.", "{called},\n{name:name}",
+    "{title} {name:name}", "{title} {surname:name}", "{name:name}, {address:address}", "{plain} {address:address}",
+    "{name:name}, {address:address}, {born} {birth_date:birth_date}", "{name:name} ({born} {birth_date:birth_date})",
+    "{born}: {birth_date:birth_date}", "{born} on {birth_date:birth_date}.", "{password}: {secret:secret}",
+    "{password}={secret:secret}", "{password} is {secret:secret}.", '{password} = "{word:secret}"',
+    "{password}: '{secret:secret}'", "{plain} {words}", "{plain} {name},", "{words}: {name}", "{plain} {road}",
+    "{plain} {birth_date}", "{birth_date} {words}", "{password} is {word}", "{password}: {word} {word}",
+    "{called} {word} {plain} {words}", "{plain} {words} 12", "3 {words}", "{surname} 2, {surname}", "{password} is 2",
+]
+
 _PLAIN_WORDS = (
     "the a of and to in is was for with on at by this my our your her his please see and und der la de el"
 ).split()
@@ -89,10 +134,25 @@ def _announced(context: str | None, chance: random.Random) -> tuple[str, str]:
     return chance.choice(CONTEXT_WORDS[context].split()) + opening, closing
 
 
+def _phrase(pattern: str, chance: random.Random, text: str = "", is_shape: bool = False) -> tuple[str, list[Span]]:
+    """``text`` followed by a phrase with its parts filled in, and the spans of those that are personal data."""
+    spans = []
+    for fixed, part, kind, _ in string.Formatter().parse(pattern):
+        text += _filled(fixed, chance) if is_shape else fixed
+        value = _phrase(chance.choice(_PARTS[part]), chance, is_shape=True)[0] if part else ""
+        spans += [Span(kind, len(text), len(text) + len(value))] * bool(kind)
+        text += value
+    return text, spans
+
+
 def made_up_examples(n: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
     """``n`` short texts, each with its spans of personal data. Over a third hold only a harmless look-alike."""
     chance = random.Random(seed)
     for _ in range(n):
+        if chance.random() < _SHARE_OF_PHRASES:
+            text, spans = _phrase(chance.choice(_PHRASES), chance, f"{_prose(chance)} ".lstrip())
+            yield f"{text} {_prose(chance)}", spans
+            continue
         kind = chance.choice(list(_PERSONAL))
         context, evident, ambiguous = _PERSONAL[kind]
         shape = chance.choice(chance.choice([evident, ambiguous or evident, _HARMLESS]))

@@ -1,5 +1,6 @@
 """Finding personal data. All addresses, numbers and credentials here are made up for the tests."""
 
+import re
 import time
 
 import numpy as np
@@ -36,6 +37,10 @@ def test_standard_forms_are_the_leftmost_matches_that_pass(text):
         ("pay to DE89 3704 0044 0532 0130 00 soon", "pay to [IBAN] soon"),
         ("seen at 2001:db8:85a3::8a2e:370:7334 today", "seen at [IPV6] today"),
         ('token = "0123456789abcdef0123456789abcdef01234567"', 'token = "[SECRET]"'),
+        ('password = "hunter"', 'password = "[SECRET]"'),
+        ("password: Tr0ub4dor!x", "password: [SECRET]"),
+        ("secret='" + "aB3+" * 80 + "'", "secret='[SECRET]'"),
+        ("Jane Doe, 12 Mill Lane, Leeds, born 3 May 1980", "[NAME], [ADDRESS], born [BIRTH_DATE]"),
         ("commit 0123456789abcdef0123456789abcdef01234567", None),
         ("order 4155550142 of 2024-03-01 at 12:30:45", None),
         ("it was 1234567890123456 in all, version 2.0", None),
@@ -54,6 +59,60 @@ def test_held_out_precision_recall_and_calibration(detector):
     assert np.mean((detector.probabilities(np.array(features)) - labels) ** 2) < 0.02
 
 
+# Written by hand, not from the shapes that the detector is trained on. Personal data stands between « and ».
+UNSEEN_FORMS = """\
+Please forward this to Mrs. «Okonkwo-Bright» before noon.
+Hello, my name is «Siobhan O'Malley» and I rent the flat upstairs.
+Patient: «Rüdiger van Hoogen»; DOB: «7/14/1962»
+Sehr geehrter Herr «Wachtelberg», vielen Dank.
+Kind regards, «Tom McAllister»
+The claimant, «Priya Ramanathan» (born «23rd of March 1991»), appealed.
+«Luc Perrault», «48 avenue des Tilleuls, 69003 Lyon»
+Elle est née le «1er février 1975» à Nantes.
+Fecha de nacimiento: «9 de agosto de 2001»
+Sie wurde geboren am «30.11.1954» und wohnt in der «Lindenallee 7b, 04109 Leipzig».
+Ship it to «1600 Old Cedar Mill Road» by Friday.
+She lives at «221B Alder Street».
+Vive en «Avenida del Olmo 14».
+DB_PASSWORD=«s3cr3t-Sauce»
+mysql --user root --password=«Winter2031?» --host db
+{"api_key": "«zq81-KK20-mm77»", "debug": true}
+Das Passwort: «blau#Wal99»
+The wifi passphrase is «purple_otter_42».
+Authorization: Bearer «9f8Kq2LmZx71TTabVc03PpRs55»
+Reach the night desk, tel. «020 7946 0958», at any hour.
+Mobile: «0171 5550199»
+Fax «(212) 555-0188» or write.
+Drop a line to «m.ortiz(at)example(dot)net».
+Her social security no. is «219-09-9999».
+IBAN: «GB82 WEST 1234 5698 7654 32»
+Amex «3782.822463.10005» expires soon.
+The client at «2001:db8:0:1:1:1:1:1» logged in twice.
+Dr «Hélène Marchand» will see you now.
+The United Nations met in New York on 14 March 2019.
+The key is patience, and the secret is practice.
+See Chapter 12, Table 3 and Figure 4b for details.
+Apollo 11 landed on July 20, 1969.
+Release Notes for version 3.14.2 were updated 2023-10-05.
+Password: required for all guests.
+We sold 250 Blue Widgets in the Second Quarter.
+The Royal Shakespeare Company opens with Twelfth Night.
+Invoice 20240117 is due on 01/02/2024.
+Wall Street closed higher on Monday.
+"""
+
+
+def test_recall_and_precision_on_forms_that_were_not_trained_on(detector):
+    n_wanted = n_caught = n_found = n_right = 0
+    for line in UNSEEN_FORMS.splitlines():
+        marks = enumerate(re.finditer("«.*?»", line))
+        wanted = [set(range(mark.start() - 2 * n, mark.end() - 2 * n - 2)) for n, mark in marks]
+        found = [set(range(*span[1:])) for span in detector.find(pa.array([re.sub("[«»]", "", line)]))[0]]
+        n_wanted, n_caught = n_wanted + len(wanted), n_caught + sum(one <= set().union(*found) for one in wanted)
+        n_found, n_right = n_found + len(found), n_right + sum(any(one & own for own in wanted) for one in found)
+    assert n_caught >= 0.9 * n_wanted and n_right >= 0.9 * n_found
+
+
 def test_trees_learn_what_no_single_feature_tells():
     rows = np.random.default_rng(0).random((4000, 3))
     labels = (rows[:, 0] > 0.3) ^ (rows[:, 1] > 0.6)
