@@ -19,6 +19,7 @@ from portalyard.llm.batches import unused_name
 from portalyard.sources.scratch import materialize
 
 RANGES_PER_SHARD = 64
+RANGE_SIZE = 1 << 30
 MAX_SAMPLE = 100_000
 
 _SAMPLES_PER_RANGE = 24
@@ -46,6 +47,7 @@ def assign_shards(
     size: Column | None = None,
     tolerance: float = 0.04,
     ranges_per_shard: int = RANGES_PER_SHARD,
+    range_size: int = RANGE_SIZE,
 ) -> DataFrame:
     """Add ``shard``, from 0 to ``n_shards - 1``, and ``slot``, which numbers each shard's rows from 0 without gaps.
 
@@ -56,6 +58,9 @@ def assign_shards(
     Each shard is within ``tolerance`` of the mean size, unless single rows are too large for that. Rows of one key stay
     together where the tolerance allows it, and a key that is too large is spread over neighbouring shards. With fewer
     rows than shards, some shards are empty. Unless rows repeat, the result does not depend on the input's partitioning.
+
+    A shard has ``ranges_per_shard`` ranges, or more if those would exceed ``range_size``. So however large the input,
+    no task sorts more than twice that size for one range.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -66,7 +71,7 @@ def assign_shards(
     placement = F.struct(F.concat(key, F.lit(_KEY_END), *ties).alias("position"), size.alias("size"))
     placed = materialize(rows.withColumn(name, placement))
 
-    splitters, ranges = _split(placed.select(f"{name}.*"), n_shards * ranges_per_shard)
+    splitters, ranges = _split(placed.select(f"{name}.*"), n_shards * ranges_per_shard, range_size)
     shards, first_slots = [0] * len(splitters), [0] * len(splitters)
     cuts = _shard_cuts(ranges, n_shards, tolerance)
     for shard, (start, end) in enumerate(zip(cuts, cuts[1:])):
@@ -75,6 +80,9 @@ def assign_shards(
 
     position, number = F.col(name)["position"], F.col(name)["range"]
     ranged = placed.withColumn(name, F.col(name).withField("range", range_of(position, splitters)))
+    n_tasks = sum(one.size for one in ranges) // range_size
+    if n_tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        ranged = ranged.repartition(n_tasks, number)
     within = F.row_number().over(Window.partitionBy(number).orderBy(position)) - 1
     slot = F.get(constants(first_slots, "bigint"), number) + within
     return ranged.withColumns({"shard": F.get(constants(shards, "int"), number), "slot": slot}).drop(name)
@@ -99,7 +107,7 @@ def range_of(position: Column, splitters: Sequence, splitter_type: str = "string
     )
 
 
-def _split(placements: DataFrame, n_ranges: int) -> tuple[list[str], list[Row]]:
+def _split(placements: DataFrame, n_ranges: int, range_size: int) -> tuple[list[str], list[Row]]:
     """Splitters between which no range of several rows is overfull, and the measures of the ranges that have rows."""
     splitters, is_stuck = [""], False
     while True:
@@ -107,7 +115,7 @@ def _split(placements: DataFrame, n_ranges: int) -> tuple[list[str], list[Row]]:
         keyed = ranged.withColumn("key", F.substring_index("position", _KEY_END, 1))
         measures = ["sum(size) AS size", "count(*) AS n_rows", "min(key) AS first_key", "max(key) AS last_key"]
         ranges = sorted(keyed.groupBy("range").agg(*map(F.expr, measures)).collect())
-        target = sum(one.size for one in ranges) / n_ranges
+        target = min(sum(one.size for one in ranges) / n_ranges, range_size)
         overfull = {one.range: one for one in ranges if one.size > 2 * target and one.n_rows > 1}
         if not overfull:
             return splitters, ranges

@@ -39,6 +39,13 @@ def test_overfull_ranges_are_cut_again_when_the_sample_is_too_small(spark, monke
     assert [row.name or "" for row in placed] == sorted(row.name or "" for row in placed)
 
 
+def test_ranges_and_tasks_grow_in_number_with_the_input(spark):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "string(id) AS text")
+    placed = sharding.assign_shards(rows, 2, size=F.lit(1), ranges_per_shard=2, range_size=100)
+    assert_gapless_and_even(placed.collect(), 2, lambda row: 1)
+    assert max(Counter(task for task, _ in placed.select(F.spark_partition_id(), "slot").collect()).values()) < 700
+
+
 def test_fewer_rows_than_shards_are_written_once_each(spark, tmp_path):
     sharding.write_shards(documents(spark, [(1, None), (2, "é")]), str(tmp_path / "shards"), 8)
     written = spark.read.parquet(str(tmp_path / "shards"))
