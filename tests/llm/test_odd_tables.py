@@ -67,3 +67,15 @@ def test_stages_pass_odd_but_clean_documents_unchanged(spark, small_corpus, stag
     assert_rows(result, rows_of(rows.drop("n_tokens")))
     nothing = queries.read_table(spark, small_corpus.folder, "documents").limit(0)
     assert stage(spark, nothing, small_corpus.folder).isEmpty()
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_stages_treat_repeated_rows_alike_and_replace_only_their_own_columns(spark, small_corpus, name, stage):
+    doc_id = "1000007" if name == "near_duplicates" else "no number"
+    rows = [(doc_id, "some words")] * 2 + [(doc_id, "other words")] + [(None, None)] * 2
+    docs = spark.createDataFrame(rows, "doc_id string, text string").selectExpr("*", "-1 AS n_tokens", "0 AS token_ids")
+    kept = rows[1:-1] if name == "near_duplicates" else rows
+    expected = [(*row, 2 * bool(row[1]) if name == "byte_pair_encoding" else -1) for row in kept]
+    result = stage(spark, docs, small_corpus.folder)
+    assert result.columns == docs.columns
+    assert_rows(result.drop("token_ids"), expected)
