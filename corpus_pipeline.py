@@ -3,6 +3,15 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``labels`` and ``benchmark`` tables. All but
 the last return the columns of ``docs``. A document that a stage has no reason to touch passes unchanged, also if its
 text is null or empty. Where a text changes, ``n_chars`` follows if there is such a column.
+
+These rules hold in every stage:
+
+* Texts of any length are processed whole, and no rows give no rows.
+* Repeated rows share one fate, except where near duplicates are dropped: there at most one of them stays. Rows with one
+  id, or with none, are each judged by their own text.
+* An id must be a number, or the text of one, only where near duplicates are dropped.
+* Further columns pass through under any name. Only ``token_ids`` and ``n_tokens`` are replaced, by the last stage.
+* The session's Arrow batches are set to 2 MB, and stay so, because a stage's result is computed after it has returned.
 """
 
 from __future__ import annotations
@@ -71,7 +80,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``. The ids decode to exactly its text."""
+    """Add ``token_ids`` and ``n_tokens``, in place of any such columns. The ids decode to exactly the text."""
     use_small_batches(spark)
     return with_token_ids(spread(docs), BytePairCodec.from_file(tokenizer_file(BYTE_RANKS_FILE)))
 
