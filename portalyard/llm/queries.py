@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from portalyard.llm import bpe, neighbours, pii, sharding
+from portalyard.llm.batches import use_small_batches
 from portalyard.llm.collocations import collocations
 from portalyard.llm.decontamination import decontaminate
 from portalyard.llm.fill_in_middle import restored, with_fill_in_middle
@@ -131,7 +132,11 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_in_middle_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document as a sample for learning to fill in a middle, and the text that is restored from that sample."""
+    """Each document as a sample for learning to fill in a middle, and the text that is restored from that sample.
+
+    This sets the session's Arrow batches to 2 MB, and leaves them so.
+    """
+    use_small_batches(spark)
     samples = with_fill_in_middle(spread(_texts(spark, data_dir)), seed=1, percent=90, suffix_first_percent=20)
     return samples.select(
         "doc_id",
