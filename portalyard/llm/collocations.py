@@ -4,7 +4,7 @@ The relation of length ``k`` has a row for each place where a frequent phrase of
 buckets that keep a text's pieces together, sorted by piece and position. One step extends it by a word:
 
 1. A merge join on piece and adjacent position pairs the occurrences that overlap in all but one word. Both sides lie in
-   the same buckets, so no occurrence is shuffled.
+   the same sorted buckets, so no occurrence is shuffled or sorted for it.
 2. The pairs are grouped and counted. Only these counts cross the network, after each task has added up its own, so a
    phrase may make up any share of the corpus.
 3. A join to the frequent groups keeps only their occurrences, which are written as the next relation.
@@ -40,9 +40,10 @@ _SPELLING = ["lang", "spelling"]
 _HALVES = ["head", "tail"]
 _RANKING_SHARES = 256
 
-# Without the first, Spark shuffles tables that are bucketed by only some of a join's keys.
+# Without the first two, Spark would shuffle and sort the buckets anew.
 _SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
@@ -94,7 +95,8 @@ def collocations(
     score = f"CAST(count AS DECIMAL(38)) * n_words * 1000 DIV (CAST({left} AS DECIMAL(38)) * {right})"
     scored_cut = f"struct({score} AS score, cut, {left} AS left_count, {right} AS right_count)"
     weakest = f"array_min(transform(sequence(1, size(words) - 1), cut -> {scored_cut}))"
-    scored = standing_alone.selectExpr("lang", "array_join(words, ' ') AS phrase", "count", "n_words", f"{weakest} AS cut")
+    phrase = "array_join(words, ' ') AS phrase"
+    scored = standing_alone.selectExpr("lang", phrase, "count", "n_words", f"{weakest} AS cut")
 
     order, shared_out = "cut.score DESC, count DESC, phrase", f"pmod(xxhash64(phrase), {_RANKING_SHARES})"
     contenders = top_per_key(scored, ["lang", shared_out], order, top).drop("rank")
@@ -133,21 +135,30 @@ def _of_groups(candidates: DataFrame, groups: DataFrame, key: list[str], n_bucke
 
 
 @contextmanager
-def _persisted(occurrences: DataFrame, n_buckets: int) -> Iterator[DataFrame]:
-    """Write a relation to shared storage in sorted buckets. The catalog knows it for the length of the block."""
-    spark, name = occurrences.sparkSession, f"occurrences_{uuid.uuid4().hex}"
-    writer = occurrences.write.bucketBy(n_buckets, "run").sortBy(*_PLACE)
-    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "occurrences"))
+def _persisted(occurrences: DataFrame, n_buckets: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Write a relation to shared storage in sorted buckets, and give it as ordered by ``position`` and by ``previous``.
+
+    Both orders are the same, but Spark can only be told so by two tables over the one set of files. The catalog knows
+    them for the length of the block.
+    """
+    spark, folder = occurrences.sparkSession, scratch_folder(occurrences.sparkSession, "occurrences")
+    rows = occurrences.selectExpr("*", "position - 1 AS previous")
+    names, columns = [f"occurrences_{uuid.uuid4().hex}" for _ in _HALVES], rows.schema.toNullable().toDDL()
     try:
-        yield spark.table(name)
+        rows.write.bucketBy(n_buckets, "run").sortBy(*_PLACE).saveAsTable(names[0], "parquet", path=folder)
+        layout = f"CLUSTERED BY (run) SORTED BY (run, piece, previous) INTO {n_buckets:d} BUCKETS"
+        spark.sql(f"CREATE TABLE {names[1]} ({columns}) USING parquet {layout} LOCATION {literal(folder)}")
+        yield spark.table(names[0]), spark.table(names[1])
     finally:
-        spark.sql(f"DROP TABLE {name}")
+        for name in names:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _extended(occurrences: DataFrame) -> DataFrame:
+def _extended(relation: tuple[DataFrame, DataFrame]) -> DataFrame:
     """Each place where a frequent phrase, the ``head``, is followed a word later by another, the ``tail``."""
-    tails = occurrences.selectExpr("run", "piece", "position - 1 AS position", "phrase AS tail")
-    return occurrences.withColumnRenamed("phrase", "head").join(tails.where("position >= 0").hint("merge"), _PLACE)
+    heads = relation[0].selectExpr(*_PLACE, "phrase AS head")
+    tails = relation[1].where("previous >= 0").selectExpr("run", "piece", "previous AS position", "phrase AS tail")
+    return heads.join(tails.hint("merge"), _PLACE)
 
 
 def _spelled_out(levels: list[DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Mining and scoring frequent phrases."""
 
 import random
+import re
 
 import pytest
 
@@ -33,7 +34,7 @@ def test_phrases_equal_plain_counting_and_no_occurrence_is_shuffled_to_extend_th
     extended, plans, rows = mining._extended, [], mixed_rows()
     monkeypatch.setattr(mining, "_extended", checked)
     assert_rows(mining.collocations(table(spark, rows), 4), brute_force.collocations([row[1:] for row in rows], 4))
-    assert len(plans) == 4 and all("SortMergeJoin" in plan and "Exchange" not in plan for plan in plans)
+    assert len(plans) == 4 and all("SortMergeJoin" in plan and not re.search("Exchange|Sort ", plan) for plan in plans)
     assert spark.sql("SHOW TABLES LIKE 'occurrences*'").isEmpty()
 
 
