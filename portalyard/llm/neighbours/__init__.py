@@ -95,7 +95,8 @@ def build_index(
     placed = materialize(spread(points).withColumn("lists", _near_lists(graph, boundary_ratio, at_most=replicas)))
     sizes, home_sizes = (_count_by_list(placed, lists, n_lists) for lists in ("lists", "slice(lists, 1, 1)"))
     postings = materialize_and_release(_in_blocks(placed, sizes, block_vectors).toDF("list", "block", "points"))
-    return VectorIndex(graph, postings, copies, sizes, home_sizes, block_vectors, *_calibrated(graph, placed, k, recall))
+    ratio, measured_recall = _calibrated(graph, placed, k, recall)
+    return VectorIndex(graph, postings, copies, sizes, home_sizes, block_vectors, ratio, measured_recall)
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
@@ -139,7 +140,8 @@ def _usable(rows: DataFrame, dimension: int | None = None) -> DataFrame:
 
 def _distinct_vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each distinct vector under its least id, and ``(vec_id, vec_hash, copy_id)`` for each of its other ids."""
-    grouped = rows.groupBy("embedding").agg(*(F.min(name).alias(name) for name in _POINT), F.max("vec_id").alias("last"))
+    least = (F.min(name).alias(name) for name in _POINT)
+    grouped = rows.groupBy("embedding").agg(*least, F.max("vec_id").alias("last"))
     points = materialize_and_release(grouped)
     copied, members = points.where("vec_id < last").drop("last"), rows.withColumnRenamed("vec_id", "copy_id")
     copies = join_lookup(members, copied, ["vec_hash", "embedding"], spread_by=["copy_id"], prefilter=True)
@@ -192,7 +194,8 @@ def _with_copies(found: DataFrame, copies: DataFrame, k: int) -> DataFrame:
     """Give each candidate its further ids. As ties go to smaller ids, none after the next ``k`` can win."""
     leading = top_per_key(copies, _POINT, "copy_id", k).groupBy(*_POINT).agg(F.collect_list("copy_id").alias("others"))
     joined = join_lookup(found, materialize(leading), _POINT, "left", spread_by=["query_id"])
-    return joined.withColumn("vec_id", F.expr("explode(array_append(coalesce(others, array()), vec_id))")).drop("others")
+    all_ids = F.expr("explode(array_append(coalesce(others, array()), vec_id))")
+    return joined.withColumn("vec_id", all_ids).drop("others")
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

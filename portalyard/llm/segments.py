@@ -238,7 +238,7 @@ def _settle_copies(segments: Iterable[Stretch], first_stays: bool) -> tuple[list
                     starts[copy.text_hash].update(copy.starts)
                 else:
                     repeated.append(copy)
-            searched += (Stretch(first.doc_id, text, sorted(own), first.length, content) for text, own in starts.items())
+            searched += (first._replace(text_hash=text_hash, starts=sorted(own)) for text_hash, own in starts.items())
         else:
             searched.append(min(copies))
             repeated += copies

@@ -110,7 +110,8 @@ def test_a_huge_group_makes_no_large_block_and_no_large_join(spark, monkeypatch,
     common = prose(chance, 140)
     rows = [(i, " ".join(variant(chance, common))) for i in range(800)]
     cut = remove_repeated_bytes(documents(spark, rows), block_bytes=20_000)
-    assert_rows(cut.select("doc_id", "n_bytes", "n_removed"), (row[:3] for row in brute_force.repeated_bytes(rows, 200)))
+    expected = (row[:3] for row in brute_force.repeated_bytes(rows, 200))
+    assert_rows(cut.select("doc_id", "n_bytes", "n_removed"), expected)
     # Any text has about one segment for each 68 of its bytes.
     assert max(joined) <= bound * sum(len(text) for _, text in rows) / 68
 
