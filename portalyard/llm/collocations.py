@@ -9,7 +9,7 @@ buckets that keep a text's pieces together, sorted by piece and position. One st
    phrase may make up any share of the corpus.
 3. A join to the frequent groups keeps only their occurrences, which are written as the next relation.
 
-Phrases are numbered as they are found frequent, so an occurrence is four integers and no count rests on a hash.
+Phrases are numbered as they are found frequent, so an occurrence is a few integers and no count rests on a hash.
 """
 
 from __future__ import annotations
@@ -26,19 +26,21 @@ from pyspark.sql import functions as F
 from portalyard.functions.sql import literal, literals
 from portalyard.llm.batches import whole_text
 from portalyard.operators.joins import fits_broadcast, join_lookup, join_salted
-from portalyard.operators.ordering import top_per_key
+from portalyard.operators.ordering import number_rows
 from portalyard.session import held_settings
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize, scratch_folder
 
 UNKNOWN_LANGUAGE = "und"
 
+# So many groups with such keys are at most 64 MB.
+BROADCAST_GROUPS, _BROADCAST_KEY_BYTES = 400_000, 48
+
 _PIECE_ENDS = literal(r"[.,;:!?\x0A-\x0D]")
 _LOWERING = literals([string.ascii_uppercase, string.ascii_lowercase])
 _PLACE = ["run", "piece", "position"]
 _SPELLING = ["lang", "spelling"]
 _HALVES = ["head", "tail"]
-_RANKING_SHARES = 256
 
 # Without the first two, Spark would shuffle and sort the buckets anew.
 _SETTINGS = {
@@ -64,13 +66,14 @@ def frequent_phrases(documents: DataFrame, min_count: int = 100, max_words: int
     texts = documents.select(F.hash("doc_id", "text").alias("run"), language.alias("lang"), whole_text().alias("text"))
     n_buckets = _n_buckets(texts)
     with held_settings(spark, _SETTINGS), ExitStack() as tables:
-        counted = _words(spread(texts)).groupBy(*_SPELLING).count()
+        counted = _words(spread(texts).selectExpr("*", "0 AS number")).groupBy(*_SPELLING).count()
         spellings = materialize(counted).selectExpr("*", f"array(translate(spelling, {_LOWERING})) AS words")
         levels = [_frequent(spellings.groupBy("lang", "words").agg(F.sum("count").alias("count")), min_count)]
         groups = materialize(spellings.join(levels[0].drop("count"), ["lang", "words"]).drop("words"))
 
-        # Pieces are numbered in a fixed order, so a task that is run again gives them the same numbers.
-        candidates, key = _words(texts.repartition(n_buckets, "run").sortWithinPartitions(*texts.columns)), _SPELLING
+        # A run is a hash, which several texts can share.
+        number = "row_number() OVER (PARTITION BY run ORDER BY lang, text) AS number"
+        candidates, key = _words(texts.repartition(n_buckets, "run").selectExpr("*", number)), _SPELLING
         while len(levels) < max_words and not groups.isEmpty():
             occurrences = tables.enter_context(_persisted(_of_groups(candidates, groups, key, n_buckets), n_buckets))
             candidates, key = _extended(occurrences), _HALVES
@@ -98,10 +101,9 @@ def collocations(
     phrase = "array_join(words, ' ') AS phrase"
     scored = standing_alone.selectExpr("lang", phrase, "count", "n_words", f"{weakest} AS cut")
 
-    order, shared_out = "cut.score DESC, count DESC, phrase", f"pmod(xxhash64(phrase), {_RANKING_SHARES})"
-    contenders = top_per_key(scored, ["lang", shared_out], order, top).drop("rank")
-    return top_per_key(contenders, ["lang"], order, top).selectExpr(
-        "lang", "bigint(rank) AS rank", "phrase", "count", "cut.left_count", "cut.right_count", "n_words", "cut.score"
+    placed = scored.selectExpr("*", "struct(-cut.score, -count, phrase) AS place")
+    return number_rows(placed, ["place"], ["lang"]).where(f"i < {top:d}").selectExpr(
+        "lang", "i + 1 AS rank", "phrase", "count", "cut.left_count", "cut.right_count", "n_words", "cut.score"
     )
 
 
@@ -113,9 +115,9 @@ def _n_buckets(texts: DataFrame) -> int:
 
 
 def _words(texts: DataFrame) -> DataFrame:
-    """``(run, piece, position, lang, spelling)`` for each word as it is written."""
-    pieces = texts.selectExpr("run", "lang", f"explode(split(replace(text, '\\t', ' '), {_PIECE_ENDS})) AS text")
-    numbered = pieces.withColumn("piece", F.monotonically_increasing_id())
+    """``(run, piece, position, lang, spelling)`` for each word as it is written. Texts need a ``number``."""
+    pieces = texts.selectExpr("*", f"posexplode(split(replace(text, '\\t', ' '), {_PIECE_ENDS})) AS (place, content)")
+    numbered = pieces.selectExpr("run", "lang", "shiftleft(bigint(number), 32) + place AS piece", "content AS text")
     words = "posexplode_outer(array_remove(split(text, ' '), '')) AS (position, spelling)"
     return numbered.selectExpr("*", words).where("position IS NOT NULL").select(*_PLACE, *_SPELLING)
 
@@ -126,12 +128,21 @@ def _frequent(groups: DataFrame, min_count: int) -> DataFrame:
 
 
 def _of_groups(candidates: DataFrame, groups: DataFrame, key: list[str], n_buckets: int) -> DataFrame:
-    """The occurrences of frequent groups. They leave their buckets only if the groups are too many to broadcast."""
+    """The occurrences of frequent groups.
+
+    If the groups are too many to broadcast, the commonest still are. Those have most of the occurrences, which then
+    stay in their buckets. Only the others' are shuffled to their groups and back.
+    """
     numbers = groups.select(*key, "phrase")
     if fits_broadcast(numbers):
         return candidates.join(F.broadcast(numbers), key).select(*_PLACE, "phrase")
-    joined = join_salted(candidates, numbers, key, spread_by=["piece"], key_counts=groups)
-    return joined.select(*_PLACE, "phrase").repartition(n_buckets, "run")
+    short = groups.where(F.octet_length(F.concat_ws("", *key)) <= _BROADCAST_KEY_BYTES)
+    common = F.broadcast(materialize(short.orderBy(F.desc("count")).limit(BROADCAST_GROUPS).select(*numbers.columns)))
+    rarer = materialize(groups.join(common, key, "anti"))
+    moving = candidates.join(common, key, "anti")
+    moved = join_salted(moving, rarer.select(*numbers.columns), key, spread_by=["run", "piece"], key_counts=rarer)
+    returned = moved.select(*_PLACE, "phrase").repartition(n_buckets, "run")
+    return candidates.join(common, key).select(*_PLACE, "phrase").union(returned)
 
 
 @contextmanager

@@ -38,7 +38,8 @@ def test_phrases_equal_plain_counting_and_no_occurrence_is_shuffled_to_extend_th
     assert spark.sql("SHOW TABLES LIKE 'occurrences*'").isEmpty()
 
 
-def test_the_same_without_broadcasts_and_with_a_looser_rule_for_nested_phrases(spark, as_if_huge):
+def test_the_same_with_too_many_groups_to_broadcast_and_a_looser_rule_for_nesting(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(mining, "BROADCAST_GROUPS", 25)
     rows = mixed_rows()[:-1]
     expected = brute_force.collocations([row[1:] for row in rows], 3, nested_percent=60, top=25)
     assert_rows(mining.collocations(table(spark, rows), 3, nested_percent=60, top=25), expected)
