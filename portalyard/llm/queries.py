@@ -7,6 +7,7 @@ Call the operators for the results themselves.
 from __future__ import annotations
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def duckdb_sql(report: str) -> str:
+    """A DuckDB statement that says plainly what a report gives on the view ``documents``. The tests compare the two."""
+    return files(__package__).joinpath("sql", f"{report}.sql").read_text(encoding="utf-8")
+
+
 def is_held_out() -> Column:
     """Whether a ``doc_id`` is of the fifth whose labels are kept for evaluation. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
