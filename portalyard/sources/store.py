@@ -265,7 +265,7 @@ class Store:
         return self._files.getContentSummary(self._path(self.root, folder)).getLength()
 
     def _in_buckets(self, name: str, key: list[str]) -> _Table:
-        """Stage a table's large parts in buckets. Spark numbers each file after the hash partition that it holds."""
+        """Stage a table's large parts in buckets. Spark numbers each file after the partition that it holds."""
 
         @cache
         def bucketed(folder: str) -> str:
@@ -273,7 +273,7 @@ class Store:
             if doublings < 2:
                 return folder
             n_buckets, rows = min(1 << doublings, _MAX_BUCKETS), self.spark.read.parquet(f"{self.root}/{folder}")
-            dealt = rows.repartition(n_buckets, *key).sortWithinPartitions(*key)
+            dealt = rows.repartitionById(n_buckets, F.pmod(F.hash(*key), n_buckets)).sortWithinPartitions(*key)
             return self._write_part(name, dealt, suffix=f"-{n_buckets}-by-{'+'.join(key)}")
 
         table = self._tables[name]
