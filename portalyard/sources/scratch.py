@@ -42,7 +42,8 @@ def run_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path in the :func:`run_folder`, or in this thread's :func:`scratch_scope`."""
-    return f"{spark.sparkContext.getLocalProperty(_SCOPE) or run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    shared = run_folder(spark)
+    return f"{spark.sparkContext.getLocalProperty(_SCOPE) or shared}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
