@@ -33,6 +33,7 @@ from portalyard.jobs.raw_inputs import import_folder, is_table, open_input
 from portalyard.jobs.search import answer_requests, search_catalog, search_catalog_resources
 from portalyard.operators.catalog.crawls import current_files
 from portalyard.operators.catalog.listings import read_domain_list
+from portalyard.operators.datasets.determinants import MAX_SOURCE_COLUMNS
 from portalyard.operators.datasets.records import LEADING_COLUMNS
 from portalyard.session import build_session
 from portalyard.sources.inputs import read_input, stream_input
@@ -312,9 +313,9 @@ def _export(spark: SparkSession, downloads: str, out: str) -> str:
 
 
 @_command("normalize")
-def _normalize(spark: SparkSession, downloads: str, out: str) -> Store:
-    """Decompose each portal's datasets into shared, normalized tables."""
-    return normalize.normalize_portals(open_input(spark, "dataset_records", downloads), out)
+def _normalize(spark: SparkSession, downloads: str, out: str, key_columns: int = MAX_SOURCE_COLUMNS) -> Store:
+    """Decompose each portal's datasets into shared, normalized tables. With 0, lookup keys may have any length."""
+    return normalize.normalize_portals(open_input(spark, "dataset_records", downloads), out, key_columns or None)
 
 
 @_command("layouts")

@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from portalyard.functions.sql import exprs, identifier
 from portalyard.operators.constraints import ConstraintError
@@ -27,6 +27,7 @@ KEYS_PER_RANGE = 1_000_000
 # The list of ranges is handed to every task. As it nears this length, ranges grow instead of being cut.
 MAX_RANGES = 100_000
 
+_RUN = "ranges of run"
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _EXACT_JSON = {"timestampFormat": f"{_MICROSECONDS}XXX", "timestampNTZFormat": _MICROSECONDS}
 
@@ -129,7 +130,7 @@ def _cut_ranges(store: Store, stale_rows: DataFrame, stale: Sequence[int], keys_
 
 def _copy_ranges(store: Store, source: DataFrame) -> None:
     """Write the ranges that have no folder, and check what was written."""
-    ranges, run = store.properties["ranges"], store.spare_folder("_tables", f"ranges of run {store.version + 1}")
+    ranges, run = store.properties["ranges"], store.spare_folder("_tables", f"{_RUN} {store.version + 1}")
     numbers = [number for number, one in enumerate(ranges) if one["folder"] is None]
     rows = _in_ranges(source, store).where(_is_among(numbers))
     rows.repartition(len(numbers), "_leaf").sortWithinPartitions("_leaf", _key(store)).write.parquet(run, None, "_leaf")
@@ -139,5 +140,6 @@ def _copy_ranges(store: Store, source: DataFrame) -> None:
         raise ConstraintError(f"the ranges {failed} did not copy; the source may have changed meanwhile")
 
     in_use = {one["folder"].rpartition("/")[0] for one in ranges}
-    spare = store.properties["spare_folders"].items()
-    store.properties["spare_folders"] = {use: at for use, at in spare if at in in_use or not use.startswith("ranges of")}
+    for use, folder in list(store.properties["spare_folders"].items()):
+        if use.startswith(_RUN) and folder not in in_use:
+            del store.properties["spare_folders"][use]

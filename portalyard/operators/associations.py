@@ -58,7 +58,7 @@ def association_rules(
 
     pairs = materialize(_added_up(blocks, _pair_counts, ["first", "second"]).where(F.col("n") >= bounds.min_count))
     listed = pairs.groupBy("group").agg(F.collect_list(F.struct("first", "second", "n")).alias("pairs"))
-    informed = join_lookup(blocks, materialize(listed), ["group"], spread_by=["block"])
+    informed = join_lookup(blocks, materialize(listed), ["group"], spread_by=["block"], rows_per_salt=16)
     counted = _added_up(informed, partial(_rule_counts, bounds), ["first", "second", "conclusion", "n_condition"])
     return counted.where(bounds.holds(F.col("n"), F.col("n_condition"))).selectExpr(
         "group",
