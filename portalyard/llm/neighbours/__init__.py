@@ -2,8 +2,8 @@
 
 Centroids are fitted on a bounded sample such that their lists come out near equal, and are linked into a graph that
 every task holds in memory. Each distinct vector is posted to its nearest centroid and, if it lies near a boundary,
-also to those that are almost as near. A query walks the graph and reads only the lists whose centroids are within some
-ratio of its nearest one's distance. That ratio is the least at which the measured recall reaches its target.
+also to those that are almost as near. A query walks the graph and reads its few nearest lists, and beyond them only
+those within some ratio of the nearest one's distance: the least at which the measured recall reaches its target.
 
 Tables have an integer ``vec_id`` and an ``embedding``, which is an array of numbers. Other columns are ignored.
 
@@ -30,7 +30,7 @@ from pyspark.sql.types import ArrayType, FloatType
 
 from portalyard.llm.hashing import bounds_of
 from portalyard.llm.neighbours.clustering import balanced_centroids
-from portalyard.llm.neighbours.graph import CentroidGraph
+from portalyard.llm.neighbours.graph import BEAM, CentroidGraph
 from portalyard.llm.neighbours.scanning import CANDIDATES, Vectors, scan
 from portalyard.llm.sharding import constants
 from portalyard.operators.joins import join_lookup
@@ -42,7 +42,8 @@ SAMPLE_BYTES = 32 << 20
 TRIAL_QUERIES = 256
 BLOCK_VECTORS = 2048
 
-_SAMPLES_PER_LIST = 8
+# How many sampled vectors a centroid needs, and how many are of any use to it.
+_LEAST_PER_LIST, _AMPLE_PER_LIST = 8, 64
 _ROUTED_AT_ONCE = 256
 _POINT = ["vec_id", "vec_hash"]
 _RATIOS = [*(1 + 2.0 ** np.arange(-8, 4, 1 / 16)).tolist(), math.inf]
@@ -88,8 +89,9 @@ def build_index(
     dimension = commonest.n if commonest else 1
     points, copies = _distinct_vectors(_usable(rows, dimension))
 
-    sample = _drawn(points, max(1, sample_bytes // (8 * dimension)), seed=1)
-    n_lists = max(1, min(n_lists or math.isqrt(points.count()), len(sample) // _SAMPLES_PER_LIST))
+    n_lists = n_lists or math.isqrt(points.count())
+    sample = _drawn(points, max(1, min(sample_bytes // (8 * dimension), _AMPLE_PER_LIST * n_lists)), seed=1)
+    n_lists = max(1, min(n_lists, len(sample) // _LEAST_PER_LIST))
     graph = CentroidGraph(balanced_centroids(Vectors.of(sample).matrix, n_lists) if commonest else np.zeros((1, 1)))
 
     placed = materialize(spread(points).withColumn("lists", _near_lists(graph, boundary_ratio, at_most=replicas)))
@@ -106,7 +108,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, rati
     fewer rows only if the index has no more. ``ratio`` overrides the index's own; with infinity the search is exact.
     """
     n_lists, dimension = index.graph.centroids.shape
-    lists = _near_lists(index.graph, index.ratio if ratio is None else ratio)
+    lists = _near_lists(index.graph, index.ratio if ratio is None else ratio, at_least=BEAM)
     pruned = spread(_usable(queries, dimension)).withColumn("lists", lists)
     home_sizes = constants(index.home_sizes, "bigint")
     n_reached = F.aggregate("lists", F.lit(0).cast("bigint"), lambda total, one: total + F.get(home_sizes, one))
@@ -155,13 +157,13 @@ def _drawn(points: DataFrame, n: int, seed: int) -> pa.StructArray:
     return drawn.select(F.struct("*")).toArrow()[0].combine_chunks()
 
 
-def _near_lists(graph: CentroidGraph, ratio: float, at_most: float = math.inf) -> Column:
+def _near_lists(graph: CentroidGraph, ratio: float, at_least: int = 1, at_most: float = math.inf) -> Column:
     """For each ``embedding``, the lists within ``ratio`` times the distance of its nearest, nearest first."""
 
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for some in (batch.slice(start, _ROUTED_AT_ONCE) for start in range(0, len(batch), _ROUTED_AT_ONCE)):
-                near = graph.near(some.flatten().to_numpy().reshape(len(some), -1).astype(float), ratio)
+                near = graph.near(some.flatten().to_numpy().reshape(len(some), -1).astype(float), ratio, at_least)
                 owners, lists, _ = near.take(near.ranks() < at_most)
                 yield pa.ListArray.from_arrays(bounds_of(np.bincount(owners)).astype(np.int32), lists.astype(np.int32))
 
@@ -218,7 +220,7 @@ def _calibrated(graph: CentroidGraph, placed: DataFrame, k: int, recall: float)
     wanted = placed.join(nearest, _POINT).select("query_hash", "lists").collect()
 
     def recall_at(ratio: float) -> float:
-        owners, lists, _ = graph.near(trials.matrix, ratio)
+        owners, lists, _ = graph.near(trials.matrix, ratio, at_least=BEAM)
         is_read = np.zeros((len(drawn), len(graph.centroids)), bool)
         is_read[owners, lists] = True
         read_by = dict(zip(trials.hashes.tolist(), is_read))

@@ -6,8 +6,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+BEAM = 8
+
 _NEAR_LINKS = 24
-_BEAM = 8
 _NUMBERS_AT_ONCE = 1 << 18
 _VISITS_AT_ONCE = 1 << 19
 
@@ -59,12 +60,16 @@ class CentroidGraph:
         far = (np.arange(n_nodes)[:, None] + (1 << np.arange(n_nodes.bit_length()))) % n_nodes
         self.links = np.hstack([np.vstack(near), far]).astype(np.int32)
 
-    def near(self, vectors: np.ndarray, ratio: float) -> Matches:
-        """The centroids found within ``ratio`` times each vector's distance from its nearest one, nearest first."""
+    def near(self, vectors: np.ndarray, ratio: float, at_least: int = 1) -> Matches:
+        """The centroids found within ``ratio`` times each vector's distance from its nearest one, nearest first.
+
+        The nearest ``at_least``, up to :data:`BEAM`, are given in any case.
+        """
         step, parts = _VISITS_AT_ONCE // len(self.centroids) + 1, []
         for start in range(0, len(vectors), step):
             found = self._search(vectors[start : start + step], ratio)
-            parts.append(found._replace(owners=found.owners + start).take(found.within(ratio) | (found.ranks() == 0)))
+            is_near = found.within(ratio) | (found.ranks() < at_least)
+            parts.append(found._replace(owners=found.owners + start).take(is_near))
         return Matches(*map(np.concatenate, zip(*parts)))
 
     def _search(self, vectors: np.ndarray, ratio: float) -> Matches:
@@ -80,6 +85,6 @@ class CentroidGraph:
             pool = Matches(*map(np.concatenate, zip(kept, measured(vectors, owners, self.centroids, nodes))))
             order = np.lexsort((pool.distances, pool.owners))
             pool, is_new = pool.take(order), order >= len(kept.owners)
-            stays = (pool.ranks() < _BEAM) | pool.within(ratio)
+            stays = (pool.ranks() < BEAM) | pool.within(ratio)
             kept, frontier = pool.take(stays), pool.take(stays & is_new)
         return kept
