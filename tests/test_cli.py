@@ -108,3 +108,14 @@ def test_imported_crawls_can_be_queried(run, tmp_path):
 )
 def test_commands_take_tables_as_input(run, empty, tmp_path, command, inputs, printed):
     assert printed in run(command, *(f"{empty.folder}/{name}" for name in inputs), tmp_path)
+
+
+def test_an_archived_folder_is_restored_and_unknown_files_are_judged(run, odd, tmp_path):
+    files = {"a/a.json": catalog_file(envelope("aaaa-0001")), "table": b"a;b\n1;2\n", "notes": b"one column\n"}
+    downloads = put_files(tmp_path / "downloads", files)
+    run("archive", downloads, tmp_path / "archive", "--crawl-no", 7)
+    assert run("restore", tmp_path / "archive", tmp_path / "restored", "--crawl-no", 7) == "1 files restored\n"
+    assert (tmp_path / "restored/a/a.json").read_bytes() == files["a/a.json"]
+    doubtful = run("detect", downloads, tmp_path / "dialects")
+    assert "notes|no_delimiter_fits" in doubtful and "table" not in doubtful
+    assert "the tables lags" in run("follow", "lags", odd.folder, tmp_path / "lags")

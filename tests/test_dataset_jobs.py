@@ -319,7 +319,7 @@ def test_linkage_joins_variants_and_keeps_look_alikes_apart(table):
 
 
 def test_linked_firms_agree_with_their_licence_numbers(spark, large_sample):
-    """The linkage never sees the licence numbers, so they can serve as the truth."""
+    """The licence numbers serve as the truth. To the linkage they are a value like any other in the row."""
     licences = {
         (d.path, number): (d.portal, values[d.labels.index("licence no")])
         for d in terms.datasets(large_sample.tables)

@@ -1,9 +1,11 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 
+from portalyard.session import held_settings
 from portalyard.sources.namespace import attach_store, detach_table, table_names, unused_namespace
 from portalyard.sources.scratch import materialize, scratch_folder
 from portalyard.sources.store import Store, kept_sorted_by
@@ -132,3 +134,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "x")
+
+
+def test_overlapping_blocks_restore_a_setting_when_the_last_of_them_ends(spark):
+    name = "spark.sql.variant.allowDuplicateKeys"
+    with ExitStack() as first:
+        first.enter_context(held_settings(spark, {name: "true"}))
+        with held_settings(spark, {name: "true"}):
+            first.close()
+            assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name) == "false"
