@@ -32,8 +32,9 @@ def deliver_file(folder, name, number, new_rows):
 
 
 @pytest.fixture
-def run_roughly(spark, odd, tmp_path):
+def run_roughly(spark, odd, tmp_path, monkeypatch):
     """Deliver a table shuffled in three batches. The second is committed, then crashes, and so is replayed."""
+    monkeypatch.setattr("portalyard.sources.store.BUCKET_BYTES", 600)
 
     def run(name, merge_batch):
         shuffled = random.Random(7).sample(odd.tables[name], len(odd.tables[name]))
