@@ -6,6 +6,9 @@ that are cut by content survive such shifts. The store has two tables, to which
 ``pieces``  ``digest`` (SHA-256) and ``content``
 ``files``   ``path``, ``crawl_no``, ``mtime``, the original's ``n_bytes`` and ``blob_checksum``, the ``pieces`` that it
             consists of, and ``n_new_bytes``, the size of those that it brought into the archive
+
+As files share pieces, one damaged piece spoils every file that has it, those of later crawls too.
+:func:`damaged_files` finds them and :func:`mend_archive` replaces the piece. :func:`expire_crawls` ends the growth.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from portalyard.functions.sql import exprs
 from portalyard.jobs.ingest import Crawl
 from portalyard.operators.catalog.crawls import catalog_files, crawl_numbers, files_of
 from portalyard.operators.constraints import ConstraintError
-from portalyard.operators.joins import join_salted, likely_in
+from portalyard.operators.joins import join_lookup, join_salted, likely_in
 from portalyard.operators.ordering import first_per_key
 from portalyard.sources.files import write_lines
 from portalyard.sources.scratch import materialize
@@ -32,15 +35,13 @@ def archive_crawl(store: Store, crawl: Crawl, crawl_no: int, piece_bytes: int =
     """Add a crawl's readable catalog files and commit. Those that the archive has under this number are not even read.
 
     Which pieces are new is decided on their digests alone. Smaller pieces find more that is unchanged, and cost more
-    digests; an archive keeps the ``piece_bytes`` that it was begun with.
+    digests; an archive keeps the ``piece_bytes`` that it was begun with. A crawl that has expired is passed over.
     """
+    if crawl_no < store.properties.get("kept_from", crawl_no):
+        return
     archived = store.read("files", "path string, crawl_no int").where(F.col("crawl_no") == crawl_no)
     wanted = catalog_files(crawl.listing).join(archived, "path", "anti")
-    read = crawl.read(wanted).select("path", "mtime", "content")
-    readable = read.where("content IS NOT NULL").dropDuplicates(["path"])
-    cuts = cut_into_pieces("content", store.properties.setdefault("piece_bytes", piece_bytes))
-    digested = "cut -> struct(unhex(sha2(substring(content, cut.start, cut.size), 256)) AS digest, cut.start, cut.size)"
-    files = materialize(readable.withColumn("cuts", cuts).withColumn("cuts", F.expr(f"transform(cuts, {digested})")))
+    files = _cut_files(crawl.read(wanted), store.properties.setdefault("piece_bytes", piece_bytes))
     if "files" in store and files.isEmpty():
         return
 
@@ -103,5 +104,67 @@ def restore_folder(store: Store, crawl_no: int, folder: str) -> int:
     return write_lines(files.selectExpr("path AS file", "0 AS line_no", "content AS line"), folder).count()
 
 
+def damaged_files(store: Store) -> DataFrame:
+    """``(path, crawl_no, n_lost_pieces, n_lost_bytes)`` for each file that has missing or altered pieces.
+
+    Each piece is hashed once where it lies, however many files have it. No file is put together, and only digests move.
+    A Parquet file that no longer reads fails the job by name; once it is set aside, its pieces count as missing.
+    """
+    uses = store.read("files").selectExpr(*_FILE, "posexplode(pieces) AS (place, piece)").select("*", "piece.*")
+    narrow, lost = uses.drop("piece"), _lost_digests(store)
+    spoilt = join_lookup(narrow, lost, ["digest"], "semi", spread_by=[*_FILE, "place"], prefilter=True)
+    return spoilt.groupBy(*_FILE).agg(*exprs("count(*) AS n_lost_pieces", "sum(size) AS n_lost_bytes"))
+
+
+def mend_archive(store: Store, crawl: Crawl) -> int:
+    """Replace the missing and altered pieces that any catalog file of a crawl still has, commit, and count them.
+
+    Pieces are told by their content, so today's download mends the files of old crawls, whatever their paths were.
+    """
+    lost = _lost_digests(store)
+    if lost.isEmpty():
+        return 0
+    files = _cut_files(crawl.read(catalog_files(crawl.listing)), store.properties["piece_bytes"])
+    offered = files.selectExpr("*", "inline(cuts)").selectExpr("digest", "substring(content, start, size) AS content")
+    found = likely_in(offered, lost, "digest").distinct().join(lost, "digest", "semi")
+    n_mended = store.upsert("pieces", found, ["digest"]).count()
+    store.commit()
+    return n_mended
+
+
+def expire_crawls(store: Store, keep_from: int) -> int:
+    """Commit a version without the crawls before ``keep_from`` and the pieces that only they have.
+
+    Returns the bytes of those pieces. Both tables are rewritten and nothing is deleted: the space is free once the
+    store's unused folders are removed. Expiring the latest crawl is refused.
+    """
+    files, pieces = store.read("files").where(F.col("crawl_no") >= keep_from), store.read("pieces")
+    if files.isEmpty():
+        raise ValueError(f"the archive has no crawl from number {keep_from} on, so nothing would be left")
+    sizes = pieces.selectExpr("digest", "length(content) AS size")
+    unused = materialize(sizes.join(_digests_of(files), "digest", "anti"))
+    store.replace_all(files=files, pieces=pieces.join(unused, "digest", "anti"))
+    store.properties["kept_from"] = max(keep_from, store.properties.get("kept_from", keep_from))
+    store.commit()
+    return unused.selectExpr("coalesce(sum(size), 0)").first()[0]
+
+
+def _cut_files(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """The readable files, once each, with the ``digest``, ``start`` and ``size`` of their pieces as ``cuts``."""
+    readable = files.select("path", "mtime", "content").where("content IS NOT NULL").dropDuplicates(["path"])
+    cut = readable.withColumn("cuts", cut_into_pieces("content", piece_bytes))
+    digested = "cut -> struct(unhex(sha2(substring(content, cut.start, cut.size), 256)) AS digest, cut.start, cut.size)"
+    return materialize(cut.withColumn("cuts", F.expr(f"transform(cuts, {digested})")))
+
+
+def _digests_of(files: DataFrame) -> DataFrame:
+    return files.selectExpr("explode(pieces.digest) AS digest").distinct()
+
+
+def _lost_digests(store: Store) -> DataFrame:
+    sound = store.read("pieces").where("unhex(sha2(content, 256)) = digest").select("digest")
+    return materialize(_digests_of(store.read("files")).join(sound, "digest", "anti"))
+
+
 def _append(store: Store, name: str, rows: DataFrame, key: str) -> None:
     store.upsert(name, rows, [key], replacing=rows.limit(0))

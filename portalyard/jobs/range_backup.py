@@ -1,8 +1,11 @@
 """A backup of one table that is verified against its source, and mended by copying only the key ranges that differ.
 
 Each range of keys is a folder of Parquet files, and the store's ``ranges`` property lists them with their least keys.
-No digest is kept: every run hashes what the files really hold, so it also finds rows that were altered, files that
-are gone and files that no longer read. Mended ranges go to new folders, and count only once they are committed.
+Every run hashes what the files really hold, so it also finds rows that were altered, files that are gone and files that
+no longer read. Mended ranges go to new folders, and count only once they are committed.
+
+A run also notes the source's digest of each range. A repair never relies on those, but when the source is lost they
+still tell whether the backup is whole.
 """
 
 from __future__ import annotations
@@ -46,7 +49,9 @@ def repair_backup(source: DataFrame, key: Sequence[str], location: str, keys_per
     store.properties.setdefault("ranges", [{"low": "{}", "folder": None}])
 
     wanted, held = _in_ranges(source, store), _held(store)
-    stale = _differing_ranges(wanted, held, store)
+    trees = _trees(wanted, held, store)
+    stale = differing_leaves(*trees)
+    _note_digests(store, trees[0], range(len(store.properties["ranges"])))
     is_stale = _is_among(stale)
     store.write("differences", _differences(wanted.where(is_stale), held.where(is_stale), key))
     if stale:
@@ -59,11 +64,27 @@ def repair_backup(source: DataFrame, key: Sequence[str], location: str, keys_per
 def verify_backup(source: DataFrame, location: str) -> list[int]:
     """The numbers of the ranges in which the backup at a location differs from ``source``. Nothing is written to it."""
     store = Store(source.sparkSession, location)
-    return _differing_ranges(_in_ranges(source, store), _held(store), store)
+    return differing_leaves(*_trees(_in_ranges(source, store), _held(store), store))
+
+
+def damaged_ranges(spark: SparkSession, location: str) -> list[int]:
+    """The numbers of the ranges whose files no longer hold what the source had at the last repair."""
+    store = _with_digests(spark, location)
+    return _unlike_noted(_held(store), store)
+
+
+def restore_backup(spark: SparkSession, location: str, out: str) -> Store:
+    """Copy a backup to the table ``rows`` of another store, and commit only if that copy has the source's digests."""
+    backup, store = _with_digests(spark, location), Store(spark, out)
+    rows = store.replace("rows", read_backup(spark, location))
+    if damaged := _unlike_noted(_in_ranges(rows, backup), backup):
+        raise ConstraintError(f"the ranges {damaged} of {backup.root} are damaged")
+    store.commit()
+    return store
 
 
 def read_backup(spark: SparkSession, location: str) -> DataFrame:
-    """The rows of a backup. Unlike a repair, this fails on a file that does not read."""
+    """The rows of a backup, unverified. This fails on a file that does not read, but overlooks one that is gone."""
     return _held(Store(spark, location), skip_corrupt=False).drop("_leaf")
 
 
@@ -100,9 +121,29 @@ def _held(store: Store, only: str | None = None, skip_corrupt: bool = True) -> D
     return current.join(F.broadcast(numbers), "_folder").drop("_folder")
 
 
-def _differing_ranges(wanted: DataFrame, held: DataFrame, store: Store) -> list[int]:
+def _trees(wanted: DataFrame, held: DataFrame, store: Store) -> list[list[DataFrame]]:
     trees = (partial(merkle_tree, rows, "_leaf", len(store.properties["ranges"])) for rows in (wanted, held))
-    return differing_leaves(*run_together(store.spark, *trees))
+    return run_together(store.spark, *trees)
+
+
+def _note_digests(store: Store, tree: list[DataFrame], numbers: Sequence[int]) -> None:
+    """Give these ranges the ``digest`` of their leaves, which is null for an empty one."""
+    digests = dict(tree[-1].collect())
+    for number in numbers:
+        store.properties["ranges"][number]["digest"] = digests.get(number)
+
+
+def _with_digests(spark: SparkSession, location: str) -> Store:
+    store = Store(spark, location)
+    if "digest" not in store.properties.get("ranges", [{}])[0]:
+        raise ValueError(f"{store.root} has no backup with digests; a repair writes them")
+    return store
+
+
+def _unlike_noted(rows: DataFrame, store: Store) -> list[int]:
+    ranges = store.properties["ranges"]
+    digests = dict(merkle_tree(rows, "_leaf", len(ranges))[-1].collect())
+    return [number for number, one in enumerate(ranges) if digests.get(number) != one["digest"]]
 
 
 def _differences(wanted: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -136,8 +177,10 @@ def _copy_ranges(store: Store, source: DataFrame) -> None:
     rows.repartition(len(numbers), "_leaf").sortWithinPartitions("_leaf", _key(store)).write.parquet(run, None, "_leaf")
     for number in numbers:
         ranges[number]["folder"] = f"{run.removeprefix(f'{store.root}/')}/_leaf={number}"
-    if failed := _differing_ranges(rows, _held(store, only=run), store):
+    trees = _trees(rows, _held(store, only=run), store)
+    if failed := differing_leaves(*trees):
         raise ConstraintError(f"the ranges {failed} did not copy; the source may have changed meanwhile")
+    _note_digests(store, trees[0], numbers)
 
     in_use = {one["folder"].rpartition("/")[0] for one in ranges}
     for use, folder in list(store.properties["spare_folders"].items()):

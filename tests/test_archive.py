@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from portalyard.functions import chunking
 from portalyard.jobs import archive
 from portalyard.jobs.ingest import Crawl
-from portalyard.jobs.range_backup import read_backup, repair_backup, verify_backup
+from portalyard.jobs.range_backup import damaged_ranges, read_backup, repair_backup, restore_backup, verify_backup
 from portalyard.operators.constraints import ConstraintError
 from portalyard.plans.loading import catalog_blob_archive
 from portalyard.sources.store import Store
@@ -77,6 +77,58 @@ def test_crawls_of_a_folder_are_archived_once_and_restored_from_the_archive_alon
         archive.verified(archive.restore_files(store, path="a/a.json"))
 
 
+@pytest.fixture
+def two_crawls(spark, tmp_path):
+    """An archive of two crawls whose files have a part in common, and those files."""
+    shared, old, new = (random.Random(seed).randbytes(20_000) for seed in range(3))
+    crawls = {1: {"a.json": shared + old, "empty.json": b""}, 2: {"b.json": shared + new, "c.json": b"{}"}}
+    store = Store(spark, str(tmp_path / "archive"))
+    for number, files in crawls.items():
+        archive.archive_crawl(store, Crawl.of_folder(spark, put_files(tmp_path / str(number), files)), number)
+    return store, crawls
+
+
+def assert_restores(store, crawls):
+    restored = archive.verified(archive.restore_files(Store(store.spark, store.root)))
+    files = [(number, *file) for number, own in crawls.items() for file in own.items()]
+    assert_rows(restored.select("crawl_no", "path", "content"), files)
+
+
+def test_damaged_pieces_are_traced_to_their_files_and_mended_from_any_crawl(spark, two_crawls, tmp_path, as_if_huge):
+    store, crawls = two_crawls
+    assert archive.damaged_files(store).isEmpty()
+    shared, *_, old = pieces_of(crawls[1]["a.json"], chunking.piece_sizes(crawls[1]["a.json"]))
+    stored = rows_of(store.read("pieces"))
+    spoilt = [(digest, b"altered" if piece == shared else piece) for digest, piece in stored if piece != old]
+    store.write("pieces", spark.createDataFrame(spoilt, "digest binary, content binary"))
+    assert_rows(archive.damaged_files(store), [("a.json", 1, 2, len(shared + old)), ("b.json", 2, 1, len(shared))])
+
+    assert archive.mend_archive(store, Crawl.of_folder(spark, str(tmp_path / "2"))) == 1
+    assert_rows(archive.damaged_files(store), [("a.json", 1, 1, len(old))])
+    assert [archive.mend_archive(store, Crawl.of_folder(spark, str(tmp_path / "1"))) for _ in range(2)] == [1, 0]
+    assert_rows(store.read("pieces"), stored)
+    assert_restores(store, crawls)
+
+
+def test_expired_crawls_take_only_their_own_pieces_along_and_stay_out(spark, two_crawls, tmp_path, stop_at_commit):
+    store, crawls = two_crawls
+    old, kept = (
+        {piece for content in files.values() for piece in pieces_of(content, chunking.piece_sizes(content))}
+        for files in crawls.values()
+    )
+    with stop_at_commit(3):
+        archive.expire_crawls(Store(spark, store.root), keep_from=2)
+    assert_restores(store, crawls)
+    with pytest.raises(ValueError, match="nothing would be left"):
+        archive.expire_crawls(store, keep_from=3)
+
+    assert archive.expire_crawls(store, keep_from=2) == sum(map(len, old - kept))
+    archive.archive_crawl(store, Crawl.of_folder(spark, str(tmp_path / "1")), 1)
+    assert_rows(store.read("pieces").select("content"), zip(kept))
+    archive.archive_crawl(store, Crawl.of_folder(spark, str(tmp_path / "1")), 3)
+    assert_restores(store, {2: crawls[2], 3: crawls[1]})
+
+
 def range_folders(store):
     return [Path(urlsplit(store.root).path, one["folder"]) for one in store.properties["ranges"]]
 
@@ -94,7 +146,7 @@ def test_damage_is_located_and_only_its_ranges_are_copied(spark, tmp_path, stop_
     lost.unlink()
     with stop_at_commit(2):
         repair_backup(source, ["id"], location, keys_per_range=10)
-    assert verify_backup(source, location) == [3, 17, 39]
+    assert verify_backup(source, location) == damaged_ranges(spark, location) == [3, 17, 39]
 
     store = repair_backup(source, ["id"], location, keys_per_range=10)
     missing = [(key, key // 10, "missing") for key in (*range(170, 180), *range(390, 400))]
@@ -119,3 +171,21 @@ def test_ranges_that_grow_are_cut_and_keys_may_be_composite_null_or_repeated(spa
     assert sum("_tables" in folder for folder in store.unused_folders()) == 1
     with pytest.raises(ValueError, match="other columns"):
         repair_backup(later.drop("values"), key, location)
+
+
+def test_a_backup_is_verified_and_restored_without_its_source(spark, tmp_path):
+    source, location = spark.range(60).selectExpr("id", "string(id) AS note"), str(tmp_path / "backup")
+    repair_backup(source.where("id < 30"), ["id"], location, keys_per_range=10)
+    later = source.where("id NOT BETWEEN 10 AND 19")
+    folders = range_folders(repair_backup(later, ["id"], location, keys_per_range=10))
+    assert len(folders) == 6 and damaged_ranges(spark, location) == []
+    assert_rows(restore_backup(spark, location, str(tmp_path / "restored")).read("rows"), rows_of(later))
+
+    next(folders[4].glob("part-*")).unlink()
+    with pytest.raises(ConstraintError, match=r"ranges \[4\]"):
+        restore_backup(spark, location, str(tmp_path / "restored"))
+    assert_rows(Store(spark, str(tmp_path / "restored")).read("rows"), rows_of(later))
+    repair_backup(later.where("id NOT BETWEEN 40 AND 49"), ["id"], location, keys_per_range=10)
+    assert damaged_ranges(spark, location) == []
+    with pytest.raises(ValueError, match="no backup"):
+        damaged_ranges(spark, str(tmp_path / "elsewhere"))
