@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from portalyard.functions.json import parse_json, utf8_text
 from portalyard.functions.sql import exprs, with_computed
 from portalyard.operators.catalog.crawls import catalog_files
+from portalyard.operators.joins import join_lookup
 from portalyard.session import held_settings
 from portalyard.sources.scratch import materialize
 
@@ -73,13 +74,58 @@ def path_inventory(rows: DataFrame, document: str, by: Sequence[str] = ()) -> Da
     return counted.selectExpr(*by, *parts, "n_values", "n_documents")
 
 
-def catalog_json_paths(files: DataFrame) -> DataFrame:
-    """The :func:`path_inventory` of one crawl's entries by ``domain``. Of members with one name, the last counts."""
+def catalog_json_paths(files: DataFrame, *within: str) -> DataFrame:
+    """The :func:`path_inventory` of one crawl's entries by ``domain``. Of members with one name, the last counts.
+
+    Several crawls are taken in one pass, and kept apart, if ``within`` names the columns that tell them.
+    """
     results = parse_json(utf8_text("content"), "struct<results:array<variant>>", on_mismatch="NULL")
-    found = catalog_files(files).selectExpr("path", f"posexplode({results}.results) AS (pos, entry)")
+    found = catalog_files(files).selectExpr(*within, "path", f"posexplode({results}.results) AS (pos, entry)")
     # One shuffle both shares a large portal's file among tasks and drops the entries of repeated files.
     shared_out = found.withColumn("share", F.expr(f"pos DIV {_ENTRIES_PER_SHARE}")).repartition("path", "share")
-    entries = shared_out.groupBy("path", "share", "pos").agg(F.first("entry").alias("entry"))
+    entries = shared_out.groupBy("path", "share", "pos", *within).agg(F.first("entry").alias("entry"))
     placed = entries.withColumn("domain", F.try_variant_get("entry", "$.metadata.domain", "string"))
+    inventory = path_inventory(placed, "entry", [*within, "domain"]).withColumnRenamed("n_documents", "n_entries")
     with held_settings(files.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(path_inventory(placed, "entry", ["domain"]).withColumnRenamed("n_documents", "n_entries"))
+        return materialize(inventory)
+
+
+def path_drift(inventory: DataFrame) -> DataFrame:
+    """The paths that ``appeared``, ``vanished`` or were ``retyped``, from :func:`catalog_json_paths` by ``crawl_no``.
+
+    A crawl is compared with the last before it in which the portal had entries, ``old_crawl_no``. So a failed download
+    is no drift, and neither is a portal's first crawl. A path is retyped if its set of types differs, null included.
+    It ``is_breaking`` for a reader of the old crawl if it had values but null, and now has none or one of a new type.
+    """
+    # Structs are equal even if both hold a null, so the entries without a domain are compared too.
+    paths = inventory.selectExpr("struct(domain) AS portal", "* EXCEPT (domain)")
+    before = "lag(crawl_no) OVER (PARTITION BY portal ORDER BY crawl_no) AS old_no"
+    steps = paths.where("json_path = '$'").select("portal", "crawl_no").distinct().selectExpr("*", before)
+    both_ends = "explode(array(old_no, crawl_no)) AS crawl_no"
+    ends = materialize(steps.dropna().selectExpr("portal", "old_no", "crawl_no AS new_no", both_ends))
+
+    def types_in(crawl: str) -> str:
+        return f"sort_array(collect_list(json_type) FILTER (WHERE crawl_no = {crawl}))"
+
+    compared = (
+        join_lookup(paths, ends, ["portal", "crawl_no"], spread_by=["json_path"])
+        .groupBy("portal", "json_path", "old_no", "new_no")
+        .agg(
+            *exprs(
+                f"{types_in('old_no')} AS old_types",
+                f"{types_in('new_no')} AS new_types",
+                "sum(IF(crawl_no = old_no, n_values, 0)) AS n_old_values",
+                "sum(IF(crawl_no = new_no, n_values, 0)) AS n_new_values",
+            )
+        )
+    )
+    old, new = "array_remove(old_types, 'null')", "array_remove(new_types, 'null')"
+    return compared.where("old_types != new_types").selectExpr(
+        "portal.domain",
+        "json_path",
+        "old_no AS old_crawl_no",
+        "new_no AS crawl_no",
+        "CASE 0 WHEN n_old_values THEN 'appeared' WHEN n_new_values THEN 'vanished' ELSE 'retyped' END AS change",
+        "* EXCEPT (portal, json_path, old_no, new_no)",
+        f"size({old}) > 0 AND (size({new}) = 0 OR size(array_except({new}, {old})) > 0) AS is_breaking",
+    )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.functions.paths import checksum
 from portalyard.functions.sql import exprs
-from portalyard.jobs import archive, backup, catalog, harvest, ingest, load, merge
+from portalyard.jobs import archive, backup, catalog, harvest, ingest, json_inventory, load, merge
 from portalyard.operators.catalog import blobs, columns, crawls, integrity, json_paths, listings, resources
 from portalyard.operators.catalog.envelopes import COLUMN_ARRAYS, with_members
 from portalyard.operators.datasets.records import discover_datasets
@@ -221,6 +221,11 @@ def catalog_json_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_paths.catalog_json_paths(_current_files(spark, data_dir))
 
 
+def json_path_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON paths that appear, vanish or change type on a portal between its crawls, and which break a reader."""
+    return json_inventory.update_inventory(_crawls(spark, data_dir), scratch_folder(spark, "paths")).read("drift")
+
+
 def catalog_blob_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all crawls' catalog files in pieces that are stored once, then restore and verify each of them."""
     restored = archive.restore_files(archive.archive_crawls(_crawls(spark, data_dir), scratch_folder(spark, "archive")))

@@ -1,7 +1,8 @@
 """Manifests, loads, crawl comparisons and integrity checks."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 from tests.brute_force.terms import (
     ARRAYS,
@@ -417,3 +418,21 @@ def catalog_json_paths(tables):
         n_values.update(found)
         n_entries.update(set(found))
     return [(*key, n, n_entries[key]) for key, n in n_values.items()]
+
+
+def json_path_drift(tables):
+    shapes, rows = defaultdict(lambda: defaultdict(lambda: defaultdict(Counter))), []
+    for number, files in crawls(tables).items():
+        for entry in entries(files):
+            for path, json_type in json_values(entry.value):
+                shapes[entry.domain][number][path][json_type] += 1
+    for domain, own in shapes.items():
+        for step in pairwise(own):
+            for path in {*own[step[0]], *own[step[1]]}:
+                old, new = (own[number][path] for number in step)
+                had, has = old.keys() - {"null"}, new.keys() - {"null"}
+                if old.keys() != new.keys():
+                    change = "appeared" if not old else "retyped" if new else "vanished"
+                    sides = sorted(old), sorted(new), old.total(), new.total()
+                    rows.append((domain, path, *step, change, *sides, bool(had and (not has or has - had))))
+    return rows
