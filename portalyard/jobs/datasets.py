@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from portalyard.functions.paths import dataset_id
 from portalyard.functions.sql import exprs
+from portalyard.operators.datasets.cleaning import repaired_cells
 from portalyard.operators.datasets.combining import dataset_union
+from portalyard.operators.datasets.patching import MIN_AGREEING, judged_repairs, patched_records
 from portalyard.operators.datasets.profiling import profile_datasets
 from portalyard.operators.datasets.records import BLOCK, LEADING_COLUMNS, data_rows, malformed_records, tsv_lines
+from portalyard.operators.datasets.repairs import repaired_keys
+from portalyard.session import run_together
 from portalyard.sources.files import write_lines
 from portalyard.sources.store import Store
 
@@ -31,6 +37,19 @@ def write_profile(records: DataFrame, out: str, limit: int = LEADING_COLUMNS) ->
     return store
 
 
+def clean_datasets(records: DataFrame, out: str, min_agreeing: int = MIN_AGREEING) -> Store:
+    """Write all ``records`` with their safe repairs of cells and keys applied, and every proposal's fate as ``audit``.
+
+    All proposals rest on the original values, and the audit has each old value, so that a repair can be taken back.
+    """
+    store = Store(records.sparkSession, out)
+    proposals = run_together(store.spark, partial(repaired_cells, records), partial(repaired_keys, records))
+    audit = store.replace("audit", judged_repairs(*proposals, min_agreeing))
+    store.write("records", patched_records(records, audit))
+    store.commit()
+    return store
+
+
 def export_tsv(records: DataFrame, out: str, records_per_file: int = RECORDS_PER_EXPORT_FILE) -> Store:
     """Rewrite every dataset as tab-separated text with a header, in record order.
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from portalyard.jobs import normalize
-from portalyard.jobs.datasets import write_series
+from portalyard.jobs.datasets import clean_datasets, write_series
 from portalyard.operators.datasets import (
     cleaning,
     combining,
@@ -64,6 +64,11 @@ def repaired_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.repaired_cells(_records(spark, data_dir))
 
 
+def cleaned_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All downloaded records with their safe repairs of cells and keys written in, ready for normalization."""
+    return clean_datasets(_records(spark, data_dir), scratch_folder(spark, "cleaned")).read("records")
+
+
 def edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that were added, removed or changed between the editions of each file, paired by a discovered key."""
     return editions.edition_changes(read_input(spark, data_dir, "dataset_editions"))

@@ -5,7 +5,7 @@ import re
 from collections import Counter, defaultdict, namedtuple
 from itertools import combinations, groupby, permutations
 
-from tests.brute_force.terms import commonest, datasets, grouped, is_numeric
+from tests.brute_force.terms import commonest, datasets, delimiter_of, grouped, is_numeric, split
 
 ValueSet = namedtuple("ValueSet", "path cid portal counts n_rows")
 
@@ -304,6 +304,28 @@ def repaired_cells(tables):
     return rows
 
 
+def cleaned_datasets(tables):
+    trusted, rows = defaultdict(lambda: defaultdict(set)), []
+    for path, number, cid, _, new, *_ in repaired_cells(tables):
+        trusted[path, number][cid].add(new)
+    for path, cid, number, *_, new, n_edits, n_agreeing, n_candidates in repaired_keys(tables):
+        if n_edits == 0 or n_candidates == 1 and n_agreeing:
+            trusted[path, number][cid].add(new)
+
+    def written(cell, delimiter):
+        needs_quotes = cell is not None and (cell == "" or set(cell) & {delimiter, '"', "\r", "\n"})
+        return '"' + cell.replace('"', '""') + '"' if needs_quotes else cell or ""
+
+    for record in tables["dataset_records"]:
+        path, number, text = record["path"], record["record_no"], record["record_text"]
+        if patch := {cid: min(values) for cid, values in trusted[path, number].items() if len(values) == 1}:
+            delimiter = delimiter_of(path)
+            fields = dict(enumerate(split(text, delimiter))) | patch
+            text = delimiter.join(written(fields.get(cid), delimiter) for cid in range(max(fields) + 1))
+        rows.append((path, number, text, sorted(patch)))
+    return rows
+
+
 def _position(d, row):
     points = (re.fullmatch(r"POINT \((\S+) (\S+)\)", value or "") for value in row)
     names = ("lon", "longitude", "easting"), ("lat", "latitude", "northing")
