@@ -20,6 +20,7 @@ from portalyard.jobs import (
     datasets,
     harvest,
     ingest,
+    json_inventory,
     layouts,
     load,
     mapping,
@@ -28,7 +29,7 @@ from portalyard.jobs import (
     normalize,
     typed_tables,
 )
-from portalyard.jobs.range_backup import repair_backup
+from portalyard.jobs.range_backup import repair_backup, restore_backup
 from portalyard.jobs.raw_inputs import import_folder, is_table, open_input
 from portalyard.jobs.search import answer_requests, search_catalog, search_catalog_resources
 from portalyard.operators.catalog.crawls import current_files
@@ -163,6 +164,28 @@ def _restore(spark: SparkSession, archive: str, folder: str, crawl_no: int = 1)
     return f"{archives.restore_folder(Store(spark, archive), crawl_no, folder)} files restored"
 
 
+@_command("check-archive")
+def _check_archive(spark: SparkSession, archive: str, mend_from: str | None = None) -> DataFrame:
+    """List an archive's damaged files, optionally after replacing the pieces that some catalog files still have."""
+    store = Store(spark, archive)
+    if mend_from:
+        archives.mend_archive(store, _crawl(spark, mend_from))
+    return archives.damaged_files(store)
+
+
+@_command("expire")
+def _expire(spark: SparkSession, archive: str, keep_from: str) -> str:
+    """Take the crawls before a number out of an archive, with the pieces that no later crawl has."""
+    return f"{archives.expire_crawls(Store(spark, archive), int(keep_from))} bytes of pieces expired"
+
+
+@_command("json-drift")
+def _json_drift(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Add the imported crawls to the inventory of JSON paths, and show the changes that would break a reader."""
+    store = json_inventory.update_inventory(read_input(spark, data_dir, "crawl_files"), out)
+    return store.read("drift").where("is_breaking")
+
+
 @_command("load")
 def _load(spark: SparkSession, files: str, out: str, namespace: str | None = None, strict: bool = False) -> Store:
     """Load catalog files into validated tables with full-text indexes."""
@@ -255,6 +278,12 @@ def _repair_backup(spark: SparkSession, table: str, backup: str, key: str = "res
     return repair_backup(spark.read.parquet(table), key.split(","), backup).read("differences")
 
 
+@_command("restore-backup")
+def _restore_backup(spark: SparkSession, backup: str, out: str) -> Store:
+    """Restore what 'repair-backup' keeps, verified by the digests that its source had."""
+    return restore_backup(spark, backup, out)
+
+
 @_command("define-tables")
 def _define_tables(spark: SparkSession, resources: str, routes: str, out: str) -> Store:
     """Write a typed table definition for every eligible resource."""
@@ -276,9 +305,22 @@ def _load_tables(spark: SparkSession, downloads: str, resources: str, out: str)
 
 
 @_command("map")
-def _map(spark: SparkSession, folder: str, out: str, detect: bool = False, encoding: str | None = None) -> Store:
+def _map(
+    spark: SparkSession,
+    folder: str,
+    out: str,
+    detect: bool = False,
+    encoding: str | None = None,
+    forget_gone: bool = False,
+) -> Store:
     """Register the CSV and TSV datasets of a folder, to be queried in place. Mapping again adds what is new."""
-    return mapping.map_folder(spark, folder, out, detect, encoding)
+    return mapping.map_folder(spark, folder, out, detect, encoding, forget_gone=forget_gone)
+
+
+@_command("check-map")
+def _check_map(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """List the dataset files that have changed, gone or come since 'map' registered a folder."""
+    return mapping.audit_mapping(spark, folder, store).where("status != 'current'")
 
 
 @_command("open")
@@ -312,6 +354,13 @@ def _export(spark: SparkSession, downloads: str, out: str) -> str:
     return datasets.export_tsv(open_input(spark, "dataset_records", downloads), out).properties["export_folder"]
 
 
+@_command("clean")
+def _clean(spark: SparkSession, downloads: str, out: str) -> DataFrame:
+    """Write the datasets' records with their safe repairs applied, and count the proposals by their fate."""
+    store = datasets.clean_datasets(open_input(spark, "dataset_records", downloads), out)
+    return store.read("audit").groupBy("status", "grounds").count()
+
+
 @_command("normalize")
 def _normalize(spark: SparkSession, downloads: str, out: str, key_columns: int = MAX_SOURCE_COLUMNS) -> Store:
     """Decompose each portal's datasets into shared, normalized tables. With 0, lookup keys may have any length."""

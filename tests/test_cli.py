@@ -94,6 +94,8 @@ def test_imported_crawls_can_be_queried(run, tmp_path):
         ("ingest", ["crawl_files.parquet"], "blobs"),
         ("archive", ["crawl_files.parquet"], "files, pieces"),
         ("repair-backup", ["stored_resources.parquet"], "difference"),
+        ("json-drift", [""], "is_breaking"),
+        ("clean", ["dataset_records.parquet"], "grounds"),
         ("decode", ["codebook_docs.parquet", "dataset_records.parquet"], "codes, decoded"),
         ("store", ["stored_resources.parquet"], "resource_index"),
         ("refresh", ["dataset_records.parquet", "stored_resources.parquet", "crawl_files.parquet"], "manifest, plan"),
@@ -119,3 +121,19 @@ def test_an_archived_folder_is_restored_and_unknown_files_are_judged(run, odd, t
     doubtful = run("detect", downloads, tmp_path / "dialects")
     assert "notes|no_delimiter_fits" in doubtful and "table" not in doubtful
     assert "the tables lags" in run("follow", "lags", odd.folder, tmp_path / "lags")
+
+
+def test_archives_backups_and_mappings_are_looked_after(run, odd, tmp_path):
+    downloads = put_files(tmp_path / "downloads", {"a/a.json": b"{}", "a/aaaa-0001.csv": b"x\n1\n"})
+    run("archive", downloads, tmp_path / "archive")
+    assert "a.json" not in run("check-archive", tmp_path / "archive", "--mend-from", downloads)
+    assert run("expire", tmp_path / "archive", 1) == "0 bytes of pieces expired\n"
+
+    run("repair-backup", f"{odd.folder}/stored_resources.parquet", tmp_path / "backup")
+    assert "the tables rows" in run("restore-backup", tmp_path / "backup", tmp_path / "restored")
+
+    run("map", downloads, tmp_path / "mapped")
+    (tmp_path / "downloads/a/aaaa-0001.csv").unlink()
+    assert "gone" in run("check-map", downloads, tmp_path / "mapped")
+    run("map", downloads, tmp_path / "mapped", "--forget-gone")
+    assert "gone" not in run("check-map", downloads, tmp_path / "mapped")
