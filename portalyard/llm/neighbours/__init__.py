@@ -51,7 +51,7 @@ _RATIOS = [*(1 + 2.0 ** np.arange(-8, 4, 1 / 16)).tolist(), math.inf]
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """What :func:`build_index` makes. Its tables are written to shared storage.
+    """What :func:`build_index` makes. Its tables lie in shared scratch storage; :mod:`.saved` makes them last.
 
     ``postings`` has the ``points`` of each ``block`` of each ``list``, and ``copies`` the further ids of equal vectors.
     ``sizes`` counts each list's vectors, and ``home_sizes`` those that have no nearer list. In trials with the pruning
@@ -106,6 +106,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, rati
 
     ``score`` is the exact distance in double precision, ranks start at 1, and ties go to the smaller id. A query gets
     fewer rows only if the index has no more. ``ratio`` overrides the index's own; with infinity the search is exact.
+    The lists that the queries want are a filter on the scan, so of a saved index only their files are opened.
     """
     n_lists, dimension = index.graph.centroids.shape
     lists = _near_lists(index.graph, index.ratio if ratio is None else ratio, at_least=BEAM)
@@ -117,7 +118,8 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, rati
 
     demand = _count_by_list(routed, "lists", n_lists)
     groups = _in_blocks(routed, demand, index.block_vectors).toDF("list", "group", "queries")
-    tiles = _copied_to_blocks(index.postings, "group", demand, index.block_vectors).join(
+    wanted = index.postings.where(f"list IN ({', '.join(map(str, np.flatnonzero(demand))) or 'NULL'})")
+    tiles = _copied_to_blocks(wanted, "group", demand, index.block_vectors).join(
         _copied_to_blocks(groups, "block", index.sizes, index.block_vectors), ["list", "block", "group"]
     )
 

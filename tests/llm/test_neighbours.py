@@ -8,7 +8,8 @@ import pytest
 from portalyard.llm import queries
 from portalyard.llm.neighbours import build_index, nearest_neighbours
 from portalyard.llm.neighbours.clustering import balanced_centroids
-from portalyard.llm.neighbours.graph import CentroidGraph
+from portalyard.llm.neighbours.graph import BEAM, CentroidGraph
+from portalyard.llm.neighbours.saved import open_index, save_index
 from tests.comparing import assert_rows, rows_of
 from tests.llm import brute_force
 
@@ -68,6 +69,39 @@ def test_few_rows_are_all_neighbours(spark, n_rows):
     assert_rows(found, brute_force.nearest_neighbours(rows, rows, 10))
 
 
+def test_a_saved_index_answers_alike_in_a_new_session_from_the_selected_lists_alone(spark, tmp_path):
+    vectors = lumpy(3000)
+    rows = [*enumerate(vectors.tolist()), (5000, vectors[1].tolist())]
+    index = build_index(embeddings(spark, rows))
+    save_index(index, str(tmp_path))
+    wanted = rows_of(nearest_neighbours(index, embeddings(spark, rows[1:3])))
+    assert wanted[0] == (1, 1, 5000, 0.0)
+
+    # Made-up damage, so that reading any other list cannot go unnoticed.
+    selected = {f"list={number}" for number in index.graph.near(vectors[1:3], index.ratio, BEAM).targets}
+    others = [file for file in tmp_path.glob("_tables/*/list=*/*.parquet") if file.parent.name not in selected]
+    assert len(others) > len(index.sizes) / 2
+    for file in others:
+        file.write_bytes(b"no Parquet")
+    later = spark.newSession()
+    opened = open_index(later, str(tmp_path))
+    assert (opened.ratio, opened.recall) == (index.ratio, index.recall)
+    assert_rows(nearest_neighbours(opened, embeddings(later, rows[1:3])), wanted)
+
+
+def test_a_saved_index_may_be_empty_and_is_replaced_only_by_a_complete_one(spark, tmp_path, stop_at_commit):
+    rows, location = [(i, [1.0 + i * i, 1.0]) for i in range(4)], str(tmp_path)
+    with pytest.raises(ValueError, match="no vector index"):
+        open_index(spark, location)
+    save_index(build_index(embeddings(spark, [])), location)
+    index = build_index(embeddings(spark, rows))
+    with stop_at_commit(2):
+        save_index(index, location)
+    assert nearest_neighbours(open_index(spark, location), embeddings(spark, rows)).isEmpty()
+    found = nearest_neighbours(open_index(spark, save_index(index, location).root), embeddings(spark, rows))
+    assert_rows(found, brute_force.nearest_neighbours(rows, rows, 10))
+
+
 def test_the_report_has_exact_scores_and_enough_recall(spark, large_corpus):
     rows = large_corpus.rows("embeddings", "vec_id", "embedding")
     wanted = list(brute_force.nearest_neighbours(rows, [row for row in rows if row[0] % 100 == 0], 10))
