@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from portalyard.functions.paths import dataset_id
 from portalyard.functions.sql import exprs
 from portalyard.operators.datasets.cleaning import repaired_cells
 from portalyard.operators.datasets.combining import dataset_union
-from portalyard.operators.datasets.patching import MIN_AGREEING, judged_repairs, patched_records
+from portalyard.operators.datasets.patching import MIN_AGREEING, judged_repairs, patched_records, with_uses
 from portalyard.operators.datasets.profiling import profile_datasets
 from portalyard.operators.datasets.records import BLOCK, LEADING_COLUMNS, data_rows, malformed_records, tsv_lines
 from portalyard.operators.datasets.repairs import repaired_keys
@@ -43,7 +41,8 @@ def clean_datasets(records: DataFrame, out: str, min_agreeing: int = MIN_AGREEIN
     All proposals rest on the original values, and the audit has each old value, so that a repair can be taken back.
     """
     store = Store(records.sparkSession, out)
-    proposals = run_together(store.spark, partial(repaired_cells, records), partial(repaired_keys, records))
+    searches = (lambda: repaired_cells(records), lambda: with_uses(repaired_keys(records), records))
+    proposals = run_together(store.spark, *searches)
     audit = store.replace("audit", judged_repairs(*proposals, min_agreeing))
     store.write("records", patched_records(records, audit))
     store.commit()

@@ -10,25 +10,42 @@ from pyspark.sql import functions as F
 
 from portalyard.functions.delimited import fit_to_width, joined_fields, split_fields
 from portalyard.functions.sql import exprs, let
+from portalyard.operators.datasets.records import picked_values
 from portalyard.operators.joins import join_lookup, split_by_likelihood
 from portalyard.sources.scratch import materialize
 
 MIN_AGREEING = 1
 
 
+def with_uses(key_repairs: DataFrame, records: DataFrame) -> DataFrame:
+    """The keys that have a proposal, with how many rows of their column hold either: ``n_bad`` and ``n_repaired``."""
+    proposals, spelling = materialize(key_repairs.where("repaired_value IS NOT NULL")), ["path", "cid", "value"]
+    both = proposals.selectExpr("child_path", "child_cid", "explode(array(bad_value, repaired_value))").toDF(*spelling)
+    columns = materialize(both.groupBy("path").agg(F.collect_set("cid").alias("cids")))
+    cells = picked_values(records, columns).selectExpr("path", "explode(picked) AS (cid, value)")
+    uses = materialize(cells.groupBy(*spelling).count().join(both.distinct(), spelling))
+    for side in "bad", "repaired":
+        key = ["child_path", "child_cid", f"{side}_value"]
+        proposals = join_lookup(proposals, uses.toDF(*key, f"n_{side}"), key, "left", spread_by=["record_no"])
+    return proposals.fillna(0, "n_repaired")
+
+
 def judged_repairs(cell_repairs: DataFrame, key_repairs: DataFrame, min_agreeing: int = MIN_AGREEING) -> DataFrame:
     """``(path, record_no, cid, old_value, new_value, status, proposals, grounds)`` for each cell with a proposal.
 
-    Serial numbers all lie one slip from another, so a key's proposal is trusted only if it changes nothing but case,
-    or if it is the sole candidate and its parent row agrees in ``min_agreeing`` columns. That of a dependency always
-    is. A cell is ``repaired`` if its trusted proposals are all one ``new_value``, ``disputed`` if they differ, and
+    A cell is ``repaired`` if its trusted proposals are all one ``new_value``, ``disputed`` if they differ, and
     ``unconfirmed`` without any. ``proposals`` lists all values and ``grounds`` their kinds, trusted or not.
+
+    A dependency's proposal is a majority, and always trusted. With a key, the slip may as well be the parent's, so the
+    child column itself must hold the proposal more often than the old value; see :func:`with_uses`. And as serial
+    numbers all lie one slip from another, it must either change nothing but case, or be the sole candidate and have a
+    parent row that agrees in ``min_agreeing`` columns.
     """
-    is_trusted = f"n_edits = 0 OR n_candidates = 1 AND n_agreeing >= {min_agreeing:d}"
+    is_trusted = f"n_repaired > n_bad AND (n_edits = 0 OR n_candidates = 1 AND n_agreeing >= {min_agreeing:d})"
     by_dependency = cell_repairs.selectExpr(
         "path", "record_no", "cid", "old_value", "new_value AS value", "'dependency' AS ground", "true AS is_trusted"
     )
-    by_reference = key_repairs.where("repaired_value IS NOT NULL").selectExpr(
+    by_reference = key_repairs.selectExpr(
         "child_path", "record_no", "child_cid", "bad_value", "repaired_value", "'reference'", is_trusted
     )
     gathered = exprs(

@@ -308,8 +308,10 @@ def cleaned_datasets(tables):
     trusted, rows = defaultdict(lambda: defaultdict(set)), []
     for path, number, cid, _, new, *_ in repaired_cells(tables):
         trusted[path, number][cid].add(new)
-    for path, cid, number, *_, new, n_edits, n_agreeing, n_candidates in repaired_keys(tables):
-        if n_edits == 0 or n_candidates == 1 and n_agreeing:
+    by_path = {d.path: d for d in datasets(tables)}
+    for path, cid, number, *_, old, new, n_edits, n_agreeing, n_candidates in repaired_keys(tables):
+        column = by_path[path].column(cid)
+        if (n_edits == 0 or n_candidates == 1 and n_agreeing) and column.count(new) > column.count(old):
             trusted[path, number][cid].add(new)
 
     def written(cell, delimiter):

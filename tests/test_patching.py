@@ -8,12 +8,13 @@ from tests.odd_rows import records
 
 CELL_REPAIRS = "path string, record_no bigint, cid int, old_value string, new_value string"
 KEY_REPAIRS = """child_path string, record_no bigint, child_cid int, bad_value string, repaired_value string,
-    n_edits int, n_agreeing int, n_candidates bigint"""
+    n_edits int, n_agreeing int, n_candidates bigint, n_bad bigint, n_repaired bigint"""
 
 
 def test_a_cell_is_repaired_only_if_all_its_trusted_proposals_agree(spark):
     cells = [("p", 1, 0, None, "a"), ("p", 2, 0, "x", "a"), ("p", 3, 0, "x", "a")]
-    keys = [(2, "b", 1, 1, 1), (3, "b", 1, 0, 1), (4, "X", 0, 0, 5), (5, "b", 1, 3, 2), (6, None, None, None, 0)]
+    commoner = [(2, "b", 1, 1, 1), (3, "b", 1, 0, 1), (4, "X", 0, 0, 5), (5, "b", 1, 3, 2)]
+    keys = [*((*key, 1, 2) for key in commoner), (6, "X", 0, 3, 1, 2, 2)]
     key_repairs = spark.createDataFrame([("p", number, 0, "x", *rest) for number, *rest in keys], KEY_REPAIRS)
     assert_rows(
         judged_repairs(spark.createDataFrame(cells, CELL_REPAIRS), key_repairs).drop("path", "cid", "old_value"),
@@ -23,6 +24,7 @@ def test_a_cell_is_repaired_only_if_all_its_trusted_proposals_agree(spark):
             (3, "a", "repaired", ["a", "b"], ["dependency", "reference"]),
             (4, "X", "repaired", ["X"], ["reference"]),
             (5, None, "unconfirmed", ["b"], ["reference"]),
+            (6, None, "unconfirmed", ["X"], ["reference"]),
         ],
     )
 
@@ -41,7 +43,7 @@ def test_a_patch_changes_no_other_field_and_no_other_record(spark, table):
     assert_rows(patched, [(case[0], number, *case[3:]) for number, case in enumerate(cases)] * 2)
 
 
-def test_cleaning_brings_back_the_records_as_they_were_before_their_slips(table, tmp_path):
+def test_cleaning_undoes_slips_but_does_not_spread_those_of_a_parent(table, tmp_path):
     firms = [[f"firm-{number**5:07d}", f"Owner {number}"] for number in range(10, 40)]
     cases = [[*firms[number % 30], number % 4, f"District {'NESW'[number % 4]}"] for number in range(120)]
 
@@ -49,11 +51,13 @@ def test_cleaning_brings_back_the_records_as_they_were_before_their_slips(table,
         register = records("p/aaaa-0001.csv", "firm,owner", *firms)
         return register + records("p/aaaa-0002.tsv", ["firm", "owner", "district no", "district"], *cases)
 
-    sound = downloads()
+    firms[20][0] = firms[20][0].upper()
+    expected = downloads()
     cases[5][0], cases[6][3], cases[7][3] = cases[5][0].replace("firm", "frim"), None, "district w"
     store = clean_datasets(table("dataset_records", downloads()), str(tmp_path))
     cleaned = store.read("records").drop("patched_cids")
-    assert_rows(cleaned, sound)
-    audit = store.read("audit").select("record_no", "old_value", "grounds")
+    assert_rows(cleaned, expected)
+    assert_rows(store.read("audit").where("status = 'unconfirmed'").select("record_no"), zip([21, 51, 81, 111]))
+    audit = store.read("audit").where("status = 'repaired'").select("record_no", "old_value", "grounds")
     assert_rows(audit, [(6, cases[5][0], ["reference"]), (7, None, ["dependency"]), (8, "district w", ["dependency"])])
     assert repaired_cells(cleaned).isEmpty()
