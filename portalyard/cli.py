@@ -362,9 +362,14 @@ def _clean(spark: SparkSession, downloads: str, out: str) -> DataFrame:
 
 
 @_command("normalize")
-def _normalize(spark: SparkSession, downloads: str, out: str, key_columns: int = MAX_SOURCE_COLUMNS) -> Store:
+def _normalize(
+    spark: SparkSession, downloads: str, out: str, key_columns: int = MAX_SOURCE_COLUMNS, clean: bool = False
+) -> Store:
     """Decompose each portal's datasets into shared, normalized tables. With 0, lookup keys may have any length."""
-    return normalize.normalize_portals(open_input(spark, "dataset_records", downloads), out, key_columns or None)
+    records = open_input(spark, "dataset_records", downloads)
+    if clean:
+        records = datasets.clean_datasets(records, out).read("records").select(*records.columns)
+    return normalize.normalize_portals(records, out, key_columns or None)
 
 
 @_command("layouts")

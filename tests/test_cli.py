@@ -137,3 +137,8 @@ def test_archives_backups_and_mappings_are_looked_after(run, odd, tmp_path):
     assert "gone" in run("check-map", downloads, tmp_path / "mapped")
     run("map", downloads, tmp_path / "mapped", "--forget-gone")
     assert "gone" not in run("check-map", downloads, tmp_path / "mapped")
+
+
+def test_datasets_can_be_cleaned_on_their_way_to_normalization(run, empty, tmp_path):
+    printed = run("normalize", f"{empty.folder}/dataset_records.parquet", tmp_path, "--clean")
+    assert {"audit", "records", "tables"} <= set(printed.strip().partition("with the tables ")[2].split(", "))
