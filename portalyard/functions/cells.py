@@ -12,8 +12,8 @@ CELL_CLASSES = ("null", "integer", "real", "text")
 
 _MANTISSA = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?+\d++"
-_NUMBER = f"{_MANTISSA}(?:{_EXPONENT})?+"
-_POINT = rf"POINT \({_NUMBER} {_NUMBER}\)"
+NUMBER = f"{_MANTISSA}(?:{_EXPONENT})?+"
+_POINT = rf"POINT \({NUMBER} {NUMBER}\)"
 _SHORT_INTEGER = r"[+-]?+\d{1,18}+"
 _POSSIBLY_WHOLE = rf"[+-]?+(?:\d++\.?+0*+|\.0++)|{_MANTISSA}{_EXPONENT}"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -43,7 +43,7 @@ def _starts_like_a_word(text: str) -> str:
 
 def is_numeric(value: str) -> str:
     """Whether the value is a decimal literal with an optional exponent."""
-    return f"(NOT {_starts_like_a_word(value)} AND {matches(value, _NUMBER)})"
+    return f"(NOT {_starts_like_a_word(value)} AND {matches(value, NUMBER)})"
 
 
 def as_number(value: str) -> str:

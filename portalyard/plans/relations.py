@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from portalyard.jobs import normalize
 from portalyard.jobs.datasets import clean_datasets, write_series
 from portalyard.operators.datasets import (
+    areas,
     cleaning,
     combining,
     dependencies,
@@ -84,6 +85,11 @@ def nearby_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.nearby_rows(_records(spark, data_dir), radius_m=1000)
 
 
+def dataset_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline of the ground that each dataset covers, and how many rows of other datasets lie within it."""
+    return areas.dataset_footprints(_records(spark, data_dir))
+
+
 def joinable_dataset_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of datasets that chains of foreign keys connect."""
     return relations.joinable_groups(relations.join_graph(_records(spark, data_dir)))

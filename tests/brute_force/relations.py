@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict, namedtuple
 from itertools import combinations, groupby, permutations
 
+from tests.brute_force import shapes
 from tests.brute_force.terms import commonest, datasets, delimiter_of, grouped, is_numeric, split
 
 ValueSet = namedtuple("ValueSet", "path cid portal counts n_rows")
@@ -353,6 +354,17 @@ def nearby_rows(tables):
     return rows
 
 
+def dataset_footprints(tables):
+    placed = ((d.path, _position(d, row)) for d in datasets(tables) for row in d.values.values())
+    located = [(path, shapes.in_steps(at)) for path, at in placed if abs(at[0]) <= 180 and abs(at[1]) <= 90]
+    rows = []
+    for path, own in grouped(located, lambda row: row[0]).items():
+        corners = shapes.hull([at for _, at in own])
+        others = [other for other, at in located if other != path and shapes.covers([corners + corners[:1]], at)]
+        rows.append((path, len(own), len(corners), shapes.outline(corners), len(others), len(set(others))))
+    return rows
+
+
 def smallest_determinants(rows, max_columns):
     """``(source, cid)`` of one table, by trying every set of columns."""
     rows, found = set(map(tuple, rows)), []
