@@ -27,8 +27,10 @@ from portalyard.jobs import (
     merge,
     models,
     normalize,
+    skipping,
     typed_tables,
 )
+from portalyard.jobs.areas import write_areas
 from portalyard.jobs.range_backup import repair_backup, restore_backup
 from portalyard.jobs.raw_inputs import import_folder, is_table, open_input
 from portalyard.jobs.search import answer_requests, search_catalog, search_catalog_resources
@@ -336,6 +338,27 @@ def _sql(spark: SparkSession, store: str, statement: str, text: bool = False) ->
     return spark.sql(statement)
 
 
+@_command("bound")
+def _bound(spark: SparkSession, store: str) -> str:
+    """Note the range of every column in every split of the files that 'map' registered, so that 'find' can skip."""
+    return f"{skipping.bound_splits(Store(spark, store))} files read"
+
+
+@_command("find")
+def _find(
+    spark: SparkSession, store: str, column: str, value: str, up_to: str | None = None, numbers: bool = False
+) -> DataFrame:
+    """Find the rows of all mapped datasets in which a column has a value, or one from there up to another."""
+    ends = (float(end) if numbers else end for end in (value, up_to or value))
+    return skipping.rows_between(Store(spark, store), column, *ends)
+
+
+@_command("page")
+def _page(spark: SparkSession, store: str, dataset: str, first: int = 1, records: int = 20) -> DataFrame:
+    """Show some records from anywhere in a mapped dataset, without reading those before them."""
+    return skipping.page_of(Store(spark, store), dataset, first, records).orderBy("record_no")
+
+
 @_command("detect")
 def _detect(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Read delimited files of unknown delimiter and encoding, and show those that are doubtful."""
@@ -354,6 +377,12 @@ def _export(spark: SparkSession, downloads: str, out: str) -> str:
     return datasets.export_tsv(open_input(spark, "dataset_records", downloads), out).properties["export_folder"]
 
 
+@_command("areas")
+def _areas(spark: SparkSession, downloads: str, out: str) -> Store:
+    """Outline the ground that each dataset covers, and place its rows in the polygons that other rows hold."""
+    return write_areas(open_input(spark, "dataset_records", downloads), out)
+
+
 @_command("clean")
 def _clean(spark: SparkSession, downloads: str, out: str) -> DataFrame:
     """Write the datasets' records with their safe repairs applied, and count the proposals by their fate."""
