@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +55,7 @@ class VectorIndex:
 
     ``postings`` has the ``points`` of each ``block`` of each ``list``, and ``copies`` the further ids of equal vectors.
     ``sizes`` counts each list's vectors, and ``home_sizes`` those that have no nearer list. In trials with the pruning
-    ``ratio``, the share ``recall`` of the true neighbours was found.
+    ``ratio``, the share ``recall`` of the true neighbours was found. The last two fields say how vectors are posted.
     """
 
     graph: CentroidGraph
@@ -66,6 +66,8 @@ class VectorIndex:
     block_vectors: int
     ratio: float
     recall: float
+    boundary_ratio: float
+    replicas: int
 
 
 def build_index(
@@ -97,8 +99,60 @@ def build_index(
     placed = materialize(spread(points).withColumn("lists", _near_lists(graph, boundary_ratio, at_most=replicas)))
     sizes, home_sizes = (_count_by_list(placed, lists, n_lists) for lists in ("lists", "slice(lists, 1, 1)"))
     postings = materialize_and_release(_in_blocks(placed, sizes, block_vectors).toDF("list", "block", "points"))
-    ratio, measured_recall = _calibrated(graph, placed, k, recall)
-    return VectorIndex(graph, postings, copies, sizes, home_sizes, block_vectors, ratio, measured_recall)
+    pruning = _calibrated(graph, placed, k, recall)
+    return VectorIndex(graph, postings, copies, sizes, home_sizes, block_vectors, *pruning, boundary_ratio, replicas)
+
+
+def revised_index(index: VectorIndex, rows: DataFrame) -> tuple[VectorIndex, np.ndarray]:
+    """The index with ``rows`` in place of all that it has under their ids, and for each list whether it was rebuilt.
+
+    An id that comes without a usable vector, with null for instance, is removed. Vectors of another length, or of
+    higher precision than the index has, are refused. The ids of all lists are read, but the vectors only of those that
+    gain or lose one. Centroids and pruning ratio stay, so see :func:`recalibrated` after many changes, and build anew
+    once the ``sizes`` have drifted far apart.
+    """
+    n_lists, new = len(index.sizes), _fitted_to(index, rows)
+    ids = materialize(rows.selectExpr("bigint(vec_id) AS vec_id").dropna().distinct())
+    keys = index.postings.selectExpr("list", "inline(arrays_zip(points.vec_id, points.vec_hash))").toDF("list", *_POINT)
+    replaced = _among(keys.select(*_POINT).union(index.copies.select("copy_id", "vec_hash")), ids, "semi")
+    hashes = materialize(replaced.select("vec_hash").union(new.select("vec_hash")).distinct())
+
+    # Every vector that gains or loses an id is taken out with all its ids, and posted again with those that remain.
+    n_taken = _count_by_list(_among(keys, hashes, "semi"), "array(list)", n_lists)
+    lists = _near_lists(index.graph, index.boundary_ratio, at_most=index.replicas)
+    taken = _among(_posted(index, n_taken), hashes, "semi").drop("lists").distinct()
+    taken = materialize(taken.withColumn("lists", lists))
+    further = join_lookup(index.copies, taken, _POINT, spread_by=["copy_id"]).withColumn("vec_id", F.col("copy_id"))
+    staying = _among(taken.select(*new.columns).union(further.select(*new.columns)), ids, "anti")
+    points, copies = _distinct_vectors(materialize(staying.union(new)))
+    placed = materialize(spread(points).withColumn("lists", lists))
+
+    n_placed = _count_by_list(placed, "lists", n_lists)
+    n_left_home, n_came_home = (_count_by_list(some, "slice(lists, 1, 1)", n_lists) for some in (taken, placed))
+    sizes, is_rebuilt = index.sizes - n_taken + n_placed, n_taken + n_placed > 0
+    members = _among(_posted(index, is_rebuilt), hashes, "anti").unionByName(placed)
+    rebuilt = materialize_and_release(_in_blocks(members, sizes, index.block_vectors).toDF("list", "block", "points"))
+    revised = replace(
+        index,
+        postings=of_lists(index.postings, ~is_rebuilt).unionByName(rebuilt),
+        copies=materialize(_among(index.copies, hashes, "anti").unionByName(copies)),
+        sizes=sizes,
+        home_sizes=index.home_sizes - n_left_home + n_came_home,
+    )
+    return revised, is_rebuilt
+
+
+def recalibrated(index: VectorIndex, k: int = 10, recall: float = 0.98) -> VectorIndex:
+    """The index with its pruning ratio chosen, and its recall measured, on all the vectors that it has now."""
+    by_point = index.postings.selectExpr("list", "inline(points)").groupBy(*_POINT, "embedding")
+    placed = materialize_and_release(by_point.agg(F.collect_list("list").alias("lists")))
+    ratio, measured_recall = _calibrated(index.graph, placed, k, recall)
+    return replace(index, ratio=ratio, recall=measured_recall)
+
+
+def of_lists(postings: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """The postings of the lists at whose places ``chosen`` is not zero, by a filter that reaches the scan."""
+    return postings.where(f"list IN ({', '.join(map(str, np.flatnonzero(chosen))) or 'NULL'})")
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, ratio: float | None = None) -> DataFrame:
@@ -118,8 +172,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, rati
 
     demand = _count_by_list(routed, "lists", n_lists)
     groups = _in_blocks(routed, demand, index.block_vectors).toDF("list", "group", "queries")
-    wanted = index.postings.where(f"list IN ({', '.join(map(str, np.flatnonzero(demand))) or 'NULL'})")
-    tiles = _copied_to_blocks(wanted, "group", demand, index.block_vectors).join(
+    tiles = _copied_to_blocks(of_lists(index.postings, demand), "group", demand, index.block_vectors).join(
         _copied_to_blocks(groups, "block", index.sizes, index.block_vectors), ["list", "block", "group"]
     )
 
@@ -142,6 +195,27 @@ def _usable(rows: DataFrame, dimension: int | None = None) -> DataFrame:
     return fitting.selectExpr("vec_id", "xxhash64(embedding) AS vec_hash", "embedding")
 
 
+def _fitted_to(index: VectorIndex, rows: DataFrame) -> DataFrame:
+    """The usable rows, in the precision of an index."""
+    dimension, given = index.graph.centroids.shape[1], _usable(rows)
+    stored, own = (dict(side.dtypes)["embedding"] for side in (index.postings.selectExpr("inline(points)"), given))
+    if (stored, own) == ("array<float>", "array<double>") and not given.isEmpty():
+        raise ValueError("The index has single precision, so cast the vectors to array<float>.")
+    if misfit := given.where(F.size("embedding") != dimension).first():
+        raise ValueError(f"Vector {misfit.vec_id} has {len(misfit.embedding)} components, and the index {dimension}.")
+    return _usable(given.withColumn("embedding", F.col("embedding").cast(stored)))
+
+
+def _posted(index: VectorIndex, chosen: np.ndarray) -> DataFrame:
+    return of_lists(index.postings, chosen).selectExpr("inline(points)", "array(list) AS lists")
+
+
+def _among(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to materialized keys, in which one vector may have any number of ids."""
+    spread_by = [name for name in (*_POINT, "copy_id") if name in rows.columns]
+    return join_lookup(rows, keys, keys.columns, how, spread_by=spread_by).select(*rows.columns)
+
+
 def _distinct_vectors(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each distinct vector under its least id, and ``(vec_id, vec_hash, copy_id)`` for each of its other ids."""
     least = (F.min(name).alias(name) for name in _POINT)

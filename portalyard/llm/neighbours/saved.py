@@ -1,55 +1,102 @@
-"""A vector index that outlives its session: built once, and searched by any later job.
+"""A vector index that outlives its session: built once, and searched and kept current by any later job.
 
-Each posting list is a folder of its own, so a search reads the lists that its queries select and no others.
+Each posting list is a folder of its own, so a search reads the lists that its queries select and no others, and an
+update writes only those that change.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from portalyard.llm.neighbours import VectorIndex
+from portalyard.llm.neighbours import VectorIndex, of_lists, recalibrated, revised_index
 from portalyard.llm.neighbours.graph import CentroidGraph
-from portalyard.sources.store import Store
+from portalyard.sources.store import MAX_PARTS, Store
 
 _FILE_BYTES = 256 << 20
 
 
 def save_index(index: VectorIndex, location: str) -> Store:
     """Publish an index at a location. One that was there before stays searchable until the new one is complete."""
-    store, centroids = Store(index.postings.sparkSession, location), index.graph.centroids
-    blocks_per_file = _FILE_BYTES // (8 * centroids.shape[1] * index.block_vectors) + 1
-    by_file = index.postings.repartition("list", (index.postings.block / blocks_per_file).cast("int"))
-    by_file.write.partitionBy("list").parquet(store.spare_folder("_tables", "postings"))
+    store = Store(index.postings.sparkSession, location)
+    return _publish(store, index, np.full(len(index.sizes), store.version + 1))
+
+
+def update_index(location: str, rows: DataFrame, recall: float | None = None, k: int = 10) -> Store:
+    """Add, replace and remove vectors of a saved index, as :func:`~portalyard.llm.neighbours.revised_index` tells.
+
+    With ``recall``, the pruning is then calibrated anew for the ``k`` nearest. A stopped update leaves the index as it
+    was, and repeating one changes no answer. Once the lists stem from very many updates, all are written again.
+    """
+    store = Store(rows.sparkSession, location)
+    index, is_rebuilt = revised_index(_opened(store), rows)
+    versions = np.where(is_rebuilt, store.version + 1, _lists(store)["version"].to_numpy())
+    if len(np.unique(versions)) > MAX_PARTS:
+        versions[:] = store.version + 1
+    return _publish(store, index if recall is None else recalibrated(index, k, recall), versions)
+
+
+def open_index(spark: SparkSession, location: str) -> VectorIndex:
+    """The index last saved at a location. Only its centroids are read, which the sample for their fit has bounded."""
+    return _opened(Store(spark, location))
+
+
+def _publish(store: Store, index: VectorIndex, versions: np.ndarray) -> Store:
+    """Write the lists whose entry in ``versions`` is the store's next one, and commit. The others stay in place."""
+    centroids, version = index.graph.centroids, store.version + 1
+    folders, uses = store.properties.get("spare_folders", {}), set(map(_use, versions))
+    store.properties["spare_folders"] = {use: folder for use, folder in folders.items() if use in uses}
+    if version in versions:
+        blocks_per_file = _FILE_BYTES // (8 * centroids.shape[1] * index.block_vectors) + 1
+        written = of_lists(index.postings, versions == version)
+        by_file = written.repartition("list", (written.block / blocks_per_file).cast("int"))
+        by_file.write.partitionBy("list").parquet(store.spare_folder("_tables", _use(version)))
 
     lists = {"list": range(len(centroids)), "centroid": list(centroids), "size": index.sizes, "home": index.home_sizes}
-    store.replace_all(lists=store.spark.createDataFrame(pa.table(lists)), copies=index.copies)
+    store.replace_all(lists=store.spark.createDataFrame(pa.table(lists | {"version": versions})), copies=index.copies)
     store.properties["vector_index"] = {
         "schema": index.postings.schema.toDDL(),
         "block_vectors": index.block_vectors,
         # JSON has no number for infinity.
         "ratio": str(index.ratio),
         "recall": index.recall,
+        "boundary_ratio": str(index.boundary_ratio),
+        "replicas": index.replicas,
     }
     store.commit()
     return store
 
 
-def open_index(spark: SparkSession, location: str) -> VectorIndex:
-    """The index last saved at a location. Only its centroids are read, which the sample for their fit has bounded."""
-    store = Store(spark, location)
+def _opened(store: Store) -> VectorIndex:
     if not (saved := store.properties.get("vector_index")):
         raise ValueError(f"There is no vector index in {store.root}.")
-    lists = store.read("lists").toArrow().sort_by("list")
-    folder = f"{store.root}/{store.properties['spare_folders']['postings']}"
+    lists = _lists(store)
+    versions = lists["version"].to_numpy()
+
+    def written_in(version: int) -> DataFrame:
+        folder = f"{store.root}/{store.properties['spare_folders'][_use(version)]}"
+        return of_lists(store.spark.read.schema(saved["schema"]).parquet(folder), versions == version)
+
     return VectorIndex(
         CentroidGraph(np.stack(lists["centroid"].to_numpy())),
-        spark.read.schema(saved["schema"]).parquet(folder),
+        reduce(DataFrame.unionByName, map(written_in, np.unique(versions))),
         store.read("copies"),
         lists["size"].to_numpy(),
         lists["home"].to_numpy(),
         saved["block_vectors"],
         float(saved["ratio"]),
         saved["recall"],
+        float(saved["boundary_ratio"]),
+        saved["replicas"],
     )
+
+
+def _lists(store: Store) -> pa.Table:
+    return store.read("lists").toArrow().sort_by("list")
+
+
+def _use(version: int) -> str:
+    return f"postings of version {version}"

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from portalyard.llm import queries
-from portalyard.llm.neighbours import build_index, nearest_neighbours
+from portalyard.llm.neighbours import build_index, nearest_neighbours, revised_index
 from portalyard.llm.neighbours.clustering import balanced_centroids
 from portalyard.llm.neighbours.graph import BEAM, CentroidGraph
-from portalyard.llm.neighbours.saved import open_index, save_index
+from portalyard.llm.neighbours.saved import open_index, save_index, update_index
 from tests.comparing import assert_rows, rows_of
 from tests.llm import brute_force
 
@@ -102,6 +102,54 @@ def test_a_saved_index_may_be_empty_and_is_replaced_only_by_a_complete_one(spark
     assert_rows(found, brute_force.nearest_neighbours(rows, rows, 10))
 
 
+def test_a_revised_index_is_exact_for_new_moved_and_removed_rows_and_their_copies(spark, as_if_huge):
+    grid = np.random.default_rng(2).integers(1, 9, (200, 3)).astype(float).tolist()
+    rows = {i: [2.0, 2.0, 2.0] if i % 3 == 0 else one for i, one in enumerate(grid)}
+    changes = {0: None, 3: grid[4], 5: [math.nan] * 3, -1: grid[7], 8: grid[8], 10: [2.0] * 3, 999: None}
+    changes |= {300 + i: [4.0, 4.0, 4.0 + i / 64] for i in range(40)}
+    index = build_index(embeddings(spark, list(rows.items())), block_vectors=8)
+    table = embeddings(spark, [*changes.items(), *changes.items(), (None, grid[1])])
+    revised, _ = revised_index(index, table.selectExpr("vec_id", "CAST(embedding AS array<float>)", "1 AS lists"))
+
+    final = [(i, one) for i, one in (rows | changes).items() if one and not math.isnan(one[0])]
+    assert revised.home_sizes.sum() == len({tuple(one) for _, one in final})
+    counted = revised.postings.selectExpr("list", "inline(points)").groupBy("list").count()
+    assert_rows(counted, [row for row in enumerate(revised.sizes.tolist()) if row[1]])
+    found = nearest_neighbours(revised, embeddings(spark, final), k=4, ratio=math.inf)
+    assert_rows(found, brute_force.nearest_neighbours(final, final, 4))
+
+
+def test_an_update_writes_only_its_own_lists_and_recall_is_restored_after_drift(spark, tmp_path, stop_at_commit):
+    rows, location = dict(enumerate(lumpy(1500).tolist())), str(tmp_path)
+    save_index(build_index(embeddings(spark, list(rows.items()))), location)
+    (first,) = tmp_path.glob("_tables/*")
+    store = update_index(location, embeddings(spark, [(1, None)]))
+    (second,) = set(tmp_path.glob("_tables/*")) - {first}
+    assert 1 <= len(list(second.glob("list=*"))) <= 3 and not any("_tables" in one for one in store.unused_folders())
+    with stop_at_commit(3):
+        update_index(location, embeddings(spark, [(i, None) for i in rows]))
+
+    strays = dict(enumerate(np.random.default_rng(3).normal(size=(700, 12)).tolist(), 2000))
+    update_index(location, embeddings(spark, list(strays.items())), recall=0.98)
+    later, final = spark.newSession(), [row for row in (rows | strays).items() if row[0] != 1]
+    index = open_index(later, location)
+    assert_rows(index.postings.selectExpr("explode(points.vec_id)").distinct(), [row[:1] for row in final])
+    found = rows_of(nearest_neighbours(index, embeddings(later, final[::20])))
+    assert recall_of(found, list(brute_force.nearest_neighbours(final, final[::20], 10))) > 0.95
+
+
+def test_vectors_that_an_index_cannot_hold_are_refused(spark):
+    def single(rows):
+        return spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
+
+    index = build_index(single([(1, [1.0, 2.0])]))
+    with pytest.raises(ValueError, match="single precision"):
+        revised_index(index, embeddings(spark, [(1, [0.1, 0.2])]))
+    with pytest.raises(ValueError, match="Vector 1 has 3 components"):
+        revised_index(index, single([(1, [1.0, 2.0, 3.0])]))
+    assert not revised_index(index, single([]))[1].any()
+
+
 def test_the_report_has_exact_scores_and_enough_recall(spark, large_corpus):
     rows = large_corpus.rows("embeddings", "vec_id", "embedding")
     wanted = list(brute_force.nearest_neighbours(rows, [row for row in rows if row[0] % 100 == 0], 10))
