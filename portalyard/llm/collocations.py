@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from portalyard.functions.sql import literal, literals
 from portalyard.llm.batches import whole_text
-from portalyard.operators.joins import fits_broadcast, join_lookup, join_salted
+from portalyard.operators.joins import fits_broadcast, join_lookup, join_salted, likely_in
 from portalyard.operators.ordering import number_rows
 from portalyard.session import held_settings
 from portalyard.sources.inputs import spread
@@ -131,7 +131,8 @@ def _of_groups(candidates: DataFrame, groups: DataFrame, key: list[str], n_bucke
     """The occurrences of frequent groups.
 
     If the groups are too many to broadcast, the commonest still are. Those have most of the occurrences, which then
-    stay in their buckets. Only the others' are shuffled to their groups and back.
+    stay in their buckets. Only the others' are shuffled to their groups and back, once a bitmap of those groups has
+    dropped most occurrences that belong to none.
     """
     numbers = groups.select(*key, "phrase")
     if fits_broadcast(numbers):
@@ -139,7 +140,7 @@ def _of_groups(candidates: DataFrame, groups: DataFrame, key: list[str], n_bucke
     short = groups.where(F.octet_length(F.concat_ws("", *key)) <= _BROADCAST_KEY_BYTES)
     common = F.broadcast(materialize(short.orderBy(F.desc("count")).limit(BROADCAST_GROUPS).select(*numbers.columns)))
     rarer = materialize(groups.join(common, key, "anti"))
-    moving = candidates.join(common, key, "anti")
+    moving = likely_in(candidates, rarer, ", ".join(key)).join(common, key, "anti")
     moved = join_salted(moving, rarer.select(*numbers.columns), key, spread_by=["run", "piece"], key_counts=rarer)
     returned = moved.select(*_PLACE, "phrase").repartition(n_buckets, "run")
     return candidates.join(common, key).select(*_PLACE, "phrase").union(returned)
