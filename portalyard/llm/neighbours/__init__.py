@@ -172,8 +172,9 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int = 10, rati
 
     demand = _count_by_list(routed, "lists", n_lists)
     groups = _in_blocks(routed, demand, index.block_vectors).toDF("list", "group", "queries")
+    # Spark judges the groups by the size of the queries alone, and would broadcast their copies for all the lists.
     tiles = _copied_to_blocks(of_lists(index.postings, demand), "group", demand, index.block_vectors).join(
-        _copied_to_blocks(groups, "block", index.sizes, index.block_vectors), ["list", "block", "group"]
+        _copied_to_blocks(groups, "block", index.sizes, index.block_vectors).hint("merge"), ["list", "block", "group"]
     )
 
     def scan_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

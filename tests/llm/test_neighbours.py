@@ -11,6 +11,7 @@ from portalyard.llm.neighbours.clustering import balanced_centroids
 from portalyard.llm.neighbours.graph import BEAM, CentroidGraph
 from portalyard.llm.neighbours.saved import open_index, save_index, update_index
 from tests.comparing import assert_rows, rows_of
+from tests.explaining import written_plans
 from tests.llm import brute_force
 
 
@@ -157,3 +158,11 @@ def test_the_report_has_exact_scores_and_enough_recall(spark, large_corpus):
     assert [row[:2] for row in found] == sorted(row[:2] for row in wanted) and recall_of(found, wanted) >= 0.9
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
     assert all(math.isclose(score, math.dist(vectors[a], vectors[b]), rel_tol=1e-14) for a, _, b, score in found)
+
+
+def test_neither_lists_nor_their_queries_are_broadcast(spark):
+    table = embeddings(spark, list(enumerate(lumpy(200).tolist())))
+    index = build_index(table)
+    with written_plans() as plans:
+        nearest_neighbours(index, table)
+    assert ["Broadcast" in plan for plan in plans if "scan_tiles" in plan] == [False]
