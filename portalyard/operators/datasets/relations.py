@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs, set_fingerprint
 from portalyard.operators.datasets.profiling import per_column, with_row_count
-from portalyard.operators.datasets.records import value_counts
+from portalyard.operators.datasets.records import value_lists
 from portalyard.operators.graph import connected_components, shortest_paths
 from portalyard.operators.joins import join_lookup, join_salted
 from portalyard.operators.minhash import similar_sets
@@ -22,6 +22,7 @@ from portalyard.sources.scratch import materialize
 
 # Pairs of columns are written out from pairs of sets in shares of this many columns.
 _COLUMNS_PER_TASK = 500
+_LISTS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,8 @@ class _Matching:
 
 def _value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every dataset column with its ``set_id`` and roles, the sets that have a role, and their members."""
-    values = materialize(value_counts(records))
+    lists = materialize(value_lists(records))
+    values = lists.selectExpr("path", "cid", "inline(counts)")
     measures = values.groupBy("path", "cid").agg(
         *exprs(
             "sum(n) AS n_fields",
@@ -47,7 +49,7 @@ def _value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, Dat
             f"{set_fingerprint(f'value, {matching.weight}', where='value IS NOT NULL')} AS fingerprint",
         )
     )
-    columns = materialize(
+    measured = materialize(
         with_row_count(per_column(records, measures), "n_fields").selectExpr(
             "path",
             "cid",
@@ -55,14 +57,14 @@ def _value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, Dat
             "n_rows",
             "n_filled",
             "size",
-            f"unhex(md5(concat(fingerprint, '/', {matching.scope}))) AS set_id",
+            f"unhex(md5(concat(fingerprint, '/', {matching.scope}))) AS content",
             f"coalesce({matching.is_probe}, false) AS is_probe",
             f"coalesce({matching.is_target}, false) AS is_target",
         )
     )
     sets = materialize(
-        columns.where("is_probe OR is_target")
-        .groupBy("set_id", "scope", "size")
+        measured.where("is_probe OR is_target")
+        .groupBy("content", "scope", "size")
         .agg(
             *exprs(
                 "min(struct(path, cid, n_filled)) AS first", "any(is_probe) AS is_probe", "any(is_target) AS is_target"
@@ -70,16 +72,21 @@ def _value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, Dat
         )
         .selectExpr(
             "first.*",
-            "set_id",
+            "content",
+            "monotonically_increasing_id() AS set_id",
             "scope",
             "size",
             f"IF(is_probe, bigint({matching.needed}), NULL) AS needed",
             "is_target",
         )
     )
-    weighted = values.where("value IS NOT NULL").selectExpr("path", "cid", "value", f"{matching.weight} AS weight")
-    members = join_lookup(weighted, sets, ["path", "cid"], spread_by=["value"]).drop("path", "cid", "n_filled")
-    return columns, sets, members
+    columns = join_lookup(measured, sets.select("content", "set_id"), ["content"], "left", spread_by=["path", "cid"])
+    # Whole lists meet their sets, so that no single value is shuffled with its path.
+    listed = join_lookup(lists, sets, ["path", "cid"], spread_by=["part"], rows_per_salt=_LISTS_PER_TASK)
+    members = listed.selectExpr("*", "inline(counts)").selectExpr(
+        "set_id", "scope", "size", "needed", "is_target", "value", f"{matching.weight} AS weight"
+    )
+    return materialize(columns.drop("content")), sets, members.where("value IS NOT NULL")
 
 
 def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, DataFrame]:
@@ -176,7 +183,7 @@ class JoinGraph:
 def join_graph(records: DataFrame, min_values: int = 10, min_share: float = 0.9) -> JoinGraph:
     """The graph of :func:`inclusion_dependencies`."""
     columns, included = _included_sets(records, min_values, min_share)
-    as_child, as_parent = "concat(X'00', {})", "concat(X'01', {})"
+    as_child, as_parent = "2 * {}", "2 * {} + 1"
     hubs = f"array(IF(is_probe, {as_child.format('set_id')}, NULL), IF(is_target, {as_parent.format('set_id')}, NULL))"
     keys = materialize(
         included.selectExpr(f"{as_child.format('probe')} AS child", f"{as_parent.format('target')} AS parent")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from portalyard.functions.sql import exprs, with_computed
-from portalyard.operators.joins import join_lookup, join_salted
+from portalyard.operators.joins import join_lookup, join_salted, likely_in
 from portalyard.sources.scratch import materialize
 
 # A pair with a similarity of 0.6 shares a band 9,998 times in 10,000, and one with 0.1 fewer than 7 times in 1,000.
@@ -22,23 +22,26 @@ def similar_sets(members: DataFrame, min_jaccard: float) -> DataFrame:
 
     The estimate has a standard error of at most 0.032. Each pair comes once, with the lesser id as ``probe``.
     """
-    every_band = f"explode(sequence(0, {BANDS - 1})) AS band"
-    hashed = members.selectExpr("set_id", "size", "xxhash64(value) AS hash").selectExpr("*", every_band)
-    least = ", ".join(f"min(xxhash64(hash, band * {HASHES_PER_BAND} + {row}))" for row in range(HASHES_PER_BAND))
-    bands = materialize(hashed.groupBy("set_id", "size", "band").agg(*exprs(f"array({least}) AS least")))
-
+    hashed = members.selectExpr("set_id", "size", "xxhash64(value) AS hash")
+    least = ", ".join(f"min(xxhash64(hash, {number}))" for number in range(BANDS * HASHES_PER_BAND))
+    signatures = materialize(hashed.groupBy("set_id", "size").agg(*exprs(f"array({least}) AS signature")))
+
+    bucket = f"xxhash64(slice(signature, band * {HASHES_PER_BAND} + 1, {HASHES_PER_BAND}))"
+    buckets = f"explode(transform(sequence(0, {BANDS - 1}), band -> {bucket})) AS bucket"
+    bands = signatures.selectExpr("set_id", "size", buckets)
+    shared = materialize(bands.groupBy("bucket").count().where("count > 1"))
     probes, targets = (
-        bands.selectExpr("xxhash64(least) AS bucket", f"set_id AS {side}", f"size AS {side}_size")
+        likely_in(bands, shared, "bucket").selectExpr("bucket", f"set_id AS {side}", f"size AS {side}_size")
         for side in ("probe", "target")
     )
-    met = join_salted(probes, targets, ["bucket"], spread_by=["probe"], rows_per_salt=_SETS_PER_TASK)
+    met = join_salted(probes, targets, ["bucket"], spread_by=["probe"], rows_per_salt=_SETS_PER_TASK, key_counts=shared)
     sizes_match = f"least(probe_size, target_size) >= {min_jaccard}D * greatest(probe_size, target_size)"
     pairs = materialize(met.where(f"probe < target AND {sizes_match}").select("probe", "target").distinct())
 
-    signature = "flatten(sort_array(collect_list(struct(band, least))).least) AS signature"
-    signatures = materialize(bands.groupBy("set_id").agg(*exprs(signature)))
+    signed = pairs
     for side in ("probe", "target"):
-        pairs = join_lookup(pairs, signatures.toDF(side, f"of_{side}"), [side], spread_by=["probe", "target"])
+        wanted = likely_in(signatures.selectExpr(f"set_id AS {side}", f"signature AS of_{side}"), pairs, side)
+        signed = join_lookup(signed, materialize(wanted), [side], spread_by=["probe", "target"])
     agreeing = "size(array_remove(zip_with(of_probe, of_target, (a, b) -> a = b), false))"
-    estimated = with_computed(pairs, "jaccard", f"{agreeing} / {BANDS * HASHES_PER_BAND}")
+    estimated = with_computed(signed, "jaccard", f"{agreeing} / {BANDS * HASHES_PER_BAND}")
     return estimated.where(f"jaccard >= {min_jaccard}").select("probe", "target", "jaccard")
