@@ -9,8 +9,11 @@ Names are linked within a portal, as street and trading names recur from town to
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from portalyard.functions.spelling import deletion_hashes, is_swap, slips_between
@@ -25,11 +28,14 @@ from portalyard.operators.datasets.records import (
     with_fields,
 )
 from portalyard.operators.graph import least_reachable
-from portalyard.operators.joins import join_lookup, join_salted
-from portalyard.operators.ordering import first_per_key
+from portalyard.operators.joins import join_lookup, join_salted, likely_in
+from portalyard.operators.ordering import first_per_key, number_rows
+from portalyard.session import ship_with_tasks
 from portalyard.sources.inputs import spread
 from portalyard.sources.scratch import materialize
 
+ship_with_tasks(__name__)
+
 # The column names, as plain words, that hold each part of a mention.
 COLUMN_NAMES = {
     "firm": "(?:.* )?(?:firm|company|business|(?:sub)?contractor|vendor|supplier|licensee|employer|organi[sz]ation)"
@@ -67,6 +73,8 @@ _MAX_NAMES_OF_A_CLUE = 4
 # Two names that such a value stands beside may differ by one slip, or by one for this many letters.
 _LETTERS_PER_SLIP = 6
 
+_CLUES_AT_ONCE = 1 << 20
+
 _SCOPE = ["portal", "kind"]
 _ROW = ["path", "record_no"]
 _LOOKS = {
@@ -191,13 +199,69 @@ def _resembles(one: str, other: str) -> str:
     return f"{same_digits} AND ({' OR '.join(tests)})"
 
 
-def _corroborated(forms: DataFrame, formed: DataFrame) -> DataFrame:
+def _leading_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce mentions ``(rank, clues)``, ahead of the shuffle, to the few highest distinct ranks beside each clue."""
+
+    def reduced(held: list[np.ndarray]) -> pa.RecordBatch:
+        clues, ranks = np.concatenate(held, axis=1)
+        order = np.lexsort((-ranks, clues))
+        clues, ranks = clues[order], ranks[order]
+        is_new = np.append(True, (clues[1:] != clues[:-1]) | (ranks[1:] != ranks[:-1]))
+        clues, ranks = clues[is_new], ranks[is_new]
+        leads = np.arange(len(clues)) - clues.searchsorted(clues) <= _MAX_NAMES_OF_A_CLUE
+        return pa.record_batch({"clue": clues[leads], "rank": ranks[leads]})
+
+    held, n_held = [], 0
+    for batch in batches:
+        ranks = np.repeat(batch["rank"].to_numpy(), batch["clues"].value_lengths().to_numpy())
+        held.append(np.stack([batch["clues"].flatten().to_numpy(), ranks]))
+        n_held += len(ranks)
+        if n_held >= _CLUES_AT_ONCE:
+            yield reduced(held)
+            held, n_held = [], 0
+    if n_held:
+        yield reduced(held)
+
+
+def _with_spelling(found: DataFrame, of_names: DataFrame, spellings: DataFrame) -> DataFrame:
+    """Join mentions to facts about their names, which grow in number with them."""
+    name, counts = [*_SCOPE, "name"], spellings.withColumnRenamed("n", "count")
+    return join_salted(found, of_names, name, spread_by=_ROW, key_counts=counts)
+
+
+def _promising_clues(found: DataFrame, spellings: DataFrame, forms: DataFrame) -> DataFrame:
+    """Each ``clue`` among whose commonest forms, one more than it may have unrelated names, two resemble each other.
+
+    Any other value either stands beside too many unrelated names, or beside none that it could link.
+    """
+    measured = forms.selectExpr("*", "length(array_join(words, '')) AS length")
+    numbered = number_rows(measured, [*_SCOPE, "n", "length", "form"])
+    ranks = materialize(numbered.selectExpr("form", "i AS rank", "words"))
+    of_names = join_lookup(spellings.select(*_SCOPE, "name", "form"), ranks.drop("words"), ["form"], spread_by=["name"])
+    ranked = _with_spelling(found, of_names, spellings).select("rank", "clues")
+    seen = ranked.mapInArrow(_leading_ranks, "clue bigint, rank bigint").repartition("clue")
+    highest = f"slice(sort_array(collect_set(rank), false), 1, {_MAX_NAMES_OF_A_CLUE + 1}) AS ranks"
+    leading = materialize(seen.groupBy("clue").agg(*exprs(highest)).where("size(ranks) > 1"))
+
+    rarer = leading.selectExpr("*", "posexplode(ranks) AS (place, own)")
+    pairs = rarer.selectExpr("clue", "own", "explode(slice(ranks, 1, place)) AS other")
+    compared = materialize(pairs.drop("clue").distinct())
+    for side in ("other", "own"):
+        words = ranks.selectExpr(f"rank AS {side}", f"words AS {side}_words")
+        compared = join_lookup(compared, words, [side], spread_by=["own", "other"])
+    similar = materialize(compared.where(_resembles("own_words", "other_words")).select("own", "other"))
+    return materialize(likely_in(pairs, similar, "xxhash64(own, other)").select("clue").distinct())
+
+
+def _corroborated(forms: DataFrame, found: DataFrame, spellings: DataFrame) -> DataFrame:
     """Like :func:`_sure_slips`, for forms that resemble one with which every second row or more shares a telling value.
 
     The commonest form beside a value takes all that resemble it, then the commonest of the rest does, and so on. So
     each form is compared with a few others, however many stand there. A value is telling if that soon uses them up.
     """
-    seen = formed.selectExpr("form", "xxhash64(path, record_no) AS row", "explode(clues) AS clue")
+    beside = found.selectExpr(*_SCOPE, "name", "xxhash64(path, record_no) AS row", "explode(clues) AS clue")
+    promising = materialize(likely_in(beside, _promising_clues(found, spellings, forms), "clue"))
+    seen = join_lookup(promising, spellings.select(*_SCOPE, "name", "form"), [*_SCOPE, "name"], spread_by=["row"])
     clues = materialize(seen.groupBy("clue", "form").agg(*exprs("count(*) AS n_shared", "min(row) AS row")))
     own = "struct(n, length(array_join(words, '')) AS length, form, words, row) AS own"
     rest, taken = join_lookup(clues, forms, ["form"], spread_by=["clue"]).selectExpr("clue", "n_shared", own), []
@@ -215,10 +279,10 @@ def _corroborated(forms: DataFrame, formed: DataFrame) -> DataFrame:
     return pairs.agg(*exprs("2 * sum(n_shared) >= max(own.n) AS suffices")).where("suffices").drop("suffices")
 
 
-def _usual_names(spellings: DataFrame, formed: DataFrame) -> DataFrame:
+def _usual_names(spellings: DataFrame, found: DataFrame) -> DataFrame:
     """``(form, usual_name, usual_form)``: each form with the commonest spelling of its cluster."""
     forms = materialize(_forms(spellings))
-    accepted = _sure_slips(forms).unionByName(_corroborated(forms, formed))
+    accepted = _sure_slips(forms).unionByName(_corroborated(forms, found, spellings))
     best = first_per_key(accepted, ["form"], ["-n_intended", "intended"])
     clusters = least_reachable(best.select("form", "intended")).toDF("form", "cluster")
     placed = spellings.join(clusters, "form", "left")
@@ -237,8 +301,9 @@ def link_records(records: DataFrame) -> DataFrame:
     """
     found = materialize(mentions(records))
     spellings = materialize(_spellings(found))
-    formed = join_lookup(found, spellings.select(*_SCOPE, "name", "form"), [*_SCOPE, "name"], spread_by=_ROW)
-    resolved = join_lookup(formed, materialize(_usual_names(spellings, formed)), ["form"], spread_by=_ROW)
+    usual = materialize(_usual_names(spellings, found))
+    of_names = join_lookup(spellings.select(*_SCOPE, "name", "form"), usual, ["form"], spread_by=["name"])
+    resolved = _with_spelling(found, of_names, spellings)
     standard_number = "regexp_replace(lower(house_number), '^0+|[ .,]', '')"
     linked = resolved.selectExpr(
         "kind",
