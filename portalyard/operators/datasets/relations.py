@@ -23,6 +23,7 @@ from portalyard.sources.scratch import materialize
 # Pairs of columns are written out from pairs of sets in shares of this many columns.
 _COLUMNS_PER_TASK = 500
 _LISTS_PER_TASK = 16
+_MEMBERS_PER_SHARE = 100_000
 
 
 @dataclass(frozen=True)
@@ -95,7 +96,14 @@ def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFram
     with_itself = sets.where("needed IS NOT NULL AND is_target").selectExpr(
         "set_id", "size", "set_id", "size", "size", "n_filled"
     )
-    return columns, overlap_join(members, ["value", "scope"], matching.sizes_match).union(with_itself)
+    # A scope goes by a number, and its values are dealt into shares, each of which lies together in one task.
+    n_shares = f"ceil(sum(size) / {_MEMBERS_PER_SHARE}) AS n_shares"
+    scopes = materialize(sets.groupBy("scope").agg(*exprs("min(set_id) AS scope_no", n_shares)))
+    placed = join_lookup(members, scopes, ["scope"], spread_by=["set_id", "value"]).selectExpr(
+        "* EXCEPT (scope, n_shares)", "int(pmod(xxhash64(value), n_shares)) AS share"
+    )
+    together = ["scope_no", "share"]
+    return columns, overlap_join(placed, ["value", *together], matching.sizes_match, together).union(with_itself)
 
 
 def _column_pairs(columns: DataFrame, set_pairs: DataFrame) -> DataFrame:

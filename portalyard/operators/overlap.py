@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from portalyard.functions.sql import exprs
 from portalyard.operators.joins import join_lookup, join_salted
@@ -18,18 +19,29 @@ from portalyard.sources.scratch import materialize
 # Holding back all but one of the needed elements would be exact too, but would make candidates of chance meetings.
 _DEFERRED_SHARE = 0.9
 _PROBES_PER_TASK = 256
+_MEMBERS_PER_TASK = 1_000_000
+
+# An element with more members than this, going by a draw of one in ``_DRAW``, is dealt out over many tasks.
+COMMON_MEMBERS = 10_000
+_DRAW = 256
+_MAX_COMMON = 10_000
 
 _PAIR = ["probe", "probe_size", "needed", "n_deferred", "target", "target_size"]
 
 
-def overlap_join(members: DataFrame, element: Sequence[str], sizes_match: str = "true") -> DataFrame:
+def overlap_join(
+    members: DataFrame, element: Sequence[str], sizes_match: str = "true", together: Sequence[str] = ()
+) -> DataFrame:
     """Every pair of a probe set and another, target set that share at least as many elements as the probe needs.
 
     ``members`` has one row per set and element: the ``element`` columns, ``set_id``, ``size``, ``needed`` (null unless
     the set is a probe), ``is_target`` and the element's ``weight`` in the set. ``sizes_match`` is a further condition
     on a pair. Returns ``(probe, probe_size, target, target_size, n_shared, shared_weight)``.
+
+    ``together`` may name those of the ``element`` columns that cut the members into groups small enough for one task.
+    A set's rows then stay side by side, which makes the shuffles far smaller.
     """
-    probes, targets = probes_and_targets(members, element)
+    probes, targets = probes_and_targets(members, element, together)
     found = _tally(prefix_meetings(probes, targets, element, sizes_match))
     candidates = materialize(found.where("n_shared + n_deferred >= needed"))
 
@@ -41,19 +53,39 @@ def overlap_join(members: DataFrame, element: Sequence[str], sizes_match: str =
     return pairs.where("n_shared >= needed").drop("needed", "n_deferred")
 
 
-def probes_and_targets(members: DataFrame, element: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The two sides' rows for the elements that several sets have. A probe's commonest are marked as ``deferred``.
+def _shared_members(members: DataFrame, element: Sequence[str], together: Sequence[str]) -> DataFrame:
+    """The members whose element is in several sets and in a target, with its ``tier``. They are shuffled once.
 
-    Elements are deferred in tiers of similar frequency. A set has a bounded number of tiers, so even a huge set is
-    never sorted in one task. A probe with too few such elements for any pair is left out.
+    Any tiers give the same pairs. So the commonest elements, whose members no one task could count, get an estimate.
     """
     # Hashes are cheaper to count than texts. A collision only makes an element count as commoner, which is harmless.
-    hashed = members.selectExpr("*", f"xxhash64({', '.join(element)}) AS element_hash")
-    counts = hashed.groupBy("element_hash").agg(*exprs("count(*) AS n_sets", "count_if(is_target) AS n_targets"))
+    members, element_hash = materialize(members), f"xxhash64({', '.join(element)}) AS element_hash"
+    hashed = members.selectExpr("*", element_hash)
+    drawn = hashed.where(f"pmod(xxhash64(element_hash, set_id), {_DRAW}) = 0").groupBy("element_hash")
+    counts = drawn.agg(*exprs(f"{_DRAW} * count(*) AS n_sets", f"{_DRAW} * count_if(is_target) + 1 AS estimate"))
+    common = counts.where(f"n_sets > {COMMON_MEMBERS}").orderBy(F.desc("n_sets"), "element_hash").limit(_MAX_COMMON)
+    salt = f"int(coalesce(pmod(xxhash64(set_id), ceil(n_sets / {COMMON_MEMBERS})), 0)) AS salt"
+    salted = hashed.join(F.broadcast(common), "element_hash", "left").selectExpr(*members.columns, "estimate", salt)
+
+    group = [*(together or element), "salt"]
+    n_tasks = max(members.sparkSession.sparkContext.defaultParallelism, members.count() // _MEMBERS_PER_TASK)
+    alike = f"OVER (PARTITION BY element_hash, {', '.join(group)})"
+    n_targets = f"coalesce(estimate, IF(count(*) {alike} > 1, count_if(is_target) {alike}, 0)) AS n_targets"
+    counted = salted.repartition(n_tasks, *group).selectExpr("*", element_hash).selectExpr("*", n_targets)
     tier = "int(log2(n_targets)) * 64 + int(pmod(element_hash, 64)) AS tier"
-    tiers = materialize(counts.where("n_sets > 1 AND n_targets > 0").selectExpr("element_hash", tier))
-    shared = materialize(join_lookup(hashed, tiers, ["element_hash"], spread_by=["set_id"]).drop("element_hash"))
+    shared = counted.where("n_targets > 0").selectExpr(*members.columns, tier)
+    return materialize(shared.sortWithinPartitions(*together, "set_id"))
+
 
+def probes_and_targets(
+    members: DataFrame, element: Sequence[str], together: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides' rows for the elements that several sets have. A probe's commonest are marked as ``deferred``.
+
+    Elements are deferred in tiers of similar frequency. A set has a bounded number of tiers, so even a huge set is
+    never sorted in one task. A probe with too few such elements for any pair is left out.
+    """
+    shared = _shared_members(members, element, together)
     probes = shared.where("needed IS NOT NULL").selectExpr(
         *element, "set_id AS probe", "size AS probe_size", "needed", "weight", "tier"
     )
