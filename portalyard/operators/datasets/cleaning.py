@@ -7,48 +7,67 @@ blocks of neighbouring rows, which the whole dataset cannot have fewer of. Only
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from portalyard.functions.sql import exprs
 from portalyard.operators.datasets.determinants import as_codes, count_errors
-from portalyard.operators.datasets.records import BLOCK, join_by_path, value_rows
-from portalyard.operators.joins import join_lookup, join_salted
+from portalyard.operators.datasets.records import join_by_path, value_rows
+from portalyard.operators.joins import join_lookup, join_salted, likely_in
 from portalyard.operators.ordering import first_per_key
 from portalyard.session import ship_with_tasks
 from portalyard.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
+_BITMAP_WORDS = 16
 _PAIR = ["path", "determinant_cid", "cid"]
 _GROUP = [*_PAIR, "key"]
 _DETERMINANT = pa.struct({"cid": pa.int32(), "n": pa.int64()})
 _ERRORS = pa.schema({"path": pa.string(), "determinant": _DETERMINANT, "errors": pa.list_(pa.int64())})
 
 
+def _neighbouring_rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Each run of one dataset's rows. Any blocks give a lower bound, so rows are taken as they lie, unshuffled."""
+    return (batch[start:end] for start, end in pairwise([0, *pc.run_end_encode(batch["path"]).run_ends.to_pylist()]))
+
+
 def _errors_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (block for batch in batches for block in batch.to_struct_array()):
-        rows, determinants = block["rows"].values, block["determinants"].values
-        hashes = rows.flatten().to_numpy().reshape(len(rows), -1)
+    for block in (block for batch in batches for block in _neighbouring_rows(batch)):
+        determinants = block["determinants"][0].values
+        hashes = block["hashes"].flatten().to_numpy().reshape(len(block), -1)
         codes, cids = as_codes(hashes), determinants.field("cid").to_pylist()
         filled = (codes[:, np.flatnonzero(hashes[:, cid])] for cid in cids)
         errors = [count_errors(own[cid], own) for cid, own in zip(cids, filled)]
-        yield pa.record_batch([pa.repeat(block["path"], len(cids)), determinants, errors], _ERRORS.names)
+        yield pa.record_batch([pa.repeat(block["path"][0], len(cids)), determinants, errors], _ERRORS.names)
+
+
+def _may_repeat(cells: DataFrame, rows_per_group: int) -> DataFrame:
+    """``(path, cid)`` of all columns but those with too many values. Each bit that their hashes set is one at least."""
+    slots = cells.selectExpr("path", "cid", f"int(pmod(xxhash64(value), {64 * _BITMAP_WORDS})) AS slot")
+    words = (f"bit_or(IF(slot DIV 64 = {word}, shiftleft(1L, slot % 64), 0))" for word in range(_BITMAP_WORDS))
+    n_bits = " + ".join(f"bit_count({word})" for word in words)
+    columns = slots.groupBy("path", "cid").agg(F.expr(f"count(*) >= {rows_per_group:d}L * ({n_bits}) AS may_repeat"))
+    return columns.where("may_repeat").drop("may_repeat")
 
 
 def _unrefuted_pairs(rows: DataFrame, rows_per_group: int, percent: int) -> DataFrame:
     """``(path, pairs)``: the ``(determinant_cid, cid)`` that may be dependencies."""
-    values = rows.selectExpr("path", "posexplode(row_values) AS (cid, value)").dropna().groupBy("path", "cid", "value")
+    cells = rows.selectExpr("path", "posexplode(row_values) AS (cid, value)").dropna()
+    few_valued = materialize(_may_repeat(cells, rows_per_group))
+    values = likely_in(cells, few_valued, "xxhash64(path, cid)").groupBy("path", "cid", "value")
     columns = values.count().groupBy("path", "cid").agg(*exprs("sum(count) AS n", "count(*) AS n_groups"))
     repeating = columns.where(f"n_groups > 1 AND n >= {rows_per_group:d} * n_groups").groupBy("path")
     described = join_by_path(rows, repeating.agg(F.expr("collect_list(struct(cid, n)) AS determinants")))
-    hashes = "collect_list(transform(row_values, value -> nvl2(value, xxhash64(value) | 1, 0))) AS rows"
-    blocks = described.groupBy(*exprs("path", "determinants", f"{BLOCK} AS block")).agg(F.expr(hashes))
-    counted = blocks.mapInArrow(_errors_in_blocks, from_arrow_schema(_ERRORS))
+    hashes = "transform(row_values, value -> nvl2(value, xxhash64(value) | 1, 0)) AS hashes"
+    hashed = described.selectExpr("path", "determinants", hashes)
+    counted = hashed.mapInArrow(_errors_in_blocks, from_arrow_schema(_ERRORS))
     bounds = counted.selectExpr("*", "posexplode(errors) AS (cid, n_errors)").groupBy("path", "determinant", "cid")
     possible = f"100 * (determinant.n - n_errors) >= {percent:d} * determinant.n AND cid != determinant.cid"
     pairs = bounds.agg(F.sum("n_errors").alias("n_errors")).where(possible).groupBy("path")
@@ -87,7 +106,8 @@ def repaired_cells(records: DataFrame, rows_per_group: int = 5, percent: int = 9
     judged = join_salted(counts, _majorities(counts, percent), _GROUP, spread_by=["value"])
     outvoted = judged.where("value != new_value")
     proposals = materialize(outvoted.where(is_slip).drop("count"))
-    proposed = join_lookup(cells, proposals, [*_GROUP, "value"], spread_by=["record_no"])
+    suspects = likely_in(cells, proposals, f"xxhash64({', '.join(_GROUP)}, value)")
+    proposed = join_lookup(suspects, proposals, [*_GROUP, "value"], spread_by=["record_no"])
     return first_per_key(proposed, ["path", "record_no", "cid"], ["-n_agreeing", "determinant_cid"]).selectExpr(
         "path", "record_no", "cid", "nullif(value, '') AS old_value", "new_value", "determinant_cid", "n_agreeing"
     )
