@@ -4,6 +4,7 @@ This is the one rule that runs in Python. Spark's XML reader loses the order of
 and its XPath functions fail the whole job on a single malformed document.
 """
 
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -15,6 +16,9 @@ from portalyard.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# As Python objects, pages take many times the room of their XML, so only those of this much are held at once.
+SLICE_CHARS = 1 << 19
+
 
 def _texts(*names: str) -> dict[str, pa.DataType]:
     return dict.fromkeys(names, pa.string())
@@ -51,6 +55,19 @@ def _pages(document: str | None, with_boxes: bool) -> list[dict] | None:
     ]
 
 
+def parsed_slices(documents: pa.Array, with_boxes: bool = True) -> Iterator[pa.Array]:
+    """The pages of each document in their order, in one array for about every :data:`SLICE_CHARS` of XML."""
+    held, n_chars = [], 0
+    for document in (scalar.as_py() for scalar in documents):
+        held.append(_pages(document, with_boxes))
+        n_chars += len(document or "")
+        if n_chars >= SLICE_CHARS:
+            yield pa.array(held, pa.list_(_PAGE))
+            held, n_chars = [], 0
+    if held:
+        yield pa.array(held, pa.list_(_PAGE))
+
+
 def layout_pages(xml: str, with_boxes: bool = True) -> Column:
     """The pages of a document, with their fonts and text boxes; null unless it is well-formed. No DTD is read.
 
@@ -58,7 +75,7 @@ def layout_pages(xml: str, with_boxes: bool = True) -> Column:
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_PAGE)))
-    def parse_layout(documents: pa.Array) -> pa.Array:
-        return pa.array([_pages(document, with_boxes) for document in documents.to_pylist()], pa.list_(_PAGE))
+    def parse_layout(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pages for documents in batches for pages in parsed_slices(documents, with_boxes))
 
     return parse_layout(xml)
