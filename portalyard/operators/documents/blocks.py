@@ -7,7 +7,7 @@ other. Pages are cut where they are parsed, and nothing is shuffled. Only the bo
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +23,9 @@ ship_with_tasks(__name__)
 
 MIN_GAP = 20
 
+_PAGES_AT_ONCE = 64
+_BLOCKS = pa.list_(pa.list_(pa.list_(pa.int32())))
+
 
 class Box(NamedTuple):
     """The edges of a box, and its place among those of its page."""
@@ -70,9 +73,9 @@ def pdf_blocks(parsed: DataFrame, min_gap: float = MIN_GAP) -> DataFrame:
     """
 
     def cut_pages(pages: pa.Array) -> pa.Array:
-        edges = ([Box(**box, number=number) for number, box in enumerate(page)] for page in pages.to_pylist())
-        blocks = [[_lines(block) for block in xy_cut(page, min_gap)] for page in edges]
-        return pa.array(blocks, pa.list_(pa.list_(pa.list_(pa.int32()))))
+        edges = ([Box(**box, number=number) for number, box in enumerate(page.as_py())] for page in pages)
+        blocks = ([_lines(block) for block in xy_cut(page, min_gap)] for page in edges)
+        return pa.concat_arrays([pa.array(some, _BLOCKS) for some in batched(blocks, _PAGES_AT_ONCE)])
 
     top, left, height, width = (as_number(f"box.`{name}`") for name in ("top", "left", "height", "width"))
     far_edges = f"{top} + greatest({height}, 0) AS bottom, {left} + greatest({width}, 0) AS right"
