@@ -11,6 +11,9 @@ when it was mapped; :func:`~portalyard.jobs.mapping.audit_mapping` tells which h
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,19 +22,30 @@ from portalyard.functions.sql import exprs, literal
 from portalyard.jobs.mapping import ROW_COLUMNS, rows_of_splits, splits_of
 from portalyard.operators.datasets.records import columns_of
 from portalyard.operators.joins import join_lookup
+from portalyard.session import ship_with_tasks
 from portalyard.sources.scratch import materialize
 from portalyard.sources.store import Store, kept_sorted_by
 
+ship_with_tasks(__name__)
+
 Bound = str | float | None
 
 # Texts are bounded by their beginnings, which keeps the bounds small and can only make them wider.
 _BOUND_CHARS = 64
 
 _FILE = ["folder", "path", "size", "mtime"]
-_BOUNDS = (
-    "folder string, path string, size bigint, mtime bigint, start bigint, cid int, label string,"
-    " min_text string, max_text string, min_number double, max_number double"
-)
+_PLACE = ["path", "start", "cid"]
+_ENDS = [(kind, end) for kind in ("text", "number") for end in ("min", "max")]
+_MEASURES = "min_text string, max_text string, min_number double, max_number double"
+_BOUNDS = f"folder string, path string, size bigint, mtime bigint, start bigint, cid int, label string, {_MEASURES}"
+
+
+def _ends_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each batch of cells to its bounds. To find a least text itself, Spark sorts all the cells of a task."""
+    for batch in batches:
+        ends = pa.table(batch).group_by(_PLACE, use_threads=False).aggregate(_ENDS)
+        named = {f"{end}_{kind}": ends[f"{kind}_{end}"] for kind, end in _ENDS}
+        yield from pa.table({name: ends[name] for name in _PLACE} | named).to_batches()
 
 
 def bound_splits(store: Store) -> int:
@@ -47,9 +61,10 @@ def bound_splits(store: Store) -> int:
 
     cells = rows_of_splits(splits_of(fresh)).selectExpr("path", "start", "posexplode(cells) AS (cid, cell)")
     text, number = f"left({value_of('cell')}, {_BOUND_CHARS})", as_number("trim(cell)")
-    ends = (f"{end}({kind}) AS {end}_{kind}" for kind in ("text", "number") for end in ("min", "max"))
-    values = cells.selectExpr("*", f"{text} AS text", f"{number} AS number")
-    measured = materialize(values.groupBy("path", "start", "cid").agg(*exprs(*ends)))
+    values = cells.selectExpr(*_PLACE, f"{text} AS text", f"{number} AS number")
+    reduced = values.mapInArrow(_ends_in_batches, f"path string, start bigint, cid int, {_MEASURES}")
+    ends = (f"{end}({end}_{kind}) AS {end}_{kind}" for kind, end in _ENDS)
+    measured = materialize(reduced.groupBy(*_PLACE).agg(*exprs(*ends)))
     labels = columns_of(fresh.select(*_FILE, "names")).drop("name")
     bounds = join_lookup(measured, labels, ["path", "cid"], spread_by=["start"])
     store.upsert("bounds", kept_sorted_by(bounds, "label"), ["path"], outdated)
