@@ -11,6 +11,8 @@ from portalyard.operators.graph import least_reachable
 from portalyard.operators.joins import join_lookup
 from portalyard.sources.scratch import materialize
 
+_ROW = ["file", "edition_no", "record_no"]
+
 
 def _as_datasets(editions: DataFrame) -> DataFrame:
     """With its number as a top folder, each edition is a dataset of its own."""
@@ -47,17 +49,14 @@ def _distinct_rows(records: DataFrame, comparisons: DataFrame) -> DataFrame:
     return rows.groupBy(*exprs("table_id", "part", shared_values)).agg(*exprs("min(record_no) AS record_no"))
 
 
-def _paired(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The comparisons with their ``key_cids``, and for each ``key`` of each its ``old`` and its ``new`` row."""
+def _paired(records: DataFrame, row: str = "struct(record_no, row_values)") -> tuple[DataFrame, DataFrame]:
+    """The comparisons with their ``key_cids``, and for each ``key`` of each its ``old`` and its ``new`` ``row``."""
     comparisons = materialize(_comparisons(records))
     rows = materialize(_distinct_rows(records, comparisons))
     keys = leftmost_keys(rows).selectExpr("table_id", "IF(size(key_cids) = 0, array(0), key_cids) AS key_cids")
     keyed = materialize(comparisons.drop("sides").join(keys, "table_id"))
 
-    sides = (
-        f"max(IF(part = {part}, struct(record_no, row_values), NULL)) AS {name}"
-        for part, name in enumerate(["old", "new"])
-    )
+    sides = (f"max(IF(part = {part}, {row}, NULL)) AS {name}" for part, name in enumerate(["old", "new"]))
     return keyed, (
         join_lookup(rows, keyed.select("table_id", "key_cids"), ["table_id"], spread_by=["record_no"])
         .groupBy(*exprs("table_id", "transform(key_cids, cid -> row_values[cid]) AS key"))
@@ -93,11 +92,12 @@ def row_history(editions: DataFrame) -> DataFrame:
 
     A history is a chain of rows that :func:`edition_changes` pairs, named by its first. The chains are found as
     components of those pairs, in a number of passes that grows with the logarithm of the number of editions. A new
-    version starts where a value differs under any label; a label that an edition lacks reads as null.
+    version starts where a value differs under any label; a label that an edition lacks reads as null. Rows are compared
+    by their SHA-256, and only those that open a version are then joined to their labels and values.
     """
-    records, history = _as_datasets(editions), "OVER (PARTITION BY origin ORDER BY edition_no)"
-    keyed, pairs = _paired(records)
-    kept = materialize(pairs.selectExpr("table_id", "old.record_no AS old", "new.record_no AS new").dropna())
+    records, history = _as_datasets(editions), "OVER (PARTITION BY file, origin ORDER BY edition_no)"
+    keyed, pairs = _paired(records, row="record_no")
+    kept = materialize(pairs.select("table_id", "old", "new").dropna())
     ends = "struct(file, old_no AS edition_no, old AS record_no)", "struct(file, edition_no, new AS record_no)"
     origins = least_reachable(join_lookup(kept, keyed, ["table_id"], spread_by=["new"]).selectExpr(*ends))
 
@@ -105,25 +105,33 @@ def row_history(editions: DataFrame) -> DataFrame:
     headers = materialize(_headers(records).selectExpr("new.*", "file", "edition_no", is_latest))
     is_first_of_label = "(value, cid) -> array_position(labels, labels[cid]) = cid + 1"
     described = "array_distinct(labels) AS labels", f"filter(row_values, {is_first_of_label}) AS row_values"
-    rows = value_rows(records, headers).groupBy(*exprs("file", "edition_no", "is_latest", *described)).min("record_no")
-    content = "sort_array(filter(arrays_zip(labels, row_values), cell -> cell.row_values IS NOT NULL)) AS content"
+    rows = value_rows(records, headers).selectExpr(*_ROW, "is_latest", *described)
+    cells = "sort_array(filter(arrays_zip(labels, row_values), cell -> cell.row_values IS NOT NULL))"
+    starts = origins.selectExpr("node.*", "struct(component.edition_no, component.record_no) AS start")
     versions = (
-        rows.withColumnRenamed("min(record_no)", "record_no")
-        .selectExpr("*", "struct(file, edition_no, record_no) AS node")
-        .join(origins, "node", "left")
-        .selectExpr("*", "coalesce(component, node) AS origin", content)
+        rows.groupBy(*exprs("file", "edition_no", "is_latest", f"unhex(sha2(to_json({cells}), 256)) AS content"))
+        .agg(*exprs("min(record_no) AS record_no"))
+        .join(starts, _ROW, "left")
+        .selectExpr("*", "coalesce(start, struct(edition_no, record_no)) AS origin")
         .selectExpr("*", f"content <=> lag(content) {history} AS is_same", f"lead(true) {history} AS goes_on")
         .selectExpr("*", f"int(count_if(NOT is_same) {history}) AS version_no")
-        .groupBy("origin", "version_no")
+        .groupBy("file", "origin", "version_no")
         .agg(
             *exprs(
                 "min(edition_no) AS first_edition",
                 "max(edition_no) AS last_edition",
                 "int(count(*)) AS n_editions",
-                "min_by(struct(record_no, labels, row_values), edition_no) AS first",
+                "min_by(record_no, edition_no) AS record_no",
                 "IF(count(goes_on) = count(*), 'changed', IF(any(is_latest), NULL, 'removed')) AS ended_by",
             )
         )
     )
-    names = "origin.file AS path", "origin.edition_no AS origin_edition", "origin.record_no AS origin_record_no"
-    return versions.selectExpr(*names, "* EXCEPT (origin, first, ended_by)", "first.*", "ended_by")
+    firsts = rows.drop("is_latest").withColumnRenamed("edition_no", "first_edition")
+    # Spark judges the rows by the size of their packed records, and must not broadcast them for that.
+    return versions.join(firsts.hint("merge"), ["file", "first_edition", "record_no"]).selectExpr(
+        "file AS path",
+        "origin.edition_no AS origin_edition",
+        "origin.record_no AS origin_record_no",
+        *("version_no", "first_edition", "last_edition", "n_editions"),
+        *("record_no", "labels", "row_values", "ended_by"),
+    )
