@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from portalyard.functions.sql import exprs, identifier
+from portalyard.functions.sql import exprs, identifier, literals
 from portalyard.operators.constraints import ConstraintError
 from portalyard.operators.merkle import differing_leaves, merkle_tree, rows_fingerprint
 from portalyard.operators.ordering import number_rows
-from portalyard.session import run_together
+from portalyard.session import held_settings, run_together
 from portalyard.sources.store import Store
 
 KEYS_PER_RANGE = 1_000_000
@@ -30,6 +30,10 @@ KEYS_PER_RANGE = 1_000_000
 # The list of ranges is handed to every task. As it nears this length, ranges grow instead of being cut.
 MAX_RANGES = 100_000
 
+# Small ranges share tasks, as each task costs a copy of that list.
+_KEYS_PER_TASK = 100_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _RUN = "ranges of run"
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _EXACT_JSON = {"timestampFormat": f"{_MICROSECONDS}XXX", "timestampNTZFormat": _MICROSECONDS}
@@ -55,8 +59,8 @@ def repair_backup(source: DataFrame, key: Sequence[str], location: str, keys_per
     is_stale = _is_among(stale)
     store.write("differences", _differences(wanted.where(is_stale), held.where(is_stale), key))
     if stale:
-        _cut_ranges(store, wanted.where(is_stale), stale, keys_per_range)
-        _copy_ranges(store, source)
+        n_keys = _cut_ranges(store, wanted.where(is_stale), stale, keys_per_range)
+        _copy_ranges(store, source, n_keys)
     store.commit()
     return store
 
@@ -114,9 +118,10 @@ def _held(store: Store, only: str | None = None, skip_corrupt: bool = True) -> D
     folders = [(one["folder"], number) for number, one in enumerate(store.properties["ranges"]) if one["folder"]]
     runs = [only] if only else sorted({f"{store.root}/{folder.rpartition('/')[0]}" for folder, _ in folders})
     reader = spark.read.schema(schema).options(recursiveFileLookup=True, ignoreCorruptFiles=skip_corrupt)
-    files = reader.parquet(*(filter(store.exists, runs) if skip_corrupt else runs))
+    with held_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        files = reader.parquet(*(filter(store.exists, runs) if skip_corrupt else runs))
     placed = files.withColumn("_folder", F.regexp_extract("_metadata.file_path", "((?:[^/]+/){2}[^/]+)/[^/]+$", 1))
-    current = placed.where(F.col("_folder").isin([folder for folder, _ in folders]))
+    current = placed.where(f"_folder IN ({literals(folder for folder, _ in folders) or 'NULL'})")
     numbers = spark.createDataFrame(folders, "_folder string, _leaf int")
     return current.join(F.broadcast(numbers), "_folder").drop("_folder")
 
@@ -158,23 +163,26 @@ def _differences(wanted: DataFrame, held: DataFrame, key: Sequence[str]) -> Data
     return compared.where("difference IS NOT NULL")
 
 
-def _cut_ranges(store: Store, stale_rows: DataFrame, stale: Sequence[int], keys_per_range: int) -> None:
-    """Put ranges of bounded size, as yet without folders, in place of the ``stale`` ones."""
+def _cut_ranges(store: Store, stale_rows: DataFrame, stale: Sequence[int], keys_per_range: int) -> int:
+    """Put ranges of bounded size, as yet without folders, in place of the ``stale`` ones, and count their keys."""
     ranges, lows = store.properties["ranges"], defaultdict(list)
     keys = number_rows(stale_rows.select("_leaf", _key(store).alias("key")).distinct(), ["key"], ["_leaf"])
-    size = max(keys_per_range, keys.count() // max(1, MAX_RANGES - len(ranges)) + 1)
+    n_keys = keys.count()
+    size = max(keys_per_range, n_keys // max(1, MAX_RANGES - len(ranges)) + 1)
     cuts = keys.where(f"i > 0 AND i % {size:d} = 0").select("_leaf", "i", F.to_json("key", _EXACT_JSON))
     for number, _, low in sorted([*((number, 0, ranges[number]["low"]) for number in stale), *cuts.collect()]):
         lows[number].append({"low": low, "folder": None})
     store.properties["ranges"] = [part for number, whole in enumerate(ranges) for part in lows[number] or [whole]]
+    return n_keys
 
 
-def _copy_ranges(store: Store, source: DataFrame) -> None:
+def _copy_ranges(store: Store, source: DataFrame, n_keys: int) -> None:
     """Write the ranges that have no folder, and check what was written."""
     ranges, run = store.properties["ranges"], store.spare_folder("_tables", f"{_RUN} {store.version + 1}")
     numbers = [number for number, one in enumerate(ranges) if one["folder"] is None]
     rows = _in_ranges(source, store).where(_is_among(numbers))
-    rows.repartition(len(numbers), "_leaf").sortWithinPartitions("_leaf", _key(store)).write.parquet(run, None, "_leaf")
+    n_tasks = min(len(numbers), max(store.spark.sparkContext.defaultParallelism, n_keys // _KEYS_PER_TASK))
+    rows.repartition(n_tasks, "_leaf").sortWithinPartitions("_leaf", _key(store)).write.parquet(run, None, "_leaf")
     for number in numbers:
         ranges[number]["folder"] = f"{run.removeprefix(f'{store.root}/')}/_leaf={number}"
     trees = _trees(rows, _held(store, only=run), store)
