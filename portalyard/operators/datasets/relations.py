@@ -10,6 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from portalyard.functions.paths import portal_of
 from portalyard.functions.sql import exprs, set_fingerprint
 from portalyard.operators.datasets.profiling import per_column, with_row_count
 from portalyard.operators.datasets.records import value_lists
@@ -17,13 +18,13 @@ from portalyard.operators.graph import connected_components, shortest_paths
 from portalyard.operators.joins import join_lookup, join_salted
 from portalyard.operators.minhash import similar_sets
 from portalyard.operators.ordering import first_per_key
-from portalyard.operators.overlap import overlap_join
+from portalyard.operators.overlap import members_of, scoped_overlap_join
 from portalyard.sources.scratch import materialize
 
 # Pairs of columns are written out from pairs of sets in shares of this many columns.
 _COLUMNS_PER_TASK = 500
-_LISTS_PER_TASK = 16
-_MEMBERS_PER_SHARE = 100_000
+
+_COLUMN = ["path", "cid"]
 
 
 @dataclass(frozen=True)
@@ -34,12 +35,12 @@ class _Matching:
     is_target: str
     needed: str
     sizes_match: str = "true"
-    scope: str = "portal"
+    scope: str = portal_of("path")
     weight: str = "1"
 
 
 def _value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Every dataset column with its ``set_id`` and roles, the sets that have a role, and their members."""
+    """Every dataset column with its ``set_id`` and roles, the sets that have a role, and the lists of values."""
     lists = materialize(value_lists(records))
     values = lists.selectExpr("path", "cid", "inline(counts)")
     measures = values.groupBy("path", "cid").agg(
@@ -82,28 +83,18 @@ def _value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, Dat
         )
     )
     columns = join_lookup(measured, sets.select("content", "set_id"), ["content"], "left", spread_by=["path", "cid"])
-    # Whole lists meet their sets, so that no single value is shuffled with its path.
-    listed = join_lookup(lists, sets, ["path", "cid"], spread_by=["part"], rows_per_salt=_LISTS_PER_TASK)
-    members = listed.selectExpr("*", "inline(counts)").selectExpr(
-        "set_id", "scope", "size", "needed", "is_target", "value", f"{matching.weight} AS weight"
-    )
-    return materialize(columns.drop("content")), sets, members.where("value IS NOT NULL")
+    weights = f"transform(counts.n, n -> {matching.weight}) AS weights"
+    packed = lists.selectExpr(f"{matching.scope} AS scope", *_COLUMN, "part", "counts.value AS items", weights)
+    return materialize(columns.drop("content")), sets, packed
 
 
 def _match_value_sets(records: DataFrame, matching: _Matching) -> tuple[DataFrame, DataFrame]:
     """Every dataset column with its ``set_id`` and roles, and the matching pairs of those sets."""
-    columns, sets, members = _value_sets(records, matching)
+    columns, sets, lists = _value_sets(records, matching)
     with_itself = sets.where("needed IS NOT NULL AND is_target").selectExpr(
         "set_id", "size", "set_id", "size", "size", "n_filled"
     )
-    # A scope goes by a number, and its values are dealt into shares, each of which lies together in one task.
-    n_shares = f"ceil(sum(size) / {_MEMBERS_PER_SHARE}) AS n_shares"
-    scopes = materialize(sets.groupBy("scope").agg(*exprs("min(set_id) AS scope_no", n_shares)))
-    placed = join_lookup(members, scopes, ["scope"], spread_by=["set_id", "value"]).selectExpr(
-        "* EXCEPT (scope, n_shares)", "int(pmod(xxhash64(value), n_shares)) AS share"
-    )
-    together = ["scope_no", "share"]
-    return columns, overlap_join(placed, ["value", *together], matching.sizes_match, together).union(with_itself)
+    return columns, scoped_overlap_join(sets, lists, _COLUMN, matching.sizes_match).union(with_itself)
 
 
 def _column_pairs(columns: DataFrame, set_pairs: DataFrame) -> DataFrame:
@@ -146,7 +137,8 @@ def key_overlap(
     The columns are compared by their sketches, and ``min_jaccard`` applies to the estimate, ``approx_jaccard``.
     """
     is_identifier = f"size >= {min_values:d} AND size >= {min_uniqueness} * n_rows"
-    columns, sets, members = _value_sets(records, _Matching(is_identifier, is_identifier, needed="0", scope="''"))
+    columns, sets, lists = _value_sets(records, _Matching(is_identifier, is_identifier, needed="0", scope="''"))
+    members = members_of(sets.select(*_COLUMN, "set_id", "size"), lists, _COLUMN)
     pairs = similar_sets(members, min_jaccard).union(sets.selectExpr("set_id", "set_id", "1D"))
     return _unordered_pairs(columns, pairs, "jaccard AS approx_jaccard")
 

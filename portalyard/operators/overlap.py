@@ -3,6 +3,9 @@
 A set that needs ``n`` shared elements must share one outside any ``n - 1`` of its elements (prefix filtering;
 Chaudhuri, Ganti and Kaushik, 2006). So each probe holds back its commonest elements, finds candidates through the
 rarer ones alone, and only for those candidates looks up the rest.
+
+That takes several shuffles of the elements. Where sets are compared only within their scope, a scope that fits one task
+is shuffled just once, and its shared elements are counted there.
 """
 
 from __future__ import annotations
@@ -20,13 +23,21 @@ from portalyard.sources.scratch import materialize
 _DEFERRED_SHARE = 0.9
 _PROBES_PER_TASK = 256
 _MEMBERS_PER_TASK = 1_000_000
+_LISTS_PER_TASK = 16
+_MEMBERS_PER_SHARE = 100_000
+
+# A scope within both limits goes whole to one task. Their product bounds how often its elements can meet there.
+SMALL_SCOPE_MEMBERS = 400_000
+SMALL_SCOPE_SETS = 1_000
+_SCOPE_MEMBERS_PER_TASK = 400_000
 
 # An element with more members than this, going by a draw of one in ``_DRAW``, is dealt out over many tasks.
 COMMON_MEMBERS = 10_000
 _DRAW = 256
 _MAX_COMMON = 10_000
 
-_PAIR = ["probe", "probe_size", "needed", "n_deferred", "target", "target_size"]
+_SIZED_PAIR = ["probe", "probe_size", "needed", "target", "target_size"]
+_PAIR = [*_SIZED_PAIR, "n_deferred"]
 
 
 def overlap_join(
@@ -53,6 +64,63 @@ def overlap_join(
     return pairs.where("n_shared >= needed").drop("needed", "n_deferred")
 
 
+def scoped_overlap_join(sets: DataFrame, lists: DataFrame, key: Sequence[str], sizes_match: str = "true") -> DataFrame:
+    """:func:`overlap_join` among the sets of each ``scope``, for sets whose values come packed in lists.
+
+    ``sets`` is a materialized table of ``scope``, the ``key`` columns, ``set_id``, ``size``, ``needed`` and
+    ``is_target``. ``lists`` has ``scope``, the ``key`` columns, ``part`` and the parallel arrays ``items`` and
+    ``weights``. Null items, and lists that belong to no set, are left out.
+    """
+    measures = exprs("min(set_id) AS scope_no", "count(*) AS n_sets", "sum(size) AS n_members")
+    scopes = materialize(sets.groupBy("scope").agg(*measures))
+    is_small = f"n_members <= {SMALL_SCOPE_MEMBERS} AND n_sets <= {SMALL_SCOPE_SETS}"
+    n_shares = f"ceil(n_members / {_MEMBERS_PER_SHARE}) AS n_shares"
+    large = scopes.where(f"NOT ({is_small})").selectExpr("scope", "scope_no", n_shares)
+
+    facts = sets.selectExpr("scope", *key, "struct(set_id, size, needed, is_target) AS facts")
+    both = lists.drop("part").unionByName(facts, allowMissingColumns=True)
+    n_members = scopes.where(is_small).selectExpr("coalesce(sum(n_members), 0)").first()[0]
+    n_tasks = max(sets.sparkSession.sparkContext.defaultParallelism, n_members // _SCOPE_MEMBERS_PER_TASK)
+    whole = join_lookup(both, large.select("scope"), ["scope"], "anti", spread_by=key).repartition(n_tasks, "scope")
+
+    # A large scope goes by a number, and its values are dealt into shares, each of which lies together in one task.
+    numbered = join_lookup(sets, large, ["scope"], spread_by=["set_id"])
+    share, together = "int(pmod(xxhash64(value), n_shares)) AS share", ["scope_no", "share"]
+    placed = members_of(numbered, lists, key).selectExpr(
+        "set_id", "size", "needed", "is_target", "value", "weight", "scope_no", share
+    )
+    in_shares = overlap_join(placed, ["value", *together], sizes_match, together)
+    return in_shares.unionByName(_pairs_in_place(whole, key, sizes_match))
+
+
+def members_of(sets: DataFrame, lists: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each of the ``sets`` with each ``value`` and ``weight`` of its lists; see :func:`scoped_overlap_join`."""
+    # Whole lists meet their sets, so that no single value is shuffled with its key.
+    listed = join_lookup(lists.drop("scope"), sets, key, spread_by=["part"], rows_per_salt=_LISTS_PER_TASK)
+    return _unpacked(listed, *sets.columns)
+
+
+def _unpacked(lists: DataFrame, *kept: str) -> DataFrame:
+    return lists.selectExpr(*kept, "inline(arrays_zip(items, weights)) AS (value, weight)").where("value IS NOT NULL")
+
+
+def _pairs_in_place(rows: DataFrame, key: Sequence[str], sizes_match: str) -> DataFrame:
+    """The pairs from lists and their sets' ``facts``, which are partitioned by scope. Nothing is shuffled again."""
+    own = f"first(facts, true) OVER (PARTITION BY scope, {', '.join(key)}) AS own"
+    members = _unpacked(rows.selectExpr("*", own).where("own IS NOT NULL"), "scope", "own.*")
+    probe = "struct(set_id AS probe, size AS probe_size, needed, weight)"
+    target = "struct(set_id AS target, size AS target_size)"
+    holders = members.groupBy("value", "scope").agg(
+        *exprs(
+            f"collect_list({probe}) FILTER (WHERE needed IS NOT NULL) AS probes",
+            f"collect_list({target}) FILTER (WHERE is_target) AS targets",
+        )
+    )
+    met = holders.selectExpr("scope", "targets", "inline(probes)").selectExpr("*", "inline(targets)")
+    pairs = _tally(met.where(f"probe != target AND {sizes_match}"), ["scope", *_SIZED_PAIR])
+    return pairs.where("n_shared >= needed").drop("scope", "needed")
+
+
 def _shared_members(members: DataFrame, element: Sequence[str], together: Sequence[str]) -> DataFrame:
     """The members whose element is in several sets and in a target, with its ``tier``. They are shuffled once.
 
@@ -117,5 +185,5 @@ def prefix_meetings(probes: DataFrame, targets: DataFrame, element: Sequence[str
     return met.where(f"probe != target AND {sizes_match}")
 
 
-def _tally(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*_PAIR).agg(*exprs("count(*) AS n_shared", "sum(weight) AS shared_weight"))
+def _tally(meetings: DataFrame, pair: Sequence[str] = _PAIR) -> DataFrame:
+    return meetings.groupBy(*pair).agg(*exprs("count(*) AS n_shared", "sum(weight) AS shared_weight"))

@@ -28,5 +28,6 @@ def with_strategies_for_huge_tables(spark):
     with pytest.MonkeyPatch.context() as patch, with_settings(spark, settings):
         patch.setattr("portalyard.operators.joins.ROWS_PER_SALT", 3)
         patch.setattr("portalyard.operators.joins._MAX_LISTED_VALUES", 2)
+        patch.setattr("portalyard.operators.overlap.SMALL_SCOPE_SETS", 3)
         patch.setattr("portalyard.sources.store.BUCKET_BYTES", 2000)
         yield
