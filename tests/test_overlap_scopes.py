@@ -75,3 +75,9 @@ def test_join_paths_deal_out_no_values_of_small_portals(portals, dealt_out):
     paths = relations.join_paths(relations.join_graph(portals))
     assert_rows(paths, [(A, A, 0, None), (B, A, 1, A), (C, A, 2, B), (ALONE, ALONE, 0, None)])
     assert dealt_out == [0]
+
+
+def test_joinable_groups_deal_out_no_values_of_small_portals(portals, dealt_out):
+    groups = relations.joinable_groups(relations.join_graph(portals))
+    assert_rows(groups, [(A, A, 3), (B, A, 3), (C, A, 3), (ALONE, ALONE, 1)])
+    assert dealt_out == [0]
