@@ -11,10 +11,14 @@ from portalyard.functions.sql import exprs, let, matches, with_computed
 from portalyard.functions.text import plain_words
 from portalyard.operators.catalog.envelopes import with_members
 from portalyard.operators.joins import join_salted
+from portalyard.session import limit_arrow_batches
 
 # Boxes of one line differ a little in their top edge, by font and by rounding.
 LINE_TOLERANCE = 3
 
+# A Python worker holds a whole batch of documents, which Spark would let grow to thousands of them.
+BATCH_BYTES = 2 << 20
+
 _PAGE_NUMBER = f"IF({matches('number', '[+-]?[0-9]+')}, try_cast(number AS INT), NULL) AS page_number"
 
 
@@ -23,7 +27,11 @@ def _numbers(*attributes: str) -> list[str]:
 
 
 def parse_layouts(documents: DataFrame, with_boxes: bool = True) -> DataFrame:
-    """Replace ``layout_xml`` by ``pages``, which is null for a malformed document. The other operators take this."""
+    """Replace ``layout_xml`` by ``pages``, which is null for a malformed document. The other operators take this.
+
+    The session's Arrow batches are lowered to :data:`BATCH_BYTES`, which bounds the memory of a Python worker.
+    """
+    limit_arrow_batches(documents.sparkSession, BATCH_BYTES)
     once = F.explode(F.array(layout_pages("layout_xml", with_boxes)))
     return documents.withColumn("pages", once).drop("layout_xml")
 

@@ -66,6 +66,15 @@ def held_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                     spark.conf.set(name, before)
 
 
+def limit_arrow_batches(spark: SparkSession, n_bytes: int) -> None:
+    """From now on, hand Python no more than about ``n_bytes`` of rows at once. A lower limit stays.
+
+    Spark reads the setting when a plan runs, not when it is built, so it cannot be restored on a lazy result's behalf.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > n_bytes:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", n_bytes)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that the tail of one does not leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
