@@ -48,3 +48,8 @@ def test_a_lower_limit_of_the_session_stays(spark, table):
     with with_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "64k"}):
         layouts.parse_layouts(table("layout_docs", []))
         assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "64k"
+
+
+def test_dictionary_tables_are_read_in_small_batches(documents, table):
+    entries = dictionaries.dictionary_tables(documents(["ward (Text): The ward"]), table("stored_resources", []))
+    assert_rows(entries.select("doc_id", "field", "meaning"), [(n, "ward", "The ward") for n in DOC_IDS])
