@@ -53,3 +53,9 @@ def test_a_lower_limit_of_the_session_stays(spark, table):
 def test_dictionary_tables_are_read_in_small_batches(documents, table):
     entries = dictionaries.dictionary_tables(documents(["ward (Text): The ward"]), table("stored_resources", []))
     assert_rows(entries.select("doc_id", "field", "meaning"), [(n, "ward", "The ward") for n in DOC_IDS])
+
+
+def test_code_lists_for_decoding_are_read_in_small_batches(documents, table, tmp_path):
+    rows = table("dataset_records", records("p/aaaa-0001.csv", "state", "O", "C"))
+    store = write_decoded_rows(documents(["O", "Open"], ["C", "Closed"]), rows, str(tmp_path))
+    assert_rows(store.read("decoded").selectExpr("decoded_values[0]"), [("Open",), ("Closed",)])
