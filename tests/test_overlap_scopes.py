@@ -81,3 +81,8 @@ def test_joinable_groups_deal_out_no_values_of_small_portals(portals, dealt_out)
     groups = relations.joinable_groups(relations.join_graph(portals))
     assert_rows(groups, [(A, A, 3), (B, A, 3), (C, A, 3), (ALONE, ALONE, 1)])
     assert dealt_out == [0]
+
+
+def test_column_overlap_deals_out_no_values_of_small_portals(portals, dealt_out):
+    assert_rows(relations.column_overlap(portals), [(A, 0, B, 1, 40, 25, 25, 25 / 40)])
+    assert dealt_out == [0]
