@@ -59,3 +59,8 @@ def test_code_lists_for_decoding_are_read_in_small_batches(documents, table, tmp
     rows = table("dataset_records", records("p/aaaa-0001.csv", "state", "O", "C"))
     store = write_decoded_rows(documents(["O", "Open"], ["C", "Closed"]), rows, str(tmp_path))
     assert_rows(store.read("decoded").selectExpr("decoded_values[0]"), [("Open",), ("Closed",)])
+
+
+def test_lines_are_rebuilt_in_small_batches(documents):
+    lines = layouts.pdf_lines(layouts.parse_layouts(documents(["two", "words"])))
+    assert_rows(lines.select("doc_id", "line_text"), [(n, "two words") for n in DOC_IDS])
