@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from portalyard.jobs.catalog import attach_catalog, open_catalog, publish, rejects, write_resources
@@ -17,45 +19,67 @@ from portalyard.operators.catalog.crawls import (
     rejected_files,
 )
 from portalyard.operators.catalog.envelopes import with_checksums
+from portalyard.operators.joins import likely_in
+from portalyard.session import run_together
 from portalyard.sources.scratch import materialize
 from portalyard.sources.store import Store
 
 
-def merge_crawl(store: Store, files: DataFrame, keep_domains: bool = False) -> DataFrame:
+def parse_crawl(files: DataFrame) -> DataFrame:
+    """A crawl's entries with their ``stable_checksum``: the costly part of a merge, which needs no catalog."""
+    return materialize(with_checksums(read_entries(catalog_files(files))).drop("views_json"))
+
+
+def merge_crawl(
+    store: Store, files: DataFrame, keep_domains: bool = False, parsed: DataFrame | None = None
+) -> DataFrame:
     """Upsert one crawl's resources, deleting none. Returns the resource table with the ``action`` taken on each row.
 
     A resource is ``inserted``, ``updated``, ``unchanged`` if only its page views differ, or ``kept`` if the crawl
-    lacks it. With ``keep_domains``, a domain stays even if all its resources have moved away.
+    lacks it. With ``keep_domains``, a domain stays even if all its resources have moved away. A caller that has run
+    :func:`parse_crawl` on the files ahead of time passes its result as ``parsed``.
     """
-    found = materialize(read_entries(catalog_files(files)))
+    found = parse_crawl(files) if parsed is None else parsed
     stored = store.read("resources").selectExpr("resource_id", "stable_checksum AS stored_checksum")
     action = """CASE
         WHEN stored_checksum IS NULL THEN 'inserted'
         WHEN stored_checksum = stable_checksum THEN 'unchanged'
         ELSE 'updated'
     END AS action"""
-    offers = with_checksums(first_entries(found)).join(stored, "resource_id", "left")
-    envelope = "IF(stored_checksum = stable_checksum, NULL, envelope) AS envelope"
-    compared = materialize(offers.selectExpr("resource_id", "domain", "path", "pos", envelope, action))
+    # Checksums decide, so that only the envelopes of changed resources are shuffled again.
+    offers = first_entries(found.select("resource_id", "path", "pos", "stable_checksum"))
+    actions = materialize(offers.join(stored, "resource_id", "left").selectExpr("resource_id", action))
+    changed = actions.where("action != 'unchanged'")
+    suspects = likely_in(found.select("resource_id", "domain", "path", "pos", "envelope"), changed, "resource_id")
+    written = first_entries(suspects).join(changed, "resource_id", "semi")
     rejected = rejects(file=rejected_files(found), entry=rejected_entries(found))
-    write_resources(store, compared.where("action != 'unchanged'"), "merge", None, rejected, keep_domains)
-    actions = compared.select("resource_id", "action")
+    write_resources(store, written, "merge", None, rejected, keep_domains)
     return publish(store).read("resources").join(actions, "resource_id", "left").fillna("kept", ["action"])
 
 
 def follow_crawls(crawls: DataFrame, out: str) -> Store:
     """Load the first of a table of numbered crawls, and merge the later ones in order, one commit each.
 
+    Each crawl is parsed while the one before it is written and checked, which alone would often leave cores idle.
     A restart goes on after the last committed crawl.
     """
     store = open_catalog(crawls.sparkSession, out)
     if "resources" in store:
         attach_catalog(store)
-    for number in crawl_numbers(crawls):
-        if number > store.properties.get("last_merged_crawl", number - 1):
-            store.properties["last_merged_crawl"] = number
-            if "resources" in store:
-                merge_crawl(store, files_of(crawls, number))
-            else:
-                publish(stage_load(store, Crawl.of_table(files_of(crawls, number))))
+    done = store.properties.get("last_merged_crawl")
+    numbers, parsed = [number for number in crawl_numbers(crawls) if done is None or number > done], None
+    for number, following in zip(numbers, [*numbers[1:], None]):
+        store.properties["last_merged_crawl"] = number
+        write = partial(_load_or_merge, store, files_of(crawls, number), parsed)
+        if following is None:
+            write()
+        else:
+            _, parsed = run_together(store.spark, write, partial(parse_crawl, files_of(crawls, following)))
     return store if "resources" in store else publish(stage_load(store, Crawl.of_table(crawls)))
+
+
+def _load_or_merge(store: Store, files: DataFrame, parsed: DataFrame | None) -> None:
+    if "resources" in store:
+        merge_crawl(store, files, parsed=parsed)
+    else:
+        publish(stage_load(store, Crawl.of_table(files)))
