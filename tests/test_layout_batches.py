@@ -64,3 +64,8 @@ def test_code_lists_for_decoding_are_read_in_small_batches(documents, table, tmp
 def test_lines_are_rebuilt_in_small_batches(documents):
     lines = layouts.pdf_lines(layouts.parse_layouts(documents(["two", "words"])))
     assert_rows(lines.select("doc_id", "line_text"), [(n, "two words") for n in DOC_IDS])
+
+
+def test_unreadable_documents_are_found_in_small_batches(documents, table):
+    unreadable = dictionaries.unreadable_documents(documents(), table("stored_resources", []))
+    assert_rows(unreadable.select("doc_id", "reason"), [(n, "no_text") for n in DOC_IDS])
