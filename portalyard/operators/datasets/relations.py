@@ -143,20 +143,20 @@ def key_overlap(
     return _unordered_pairs(columns, pairs, "jaccard AS approx_jaccard")
 
 
-def _included_sets(records: DataFrame, min_values: int, min_share: float) -> tuple[DataFrame, DataFrame]:
+def _included_sets(records: DataFrame, min_values: int, min_share: float, weight: str) -> tuple[DataFrame, DataFrame]:
     matching = _Matching(
         is_probe=f"size >= {min_values:d}",
         is_target=f"size = n_rows AND size >= {min_share} * {min_values:d}",
         needed=f"ceil({min_share} * size)",
         sizes_match="target_size >= needed",
-        weight="n",
+        weight=weight,
     )
     return _match_value_sets(records, matching)
 
 
 def inclusion_dependencies(records: DataFrame, min_values: int = 10, min_share: float = 0.9) -> DataFrame:
     """Foreign keys: columns whose distinct values are nearly all in a key column of another dataset of the portal."""
-    return _column_pairs(*_included_sets(records, min_values, min_share)).selectExpr(
+    return _column_pairs(*_included_sets(records, min_values, min_share, weight="n")).selectExpr(
         "one.path AS child_path",
         "one.cid AS child_cid",
         "other.path AS parent_path",
@@ -182,7 +182,8 @@ class JoinGraph:
 
 def join_graph(records: DataFrame, min_values: int = 10, min_share: float = 0.9) -> JoinGraph:
     """The graph of :func:`inclusion_dependencies`."""
-    columns, included = _included_sets(records, min_values, min_share)
+    # A link does not depend on how often values occur, so columns that differ only in that are one set.
+    columns, included = _included_sets(records, min_values, min_share, weight="1")
     as_child, as_parent = "2 * {}", "2 * {} + 1"
     hubs = f"array(IF(is_probe, {as_child.format('set_id')}, NULL), IF(is_target, {as_parent.format('set_id')}, NULL))"
     keys = materialize(
