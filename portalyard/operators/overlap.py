@@ -68,8 +68,8 @@ def scoped_overlap_join(sets: DataFrame, lists: DataFrame, key: Sequence[str], s
     """:func:`overlap_join` among the sets of each ``scope``, for sets whose values come packed in lists.
 
     ``sets`` is a materialized table of ``scope``, the ``key`` columns, ``set_id``, ``size``, ``needed`` and
-    ``is_target``. ``lists`` has ``scope``, the ``key`` columns, ``part`` and the parallel arrays ``items`` and
-    ``weights``. Null items, and lists that belong to no set, are left out.
+    ``is_target``. ``lists`` has ``scope``, the ``key`` columns, ``part`` and the parallel arrays ``items``, of texts,
+    and ``weights``. Null items, and lists that belong to no set, are left out.
     """
     measures = exprs("min(set_id) AS scope_no", "count(*) AS n_sets", "sum(size) AS n_members")
     scopes = materialize(sets.groupBy("scope").agg(*measures))
@@ -78,7 +78,7 @@ def scoped_overlap_join(sets: DataFrame, lists: DataFrame, key: Sequence[str], s
     large = scopes.where(f"NOT ({is_small})").selectExpr("scope", "scope_no", n_shares)
 
     facts = sets.selectExpr("scope", *key, "struct(set_id, size, needed, is_target) AS facts")
-    both = lists.drop("part").unionByName(facts, allowMissingColumns=True)
+    both = _with_joined_items(lists.drop("part")).unionByName(facts, allowMissingColumns=True)
     n_members = scopes.where(is_small).selectExpr("coalesce(sum(n_members), 0)").first()[0]
     n_tasks = max(sets.sparkSession.sparkContext.defaultParallelism, n_members // _SCOPE_MEMBERS_PER_TASK)
     whole = join_lookup(both, large.select("scope"), ["scope"], "anti", spread_by=key).repartition(n_tasks, "scope")
@@ -104,19 +104,25 @@ def _unpacked(lists: DataFrame, *kept: str) -> DataFrame:
     return lists.selectExpr(*kept, "inline(arrays_zip(items, weights)) AS (value, weight)").where("value IS NOT NULL")
 
 
+def _with_joined_items(lists: DataFrame) -> DataFrame:
+    """Join each list's items into one text, which takes far less room in a shuffle than an array.
+
+    The items stay escaped from here on, as they are only compared. A lone ``%`` stands for null.
+    """
+    escaped = "transform(items, item -> replace(replace(item, '%', '%p'), ';', '%s'))"
+    return lists.where("size(items) > 0").withColumn("items", F.expr(f"array_join({escaped}, ';', '%')"))
+
+
 def _pairs_in_place(rows: DataFrame, key: Sequence[str], sizes_match: str) -> DataFrame:
-    """The pairs from lists and their sets' ``facts``, which are partitioned by scope. Nothing is shuffled again."""
+    """The pairs from joined lists and their sets' ``facts``, partitioned by scope. Nothing is shuffled again."""
     own = f"first(facts, true) OVER (PARTITION BY scope, {', '.join(key)}) AS own"
-    members = _unpacked(rows.selectExpr("*", own).where("own IS NOT NULL"), "scope", "own.*")
-    probe = "struct(set_id AS probe, size AS probe_size, needed, weight)"
-    target = "struct(set_id AS target, size AS target_size)"
-    holders = members.groupBy("value", "scope").agg(
-        *exprs(
-            f"collect_list({probe}) FILTER (WHERE needed IS NOT NULL) AS probes",
-            f"collect_list({target}) FILTER (WHERE is_target) AS targets",
-        )
-    )
-    met = holders.selectExpr("scope", "targets", "inline(probes)").selectExpr("*", "inline(targets)")
+    lists = rows.selectExpr("*", own).where("own IS NOT NULL").withColumn("items", F.split("items", ";"))
+    members = _unpacked(lists, "scope", "own.*").where("value != '%'")
+    target = "IF(is_target, struct(set_id AS target, size AS target_size), NULL)"
+    # The hash only speeds up the sort, as values often start alike.
+    targets = f"collect_list({target}) OVER (PARTITION BY xxhash64(value, scope), value, scope) AS targets"
+    probes = members.selectExpr("*", targets).where("needed IS NOT NULL")
+    met = probes.selectExpr("scope", "set_id AS probe", "size AS probe_size", "needed", "weight", "inline(targets)")
     pairs = _tally(met.where(f"probe != target AND {sizes_match}"), ["scope", *_SIZED_PAIR])
     return pairs.where("n_shared >= needed").drop("scope", "needed")
 
