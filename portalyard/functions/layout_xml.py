@@ -40,11 +40,7 @@ def _box(element: ElementTree.Element) -> dict:
     return {**element.attrib, "payload": "".join(element.itertext()), "bold": None if bold is None else bold.text}
 
 
-def _pages(document: str | None, with_boxes: bool) -> list[dict] | None:
-    try:
-        root = ElementTree.fromstring(document or "")
-    except ElementTree.ParseError:
-        return None
+def _pages_within(root: ElementTree.Element, with_boxes: bool) -> list[dict]:
     return [
         {
             **page.attrib,
@@ -55,15 +51,50 @@ def _pages(document: str | None, with_boxes: bool) -> list[dict] | None:
     ]
 
 
+def _pages(document: str, with_boxes: bool) -> list[dict] | None:
+    try:
+        return _pages_within(ElementTree.fromstring(document), with_boxes)
+    except ElementTree.ParseError:
+        return None
+
+
+def _pages_by_slice(document: str, with_boxes: bool) -> Iterator[pa.Array]:
+    """The pages that end in each slice of a document. A page's elements are let go once it is read."""
+    parser, n_open = ElementTree.XMLPullParser(("start", "end")), 0
+    for start in range(0, len(document), SLICE_CHARS):
+        parser.feed(document[start : start + SLICE_CHARS])
+        if start + SLICE_CHARS >= len(document):
+            parser.close()
+        pages = []
+        for event, element in parser.read_events():
+            if element.tag == "page":
+                n_open += 1 if event == "start" else -1
+                if n_open == 0:
+                    pages += _pages_within(element, with_boxes)
+                    element.clear()
+        yield pa.array(pages, _PAGE)
+
+
+def _long_document(document: str, with_boxes: bool) -> pa.Array:
+    try:
+        pages = pa.concat_arrays(list(_pages_by_slice(document, with_boxes)))
+    except ElementTree.ParseError:
+        return pa.array([None], pa.list_(_PAGE))
+    return pa.ListArray.from_arrays([0, len(pages)], pages)
+
+
 def parsed_slices(documents: pa.Array, with_boxes: bool = True) -> Iterator[pa.Array]:
-    """The pages of each document in their order, in one array for about every :data:`SLICE_CHARS` of XML."""
+    """The pages of each document in their order. An array has up to :data:`SLICE_CHARS` of XML, or one document."""
     held, n_chars = [], 0
-    for document in (scalar.as_py() for scalar in documents):
-        held.append(_pages(document, with_boxes))
-        n_chars += len(document or "")
-        if n_chars >= SLICE_CHARS:
+    for document in (scalar.as_py() or "" for scalar in documents):
+        if held and n_chars + len(document) > SLICE_CHARS:
             yield pa.array(held, pa.list_(_PAGE))
             held, n_chars = [], 0
+        if len(document) > SLICE_CHARS:
+            yield _long_document(document, with_boxes)
+        else:
+            held.append(_pages(document, with_boxes))
+            n_chars += len(document)
     if held:
         yield pa.array(held, pa.list_(_PAGE))
 
