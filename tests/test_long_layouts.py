@@ -6,8 +6,10 @@ import pyarrow as pa
 import pytest
 
 from portalyard.functions import layout_xml
+from portalyard.jobs.layouts import write_decoded_rows
 from portalyard.operators.documents import dictionaries
 from tests.comparing import assert_rows
+from tests.odd_rows import records
 
 N_PAGES = 300
 
@@ -71,3 +73,9 @@ def test_slices_give_the_pages_of_the_whole_document(monkeypatch, slice_chars, w
 def test_the_entries_of_a_long_dictionary_are_read_in_little_memory(long_document, table):
     entries = dictionaries.dictionary_tables(long_document(["ward (Text): The ward"]), table("stored_resources", []))
     assert_rows(entries.select("page_pos", "field", "meaning"), [(N_PAGES, "ward", "The ward")])
+
+
+def test_the_codes_of_a_long_dictionary_are_read_in_little_memory(long_document, table, tmp_path):
+    rows = table("dataset_records", records("p/aaaa-0001.csv", "state", "O", "C"))
+    store = write_decoded_rows(long_document(["O", "Open"], ["C", "Closed"]), rows, str(tmp_path))
+    assert_rows(store.read("decoded").selectExpr("decoded_values[0]"), [("Open",), ("Closed",)])
