@@ -7,7 +7,7 @@ import pytest
 
 from portalyard.functions import layout_xml
 from portalyard.jobs.layouts import write_decoded_rows
-from portalyard.operators.documents import dictionaries
+from portalyard.operators.documents import dictionaries, layouts
 from tests.comparing import assert_rows
 from tests.odd_rows import records
 
@@ -79,3 +79,8 @@ def test_the_codes_of_a_long_dictionary_are_read_in_little_memory(long_document,
     rows = table("dataset_records", records("p/aaaa-0001.csv", "state", "O", "C"))
     store = write_decoded_rows(long_document(["O", "Open"], ["C", "Closed"]), rows, str(tmp_path))
     assert_rows(store.read("decoded").selectExpr("decoded_values[0]"), [("Open",), ("Closed",)])
+
+
+def test_the_lines_of_a_long_document_are_rebuilt_in_little_memory(long_document):
+    lines = layouts.pdf_lines(layouts.parse_layouts(long_document(["two", "words"])))
+    assert_rows(lines.select("page_pos", "line_text"), [(N_PAGES, "two words")])
