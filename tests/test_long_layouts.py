@@ -84,3 +84,8 @@ def test_the_codes_of_a_long_dictionary_are_read_in_little_memory(long_document,
 def test_the_lines_of_a_long_document_are_rebuilt_in_little_memory(long_document):
     lines = layouts.pdf_lines(layouts.parse_layouts(long_document(["two", "words"])))
     assert_rows(lines.select("page_pos", "line_text"), [(N_PAGES, "two words")])
+
+
+def test_a_long_document_without_text_is_found_in_little_memory(long_document, table):
+    unreadable = dictionaries.unreadable_documents(long_document(), table("stored_resources", []))
+    assert_rows(unreadable.select("doc_id", "reason"), [(1, "no_text")])
